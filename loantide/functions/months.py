@@ -9,9 +9,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Six ASCII digits: a year from 1900 to 2099 and a month from 01 to 12. Every table that has one row per
-# month is therefore at most 2,400 rows long, whatever the size of the book.
-_KEY_PATTERN = r"\A(?:19|20)[0-9]{2}(?:0[1-9]|1[0-2])\z"
+# A valid key is six ASCII digits that name a month in this range. Every table that has one row per month is
+# therefore at most 2,400 rows long, whatever the size of the book.
+FIRST_MONTH = date(1900, 1, 1)
+LAST_MONTH = date(2099, 12, 1)
 
 
 def number_of(month: date) -> int:
@@ -61,26 +62,32 @@ def key_between(key: str, first: date | None = None, last: date | None = None) -
     The bounds are compared with the stored key, not with a date parsed from it, so they prune
     partitions and Parquet row groups.
     """
-    column = F.col(key)
-    condition = column.cast("string").rlike(_KEY_PATTERN)
-    if last is not None:
-        condition = (column <= key_of(last)) & condition
-    if first is not None:
-        condition = (column >= key_of(first)) & condition
-    return condition
+    lowest, highest = key_of(first or FIRST_MONTH), key_of(last or LAST_MONTH)
+    return F.expr(f"`{key}` >= '{lowest}' AND `{key}` <= '{highest}' AND {_is_valid(key)}")
 
 
 def month_start(key: str) -> Column:
     """First day of the month that a text or integer key names; null if the key is not valid."""
-    return F.when(key_between(key), _unchecked_month_start(key))
+    return F.expr(f"if({_is_valid(key)}, make_date({_digits(key)} div 100, {_digits(key)} % 100, 1), NULL)")
 
 
 def with_month(rows: DataFrame, key: str, first: date | None = None, last: date | None = None) -> DataFrame:
     """Keep the rows whose key is a valid month from ``first`` to ``last``, and add it as ``month``."""
-    return rows.where(key_between(key, first, last)).withColumn("month", _unchecked_month_start(key))
+    return rows.where(key_between(key, first, last)).withColumn("month", month_start(key))
 
 
-def _unchecked_month_start(key: str) -> Column:
-    # Cannot raise on any text, so it stays safe if the optimizer evaluates it ahead of the validity filter.
-    year, month = f"try_cast(substr(`{key}`, 1, 4) AS INT)", f"try_cast(substr(`{key}`, 5, 2) AS INT)"
-    return F.expr(f"add_months(make_date({year}, 1, 1), {month} - 1)")
+def months_in(rows: DataFrame) -> list[date]:
+    """The distinct values of ``month``, in order. Runs a job; the calendar bounds what it returns."""
+    return sorted(row.month for row in rows.select("month").distinct().collect())
+
+
+def _digits(key: str) -> str:
+    return f"try_cast(`{key}` AS INT)"
+
+
+def _is_valid(key: str) -> str:
+    # Six bytes that read as a six-digit number leave no room for a sign or a space. This runs for every
+    # snapshot row, where a regular expression would take a third of the whole scan.
+    digits = _digits(key)
+    in_range = f"{digits} >= {key_of(FIRST_MONTH)} AND {digits} <= {key_of(LAST_MONTH)}"
+    return f"octet_length(string(`{key}`)) = 6 AND {in_range} AND ({digits} - 1) % 100 < 12"

@@ -21,6 +21,11 @@ def parse_number(text: str) -> Column:
     return F.when(F.col(text).rlike(_DECIMAL_PATTERN) & (F.abs(value) < float("inf")), value)
 
 
+def count_where(condition: str) -> Column:
+    """Rows that meet an SQL condition. Equals ``count_if``, whose bulkier generated code warms up twice as slowly."""
+    return F.expr(f"count(if({condition}, 1, NULL))")
+
+
 def money_sum(amount: str, where: str = "true", unit: float = REPORTING_UNIT) -> Column:
     """Total of the SQL expression ``amount`` in multiples of ``unit``; rows that fail ``where`` add 0.
 

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loantide.functions.numbers import index_points
-from loantide.operators.series import by_month
+from loantide.operators.series import forward_fill, months_earlier
 
 # Index values at which alert levels 1, 2 and 3 begin.
 ALERT_THRESHOLDS = (114, 173, 225)
@@ -20,11 +20,9 @@ def alert_levels(rows: DataFrame, ratio: str, thresholds: Sequence[float] = ALER
 
 def level_changes(levels: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Add the ``previous_level`` and ``level_since``, the first month of the unbroken run at this level."""
-    history = by_month(keys)
-    entered = F.expr("if(level <=> previous_level, NULL, month)")
-    return levels.withColumn("previous_level", F.max("level").over(history.rangeBetween(-1, -1))).withColumn(
-        "level_since", F.max(entered).over(history.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
+    compared = levels.withColumn("previous_level", months_earlier("level", 1, keys))
+    entered = compared.selectExpr("*", "if(level <=> previous_level, NULL, month) AS level_since")
+    return forward_fill(entered, ["level_since"], keys)
 
 
 def forecast_series(scored: DataFrame, thresholds: Sequence[float] = ALERT_THRESHOLDS) -> DataFrame:

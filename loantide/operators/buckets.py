@@ -6,14 +6,15 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loantide.operators.series import by_month
+from loantide.functions.numbers import count_where
+from loantide.operators.series import months_earlier
 
 MAX_BUCKET = 4
 
 
 def bucket_counts(loans: DataFrame, keys: Sequence[str] = (), max_bucket: int = MAX_BUCKET) -> DataFrame:
     """Loans per month that are exactly 0 to ``max_bucket`` payments behind. Others fall in no bucket."""
-    counts = [F.expr(f"count_if(ppd = {bucket}) AS bucket_{bucket}") for bucket in range(max_bucket + 1)]
+    counts = [count_where(f"ppd = {bucket}").alias(f"bucket_{bucket}") for bucket in range(max_bucket + 1)]
     return loans.groupBy(*keys, "month").agg(*counts)
 
 
@@ -23,9 +24,8 @@ def roll_rates(counts: DataFrame, keys: Sequence[str] = (), max_bucket: int = MA
     These are ratios of stocks; :func:`bucket_transitions` follows individual loans. A rate is null if the
     earlier month is absent or had no current loans.
     """
-    history = by_month(keys)
     rates = {
-        f"roll_{k}": F.try_divide(F.expr(f"100D * bucket_{k}"), F.max("bucket_0").over(history.rangeBetween(-k, -k)))
+        f"roll_{k}": F.try_divide(F.expr(f"100D * bucket_{k}"), months_earlier("bucket_0", k, keys))
         for k in range(1, max_bucket + 1)
     }
     return counts.withColumns(rates)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loantide.functions.months import shifted
-from loantide.operators.series import by_month, lag_name, moving_average, trend_ratio
+from loantide.operators.series import lag_name, moving_average, trend_ratio
 
 # The period effect averaged over three months: what the forecaster predicts.
 LABEL = "prr3"
@@ -40,16 +40,15 @@ _MONITORED_ONLY = ("ma3_2", "vi14")
 
 def with_label(period_effect: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Add the label to a monthly series of ``prr``."""
-    return period_effect.withColumn(LABEL, moving_average("prr", _LABEL_MONTHS, by_month(keys)))
+    return period_effect.withColumn(LABEL, moving_average("prr", _LABEL_MONTHS, keys))
 
 
 def smoothed_features(panel: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The label and the eleven features for every month of an aligned panel."""
-    history = by_month(keys)
     return (
         with_label(panel, keys)
-        .withColumns({name: moving_average(*definition, history) for name, definition in _MOVING_AVERAGES.items()})
-        .withColumns({name: trend_ratio(*definition, history) for name, definition in _TREND_RATIOS.items()})
+        .withColumns({name: moving_average(*definition, keys) for name, definition in _MOVING_AVERAGES.items()})
+        .withColumns({name: trend_ratio(*definition, keys) for name, definition in _TREND_RATIOS.items()})
         .select(*keys, "month", LABEL, *FEATURES)
     )
 

@@ -28,7 +28,6 @@ from loantide.operators.features import LABEL
 from loantide.session import side_by_side
 
 _ROWS_PER_TASK = 50_000
-_DEEPEST_TREE = 30
 
 
 @dataclass(frozen=True)
@@ -39,8 +38,8 @@ class ForestSettings:
         trees: Trees in a forest that is used to predict.
         tuning_trees: Trees in a forest that only serves to compare settings.
         min_leaf_rows: With 3, no node of five rows or fewer is split.
-        max_leaves: Leaves grow with the training set so that a tree has about this many at most, which
-            bounds the size of a model however many portfolios it is trained on.
+        max_depth: Bounds the size of a model however many portfolios it is trained on. Each level also costs
+            MLlib one pass over the training rows.
         folds: Folds of the cross-validation.
         holdout_months: The latest labelled months, which neither tuning nor training sees.
     """
@@ -48,7 +47,7 @@ class ForestSettings:
     trees: int = 100
     tuning_trees: int = 25
     min_leaf_rows: int = 3
-    max_leaves: int = 64
+    max_depth: int = 6
     folds: int = 5
     holdout_months: int = 12
     seed: int = 1
@@ -81,7 +80,7 @@ def cross_validate(train: DataFrame, predictors: Sequence[str], settings: Forest
             raise FitError(f"{n_train} training months can't fill {settings.folds} folds")
 
         def trial(mtry: int, fold: int) -> dict:
-            options = _forest_options(settings, n_train, mtry) | {"numTrees": settings.tuning_trees}
+            options = _forest_options(settings, mtry) | {"numTrees": settings.tuning_trees}
             forest = RandomForestRegressor(labelCol=LABEL, **options).fit(examples.where(f"fold <> {fold}"))
             rmse = RegressionEvaluator(labelCol=LABEL).evaluate(forest.transform(examples.where(f"fold = {fold}")))
             n_valid = len(range(fold - 1, n_train, settings.folds))
@@ -107,8 +106,8 @@ def train_forecaster(
     keys: Sequence[str] = (),
 ) -> PipelineModel:
     """A regression forest of the label on the predictors alone, trying a third of them per split by default."""
-    with _examples(train, predictors, keys) as (examples, count):
-        forest = RandomForestRegressor(labelCol=LABEL, predictionCol="pred", **_forest_options(settings, count, mtry))
+    with _examples(train, predictors, keys) as (examples, _):
+        forest = RandomForestRegressor(labelCol=LABEL, predictionCol="pred", **_forest_options(settings, mtry))
         return PipelineModel([_assembler(predictors), forest.fit(examples)])
 
 
@@ -128,8 +127,8 @@ def classify_direction(matrix: DataFrame, predictors: Sequence[str], settings: F
     """Learn ``target`` from the rows whose ``split`` is ``train``; add ``p_up`` and ``predicted`` to all rows."""
     # Declaring both classes keeps the probability two long even if training shows only one of them.
     rising = F.expr("double(target = 1)").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
-    with _examples(matrix.where("split = 'train'").select("*", rising), predictors) as (examples, count):
-        forest = RandomForestClassifier(**_forest_options(settings, count)).fit(examples)
+    with _examples(matrix.where("split = 'train'").select("*", rising), predictors) as (examples, _):
+        forest = RandomForestClassifier(**_forest_options(settings)).fit(examples)
     return (
         forest.transform(_assembler(predictors).transform(matrix))
         .withColumn("p_up", vector_to_array(F.col("probability"))[1])
@@ -145,11 +144,13 @@ def backtest(
     ``train_mean`` is the naive forecast to beat. An origin without training months gives no rows.
     """
     labelled = matrix.where(f"{LABEL} IS NOT NULL")
-    by_origin = labelled.withColumn("origin", F.explode(F.lit(list(origins))))
+    # A running mean adds the labels in month order, so it doesn't vary with how the rows are laid out.
+    so_far = F.avg(LABEL).over(Window.orderBy("month"))
+    by_origin = labelled.withColumn("so_far", so_far).withColumn("origin", F.explode(F.lit(list(origins))))
     training_sets = (
         by_origin.where("month <= origin")
         .groupBy("origin")
-        .agg(F.expr("int(count(*)) AS n_train"), F.avg(LABEL).alias("train_mean"))
+        .agg(F.expr("int(count(*)) AS n_train"), F.max_by("so_far", "month").alias("train_mean"))
     )
 
     def predict_after(origin: date) -> DataFrame:
@@ -205,11 +206,11 @@ def _examples(rows: DataFrame, predictors: Sequence[str], keys: Sequence[str] =
         examples.unpersist()
 
 
-def _forest_options(settings: ForestSettings, rows: int, mtry: int | None = None) -> dict:
+def _forest_options(settings: ForestSettings, mtry: int | None = None) -> dict:
     return {
         "numTrees": settings.trees,
-        "maxDepth": _DEEPEST_TREE,
-        "minInstancesPerNode": max(settings.min_leaf_rows, rows // settings.max_leaves),
+        "maxDepth": settings.max_depth,
+        "minInstancesPerNode": settings.min_leaf_rows,
         "featureSubsetStrategy": "auto" if mtry is None else str(mtry),
         "seed": settings.seed,
     }

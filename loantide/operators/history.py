@@ -5,15 +5,16 @@ the batch's first month and adds the months that the history lacks. Any other mo
 stored rows, so published figures don't move.
 """
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loantide.functions.months import with_month
-from loantide.functions.numbers import REPORTING_UNIT
+from loantide.functions.numbers import REPORTING_UNIT, count_where
 from loantide.operators.segments import SEGMENT
 
-REFRESHING_ACTIONS = ("add", "replace")
-
 
 def dated_history(segment_history: DataFrame) -> DataFrame:
     """An earlier system's history in this library's shape, less the rows that have no valid month."""
@@ -37,11 +38,22 @@ def refresh_plan(history: DataFrame, loans: DataFrame) -> DataFrame:
         loans.selectExpr("month", "true AS fresh")
         .unionByName(history.selectExpr("month", "false AS fresh"))
         .groupBy("month")
-        .agg(F.expr("count_if(fresh) AS loan_rows"), F.expr("count_if(NOT fresh) AS history_rows"))
+        .agg(count_where("fresh").alias("loan_rows"), count_where("NOT fresh").alias("history_rows"))
         .select("month", action.alias("action"), "loan_rows", "history_rows")
     )
 
 
+def refresh_months(history: DataFrame, loans: DataFrame) -> list[date]:
+    """The months that a merge takes from the batch."""
+    return sorted(row.month for row in refresh_plan(history, loans).where("action IN ('add', 'replace')").collect())
+
+
+def merge_history(history: DataFrame, batch: DataFrame, months: Sequence[date]) -> DataFrame:
+    """The batch's rows for ``months`` and the history's for all others. No month mixes the two."""
+    refreshed = F.col("month").isin(list(months))
+    return history.where(~refreshed).unionByName(batch.where(refreshed))
+
+
 def reconcile_segments(stored: DataFrame, fresh: DataFrame, tolerance: float = 0.5 / REPORTING_UNIT) -> DataFrame:
     """Set stored and fresh segments side by side for the months that both have.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from loantide.functions.months import month_number, number_of, with_month
 from loantide.functions.numbers import parse_number, snap_to_zero
-from loantide.operators.series import by_month, each_month, forward_fill, lag_features, lag_name, moving_average
+from loantide.operators.series import each_month, forward_fill, lag_features, lag_name, moving_average
 
 SERIES = "item_code1"
 
@@ -29,10 +29,11 @@ def observations(records: DataFrame, last_month: date | None = None) -> DataFram
     """One row per series and month that has a number: the ``value``, the ``lowest`` on record and ``n_records``."""
     return (
         with_month(records, "obs_month", last=last_month)
+        .where(f"{SERIES} IS NOT NULL")
         .withColumn("number", parse_number("data_value"))
-        .where(f"{SERIES} IS NOT NULL AND number IS NOT NULL")
         .groupBy(SERIES, "month")
-        .agg(F.max("number").alias("value"), F.min("number").alias("lowest"), F.count("*").alias("n_records"))
+        .agg(F.max("number").alias("value"), F.min("number").alias("lowest"), F.count("number").alias("n_records"))
+        .where("n_records > 0")
     )
 
 
@@ -54,7 +55,7 @@ def staleness(observed: DataFrame, as_of: date) -> DataFrame:
     """Per series: its span, how far it lags ``as_of``, its longest gap and its months with conflicting values."""
     number = month_number("month")
     return (
-        observed.withColumn("gap", number - F.lag(number).over(by_month([SERIES])) - 1)
+        observed.withColumn("gap", number - F.lag(number).over(Window.partitionBy(SERIES).orderBy("month")) - 1)
         .groupBy(SERIES)
         .agg(
             F.min("month").alias("first_month"),
@@ -72,10 +73,9 @@ def candidate_features(filled: DataFrame, lags: Sequence[int]) -> DataFrame:
 
     ``ma3`` and ``ma6`` are moving averages; ``vi`` and ``xi`` are the trend ratios of 3 to 6 and 6 to 12 months.
     """
-    history = by_month([SERIES])
     features = ["ma3", "ma6", "vi", "xi"]
     smoothed = (
-        filled.withColumns({f"ma{months}": moving_average("value", months, history) for months in (3, 6, 12)})
+        filled.withColumns({f"ma{months}": moving_average("value", months, [SERIES]) for months in (3, 6, 12)})
         .withColumns({mean: snap_to_zero(F.col(mean)) for mean in ("ma3", "ma6", "ma12")})
         .withColumns({"vi": F.try_divide("ma3", "ma6"), "xi": F.try_divide("ma6", "ma12")})
     )

@@ -33,7 +33,7 @@ class Population:
 
     def select(self, snapshots: DataFrame) -> DataFrame:
         """The rows that belong, repeats included, with their closing ``month`` added."""
-        return with_month(snapshots.where(self._loan_condition()), "close_month", self.first_month, self.last_month)
+        return with_month(snapshots, "close_month", self.first_month, self.last_month).where(self._loan_condition())
 
     def contains(self) -> Column:
         """Whether a snapshot row belongs; never null."""

@@ -7,16 +7,9 @@ A series has at most one row per month, so a window over one is never longer tha
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loantide.functions.months import month_number
-
-
-def by_month(keys: Sequence[str] = ()) -> WindowSpec:
-    """A series in time order. Range frames on this window count calendar months, so gaps are respected."""
-    return Window.partitionBy(*keys).orderBy(month_number("month"))
-
 
 def each_month(first: Column, last: Column) -> Column:
     """Generates one row per month from ``first`` to ``last``; none if ``first`` is null or later."""
@@ -49,22 +42,24 @@ def align_series(calendar: DataFrame, sources: Mapping[str, DataFrame], keys: Se
 
 def forward_fill(series: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """Replace each null by the latest earlier value, however old. Nulls before the first value stay."""
-    so_far = by_month(keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return series.withColumns({column: F.last(column, ignorenulls=True).over(so_far) for column in columns})
+    so_far = _over(keys, "ROWS UNBOUNDED PRECEDING")
+    return series.withColumns({column: F.expr(f"last(`{column}`) IGNORE NULLS {so_far}") for column in columns})
 
 
-def moving_average(column: str, months: int, history: WindowSpec) -> Column:
-    """The mean over this month and the ``months - 1`` before it; null unless every one of them has a value.
+def months_earlier(column: str, months: int, keys: Sequence[str] = ()) -> Column:
+    """The value exactly ``months`` calendar months before; null if the series has no row then."""
+    back = f"INTERVAL '{months}' MONTH PRECEDING"
+    return F.expr(f"max(`{column}`) {_over(keys, f'RANGE BETWEEN {back} AND {back}')}")
 
-    ``history`` comes from :func:`by_month`.
-    """
-    trailing = history.rangeBetween(1 - months, Window.currentRow)
-    return F.when(F.count(column).over(trailing) == months, F.avg(column).over(trailing))
+
+def moving_average(column: str, months: int, keys: Sequence[str] = ()) -> Column:
+    """The mean over this calendar month and the ``months - 1`` before it; null unless all of them have a value."""
+    return F.expr(_strict_mean(column, months, keys))
 
 
-def trend_ratio(column: str, short: int, long: int, history: WindowSpec) -> Column:
+def trend_ratio(column: str, short: int, long: int, keys: Sequence[str] = ()) -> Column:
     """A short moving average over a long one: above 1 while a positive series is rising."""
-    return F.try_divide(moving_average(column, short, history), moving_average(column, long, history))
+    return F.expr(f"try_divide({_strict_mean(column, short, keys)}, {_strict_mean(column, long, keys)})")
 
 
 def lag_name(column: str, months: int) -> str:
@@ -73,10 +68,16 @@ def lag_name(column: str, months: int) -> str:
 
 def lag_features(series: DataFrame, columns: Sequence[str], lags: Sequence[int], keys: Sequence[str] = ()) -> DataFrame:
     """Add each column as it was ``lags`` months earlier. The series must have a row for every month."""
-    partition = f"PARTITION BY {', '.join(f'`{key}`' for key in keys)}" if keys else ""
-    lagged = [
-        f"lag(`{column}`, {months}) OVER ({partition} ORDER BY month) AS `{lag_name(column, months)}`"
-        for column in columns
-        for months in lags
-    ]
+    lagged = [f"lag(`{column}`, {lag}) {_over(keys)} AS `{lag_name(column, lag)}`" for column in columns for lag in lags]
     return series.selectExpr("*", *lagged)
+
+
+def _strict_mean(column: str, months: int, keys: Sequence[str]) -> str:
+    trailing = _over(keys, f"RANGE INTERVAL '{months - 1}' MONTH PRECEDING")
+    return f"if(count(`{column}`) {trailing} = {months}, avg(`{column}`) {trailing}, NULL)"
+
+
+def _over(keys: Sequence[str], frame: str = "") -> str:
+    """A window over one series, in SQL because only there can a frame be measured in calendar months."""
+    partition = f"PARTITION BY {', '.join(f'`{key}`' for key in keys)}" if keys else ""
+    return f"OVER ({partition} ORDER BY month {frame})"

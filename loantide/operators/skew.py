@@ -32,15 +32,21 @@ class Lookup(NamedTuple):
 def left_join_lookups(facts: DataFrame, *lookups: Lookup, rows_per_split: int = 100_000) -> DataFrame:
     """Left-join each lookup to ``facts``, splitting every key that has more than ``rows_per_split`` facts.
 
-    Runs one job at once, over the key columns of ``facts``, to find the hot keys of all lookups. What it
-    finds decides only where rows are joined, never which.
+    Unless ``facts`` is small, this runs one job at once, over its key columns, to find the hot keys of all
+    lookups. What that job finds decides only where rows are joined, never which.
     """
-    hot_keys = _find_hot_keys(facts, lookups, rows_per_split)
+    hot_keys = [None] * len(lookups) if _fits_one_task(facts) else _find_hot_keys(facts, lookups, rows_per_split)
     for lookup, hot in zip(lookups, hot_keys):
         facts = facts.join(lookup.rows, list(lookup.keys), "left") if hot is None else _salted_join(facts, lookup, hot)
     return facts
 
 
+def _fits_one_task(rows: DataFrame) -> bool:
+    """Whether Spark, judging by the size of their files, would be willing to broadcast these rows whole."""
+    size = rows._jdf.queryExecution().analyzed().stats().sizeInBytes()
+    return int(str(size)) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def _find_hot_keys(facts: DataFrame, lookups: Sequence[Lookup], rows_per_split: int) -> list[DataFrame | None]:
     """For each lookup its hot keys as ``(key_hash, splits)``, or ``None`` if it has none."""
     spark = facts.sparkSession

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loantide.functions.months import months_on_book
-from loantide.functions.numbers import REPORTING_UNIT, money_sum
+from loantide.functions.numbers import REPORTING_UNIT, count_where, money_sum
 
 # "Active" measures leave written-off loans out. "Gross" measures keep them and count them as delinquent.
 # "dq1" and "dq2" are at least one and at least two payments past due.
@@ -41,7 +41,7 @@ def vintage_cube(loans: DataFrame, keys: Sequence[str] = (), unit: float = REPOR
 
     Every row counts, repeats and corrections included. Works on a stream as it does on a table.
     """
-    counts = [F.expr(f"count_if({condition}) AS {name}") for name, condition in _COUNTS.items()]
+    counts = [count_where(condition).alias(name) for name, condition in _COUNTS.items()]
     balances = [money_sum(amount, condition, unit).alias(name) for name, (amount, condition) in _BALANCES.items()]
     return (
         loans.groupBy(*keys, "month", F.trunc("orig_date", "MM").alias("cohort"))

@@ -6,7 +6,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loantide.functions.months import with_month
+from loantide.functions.months import months_in, with_month
 from loantide.operators import buckets, sketches, vintage
 from loantide.operators.populations import closed_in
 from loantide.operators.snapshots import latest_versions
@@ -64,7 +64,7 @@ def refresh_cube(cube: Table, loans: DataFrame, since: datetime) -> list[date]:
 
     A month is computed afresh from all its rows, not added to, so repeating a refresh counts nothing twice.
     """
-    months = sorted(row.month for row in loans.where(_loaded_from(since)).select("month").distinct().collect())
+    months = months_in(loans.where(_loaded_from(since)))
     cube.replace_partitions(vintage.vintage_cube(closed_in(loans, months)))
     log.info("refreshed %d months of %s", len(months), cube.location.path)
     return months

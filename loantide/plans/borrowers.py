@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loantide.functions.months import shifted, with_month
+from loantide.functions.months import months_in, shifted, with_month
 from loantide.operators import bureau, grading, history, segments, vintage
 from loantide.operators.populations import closed_in
 from loantide.plans.book import PORTFOLIO
@@ -24,29 +24,33 @@ def application_grades(run: Run) -> DataFrame:
     return grading.application_grades(run.read("applications"), run.read("credit_info"))
 
 
+def history_table(run: Run) -> Table:
+    """The library's own copy of the segment history, which outlives the month. It is seeded from the input once."""
+    return Table(run.output / "segment_history", "month")
+
+
 def merged_history(run: Run) -> DataFrame:
-    """Merge this month's batch into the run's own copy of the segment history, and read that back.
+    """Merge this month's batch into the stored history, and return the rows that it then holds.
 
-    The copy is seeded from the input once. Only the months that the merge refreshes are graded at all.
-    They are saved before they are swapped in, so a rerun after a stop swaps in the very same rows.
+    Only the months that the merge refreshes are graded at all. They are saved before they are swapped in, so
+    a rerun after a stop swaps in the very same rows.
     """
-    table = Table(run.output / "segment_history", "month", summary=True)
+    table = history_table(run)
     seeded = table.exists()
     stored = table.read() if seeded else _delivered_history(run)
 
     def refreshed_segments() -> DataFrame:
-        loans = _segment_loans(run)
-        plan = history.refresh_plan(stored, loans).where(F.col("action").isin(*history.REFRESHING_ACTIONS))
-        planned, grades = side_by_side(run.spark, plan.collect, lambda: application_grades(run))
-        months = [row.month for row in planned]
-        states = bureau_states(run).where(F.col("month").isin(months))
-        graded = grading.grade_loans(closed_in(loans, months), states, grades)
+        months, states, grades = run.together(
+            lambda run: history.refresh_months(stored, _segment_loans(run)), bureau_states, application_grades
+        )
+        loans = run.settings.segment_population.select(closed_in(run.read("loan_snapshot"), months))
+        graded = grading.grade_loans(loans, states.where(F.col("month").isin(months)), grades)
         return segments.risk_segment_exposure(graded).withColumn("origin", F.lit("batch"))
 
     seeding = [] if seeded else [lambda: table.replace(stored)]
     batch, *_ = side_by_side(run.spark, lambda: run.stage("refreshed_segments", refreshed_segments), *seeding)
-    table.replace_partitions(batch)
-    return table.read()
+    swapped, _ = side_by_side(run.spark, lambda: months_in(batch), lambda: table.replace_partitions(batch))
+    return history.merge_history(stored, batch, swapped)
 
 
 def saved_risk_shares(run: Run) -> DataFrame:
@@ -79,7 +83,9 @@ def refresh_month_plan(spark: SparkSession, input_dir: str, settings: Settings =
 
 def segment_history_merge(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Merge fresh risk segments into the stored history, replacing their first month and adding new months."""
-    return merged_history(Run(spark, input_dir, settings))
+    run = Run(spark, input_dir, settings)
+    merged_history(run)
+    return history_table(run).read()
 
 
 def segment_history_reconcile(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -43,8 +43,7 @@ def housing_index_load(spark: SparkSession, input_dir: str, settings: Settings =
 
 def housing_trend_ratios(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Trailing means over 3, 6 and 12 months, and their ratios, for every area's housing index."""
-    history = series.by_month(_AREA)
-    means = [series.moving_average("housing_index", months, history).alias(f"ma{months}") for months in (3, 6, 12)]
+    means = [series.moving_average("housing_index", months, _AREA).alias(f"ma{months}") for months in (3, 6, 12)]
     return (
         saved_housing_index(Run(spark, input_dir, settings))
         .select(*_AREA, "month", *means)

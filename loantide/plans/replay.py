@@ -5,9 +5,9 @@ it does on a schedule. The inbox, the table and the progress stay behind, so rea
 """
 
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loantide.plans.borrowers import application_grades, bureau_states
@@ -17,7 +17,7 @@ from loantide.sources.filesystem import Location
 from loantide.sources.indicator_csv import read_indicator_lines
 from loantide.sources.raw_files import unpack_files
 from loantide.streaming import reports
-from loantide.streaming.reports import LiveReport
+from loantide.streaming.sinks import LiveReport
 
 DELIVERIES = 3
 
@@ -52,10 +52,9 @@ def stream_segment_exposure(spark: SparkSession, input_dir: str, settings: Setti
         lambda run: run.stage("bureau_states", lambda: bureau_states(run), partition_by="month"),
         lambda run: run.stage("application_grades", lambda: application_grades(run)),
     )
-    exposure = _replay_table(
+    return _replay_table(
         run, "loan_snapshot", lambda rows, at: reports.live_segment_exposure(rows, at, states, grades, settings)
     )
-    return exposure.drop("amount")
 
 
 def stream_indicator_files(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -64,31 +63,30 @@ def stream_indicator_files(spark: SparkSession, input_dir: str, settings: Settin
     inbox, location = _new_stream_folders(run)
     files, turn = run.read("indicator_files"), F.pmod(F.hash("file_name"), F.lit(DELIVERIES))
     report = reports.live_indicator_values(read_indicator_lines(spark, inbox.path, streaming=True), location)
-    deliveries = (files.where(turn == number) for number in range(DELIVERIES))
-    return _replay(report, deliveries, lambda delivery: unpack_files(delivery, "file_name", inbox)).drop("series_group")
+    for number in range(DELIVERIES):
+        unpack_files(files.where(turn == number), "file_name", inbox)
+        report.catch_up()
+    return report.read()
 
 
 def _replay_table(run: Run, table: str, follow: Callable[[DataFrame, Location], LiveReport]) -> DataFrame:
     inbox, location = _new_stream_folders(run)
+    rows, waiting = run.read(table), inbox.sibling(".waiting")
+    rows.withColumn("delivery", _delivery_number(rows)).write.partitionBy("delivery").parquet(waiting.path)
     report = follow(reports.read_arrivals(run.spark, inbox.path, table), location)
-    return _replay(report, _in_load_order(run.read(table)), lambda rows: rows.write.mode("append").parquet(inbox.path))
+    for number in range(DELIVERIES):
+        if (delivery := waiting / f"delivery={number}").exists():
+            delivery.move_to(inbox / str(number))
+            report.catch_up()
+    return report.read()
 
 
-def _replay(report: LiveReport, deliveries: Iterable[DataFrame], deliver: Callable[[DataFrame], None]) -> DataFrame:
-    for delivery in deliveries:
-        deliver(delivery)
-        report.writer.trigger(availableNow=True).start().awaitTermination()
-    return report.table.read()
-
-
-def _in_load_order(rows: DataFrame) -> list[DataFrame]:
-    """Cut rows into deliveries of about equal size by when they were loaded, so that late rows do come late."""
+def _delivery_number(rows: DataFrame) -> Column:
+    """Cuts rows into deliveries of about equal size by when they were loaded, so that late rows do come late."""
+    day = F.unix_date(F.to_date("loaded_at"))
     shares = [number / DELIVERIES for number in range(1, DELIVERIES)]
-    cuts = rows.select(F.percentile_approx("loaded_at", shares, 100).cast("array<string>")).first()[0] or []
-    starts = ["true", *(f"loaded_at >= TIMESTAMP_NTZ '{cut}'" for cut in cuts)]
-    ends = [*(f"loaded_at < TIMESTAMP_NTZ '{cut}'" for cut in cuts), "true"]
-    ends[0] += " OR loaded_at IS NULL"
-    return [rows.where(start).where(end) for start, end in zip(starts, ends)]
+    last_days = rows.select(F.percentile_approx(day, shares, 100)).first()[0] or []
+    return sum((F.when(day > last_day, 1).otherwise(0) for last_day in last_days), F.lit(0))
 
 
 def _new_stream_folders(run: Run) -> tuple[Location, Location]:

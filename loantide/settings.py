@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field, fields
 from datetime import date
+from typing import Any
 
 from loantide.functions.months import shifted
 from loantide.operators.alerts import ALERT_THRESHOLDS
@@ -58,8 +59,15 @@ class Settings:
 
     def __post_init__(self) -> None:
         for name in (setting.name for setting in fields(self) if setting.type is date):
-            if getattr(self, name).day != 1:
-                raise ValueError(f"{name} must be the first day of a month")
+            value = getattr(self, name)
+            if not isinstance(value, date) or value.day != 1:
+                raise ValueError(f"{name} must be the first day of a month, not {value!r}")
+
+    @classmethod
+    def from_mapping(cls, values: Mapping[str, Any]) -> "Settings":
+        """Settings from parsed TOML, in which ``forest`` is a table of its own. Absent ones keep their default."""
+        given = {name: tuple(value) if isinstance(value, list) else value for name, value in values.items()}
+        return cls(**given | {"forest": ForestSettings(**given.get("forest", {}))})
 
     @property
     def horizon(self) -> int:

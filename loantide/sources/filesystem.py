@@ -35,6 +35,10 @@ class Location:
     def make_folder(self) -> None:
         self._filesystem.mkdirs(self._hadoop_path)
 
+    def move_to(self, target: "Location") -> None:
+        if not self._filesystem.rename(self._hadoop_path, target._hadoop_path):
+            raise OSError(f"could not move {self.path} to {target.path}")
+
     def read_json(self) -> dict:
         """The contents of a small JSON file; empty if the file is absent or was cut short."""
         if not self.exists():

@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from loantide.errors import LoantideError
-from loantide.session import shuffle_partitions
 from loantide.sources.filesystem import Location
 
+# One task would spend seconds just opening files; many would crowd out the jobs that run beside the write.
+_SUMMARY_WRITERS = 4
+
 
 @dataclass(frozen=True)
 class Table:
@@ -23,8 +25,8 @@ class Table:
     Attributes:
         location: The folder.
         partition_by: The column that the folder is laid out by, if any.
-        summary: Set if no partition grows with the book. Each partition is then written by one task, and
-            as many as possible at once. Otherwise Spark sizes the tasks, splitting large partitions.
+        summary: Set if no partition grows with the book. A few tasks then share the partitions between
+            them. Otherwise Spark sizes the tasks by the data, splitting large partitions.
     """
 
     location: Location
@@ -92,8 +94,7 @@ class Table:
         if self.partition_by is None:
             writer = rows.write
         elif self.summary:
-            tasks = shuffle_partitions(self.location.spark)
-            writer = rows.repartition(tasks, self.partition_by).write.partitionBy(self.partition_by)
+            writer = rows.repartition(_SUMMARY_WRITERS, self.partition_by).write.partitionBy(self.partition_by)
         else:
             writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
         writer.mode("overwrite").option("partitionOverwriteMode", overwrite_mode).parquet(self.location.path)

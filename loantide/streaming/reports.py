@@ -1,12 +1,10 @@
-"""Reports that follow a stream. Each function returns the table that it keeps and a writer to start."""
-
-from typing import NamedTuple
+"""Reports that follow a stream. They apply the same operators as their batch counterparts."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
-from loantide.functions.months import month_start, with_month
+from loantide.functions.months import month_start, months_in, with_month
 from loantide.functions.numbers import money_sum
 from loantide.operators import buckets, bureau, grading, indicators, segments, vintage
 from loantide.operators.snapshots import latest_versions
@@ -16,22 +14,17 @@ from loantide.sources.filesystem import Location
 from loantide.sources.indicator_csv import accepted_records, rejected_lines
 from loantide.sources.schemas import SCHEMAS
 from loantide.sources.tables import Table
-from loantide.streaming.sinks import batch_writer, fold, newest_per_key, quarantine
+from loantide.streaming.sinks import LiveReport, fold, newest_per_key, quarantine
 
 # A download covers all months of a few series, so stored indicator values are laid out by series.
 _SERIES_GROUPS = 8
 
-
-class LiveReport(NamedTuple):
-    """Give ``writer`` a trigger and start it; ``table`` is then current after every batch."""
-
-    table: Table
-    writer: DataStreamWriter
+_EXPOSURE_COLUMNS = "month date, grade int, multi_debt int, latent_default int, subprime int, balance double, n bigint"
 
 
 def read_arrivals(spark: SparkSession, folder: str, table: str, **options: str) -> DataFrame:
-    """Parquet files of an input table as they appear in ``folder``, with the table's declared schema."""
-    return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(folder)
+    """Parquet files of an input table as they appear anywhere below ``folder``, read with its declared schema."""
+    return spark.readStream.schema(SCHEMAS[table]).options(recursiveFileLookup=True, **options).parquet(folder)
 
 
 def live_vintage_cube(snapshots: DataFrame, location: Location, settings: Settings = DEFAULTS) -> LiveReport:
@@ -42,7 +35,7 @@ def live_vintage_cube(snapshots: DataFrame, location: Location, settings: Settin
         fold(table, cells, lambda rows: newest_per_key(rows, ["month", "cohort"]))
 
     cube = vintage.vintage_cube(settings.vintage_population.select(snapshots))
-    return LiveReport(table, batch_writer(cube, table, store))
+    return LiveReport(cube, store, table, cube.schema)
 
 
 def live_roll_rates(snapshots: DataFrame, location: Location, settings: Settings = DEFAULTS) -> LiveReport:
@@ -53,7 +46,7 @@ def live_roll_rates(snapshots: DataFrame, location: Location, settings: Settings
         fold(table, counts, lambda rows: buckets.roll_rates(newest_per_key(rows, [*keys, "month"]), keys))
 
     counts = buckets.bucket_counts(settings.roll_rate_population.select(snapshots), keys)
-    return LiveReport(table, batch_writer(counts, table, store))
+    return LiveReport(counts, store, table, buckets.roll_rates(counts, keys).schema)
 
 
 def live_segment_exposure(
@@ -71,13 +64,12 @@ def live_segment_exposure(
         )
 
     def store(loans: DataFrame, batch_id: int) -> None:
-        months = [row.month for row in loans.select("month").distinct().collect()]
-        graded = grading.grade_loans(loans, states.where(F.col("month").isin(months)), grades)
+        graded = grading.grade_loans(loans, states.where(F.col("month").isin(months_in(loans))), grades)
         exposure = segments.risk_segment_exposure(graded, unit=1).withColumnRenamed("balance", "amount")
         fold(table, exposure, add_up, batch_id)
 
     loans = settings.segment_population.select(snapshots).select("month", "customer_id", "receipt_no", "balance")
-    return LiveReport(table, batch_writer(loans, table, store))
+    return LiveReport(loans, store, table, StructType.fromDDL(_EXPOSURE_COLUMNS))
 
 
 def live_bureau_states(records: DataFrame, location: Location, settings: Settings = DEFAULTS) -> LiveReport:
@@ -85,22 +77,24 @@ def live_bureau_states(records: DataFrame, location: Location, settings: Setting
     table = Table(location, "month")
     reports = bureau.reports_between(records, settings.bureau_from, settings.as_of)
     reports = reports.select("customer_id", "month", "record_date", *bureau.STATE_COLUMNS)
-    return LiveReport(table, batch_writer(reports, table, lambda batch, _: fold(table, batch, bureau.latest_bureau)))
+    return LiveReport(reports, lambda batch, _: fold(table, batch, bureau.latest_bureau), table, reports.schema)
 
 
 def live_clean_snapshots(snapshots: DataFrame, location: Location) -> LiveReport:
     """One row per loan and month, stored by month. Rows without a valid month are quarantined."""
     table = Table(location, "month")
 
+    def versions(rows: DataFrame) -> DataFrame:
+        return with_month(rows, "close_month").select("loan_id", "month", "ppd", "balance", "writeoff", "loaded_at")
+
     def store(batch: DataFrame, batch_id: int) -> None:
-        versions = with_month(batch, "close_month").select("loan_id", "month", "ppd", "balance", "writeoff", "loaded_at")
         side_by_side(
             batch.sparkSession,
-            lambda: fold(table, versions, latest_versions),
+            lambda: fold(table, versions(batch), latest_versions),
             lambda: quarantine(table, batch.where(month_start("close_month").isNull()), batch_id),
         )
 
-    return LiveReport(table, batch_writer(snapshots, table, store))
+    return LiveReport(snapshots, store, table, versions(snapshots).schema)
 
 
 def live_indicator_values(lines: DataFrame, location: Location) -> LiveReport:
@@ -116,12 +110,14 @@ def live_indicator_values(lines: DataFrame, location: Location) -> LiveReport:
             F.max("value").alias("value"), F.sum("n_records").alias("n_records")
         )
 
+    def values(rows: DataFrame) -> DataFrame:
+        return indicators.observations(accepted_records(rows)).drop("lowest")
+
     def store(batch: DataFrame, batch_id: int) -> None:
-        values = indicators.observations(accepted_records(batch)).drop("lowest")
         side_by_side(
             batch.sparkSession,
-            lambda: fold(table, values.withColumn("series_group", series_group), add_up, batch_id),
+            lambda: fold(table, values(batch).withColumn("series_group", series_group), add_up, batch_id),
             lambda: quarantine(table, rejected_lines(batch), batch_id),
         )
 
-    return LiveReport(table, batch_writer(lines, table, store))
+    return LiveReport(lines, store, table, values(lines).schema)

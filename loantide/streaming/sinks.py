@@ -5,18 +5,51 @@ when repeated. Those that add to stored totals pass the batch's id, and are skip
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from loantide.sources.tables import Table
 
 
-def batch_writer(stream: DataFrame, table: Table, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """A writer that passes each batch to ``handle`` and saves its progress beside ``table``."""
-    progress = table.location.sibling(".progress").path
-    return stream.writeStream.outputMode("update").option("checkpointLocation", progress).foreachBatch(handle)
+@dataclass(frozen=True)
+class LiveReport:
+    """A stored table that follows a stream.
+
+    Attributes:
+        stream: The rows that change the report.
+        store: Folds one batch of them into the table; is given the batch and its id.
+        table: Where the report is kept. The stream's progress is saved beside it.
+        schema: The report's columns. The table may hold further ones for its own bookkeeping.
+    """
+
+    stream: DataFrame
+    store: Callable[[DataFrame, int], None]
+    table: Table
+    schema: StructType
+
+    def start(self, **trigger: str | bool) -> StreamingQuery:
+        """Start from the saved progress, with a trigger such as ``processingTime="1 hour"``."""
+        progress = self.table.location.sibling(".progress").path
+        writer = self.stream.writeStream.outputMode("update").option("checkpointLocation", progress)
+        return writer.foreachBatch(self.store).trigger(**trigger).start()
+
+    def catch_up(self) -> None:
+        """Take in everything that has arrived so far, then stop."""
+        self.start(availableNow=True).awaitTermination()
+
+    def read(self) -> DataFrame:
+        """The report as of the last batch."""
+        if not self.table.exists():
+            return self.stream.sparkSession.createDataFrame([], self.schema)
+        return self.table.read().select(self.schema.names)
+
+    def quarantined(self) -> DataFrame:
+        """The rows that were set aside, with the id of their batch."""
+        return _quarantine_of(self.table).read()
 
 
 def fold(
@@ -48,8 +81,8 @@ def newest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def quarantine(table: Table, rejected: DataFrame, batch_id: int) -> None:
     """Set rows aside beside ``table``. Each batch has its own partition, which a repeat overwrites."""
-    quarantine_of(table).replace_partitions(rejected.withColumn("batch_id", F.lit(batch_id)))
+    _quarantine_of(table).replace_partitions(rejected.withColumn("batch_id", F.lit(batch_id)))
 
 
-def quarantine_of(table: Table) -> Table:
+def _quarantine_of(table: Table) -> Table:
     return Table(table.location.sibling(".quarantine"), "batch_id")

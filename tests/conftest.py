@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 
 from loantide.session import build_session
+from tests.helpers import write_inputs
+from tests.messy_book import write_messy_book
 from tests.sample_book import SampleBook
 
 
@@ -61,6 +63,20 @@ def large_book(open_book):
     return open_book("sf0.1")
 
 
+@pytest.fixture(scope="session")
+def messy_book(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("messy")
+    write_messy_book(folder)
+    return SampleBook(spark, folder, tmp_path_factory.mktemp("output"))
+
+
+@pytest.fixture(scope="session")
+def empty_book(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    write_inputs(folder)
+    return SampleBook(spark, folder, tmp_path_factory.mktemp("output"))
+
+
 @pytest.fixture
 def session_setting(spark):
     """Changes Spark settings for the length of one test."""

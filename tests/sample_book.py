@@ -20,6 +20,7 @@ class SampleBook:
     def __init__(self, spark, folder, output_dir):
         self.spark = spark
         self.folder = folder
+        self.output_dir = output_dir
         self.settings = Settings(output_dir=str(output_dir))
 
     def run(self, job, **options):

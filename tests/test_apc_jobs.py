@@ -56,7 +56,7 @@ def test_portfolios_without_a_fit_are_listed_with_the_reason(any_book):
     assert {row.portfolio_id: row.failure for row in any_book.run(effects.portfolio_fit_status).collect()} == expected
 
     any_book.run(effects.portfolio_apc_effects)
-    listed = pd.read_parquet(f"{any_book.settings.output_dir}/runs/2020-02/unfitted_portfolios")
+    listed = pd.read_parquet(any_book.output_dir / "runs" / "2020-02" / "unfitted_portfolios")
     assert dict(zip(listed.portfolio_id, listed.failure)) == {key: why for key, why in expected.items() if why}
 
 

@@ -76,3 +76,15 @@ def test_job_matches_its_statement_over_a_brute_force_fit(any_book, job):
 @pytest.mark.parametrize("job", STREAMS)
 def test_stream_ends_where_the_batch_statement_does(any_book, job):
     assert_same_rows(any_book.run(job), any_book.stated(STREAMS[job]))
+
+
+@pytest.mark.parametrize("job", [*FROM_THE_INPUTS, *STREAMS])
+def test_job_copes_with_a_messy_book(messy_book, job):
+    assert_same_rows(messy_book.run(job), messy_book.stated(STREAMS.get(job, job.__name__)))
+
+
+@pytest.mark.parametrize("job", [*FROM_THE_INPUTS, *STREAMS])
+def test_job_gives_no_rows_for_an_empty_book(empty_book, job):
+    result = empty_book.run(job)
+    assert result.columns == empty_book.stated(STREAMS.get(job, job.__name__)).columns
+    assert result.isEmpty()
