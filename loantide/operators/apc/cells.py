@@ -24,8 +24,8 @@ EXPOSURE_OF = {
 
 def apc_cells(cube: DataFrame, keep: Sequence[str] = (), measure: str = "dq2_n", min_age: int = MIN_AGE) -> DataFrame:
     """The seasoned cube cells that have exposure, as ``month, cohort, mob, *keep, events, exposure``."""
-    cells = cube.selectExpr("month", "cohort", "mob", *keep, f"{measure} AS events", f"{EXPOSURE_OF[measure]} AS exposure")
-    return _usable(cells, min_age)
+    amounts = [f"{measure} AS events", f"{EXPOSURE_OF[measure]} AS exposure"]
+    return _usable(cube.selectExpr("month", "cohort", "mob", *keep, *amounts), min_age)
 
 
 def cells_by_measure(cube: DataFrame, min_age: int = MIN_AGE) -> DataFrame:

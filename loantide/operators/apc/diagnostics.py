@@ -41,7 +41,7 @@ def stress_cells(
 
 def compare_models(model: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The analysis of deviance: each fitted model's residual degrees of freedom and deviance."""
-    return fit_summary(model, keys).selectExpr(*keys, "model", "n_cells", "n_cells - n_parameters AS resid_df", "deviance")
+    return fit_summary(model, keys).select(*keys, "model", "n_cells", "resid_df", "deviance")
 
 
 def _with_effects(cells: DataFrame, effects: DataFrame, keys: Sequence[str]) -> DataFrame:

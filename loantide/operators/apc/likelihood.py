@@ -28,7 +28,7 @@ FIT_SCHEMA = pa.schema(
     {
         "failure": pa.string(),
         "n_cells": pa.int32(),
-        "n_parameters": pa.int32(),
+        "resid_df": pa.int32(),
         "deviance": pa.float64(),
         "log_drift": pa.float64(),
         "drift_variance": pa.float64(),
@@ -120,7 +120,7 @@ def _fit(
     log_ratio = np.log(events / expected, out=np.zeros_like(expected), where=events > 0)
     fit = {
         "n_cells": len(events),
-        "n_parameters": len(coefficients) - aliased.shape[1],
+        "resid_df": len(events) - len(coefficients) + aliased.shape[1],
         "deviance": 2 * (events * log_ratio - (events - expected)).sum(),
     }
     if "drift" in terms and not aliased.size:

@@ -19,7 +19,7 @@ from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loantide.errors import FitError, MissingPredictorsError
@@ -56,15 +56,12 @@ class ForestSettings:
 def split_holdout(matrix: DataFrame, label: str, months: int, keys: Sequence[str] = ()) -> DataFrame:
     """Add ``split``: ``holdout`` for the latest labelled ``months``, else ``train`` or ``unlabelled``."""
     labelled_since = F.count(label).over(Window.partitionBy(*keys).orderBy(F.desc("month")))
-    return matrix.withColumn(
-        "split", F.when(F.isnull(label), "unlabelled").when(labelled_since <= months, "holdout").otherwise("train")
-    )
+    return _with_split(matrix, label, labelled_since <= months)
 
 
 def split_at(matrix: DataFrame, label: str, first_holdout: date) -> DataFrame:
     """Add ``split`` as :func:`split_holdout` does, but cutting every segment at the same month."""
-    held_out = F.col("month") >= first_holdout
-    return matrix.withColumn("split", F.when(F.isnull(label), "unlabelled").when(held_out, "holdout").otherwise("train"))
+    return _with_split(matrix, label, F.col("month") >= first_holdout)
 
 
 def cross_validate(train: DataFrame, predictors: Sequence[str], settings: ForestSettings) -> DataFrame:
@@ -182,6 +179,11 @@ def feature_importance(spark: SparkSession, model: PipelineModel) -> DataFrame:
     )
 
 
+def _with_split(matrix: DataFrame, label: str, held_out: Column) -> DataFrame:
+    split = F.when(F.isnull(label), "unlabelled").when(held_out, "holdout").otherwise("train")
+    return matrix.withColumn("split", split)
+
+
 def _assembler(predictors: Sequence[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=list(predictors), outputCol="features")
 

@@ -68,7 +68,7 @@ def lag_name(column: str, months: int) -> str:
 
 def lag_features(series: DataFrame, columns: Sequence[str], lags: Sequence[int], keys: Sequence[str] = ()) -> DataFrame:
     """Add each column as it was ``lags`` months earlier. The series must have a row for every month."""
-    lagged = [f"lag(`{column}`, {lag}) {_over(keys)} AS `{lag_name(column, lag)}`" for column in columns for lag in lags]
+    lagged = [f"lag(`{name}`, {lag}) {_over(keys)} AS `{lag_name(name, lag)}`" for name in columns for lag in lags]
     return series.selectExpr("*", *lagged)
 
 

@@ -6,10 +6,13 @@ the other side is an aggregate on the same key. Here the rows of each hot key ar
 tasks, and the few lookup rows of that key are repeated for each. The result is that of a plain left join.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loantide.session import shuffle_partitions
@@ -35,10 +38,14 @@ def left_join_lookups(facts: DataFrame, *lookups: Lookup, rows_per_split: int =
     Unless ``facts`` is small, this runs one job at once, over its key columns, to find the hot keys of all
     lookups. What that job finds decides only where rows are joined, never which.
     """
-    hot_keys = [None] * len(lookups) if _fits_one_task(facts) else _find_hot_keys(facts, lookups, rows_per_split)
-    for lookup, hot in zip(lookups, hot_keys):
-        facts = facts.join(lookup.rows, list(lookup.keys), "left") if hot is None else _salted_join(facts, lookup, hot)
-    return facts
+    hot_keys = {} if _fits_one_task(facts) else _find_hot_keys(facts, lookups, rows_per_split)
+    joined = facts.withColumn("row_place", _row_place(facts)) if hot_keys else facts
+    for number, lookup in enumerate(lookups):
+        if number in hot_keys:
+            joined = _salted_join(joined, lookup, hot_keys[number])
+        else:
+            joined = joined.join(lookup.rows, list(lookup.keys), "left")
+    return joined.drop("row_place")
 
 
 def _fits_one_task(rows: DataFrame) -> bool:
@@ -47,8 +54,8 @@ def _fits_one_task(rows: DataFrame) -> bool:
     return int(str(size)) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def _find_hot_keys(facts: DataFrame, lookups: Sequence[Lookup], rows_per_split: int) -> list[DataFrame | None]:
-    """For each lookup its hot keys as ``(key_hash, splits)``, or ``None`` if it has none."""
+def _find_hot_keys(facts: DataFrame, lookups: Sequence[Lookup], rows_per_split: int) -> dict[int, DataFrame]:
+    """The hot keys as ``(key_hash, splits)``, by the number of each lookup that has any."""
     spark = facts.sparkSession
     fraction = min(1.0, _SAMPLED_ROWS_PER_SPLIT / rows_per_split)
     hashes = F.array([F.xxhash64(*lookup.keys) for lookup in lookups])
@@ -64,8 +71,23 @@ def _find_hot_keys(facts: DataFrame, lookups: Sequence[Lookup], rows_per_split:
         .limit(_MAX_HOT_KEYS * len(lookups))
         .collect()
     )
-    found = [[(row.key_hash, row.splits) for row in hot if row.lookup == number] for number in range(len(lookups))]
-    return [spark.createDataFrame(keys, "key_hash long, splits int") if keys else None for keys in found]
+    by_lookup = defaultdict(list)
+    for row in hot:
+        by_lookup[row.lookup].append({"key_hash": row.key_hash, "splits": row.splits})
+    return {number: spark.createDataFrame(pa.Table.from_pylist(keys)) for number, keys in by_lookup.items()}
+
+
+def _row_place(rows: DataFrame) -> Column:
+    """Tells even identical rows apart: by their place in their Parquet file, or else by their partition.
+
+    Unlike a random number it comes out the same when a lost task is run again, so no row is lost or doubled.
+    """
+    try:
+        metadata = rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return F.spark_partition_id()
+    in_parquet = "row_index" in rows.select(metadata).schema[0].dataType.names
+    return metadata["row_index"] if in_parquet else F.spark_partition_id()
 
 
 def _salted_join(facts: DataFrame, lookup: Lookup, hot: DataFrame) -> DataFrame:
@@ -76,8 +98,6 @@ def _salted_join(facts: DataFrame, lookup: Lookup, hot: DataFrame) -> DataFrame:
         marked = rows.withColumn("key_hash", key_hash).join(F.broadcast(hot), "key_hash", "left")
         return marked.withColumn("salt", F.expr(salt)).drop("key_hash", "splits")
 
-    # Salting by input partition separates even identical rows, and unlike a random salt it sends a row to the
-    # same place when a lost task is run again.
-    dealt_out = salted(facts, "pmod(spark_partition_id(), coalesce(splits, 1))")
+    dealt_out = salted(facts, "pmod(hash(row_place), coalesce(splits, 1))")
     repeated = salted(lookup.rows, "explode(sequence(0, coalesce(splits, 1) - 1))")
     return dealt_out.join(repeated, [*lookup.keys, "salt"], "left").drop("salt")

@@ -82,9 +82,9 @@ def roll_rates(spark: SparkSession, input_dir: str, settings: Settings = DEFAULT
 
 def loan_bucket_transitions(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Follow each unsecured loan from close to close, giving the true transition matrix behind the roll rates."""
-    unsecured = F.col("product_class").isin(list(settings.unsecured_classes))
-    loans = with_month(read_input(spark, input_dir, "loan_snapshot").where(unsecured), "close_month", last=settings.as_of)
-    return buckets.bucket_transitions(latest_versions(loans), settings.as_of)
+    loans = with_month(read_input(spark, input_dir, "loan_snapshot"), "close_month", last=settings.as_of)
+    unsecured = loans.where(F.col("product_class").isin(list(settings.unsecured_classes)))
+    return buckets.bucket_transitions(latest_versions(unsecured), settings.as_of)
 
 
 def portfolio_vintage_curves(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -118,8 +118,8 @@ def segment_delinquency(
     run = Run(spark, input_dir, replace(settings, as_of=shifted(settings.as_of, -months)))
     later = with_month(run.read("loan_snapshot"), "close_month", shifted(settings.bureau_from, months), settings.as_of)
     current = _segment_loans(run).where("ppd = 0")
-    outcomes = segments.bad_outcomes(later, months)
-    return segments.segment_bad_rates(grading.grade_loans(current, bureau_states(run), application_grades(run), outcomes))
+    lookups = run.together(bureau_states, application_grades)
+    return segments.segment_bad_rates(grading.grade_loans(current, *lookups, segments.bad_outcomes(later, months)))
 
 
 def grade_migration(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, months: int = 12) -> DataFrame:

@@ -156,7 +156,7 @@ def portfolio_apc_effects(spark: SparkSession, input_dir: str, settings: Setting
 def portfolio_fit_status(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Say for each portfolio how well its model fits and how its delinquency drifts, or why it has no model."""
     return fit_summary(saved_portfolio_models(Run(spark, input_dir, settings)), PORTFOLIO).selectExpr(
-        *PORTFOLIO, "failure", "n_cells", "n_cells - n_parameters AS resid_df", "deviance", "exp(log_drift) AS drift"
+        *PORTFOLIO, "failure", "n_cells", "resid_df", "deviance", "exp(log_drift) AS drift"
     )
 
 

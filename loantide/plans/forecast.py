@@ -171,7 +171,8 @@ def trend_direction_classifier(spark: SparkSession, input_dir: str, settings: Se
 def pooled_portfolio_forecast(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Train and save one forest over all portfolios, and file each portfolio's forecast and alert level."""
     run = Run(spark, input_dir, settings)
-    matrix = forest.split_at(saved_portfolio_matrix(run), LABEL, shifted(settings.as_of, 1 - settings.forest.holdout_months))
+    first_holdout = shifted(settings.as_of, 1 - settings.forest.holdout_months)
+    matrix = forest.split_at(saved_portfolio_matrix(run), LABEL, first_holdout)
     predictors = predictors_in(matrix, settings)
     model = forest.train_forecaster(matrix.where("split = 'train'"), predictors, settings.forest, keys=PORTFOLIO)
     SavedModel(run.output / "portfolio_forecaster").save(model, predictors)

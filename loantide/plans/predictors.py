@@ -24,7 +24,12 @@ _ROLL_RATES = ("roll_1", "roll_2", "roll_3", "roll_4")
 def panel(run: Run) -> DataFrame:
     """The six source series, built side by side, on a calendar from the first macro month to the last to forecast."""
     macro, housing, effects, shares, roll_rates, delinquency = run.together(
-        saved_macro_table, saved_housing_index, saved_effects, saved_risk_shares, saved_roll_rates, saved_delinquency_rates
+        saved_macro_table,
+        saved_housing_index,
+        saved_effects,
+        saved_risk_shares,
+        saved_roll_rates,
+        saved_delinquency_rates,
     )
     sources = {
         "macro indicators": macro,

@@ -1,5 +1,7 @@
 -- Rows and balance before and after the grade joins, and where the grades came from.
-WITH loans AS (SELECT month, count(*) AS loan_rows, sum(balance)::BIGINT AS loan_balance FROM unsecured_loans GROUP BY month)
+WITH loans AS (
+    SELECT month, count(*) AS loan_rows, sum(balance)::BIGINT AS loan_balance FROM unsecured_loans GROUP BY month
+)
 SELECT month, loan_rows, loan_balance,
        count(*) AS joined_rows,
        sum(balance)::BIGINT AS joined_balance,

@@ -1,6 +1,8 @@
 -- The six-point trend of every housing index.
 WITH numbered AS (
-    SELECT *, row_number() OVER (PARTITION BY series_name ORDER BY month) AS place FROM housing_index_load WHERE housing_index IS NOT NULL
+    SELECT *, row_number() OVER (PARTITION BY series_name ORDER BY month) AS place
+    FROM housing_index_load
+    WHERE housing_index IS NOT NULL
 ),
 points AS (
     SELECT series_name, place + ahead AS place, 6 - ahead AS x, housing_index AS y

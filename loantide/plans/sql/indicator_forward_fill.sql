@@ -6,4 +6,5 @@ WITH calendar AS (
 )
 SELECT calendar.item_code1, calendar.month, value, observed.month AS observed_month
 FROM calendar
-ASOF JOIN indicator_observations observed ON observed.item_code1 = calendar.item_code1 AND calendar.month >= observed.month
+ASOF JOIN indicator_observations observed
+    ON observed.item_code1 = calendar.item_code1 AND calendar.month >= observed.month

@@ -20,12 +20,14 @@ wide AS (
 features AS (UNPIVOT wide ON ma3, ma6, vi, xi INTO NAME feature VALUE value),
 calendar AS (
     SELECT item_code1,
-           unnest(generate_series(greatest(min(month), DATE '2008-01-01'), DATE '2020-08-01', INTERVAL 1 MONTH))::DATE AS month
+           greatest(min(month), DATE '2008-01-01') AS first_month,
+           unnest(generate_series(first_month, DATE '2020-08-01', INTERVAL 1 MONTH))::DATE AS month
     FROM indicator_forward_fill
     GROUP BY item_code1
 ),
 wanted AS (
-    SELECT *, unnest([6, 7, 8, 9]) AS months_back FROM (SELECT *, unnest(['ma3', 'ma6', 'vi', 'xi']) AS feature FROM calendar)
+    SELECT *, unnest([6, 7, 8, 9]) AS months_back
+    FROM (SELECT *, unnest(['ma3', 'ma6', 'vi', 'xi']) AS feature FROM calendar)
 )
 SELECT wanted.item_code1, wanted.feature, wanted.month,
        max(value) FILTER (months_back = 6) AS lag6, max(value) FILTER (months_back = 7) AS lag7,

@@ -7,7 +7,8 @@ WITH wanted AS (SELECT item_code1, unnest([6, 7, 8, 9]) AS lead_months FROM indi
          JOIN period_trend_labels later ON later.month = earlier.month + to_months(lead_months)
      )
 SELECT item_code1, lead_months, count(value)::INT AS n_pairs,
-       if(n_pairs >= 3 AND count(DISTINCT value) > 1 AND count(DISTINCT prr3) > 1, corr(value, prr3), NULL) AS correlation
+       if(n_pairs >= 3 AND count(DISTINCT value) > 1 AND count(DISTINCT prr3) > 1,
+          corr(value, prr3), NULL) AS correlation
 FROM wanted
 LEFT JOIN pairs USING (item_code1, lead_months)
 GROUP BY item_code1, lead_months

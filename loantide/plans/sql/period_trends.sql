@@ -1,6 +1,8 @@
 -- The six-point trend of the smoothed period effect of each portfolio and, where portfolio_id is null, of the book.
 WITH numbered AS (
-    SELECT *, row_number() OVER (PARTITION BY portfolio_id ORDER BY month) AS place FROM smoothed_period_effects WHERE prr3 IS NOT NULL
+    SELECT *, row_number() OVER (PARTITION BY portfolio_id ORDER BY month) AS place
+    FROM smoothed_period_effects
+    WHERE prr3 IS NOT NULL
 ),
 points AS (
     SELECT portfolio_id, place + ahead AS place, 6 - ahead AS x, prr3 AS y

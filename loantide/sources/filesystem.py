@@ -35,6 +35,18 @@ class Location:
     def make_folder(self) -> None:
         self._filesystem.mkdirs(self._hadoop_path)
 
+    def claim(self) -> None:
+        """Mark this location as the library's to overwrite; refuse if something else is already there.
+
+        The mark is a hidden file beside it, where it outlasts a write that fails.
+        """
+        parent, separator, name = self.path.rpartition("/")
+        mark = Location(self.spark, f"{parent}{separator}.{name}.loantide")
+        if not mark.exists():
+            if self.exists():
+                raise LoantideError(f"{self.path} was not written by this library and will not be overwritten")
+            mark.write_json({})
+
     def move_to(self, target: "Location") -> None:
         if not self._filesystem.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not move {self.path} to {target.path}")

@@ -19,6 +19,7 @@ class SavedModel:
         return self._description.read_json().get("version")
 
     def save(self, model: PipelineModel, predictors: list[str]) -> None:
+        self.location.claim()
         self._description.write_json({})
         model.write().overwrite().save(self._pipeline.path)
         self._description.write_json({"version": uuid.uuid4().hex, "predictors": predictors})

@@ -2,7 +2,8 @@
 
 A table is an ordinary Parquet folder that any tool can read. Beside the data lies a small marker with
 the schema and a *stamp*, a text that says which inputs or which change the data reflects. The marker is
-written last, so a job that stops halfway leaves nothing that passes for a finished result.
+written last, so a job that stops halfway leaves nothing that passes for a finished result. A folder that the
+library did not create is never overwritten.
 """
 
 import uuid
@@ -51,6 +52,7 @@ class Table:
 
     def replace(self, rows: DataFrame, stamp: str = "") -> None:
         """Make ``rows`` the whole table."""
+        self.location.claim()
         if self._marker.exists():
             self._marker.write_json({})
         self._write(rows, stamp, "static")
@@ -61,6 +63,7 @@ class Table:
         Repeating the call repairs a write that was cut short, provided that ``rows`` can be computed
         again. Use :meth:`revise` if they derive from the table itself.
         """
+        self.location.claim()
         self._write(rows, stamp, "dynamic")
 
     def revise(self, rows: DataFrame, stamp: str | None = None) -> None:

@@ -9,6 +9,9 @@ _MONTHS = [200512, 200601, 200612, 200701, 201702, 201703, 201704, 201705, 20170
 _MONTHS += [201907, 201908, 201909, 202001, 202002, 202003, 209912]
 _NOT_MONTHS = [None, "", "201713", "201700", "2017-3", "20173 ", " 20173", "+20173", "2017Q1", "２０１７０３", "210001"]
 _NOT_MONTHS += ["189912", "201703\n", "2017031", "2017.3"]
+_ORIGINATIONS = [date(1900, 1, 1), date(2005, 12, 31), date(2006, 1, 1), date(2016, 12, 31), date(2017, 4, 30)]
+_REPORT_DAYS = [date(2020, 2, 29), *(date(key // 100, key % 100, day) for key in _MONTHS for day in (1, 28))]
+_LOADS = [datetime(2017, 5, 1), datetime(2019, 6, 30, 23, 59, 59), datetime(2019, 7, 1), datetime(2020, 3, 8, 2, 30)]
 _NUMBERS = ["1", "1.0", " 1.00 ", "-1", "0", "-0.0", "9.5", "10.2", "+.5", "5.", "1e2", "2E-1", "0.1", "0.2", "-0.3"]
 _NOT_NUMBERS = ["", "-", ".", "NaN", "Infinity", "1e999", "1,204.5", "98.1p", "1d", "0x10", "\t1", "1_0", "１"]
 
@@ -16,7 +19,7 @@ _CHOICES = {
     "loan_snapshot": {
         "loan_id": [7] * 20 + list(range(-3, 37)),
         "close_month": [str(month) for month in _MONTHS] * 3 + _NOT_MONTHS,
-        "orig_date": [None, date(1900, 1, 1), date(2005, 12, 31), date(2006, 1, 1), date(2016, 12, 31), date(2017, 4, 30)],
+        "orig_date": [None, *_ORIGINATIONS],
         "customer_id": [None, 1, 1, 1, 2, 3, 4, 5, 6],
         "receipt_no": [None, None, 1, 1, 2, 3, 4, 5, 6, 7, 8],
         "portfolio_id": [-1, 0, 0, 2**40],
@@ -25,11 +28,11 @@ _CHOICES = {
         "ppd": [None, -1, 0, 0, 0, 1, 2, 3, 4, 5, 9],
         "balance": [None, -5, 0, 1, 100, 100, 2_500_000, 9_000_000_000],
         "writeoff": [None, -3, 0, 0, 0, 70],
-        "loaded_at": [datetime(2017, 5, 1), datetime(2019, 6, 30, 23, 59, 59), datetime(2019, 7, 1), datetime(2020, 3, 8, 2, 30)],
+        "loaded_at": _LOADS,
     },
     "bureau_records": {
         "customer_id": [1, 1, 1, 2, 3, 4, 5, 99],
-        "record_date": [None, date(2020, 2, 29), *(date(key // 100, key % 100, day) for key in _MONTHS for day in (1, 28))],
+        "record_date": [None, *_REPORT_DAYS],
         "grade": [None, None, -(2**31), 0, 3, 8, 10, 99],
         "open_loans": [None, 2, 3, 2**31 - 1],
         "overdue_days": [None, -1, 29, 30],

@@ -91,18 +91,20 @@ def test_the_job_publishes_nothing_without_a_fit(empty_book):
 def test_a_failing_segment_leaves_the_others_as_they_are(spark):
     sound, failing = grid(planted, segment=None), grid(lambda age, period: 0, segment=2)
     model = fit(spark, sound + failing, ["segment"])
-    assert tuples(fit_summary(model, ["segment"]), "segment", "failure") == [(None, None), (2, "no events in the base month")]
+    failures = tuples(fit_summary(model, ["segment"]), "segment", "failure")
+    assert failures == [(None, None), (2, "no events in the base month")]
     assert_same_rows(model.where("segment IS NULL"), fit(spark, sound[::-1], ["segment"]), tolerance=0)
 
 
 @pytest.mark.parametrize("trend_in", ["cohort", "period"])
 def test_sparse_random_segments_agree_with_the_brute_force_fit_or_its_absence(spark, trend_in):
     draw = np.random.default_rng(0)
-    rows = []
-    for segment in range(300):
-        mean = draw.choice([0.5, 1, 3])
-        rows += grid(lambda *_: draw.poisson(mean) if draw.random() < 0.85 else None, segment, range(3, 8), range(-2, 4))
-    segments = pd.DataFrame(rows, columns=["segment", "month", "cohort", "mob", "events", "exposure"]).groupby("segment")
+
+    def sparse(mean):
+        return lambda *_: draw.poisson(mean) if draw.random() < 0.85 else None
+
+    rows = [row for key in range(300) for row in grid(sparse(draw.choice([0.5, 1, 3])), key, range(3, 8), range(-2, 4))]
+    segments = frame(spark, SCHEMA, rows).toPandas().groupby("segment")
     expected = pd.concat({key: dense_apc.effects(cells, trend_in) for key, cells in segments}, names=["segment"])
 
     model = fit(spark, rows, ["segment"])

@@ -46,7 +46,7 @@ def test_refresh_rewrites_only_months_with_new_rows_however_often_it_runs(spark,
     book.vintage_cube_refresh(spark, write_inputs(tmp_path / "in", loan_snapshot=early), settings)
     january = data_files(tmp_path / "out" / "vintage_cube_by_month" / "month=2018-01-01")
 
-    arrivals = [{"close_month": "201802", "loaded_at": late}, {"close_month": "201801", "loaded_at": late, "balance": 0}]
+    arrivals = [early[0] | {"loaded_at": late, "balance": 0}, early[1] | {"loaded_at": late}]
     inputs = write_inputs(tmp_path / "in", loan_snapshot=early + arrivals)
     for _ in range(2):
         cube = book.vintage_cube_refresh(spark, inputs, settings)
@@ -56,7 +56,8 @@ def test_refresh_rewrites_only_months_with_new_rows_however_often_it_runs(spark,
 
 def test_roll_rates_look_back_by_calendar_months(spark):
     rows = [(month(201801), 100, 1, 0), (month(201802), 0, 5, 0), (month(201803), 50, 2, 4), (month(201805), 9, 3, 1)]
-    rates = buckets.roll_rates(frame(spark, "month date, bucket_0 long, bucket_1 long, bucket_2 long", rows), max_bucket=2)
+    counts = frame(spark, "month date, bucket_0 long, bucket_1 long, bucket_2 long", rows)
+    rates = buckets.roll_rates(counts, max_bucket=2)
     assert in_month_order(rates, "roll_1") == [None, 5, None, None]
     assert in_month_order(rates, "roll_2") == [None, None, 4, 2]
 

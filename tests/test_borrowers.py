@@ -36,7 +36,8 @@ def test_state_is_the_maximum_on_the_latest_day(spark, column, reports, expected
     ],
 )
 def test_grade_falls_back_from_the_months_bureau_state_to_the_application(spark, tmp_path, tables, expected):
-    inputs = write_inputs(tmp_path, **{"loan_snapshot": [{}], "applications": [{}], "credit_info": [{"grade": 6}]} | tables)
+    one_graded_loan = {"loan_snapshot": [{}], "applications": [{}], "credit_info": [{"grade": 6}]}
+    inputs = write_inputs(tmp_path, **one_graded_loan | tables)
     assert tuples(borrowers.loan_risk_profile(spark, inputs), "grade", *grading.FLAGS) == expected
 
 
@@ -48,7 +49,8 @@ def test_repeated_matches_are_counted_without_being_built(spark, tmp_path):
 
 def test_rows_are_repeated_across_blocks(spark):
     graded = frame(spark, "loan_id long, matches long", [(count, count) for count in (1, 3, 4, 9)])
-    assert tuples(grading.one_row_per_match(graded, block=3).groupBy("loan_id").count()) == [(1, 1), (3, 3), (4, 4), (9, 9)]
+    repeated = grading.one_row_per_match(graded, block=3)
+    assert tuples(repeated.groupBy("loan_id").count()) == [(1, 1), (3, 3), (4, 4), (9, 9)]
 
 
 def test_shares_leave_out_ungraded_loans_and_count_unrated_ones_as_low(spark):

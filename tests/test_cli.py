@@ -16,9 +16,10 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 
 def test_run_takes_settings_from_a_file_and_the_month_from_a_flag(spark, tmp_path):
     closes = [{"close_month": key, "product_class": "담보"} for key in ("201801", "201802")]
-    (tmp_path / "settings.toml").write_text('unsecured_classes = ["담보"]\n[forest]\ntrees = 5\n', encoding="utf-8")
+    settings = tmp_path / "settings.toml"
+    settings.write_text('unsecured_classes = ["담보"]\n[forest]\ntrees = 5\n', encoding="utf-8")
     inputs = write_inputs(tmp_path / "in", loan_snapshot=closes)
-    flags = {"--input": inputs, "--settings": tmp_path / "settings.toml", "--as-of": "2018-01", "--save": tmp_path / "r"}
+    flags = {"--input": inputs, "--settings": settings, "--as-of": "2018-01", "--save": tmp_path / "r"}
     assert main(["run", "roll_rates", *(f"{flag}={value}" for flag, value in flags.items())]) == 0
     assert tuples(spark.read.parquet(str(tmp_path / "r")), "month", "bucket_0") == [(month(201801), 1)]
 

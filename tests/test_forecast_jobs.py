@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from loantide import Settings
 from loantide.errors import MissingPredictorsError
 from loantide.plans import forecast, predictors
 from loantide.plans.run import Run
@@ -114,7 +115,8 @@ def test_archive_holds_one_run_per_month_each_with_its_own_fit(medium_book, issu
     archive = medium_book.run(forecast.forecast_run_archive)
     assert tuples(archive.select("as_of").distinct()) == [(month(key),) for key in (201912, 202001, 202002)]
     for as_of, run in by_month(archive).groupby("as_of"):
-        periods = dense_apc.effects(medium_book.cells[medium_book.cells.month <= str(as_of)]).query("effect == 'period'")
+        known = medium_book.cells[medium_book.cells.month <= str(as_of)]
+        periods = dense_apc.effects(known).query("effect == 'period'")
         prr3 = periods.set_index(pd.to_datetime(periods.level, format="%Y%m")).estimate.rolling(3).mean()
         predicted = issued[issued.series == "pred"].value[: as_of + pd.DateOffset(months=6)]
         assert list(run[run.series == "pred"].value) == list(predicted)
@@ -141,7 +143,7 @@ def test_backfill_uses_the_predictors_that_the_earlier_run_would_have_had(spark,
     for table in SCHEMAS:
         rows = medium_book.database.sql(f"SELECT {known_in_2018.get(table, f'* FROM {table}')}")
         rows.write_parquet(str(tmp_path / f"{table}.parquet"))
-    then = predictors.saved_candidates(Run(spark, str(tmp_path), replace(medium_book.settings, as_of=month(201812), output_dir=None)))
+    then = predictors.saved_candidates(Run(spark, str(tmp_path), Settings(as_of=month(201812))))
     now = predictors.saved_candidates(Run(spark, str(medium_book.folder), medium_book.settings))
     columns = ["month", *predictors.predictors_in(now, medium_book.settings)]
     assert_same_rows(now.where("month <= DATE '2019-06-01'").select(columns), then.select(columns))

@@ -25,7 +25,8 @@ def matrix(spark):
 
 @pytest.fixture(scope="module")
 def model(matrix):
-    return forest.train_forecaster(forest.split_holdout(matrix, "prr3", 12).where("split = 'train'"), PREDICTORS, SMALL, 2)
+    train = forest.split_holdout(matrix, "prr3", 12).where("split = 'train'")
+    return forest.train_forecaster(train, PREDICTORS, SMALL, mtry=2)
 
 
 def test_the_latest_labelled_months_are_held_out(spark):
@@ -34,7 +35,8 @@ def test_the_latest_labelled_months_are_held_out(spark):
 
 
 def test_the_forest_finds_the_signal(spark, matrix, model):
-    held_out = forest.score_forecast(model, forest.split_holdout(matrix, "prr3", 12).where("split = 'holdout'")).toPandas()
+    scored = forest.score_forecast(model, forest.split_holdout(matrix, "prr3", 12))
+    held_out = scored.where("split = 'holdout'").toPandas()
     assert np.sqrt(np.mean((held_out.pred - held_out.prr3) ** 2)) < 0.4 * held_out.prr3.std()
     ranking = tuples(forest.feature_importance(spark, model), "position", "family", "lag_months")
     assert ranking == [(1, "signal", 6), (2, "ma3_4", 7)]

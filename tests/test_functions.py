@@ -51,7 +51,8 @@ def test_month_key_and_number_round_trip(spark):
 
 
 def test_months_on_book_ignores_the_day(spark):
-    loans = frame(spark, "month date, orig_date date", [(month(200703), date(2006, 12, 31)), (month(200703), date(2007, 4, 1))])
+    rows = [(month(200703), date(2006, 12, 31)), (month(200703), date(2007, 4, 1))]
+    loans = frame(spark, "month date, orig_date date", rows)
     assert tuples(loans.select(months.months_on_book("month", "orig_date").alias("mob"))) == [(-1,), (3,)]
 
 
@@ -66,9 +67,11 @@ def test_settings_take_only_first_days():
 
 
 def test_only_finite_decimals_are_numbers(spark):
-    texts = ["NaN", "Infinity", "1e999", "1,204.5", "98.1p", "1.5d", "0x1p3", "", " 7 ", *random_texts("019 +-.eEd\t", range(7))]
+    texts = ["NaN", "Infinity", "1e999", "1,204.5", "98.1p", "1.5d", "0x1p3", "", " 7 "]
+    texts += random_texts("019 +-.eEd\t", range(7))
     decimal = re.compile(r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?")
-    expected = [float(text) if decimal.fullmatch(text.strip(" ")) and math.isfinite(float(text)) else None for text in texts]
+    numbers = [float(text) if decimal.fullmatch(text.strip(" ")) else math.nan for text in texts]
+    expected = [number if math.isfinite(number) else None for number in numbers]
     assert evaluate(spark, "string", texts, parse_number("x")) == expected
 
 
@@ -83,7 +86,12 @@ def test_index_values_round_halves_to_even(spark):
 
 @pytest.mark.parametrize(
     ("confidence", "degrees", "expected"),
-    [(0.9, 4, 2.131846786326649), (0.95, 1, 12.706204736174698), (0.95, 2, 4.302652729749464), (0.99, 9, 3.249835541592126)],
+    [
+        (0.9, 4, 2.131846786326649),
+        (0.95, 1, 12.706204736174698),
+        (0.95, 2, 4.302652729749464),
+        (0.99, 9, 3.249835541592126),
+    ],
 )
 def test_student_critical_values(confidence, degrees, expected):
     assert student_critical_value(confidence, degrees) == pytest.approx(expected, rel=1e-12)

@@ -36,7 +36,7 @@ def test_a_resumed_run_equals_an_uninterrupted_one(spark, small_book, start, tmp
 
     assert start() == list(STAGES)
     for stage in STAGES:
-        assert_same_rows(*(spark.read.parquet(str(tmp_path / run / "runs" / "2020-02" / stage)) for run in ("resumed", "out")))
+        assert_same_rows(*(spark.read.parquet(f"{tmp_path}/{run}/runs/2020-02/{stage}") for run in ("resumed", "out")))
 
 
 def test_a_finished_run_is_redone_only_where_a_new_model_demands_it(spark, small_book, start, tmp_path):

@@ -33,7 +33,8 @@ def test_nothing_passes_between_series(spark):
     rows = [("a", month(201801), 1.0), ("b", month(201802), None), ("a", month(201802), None)]
     both = frame(spark, "area string, month date, x double", rows)
     assert tuples(series.forward_fill(both, ["x"], ["area"]), "area", "x") == [("a", 1), ("a", 1), ("b", None)]
-    assert tuples(series.lag_features(both, ["x"], [1], ["area"]), "area", "x_lag1") == [("a", None), ("a", 1), ("b", None)]
+    lagged = series.lag_features(both, ["x"], [1], ["area"])
+    assert tuples(lagged, "area", "x_lag1") == [("a", None), ("a", 1), ("b", None)]
 
 
 def test_alignment_follows_the_calendar_and_fills_nothing(spark):
@@ -81,12 +82,12 @@ def test_the_numerically_largest_revision_wins_and_gaps_are_filled(spark):
 def test_lead_correlation_needs_three_varying_pairs(spark, values, expected):
     filled = monthly(spark, value=values).selectExpr("*", "'a' AS item_code1")
     labels = monthly(spark, label=[0, 0, 1e6 + 6, 1e6 + 2, 1e6 + 8, 1e6 + 2])
-    found = tuples(indicators.lead_correlations(filled, labels, "label", [2, 40]), "lead_months", "n_pairs", "correlation")
+    found = tuples(indicators.lead_correlations(filled, labels, "label", [2, 40]).drop("item_code1"))
     assert found == [pytest.approx((2, *expected)), (40, 0, None)]
 
 
 def test_no_candidate_looks_further_back_than_is_declared(spark):
-    names = ["prr", "leading_index", "card_dq", "roll_1", "roll_2", "housing_index", "inflation_exp", "multi_debt_share"]
+    names = "prr leading_index card_dq roll_1 roll_2 housing_index inflation_exp multi_debt_share".split()
     smoothed = features.smoothed_features(monthly(spark, **dict.fromkeys(names, np.arange(1.0, 31))))
     first_complete = in_month_order(series.lag_features(smoothed, features.FEATURES, [6, 9]).dropna(), "month")[0]
     assert features.first_month_needed(first_complete, [6, 9]) == month(201801)

@@ -6,7 +6,8 @@ import pytest
 from loantide.plans import book
 
 EXACT_BORROWERS = """
-    SELECT portfolio_id, year(month), count(*), count(DISTINCT customer_id), count(DISTINCT customer_id) FILTER (ppd >= 2)
+    SELECT portfolio_id, year(month), count(*),
+           count(DISTINCT customer_id), count(DISTINCT customer_id) FILTER (ppd >= 2)
     FROM loans WHERE customer_id IS NOT NULL GROUP BY CUBE (portfolio_id, year(month))
 """
 ALL_BALANCES = "SELECT month, ppd, list(balance) FROM loans WHERE ppd BETWEEN 0 AND 4 GROUP BY ALL"

@@ -35,6 +35,14 @@ def test_identical_rows_of_a_hot_key_are_spread_evenly(spark, hot_key):
     assert largest_task_share(salted) < 0.3 < 0.4 < largest_task_share(plain)
 
 
+def test_a_hot_key_is_spread_even_if_one_file_holds_all_its_rows(spark, tmp_path):
+    spark.range(ROWS, numPartitions=1).selectExpr("7L AS customer").write.parquet(str(tmp_path / "facts"))
+    facts, grades = spark.read.parquet(str(tmp_path / "facts")).select("customer"), lookup(spark, "customer", "grade")
+    salted = left_join_lookups(facts, grades, rows_per_split=500)
+    assert_same_rows(salted, facts.join(grades.rows, "customer", "left"))
+    assert largest_task_share(salted) < 0.4
+
+
 def test_each_lookup_has_its_own_hot_keys(spark):
     facts = spark.range(ROWS, numPartitions=8).selectExpr(
         "id", "if(id % 3 = 0, 7, id % 2500) AS customer", "if(id % 3 = 1, 9, id % 2100) AS receipt"

@@ -77,7 +77,8 @@ def test_exposure_adds_a_repeated_batch_once(spark, inbox, crash_and_restart):
 
 
 def test_downloads_count_once_and_broken_lines_are_quarantined_once(spark, inbox, crash_and_restart):
-    values = reports.live_indicator_values(read_indicator_lines(spark, str(inbox.folder), streaming=True), inbox.location)
+    lines = read_indicator_lines(spark, str(inbox.folder), streaming=True)
+    values = reports.live_indicator_values(lines, inbox.location)
     (inbox.folder / "first.csv").write_bytes(b"header\n201801,,A,,,,10.2\n")
     values.catch_up()
     # The last line is made up to be broken.
@@ -99,8 +100,10 @@ def test_a_late_current_loan_corrects_the_rates_of_later_months(inbox):
 
 def test_bureau_state_follows_report_dates_not_arrival(inbox):
     states = reports.live_bureau_states(inbox.stream("bureau_records"), inbox.location)
-    for day, grade, open_loans, expected in [(9, 3, 5, (3, 5)), (8, 9, 9, (3, 5)), (9, 4, 1, (4, 5)), (10, None, 0, (None, 0))]:
-        inbox.deliver({"record_date": date(2018, 1, day), "grade": grade, "open_loans": open_loans}, table="bureau_records")
+    state_after = {(9, 3, 5): (3, 5), (8, 9, 9): (3, 5), (9, 4, 1): (4, 5), (10, None, 0): (None, 0)}
+    for (day, grade, open_loans), expected in state_after.items():
+        report = {"record_date": date(2018, 1, day), "grade": grade, "open_loans": open_loans}
+        inbox.deliver(report, table="bureau_records")
         states.catch_up()
         assert tuples(states.read(), "grade", "open_loans") == [expected]
 

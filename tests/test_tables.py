@@ -58,6 +58,15 @@ def test_a_failed_write_leaves_no_finished_table(spark, table):
         table.read()
 
 
+def test_someone_elses_folder_is_never_overwritten(spark, table, tmp_path):
+    (tmp_path / "table").mkdir()
+    (tmp_path / "table" / "notes.txt").write_text("keep me")
+    for write in (table.replace, table.replace_partitions, table.revise):
+        with pytest.raises(LoantideError, match="will not be overwritten"):
+            write(rows(spark, ("a", 1)))
+    assert [path.name for path in (tmp_path / "table").iterdir()] == ["notes.txt"]
+
+
 def test_a_torn_marker_counts_as_absent(spark, table, tmp_path):
     (tmp_path / "table").mkdir()
     (tmp_path / "table" / "_COMPLETE.json").write_text('{"stamp": "ab')
