@@ -163,20 +163,25 @@ def _maximise_likelihood(
     steps then never shrink, or do so only once the information matrix has lost its rank.
     """
     coefficients = np.log(events.sum() / exposure.sum()) * (design.effect == "age")
+    # Each parameter is measured against its own events, so that rare levels aren't lost in the rounding of huge ones.
+    size = np.sqrt(design.cross_products(events).diagonal())
+    size[size == 0] = 1
+    sizes = np.outer(size, size)
     # Makes the information matrix invertible. It acts only in directions that change no fitted value.
-    anchor = aliased @ aliased.T * events.sum() / len(coefficients)
+    free, _ = np.linalg.qr(aliased * size[:, None])
+    anchor = free @ free.T
     for _ in range(_MAX_ITERATIONS):
         expected = exposure * np.exp(design.predictor(coefficients))
-        information = design.cross_products(expected) + anchor
+        information = design.cross_products(expected) / sizes + anchor
         try:
-            step = np.linalg.solve(information, design.totals(events - expected))
+            step = np.linalg.solve(information, design.totals(events - expected) / size) / size
         except np.linalg.LinAlgError:
             return None
         change = design.predictor(step)
         # A step that raises no log rate by more than 1 is certain to raise the likelihood.
         coefficients = coefficients + step / max(1.0, change.max())
         if np.abs(change).max() < _STEP_TOLERANCE:
-            covariance = np.linalg.inv(information)
-            well_conditioned = np.linalg.norm(information, 1) * np.linalg.norm(covariance, 1) < _MAX_CONDITION
-            return (coefficients, covariance) if well_conditioned else None
+            inverse = np.linalg.inv(information)
+            well_conditioned = np.linalg.norm(information, 1) * np.linalg.norm(inverse, 1) < _MAX_CONDITION
+            return (coefficients, inverse / sizes) if well_conditioned else None
     return None

@@ -43,12 +43,9 @@ def fill_calendar(observed: DataFrame, last_month: date) -> DataFrame:
     Each observation stands until the next one; ``observed_month`` says where a value comes from.
     """
     superseded = F.lead("month").over(Window.partitionBy(SERIES).orderBy("month"))
-    return observed.withColumn("until", F.coalesce(F.add_months(superseded, -1), F.lit(last_month))).select(
-        SERIES,
-        each_month(F.col("month"), F.col("until")).alias("month"),
-        "value",
-        observed["month"].alias("observed_month"),
-    )
+    until = F.coalesce(F.add_months(superseded, -1), F.lit(last_month))
+    spans = observed.select(SERIES, "value", F.col("month").alias("observed_month"), until.alias("until"))
+    return spans.select(SERIES, each_month("observed_month", "until").alias("month"), "value", "observed_month")
 
 
 def staleness(observed: DataFrame, as_of: date) -> DataFrame:

@@ -5,15 +5,27 @@ A series has at most one row per month, so a window over one is never longer tha
 """
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loantide.functions.months import month_number
 
-def each_month(first: Column, last: Column) -> Column:
-    """Generates one row per month from ``first`` to ``last``; none if ``first`` is null or later."""
-    return F.explode(F.when(first <= last, F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))))
+
+def each_month(first: str, last: str) -> Column:
+    """Generates one row per month between two date columns; none if ``first`` is null or later than ``last``."""
+    # Counts in whole months, because a sequence of dates passes through the session's time zone and can
+    # lose a month at a daylight-saving change.
+    span = month_number(last) - month_number(first)
+    return F.explode(F.transform(F.when(span >= 0, F.sequence(F.lit(0), span)), lambda step: F.add_months(first, step)))
+
+
+def monthly_calendar(starts: DataFrame, last: date, keys: Sequence[str] = ()) -> DataFrame:
+    """Every month from the earliest ``month`` in ``starts`` to ``last``."""
+    spans = starts.groupBy(*keys).agg(F.min("month").alias("first"), F.lit(last).alias("last"))
+    return spans.select(*keys, each_month("first", "last").alias("month"))
 
 
 def align_series(calendar: DataFrame, sources: Mapping[str, DataFrame], keys: Sequence[str] = ()) -> DataFrame:

@@ -17,7 +17,9 @@ def borrower_counts(loans: DataFrame, keys: Sequence[str], precision: int = 14)
     """
     borrowers = {"borrowers": "customer_id", "dq2_borrowers": "if(ppd >= 2, customer_id, NULL)"}
     sketches = [F.expr(f"hll_sketch_agg({ids}, {precision}) AS {name}") for name, ids in borrowers.items()]
-    estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in borrowers]
+    unions = {name: F.hll_union_agg(name) for name in borrowers}
+    # Merging a sketch with itself erases the order of its rows, which would otherwise sway the estimate.
+    estimates = [F.hll_sketch_estimate(F.hll_union(union, union)).alias(name) for name, union in unions.items()]
     return (
         loans.where("customer_id IS NOT NULL")
         .groupBy(*keys)

@@ -39,9 +39,7 @@ def panel(run: Run) -> DataFrame:
         "roll rates": roll_rates.select("month", *_ROLL_RATES),
         "delinquency rates": delinquency.select("month", "dq_rate_n", "dq_rate_bal"),
     }
-    months = series.each_month(F.col("first"), F.lit(run.settings.last_forecast_month))
-    calendar = macro.agg(F.min("month").alias("first")).select(months.alias("month"))
-    return series.align_series(calendar, sources)
+    return series.align_series(series.monthly_calendar(macro, run.settings.last_forecast_month), sources)
 
 
 def saved_candidates(run: Run) -> DataFrame:
@@ -91,8 +89,8 @@ def saved_portfolio_matrix(run: Run) -> DataFrame:
         own_period = period_effect(effects, PORTFOLIO).select(*PORTFOLIO, "month", "prr").where("prr IS NOT NULL")
         own = {"period effect": own_period, "roll rates": roll_rates.select(*PORTFOLIO, "month", *_ROLL_RATES)}
         first = features.first_month_needed(run.settings.model_from, run.settings.lags)
-        months = series.each_month(F.lit(first), F.lit(run.settings.last_forecast_month))
-        calendars = own_period.select(*PORTFOLIO).distinct().withColumn("month", months)
+        starts = own_period.withColumn("month", F.lit(first))
+        calendars = series.monthly_calendar(starts, run.settings.last_forecast_month, PORTFOLIO)
         # The shared panel has one row per month, so the calendar bounds what is broadcast.
         market = F.broadcast(shared.drop("prr", *_ROLL_RATES))
         panels = series.align_series(calendars, own, PORTFOLIO).join(market, "month")

@@ -6,12 +6,14 @@ it does on a schedule. The inbox, the table and the progress stay behind, so rea
 
 import uuid
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loantide.plans.borrowers import application_grades, bureau_states
 from loantide.plans.run import Run
+from loantide.session import side_by_side
 from loantide.settings import DEFAULTS, Settings
 from loantide.sources.filesystem import Location
 from loantide.sources.indicator_csv import read_indicator_lines
@@ -72,12 +74,18 @@ def stream_indicator_files(spark: SparkSession, input_dir: str, settings: Settin
 def _replay_table(run: Run, table: str, follow: Callable[[DataFrame, Location], LiveReport]) -> DataFrame:
     inbox, location = _new_stream_folders(run)
     rows, waiting = run.read(table), inbox.sibling(".waiting")
-    rows.withColumn("delivery", _delivery_number(rows)).write.partitionBy("delivery").parquet(waiting.path)
+    turn = _delivery_number(rows)
+
+    def prepare(number: int) -> Location:
+        delivery = waiting / str(number)
+        rows.where(turn == number).write.parquet(delivery.path)
+        return delivery
+
+    deliveries = side_by_side(run.spark, *(partial(prepare, number) for number in range(DELIVERIES)))
     report = follow(reports.read_arrivals(run.spark, inbox.path, table), location)
-    for number in range(DELIVERIES):
-        if (delivery := waiting / f"delivery={number}").exists():
-            delivery.move_to(inbox / str(number))
-            report.catch_up()
+    for number, delivery in enumerate(deliveries):
+        delivery.move_to(inbox / str(number))
+        report.catch_up()
     return report.read()
 
 

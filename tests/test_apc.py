@@ -62,6 +62,15 @@ def test_a_trend_in_time_goes_to_the_cohorts_and_the_drift(spark):
     assert effects.net_drift(model).first().drift == pytest.approx(4)
 
 
+def test_a_level_with_one_event_is_estimated_beside_levels_with_trillions(spark):
+    huge = [(*cell[:4], cell[4] * 1e12 / 3, cell[5] * 1e12) for cell in grid(planted)]
+    rare = (0, shifted(BASE, 4), shifted(BASE, -5), 9, 1, 2)
+    estimates = effects.apc_effects(require_fit(fit(spark, [*huge, rare])))
+    assert in_month_order(effects.period_effect(estimates), "prr") == pytest.approx(MARKET, rel=1e-9)
+    oldest = effects.age_effect(estimates).where("mob = 9").first()
+    assert oldest.up / oldest.rate == pytest.approx(np.exp(dense_apc.Z_95))
+
+
 def test_a_level_without_events_has_null_values(spark):
     model = fit(spark, grid(lambda age, period: 0 if period == 2 else planted(age, period), ages=range(3, 8)))
     periods = effects.period_effect(effects.apc_effects(require_fit(model)))

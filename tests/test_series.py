@@ -37,6 +37,16 @@ def test_nothing_passes_between_series(spark):
     assert tuples(lagged, "area", "x_lag1") == [("a", None), ("a", 1), ("b", None)]
 
 
+def test_a_calendar_survives_clocks_that_change_at_midnight_on_the_first(spark, session_setting):
+    session_setting("spark.sql.session.timeZone", "America/Asuncion")
+    calendar = series.monthly_calendar(frame(spark, "month date", [(month(201710),)]), month(201712))
+    assert in_month_order(calendar, "month") == [month(201710), month(201711), month(201712)]
+
+
+def test_a_calendar_that_would_start_after_its_end_is_empty(spark):
+    assert series.monthly_calendar(monthly(spark, x=[1]), month(201712)).isEmpty()
+
+
 def test_alignment_follows_the_calendar_and_fills_nothing(spark):
     calendar = monthly(spark, x=[0, 0, 0]).select("month")
     aligned = series.align_series(calendar, {"short": monthly(spark, a=[1]), "long": monthly(spark, b=[2, None, 3, 4])})

@@ -3,7 +3,9 @@
 import numpy as np
 import pytest
 
+from loantide.operators.sketches import borrower_counts
 from loantide.plans import book
+from tests.helpers import tuples
 
 EXACT_BORROWERS = """
     SELECT portfolio_id, year(month), count(*),
@@ -28,6 +30,13 @@ def test_borrower_counts(sample):
             assert abs(estimate - count) <= (max(2, 0.05 * count) if count else 0)
 
 
+def test_neither_repeats_nor_row_order_move_an_estimate(spark):
+    loans = spark.range(200_000).selectExpr("id AS customer_id", "int(id % 9) AS ppd", "int(log2(id + 1)) AS size")
+    shuffled = loans.union(loans.where("ppd > 3")).orderBy("ppd").repartition(3)
+    once, again = (borrower_counts(rows, ["size"]).drop("loan_rows") for rows in (loans.coalesce(1), shuffled))
+    assert tuples(once) == tuples(again)
+
+
 def test_balance_percentiles(sample):
     exact = {row[:2]: row[2] for row in sample.stated("unsecured_loans").query("loans", ALL_BALANCES).fetchall()}
     estimated = {row[:2]: row for row in sample.run(book.approx_balance_quantiles).collect()}
