@@ -1,6 +1,7 @@
-"""Set the fitted effects against the cells: residuals, attribution and stress scenarios."""
+"""Set the fitted effects against the cells: residuals, attribution, stress scenarios and projections."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +40,46 @@ def stress_cells(
     )
 
 
+def run_off_cells(cells: DataFrame, as_of: date, months: int) -> DataFrame:
+    """The cells that the vintages of ``as_of`` will form in each of the next ``months``, without events.
+
+    Each vintage shrinks as earlier ones did on average between the same two ages. If none has yet been
+    watched over those ages, it keeps its size.
+    """
+    steps = cells.withColumn("ahead", F.explode(F.lit(list(range(1, months + 1))))).selectExpr(
+        "add_months(month, ahead) AS month", "cohort", "mob + ahead AS mob", "ahead", "exposure AS before"
+    )
+    survival = (
+        steps.where(F.col("month") <= as_of)
+        .join(cells.select("month", "cohort", "exposure"), ["month", "cohort"], "left")
+        .groupBy("mob", "ahead")
+        .agg(F.expr("coalesce(sum(exposure), 0) / sum(before) AS surviving"))
+    )
+    return (
+        steps.where(F.expr("add_months(month, -ahead)") == as_of)
+        .join(survival, ["mob", "ahead"], "left")
+        .selectExpr("month", "cohort", "mob", "before * coalesce(surviving, 1) AS exposure")
+    )
+
+
+def project_delinquency(future_cells: DataFrame, effects: DataFrame, market: DataFrame) -> DataFrame:
+    """Expected loans and delinquency per month of ``future_cells``, given the period effect ``market_ratio``.
+
+    As in :func:`decompose_delinquency`, a level without an estimate adds no events.
+    """
+    return (
+        _with_effects(future_cells, effects, keys=())
+        .groupBy("month")
+        .agg(
+            F.sum("exposure").alias("active_n"),
+            F.expr("try_divide(coalesce(sum(structural_events), 0), sum(exposure)) AS structural_rate"),
+        )
+        .join(market.select("month", "market_ratio"), "month", "left")
+        .withColumn("dq_rate_n", F.col("structural_rate") * F.col("market_ratio"))
+        .withColumn("dq2_n", F.col("dq_rate_n") * F.col("active_n"))
+    )
+
+
 def compare_models(model: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The analysis of deviance: each fitted model's residual degrees of freedom and deviance."""
     return fit_summary(model, keys).select(*keys, "model", "n_cells", "resid_df", "deviance")

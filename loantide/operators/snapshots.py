@@ -4,9 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loantide.functions.months import month_start
+from loantide.functions.numbers import count_where, money_sum
 
 USABLE = "ok"
 
+# Of the versions of a loan-month, the greatest in this order wins. Nulls are lowest.
+_WINNER = "max(struct(loaded_at, balance, ppd, writeoff))"
+
 
 def with_status(snapshots: DataFrame) -> DataFrame:
     """Add ``status``: the first reason why a row can't be placed in a vintage, else ``ok``."""
@@ -33,9 +37,37 @@ def latest_versions(loans: DataFrame) -> DataFrame:
     rows never matters. Each task keeps only its own winner before the shuffle, however many copies there
     are. The result can be fed back in together with newer rows.
     """
-    winner = F.max(F.struct("loaded_at", "balance", "ppd", "writeoff")).alias("winner")
     return (
         loans.groupBy("loan_id", "month")
-        .agg(winner)
+        .agg(F.expr(_WINNER).alias("winner"))
         .select("loan_id", "month", "winner.ppd", "winner.balance", "winner.writeoff", "winner.loaded_at")
     )
+
+
+def repeat_totals(loans: DataFrame) -> DataFrame:
+    """Per month, how many loans were delivered more than once or late, and what the extra rows add.
+
+    A loan is *corrected* if its versions disagree, and *late* if none had come by the end of the next month.
+    ``balance`` sums all rows, as the reports do, and ``latest_balance`` only those of :func:`latest_versions`.
+    """
+    amounts = "struct(ppd, balance, writeoff)"
+    return (
+        loans.groupBy("loan_id", "month")
+        .agg(
+            F.count("*").alias("versions"),
+            F.expr(f"min({amounts}) < max({amounts}) AS corrected"),
+            F.min("loaded_at").alias("first_loaded"),
+            money_sum("coalesce(balance, 0)", unit=1).alias("owed"),
+            F.expr(f"coalesce({_WINNER}.balance, 0) AS latest_owed"),
+        )
+        .groupBy("month")
+        .agg(
+            F.sum("versions").alias("n"),
+            F.count("*").alias("loans"),
+            count_where("versions > 1").alias("repeated_loans"),
+            count_where("corrected").alias("corrected_loans"),
+            count_where("date(first_loaded) >= add_months(month, 2)").alias("late_loans"),
+            money_sum("owed").alias("balance"),
+            money_sum("latest_owed").alias("latest_balance"),
+        )
+    )

@@ -26,7 +26,7 @@ def application_grades(run: Run) -> DataFrame:
 
 def history_table(run: Run) -> Table:
     """The library's own copy of the segment history, which outlives the month. It is seeded from the input once."""
-    return Table(run.output / "segment_history", "month")
+    return Table(run.output / "segment_history", "month", summary=True)
 
 
 def merged_history(run: Run) -> DataFrame:

@@ -12,6 +12,7 @@ from loantide.errors import MissingPredictorsError
 from loantide.functions.months import months_from, shifted
 from loantide.operators import accuracy, alerts, features, forest
 from loantide.operators.apc.cells import cells_known_at
+from loantide.operators.apc.diagnostics import project_delinquency, run_off_cells
 from loantide.operators.apc.effects import fit_period_effects
 from loantide.operators.features import LABEL
 from loantide.plans.book import PORTFOLIO
@@ -130,6 +131,14 @@ def forecast_headline(spark: SparkSession, input_dir: str, settings: Settings =
     return alerts.headlines(archive.read().where(this_month))
 
 
+def delinquency_outlook(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Turn the forecast index into the delinquency to expect from today's seasoned vintages as they age and run off."""
+    run = Run(spark, input_dir, settings)
+    market = issue_forecast(run).where("series = 'pred'").withColumnRenamed("value", "market_ratio")
+    future_cells = run_off_cells(book_cells(run), settings.as_of, settings.horizon)
+    return project_delinquency(future_cells, saved_effects(run), market)
+
+
 def forecast_run_archive(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, months_back: Sequence[int] = (2, 1, 0, 1)
 ) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loantide.functions.months import with_month
 from loantide.operators import snapshots
 from loantide.operators.populations import population_overlaps
 from loantide.plans.run import Run
@@ -34,6 +35,12 @@ def snapshot_landing(spark: SparkSession, input_dir: str, settings: Settings = D
     return snapshots.status_totals(stored)
 
 
+def snapshot_repeats(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Measure how far repeated and corrected rows, which the reports all count, inflate each closed month."""
+    loans = with_month(read_input(spark, input_dir, "loan_snapshot"), "close_month", last=settings.as_of)
+    return snapshots.repeat_totals(loans)
+
+
 def population_reconcile(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Explain why the cube, the roll rates and the risk segments cover different loans, by counting overlaps."""
     populations = {

@@ -8,7 +8,7 @@ import pytest
 
 from loantide.errors import FitError
 from loantide.functions.months import shifted
-from loantide.operators.apc import effects
+from loantide.operators.apc import diagnostics, effects
 from loantide.operators.apc.model import fit_apc, fit_summary, require_fit
 from loantide.plans import effects as jobs
 from tests import dense_apc
@@ -64,10 +64,10 @@ def test_a_trend_in_time_goes_to_the_cohorts_and_the_drift(spark):
 
 def test_a_level_with_one_event_is_estimated_beside_levels_with_trillions(spark):
     huge = [(*cell[:4], cell[4] * 1e12 / 3, cell[5] * 1e12) for cell in grid(planted)]
-    rare = (0, shifted(BASE, 4), shifted(BASE, -5), 9, 1, 2)
+    rare = (0, shifted(BASE, 2), shifted(BASE, -4), 6, 1, 2)
     estimates = effects.apc_effects(require_fit(fit(spark, [*huge, rare])))
     assert in_month_order(effects.period_effect(estimates), "prr") == pytest.approx(MARKET, rel=1e-9)
-    oldest = effects.age_effect(estimates).where("mob = 9").first()
+    oldest = effects.age_effect(estimates).where("mob = 6").first()
     assert oldest.up / oldest.rate == pytest.approx(np.exp(dense_apc.Z_95))
 
 
@@ -97,6 +97,13 @@ def test_the_job_publishes_nothing_without_a_fit(empty_book):
         empty_book.run(jobs.apc_effects)
 
 
+def test_vintages_run_off_as_earlier_ones_did(spark):
+    sizes = {(200801, 3): 100, (200802, 4): 80, (200802, 3): 100, (200803, 3): 10}
+    rows = [(0, month(key), shifted(month(key), -age), age, 0, size) for (key, age), size in sizes.items()]
+    future = diagnostics.run_off_cells(frame(spark, SCHEMA, rows), month(200803), months=3)
+    assert tuples(future.drop("cohort")) == [(month(200804), 4, 4), (month(200805), 5, 0), (month(200806), 6, 10)]
+
+
 def test_a_failing_segment_leaves_the_others_as_they_are(spark):
     sound, failing = grid(planted, segment=None), grid(lambda age, period: 0, segment=2)
     model = fit(spark, sound + failing, ["segment"])

@@ -7,7 +7,10 @@ from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import GeneralizedLinearRegression
 
 from loantide.operators.apc.cells import EXPOSURE_OF
+from loantide.operators.apc.diagnostics import project_delinquency, run_off_cells
+from loantide.operators.apc.effects import period_effect
 from loantide.plans import effects
+from loantide.plans.run import Run
 from tests import dense_apc
 from tests.helpers import assert_same_rows, month
 
@@ -109,6 +112,16 @@ def test_fitted_events_add_up_to_the_observed_within_every_level(any_book):
         np.testing.assert_allclose(totals.fitted, totals.events, atol=1e-8)
 
 
+def test_a_projection_from_the_past_comes_close_to_what_happened(spark, large_book):
+    run, then = Run(spark, str(large_book.folder), large_book.settings), month(201806)
+    cells, estimates = effects.book_cells(run), effects.saved_effects(run)
+    market = period_effect(estimates).withColumnRenamed("prr", "market_ratio")
+    projected = project_delinquency(run_off_cells(cells, then, 6), estimates, market).toPandas().sort_values("month")
+    followed = large_book.cells.query("'2018-07-01' <= month <= '2018-12-01' and cohort <= '2018-03-01'")
+    happened = followed.groupby("month")[["exposure", "events"]].sum()
+    np.testing.assert_allclose(projected[["active_n", "dq2_n"]], happened, rtol=0.05)
+
+
 def test_deviance_equals_that_of_mllib(spark, small_book):
     cells = dense_apc.with_events(dense_apc.numbered(small_book.cells))
     age, period, cohort = (dense_apc.dummies(cells[axis]) for axis in ("age", "period", "cohort"))

@@ -87,6 +87,12 @@ def test_headline_is_read_from_the_archive(spark, medium_book, issued, tmp_path)
     ]
 
 
+def test_outlook_applies_the_issued_forecast_to_a_shrinking_book(medium_book, issued):
+    outlook = by_month(medium_book.run(forecast.delinquency_outlook))
+    assert dict(outlook.market_ratio) == dict(issued[issued.series == "pred"].value[-6:])
+    assert outlook.active_n.is_monotonic_decreasing and outlook.dq_rate_n.between(0, 1).all()
+
+
 def test_holdout_errors(medium_book, fit):
     errors = medium_book.run(forecast.forecaster_holdout_errors).where("metric = 'rmse'").first()
     holdout = fit[-12:]

@@ -7,6 +7,7 @@ from tests.helpers import assert_same_rows
 
 FROM_THE_INPUTS = [
     intake.snapshot_landing,
+    intake.snapshot_repeats,
     intake.population_reconcile,
     book.vintage_cube,
     book.vintage_cube_refresh,
