@@ -18,7 +18,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -53,6 +53,22 @@ class ForestSettings:
     seed: int = 1
 
 
+class _RegressionModel(RandomForestRegressionModel):
+    """MLlib's model, without a Python wrapper for each tree.
+
+    PySpark builds those by accident while listing a model's parameters, at a cost close to that of the fit.
+    """
+
+    @property
+    def trees(self) -> list:
+        return super().trees
+
+
+class _Regressor(RandomForestRegressor):
+    def _create_model(self, java_model) -> _RegressionModel:
+        return _RegressionModel(java_model)
+
+
 def split_holdout(matrix: DataFrame, label: str, months: int, keys: Sequence[str] = ()) -> DataFrame:
     """Add ``split``: ``holdout`` for the latest labelled ``months``, else ``train`` or ``unlabelled``."""
     labelled_since = F.count(label).over(Window.partitionBy(*keys).orderBy(F.desc("month")))
@@ -78,7 +94,7 @@ def cross_validate(train: DataFrame, predictors: Sequence[str], settings: Forest
 
         def trial(mtry: int, fold: int) -> dict:
             options = _forest_options(settings, mtry) | {"numTrees": settings.tuning_trees}
-            forest = RandomForestRegressor(labelCol=LABEL, **options).fit(examples.where(f"fold <> {fold}"))
+            forest = _Regressor(labelCol=LABEL, **options).fit(examples.where(f"fold <> {fold}"))
             rmse = RegressionEvaluator(labelCol=LABEL).evaluate(forest.transform(examples.where(f"fold = {fold}")))
             n_valid = len(range(fold - 1, n_train, settings.folds))
             return {"mtry": mtry, "fold": fold, "n_train": n_train, "n_valid": n_valid, "rmse": rmse}
@@ -104,7 +120,7 @@ def train_forecaster(
 ) -> PipelineModel:
     """A regression forest of the label on the predictors alone, trying a third of them per split by default."""
     with _examples(train, predictors, keys) as (examples, _):
-        forest = RandomForestRegressor(labelCol=LABEL, predictionCol="pred", **_forest_options(settings, mtry))
+        forest = _Regressor(labelCol=LABEL, predictionCol="pred", **_forest_options(settings, mtry))
         return PipelineModel([_assembler(predictors), forest.fit(examples)])
 
 

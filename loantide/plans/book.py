@@ -19,22 +19,28 @@ log = logging.getLogger(__name__)
 
 PORTFOLIO = ("portfolio_id",)
 
+# What a stage reads that needs no other input table.
+SNAPSHOTS = ("loan_snapshot",)
+
+
+def vintage_loans(run: Run) -> DataFrame:
+    return run.settings.vintage_population.select(run.read("loan_snapshot"))
+
 
 def saved_cube(run: Run) -> DataFrame:
-    population = run.settings.vintage_population
-    return run.stage("vintage_cube", lambda: vintage.vintage_cube(population.select(run.read("loan_snapshot"))))
+    return run.stage("vintage_cube", lambda: vintage.vintage_cube(vintage_loans(run)), SNAPSHOTS)
 
 
 def saved_delinquency_rates(run: Run) -> DataFrame:
-    return run.stage("delinquency_rates", lambda: vintage.delinquency_rates(saved_cube(run)))
+    return run.stage("delinquency_rates", lambda: vintage.delinquency_rates(saved_cube(run)), SNAPSHOTS)
 
 
 def saved_roll_rates(run: Run) -> DataFrame:
-    return run.stage("roll_rates", lambda: _roll_rates(run, keys=()))
+    return run.stage("roll_rates", lambda: _roll_rates(run, keys=()), SNAPSHOTS)
 
 
 def saved_portfolio_roll_rates(run: Run) -> DataFrame:
-    return run.stage("portfolio_roll_rates", lambda: _roll_rates(run, PORTFOLIO))
+    return run.stage("portfolio_roll_rates", lambda: _roll_rates(run, PORTFOLIO), SNAPSHOTS)
 
 
 def vintage_cube(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -52,7 +58,7 @@ def vintage_cube_refresh(
     """
     run = Run(spark, input_dir, settings)
     cube = Table(run.output / "vintage_cube_by_month", "month", summary=True)
-    loans = settings.vintage_population.select(run.read("loan_snapshot"))
+    loans = vintage_loans(run)
     if not cube.exists():
         cube.replace(vintage.vintage_cube(loans.where(~_loaded_from(since))))
     months = refresh_cube(cube, loans, since)
@@ -89,14 +95,14 @@ def loan_bucket_transitions(spark: SparkSession, input_dir: str, settings: Setti
 
 def portfolio_vintage_curves(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each portfolio's delinquency by origination quarter and months on book, before and after write-offs."""
-    loans = settings.vintage_population.select(read_input(spark, input_dir, "loan_snapshot"))
+    loans = vintage_loans(Run(spark, input_dir, settings))
     return vintage.vintage_curves(vintage.vintage_cube(loans, PORTFOLIO), PORTFOLIO)
 
 
 def portfolio_delinquency_rates(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Monthly delinquency rates by portfolio and product, with subtotals in which the other column is null."""
     keys = [*PORTFOLIO, "product_subclass"]
-    loans = settings.vintage_population.select(read_input(spark, input_dir, "loan_snapshot")).where("balance > 0")
+    loans = vintage_loans(Run(spark, input_dir, settings)).where("balance > 0")
     return vintage.delinquency_rates(vintage.vintage_cube(loans, keys), keys, subtotals=True)
 
 

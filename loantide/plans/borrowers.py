@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from loantide.functions.months import months_in, shifted, with_month
 from loantide.operators import bureau, grading, history, segments, vintage
 from loantide.operators.populations import closed_in
-from loantide.plans.book import PORTFOLIO
+from loantide.plans.book import PORTFOLIO, vintage_loans
 from loantide.plans.run import Run
 from loantide.session import side_by_side
 from loantide.settings import DEFAULTS, Settings
 from loantide.sources.tables import Table
 
+_SEGMENT_INPUTS = ("loan_snapshot", "bureau_records", "applications", "credit_info", "segment_history")
+
 
 def bureau_states(run: Run) -> DataFrame:
     reports = bureau.reports_between(run.read("bureau_records"), run.settings.bureau_from, run.settings.as_of)
@@ -47,14 +49,17 @@ def merged_history(run: Run) -> DataFrame:
         graded = grading.grade_loans(loans, states.where(F.col("month").isin(months)), grades)
         return segments.risk_segment_exposure(graded).withColumn("origin", F.lit("batch"))
 
-    seeding = [] if seeded else [lambda: table.replace(stored)]
-    batch, *_ = side_by_side(run.spark, lambda: run.stage("refreshed_segments", refreshed_segments), *seeding)
+    def seed() -> None:
+        if not seeded:
+            table.replace(stored)
+
+    batch, _ = side_by_side(run.spark, lambda: run.stage("segment_batch", refreshed_segments, _SEGMENT_INPUTS), seed)
     swapped, _ = side_by_side(run.spark, lambda: months_in(batch), lambda: table.replace_partitions(batch))
     return history.merge_history(stored, batch, swapped)
 
 
 def saved_risk_shares(run: Run) -> DataFrame:
-    return run.stage("risk_shares", lambda: segments.risk_shares(merged_history(run)))
+    return run.stage("risk_shares", lambda: segments.risk_shares(merged_history(run)), _SEGMENT_INPUTS)
 
 
 def latest_bureau(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -132,8 +137,7 @@ def grade_migration(spark: SparkSession, input_dir: str, settings: Settings = DE
 def application_grade_vintages(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Vintage curves by grade at application, to tell a looser approval mix from worse results within a grade."""
     run = Run(spark, input_dir, settings)
-    loans = settings.vintage_population.select(run.read("loan_snapshot"))
-    return vintage.grade_vintage_curves(grading.join_application_grade(loans, application_grades(run)))
+    return vintage.grade_vintage_curves(grading.join_application_grade(vintage_loans(run), application_grades(run)))
 
 
 def _segment_loans(run: Run) -> DataFrame:

@@ -1,5 +1,7 @@
 """Jobs that separate delinquency into loan age, market and vintage, and watch the market's part."""
 
+from collections.abc import Sequence
+from datetime import date
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,7 +12,7 @@ from loantide.operators import alerts, trends, vintage
 from loantide.operators.apc import cells, diagnostics, effects
 from loantide.operators.apc.model import FULL_MODEL, NESTED_MODELS, fit_apc, fit_summary, require_fit
 from loantide.operators.features import LABEL, with_label
-from loantide.plans.book import PORTFOLIO, saved_cube
+from loantide.plans.book import PORTFOLIO, SNAPSHOTS, saved_cube, vintage_loans
 from loantide.plans.run import Run
 from loantide.settings import DEFAULTS, Settings
 
@@ -21,21 +23,25 @@ def book_cells(run: Run) -> DataFrame:
 
 def saved_model(run: Run) -> DataFrame:
     """The whole book's fitted model. Raises if the base month has no events or there is no unique finite fit."""
-    return require_fit(run.stage("apc_model", lambda: fit_apc(book_cells(run), base_month=run.settings.base_month)))
+    return require_fit(_saved_fit(run, "apc_model", base_month=run.settings.base_month))
 
 
 def saved_effects(run: Run, trend_in: Literal["cohort", "period"] = "cohort") -> DataFrame:
     """The age, period and cohort tables, saved as the three partitions of one table."""
+
+    def read_off() -> DataFrame:
+        return effects.apc_effects(saved_model(run), trend_in=trend_in)
+
     name = "apc_effects" if trend_in == "cohort" else "apc_effects_period_drift"
-    return run.stage(name, lambda: effects.apc_effects(saved_model(run), trend_in=trend_in), partition_by="effect")
+    return run.stage(name, read_off, SNAPSHOTS, partition_by="effect")
 
 
 def saved_portfolio_models(run: Run) -> DataFrame:
     def fit() -> DataFrame:
-        cube = vintage.vintage_cube(run.settings.vintage_population.select(run.read("loan_snapshot")), PORTFOLIO)
+        cube = vintage.vintage_cube(vintage_loans(run), PORTFOLIO)
         return fit_apc(cells.apc_cells(cube, PORTFOLIO), PORTFOLIO, run.settings.base_month)
 
-    return run.stage("portfolio_apc_models", fit)
+    return run.stage("portfolio_apc_models", fit, SNAPSHOTS)
 
 
 def portfolio_effects(run: Run) -> DataFrame:
@@ -74,21 +80,19 @@ def apc_fitted_cells(spark: SparkSession, input_dir: str, settings: Settings = D
     """Compare each cell's delinquent loans with what the model expects, to find cells that it explains badly."""
     run = Run(spark, input_dir, settings)
     # Fitted values don't depend on a base month, so this fit doesn't ask for events in one.
-    model = require_fit(run.stage("apc_model_any_base", lambda: fit_apc(book_cells(run))))
+    model = require_fit(_saved_fit(run, "apc_model_any_base"))
     return diagnostics.fitted_cells(book_cells(run), effects.apc_effects(model))
 
 
 def apc_model_comparison(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show how much drift, period and cohort each add to a model of loan age alone."""
-    run = Run(spark, input_dir, settings)
-    models = run.stage("apc_nested_models", lambda: fit_apc(book_cells(run), models=NESTED_MODELS))
+    models = _saved_fit(Run(spark, input_dir, settings), "apc_nested_models", models=NESTED_MODELS)
     return diagnostics.compare_models(require_fit(models, needed="deviance"))
 
 
 def apc_net_drift(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Estimate the long-run monthly change in delinquency at equal loan age, from the full and the simplest model."""
-    run = Run(spark, input_dir, settings)
-    models = run.stage("apc_drift_models", lambda: fit_apc(book_cells(run), models=[FULL_MODEL, "age_drift"]))
+    models = _saved_fit(Run(spark, input_dir, settings), "apc_drift_models", models=[FULL_MODEL, "age_drift"])
     return effects.net_drift(require_fit(models))
 
 
@@ -173,3 +177,7 @@ def portfolio_alert_board(spark: SparkSession, input_dir: str, settings: Setting
 def portfolio_worst_cohorts(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each portfolio's five weakest origination months, once loan age and the market are accounted for."""
     return effects.worst_cohorts(portfolio_effects(Run(spark, input_dir, settings)), PORTFOLIO)
+
+
+def _saved_fit(run: Run, name: str, base_month: date | None = None, models: Sequence[str] = (FULL_MODEL,)) -> DataFrame:
+    return run.stage(name, lambda: fit_apc(book_cells(run), base_month=base_month, models=models), SNAPSHOTS)

@@ -31,7 +31,7 @@ def saved_tuning(run: Run) -> DataFrame:
         train = _training_months(run)
         return forest.cross_validate(train, predictors_in(train, run.settings), run.settings.forest)
 
-    return run.stage("forecaster_tuning", tune)
+    return run.stage("forecaster_tuning", tune, depends_on=run.settings.forest)
 
 
 def refit(run: Run) -> SavedModel:
@@ -64,7 +64,7 @@ def issue_forecast(run: Run) -> DataFrame:
         matrix = saved_matrix(run).withColumn("as_of", F.lit(run.settings.as_of))
         return alerts.forecast_series(forest.score_forecast(forecaster.load(), matrix), run.settings.alert_thresholds)
 
-    issued = run.stage("monthly_forecast", score, depends_on=forecaster.version())
+    issued = run.stage("monthly_forecast", score, depends_on=(forecaster.version(), run.settings.alert_thresholds))
     forecast_archive(run).replace_partitions(issued)
     if last := issued.where("series = 'pred'").orderBy(F.desc("month")).first():
         log.info("forecast for %s: index %.1f, alert level %d", f"{last.month:%Y-%m}", last.val, last.level)

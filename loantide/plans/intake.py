@@ -11,7 +11,6 @@ from loantide.session import side_by_side
 from loantide.settings import DEFAULTS, Settings
 from loantide.sources import indicator_csv
 from loantide.sources.inputs import input_location, read_input
-from loantide.sources.raw_files import unpack_files
 from loantide.sources.tables import Table
 
 
@@ -64,9 +63,7 @@ def indicator_rejected_lines(spark: SparkSession, input_dir: str, settings: Sett
 
 
 def _ingest_indicator_files(run: Run) -> list[DataFrame]:
-    folder = run.month_folder / "raw" / run.stamp / "indicators"
-    unpack_files(run.read("indicator_files"), "file_name", folder)
-    lines = indicator_csv.read_indicator_lines(run.spark, folder.path)
+    lines = indicator_csv.read_indicator_lines(run.spark, run.unpack("indicator_files"))
     return side_by_side(
         run.spark,
         lambda: run.stage("indicator_records", lambda: indicator_csv.accepted_records(lines)),

@@ -10,24 +10,24 @@ from loantide.plans.run import Run
 from loantide.settings import DEFAULTS, Settings
 from loantide.sources.housing import FILE_SUFFIX, read_positional_series
 from loantide.sources.inputs import read_input
-from loantide.sources.raw_files import unpack_files
 
 _AREA = ("series_name",)
 
 
 def saved_housing_index(run: Run) -> DataFrame:
     def load() -> DataFrame:
-        folder = run.month_folder / "raw" / run.stamp / "housing"
-        unpack_files(run.read("housing_files"), "series_name", folder, FILE_SUFFIX)
-        dated = read_positional_series(run.spark, folder.path, "housing_index", run.settings.housing_first_line)
+        folder = run.unpack("housing_files", FILE_SUFFIX)
+        dated = read_positional_series(run.spark, folder, "housing_index", run.settings.housing_first_line)
         return dated.where(F.col("month") >= run.settings.housing_from)
 
-    return run.stage("housing_index_load", load)
+    return run.stage("housing_index_load", load, ["housing_files"])
 
 
 def saved_macro_table(run: Run) -> DataFrame:
-    names = run.settings.macro_series
-    return run.stage("macro_indicator_table", lambda: indicators.pivot_indicators(run.read("macro_indicators"), names))
+    def pivot() -> DataFrame:
+        return indicators.pivot_indicators(run.read("macro_indicators"), run.settings.macro_series)
+
+    return run.stage("macro_indicator_table", pivot, ["macro_indicators"])
 
 
 def filled_indicators(run: Run, last_month: date) -> DataFrame:

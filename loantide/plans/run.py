@@ -2,7 +2,7 @@
 
 import hashlib
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from concurrent.futures import Future
 from dataclasses import replace
 from functools import partial
@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from loantide.session import side_by_side
 from loantide.settings import DEFAULTS, Settings
 from loantide.sources.filesystem import Location, new_shared_folder
-from loantide.sources.inputs import input_version, read_input
+from loantide.sources.inputs import input_location, read_input
+from loantide.sources.raw_files import unpack_files
+from loantide.sources.schemas import SCHEMAS
 from loantide.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -54,26 +56,34 @@ class Run:
         """Where the results of this as-of month lie."""
         return self.output / "runs" / f"{self.settings.as_of:%Y-%m}"
 
-    @property
-    def stamp(self) -> str:
-        """A digest of the settings and of the state of the input files."""
-
-        def digest() -> str:
-            described = f"{replace(self.settings, output_dir=None)} {input_version(self.spark, self.input_dir)}"
-            return hashlib.sha256(described.encode()).hexdigest()[:16]
+    def stamp(self, reads: Collection[str] = SCHEMAS, depends_on: object = None) -> str:
+        """A digest of the settings, the state of the input tables ``reads``, and ``depends_on``.
 
-        return self._once("run stamp", digest)
+        The forest's settings and the alert thresholds are left out, so that trying others doesn't send the run
+        back to the raw snapshots. A stage that they affect passes them as ``depends_on``.
+        """
+        settings = replace(self.settings, output_dir=None, forest=None, alert_thresholds=None)
+        inputs = [input_location(self.spark, self.input_dir, table) for table in reads]
+        versions = [self._once(f"version of {table.path}", table.version) for table in inputs]
+        return hashlib.sha256(repr((settings, versions, depends_on)).encode()).hexdigest()[:16]
 
     def stage(
-        self, name: str, build: Callable[[], DataFrame], partition_by: str | None = None, depends_on: str = ""
+        self,
+        name: str,
+        build: Callable[[], DataFrame],
+        reads: Collection[str] = SCHEMAS,
+        depends_on: object = None,
+        partition_by: str | None = None,
     ) -> DataFrame:
         """The saved result called ``name``, read from storage; built and saved first if need be.
 
-        ``depends_on`` identifies anything besides inputs and settings that the result goes stale with.
+        Args:
+            reads: The input tables that the result derives from, directly or not. By default all of them.
+            depends_on: Anything else that it goes stale with.
         """
 
         def load_or_build() -> DataFrame:
-            table, stamp = Table(self.month_folder / name, partition_by), self.stamp + depends_on
+            table, stamp = Table(self.month_folder / name, partition_by), self.stamp(reads, depends_on)
             self.reused[name] = table.stamp() == stamp
             if not self.reused[name]:
                 table.replace(build(), stamp)
@@ -82,6 +92,12 @@ class Run:
 
         return self._once(name, load_or_build)
 
+    def unpack(self, table: str, suffix: str = "") -> str:
+        """Lay out an input table of raw files as a folder, and return its path. Each delivery gets its own folder."""
+        files, folder = self.read(table), self.month_folder / table / self.stamp([table])
+        unpack_files(files, files.columns[0], folder, suffix)
+        return folder.path
+
     def together(self, *stages: Callable[["Run"], T]) -> list[T]:
         """Run stages side by side. One that needs another's result waits for it."""
         return side_by_side(self.spark, *(partial(stage, self) for stage in stages))

@@ -40,12 +40,13 @@ class Location:
 
         The mark is a hidden file beside it, where it outlasts a write that fails.
         """
-        parent, separator, name = self.path.rpartition("/")
-        mark = Location(self.spark, f"{parent}{separator}.{name}.loantide")
-        if not mark.exists():
+        if not self.is_claimed():
             if self.exists():
                 raise LoantideError(f"{self.path} was not written by this library and will not be overwritten")
-            mark.write_json({})
+            self._mark.write_json({})
+
+    def is_claimed(self) -> bool:
+        return self._mark.exists()
 
     def move_to(self, target: "Location") -> None:
         if not self._filesystem.rename(self._hadoop_path, target._hadoop_path):
@@ -85,6 +86,11 @@ class Location:
                 return found
         return None
 
+    @cached_property
+    def _mark(self) -> "Location":
+        parent, separator, name = self.path.rpartition("/")
+        return Location(self.spark, f"{parent}{separator}.{name}.loantide")
+
     @cached_property
     def _hadoop_path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)

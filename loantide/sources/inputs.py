@@ -26,8 +26,3 @@ def read_input(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
         schema = check_schema(table, stored, [folder.partition("=")[0] for folder in folders])
     rows = spark.read.schema(schema).parquet(location.path)
     return rows.selectExpr(*(f"`{name}` AS {name.lower()}" for name in schema.names))
-
-
-def input_version(spark: SparkSession, input_dir: str) -> str:
-    """Text that changes when any input table is delivered anew."""
-    return ",".join(input_location(spark, input_dir, table).version() for table in SCHEMAS)

@@ -42,8 +42,8 @@ class LiveReport:
         self.start(availableNow=True).awaitTermination()
 
     def read(self) -> DataFrame:
-        """The report as of the last batch."""
-        if not self.table.exists():
+        """The report as of the last batch; empty before the first."""
+        if not self.table.location.is_claimed():
             return self.stream.sparkSession.createDataFrame([], self.schema)
         return self.table.read().select(self.schema.names)
 

@@ -3,16 +3,19 @@
 from dataclasses import replace
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from loantide import Settings
 from loantide.errors import LoantideError
+from loantide.operators.forest import ForestSettings
+from loantide.plans.book import saved_cube
 from loantide.plans.run import Run
 from loantide.sources.filesystem import Location, new_shared_folder
 from loantide.sources.tables import Table
-from tests.helpers import data_files, frame, month, tuples, write_inputs
+from tests.helpers import data_files, frame, input_table, month, tuples, write_inputs
 
 
 def rows(spark, *values):
@@ -108,6 +111,15 @@ def test_a_stage_is_reused_only_under_the_same_settings_and_inputs(spark, tmp_pa
     assert not reused(replace(settings, cube_subclasses=("13",)), depends_on="another model")
 
 
+def test_a_stage_outlasts_changes_that_cannot_affect_it(spark, tmp_path):
+    inputs, settings = write_inputs(tmp_path / "in"), Settings(output_dir=str(tmp_path / "out"))
+    saved_cube(Run(spark, inputs, settings))
+    pq.write_table(input_table("macro_indicators", [{}]), tmp_path / "in" / "macro_indicators.parquet")
+    run = Run(spark, inputs, replace(settings, alert_thresholds=(150,), forest=ForestSettings(trees=1)))
+    saved_cube(run)
+    assert run.reused == {"vintage_cube": True}
+
+
 def test_stages_that_share_a_dependency_build_it_once(spark, tmp_path):
     builds = []
 
