@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loantide.functions.numbers import count_where
@@ -14,8 +14,12 @@ MAX_BUCKET = 4
 
 def bucket_counts(loans: DataFrame, keys: Sequence[str] = (), max_bucket: int = MAX_BUCKET) -> DataFrame:
     """Loans per month that are exactly 0 to ``max_bucket`` payments behind. Others fall in no bucket."""
-    counts = [count_where(f"ppd = {bucket}").alias(f"bucket_{bucket}") for bucket in range(max_bucket + 1)]
-    return loans.groupBy(*keys, "month").agg(*counts)
+    return loans.groupBy(*keys, "month").agg(*bucket_measures(max_bucket))
+
+
+def bucket_measures(max_bucket: int = MAX_BUCKET) -> list[Column]:
+    """The aggregates ``bucket_0``, ``bucket_1`` and so on over snapshot rows."""
+    return [count_where(f"ppd = {bucket}").alias(f"bucket_{bucket}") for bucket in range(max_bucket + 1)]
 
 
 def roll_rates(counts: DataFrame, keys: Sequence[str] = (), max_bucket: int = MAX_BUCKET) -> DataFrame:

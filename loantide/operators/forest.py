@@ -1,7 +1,8 @@
 """Random-forest forecasts of the period effect, trained with MLlib.
 
-The same rows and seed always give the same forest: training rows are put in a fixed order first, because
-MLlib draws its bootstrap samples by position.
+The same rows and seed give the same forest on any cluster. Training rows are put in a fixed order, because MLlib
+draws its bootstrap samples by position. They are also cut to single precision: equally good splits are common, and
+otherwise the last digit of a label, which differs between processors, would decide between them.
 """
 
 import math
@@ -210,9 +211,10 @@ def _examples(rows: DataFrame, predictors: Sequence[str], keys: Sequence[str] =
     count = rows.count()
     if not count or not predictors:
         raise FitError(f"a forest can't be trained on {count} rows and {len(predictors)} predictors")
+    columns = [f"float(`{name}`) AS `{name}`" if kind == "double" else f"`{name}`" for name, kind in rows.dtypes]
     examples = (
         _assembler(predictors)
-        .transform(rows)
+        .transform(rows.selectExpr(*columns))
         .drop(*predictors)
         .repartition(math.ceil(count / _ROWS_PER_TASK), *keys, "month")
         .sortWithinPartitions(*keys, "month")

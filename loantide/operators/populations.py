@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loantide.functions.months import key_between, key_of, with_month
+from loantide.functions.months import FIRST_MONTH, LAST_MONTH, key_of, with_month
 
 
 @dataclass(frozen=True)
@@ -36,9 +36,9 @@ class Population:
         return with_month(snapshots, "close_month", self.first_month, self.last_month).where(self._loan_condition())
 
     def contains(self) -> Column:
-        """Whether a snapshot row belongs; never null."""
-        belongs = self._loan_condition() & key_between("close_month", self.first_month, self.last_month)
-        return belongs.eqNullSafe(True)
+        """Whether a snapshot row that has its ``month`` belongs; never null."""
+        in_range = F.col("month").between(self.first_month or FIRST_MONTH, self.last_month or LAST_MONTH)
+        return (in_range & self._loan_condition()).eqNullSafe(True)
 
     def _loan_condition(self) -> Column:
         condition = F.expr("balance > 0 OR writeoff > 0" if self.with_written_off else "balance > 0")
@@ -56,12 +56,16 @@ def closed_in(snapshots: DataFrame, months: Collection[date]) -> DataFrame:
     return snapshots.where(F.col("close_month").isin([key_of(month) for month in months]))
 
 
+def membership(populations: Mapping[str, Population]) -> list[Column]:
+    """A true-or-false column for each population, under its name."""
+    return [population.contains().alias(name) for name, population in populations.items()]
+
+
 def population_overlaps(snapshots: DataFrame, populations: Mapping[str, Population]) -> DataFrame:
     """Rows, balance and write-offs per month for each combination of the named populations that occurs."""
-    marks = [population.contains().alias(name) for name, population in populations.items()]
     return (
         with_month(snapshots, "close_month")
-        .groupBy("month", *marks)
+        .groupBy("month", *membership(populations))
         .agg(
             F.count("*").alias("n"),
             F.zeroifnull(F.sum("balance")).alias("balance"),

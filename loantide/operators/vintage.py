@@ -16,7 +16,7 @@ from loantide.functions.numbers import REPORTING_UNIT, count_where, money_sum
 
 # "Active" measures leave written-off loans out. "Gross" measures keep them and count them as delinquent.
 # "dq1" and "dq2" are at least one and at least two payments past due.
-_COUNTS = {
+COUNTS = {
     "active_n": "balance > 0",
     "dq1_n": "balance > 0 AND ppd >= 1",
     "dq2_n": "balance > 0 AND ppd >= 2",
@@ -24,13 +24,13 @@ _COUNTS = {
     "gross_dq1_n": "ppd >= 1 OR writeoff > 0",
     "gross_dq2_n": "ppd >= 2 OR writeoff > 0",
 }
-_BALANCES = {
+BALANCES = {
     "active_bal": ("balance", "true"),
     "dq1_bal": ("balance", "ppd >= 1"),
     "dq2_bal": ("balance", "ppd >= 2"),
-    "gross_bal": ("double(balance) + writeoff", _COUNTS["gross_n"]),
-    "gross_dq1_bal": ("double(balance) + writeoff", _COUNTS["gross_dq1_n"]),
-    "gross_dq2_bal": ("double(balance) + writeoff", _COUNTS["gross_dq2_n"]),
+    "gross_bal": ("double(balance) + writeoff", COUNTS["gross_n"]),
+    "gross_dq1_bal": ("double(balance) + writeoff", COUNTS["gross_dq1_n"]),
+    "gross_dq2_bal": ("double(balance) + writeoff", COUNTS["gross_dq2_n"]),
 }
 
 _RATE_TOTALS = ("active_n", "dq2_n", "active_bal", "dq2_bal")
@@ -41,13 +41,23 @@ def vintage_cube(loans: DataFrame, keys: Sequence[str] = (), unit: float = REPOR
 
     Every row counts, repeats and corrections included. Works on a stream as it does on a table.
     """
-    counts = [count_where(condition).alias(name) for name, condition in _COUNTS.items()]
-    balances = [money_sum(amount, condition, unit).alias(name) for name, (amount, condition) in _BALANCES.items()]
-    return (
-        loans.groupBy(*keys, "month", F.trunc("orig_date", "MM").alias("cohort"))
-        .agg(*counts, *balances)
-        .select(*keys, "month", "cohort", months_on_book("month", "cohort").alias("mob"), *_COUNTS, *_BALANCES)
-    )
+    return as_cube(loans.groupBy(*keys, "month", cohort()).agg(*cube_measures(unit)), keys)
+
+
+def cohort() -> Column:
+    """A snapshot row's month of origination."""
+    return F.trunc("orig_date", "MM").alias("cohort")
+
+
+def cube_measures(unit: float) -> list[Column]:
+    """The cube's twelve aggregates over snapshot rows."""
+    counts = [count_where(condition).alias(name) for name, condition in COUNTS.items()]
+    return counts + [money_sum(amount, condition, unit).alias(name) for name, (amount, condition) in BALANCES.items()]
+
+
+def as_cube(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give measures per month and cohort the cube's columns."""
+    return cells.select(*keys, "month", "cohort", months_on_book("month", "cohort").alias("mob"), *COUNTS, *BALANCES)
 
 
 def delinquency_rates(cube: DataFrame, keys: Sequence[str] = (), subtotals: bool = False) -> DataFrame:
@@ -89,7 +99,7 @@ def grade_vintage_curves(loans: DataFrame) -> DataFrame:
         )
         .agg(
             F.sum("matches").alias("gross_n"),
-            F.expr(f"sum(if({_COUNTS['gross_dq2_n']}, matches, 0)) AS gross_dq2_n"),
+            F.expr(f"sum(if({COUNTS['gross_dq2_n']}, matches, 0)) AS gross_dq2_n"),
         )
         .withColumn("gross_dq2_rate", F.try_divide("gross_dq2_n", "gross_n"))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loantide.functions.months import months_in, with_month
-from loantide.operators import buckets, sketches, vintage
+from loantide.operators import buckets, sketches, totals, vintage
 from loantide.operators.populations import closed_in
 from loantide.operators.snapshots import latest_versions
 from loantide.plans.run import Run
@@ -27,8 +27,23 @@ def vintage_loans(run: Run) -> DataFrame:
     return run.settings.vintage_population.select(run.read("loan_snapshot"))
 
 
+def saved_totals(run: Run) -> DataFrame:
+    """The one pass over the snapshots that the loan reports of a :meth:`Run.one_pass` share."""
+
+    def scan() -> DataFrame:
+        return totals.book_totals(run.read("loan_snapshot"), run.settings.populations, run.totals_by)
+
+    return run.stage("_by_".join(["book_totals", *run.totals_by]), scan, SNAPSHOTS)
+
+
+def cube_by(run: Run, keys: tuple[str, ...]) -> DataFrame:
+    if run.totals_by is None:
+        return vintage.vintage_cube(vintage_loans(run), keys)
+    return totals.cube_of(saved_totals(run).where("in_cube"), keys)
+
+
 def saved_cube(run: Run) -> DataFrame:
-    return run.stage("vintage_cube", lambda: vintage.vintage_cube(vintage_loans(run)), SNAPSHOTS)
+    return run.stage("vintage_cube", lambda: cube_by(run, keys=()), SNAPSHOTS)
 
 
 def saved_delinquency_rates(run: Run) -> DataFrame:
@@ -95,8 +110,7 @@ def loan_bucket_transitions(spark: SparkSession, input_dir: str, settings: Setti
 
 def portfolio_vintage_curves(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each portfolio's delinquency by origination quarter and months on book, before and after write-offs."""
-    loans = vintage_loans(Run(spark, input_dir, settings))
-    return vintage.vintage_curves(vintage.vintage_cube(loans, PORTFOLIO), PORTFOLIO)
+    return vintage.vintage_curves(cube_by(Run(spark, input_dir, settings), PORTFOLIO), PORTFOLIO)
 
 
 def portfolio_delinquency_rates(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -124,8 +138,11 @@ def approx_balance_quantiles(spark: SparkSession, input_dir: str, settings: Sett
 
 
 def _roll_rates(run: Run, keys: tuple[str, ...]) -> DataFrame:
-    loans = run.settings.roll_rate_population.select(run.read("loan_snapshot"))
-    return buckets.roll_rates(buckets.bucket_counts(loans, keys), keys)
+    if run.totals_by is None:
+        counts = buckets.bucket_counts(run.settings.roll_rate_population.select(run.read("loan_snapshot")), keys)
+    else:
+        counts = totals.bucket_counts_of(saved_totals(run).where("in_roll_rates"), keys)
+    return buckets.roll_rates(counts, keys)
 
 
 def _loaded_from(moment: datetime) -> Column:

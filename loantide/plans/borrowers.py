@@ -1,6 +1,7 @@
 """Jobs about who the borrowers are: grades, risk flags and the history of risk segments."""
 
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from loantide.functions.months import months_in, shifted, with_month
 from loantide.operators import bureau, grading, history, segments, vintage
 from loantide.operators.populations import closed_in
-from loantide.plans.book import PORTFOLIO, vintage_loans
+from loantide.plans.book import PORTFOLIO, saved_totals, vintage_loans
 from loantide.plans.run import Run
 from loantide.session import side_by_side
 from loantide.settings import DEFAULTS, Settings
@@ -41,10 +42,12 @@ def merged_history(run: Run) -> DataFrame:
     seeded = table.exists()
     stored = table.read() if seeded else _delivered_history(run)
 
+    def refreshed_months(run: Run) -> list[date]:
+        fresh = _segment_loans(run) if run.totals_by is None else saved_totals(run).where("in_segments")
+        return history.refresh_months(stored, fresh)
+
     def refreshed_segments() -> DataFrame:
-        months, states, grades = run.together(
-            lambda run: history.refresh_months(stored, _segment_loans(run)), bureau_states, application_grades
-        )
+        months, states, grades = run.together(refreshed_months, bureau_states, application_grades)
         loans = run.settings.segment_population.select(closed_in(run.read("loan_snapshot"), months))
         graded = grading.grade_loans(loans, states.where(F.col("month").isin(months)), grades)
         return segments.risk_segment_exposure(graded).withColumn("origin", F.lit("batch"))

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loantide.functions.months import months_from, shifted
-from loantide.operators import alerts, trends, vintage
+from loantide.operators import alerts, trends
 from loantide.operators.apc import cells, diagnostics, effects
 from loantide.operators.apc.model import FULL_MODEL, NESTED_MODELS, fit_apc, fit_summary, require_fit
 from loantide.operators.features import LABEL, with_label
-from loantide.plans.book import PORTFOLIO, SNAPSHOTS, saved_cube, vintage_loans
+from loantide.plans.book import PORTFOLIO, SNAPSHOTS, cube_by, saved_cube
 from loantide.plans.run import Run
 from loantide.settings import DEFAULTS, Settings
 
@@ -38,8 +38,7 @@ def saved_effects(run: Run, trend_in: Literal["cohort", "period"] = "cohort") ->
 
 def saved_portfolio_models(run: Run) -> DataFrame:
     def fit() -> DataFrame:
-        cube = vintage.vintage_cube(vintage_loans(run), PORTFOLIO)
-        return fit_apc(cells.apc_cells(cube, PORTFOLIO), PORTFOLIO, run.settings.base_month)
+        return fit_apc(cells.apc_cells(cube_by(run, PORTFOLIO), PORTFOLIO), PORTFOLIO, run.settings.base_month)
 
     return run.stage("portfolio_apc_models", fit, SNAPSHOTS)
 

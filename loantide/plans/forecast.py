@@ -96,35 +96,35 @@ def backfill_forecasts(run: Run, model: PipelineModel, run_months: Sequence[date
 
 def forecaster_tuning(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Report the forest's cross-validation fold by fold, to show why its setting was chosen."""
-    return saved_tuning(Run(spark, input_dir, settings))
+    return saved_tuning(Run.one_pass(spark, input_dir, settings))
 
 
 def forecaster_refit(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Retrain and save the forecaster without the last year; returns the reloaded model's fit and holdout."""
-    run = Run(spark, input_dir, settings)
+    run = Run.one_pass(spark, input_dir, settings)
     return _labelled_predictions(run, refit(run))
 
 
 def forecaster_holdout_errors(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Score the held-out year, and set the forest's errors beside those of two naive forecasts."""
-    run = Run(spark, input_dir, settings)
+    run = Run.one_pass(spark, input_dir, settings)
     predictions = _labelled_predictions(run, current_forecaster(run))
     return accuracy.holdout_errors(predictions, smoothed_period_effect(saved_effects(run)), settings.horizon)
 
 
 def forecaster_feature_importance(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show which indicators and lags drive the saved forecaster."""
-    return forest.feature_importance(spark, current_forecaster(Run(spark, input_dir, settings)).load())
+    return forest.feature_importance(spark, current_forecaster(Run.one_pass(spark, input_dir, settings)).load())
 
 
 def monthly_forecast(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Issue the month's forecast: the actual and the predicted market-risk index, with alert levels."""
-    return issue_forecast(Run(spark, input_dir, settings))
+    return issue_forecast(Run.one_pass(spark, input_dir, settings))
 
 
 def forecast_headline(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give management one line: the index and alert level at the horizon, beside the latest observed ones."""
-    run = Run(spark, input_dir, settings)
+    run = Run.one_pass(spark, input_dir, settings)
     archive, this_month = forecast_archive(run), F.col("as_of") == settings.as_of
     if not archive.exists() or archive.read().where(this_month).isEmpty():
         issue_forecast(run)
@@ -133,7 +133,7 @@ def forecast_headline(spark: SparkSession, input_dir: str, settings: Settings =
 
 def delinquency_outlook(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Turn the forecast index into the delinquency to expect from today's seasoned vintages as they age and run off."""
-    run = Run(spark, input_dir, settings)
+    run = Run.one_pass(spark, input_dir, settings)
     market = issue_forecast(run).where("series = 'pred'").withColumnRenamed("value", "market_ratio")
     future_cells = run_off_cells(book_cells(run), settings.as_of, settings.horizon)
     return project_delinquency(future_cells, saved_effects(run), market)
@@ -147,7 +147,7 @@ def forecast_run_archive(
     ``months_back`` lists the runs by their distance from the as-of month. A month that is listed again is run
     again and replaces only its own output. By default: the last three months, then the previous one restated.
     """
-    run = Run(spark, input_dir, settings)
+    run = Run.one_pass(spark, input_dir, settings)
     model = current_forecaster(run).load()
     requested = [shifted(settings.as_of, -back) for back in months_back]
     for repeat in range(max(map(requested.count, requested))):
@@ -165,13 +165,13 @@ def forecast_backtest(
     observed_until = shifted(settings.as_of, -settings.horizon)
     recent = months_from(shifted(observed_until, 1 - 6 * half_years), observed_until)
     origins = [month for month in recent if month.month in (6, 12)]
-    matrix = saved_matrix(Run(spark, input_dir, settings))
+    matrix = saved_matrix(Run.one_pass(spark, input_dir, settings))
     return forest.backtest(matrix, predictors_in(matrix, settings), origins, settings.horizon, settings.forest)
 
 
 def trend_direction_classifier(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Predict, as far ahead as the forecast reaches, whether market-driven risk will be rising."""
-    matrix = saved_matrix(Run(spark, input_dir, settings))
+    matrix = saved_matrix(Run.one_pass(spark, input_dir, settings))
     split = forest.split_holdout(matrix, "target", settings.forest.holdout_months)
     classified = forest.classify_direction(split, predictors_in(matrix, settings), settings.forest)
     return classified.select("month", "split", "target", "p_up", "predicted")
@@ -179,7 +179,7 @@ def trend_direction_classifier(spark: SparkSession, input_dir: str, settings: Se
 
 def pooled_portfolio_forecast(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Train and save one forest over all portfolios, and file each portfolio's forecast and alert level."""
-    run = Run(spark, input_dir, settings)
+    run = Run.one_pass(spark, input_dir, settings, PORTFOLIO)
     first_holdout = shifted(settings.as_of, 1 - settings.forest.holdout_months)
     matrix = forest.split_at(saved_portfolio_matrix(run), LABEL, first_holdout)
     predictors = predictors_in(matrix, settings)

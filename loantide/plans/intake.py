@@ -42,12 +42,7 @@ def snapshot_repeats(spark: SparkSession, input_dir: str, settings: Settings = D
 
 def population_reconcile(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Explain why the cube, the roll rates and the risk segments cover different loans, by counting overlaps."""
-    populations = {
-        "in_cube": settings.vintage_population,
-        "in_roll_rates": settings.roll_rate_population,
-        "in_segments": settings.segment_population,
-    }
-    return population_overlaps(read_input(spark, input_dir, "loan_snapshot"), populations)
+    return population_overlaps(read_input(spark, input_dir, "loan_snapshot"), settings.populations)
 
 
 def indicator_csv_ingest(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -51,7 +51,7 @@ def run_month_end(
 
     Returns one row per stage: its ``position``, whether it was ``reused``, and the rows and months stored.
     """
-    run = Run(spark, input_dir, replace(settings, as_of=as_of, output_dir=output_dir))
+    run = Run.one_pass(spark, input_dir, replace(settings, as_of=as_of, output_dir=output_dir))
     names = list(STAGES)
     if stop_after is not None:
         names = names[: names.index(stop_after) + 1]

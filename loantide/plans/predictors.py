@@ -107,27 +107,27 @@ def predictors_in(table: DataFrame, settings: Settings) -> list[str]:
 
 def indicator_panel(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Align the macro, housing, period-effect, borrower-mix, roll-rate and delinquency series on one calendar."""
-    return panel(Run(spark, input_dir, settings))
+    return panel(Run.one_pass(spark, input_dir, settings))
 
 
 def smoothed_features(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Derive the smoothed period effect and the eleven moving-average and trend-ratio features from the panel."""
-    return features.smoothed_features(panel(Run(spark, input_dir, settings)))
+    return features.smoothed_features(panel(Run.one_pass(spark, input_dir, settings)))
 
 
 def feature_availability(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Report which features drop out of the model for lack of a value in the last month, and how far each reaches."""
-    return _availability(Run(spark, input_dir, settings))
+    return _availability(Run.one_pass(spark, input_dir, settings))
 
 
 def feature_matrix(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Build and save the forecaster's input; returns it with one row per month and predictor."""
-    return long_matrix(Run(spark, input_dir, settings))
+    return long_matrix(Run.one_pass(spark, input_dir, settings))
 
 
 def portfolio_feature_matrix(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Forecaster input for every portfolio: its own roll rates and period effect beside the shared market features."""
-    matrix = saved_portfolio_matrix(Run(spark, input_dir, settings))
+    matrix = saved_portfolio_matrix(Run.one_pass(spark, input_dir, settings, PORTFOLIO))
     rows = features.long_features(matrix, predictors_in(matrix, settings), [*PORTFOLIO, "month", LABEL])
     return rows.select(*PORTFOLIO, "month", "feature", "value", LABEL)
 

@@ -31,6 +31,7 @@ class Run:
 
     Attributes:
         reused: For each stage that was asked for, whether its saved result was taken.
+        totals_by: The segment columns of the shared totals; ``None`` if each report makes its own, narrower scan.
     """
 
     def __init__(self, spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> None:
@@ -38,8 +39,16 @@ class Run:
         self.input_dir = input_dir
         self.settings = settings
         self.reused: dict[str, bool] = {}
+        self.totals_by: tuple[str, ...] | None = None
         self._results: dict[str, Future] = {}
 
+    @classmethod
+    def one_pass(cls, spark: SparkSession, input_dir: str, settings: Settings, keys: tuple[str, ...] = ()) -> "Run":
+        """A run that needs several loan reports, and so totals the snapshots once, by ``keys``, for all of them."""
+        run = cls(spark, input_dir, settings)
+        run.totals_by = keys
+        return run
+
     def read(self, table: str) -> DataFrame:
         """An input table, checked against its declared schema."""
         return self._once(f"input {table}", lambda: read_input(self.spark, self.input_dir, table))

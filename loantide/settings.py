@@ -100,5 +100,14 @@ class Settings:
         """The rows behind the risk segments."""
         return Population(self.bureau_from, self.as_of, classes=self.unsecured_classes)
 
+    @property
+    def populations(self) -> dict[str, Population]:
+        """The populations of the three loan reports, by the name of the column that marks their rows."""
+        return {
+            "in_cube": self.vintage_population,
+            "in_roll_rates": self.roll_rate_population,
+            "in_segments": self.segment_population,
+        }
+
 
 DEFAULTS = Settings()

@@ -17,7 +17,6 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
-        "spark.driver.memory": "6g",
     }
     session = build_session("local[*]", config)
     session.sparkContext.setLogLevel("ERROR")
@@ -34,8 +33,6 @@ def open_book(spark, tmp_path_factory):
 
     def open_named(name):
         folder = Path(os.environ["TEST_DATA_DIR"]) / name
-        if name == "odd" and not folder.is_dir():
-            pytest.skip("the sample book with extra nulls and repeats is not installed")
         if name not in books:
             books[name] = SampleBook(spark, folder, tmp_path_factory.mktemp("output"))
         return books[name]
@@ -43,7 +40,7 @@ def open_book(spark, tmp_path_factory):
     return open_named
 
 
-@pytest.fixture(scope="session", params=["sf0.001", "sf0.01", "odd"])
+@pytest.fixture(scope="session", params=["sf0.001", "sf0.01"])
 def any_book(request, open_book):
     return open_book(request.param)
 

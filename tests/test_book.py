@@ -8,6 +8,8 @@ from loantide import Settings
 from loantide.functions.months import with_month
 from loantide.operators import buckets, snapshots, vintage
 from loantide.plans import book, intake
+from loantide.plans.borrowers import merged_history
+from loantide.plans.run import Run
 from loantide.settings import DEFAULTS
 from tests.helpers import assert_same_rows, data_files, frame, in_month_order, input_frame, month, tuples, write_inputs
 
@@ -40,6 +42,14 @@ def test_cube_takes_products_and_floors_from_the_settings(spark, tmp_path):
     assert tuples(book.vintage_cube(spark, inputs, secured), "month", "mob") == [(month(200501), 8)]
 
 
+@pytest.mark.parametrize("totals_by", [(), book.PORTFOLIO])
+def test_one_shared_pass_gives_exactly_the_reports_of_separate_ones(spark, messy_book, totals_by):
+    shared = Run.one_pass(spark, str(messy_book.folder), DEFAULTS, totals_by)
+    separate = Run(spark, str(messy_book.folder))
+    for stage in (book.saved_cube, book.saved_roll_rates, merged_history, lambda run: book.cube_by(run, totals_by)):
+        assert_same_rows(stage(shared), stage(separate), tolerance=0)
+
+
 def test_refresh_rewrites_only_months_with_new_rows_however_often_it_runs(spark, tmp_path):
     settings, late = Settings(output_dir=str(tmp_path / "out")), datetime(2019, 7, 1)
     early = [{"close_month": "201801"}, {"close_month": "201802"}]

@@ -50,8 +50,15 @@ def test_the_forest_depends_on_the_seed_but_not_on_the_layout_of_its_rows(matrix
     assert predictions(matrix, SMALL) != predictions(matrix, replace(SMALL, seed=2))
 
 
+def test_noise_in_the_last_digits_changes_no_prediction(matrix):
+    noisy = matrix.withColumns({name: F.col(name) * (1 + 1e-14) for name in [*PREDICTORS, "prr3"]})
+    settings = replace(SMALL, trees=60)
+    models = [forest.train_forecaster(rows.dropna(), PREDICTORS, settings, mtry=2) for rows in (matrix, noisy)]
+    assert tuples(forest.score_forecast(models[0], matrix)) == tuples(forest.score_forecast(models[1], matrix))
+
+
 def test_a_reloaded_model_predicts_the_same(spark, matrix, model, tmp_path):
-    saved = SavedModel(Location(spark, tmp_path))
+    saved = SavedModel(Location(spark, tmp_path / "model"))
     assert saved.version() is None
     saved.save(model, PREDICTORS)
     assert forest.predictors_of(saved.load()) == PREDICTORS
