@@ -140,7 +140,7 @@ def score_forecast(model: PipelineModel, matrix: DataFrame) -> DataFrame:
 def classify_direction(matrix: DataFrame, predictors: Sequence[str], settings: ForestSettings) -> DataFrame:
     """Learn ``target`` from the rows whose ``split`` is ``train``; add ``p_up`` and ``predicted`` to all rows."""
     # Declaring both classes keeps the probability two long even if training shows only one of them.
-    rising = F.expr("double(target = 1)").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
+    rising = F.expr("int(target = 1)").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
     with _examples(matrix.where("split = 'train'").select("*", rising), predictors) as (examples, _):
         forest = RandomForestClassifier(**_forest_options(settings)).fit(examples)
     return (
