@@ -6,6 +6,7 @@ work here depends on the length of the calendar alone: fourteen years give about
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,12 @@ FIT_SCHEMA = pa.schema(
     }
 )
 
+_EFFECTS = ("age", "period", "cohort")
+
+# The columns of a segment's cells, in cohort order.
+_Cells = dict[str, np.ndarray]
+
+# A finite fit takes about ten iterations.
 _MAX_ITERATIONS = 100
 _STEP_TOLERANCE = 1e-7
 _MAX_CONDITION = 1e14
@@ -52,29 +59,39 @@ class _Design:
     position: np.ndarray
 
     @classmethod
-    def of(cls, axes: dict[str, np.ndarray], terms: Sequence[str]) -> "_Design":
+    def of(cls, cells: _Cells, terms: Sequence[str]) -> "_Design":
+        """One column per level of each effect, and a single one for the drift."""
         columns, values, effect, position = [], [], [], []
         for term in terms:
             is_line = term == "drift"
-            levels, column = np.unique(0 * axes["period"] if is_line else axes[term], return_inverse=True)
+            levels, column = np.unique(np.zeros_like(cells["period"]) if is_line else cells[term], return_inverse=True)
             columns.append(column + len(effect))
-            values.append(axes["period"] - axes["period"].mean() if is_line else np.ones(len(column)))
+            values.append(cells["period"] - cells["period"].mean() if is_line else np.ones(len(column)))
             effect += [term] * len(levels)
             position += list(levels)
         return cls(np.column_stack(columns), np.column_stack(values), np.array(effect), np.array(position))
 
     def predictor(self, coefficients: np.ndarray) -> np.ndarray:
+        """``X @ coefficients``: each cell's log rate."""
         return (self.values * coefficients[self.columns]).sum(axis=1)
 
     def totals(self, weights: np.ndarray) -> np.ndarray:
+        """``X.T @ weights``."""
         return np.bincount(self.columns.ravel(), (self.values * weights[:, None]).ravel(), len(self.effect))
 
     def cross_products(self, weights: np.ndarray) -> np.ndarray:
+        """``X.T @ diag(weights) @ X``."""
         size = len(self.effect)
         pairs = self.columns[:, :, None] * size + self.columns[:, None, :]
         products = self.values[:, :, None] * self.values[:, None, :] * weights[:, None, None]
         return np.bincount(pairs.ravel(), products.ravel(), size * size).reshape(size, size)
 
+    @cached_property
+    def aliased(self) -> np.ndarray:
+        """The directions, as columns, in which the coefficients can move without changing any fitted value."""
+        strengths, directions = np.linalg.eigh(self.cross_products(np.ones(len(self.columns))))
+        return directions[:, strengths < 1e-12 * strengths[-1]]
+
     def line(self, effect: str) -> tuple[np.ndarray, np.ndarray]:
         """Weights that turn coefficients into an effect's least-squares mean and slope, each cell counting once."""
         cells = np.bincount(self.columns.ravel()) * (self.effect == effect)
@@ -82,80 +99,82 @@ class _Design:
         return cells / cells.sum(), cells * centred / (cells @ centred**2)
 
 
-def fit_segment(cells: pa.Table, terms: Sequence[str], base_period: int | None) -> pa.Table:
+def fit_segment(table: pa.Table, terms: Sequence[str], base_period: int | None) -> pa.Table:
     """Fit ``terms`` to cells of ``age, period, cohort, events, exposure``; return one row per level.
 
     The maximum-likelihood value of a level without events is minus infinity, so its cells are left out and
     its row holds nulls. A segment that can't be fitted keeps its rows too, and says why in ``failure``.
     """
-    cells = cells.sort_by([("period", "ascending"), ("cohort", "ascending")])
-    axes = {effect: cells[effect].to_numpy() for effect in ("age", "period", "cohort")}
-    events, exposure = cells["events"].to_numpy(), cells["exposure"].to_numpy()
-    used = np.logical_and.reduce([np.isin(axis, axis[events > 0]) for axis in axes.values()])
-    used_axes = {effect: axis[used] for effect, axis in axes.items()}
-    fit, estimates = _fit(used_axes, events[used], exposure[used], terms, base_period)
-    levels = [(effect, int(position)) for effect, axis in axes.items() for position in np.unique(axis)]
+    table = table.sort_by([("cohort", "ascending"), ("period", "ascending")])
+    cells = {name: table[name].to_numpy() for name in (*_EFFECTS, "events", "exposure")}
+    eventful = cells["events"] > 0
+    used = np.logical_and.reduce([np.isin(cells[effect], cells[effect][eventful]) for effect in _EFFECTS])
+    fit, estimates = _fit({name: values[used] for name, values in cells.items()}, terms, base_period)
+    levels = [(effect, int(position)) for effect in _EFFECTS for position in np.unique(cells[effect])]
     rows = [dict(zip(LEVEL_SCHEMA.names, level + estimates.get(level, ()))) | fit for level in levels]
     return pa.Table.from_pylist(rows, pa.unify_schemas([LEVEL_SCHEMA, FIT_SCHEMA]))
 
 
-def _fit(
-    axes: dict[str, np.ndarray], events: np.ndarray, exposure: np.ndarray, terms: Sequence[str], base_period: int | None
-) -> tuple[dict, dict]:
+def _fit(cells: _Cells, terms: Sequence[str], base_period: int | None) -> tuple[dict, dict]:
     """The values of ``FIT_SCHEMA``, and per ``(effect, position)`` the remaining ones of ``LEVEL_SCHEMA``."""
-    if base_period is not None and base_period not in axes["period"]:
+    events, exposure = cells["events"], cells["exposure"]
+    if base_period is not None and base_period not in cells["period"]:
         return {"failure": NO_BASE_EVENTS}, {}
     if not len(events):
         return {"failure": NO_EVENTS}, {}
 
-    design = _Design.of(axes, terms)
-    strengths, directions = np.linalg.eigh(design.cross_products(np.ones(len(events))))
-    aliased = directions[:, strengths < 1e-12 * strengths[-1]]
-    optimum = _maximise_likelihood(design, aliased, events, exposure)
+    design = _Design.of(cells, terms)
+    optimum = _maximise_likelihood(design, events, exposure)
     if optimum is None:
         return {"failure": NOT_FINITE}, {}
 
     coefficients, covariance = optimum
     expected = exposure * np.exp(design.predictor(coefficients))
     log_ratio = np.log(events / expected, out=np.zeros_like(expected), where=events > 0)
+    freedom = design.aliased.shape[1]
     fit = {
         "n_cells": len(events),
-        "resid_df": len(events) - len(coefficients) + aliased.shape[1],
+        "resid_df": len(events) - len(coefficients) + freedom,
         "deviance": 2 * (events * log_ratio - (events - expected)).sum(),
     }
-    if "drift" in terms and not aliased.size:
-        line = terms.index("drift")
-        column = design.columns[0, line]
-        return fit | {"log_drift": coefficients[column], "drift_variance": covariance[column, column]}, {}
-    if not {"period", "cohort"} <= set(terms):
+    if terms[-1] == "drift" and not freedom:
+        return fit | {"log_drift": coefficients[-1], "drift_variance": covariance[-1, -1]}, {}
+    if tuple(terms) != _EFFECTS:
         return fit, {}
     # Two constants and one slope can move freely between the effects. Any further freedom is the data's fault.
-    if aliased.shape[1] != 3 or not (np.ptp(axes["period"]) and np.ptp(axes["cohort"])):
+    if freedom != 3 or not (np.ptp(cells["period"]) and np.ptp(cells["cohort"])):
         return fit | {"failure": NOT_UNIQUE}, {}
+    trend, estimates = _identify(cells, design, coefficients, covariance, base_period or int(cells["period"].min()))
+    return fit | trend, estimates
 
-    # Slide along the aliased directions until the base period is 0 and the cohorts' line is 0 everywhere.
-    base_period = int(axes["period"].min() if base_period is None else base_period)
+
+def _identify(
+    cells: _Cells, design: _Design, coefficients: np.ndarray, covariance: np.ndarray, base_period: int
+) -> tuple[dict, dict]:
+    """Slide along the aliased directions until the base period is 0 and the cohorts' line is 0 everywhere.
+
+    The slope that is then left in the periods is the drift.
+    """
     is_base = (design.effect == "period") & (design.position == base_period)
     constraints = np.vstack([is_base, *design.line("cohort")])
-    slide = np.eye(len(coefficients)) - aliased @ np.linalg.solve(constraints @ aliased, constraints)
+    slide = np.eye(len(coefficients)) - design.aliased @ np.linalg.solve(constraints @ design.aliased, constraints)
     slide[is_base] = 0
     coefficients, covariance = slide @ coefficients, slide @ covariance @ slide.T
 
     _, drift = design.line("period")
-    by_cohort = np.argsort(axes["cohort"])
-    past_half = 2 * events[by_cohort].cumsum() > events.sum()
-    fit |= {
+    past_half = 2 * cells["events"].cumsum() > cells["events"].sum()
+    trend = {
         "log_drift": drift @ coefficients,
         "drift_variance": drift @ covariance @ drift,
         "base_period": base_period,
-        "base_cohort": int(axes["cohort"][by_cohort][past_half][0]),
+        "base_cohort": int(cells["cohort"][past_half][0]),
     }
     levels = zip(design.effect.tolist(), design.position.tolist())
-    return fit, dict(zip(levels, zip(coefficients, covariance.diagonal(), covariance @ drift)))
+    return trend, dict(zip(levels, zip(coefficients, covariance.diagonal(), covariance @ drift)))
 
 
 def _maximise_likelihood(
-    design: _Design, aliased: np.ndarray, events: np.ndarray, exposure: np.ndarray
+    design: _Design, events: np.ndarray, exposure: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray] | None:
     """Coefficients and their covariance by Newton's method; ``None`` if the maximum lies at infinity.
 
@@ -168,7 +187,7 @@ def _maximise_likelihood(
     size[size == 0] = 1
     sizes = np.outer(size, size)
     # Makes the information matrix invertible. It acts only in directions that change no fitted value.
-    free, _ = np.linalg.qr(aliased * size[:, None])
+    free, _ = np.linalg.qr(design.aliased * size[:, None])
     anchor = free @ free.T
     for _ in range(_MAX_ITERATIONS):
         expected = exposure * np.exp(design.predictor(coefficients))

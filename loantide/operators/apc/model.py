@@ -20,7 +20,6 @@ from loantide.errors import FitError
 from loantide.functions.months import month_number, number_of
 from loantide.operators.apc import likelihood
 from loantide.operators.apc.likelihood import FIT_SCHEMA, LEVEL_SCHEMA, fit_segment
-from loantide.session import shuffle_partitions
 
 # Sends the fitting code along with each task, so executors need no copy of this library.
 cloudpickle.register_pickle_by_value(likelihood)
@@ -48,7 +47,7 @@ def fit_apc(
         raise ValueError(f"unknown models: {', '.join(sorted(unknown))}")
     base_period = None if base_month is None else number_of(base_month)
     groups = [*keys, "model"]
-    tasks = cells.select(
+    inputs = cells.select(
         *keys,
         F.explode(F.lit(list(models))).alias("model"),
         F.col("mob").alias("age"),
@@ -65,10 +64,10 @@ def fit_apc(
         return levels
 
     results = from_arrow_schema(pa.unify_schemas([LEVEL_SCHEMA, FIT_SCHEMA]))
-    schema = StructType([*(tasks.schema[column] for column in groups), *results])
+    schema = StructType([*(inputs.schema[column] for column in groups), *results])
     # Fits are small in bytes but not in time, so their number of tasks isn't left to adaptive coalescing.
-    spread = tasks.repartition(shuffle_partitions(cells.sparkSession), *groups)
-    return spread.groupBy(*groups).applyInArrow(fit_group, schema)
+    tasks = cells.sparkSession.sparkContext.defaultParallelism if keys else len(models)
+    return inputs.repartition(tasks, *groups).groupBy(*groups).applyInArrow(fit_group, schema)
 
 
 def fit_summary(model: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

@@ -15,8 +15,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loantide.session import shuffle_partitions
-
 # Bounds the list of hot keys, which is broadcast. A key that misses the list has under a thousandth of the
 # rows, and is joined in the ordinary way.
 _MAX_HOT_KEYS = 1000
@@ -59,7 +57,8 @@ def _find_hot_keys(facts: DataFrame, lookups: Sequence[Lookup], rows_per_split:
     spark = facts.sparkSession
     fraction = min(1.0, _SAMPLED_ROWS_PER_SPLIT / rows_per_split)
     hashes = F.array([F.xxhash64(*lookup.keys) for lookup in lookups])
-    splits = f"int(least(ceil(count(*) / {fraction * rows_per_split}), {shuffle_partitions(spark)}))"
+    most_splits = spark.conf.get("spark.sql.shuffle.partitions")
+    splits = f"int(least(ceil(count(*) / {fraction * rows_per_split}), {most_splits}))"
     # Fetched, not left lazy, because both sides of a join must agree on the splits even after a retry.
     hot = (
         facts.sample(fraction, seed=0)

@@ -24,6 +24,7 @@ SNAPSHOTS = ("loan_snapshot",)
 
 
 def vintage_loans(run: Run) -> DataFrame:
+    """The snapshot rows that belong in the cube."""
     return run.settings.vintage_population.select(run.read("loan_snapshot"))
 
 
@@ -37,24 +38,29 @@ def saved_totals(run: Run) -> DataFrame:
 
 
 def cube_by(run: Run, keys: tuple[str, ...]) -> DataFrame:
+    """The cube per segment, from the run's shared totals if it has them."""
     if run.totals_by is None:
         return vintage.vintage_cube(vintage_loans(run), keys)
     return totals.cube_of(saved_totals(run).where("in_cube"), keys)
 
 
 def saved_cube(run: Run) -> DataFrame:
+    """The whole book's cube."""
     return run.stage("vintage_cube", lambda: cube_by(run, keys=()), SNAPSHOTS)
 
 
 def saved_delinquency_rates(run: Run) -> DataFrame:
+    """The whole book's rates, read off the saved cube."""
     return run.stage("delinquency_rates", lambda: vintage.delinquency_rates(saved_cube(run)), SNAPSHOTS)
 
 
 def saved_roll_rates(run: Run) -> DataFrame:
+    """The whole book's bucket counts and roll rates."""
     return run.stage("roll_rates", lambda: _roll_rates(run, keys=()), SNAPSHOTS)
 
 
 def saved_portfolio_roll_rates(run: Run) -> DataFrame:
+    """Each portfolio's bucket counts and roll rates."""
     return run.stage("portfolio_roll_rates", lambda: _roll_rates(run, PORTFOLIO), SNAPSHOTS)
 
 

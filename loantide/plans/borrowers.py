@@ -19,11 +19,13 @@ _SEGMENT_INPUTS = ("loan_snapshot", "bureau_records", "applications", "credit_in
 
 
 def bureau_states(run: Run) -> DataFrame:
+    """Each customer's bureau state in the months that are graded."""
     reports = bureau.reports_between(run.read("bureau_records"), run.settings.bureau_from, run.settings.as_of)
     return bureau.latest_bureau(reports)
 
 
 def application_grades(run: Run) -> DataFrame:
+    """The grades seen under each receipt when the loan was applied for."""
     return grading.application_grades(run.read("applications"), run.read("credit_info"))
 
 
@@ -62,6 +64,7 @@ def merged_history(run: Run) -> DataFrame:
 
 
 def saved_risk_shares(run: Run) -> DataFrame:
+    """The risk shares over the merged history."""
     return run.stage("risk_shares", lambda: segments.risk_shares(merged_history(run)), _SEGMENT_INPUTS)
 
 

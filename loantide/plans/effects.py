@@ -18,6 +18,7 @@ from loantide.settings import DEFAULTS, Settings
 
 
 def book_cells(run: Run) -> DataFrame:
+    """The whole book's model input, from the saved cube."""
     return cells.apc_cells(saved_cube(run))
 
 
@@ -37,6 +38,8 @@ def saved_effects(run: Run, trend_in: Literal["cohort", "period"] = "cohort") ->
 
 
 def saved_portfolio_models(run: Run) -> DataFrame:
+    """One fitted model per portfolio, or the reason why it has none."""
+
     def fit() -> DataFrame:
         return fit_apc(cells.apc_cells(cube_by(run, PORTFOLIO), PORTFOLIO), PORTFOLIO, run.settings.base_month)
 
@@ -44,6 +47,7 @@ def saved_portfolio_models(run: Run) -> DataFrame:
 
 
 def portfolio_effects(run: Run) -> DataFrame:
+    """Each portfolio's effects; null for one without a model."""
     return effects.apc_effects(saved_portfolio_models(run), PORTFOLIO)
 
 

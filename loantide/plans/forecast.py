@@ -27,6 +27,8 @@ log = logging.getLogger(__name__)
 
 
 def saved_tuning(run: Run) -> DataFrame:
+    """The cross-validation on this run's training months."""
+
     def tune() -> DataFrame:
         train = _training_months(run)
         return forest.cross_validate(train, predictors_in(train, run.settings), run.settings.forest)

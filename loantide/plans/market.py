@@ -15,6 +15,8 @@ _AREA = ("series_name",)
 
 
 def saved_housing_index(run: Run) -> DataFrame:
+    """Every area's dated housing index."""
+
     def load() -> DataFrame:
         folder = run.unpack("housing_files", FILE_SUFFIX)
         dated = read_positional_series(run.spark, folder, "housing_index", run.settings.housing_first_line)
@@ -24,6 +26,8 @@ def saved_housing_index(run: Run) -> DataFrame:
 
 
 def saved_macro_table(run: Run) -> DataFrame:
+    """The forecaster's macro series, one column each."""
+
     def pivot() -> DataFrame:
         return indicators.pivot_indicators(run.read("macro_indicators"), run.settings.macro_series)
 

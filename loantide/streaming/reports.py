@@ -35,7 +35,7 @@ def live_vintage_cube(snapshots: DataFrame, location: Location, settings: Settin
         fold(table, cells, lambda rows: newest_per_key(rows, ["month", "cohort"]))
 
     cube = vintage.vintage_cube(settings.vintage_population.select(snapshots))
-    return LiveReport(cube, store, table, cube.schema)
+    return LiveReport(cube, store, table, cube.schema, keeps_totals=True)
 
 
 def live_roll_rates(snapshots: DataFrame, location: Location, settings: Settings = DEFAULTS) -> LiveReport:
@@ -46,7 +46,7 @@ def live_roll_rates(snapshots: DataFrame, location: Location, settings: Settings
         fold(table, counts, lambda rows: buckets.roll_rates(newest_per_key(rows, [*keys, "month"]), keys))
 
     counts = buckets.bucket_counts(settings.roll_rate_population.select(snapshots), keys)
-    return LiveReport(counts, store, table, buckets.roll_rates(counts, keys).schema)
+    return LiveReport(counts, store, table, buckets.roll_rates(counts, keys).schema, keeps_totals=True)
 
 
 def live_segment_exposure(

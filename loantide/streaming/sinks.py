@@ -12,8 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from loantide.session import configured
 from loantide.sources.tables import Table
 
+# Running totals per month are few, however large the book. Spark would otherwise open a state store for each of
+# the session's shuffle partitions, which on a cluster are thousands.
+_SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+
 
 @dataclass(frozen=True)
 class LiveReport:
@@ -24,18 +29,21 @@ class LiveReport:
         store: Folds one batch of them into the table; is given the batch and its id.
         table: Where the report is kept. The stream's progress is saved beside it.
         schema: The report's columns. The table may hold further ones for its own bookkeeping.
+        keeps_totals: Whether ``stream`` is an aggregation, whose totals Spark's state store holds.
     """
 
     stream: DataFrame
     store: Callable[[DataFrame, int], None]
     table: Table
     schema: StructType
+    keeps_totals: bool = False
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start from the saved progress, with a trigger such as ``processingTime="1 hour"``."""
         progress = self.table.location.sibling(".progress").path
         writer = self.stream.writeStream.outputMode("update").option("checkpointLocation", progress)
-        return writer.foreachBatch(self.store).trigger(**trigger).start()
+        with configured(self.stream.sparkSession, _SMALL_STATE if self.keeps_totals else {}):
+            return writer.foreachBatch(self.store).trigger(**trigger).start()
 
     def catch_up(self) -> None:
         """Take in everything that has arrived so far, then stop."""

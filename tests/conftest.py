@@ -1,11 +1,12 @@
 """Fixtures: one Spark session, and the sample books below ``TEST_DATA_DIR``."""
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from loantide.session import build_session
+from loantide.session import build_session, configured
 from tests.helpers import write_inputs
 from tests.messy_book import write_messy_book
 from tests.sample_book import SampleBook
@@ -77,12 +78,5 @@ def empty_book(spark, tmp_path_factory):
 @pytest.fixture
 def session_setting(spark):
     """Changes Spark settings for the length of one test."""
-    before = {}
-
-    def change(name, value):
-        before.setdefault(name, spark.conf.get(name))
-        spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(configured(spark, {name: value}))

@@ -64,6 +64,15 @@ def test_cube_counts_a_repeated_batch_once(inbox, crash_and_restart):
     assert tuples(cube.read(), "month", "gross_n") == [(month(201801), 3), (month(202001), 1)]
 
 
+def test_state_stays_small_in_a_wide_session_that_is_left_as_it_was(spark, inbox, session_setting):
+    session_setting("spark.sql.shuffle.partitions", "500")
+    inbox.deliver({})
+    query = reports.live_vintage_cube(inbox.stream(), inbox.location).start(availableNow=True)
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 4
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+
+
 def test_exposure_adds_a_repeated_batch_once(spark, inbox, crash_and_restart):
     records = input_frame(spark, "bureau_records", {"grade": 4})
     states = bureau.latest_bureau(bureau.reports_between(records, month(201801), month(201801)))
