@@ -1,5 +1,8 @@
 """The command line."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from loantide.cli import main
@@ -14,6 +17,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
+def test_every_job_is_documented():
+    manual = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)`", manual, re.MULTILINE) == list(JOBS)
+
+
 def test_run_takes_settings_from_a_file_and_the_month_from_a_flag(spark, tmp_path):
     closes = [{"close_month": key, "product_class": "담보"} for key in ("201801", "201802")]
     settings = tmp_path / "settings.toml"
