@@ -69,15 +69,13 @@ def vintage_cube(spark: SparkSession, input_dir: str, settings: Settings = DEFAU
     return saved_cube(Run(spark, input_dir, settings))
 
 
-def vintage_cube_refresh(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, since: datetime = datetime(2019, 7, 1)
-) -> DataFrame:
-    """Bring a cube that is stored by month up to date with the rows loaded from ``since`` onward.
+def vintage_cube_refresh(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Bring a cube that is stored by month up to date, rewriting only the months that have new rows.
 
-    If there is no such cube yet, it is first built from the rows loaded earlier. ``refreshed`` marks the
-    months that were rewritten.
+    New rows are those loaded from ``settings.refresh_since`` onward. If there is no such cube yet, it is first
+    built from the others. ``refreshed`` marks the months that were rewritten.
     """
-    run = Run(spark, input_dir, settings)
+    run, since = Run(spark, input_dir, settings), settings.refresh_since
     cube = Table(run.output / "vintage_cube_by_month", "month", summary=True)
     loans = vintage_loans(run)
     if not cube.exists():

@@ -79,7 +79,8 @@ def backfill_forecasts(run: Run, model: PipelineModel, run_months: Sequence[date
     All months are done in one pass. Only the period effect has to be fitted anew for each: features look
     backward and are lagged by at least the horizon, so later months can't have influenced them.
     """
-    if max(run_months) > run.settings.as_of:
+    run_months = sorted(set(run_months))
+    if run_months[-1] > run.settings.as_of:
         raise ValueError("only months up to the as-of month can be backfilled")
     horizon, predictors = run.settings.horizon, forest.predictors_of(model)
     candidates = saved_candidates(run)
@@ -142,18 +143,20 @@ def delinquency_outlook(spark: SparkSession, input_dir: str, settings: Settings
 
 
 def forecast_run_archive(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, months_back: Sequence[int] = (2, 1, 0, 1)
+    spark: SparkSession,
+    input_dir: str,
+    settings: Settings = DEFAULTS,
+    backfills: Sequence[Sequence[int]] = ((2, 1, 0), (1,)),
 ) -> DataFrame:
-    """Backfill run months into the forecast archive, and return the archive.
+    """Backfill run months into the forecast archive, which keeps exactly one output for each.
 
-    ``months_back`` lists the runs by their distance from the as-of month. A month that is listed again is run
-    again and replaces only its own output. By default: the last three months, then the previous one restated.
+    Each of ``backfills`` lists run months by how far they lie before the as-of month. A month that comes again
+    replaces only its own output. By default the last three months are filed, and then the previous one restated.
     """
     run = Run.one_pass(spark, input_dir, settings)
     model = current_forecaster(run).load()
-    requested = [shifted(settings.as_of, -back) for back in months_back]
-    for repeat in range(max(map(requested.count, requested))):
-        backfill_forecasts(run, model, sorted({month for month in requested if requested.count(month) > repeat}))
+    for months_back in backfills:
+        backfill_forecasts(run, model, [shifted(settings.as_of, -back) for back in months_back])
     return forecast_archive(run).read()
 
 

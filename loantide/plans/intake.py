@@ -58,7 +58,7 @@ def indicator_rejected_lines(spark: SparkSession, input_dir: str, settings: Sett
 
 
 def _ingest_indicator_files(run: Run) -> list[DataFrame]:
-    lines = indicator_csv.read_indicator_lines(run.spark, run.unpack("indicator_files"))
+    lines = indicator_csv.read_indicator_lines(run.spark, run.files("indicator_files"))
     return side_by_side(
         run.spark,
         lambda: run.stage("indicator_records", lambda: indicator_csv.accepted_records(lines)),

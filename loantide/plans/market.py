@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loantide.operators import indicators, series, trends
 from loantide.plans.run import Run
 from loantide.settings import DEFAULTS, Settings
-from loantide.sources.housing import FILE_SUFFIX, read_positional_series
+from loantide.sources.housing import read_positional_series
 from loantide.sources.inputs import read_input
 
 _AREA = ("series_name",)
@@ -18,7 +18,7 @@ def saved_housing_index(run: Run) -> DataFrame:
     """Every area's dated housing index."""
 
     def load() -> DataFrame:
-        folder = run.unpack("housing_files", FILE_SUFFIX)
+        folder = run.files("housing_files")
         dated = read_positional_series(run.spark, folder, "housing_index", run.settings.housing_first_line)
         return dated.where(F.col("month") >= run.settings.housing_from)
 

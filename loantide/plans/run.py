@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from loantide.session import side_by_side
 from loantide.settings import DEFAULTS, Settings
 from loantide.sources.filesystem import Location, new_shared_folder
-from loantide.sources.inputs import input_location, read_input
-from loantide.sources.raw_files import unpack_files
+from loantide.sources.inputs import input_location, raw_folder, read_input
+from loantide.sources.raw_files import SUFFIXES, unpack_files
 from loantide.sources.schemas import SCHEMAS
 from loantide.sources.tables import Table
 
@@ -101,10 +101,12 @@ class Run:
 
         return self._once(name, load_or_build)
 
-    def unpack(self, table: str, suffix: str = "") -> str:
-        """Lay out an input table of raw files as a folder, and return its path. Each delivery gets its own folder."""
-        files, folder = self.read(table), self.month_folder / table / self.stamp([table])
-        unpack_files(files, files.columns[0], folder, suffix)
+    def files(self, table: str) -> str:
+        """A folder that holds the raw files of an input table, which is unpacked unless it came as one."""
+        folder = raw_folder(self.spark, self.input_dir, table)
+        if folder is None:
+            folder = self.month_folder / table / self.stamp([table])
+            unpack_files(self.read(table), SCHEMAS[table].names[0], folder, SUFFIXES[table])
         return folder.path
 
     def together(self, *stages: Callable[["Run"], T]) -> list[T]:

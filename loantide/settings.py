@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field, fields
-from datetime import date
+from datetime import date, datetime
 from typing import Any
 
 from loantide.functions.months import shifted
@@ -26,6 +26,7 @@ class Settings:
         unsecured_classes: The products in roll rates and risk segments.
         first_cohort: Loans made earlier are left out of the cube and the roll rates.
         cube_from, roll_rates_from, bureau_from: The first closing month of each of those reports.
+        refresh_since: A refresh of the cube takes rows that were loaded from this moment onward as new.
         macro_series: Column names of the forecaster's macro series, by download code.
         housing_series: The area whose housing index the forecaster uses.
         housing_first_line: The month of the first line of a housing file.
@@ -45,6 +46,7 @@ class Settings:
     cube_from: date = date(2007, 1, 1)
     roll_rates_from: date = date(2006, 1, 1)
     bureau_from: date = date(2017, 3, 1)
+    refresh_since: datetime = datetime(2019, 7, 1)
 
     macro_series: Mapping[str, str] = field(default_factory=MACRO_SERIES.copy)
     housing_series: str = "national"

@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loantide.functions.numbers import parse_number
-from loantide.sources.raw_files import source_file_name
-
-FILE_SUFFIX = ".txt"
+from loantide.sources.raw_files import SUFFIXES, source_file_name
 
 
 def read_positional_series(spark: SparkSession, folder: str, value_name: str, first_month: date) -> DataFrame:
@@ -18,7 +16,8 @@ def read_positional_series(spark: SparkSession, folder: str, value_name: str, fi
     and unreadable lines become nulls and keep their place, so they never shift the months after them.
     Files are read whole, since a line's position is its date; each holds only one line per month.
     """
-    files = spark.read.text(folder, wholetext=True).select(source_file_name(FILE_SUFFIX).alias("series_name"), "value")
+    name = source_file_name(SUFFIXES["housing_files"])
+    files = spark.read.text(folder, wholetext=True).select(name.alias("series_name"), "value")
     lines = F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")
     return (
         files.where("value <> ''")

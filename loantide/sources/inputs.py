@@ -1,14 +1,25 @@
-"""The input folder: one Parquet file or folder per table, named ``<table>.parquet``."""
+"""The input folder: one Parquet file or folder per table, named ``<table>.parquet``.
+
+A table of raw files may instead be a plain folder of those files, named ``<table>``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loantide.errors import SchemaError
 from loantide.sources.filesystem import Location
-from loantide.sources.schemas import SCHEMAS, check_schema
+from loantide.sources.raw_files import SUFFIXES, source_file_name
+from loantide.sources.schemas import SCHEMAS, check_schema, conform
 
 
 def input_location(spark: SparkSession, input_dir: str, table: str) -> Location:
-    return Location(spark, input_dir) / f"{table}.parquet"
+    """Where an input table lies, or is to be written."""
+    return raw_folder(spark, input_dir, table) or Location(spark, input_dir) / f"{table}.parquet"
+
+
+def raw_folder(spark: SparkSession, input_dir: str, table: str) -> Location | None:
+    """The plain folder that stands in for a table of raw files, if there is one."""
+    folder = Location(spark, input_dir) / table
+    return folder if table in SUFFIXES and folder.exists() else None
 
 
 def read_input(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
@@ -16,10 +27,13 @@ def read_input(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
 
     Column names may be in any letter case, and the table may be partitioned by any of its columns.
     """
+    schema = SCHEMAS[table]
+    if raw := raw_folder(spark, input_dir, table):
+        files = spark.read.format("binaryFile").load(raw.path)
+        return conform(files.withColumn(schema.names[0], source_file_name(SUFFIXES[table])), table)
     location = input_location(spark, input_dir, table)
     if not location.exists():
         raise SchemaError(f"{table} was not found at {location.path}")
-    schema = SCHEMAS[table]
     if data_file := location.first_data_file():
         folders = data_file.path.removeprefix(location.path).split("/")[1:-1]
         stored = spark.read.parquet(data_file.path).schema

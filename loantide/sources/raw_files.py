@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from loantide.sources.filesystem import Location
 
+# The tables of raw files, and what follows the name in the table to make a file's name.
+SUFFIXES = {"indicator_files": "", "housing_files": ".txt"}
+
 # Stands for the empty name. No other name encodes to a lone percent sign.
 _UNNAMED = "%"
 

@@ -132,9 +132,9 @@ def test_archive_holds_one_run_per_month_each_with_its_own_fit(medium_book, issu
 @pytest.mark.usefixtures("fit")
 def test_restating_a_month_replaces_its_files_alone_and_changes_no_value(medium_book):
     folder = medium_book.output_dir / "forecasts"
-    before = medium_book.run(forecast.forecast_run_archive, months_back=[2, 1, 0]).toArrow()
+    before = medium_book.run(forecast.forecast_run_archive, backfills=[[2, 1, 0]]).toArrow()
     files = data_files(folder)
-    assert_same_rows(medium_book.run(forecast.forecast_run_archive, months_back=[1]), before, tolerance=0)
+    assert_same_rows(medium_book.run(forecast.forecast_run_archive, backfills=[[1, 1]]), before, tolerance=0)
     assert {name.partition("/")[0] for name in files ^ data_files(folder)} == {"as_of=2020-01-01"}
 
 

@@ -7,10 +7,10 @@ from contextlib import suppress
 
 import pyarrow.parquet as pq
 
-from loantide.plans import intake, replay
+from loantide.plans import intake, market, replay
 from loantide.sources import indicator_csv
 from loantide.sources.filesystem import Location
-from loantide.sources.housing import FILE_SUFFIX, read_positional_series
+from loantide.sources.housing import read_positional_series
 from loantide.sources.raw_files import unpack_files
 from tests.helpers import frame, month, tuples
 
@@ -46,12 +46,22 @@ def test_unpacked_bytes_are_unchanged(spark, tmp_path):
 def test_any_name_survives_the_file_system(spark, tmp_path):
     names = ["", ".", "..", "../up", "_SUCCESS", "a b+c", "100%", "%41", "%", "a=b", "c:\\x", "*[?]{}", "서울", "x.txt"]
     files = frame(spark, "name string, content string", [(name, "1") for name in names])
-    unpack_files(files, "name", Location(spark, tmp_path / "my files"), FILE_SUFFIX)
+    unpack_files(files, "name", Location(spark, tmp_path / "my files"), ".txt")
     series = read_positional_series(spark, str(tmp_path / "my files"), "value", month(198601))
     assert tuples(series, "series_name") == sorted((name,) for name in names)
     assert [path.name for path in tmp_path.iterdir()] == ["my files"]
 
 
+def test_plain_folders_serve_as_the_tables_of_raw_files(spark, tmp_path):
+    contents = {"housing_files/national.txt": b"\n" * 228 + b"7", "indicator_files/a.csv": HEADER + b"\n201801,,X,,,,2"}
+    for name, content in contents.items():
+        (tmp_path / name).parent.mkdir()
+        (tmp_path / name).write_bytes(content)
+    assert tuples(market.housing_index_load(spark, str(tmp_path))) == [("national", month(200501), 7)]
+    assert tuples(intake.indicator_csv_ingest(spark, str(tmp_path)), "file_name", "data_value") == [("a.csv", "2")]
+    assert tuples(replay.stream_indicator_files(spark, str(tmp_path))) == [("X", month(201801), 2, 1)]
+
+
 def test_unreadable_lines_keep_their_place(spark, tmp_path):
     (tmp_path / "crlf.txt").write_bytes(b"\r\n-\r\n 1.5 \r\n\r\n")
     (tmp_path / "lf.txt").write_bytes(b"1,204.5\n2\r3\n4")

@@ -43,6 +43,15 @@ def test_a_hot_key_is_spread_even_if_one_file_holds_all_its_rows(spark, tmp_path
     assert largest_task_share(salted) < 0.4
 
 
+def test_a_row_goes_to_the_same_task_even_if_a_retry_reads_its_partition_in_another_order(spark):
+    facts = spark.range(ROWS, numPartitions=8).selectExpr("id", "7L AS customer")
+    attempts = [
+        left_join_lookups(rows, lookup(spark, "customer", "grade"), rows_per_split=500)
+        for rows in (facts, facts.sortWithinPartitions(F.desc("id")).checkpoint())
+    ]
+    assert_same_rows(*(rows.withColumn("task", F.spark_partition_id()) for rows in attempts))
+
+
 def test_each_lookup_has_its_own_hot_keys(spark):
     facts = spark.range(ROWS, numPartitions=8).selectExpr(
         "id", "if(id % 3 = 0, 7, id % 2500) AS customer", "if(id % 3 = 1, 9, id % 2100) AS receipt"
