@@ -44,7 +44,7 @@ def test_a_hot_key_is_spread_even_if_one_file_holds_all_its_rows(spark, tmp_path
 
 
 def test_a_row_goes_to_the_same_task_even_if_a_retry_reads_its_partition_in_another_order(spark):
-    facts = spark.range(ROWS, numPartitions=8).selectExpr("id", "7L AS customer")
+    facts = spark.range(ROWS, numPartitions=8).selectExpr("id", "if(id % 2 = 0, 7, id) AS customer")
     attempts = [
         left_join_lookups(rows, lookup(spark, "customer", "grade"), rows_per_split=500)
         for rows in (facts, facts.sortWithinPartitions(F.desc("id")).checkpoint())
