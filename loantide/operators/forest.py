@@ -28,7 +28,10 @@ from loantide.functions.months import month_number, shifted
 from loantide.operators.features import LABEL
 from loantide.session import side_by_side
 
-_ROWS_PER_TASK = 50_000
+_ROWS_PER_TASK = 10_000
+
+# From fewer rows MLlib may draw an empty bootstrap sample, and the tree grown on it predicts zero.
+_MIN_ROWS_TO_BOOTSTRAP = 20
 
 
 @dataclass(frozen=True)
@@ -94,10 +97,10 @@ def cross_validate(train: DataFrame, predictors: Sequence[str], settings: Forest
             raise FitError(f"{n_train} training months can't fill {settings.folds} folds")
 
         def trial(mtry: int, fold: int) -> dict:
-            options = _forest_options(settings, mtry) | {"numTrees": settings.tuning_trees}
+            n_valid = len(range(fold - 1, n_train, settings.folds))
+            options = _forest_options(settings, n_train - n_valid, mtry) | {"numTrees": settings.tuning_trees}
             forest = _Regressor(labelCol=LABEL, **options).fit(examples.where(f"fold <> {fold}"))
             rmse = RegressionEvaluator(labelCol=LABEL).evaluate(forest.transform(examples.where(f"fold = {fold}")))
-            n_valid = len(range(fold - 1, n_train, settings.folds))
             return {"mtry": mtry, "fold": fold, "n_train": n_train, "n_valid": n_valid, "rmse": rmse}
 
         count = len(predictors)
@@ -120,8 +123,8 @@ def train_forecaster(
     keys: Sequence[str] = (),
 ) -> PipelineModel:
     """A regression forest of the label on the predictors alone, trying a third of them per split by default."""
-    with _examples(train, predictors, keys) as (examples, _):
-        forest = _Regressor(labelCol=LABEL, predictionCol="pred", **_forest_options(settings, mtry))
+    with _examples(train, predictors, keys) as (examples, count):
+        forest = _Regressor(labelCol=LABEL, predictionCol="pred", **_forest_options(settings, count, mtry))
         return PipelineModel([_assembler(predictors), forest.fit(examples)])
 
 
@@ -141,8 +144,8 @@ def classify_direction(matrix: DataFrame, predictors: Sequence[str], settings: F
     """Learn ``target`` from the rows whose ``split`` is ``train``; add ``p_up`` and ``predicted`` to all rows."""
     # Declaring both classes keeps the probability two long even if training shows only one of them.
     rising = F.expr("int(target = 1)").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
-    with _examples(matrix.where("split = 'train'").select("*", rising), predictors) as (examples, _):
-        forest = RandomForestClassifier(**_forest_options(settings)).fit(examples)
+    with _examples(matrix.where("split = 'train'").select("*", rising), predictors) as (examples, count):
+        forest = RandomForestClassifier(**_forest_options(settings, count)).fit(examples)
     return (
         forest.transform(_assembler(predictors).transform(matrix))
         .withColumn("p_up", vector_to_array(F.col("probability"))[1])
@@ -226,11 +229,12 @@ def _examples(rows: DataFrame, predictors: Sequence[str], keys: Sequence[str] =
         examples.unpersist()
 
 
-def _forest_options(settings: ForestSettings, mtry: int | None = None) -> dict:
+def _forest_options(settings: ForestSettings, rows: int, mtry: int | None = None) -> dict:
     return {
         "numTrees": settings.trees,
         "maxDepth": settings.max_depth,
         "minInstancesPerNode": settings.min_leaf_rows,
         "featureSubsetStrategy": "auto" if mtry is None else str(mtry),
+        "bootstrap": rows >= _MIN_ROWS_TO_BOOTSTRAP,
         "seed": settings.seed,
     }

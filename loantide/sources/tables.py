@@ -2,8 +2,8 @@
 
 A table is an ordinary Parquet folder that any tool can read. Beside the data lies a small marker with
 the schema and a *stamp*, a text that says which inputs or which change the data reflects. The marker is
-written last, so a job that stops halfway leaves nothing that passes for a finished result. A folder that the
-library did not create is never overwritten.
+written last, so a job that stops halfway leaves nothing that passes for a finished result. A folder that
+the library did not create is never overwritten.
 """
 
 import uuid
@@ -101,4 +101,7 @@ class Table:
         else:
             writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
         writer.mode("overwrite").option("partitionOverwriteMode", overwrite_mode).parquet(self.location.path)
-        self._marker.write_json({"stamp": stamp, "schema": rows.schema.jsonValue()})
+        marker = {"stamp": stamp, "schema": rows.schema.toNullable().jsonValue()}
+        # A needless rewrite could be torn by a stop, and make a table with years of history look absent.
+        if self._marker.read_json() != marker:
+            self._marker.write_json(marker)

@@ -19,6 +19,8 @@ from loantide.sources.tables import Table
 # the session's shuffle partitions, which on a cluster are thousands.
 _SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 
+_QUARANTINE = ".quarantine"
+
 
 @dataclass(frozen=True)
 class LiveReport:
@@ -57,7 +59,7 @@ class LiveReport:
 
     def quarantined(self) -> DataFrame:
         """The rows that were set aside, with the id of their batch."""
-        return _quarantine_of(self.table).read()
+        return self.stream.sparkSession.read.parquet(self.table.location.sibling(_QUARANTINE).path)
 
 
 def fold(
@@ -88,9 +90,5 @@ def newest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def quarantine(table: Table, rejected: DataFrame, batch_id: int) -> None:
-    """Set rows aside beside ``table``. Each batch has its own partition, which a repeat overwrites."""
-    _quarantine_of(table).replace_partitions(rejected.withColumn("batch_id", F.lit(batch_id)))
-
-
-def _quarantine_of(table: Table) -> Table:
-    return Table(table.location.sibling(".quarantine"), "batch_id")
+    """Set rows aside beside ``table``. Each batch has its own folder, which a repeat overwrites."""
+    Table(table.location.sibling(_QUARANTINE) / f"batch_id={batch_id}").replace(rejected)

@@ -65,6 +65,13 @@ def test_a_reloaded_model_predicts_the_same(spark, matrix, model, tmp_path):
     assert tuples(forest.score_forecast(saved.load(), matrix)) == tuples(forest.score_forecast(model, matrix))
 
 
+@pytest.mark.parametrize("months", [1, 3, 5])
+def test_a_forest_of_very_few_months_stays_within_their_labels(spark, months):
+    train = monthly(spark, x=range(months), prr3=[1.5] * months)
+    model = forest.train_forecaster(train, ["x"], forest.ForestSettings(trees=300))
+    assert set(tuples(forest.score_forecast(model, train), "pred")) == {(1.5,)}
+
+
 def test_missing_predictors_are_named(matrix, model):
     with pytest.raises(MissingPredictorsError, match="unavailable: signal_lag6$"):
         forest.score_forecast(model, matrix.drop("signal_lag6"))
