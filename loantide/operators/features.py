@@ -75,8 +75,10 @@ def feature_availability(candidates: DataFrame, lags: Sequence[int], last_month:
     """
     month = F.when(F.col("value").isNotNull(), F.col("month"))
     available = F.max(month).eqNullSafe(last_month)
+    # A row of nulls keeps every candidate in the report even if there are no months at all.
+    blank = candidates.sparkSession.sql("SELECT date(NULL) AS month")
     return (
-        long_features(candidates, candidate_names(lags), ["month"])
+        long_features(candidates.unionByName(blank, allowMissingColumns=True), candidate_names(lags), ["month"])
         .groupBy("feature")
         .agg(
             available.alias("available"),

@@ -11,6 +11,7 @@ from loantide.operators import buckets, sketches, totals, vintage
 from loantide.operators.populations import closed_in
 from loantide.operators.snapshots import latest_versions
 from loantide.plans.run import Run
+from loantide.plans.totals import totals_of
 from loantide.settings import DEFAULTS, Settings
 from loantide.sources.inputs import read_input
 from loantide.sources.tables import Table
@@ -28,20 +29,11 @@ def vintage_loans(run: Run) -> DataFrame:
     return run.settings.vintage_population.select(run.read("loan_snapshot"))
 
 
-def saved_totals(run: Run) -> DataFrame:
-    """The one pass over the snapshots that the loan reports of a :meth:`Run.one_pass` share."""
-
-    def scan() -> DataFrame:
-        return totals.book_totals(run.read("loan_snapshot"), run.settings.populations, run.totals_by)
-
-    return run.stage("_by_".join(["book_totals", *run.totals_by]), scan, SNAPSHOTS)
-
-
 def cube_by(run: Run, keys: tuple[str, ...]) -> DataFrame:
     """The cube per segment, from the run's shared totals if it has them."""
     if run.totals_by is None:
         return vintage.vintage_cube(vintage_loans(run), keys)
-    return totals.cube_of(saved_totals(run).where("in_cube"), keys)
+    return totals.cube_of(totals_of(run, "in_cube"), keys)
 
 
 def saved_cube(run: Run) -> DataFrame:
@@ -145,7 +137,7 @@ def _roll_rates(run: Run, keys: tuple[str, ...]) -> DataFrame:
     if run.totals_by is None:
         counts = buckets.bucket_counts(run.settings.roll_rate_population.select(run.read("loan_snapshot")), keys)
     else:
-        counts = totals.bucket_counts_of(saved_totals(run).where("in_roll_rates"), keys)
+        counts = totals.bucket_counts_of(totals_of(run, "in_roll_rates"), keys)
     return buckets.roll_rates(counts, keys)
 
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from loantide.functions.months import months_in, shifted, with_month
 from loantide.operators import bureau, grading, history, segments, vintage
 from loantide.operators.populations import closed_in
-from loantide.plans.book import PORTFOLIO, saved_totals, vintage_loans
+from loantide.plans.book import PORTFOLIO, vintage_loans
 from loantide.plans.run import Run
+from loantide.plans.totals import totals_of
 from loantide.session import side_by_side
 from loantide.settings import DEFAULTS, Settings
 from loantide.sources.tables import Table
@@ -45,7 +46,7 @@ def merged_history(run: Run) -> DataFrame:
     stored = table.read() if seeded else _delivered_history(run)
 
     def refreshed_months(run: Run) -> list[date]:
-        fresh = _segment_loans(run) if run.totals_by is None else saved_totals(run).where("in_segments")
+        fresh = _segment_loans(run) if run.totals_by is None else totals_of(run, "in_segments")
         return history.refresh_months(stored, fresh)
 
     def refreshed_segments() -> DataFrame:

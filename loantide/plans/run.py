@@ -23,6 +23,11 @@ log = logging.getLogger(__name__)
 T = TypeVar("T")
 
 
+def digest(*values: object) -> str:
+    """A short text that differs if any of the values does."""
+    return hashlib.sha256(repr(values).encode()).hexdigest()[:16]
+
+
 class Run:
     """Computes each stage at most once, and not at all if the output folder already holds it.
 
@@ -74,7 +79,7 @@ class Run:
         settings = replace(self.settings, output_dir=None, forest=None, alert_thresholds=None)
         inputs = [input_location(self.spark, self.input_dir, table) for table in reads]
         versions = [self._once(f"version of {table.path}", table.version) for table in inputs]
-        return hashlib.sha256(repr((settings, versions, depends_on)).encode()).hexdigest()[:16]
+        return digest(settings, versions, depends_on)
 
     def stage(
         self,

@@ -3,6 +3,7 @@
 import json
 import tempfile
 import uuid
+from collections.abc import Iterator
 from contextlib import closing
 from functools import cached_property
 
@@ -68,23 +69,38 @@ class Location:
             stream.write(json.dumps(content).encode())
 
     def version(self) -> str:
-        """Text that changes when files below this location are added, removed or resized, or it is rewritten."""
-        if not self.exists():
-            return "absent"
+        """Text that changes when any folder here is written anew, or a file is added, removed or resized.
+
+        It takes a few calls per folder, not per file, and so misses one file of many being replaced in place
+        by another of exactly the same size.
+        """
+        data_file = self.first_data_file() if self.exists() else None
+        if data_file is None:
+            return "empty"
+        if data_file.path.removeprefix(self.path).count("/") > 1:
+            return ",".join(f"{name}({(self / name).version()})" for name in sorted(self._entries()))
         contents = self._filesystem.getContentSummary(self._hadoop_path)
-        modified = self._filesystem.getFileStatus(self._hadoop_path).getModificationTime()
+        # Object stores keep no modification time for a folder, so that of a file stands in for it.
+        modified = self._filesystem.getFileStatus(data_file._hadoop_path).getModificationTime()
         return f"{contents.getFileCount()}:{contents.getLength()}:{modified}"
 
     def first_data_file(self) -> "Location | None":
         """One file that Spark would read here, found without listing the whole tree."""
         if self._filesystem.getFileStatus(self._hadoop_path).isFile():
             return self
+        return next((found for name in self._entries() if (found := (self / name).first_data_file())), None)
+
+    def partitions(self, column: str) -> dict[str, "Location"]:
+        """The folders of a table that is laid out by ``column``, by their value; empty for any other table."""
+        prefix = f"{column}="
+        return {name.removeprefix(prefix): self / name for name in self._entries() if name.startswith(prefix)}
+
+    def _entries(self) -> Iterator[str]:
+        """The names in this folder that Spark doesn't treat as hidden."""
         entries = self._filesystem.listStatusIterator(self._hadoop_path)
         while entries.hasNext():
-            name = entries.next().getPath().getName()
-            if not name.startswith(("_", ".")) and (found := (self / name).first_data_file()):
-                return found
-        return None
+            if not (name := entries.next().getPath().getName()).startswith(("_", ".")):
+                yield name
 
     @cached_property
     def _mark(self) -> "Location":

@@ -31,6 +31,14 @@ class SampleBook:
         statement = standalone_sql(name)
         return (self._with_effects if "apc_effects" in statement else self.database).sql(statement)
 
+    def altered(self, folder, **selections):
+        """A copy of this book below ``folder``, in which each named table is replaced by ``SELECT <selection>``."""
+        (folder / "input").mkdir()
+        for table in SCHEMAS:
+            rows = self.database.sql(f"SELECT {selections.get(table, f'* FROM {table}')}")
+            rows.write_parquet(str(folder / "input" / f"{table}.parquet"))
+        return SampleBook(self.spark, folder / "input", folder / "output")
+
     @cached_property
     def database(self):
         database = duckdb.connect()

@@ -10,7 +10,6 @@ from loantide import Settings
 from loantide.errors import MissingPredictorsError
 from loantide.plans import forecast, predictors
 from loantide.plans.run import Run
-from loantide.sources.schemas import SCHEMAS
 from tests import dense_apc
 from tests.helpers import assert_same_rows, data_files, month, tuples
 
@@ -139,17 +138,15 @@ def test_restating_a_month_replaces_its_files_alone_and_changes_no_value(medium_
 
 
 def test_backfill_uses_the_predictors_that_the_earlier_run_would_have_had(spark, medium_book, tmp_path):
-    known_in_2018 = {
-        "loan_snapshot": "* FROM loan_snapshot WHERE close_month <= '201812'",
-        "bureau_records": "* FROM bureau_records WHERE year(record_date) <= 2018",
-        "segment_history": "* FROM segment_history WHERE close_month <= 201812",
-        "macro_indicators": "* FROM macro_indicators WHERE obs_month <= '201812'",
-        "housing_files": r"series_name, regexp_extract(content, '^(.*\n){0,396}') AS content FROM housing_files",
-    }
-    for table in SCHEMAS:
-        rows = medium_book.database.sql(f"SELECT {known_in_2018.get(table, f'* FROM {table}')}")
-        rows.write_parquet(str(tmp_path / f"{table}.parquet"))
-    then = predictors.saved_candidates(Run(spark, str(tmp_path), Settings(as_of=month(201812))))
+    known_in_2018 = medium_book.altered(
+        tmp_path,
+        loan_snapshot="* FROM loan_snapshot WHERE close_month <= '201812'",
+        bureau_records="* FROM bureau_records WHERE year(record_date) <= 2018",
+        segment_history="* FROM segment_history WHERE close_month <= 201812",
+        macro_indicators="* FROM macro_indicators WHERE obs_month <= '201812'",
+        housing_files=r"series_name, regexp_extract(content, '^(.*\n){0,396}') AS content FROM housing_files",
+    )
+    then = predictors.saved_candidates(Run(spark, str(known_in_2018.folder), Settings(as_of=month(201812))))
     now = predictors.saved_candidates(Run(spark, str(medium_book.folder), medium_book.settings))
     columns = ["month", *predictors.predictors_in(now, medium_book.settings)]
     assert_same_rows(now.where("month <= DATE '2019-06-01'").select(columns), then.select(columns))

@@ -64,6 +64,23 @@ STREAMS = {
 }
 
 
+@pytest.fixture(scope="module")
+def gappy_book(medium_book, tmp_path_factory):
+    """Has missing closes, closes without delinquency, a close after the as-of month and short macro series."""
+    snapshots = """
+        * REPLACE (if(close_month = '201203' OR (close_month, portfolio_id) = ('202001', 103), 0, ppd) AS ppd)
+        FROM loan_snapshot
+        WHERE close_month <> '201506' AND (close_month, portfolio_id) <> ('201909', 102)
+        UNION ALL
+        SELECT * REPLACE ('202003' AS close_month) FROM loan_snapshot WHERE close_month = '202002'
+    """
+    return medium_book.altered(
+        tmp_path_factory.mktemp("gappy"),
+        loan_snapshot=snapshots,
+        macro_indicators="* FROM macro_indicators WHERE obs_month BETWEEN '200803' AND '201912'",
+    )
+
+
 @pytest.mark.parametrize("job", FROM_THE_INPUTS)
 def test_job_matches_its_statement(any_book, job):
     assert_same_rows(any_book.run(job), any_book.stated(job.__name__))
@@ -74,6 +91,11 @@ def test_job_matches_its_statement_over_a_brute_force_fit(any_book, job):
     assert_same_rows(any_book.run(job), any_book.stated(job.__name__), tolerance=1e-6)
 
 
+@pytest.mark.parametrize("job", FROM_THE_FITTED_EFFECTS)
+def test_job_copes_with_gaps_in_the_calendar(gappy_book, job):
+    assert_same_rows(gappy_book.run(job), gappy_book.stated(job.__name__), tolerance=1e-6)
+
+
 @pytest.mark.parametrize("job", STREAMS)
 def test_stream_ends_where_the_batch_statement_does(any_book, job):
     assert_same_rows(any_book.run(job), any_book.stated(STREAMS[job]))

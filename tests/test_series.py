@@ -103,6 +103,12 @@ def test_no_candidate_looks_further_back_than_is_declared(spark):
     assert features.first_month_needed(first_complete, [6, 9]) == month(201801)
 
 
+def test_without_any_month_every_candidate_is_reported_unavailable(spark):
+    names = features.candidate_names([6])
+    report = features.feature_availability(monthly(spark, **dict.fromkeys(names, [])), [6], month(202008))
+    assert tuples(report) == [(name, False, False, 0, None) for name in sorted(names)]
+
+
 def test_a_level_begins_at_its_threshold_after_rounding(spark):
     levels = alerts.alert_levels(monthly(spark, x=[1.139, 1.13996, 1.14, 1.73, 2.25, None]), "x")
     assert in_month_order(levels, "level") == [0, 1, 1, 2, 3, None]
