@@ -6,6 +6,7 @@ the other side is an aggregate on the same key. Here the rows of each hot key ar
 tasks, and the few lookup rows of that key are repeated for each. The result is that of a plain left join.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -19,8 +20,11 @@ from pyspark.sql import functions as F
 # rows, and is joined in the ordinary way.
 _MAX_HOT_KEYS = 1000
 
-# Keys are counted in a sample, sized so that one split's worth of rows shows up in it this many times.
-_SAMPLED_ROWS_PER_SPLIT = 100
+# Keys are counted in a sample, sized so that the smallest hot key shows up in it this many times.
+_MIN_SAMPLED = 20
+
+# Hot keys are cut into pieces this much smaller than a task's even share, since some pieces will meet in one task.
+_PIECES_PER_TASK = 4
 
 
 class Lookup(NamedTuple):
@@ -30,13 +34,14 @@ class Lookup(NamedTuple):
     keys: Sequence[str]
 
 
-def left_join_lookups(facts: DataFrame, *lookups: Lookup, rows_per_split: int = 100_000) -> DataFrame:
-    """Left-join each lookup to ``facts``, splitting every key that has more than ``rows_per_split`` facts.
+def left_join_lookups(facts: DataFrame, *lookups: Lookup, min_hot_rows: int = 10_000) -> DataFrame:
+    """Left-join each lookup to ``facts``, splitting the hot keys.
 
+    A key is hot if it has at least ``min_hot_rows`` facts, and over half of what an even shuffle gives one task.
     Unless ``facts`` is small, this runs one job at once, over its key columns, to find the hot keys of all
     lookups. What that job finds decides only where rows are joined, never which.
     """
-    hot_keys = {} if _fits_one_task(facts) else _find_hot_keys(facts, lookups, rows_per_split)
+    hot_keys = {} if _fits_one_task(facts) else _find_hot_keys(facts, lookups, min_hot_rows)
     joined = facts.withColumn("row_place", _row_place(facts)) if hot_keys else facts
     for number, lookup in enumerate(lookups):
         if number in hot_keys:
@@ -52,28 +57,29 @@ def _fits_one_task(rows: DataFrame) -> bool:
     return int(str(size)) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def _find_hot_keys(facts: DataFrame, lookups: Sequence[Lookup], rows_per_split: int) -> dict[int, DataFrame]:
+def _find_hot_keys(facts: DataFrame, lookups: Sequence[Lookup], min_hot_rows: int) -> dict[int, DataFrame]:
     """The hot keys as ``(key_hash, splits)``, by the number of each lookup that has any."""
     spark = facts.sparkSession
-    fraction = min(1.0, _SAMPLED_ROWS_PER_SPLIT / rows_per_split)
+    fraction = min(1.0, _MIN_SAMPLED / min_hot_rows)
     hashes = F.array([F.xxhash64(*lookup.keys) for lookup in lookups])
-    most_splits = spark.conf.get("spark.sql.shuffle.partitions")
-    splits = f"int(least(ceil(count(*) / {fraction * rows_per_split}), {most_splits}))"
     # Fetched, not left lazy, because both sides of a join must agree on the splits even after a retry.
-    hot = (
+    largest = (
         facts.sample(fraction, seed=0)
         .select(F.posexplode(hashes).alias("lookup", "key_hash"))
-        .groupBy("lookup", "key_hash")
-        .agg(F.count("*").alias("sampled"), F.expr(f"{splits} AS splits"))
-        .where("splits > 1")
+        .groupingSets([["lookup", "key_hash"], ["lookup"]], "lookup", "key_hash")
+        .agg(F.count("*").alias("sampled"))
+        .where(F.col("sampled") >= fraction * min_hot_rows)
         .orderBy(F.desc("sampled"))
-        .limit(_MAX_HOT_KEYS * len(lookups))
-        .collect()
+        .take((_MAX_HOT_KEYS + 1) * len(lookups))
     )
-    by_lookup = defaultdict(list)
-    for row in hot:
-        by_lookup[row.lookup].append({"key_hash": row.key_hash, "splits": row.splits})
-    return {number: spark.createDataFrame(pa.Table.from_pylist(keys)) for number, keys in by_lookup.items()}
+    # The largest count is that of the whole sample, which has no key.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    hot = defaultdict(list)
+    for number, key_hash, sampled in largest:
+        tasks_filled = tasks * sampled / largest[0].sampled
+        if key_hash is not None and tasks_filled > 0.5:
+            hot[number].append({"key_hash": key_hash, "splits": math.ceil(tasks_filled * _PIECES_PER_TASK)})
+    return {number: spark.createDataFrame(pa.Table.from_pylist(keys)) for number, keys in hot.items()}
 
 
 def _row_place(rows: DataFrame) -> Column:

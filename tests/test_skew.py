@@ -30,7 +30,7 @@ def largest_task_share(rows):
 def test_identical_rows_of_a_hot_key_are_spread_evenly(spark, hot_key):
     facts = spark.range(ROWS, numPartitions=32).selectExpr(f"if(id % 2 = 0, {hot_key}, id % 3000) AS customer")
     grades = lookup(spark, "customer", "grade")
-    plain, salted = facts.join(grades.rows, "customer", "left"), left_join_lookups(facts, grades, rows_per_split=500)
+    plain, salted = facts.join(grades.rows, "customer", "left"), left_join_lookups(facts, grades, min_hot_rows=500)
     assert_same_rows(salted, plain)
     assert largest_task_share(salted) < 0.3 < 0.4 < largest_task_share(plain)
 
@@ -38,7 +38,7 @@ def test_identical_rows_of_a_hot_key_are_spread_evenly(spark, hot_key):
 def test_a_hot_key_is_spread_even_if_one_file_holds_all_its_rows(spark, tmp_path):
     spark.range(ROWS, numPartitions=1).selectExpr("7L AS customer").write.parquet(str(tmp_path / "facts"))
     facts, grades = spark.read.parquet(str(tmp_path / "facts")).select("customer"), lookup(spark, "customer", "grade")
-    salted = left_join_lookups(facts, grades, rows_per_split=500)
+    salted = left_join_lookups(facts, grades, min_hot_rows=500)
     assert_same_rows(salted, facts.join(grades.rows, "customer", "left"))
     assert largest_task_share(salted) < 0.4
 
@@ -46,7 +46,7 @@ def test_a_hot_key_is_spread_even_if_one_file_holds_all_its_rows(spark, tmp_path
 def test_a_row_goes_to_the_same_task_even_if_a_retry_reads_its_partition_in_another_order(spark):
     facts = spark.range(ROWS, numPartitions=8).selectExpr("id", "if(id % 2 = 0, 7, id) AS customer")
     attempts = [
-        left_join_lookups(rows, lookup(spark, "customer", "grade"), rows_per_split=500)
+        left_join_lookups(rows, lookup(spark, "customer", "grade"), min_hot_rows=500)
         for rows in (facts, facts.sortWithinPartitions(F.desc("id")).checkpoint())
     ]
     assert_same_rows(*(rows.withColumn("task", F.spark_partition_id()) for rows in attempts))
@@ -58,9 +58,14 @@ def test_each_lookup_has_its_own_hot_keys(spark):
     )
     grades, checks = lookup(spark, "customer", "grade"), lookup(spark, "receipt", "request")
     plain = facts.join(grades.rows, "customer", "left").join(checks.rows, "receipt", "left")
-    assert_same_rows(left_join_lookups(facts, grades, checks, rows_per_split=500), plain)
+    assert_same_rows(left_join_lookups(facts, grades, checks, min_hot_rows=500), plain)
 
 
 def test_without_hot_keys_the_join_is_a_plain_one(spark):
     facts = spark.range(ROWS).selectExpr("id AS customer")
-    assert "salt" not in physical_plan(left_join_lookups(facts, lookup(spark, "customer", "grade"), rows_per_split=500))
+    assert "salt" not in physical_plan(left_join_lookups(facts, lookup(spark, "customer", "grade"), min_hot_rows=500))
+
+
+def test_keys_that_are_large_but_far_below_a_tasks_share_are_not_split(spark):
+    facts = spark.range(ROWS).selectExpr("id % 100 AS customer")
+    assert "salt" not in physical_plan(left_join_lookups(facts, lookup(spark, "customer", "grade"), min_hot_rows=20))
