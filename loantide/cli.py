@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loantide.errors import LoantideError
 from loantide.plans.catalog import JOBS
+from loantide.plans.live import LIVE_REPORTS, follow
 from loantide.plans.month_end import STAGES, run_month_end
 from loantide.session import build_session
 from loantide.settings import Settings
@@ -52,6 +53,15 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return JOBS[options.job](spark, options.input, settings)
 
 
+def _follow(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    report = follow(spark, options.report, options.input, replace(options.settings, output_dir=options.output))
+    if options.every:
+        report.start(processingTime=options.every).awaitTermination()
+    else:
+        report.catch_up()
+    return report.read()
+
+
 def _extract(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return extract_warehouse(spark, options.warehouse, options.into, options.first, options.last)
 
@@ -82,6 +92,12 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--as-of", type=_month, metavar="YYYY-MM", help="the last closed month")
     run.set_defaults(execute=_run)
 
+    live = commands.add_parser("follow", parents=[job], help="fold newly added input files into a live report")
+    live.add_argument("report", choices=LIVE_REPORTS, metavar="REPORT", help=f"one of: {', '.join(LIVE_REPORTS)}")
+    live.add_argument("--output", required=True, metavar="FOLDER", help="where the report and its progress are kept")
+    live.add_argument("--every", metavar="INTERVAL", help="keep watching, as in '1 hour'; by default catch up and stop")
+    live.set_defaults(execute=_follow)
+
     extract = commands.add_parser("extract", parents=[result], help="pull a range of months out of the database")
     extract.add_argument("--warehouse", required=True, type=_warehouse_file, metavar="FILE", help="connection as TOML")
     extract.add_argument("--into", required=True, metavar="FOLDER", help="the input folder to fill")

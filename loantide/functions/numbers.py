@@ -17,8 +17,9 @@ def parse_number(text: str) -> Column:
 
     A plain cast would also let ``NaN``, ``Infinity``, ``1.5d`` and hexadecimal notation through.
     """
-    value = F.col(text).try_cast("double")
-    return F.when(F.col(text).rlike(_DECIMAL_PATTERN) & (F.abs(value) < float("inf")), value)
+    # The pattern comes first because a cast that fails costs Spark an exception.
+    value = F.when(F.col(text).rlike(_DECIMAL_PATTERN), F.col(text)).try_cast("double")
+    return F.when(F.abs(value) < float("inf"), value)
 
 
 def count_where(condition: str) -> Column:

@@ -1,5 +1,6 @@
 """Credit-bureau reports: each customer's state per month, and how grades move over time."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +21,7 @@ def reports_between(records: DataFrame, first: date, last: date) -> DataFrame:
     return records.where((day >= first) & (day < shifted(last, 1))).withColumn("month", F.trunc(day, "MM"))
 
 
-def latest_bureau(reports: DataFrame) -> DataFrame:
+def latest_bureau(reports: DataFrame, columns: Sequence[str] = STATE_COLUMNS) -> DataFrame:
     """One state per customer and month, taken from the month's latest report date.
 
     If several reports share that date, each column takes its maximum among them, so the state may mix
@@ -28,7 +29,7 @@ def latest_bureau(reports: DataFrame) -> DataFrame:
     can be fed back in together with further reports.
     """
     types = dict(reports.dtypes)
-    values = [_greatest_on_latest_day(column, types[column]).alias(column) for column in STATE_COLUMNS]
+    values = [_greatest_on_latest_day(column, types[column]).alias(column) for column in columns]
     return reports.groupBy("customer_id", "month").agg(F.max("record_date").alias("record_date"), *values)
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from loantide.errors import FitError, MissingPredictorsError
 from loantide.functions.months import month_number, shifted
 from loantide.operators.features import LABEL
-from loantide.session import side_by_side
+from loantide.session import cached, side_by_side
 
 _ROWS_PER_TASK = 10_000
 
@@ -221,12 +221,9 @@ def _examples(rows: DataFrame, predictors: Sequence[str], keys: Sequence[str] =
         .drop(*predictors)
         .repartition(math.ceil(count / _ROWS_PER_TASK), *keys, "month")
         .sortWithinPartitions(*keys, "month")
-        .persist()
     )
-    try:
+    with cached(examples):
         yield examples, count
-    finally:
-        examples.unpersist()
 
 
 def _forest_options(settings: ForestSettings, rows: int, mtry: int | None = None) -> dict:

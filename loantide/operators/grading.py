@@ -8,10 +8,15 @@ than multiplying rows, the joins carry that number along as the weight ``matches
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loantide.operators.bureau import latest_bureau
 from loantide.operators.skew import Lookup, left_join_lookups
 
 NEW_LOAN_TASK = "01"
 
+# A borrower has multiple debts from this many open loans, and is in latent default from this many days of arrears.
+MULTI_DEBT_LOANS = 3
+LATENT_DEFAULT_DAYS = 30
+
 FLAGS = ("multi_debt", "latent_default", "subprime")
 
 
@@ -37,24 +42,33 @@ def join_application_grade(loans: DataFrame, grades: DataFrame, *lookups: Lookup
     return left_join_lookups(loans, Lookup(grades, ["receipt_no"]), *lookups).fillna({"matches": 1})
 
 
-def risk_flags(states: DataFrame, min_loans: int = 3, min_days: int = 30) -> DataFrame:
+def risk_flags(reports: DataFrame, min_loans: int = MULTI_DEBT_LOANS, min_days: int = LATENT_DEFAULT_DAYS) -> DataFrame:
     """Add the 0/1 flags for debts at many lenders, unresolved arrears elsewhere and debt at subprime lenders."""
     conditions = (f"open_loans >= {min_loans}", f"overdue_days >= {min_days}", "subprime_amt > 0")
-    return states.withColumns({flag: F.expr(f"if({condition}, 1, 0)") for flag, condition in zip(FLAGS, conditions)})
+    return reports.withColumns({flag: F.expr(f"if({condition}, 1, 0)") for flag, condition in zip(FLAGS, conditions)})
+
+
+def bureau_standings(flagged_reports: DataFrame) -> DataFrame:
+    """The grade and :func:`risk_flags` of each customer's bureau state in each month.
+
+    The greatest value of a day raises a flag exactly if any value does, so reports can be flagged before they are
+    reduced. That keeps their amounts out of the shuffle.
+    """
+    return latest_bureau(flagged_reports, ("grade", *FLAGS)).drop("record_date")
 
 
-def grade_loans(loans: DataFrame, states: DataFrame, grades: DataFrame, *lookups: Lookup) -> DataFrame:
+def grade_loans(loans: DataFrame, standings: DataFrame, grades: DataFrame, *lookups: Lookup) -> DataFrame:
     """Add ``bureau_grade``, ``application_grade``, the ``grade`` in force, the risk flags and ``matches``.
 
     Args:
         loans: Snapshot rows with their ``month``.
-        states: Bureau states, one per customer and month. A state never carries into another month.
+        standings: The result of :func:`bureau_standings`. A standing never carries into another month.
         grades: The result of :func:`application_grades`.
         lookups: Further tables to join in the same pass.
     """
-    bureau = Lookup(states.withColumnRenamed("grade", "bureau_grade"), ["customer_id", "month"])
-    joined = join_application_grade(loans, grades, bureau, *lookups)
-    return risk_flags(joined.withColumn("grade", F.coalesce("bureau_grade", "application_grade")))
+    bureau = Lookup(standings.withColumnRenamed("grade", "bureau_grade"), ["customer_id", "month"])
+    joined = join_application_grade(loans, grades, bureau, *lookups).fillna(0, FLAGS)
+    return joined.withColumn("grade", F.coalesce("bureau_grade", "application_grade"))
 
 
 def one_row_per_match(graded: DataFrame, block: int = 10_000) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,6 +56,11 @@ def closed_in(snapshots: DataFrame, months: Collection[date]) -> DataFrame:
     return snapshots.where(F.col("close_month").isin([key_of(month) for month in months]))
 
 
+def loaded_from(moment: datetime) -> Column:
+    """Whether a row was loaded at or after a moment, whatever the time zone of the session or the machine."""
+    return F.expr(f"loaded_at >= TIMESTAMP_NTZ '{moment.isoformat()}'")
+
+
 def membership(populations: Mapping[str, Population]) -> list[Column]:
     """A true-or-false column for each population, under its name."""
     return [population.contains().alias(name) for name, population in populations.items()]

@@ -3,18 +3,18 @@
 import logging
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loantide.functions.months import months_in, with_month
 from loantide.operators import buckets, sketches, totals, vintage
-from loantide.operators.populations import closed_in
+from loantide.operators.populations import closed_in, loaded_from
 from loantide.operators.snapshots import latest_versions
 from loantide.plans.run import Run
 from loantide.plans.totals import totals_of
 from loantide.settings import DEFAULTS, Settings
 from loantide.sources.inputs import read_input
-from loantide.sources.tables import Table
+from loantide.sources.tables import Partitions, Table
 
 log = logging.getLogger(__name__)
 
@@ -68,10 +68,10 @@ def vintage_cube_refresh(spark: SparkSession, input_dir: str, settings: Settings
     built from the others. ``refreshed`` marks the months that were rewritten.
     """
     run, since = Run(spark, input_dir, settings), settings.refresh_since
-    cube = Table(run.output / "vintage_cube_by_month", "month", summary=True)
+    cube = Table(run.output / "vintage_cube_by_month", "month", Partitions.SMALL)
     loans = vintage_loans(run)
     if not cube.exists():
-        cube.replace(vintage.vintage_cube(loans.where(~_loaded_from(since))))
+        cube.replace(vintage.vintage_cube(loans.where(~loaded_from(since))))
     months = refresh_cube(cube, loans, since)
     return cube.read().withColumn("refreshed", F.col("month").isin(months))
 
@@ -81,7 +81,7 @@ def refresh_cube(cube: Table, loans: DataFrame, since: datetime) -> list[date]:
 
     A month is computed afresh from all its rows, not added to, so repeating a refresh counts nothing twice.
     """
-    months = months_in(loans.where(_loaded_from(since)))
+    months = months_in(loans.where(loaded_from(since)))
     cube.replace_partitions(vintage.vintage_cube(closed_in(loans, months)))
     log.info("refreshed %d months of %s", len(months), cube.location.path)
     return months
@@ -139,7 +139,3 @@ def _roll_rates(run: Run, keys: tuple[str, ...]) -> DataFrame:
     else:
         counts = totals.bucket_counts_of(totals_of(run, "in_roll_rates"), keys)
     return buckets.roll_rates(counts, keys)
-
-
-def _loaded_from(moment: datetime) -> Column:
-    return F.expr(f"loaded_at >= TIMESTAMP_NTZ '{moment.isoformat()}'")

@@ -14,25 +14,25 @@ from loantide.plans.run import Run
 from loantide.plans.totals import totals_of
 from loantide.session import side_by_side
 from loantide.settings import DEFAULTS, Settings
-from loantide.sources.tables import Table
+from loantide.sources.tables import Partitions, Table
 
 _SEGMENT_INPUTS = ("loan_snapshot", "bureau_records", "applications", "credit_info", "segment_history")
 
 
-def bureau_states(run: Run) -> DataFrame:
-    """Each customer's bureau state in the months that are graded."""
-    reports = bureau.reports_between(run.read("bureau_records"), run.settings.bureau_from, run.settings.as_of)
-    return bureau.latest_bureau(reports)
+def bureau_standings(run: Run) -> DataFrame:
+    """Each customer's bureau grade and risk flags in the months that are graded."""
+    flagged = grading.risk_flags(_bureau_reports(run), run.settings.multi_debt_loans, run.settings.latent_default_days)
+    return grading.bureau_standings(flagged)
 
 
 def application_grades(run: Run) -> DataFrame:
     """The grades seen under each receipt when the loan was applied for."""
-    return grading.application_grades(run.read("applications"), run.read("credit_info"))
+    return grading.application_grades(run.read("applications"), run.read("credit_info"), run.settings.new_loan_task)
 
 
 def history_table(run: Run) -> Table:
     """The library's own copy of the segment history, which outlives the month. It is seeded from the input once."""
-    return Table(run.output / "segment_history", "month", summary=True)
+    return Table(run.output / "segment_history", "month", Partitions.SMALL)
 
 
 def merged_history(run: Run) -> DataFrame:
@@ -50,9 +50,9 @@ def merged_history(run: Run) -> DataFrame:
         return history.refresh_months(stored, fresh)
 
     def refreshed_segments() -> DataFrame:
-        months, states, grades = run.together(refreshed_months, bureau_states, application_grades)
+        months, standings, grades = run.together(refreshed_months, bureau_standings, application_grades)
         loans = run.settings.segment_population.select(closed_in(run.read("loan_snapshot"), months))
-        graded = grading.grade_loans(loans, states.where(F.col("month").isin(months)), grades)
+        graded = grading.grade_loans(loans, standings.where(F.col("month").isin(months)), grades)
         return segments.risk_segment_exposure(graded).withColumn("origin", F.lit("batch"))
 
     def seed() -> None:
@@ -66,12 +66,16 @@ def merged_history(run: Run) -> DataFrame:
 
 def saved_risk_shares(run: Run) -> DataFrame:
     """The risk shares over the merged history."""
-    return run.stage("risk_shares", lambda: segments.risk_shares(merged_history(run)), _SEGMENT_INPUTS)
+
+    def build() -> DataFrame:
+        return segments.risk_shares(merged_history(run), low_grades=run.settings.low_grades)
+
+    return run.stage("risk_shares", build, _SEGMENT_INPUTS)
 
 
 def latest_bureau(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Reduce credit-bureau reports to one state per customer and month, from the month's latest report date."""
-    return bureau_states(Run(spark, input_dir, settings))
+    return bureau.latest_bureau(_bureau_reports(Run(spark, input_dir, settings)))
 
 
 def loan_risk_profile(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -114,7 +118,7 @@ def risk_shares(spark: SparkSession, input_dir: str, settings: Settings = DEFAUL
 def portfolio_risk_shares(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Compare portfolios by their risk shares. The history has no portfolios, so only fresh months appear."""
     graded = _graded_loans(Run(spark, input_dir, settings))
-    return segments.risk_shares(segments.risk_segment_exposure(graded, PORTFOLIO), PORTFOLIO)
+    return segments.risk_shares(segments.risk_segment_exposure(graded, PORTFOLIO), PORTFOLIO, settings.low_grades)
 
 
 def grade_source_coverage(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -130,7 +134,7 @@ def segment_delinquency(
     run = Run(spark, input_dir, replace(settings, as_of=shifted(settings.as_of, -months)))
     later = with_month(run.read("loan_snapshot"), "close_month", shifted(settings.bureau_from, months), settings.as_of)
     current = _segment_loans(run).where("ppd = 0")
-    lookups = run.together(bureau_states, application_grades)
+    lookups = run.together(bureau_standings, application_grades)
     return segments.segment_bad_rates(grading.grade_loans(current, *lookups, segments.bad_outcomes(later, months)))
 
 
@@ -147,12 +151,16 @@ def application_grade_vintages(spark: SparkSession, input_dir: str, settings: Se
     return vintage.grade_vintage_curves(grading.join_application_grade(vintage_loans(run), application_grades(run)))
 
 
+def _bureau_reports(run: Run) -> DataFrame:
+    return bureau.reports_between(run.read("bureau_records"), run.settings.bureau_from, run.settings.as_of)
+
+
 def _segment_loans(run: Run) -> DataFrame:
     return run.settings.segment_population.select(run.read("loan_snapshot"))
 
 
 def _graded_loans(run: Run) -> DataFrame:
-    return grading.grade_loans(*run.together(_segment_loans, bureau_states, application_grades))
+    return grading.grade_loans(*run.together(_segment_loans, bureau_standings, application_grades))
 
 
 def _delivered_history(run: Run) -> DataFrame:

@@ -21,7 +21,7 @@ from loantide.plans.predictors import predictors_in, saved_candidates, saved_mat
 from loantide.plans.run import Run
 from loantide.settings import DEFAULTS, Settings
 from loantide.sources.models import SavedModel
-from loantide.sources.tables import Table
+from loantide.sources.tables import Partitions, Table
 
 log = logging.getLogger(__name__)
 
@@ -55,7 +55,7 @@ def current_forecaster(run: Run) -> SavedModel:
 
 def forecast_archive(run: Run) -> Table:
     """All forecasts ever issued, one partition per run month."""
-    return Table(run.output / "forecasts", "as_of")
+    return Table(run.output / "forecasts", "as_of", Partitions.FEW)
 
 
 def issue_forecast(run: Run) -> DataFrame:
@@ -193,7 +193,7 @@ def pooled_portfolio_forecast(spark: SparkSession, input_dir: str, settings: Set
 
     forecasts = alerts.alert_levels(forest.score_forecast(model, matrix), "pred", settings.alert_thresholds)
     columns = [*PORTFOLIO, "month", "split", LABEL, "pred", "level"]
-    archive = Table(run.output / "portfolio_forecasts", "as_of")
+    archive = Table(run.output / "portfolio_forecasts", "as_of", Partitions.FEW)
     archive.replace_partitions(forecasts.select(*columns, F.lit(settings.as_of).alias("as_of")))
     return archive.read().where(F.col("as_of") == settings.as_of).select(columns)
 

@@ -47,20 +47,20 @@ def population_reconcile(spark: SparkSession, input_dir: str, settings: Settings
 
 def indicator_csv_ingest(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Decode the raw indicator downloads and save their records as text; broken lines go to a quarantine."""
-    records, _ = _ingest_indicator_files(Run(spark, input_dir, settings))
-    return records
+    accepted = _saved_indicator_lines(Run(spark, input_dir, settings)).where("outcome = 'accepted'")
+    return accepted.select("file_name", *indicator_csv.RECORD_SCHEMA.names)
 
 
 def indicator_rejected_lines(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the download lines that were quarantined, with their file and the reason, so they can be asked for again."""
-    _, rejected = _ingest_indicator_files(Run(spark, input_dir, settings))
-    return rejected
+    quarantined = _saved_indicator_lines(Run(spark, input_dir, settings)).where("outcome = 'quarantined'")
+    return quarantined.select("file_name", "line", "problem")
 
 
-def _ingest_indicator_files(run: Run) -> list[DataFrame]:
-    lines = indicator_csv.read_indicator_lines(run.spark, run.files("indicator_files"))
-    return side_by_side(
-        run.spark,
-        lambda: run.stage("indicator_records", lambda: indicator_csv.accepted_records(lines)),
-        lambda: run.stage("indicator_quarantine", lambda: indicator_csv.rejected_lines(lines)),
-    )
+def _saved_indicator_lines(run: Run) -> DataFrame:
+    """The accepted records and the quarantine, written in one pass as the two folders of a table."""
+
+    def ingest() -> DataFrame:
+        return indicator_csv.sort_out_lines(indicator_csv.read_indicator_lines(run.spark, run.files("indicator_files")))
+
+    return run.stage("indicator_lines", ingest, ["indicator_files"], partition_by="outcome")

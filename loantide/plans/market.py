@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from loantide.operators import indicators, series, trends
 from loantide.plans.run import Run
 from loantide.settings import DEFAULTS, Settings
-from loantide.sources.housing import read_positional_series
+from loantide.sources.housing import date_by_position, read_positional_series
 from loantide.sources.inputs import read_input
 
 _AREA = ("series_name",)
+_HOUSING_FILES = ("housing_files",)
 
 
 def saved_housing_index(run: Run) -> DataFrame:
@@ -22,7 +23,21 @@ def saved_housing_index(run: Run) -> DataFrame:
         dated = read_positional_series(run.spark, folder, "housing_index", run.settings.housing_first_line)
         return dated.where(F.col("month") >= run.settings.housing_from)
 
-    return run.stage("housing_index_load", load, ["housing_files"])
+    return run.stage("housing_index_load", load, _HOUSING_FILES)
+
+
+def saved_housing_series(run: Run) -> DataFrame:
+    """The index of the forecaster's area. Unless all areas are saved already, only its own file is parsed."""
+    is_wanted = F.col("series_name") == run.settings.housing_series
+    if run.has_stage("housing_index_load", _HOUSING_FILES):
+        return saved_housing_index(run).where(is_wanted)
+
+    def load() -> DataFrame:
+        file = run.read("housing_files").where(is_wanted)
+        dated = date_by_position(file, "housing_index", run.settings.housing_first_line)
+        return dated.where(F.col("month") >= run.settings.housing_from)
+
+    return run.stage("housing_series", load, _HOUSING_FILES)
 
 
 def saved_macro_table(run: Run) -> DataFrame:

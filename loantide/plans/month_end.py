@@ -24,7 +24,7 @@ INPUTS = (
 )
 
 # No stage needs one that is listed after it.
-STAGES = {
+_SOURCE_STAGES = {
     "vintage_cube": book.saved_cube,
     "apc_effects": effects.saved_effects,
     "delinquency_rates": book.saved_delinquency_rates,
@@ -32,9 +32,8 @@ STAGES = {
     "roll_rates": book.saved_roll_rates,
     "housing_index_load": market.saved_housing_index,
     "macro_indicator_table": market.saved_macro_table,
-    "feature_matrix": predictors.long_matrix,
-    "monthly_forecast": forecast.issue_forecast,
 }
+STAGES = _SOURCE_STAGES | {"feature_matrix": predictors.long_matrix, "monthly_forecast": forecast.issue_forecast}
 
 
 def run_month_end(
@@ -56,7 +55,8 @@ def run_month_end(
     if stop_after is not None:
         names = names[: names.index(stop_after) + 1]
     side_by_side(spark, *(partial(run.read, table) for table in INPUTS))
-    results = run.together(*(STAGES[name] for name in names))
+    results = run.together(*(STAGES[name] for name in names if name in _SOURCE_STAGES))
+    results += [STAGES[name](run) for name in names if name not in _SOURCE_STAGES]
     lines = [
         _describe(position, name, run.reused[name], result)
         for position, (name, result) in enumerate(zip(names, results), start=1)

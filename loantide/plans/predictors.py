@@ -11,7 +11,7 @@ from loantide.operators.features import LABEL
 from loantide.plans.book import PORTFOLIO, saved_delinquency_rates, saved_portfolio_roll_rates, saved_roll_rates
 from loantide.plans.borrowers import saved_risk_shares
 from loantide.plans.effects import period_trends, portfolio_effects, saved_effects, smoothed_period_effect
-from loantide.plans.market import filled_indicators, saved_housing_index, saved_macro_table
+from loantide.plans.market import filled_indicators, saved_housing_series, saved_macro_table
 from loantide.plans.run import Run
 from loantide.settings import DEFAULTS, Settings
 
@@ -25,7 +25,7 @@ def panel(run: Run) -> DataFrame:
     """The six source series, built side by side, on a calendar from the first macro month to the last to forecast."""
     macro, housing, effects, shares, roll_rates, delinquency = run.together(
         saved_macro_table,
-        saved_housing_index,
+        saved_housing_series,
         saved_effects,
         saved_risk_shares,
         saved_roll_rates,
@@ -33,7 +33,7 @@ def panel(run: Run) -> DataFrame:
     )
     sources = {
         "macro indicators": macro,
-        "housing index": housing.where(F.col("series_name") == run.settings.housing_series).drop("series_name"),
+        "housing index": housing.select("month", "housing_index"),
         "period effect": period_effect(effects).select("month", "prr"),
         "risk shares": shares.select("month", *_SHARES),
         "roll rates": roll_rates.select("month", *_ROLL_RATES),

@@ -1,102 +1,86 @@
-"""Jobs that build a live report from history, by replaying an input table as a series of deliveries.
+"""Jobs that build a live report from the input as it stands, taking rows in the order in which they were loaded.
 
-After each delivery the stream is started from its saved progress, takes in what has arrived and stops, just as
-it does on a schedule. The inbox, the table and the progress stay behind, so real deliveries can follow.
+What was loaded before ``settings.refresh_since`` is the backlog, and is streamed from where it lies. Later rows
+follow as deliveries to an inbox: those loaded before the as-of month, then the rest. Each time the stream is started
+from its saved progress, takes in what has arrived and stops, just as it does on a schedule.
 """
 
 import uuid
-from collections.abc import Callable
-from functools import partial
+from datetime import datetime, time
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loantide.plans.borrowers import application_grades, bureau_states
+from loantide.operators.populations import loaded_from
+from loantide.plans.live import LIVE_REPORTS
 from loantide.plans.run import Run
 from loantide.session import side_by_side
 from loantide.settings import DEFAULTS, Settings
 from loantide.sources.filesystem import Location
-from loantide.sources.indicator_csv import read_indicator_lines
+from loantide.sources.indicator_csv import stream_indicator_lines
+from loantide.sources.inputs import stream_input
 from loantide.sources.raw_files import unpack_files
-from loantide.streaming import reports
-from loantide.streaming.sinks import LiveReport
-
-DELIVERIES = 3
+from loantide.streaming.reports import live_indicator_values, read_arrivals
 
 
 def stream_vintage_cube(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep the vintage cube current as snapshot rows arrive, however late."""
-    run = Run(spark, input_dir, settings)
-    return _replay_table(run, "loan_snapshot", lambda rows, at: reports.live_vintage_cube(rows, at, settings))
+    return _replay(Run(spark, input_dir, settings), "vintage_cube")
 
 
 def stream_roll_rates(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep every portfolio's roll rates current, correcting later months when a late row changes their base."""
-    run = Run(spark, input_dir, settings)
-    return _replay_table(run, "loan_snapshot", lambda rows, at: reports.live_roll_rates(rows, at, settings))
+    return _replay(Run(spark, input_dir, settings), "roll_rates")
 
 
 def stream_snapshot_upsert(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep a clean table with one row per loan and month while repeats, corrections and late rows arrive."""
-    return _replay_table(Run(spark, input_dir, settings), "loan_snapshot", reports.live_clean_snapshots)
+    return _replay(Run(spark, input_dir, settings), "clean_snapshots")
 
 
 def stream_latest_bureau(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep each customer's monthly bureau state current from reports that arrive out of order."""
-    run = Run(spark, input_dir, settings)
-    return _replay_table(run, "bureau_records", lambda rows, at: reports.live_bureau_states(rows, at, settings))
+    return _replay(Run(spark, input_dir, settings), "bureau_states")
 
 
 def stream_segment_exposure(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Grade and flag loans as they arrive, and keep the exposure per risk segment current."""
-    run = Run(spark, input_dir, settings)
-    states, grades = run.together(
-        lambda run: run.stage("bureau_states", lambda: bureau_states(run), partition_by="month"),
-        lambda run: run.stage("application_grades", lambda: application_grades(run)),
-    )
-    return _replay_table(
-        run, "loan_snapshot", lambda rows, at: reports.live_segment_exposure(rows, at, states, grades, settings)
-    )
+    return _replay(Run(spark, input_dir, settings), "segment_exposure")
+
 
+def stream_indicator_files(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, deliveries: int = 3
+) -> DataFrame:
+    """Watch a folder for indicator downloads and fold each new file into a table of monthly values.
 
-def stream_indicator_files(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Watch a folder for indicator downloads and fold each new file into a table of monthly values."""
+    Downloads carry no time of loading, so their names deal them out over the ``deliveries``.
+    """
     run = Run(spark, input_dir, settings)
     inbox, location = _new_stream_folders(run)
-    files, turn = run.read("indicator_files"), F.pmod(F.hash("file_name"), F.lit(DELIVERIES))
-    report = reports.live_indicator_values(read_indicator_lines(spark, inbox.path, streaming=True), location)
-    for number in range(DELIVERIES):
+    files, turn = run.read("indicator_files"), F.pmod(F.hash("file_name"), F.lit(deliveries))
+    report = live_indicator_values(stream_indicator_lines(spark, inbox.path), location)
+    for number in range(deliveries):
         unpack_files(files.where(turn == number), "file_name", inbox)
         report.catch_up()
     return report.read()
 
 
-def _replay_table(run: Run, table: str, follow: Callable[[DataFrame, Location], LiveReport]) -> DataFrame:
+def _replay(run: Run, name: str) -> DataFrame:
+    table, set_up = LIVE_REPORTS[name]
     inbox, location = _new_stream_folders(run)
-    rows, waiting = run.read(table), inbox.sibling(".waiting")
-    turn = _delivery_number(rows)
-
-    def prepare(number: int) -> Location:
-        delivery = waiting / str(number)
-        rows.where(turn == number).write.parquet(delivery.path)
-        return delivery
-
-    deliveries = side_by_side(run.spark, *(partial(prepare, number) for number in range(DELIVERIES)))
-    report = follow(reports.read_arrivals(run.spark, inbox.path, table), location)
-    for number, delivery in enumerate(deliveries):
-        delivery.move_to(inbox / str(number))
+    waiting, is_recent = inbox.sibling(".waiting"), loaded_from(run.settings.refresh_since)
+    delivery = loaded_from(datetime.combine(run.settings.as_of, time())).cast("int")
+    recent = run.read(table).where(is_recent).withColumn("delivery", delivery)
+    backlog = stream_input(run.spark, run.input_dir, table).where(~is_recent.eqNullSafe(True))
+
+    report = set_up(run, backlog.unionByName(read_arrivals(run.spark, inbox.path, table)), location)
+    side_by_side(run.spark, report.catch_up, lambda: recent.write.partitionBy("delivery").parquet(waiting.path))
+    for number, files in sorted(waiting.partitions("delivery").items()):
+        files.move_to(inbox / number)
         report.catch_up()
     return report.read()
 
 
-def _delivery_number(rows: DataFrame) -> Column:
-    """Cuts rows into deliveries of about equal size by when they were loaded, so that late rows do come late."""
-    day = F.unix_date(F.to_date("loaded_at"))
-    shares = [number / DELIVERIES for number in range(1, DELIVERIES)]
-    last_days = rows.select(F.percentile_approx(day, shares, 100)).first()[0] or []
-    return sum((F.when(day > last_day, 1).otherwise(0) for last_day in last_days), F.lit(0))
-
-
 def _new_stream_folders(run: Run) -> tuple[Location, Location]:
     """An empty inbox and a place for the table. Replaying into an old stream would deliver every row twice."""
     folder = run.output / "streams" / uuid.uuid4().hex

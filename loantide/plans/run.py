@@ -16,7 +16,7 @@ from loantide.sources.filesystem import Location, new_shared_folder
 from loantide.sources.inputs import input_location, raw_folder, read_input
 from loantide.sources.raw_files import SUFFIXES, unpack_files
 from loantide.sources.schemas import SCHEMAS
-from loantide.sources.tables import Table
+from loantide.sources.tables import Partitions, Table
 
 log = logging.getLogger(__name__)
 
@@ -94,10 +94,11 @@ class Run:
         Args:
             reads: The input tables that the result derives from, directly or not. By default all of them.
             depends_on: Anything else that it goes stale with.
+            partition_by: A column with a handful of values, each of which gets a folder of its own.
         """
 
         def load_or_build() -> DataFrame:
-            table, stamp = Table(self.month_folder / name, partition_by), self.stamp(reads, depends_on)
+            table, stamp = Table(self.month_folder / name, partition_by, Partitions.FEW), self.stamp(reads, depends_on)
             self.reused[name] = table.stamp() == stamp
             if not self.reused[name]:
                 table.replace(build(), stamp)
@@ -106,6 +107,10 @@ class Run:
 
         return self._once(name, load_or_build)
 
+    def has_stage(self, name: str, reads: Collection[str] = SCHEMAS) -> bool:
+        """Whether :meth:`stage` would find the result saved."""
+        return Table(self.month_folder / name).stamp() == self.stamp(reads)
+
     def files(self, table: str) -> str:
         """A folder that holds the raw files of an input table, which is unpacked unless it came as one."""
         folder = raw_folder(self.spark, self.input_dir, table)

@@ -17,7 +17,7 @@ from loantide.operators.populations import Population
 from loantide.operators.totals import book_totals
 from loantide.plans.run import Run, digest
 from loantide.sources.inputs import input_location
-from loantide.sources.tables import Table
+from loantide.sources.tables import Partitions, Table
 
 log = logging.getLogger(__name__)
 
@@ -36,7 +36,7 @@ def _saved_totals(run: Run) -> DataFrame:
     def build() -> DataFrame:
         if closes := input_location(run.spark, run.input_dir, "loan_snapshot").partitions("close_month"):
             versions = {key: digest(key, folder.version(), populations) for key, folder in closes.items()}
-            return _carried_totals(run, Table(run.output / name, "month", summary=True), populations, versions)
+            return _carried_totals(run, Table(run.output / name, "month", Partitions.SMALL), populations, versions)
         return book_totals(run.read("loan_snapshot"), populations, run.totals_by)
 
     return run.stage(name, build, ["loan_snapshot"])

@@ -8,7 +8,9 @@ from typing import Any
 from loantide.functions.months import shifted
 from loantide.operators.alerts import ALERT_THRESHOLDS
 from loantide.operators.forest import ForestSettings
+from loantide.operators.grading import LATENT_DEFAULT_DAYS, MULTI_DEBT_LOANS, NEW_LOAN_TASK
 from loantide.operators.populations import Population
+from loantide.operators.segments import LOW_GRADES
 
 # Download codes of expected inflation, card-loan delinquency and the leading index, and their column names.
 MACRO_SERIES = {"FMB": "inflation_exp", "MO3AC": "card_dq", "I16E": "leading_index"}
@@ -26,7 +28,10 @@ class Settings:
         unsecured_classes: The products in roll rates and risk segments.
         first_cohort: Loans made earlier are left out of the cube and the roll rates.
         cube_from, roll_rates_from, bureau_from: The first closing month of each of those reports.
-        refresh_since: A refresh of the cube takes rows that were loaded from this moment onward as new.
+        refresh_since: A refresh of the cube or a replay takes rows that were loaded from this moment onward as new.
+        new_loan_task: The type of the application task whose credit check gives a loan its first grade.
+        multi_debt_loans, latent_default_days: The open loans and the days of arrears that raise those two flags.
+        low_grades: The grades that count towards the low-grade share.
         macro_series: Column names of the forecaster's macro series, by download code.
         housing_series: The area whose housing index the forecaster uses.
         housing_first_line: The month of the first line of a housing file.
@@ -48,6 +53,11 @@ class Settings:
     bureau_from: date = date(2017, 3, 1)
     refresh_since: datetime = datetime(2019, 7, 1)
 
+    new_loan_task: str = NEW_LOAN_TASK
+    multi_debt_loans: int = MULTI_DEBT_LOANS
+    latent_default_days: int = LATENT_DEFAULT_DAYS
+    low_grades: tuple[int, ...] = LOW_GRADES
+
     macro_series: Mapping[str, str] = field(default_factory=MACRO_SERIES.copy)
     housing_series: str = "national"
     housing_first_line: date = date(1986, 1, 1)

@@ -11,6 +11,10 @@ from pyspark.sql import SparkSession
 
 from loantide.errors import LoantideError
 
+# Options for streams over a folder. A backlog is taken in batches, so that a stop loses little work. Left to
+# itself, Spark would silently skip a file that was written over a week before the newest one that it has seen.
+WATCH_OPTIONS = {"maxBytesPerTrigger": str(2**40), "maxFileAge": "36500d"}
+
 
 class Location:
     """A file or folder, reached through Hadoop's file system layer as Spark's own readers do."""
@@ -29,6 +33,13 @@ class Location:
     def exists(self) -> bool:
         return self._filesystem.exists(self._hadoop_path)
 
+    def is_file(self) -> bool:
+        return self._filesystem.getFileStatus(self._hadoop_path).isFile()
+
+    def size(self) -> int:
+        """The bytes in all files here."""
+        return self._filesystem.getContentSummary(self._hadoop_path).getLength()
+
     def uri(self) -> str:
         """The path with its scheme and authority spelled out."""
         return self._filesystem.makeQualified(self._hadoop_path).toUri().toString()
@@ -86,7 +97,7 @@ class Location:
 
     def first_data_file(self) -> "Location | None":
         """One file that Spark would read here, found without listing the whole tree."""
-        if self._filesystem.getFileStatus(self._hadoop_path).isFile():
+        if self.is_file():
             return self
         return next((found for name in self._entries() if (found := (self / name).first_data_file())), None)
 

@@ -6,21 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loantide.functions.numbers import parse_number
-from loantide.sources.raw_files import SUFFIXES, source_file_name
+from loantide.sources.raw_files import SUFFIXES, pack_small_files, source_file_name
 
 
 def read_positional_series(spark: SparkSession, folder: str, value_name: str, first_month: date) -> DataFrame:
     """Read a folder of undated monthly series as ``(series_name, month, <value_name>)``.
 
-    The first line of each file belongs to ``first_month`` and each further line to the next month. Empty
-    and unreadable lines become nulls and keep their place, so they never shift the months after them.
     Files are read whole, since a line's position is its date; each holds only one line per month.
     """
     name = source_file_name(SUFFIXES["housing_files"])
-    files = spark.read.text(folder, wholetext=True).select(name.alias("series_name"), "value")
-    lines = F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")
+    files = spark.read.text(folder, wholetext=True).select(name.alias("series_name"), F.col("value").alias("content"))
+    return date_by_position(pack_small_files(files, folder), value_name, first_month)
+
+
+def date_by_position(files: DataFrame, value_name: str, first_month: date) -> DataFrame:
+    """Turn ``(series_name, content)`` into one row per line, the first belonging to ``first_month``.
+
+    Empty and unreadable lines become nulls and keep their place, so they never shift the months after them.
+    """
+    lines = F.split(F.regexp_replace("content", r"\r?\n\z", ""), r"\r?\n")
     return (
-        files.where("value <> ''")
+        files.where("content <> ''")
         .select("series_name", F.posexplode(lines).alias("position", "line"))
         .select(
             "series_name",

@@ -5,10 +5,12 @@ told to hand over whole lines. Left to itself it would repair a broken line with
 line is recognised and set aside.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from loantide.sources.raw_files import source_file_name
+from loantide.sources.filesystem import WATCH_OPTIONS
+from loantide.sources.raw_files import pack_small_files, source_file_name
 from loantide.sources.schemas import SCHEMAS
 
 RECORD_SCHEMA = SCHEMAS["macro_indicators"]
@@ -19,6 +21,10 @@ WINDOWS_KOREAN = "MS949"
 # Separator, quote and escape are Unicode non-characters, which no text contains, so each line is one field.
 _WHOLE_LINES = {"header": True, "lineSep": "\n", "sep": "\ufdd0", "quote": "\ufdd1", "escape": "\ufdd2"}
 
+# By default the parser sets megabytes aside for each file, which takes longer than reading a typical download.
+# Neither setting limits the length of a line.
+_SMALL_BUFFERS = {"inputBufferSize": 8192, "maxColumns": 64}
+
 _FIELD_PATTERN = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _RECORD_PATTERN = rf"\A{_FIELD_PATTERN}(?:,{_FIELD_PATTERN}){{{len(RECORD_SCHEMA) - 1}}}\z"
 
@@ -26,17 +32,47 @@ _RECORD_PATTERN = rf"\A{_FIELD_PATTERN}(?:,{_FIELD_PATTERN}){{{len(RECORD_SCHEMA
 _UNDECODED_PATTERN = r"[\ufffd\ue000-\uf8ff]"
 
 
-def read_indicator_lines(
-    spark: SparkSession, folder: str, encoding: str = WINDOWS_KOREAN, streaming: bool = False
-) -> DataFrame:
+def read_indicator_lines(spark: SparkSession, folder: str, encoding: str = WINDOWS_KOREAN) -> DataFrame:
     """Read a folder of downloads as ``(file_name, line, problem)``, where ``problem`` is null for a sound line.
 
     Switches on ``spark.sql.legacy.javaCharsets`` for the session, without which Spark knows no Korean
     encoding.
     """
+    return pack_small_files(_checked_lines(spark, spark.read, folder, encoding), folder)
+
+
+def stream_indicator_lines(spark: SparkSession, folder: str, encoding: str = WINDOWS_KOREAN) -> DataFrame:
+    """As :func:`read_indicator_lines`, but a stream that takes in each download as it appears."""
+    return _checked_lines(spark, spark.readStream.options(**WATCH_OPTIONS), folder, encoding)
+
+
+def accepted_records(lines: DataFrame) -> DataFrame:
+    """The sound lines as ``file_name`` and seven text fields, unquoted and untrimmed; an empty field is null."""
+    return lines.where("problem IS NULL").select("file_name", _record().alias("record")).select("file_name", "record.*")
+
+
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """The lines that don't decode or don't hold exactly seven well-formed fields."""
+    return lines.where("problem IS NOT NULL")
+
+
+def sort_out_lines(lines: DataFrame) -> DataFrame:
+    """:func:`accepted_records` and :func:`rejected_lines` in one pass, told apart by ``outcome``."""
+    sound = F.isnull("problem")
+    return lines.withColumn("record", F.when(sound, _record())).select(
+        F.when(sound, "accepted").otherwise("quarantined").alias("outcome"),
+        "file_name",
+        "record.*",
+        F.when(~sound, F.col("line")).alias("line"),
+        "problem",
+    )
+
+
+def _checked_lines(
+    spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str, encoding: str
+) -> DataFrame:
     spark.conf.set("spark.sql.legacy.javaCharsets", "true")
-    reader = spark.readStream if streaming else spark.read
-    lines = reader.schema("line string").options(encoding=encoding, **_WHOLE_LINES).csv(folder)
+    lines = reader.schema("line string").options(encoding=encoding, **_WHOLE_LINES, **_SMALL_BUFFERS).csv(folder)
     line = F.col("line")
     problem = F.when(line.rlike(_UNDECODED_PATTERN), "undecodable").when(~line.rlike(_RECORD_PATTERN), "malformed")
     return (
@@ -46,12 +82,5 @@ def read_indicator_lines(
     )
 
 
-def accepted_records(lines: DataFrame) -> DataFrame:
-    """The sound lines as ``file_name`` and seven text fields, unquoted and untrimmed; an empty field is null."""
-    record = F.from_csv("line", RECORD_SCHEMA.simpleString(), {"escape": '"'})
-    return lines.where("problem IS NULL").select("file_name", record.alias("record")).select("file_name", "record.*")
-
-
-def rejected_lines(lines: DataFrame) -> DataFrame:
-    """The lines that don't decode or don't hold exactly seven well-formed fields."""
-    return lines.where("problem IS NOT NULL")
+def _record() -> Column:
+    return F.from_csv("line", RECORD_SCHEMA.simpleString(), {"escape": '"'})

@@ -4,9 +4,10 @@ A table of raw files may instead be a plain folder of those files, named ``<tabl
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from loantide.errors import SchemaError
-from loantide.sources.filesystem import Location
+from loantide.sources.filesystem import WATCH_OPTIONS, Location
 from loantide.sources.raw_files import SUFFIXES, source_file_name
 from loantide.sources.schemas import SCHEMAS, check_schema, conform
 
@@ -27,16 +28,33 @@ def read_input(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
 
     Column names may be in any letter case, and the table may be partitioned by any of its columns.
     """
-    schema = SCHEMAS[table]
     if raw := raw_folder(spark, input_dir, table):
         files = spark.read.format("binaryFile").load(raw.path)
-        return conform(files.withColumn(schema.names[0], source_file_name(SUFFIXES[table])), table)
+        return conform(files.withColumn(SCHEMAS[table].names[0], source_file_name(SUFFIXES[table])), table)
     location = input_location(spark, input_dir, table)
+    schema = _checked_schema(location, table)
+    return _as_declared(spark.read.schema(schema).parquet(location.path), schema)
+
+
+def stream_input(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
+    """A Parquet input table as a stream: the files that it has, and then each that is added to it."""
+    location = input_location(spark, input_dir, table)
+    schema = _checked_schema(location, table)
+    # Spark streams a lone file only if it is named by a pattern.
+    path = location.path.removesuffix(".parquet") + "[.]parquet" if location.is_file() else location.path
+    return _as_declared(spark.readStream.schema(schema).options(**WATCH_OPTIONS).parquet(path), schema)
+
+
+def _checked_schema(location: Location, table: str) -> StructType:
     if not location.exists():
         raise SchemaError(f"{table} was not found at {location.path}")
-    if data_file := location.first_data_file():
-        folders = data_file.path.removeprefix(location.path).split("/")[1:-1]
-        stored = spark.read.parquet(data_file.path).schema
-        schema = check_schema(table, stored, [folder.partition("=")[0] for folder in folders])
-    rows = spark.read.schema(schema).parquet(location.path)
+    data_file = location.first_data_file()
+    if data_file is None:
+        return SCHEMAS[table]
+    folders = data_file.path.removeprefix(location.path).split("/")[1:-1]
+    stored = location.spark.read.parquet(data_file.path).schema
+    return check_schema(table, stored, [folder.partition("=")[0] for folder in folders])
+
+
+def _as_declared(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.selectExpr(*(f"`{name}` AS {name.lower()}" for name in schema.names))

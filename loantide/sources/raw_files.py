@@ -4,6 +4,7 @@ File names are percent-encoded on the way out and decoded on the way in, so any
 system and none is mistaken for a hidden file.
 """
 
+import math
 import re
 import uuid
 from collections.abc import Iterator
@@ -22,6 +23,8 @@ SUFFIXES = {"indicator_files": "", "housing_files": ".txt"}
 # Stands for the empty name. No other name encodes to a lone percent sign.
 _UNNAMED = "%"
 
+_BYTES_PER_TASK = 2**28
+
 
 def unpack_files(files: DataFrame, name: str, folder: Location, suffix: str = "") -> None:
     """Write each row's ``content``, bytes unchanged, to a file in ``folder`` called after the ``name`` column.
@@ -43,10 +46,22 @@ def unpack_files(files: DataFrame, name: str, folder: Location, suffix: str = ""
                 filesystem.move(unfinished, f"{root}/{encoded or _UNNAMED}{suffix}")
             yield batch.select([0])
 
-    contents = files.select(name, F.col("content").cast("binary"))
+    # The time goes into creating files, so even a table that is small in bytes is spread over all cores.
+    tasks = files.sparkSession.sparkContext.defaultParallelism
+    contents = files.select(name, F.col("content").cast("binary")).repartition(tasks, F.xxhash64(name))
     contents.mapInArrow(write_files, f"{name} string").write.format("noop").mode("append").save()
 
 
+def pack_small_files(rows: DataFrame, folder: str) -> DataFrame:
+    """Size the tasks that read ``folder`` by its bytes, without a shuffle.
+
+    Spark gives a task at most 32 files however small they are, and each task would write a tiny file of its own.
+    """
+    spark = rows.sparkSession
+    tasks = math.ceil(Location(spark, folder).size() / _BYTES_PER_TASK)
+    return rows.coalesce(max(tasks, spark.sparkContext.defaultParallelism))
+
+
 def source_file_name(suffix: str = "") -> Column:
     """The decoded name, less ``suffix``, of the file that a row was read from."""
     # Spark reports the name as part of a URI, which encodes it a second time.

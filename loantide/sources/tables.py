@@ -7,7 +7,10 @@ the library did not create is never overwritten.
 """
 
 import uuid
+from collections.abc import Collection
 from dataclasses import dataclass
+from datetime import date
+from enum import Enum, auto
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -16,7 +19,21 @@ from loantide.errors import LoantideError
 from loantide.sources.filesystem import Location
 
 # One task would spend seconds just opening files; many would crowd out the jobs that run beside the write.
-_SUMMARY_WRITERS = 4
+_SMALL_PARTITION_WRITERS = 4
+
+
+class Partitions(Enum):
+    """What the partitions of a table are like, which decides how its rows are dealt out to the writing tasks.
+
+    Attributes:
+        LARGE: Many, and they grow with the book. Spark sizes the tasks by the data, splitting large partitions.
+        SMALL: Many, but none grows with the book. A few tasks share them.
+        FEW: So few that every task can write its own files to each, without a shuffle.
+    """
+
+    LARGE = auto()
+    SMALL = auto()
+    FEW = auto()
 
 
 @dataclass(frozen=True)
@@ -26,13 +43,12 @@ class Table:
     Attributes:
         location: The folder.
         partition_by: The column that the folder is laid out by, if any.
-        summary: Set if no partition grows with the book. A few tasks then share the partitions between
-            them. Otherwise Spark sizes the tasks by the data, splitting large partitions.
+        partitions: What those partitions are like.
     """
 
     location: Location
     partition_by: str | None = None
-    summary: bool = False
+    partitions: Partitions = Partitions.LARGE
 
     def stamp(self) -> str | None:
         """The stamp of the last finished write; ``None`` if there is none."""
@@ -43,13 +59,17 @@ class Table:
 
     def read(self) -> DataFrame:
         """The stored rows, with the columns in the order in which they were written."""
-        marker = self._marker.read_json()
-        if not marker:
-            raise LoantideError(f"{self.location.path} holds no finished table")
-        schema = StructType.fromJson(marker["schema"])
+        schema = self._schema()
         rows = self.location.spark.read.schema(schema).parquet(self.location.path)
         return rows.select(schema.names) if self.partition_by else rows
 
+    def read_partitions(self, values: Collection[date | int]) -> DataFrame:
+        """The stored rows of the given partitions. The files of the others are not even listed."""
+        schema, stored = self._schema(), self.location.partitions(self.partition_by)
+        folders = [stored[str(value)].path for value in set(values) if str(value) in stored]
+        reader = self.location.spark.read.schema(schema).option("basePath", self.location.path)
+        return reader.parquet(*folders).select(schema.names)
+
     def replace(self, rows: DataFrame, stamp: str = "") -> None:
         """Make ``rows`` the whole table."""
         self.location.claim()
@@ -93,13 +113,21 @@ class Table:
     def _marker(self) -> Location:
         return self.location / "_COMPLETE.json"
 
+    def _schema(self) -> StructType:
+        marker = self._marker.read_json()
+        if not marker:
+            raise LoantideError(f"{self.location.path} holds no finished table")
+        return StructType.fromJson(marker["schema"])
+
+    def _dealt_out(self, rows: DataFrame) -> DataFrame:
+        if self.partitions is Partitions.LARGE:
+            return rows.hint("rebalance", self.partition_by)
+        if self.partitions is Partitions.SMALL:
+            return rows.repartition(_SMALL_PARTITION_WRITERS, self.partition_by)
+        return rows
+
     def _write(self, rows: DataFrame, stamp: str, overwrite_mode: str) -> None:
-        if self.partition_by is None:
-            writer = rows.write
-        elif self.summary:
-            writer = rows.repartition(_SUMMARY_WRITERS, self.partition_by).write.partitionBy(self.partition_by)
-        else:
-            writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
+        writer = self._dealt_out(rows).write.partitionBy(self.partition_by) if self.partition_by else rows.write
         writer.mode("overwrite").option("partitionOverwriteMode", overwrite_mode).parquet(self.location.path)
         marker = {"stamp": stamp, "schema": rows.schema.toNullable().jsonValue()}
         # A needless rewrite could be torn by a stop, and make a table with years of history look absent.

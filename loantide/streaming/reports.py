@@ -8,9 +8,9 @@ from loantide.functions.months import month_start, months_in, with_month
 from loantide.functions.numbers import money_sum
 from loantide.operators import buckets, bureau, grading, indicators, segments, vintage
 from loantide.operators.snapshots import latest_versions
-from loantide.session import side_by_side
+from loantide.session import cached, side_by_side
 from loantide.settings import DEFAULTS, Settings
-from loantide.sources.filesystem import Location
+from loantide.sources.filesystem import WATCH_OPTIONS, Location
 from loantide.sources.indicator_csv import accepted_records, rejected_lines
 from loantide.sources.schemas import SCHEMAS
 from loantide.sources.tables import Table
@@ -22,9 +22,10 @@ _SERIES_GROUPS = 8
 _EXPOSURE_COLUMNS = "month date, grade int, multi_debt int, latent_default int, subprime int, balance double, n bigint"
 
 
-def read_arrivals(spark: SparkSession, folder: str, table: str, **options: str) -> DataFrame:
+def read_arrivals(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Parquet files of an input table as they appear anywhere below ``folder``, read with its declared schema."""
-    return spark.readStream.schema(SCHEMAS[table]).options(recursiveFileLookup=True, **options).parquet(folder)
+    reader = spark.readStream.schema(SCHEMAS[table]).options(recursiveFileLookup=True, **WATCH_OPTIONS)
+    return reader.parquet(folder)
 
 
 def live_vintage_cube(snapshots: DataFrame, location: Location, settings: Settings = DEFAULTS) -> LiveReport:
@@ -50,11 +51,12 @@ def live_roll_rates(snapshots: DataFrame, location: Location, settings: Settings
 
 
 def live_segment_exposure(
-    snapshots: DataFrame, location: Location, states: DataFrame, grades: DataFrame, settings: Settings = DEFAULTS
+    snapshots: DataFrame, location: Location, standings: DataFrame, grades: DataFrame, settings: Settings = DEFAULTS
 ) -> LiveReport:
-    """Exposure per risk segment, grading each batch against complete bureau ``states`` and application ``grades``.
+    """Exposure per risk segment, grading each batch against bureau ``standings`` and application ``grades``.
 
-    The table also holds ``amount``, the balance in whole currency units, so that totals add up exactly.
+    A loan is graded once, on arrival, so both must be complete for its month by then. The table also holds
+    ``amount``, the balance in whole currency units, so that totals add up exactly.
     """
     table = Table(location)
 
@@ -64,7 +66,7 @@ def live_segment_exposure(
         )
 
     def store(loans: DataFrame, batch_id: int) -> None:
-        graded = grading.grade_loans(loans, states.where(F.col("month").isin(months_in(loans))), grades)
+        graded = grading.grade_loans(loans, standings.where(F.col("month").isin(months_in(loans))), grades)
         exposure = segments.risk_segment_exposure(graded, unit=1).withColumnRenamed("balance", "amount")
         fold(table, exposure, add_up, batch_id)
 
@@ -114,10 +116,13 @@ def live_indicator_values(lines: DataFrame, location: Location) -> LiveReport:
         return indicators.observations(accepted_records(rows)).drop("lowest")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        side_by_side(
-            batch.sparkSession,
-            lambda: fold(table, values(batch).withColumn("series_group", series_group), add_up, batch_id),
-            lambda: quarantine(table, rejected_lines(batch), batch_id),
-        )
+        # Downloads are many and small, so they are opened and decoded once, many to a task.
+        with cached(batch.coalesce(batch.sparkSession.sparkContext.defaultParallelism)) as decoded:
+            with cached(values(decoded).withColumn("series_group", series_group)) as arrivals:
+                side_by_side(
+                    batch.sparkSession,
+                    lambda: fold(table, arrivals, add_up, batch_id),
+                    lambda: quarantine(table, rejected_lines(decoded), batch_id),
+                )
 
     return LiveReport(lines, store, table, values(lines).schema)

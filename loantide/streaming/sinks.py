@@ -75,10 +75,10 @@ def fold(
         return
     rows = arrivals.withColumn("is_new", F.lit(True))
     if table.exists():
-        stored = table.read()
-        if table.partition_by is not None:
-            touched = [row[0] for row in arrivals.select(table.partition_by).distinct().collect()]
-            stored = stored.where(F.col(table.partition_by).isin(touched))
+        if table.partition_by is None:
+            stored = table.read()
+        else:
+            stored = table.read_partitions([row[0] for row in arrivals.select(table.partition_by).distinct().collect()])
         rows = stored.selectExpr(*arrivals.columns, "false AS is_new").unionByName(rows)
     table.revise(combine(rows), stamp)
 

@@ -32,6 +32,13 @@ def test_run_takes_settings_from_a_file_and_the_month_from_a_flag(spark, tmp_pat
     assert tuples(spark.read.parquet(str(tmp_path / "r")), "month", "bucket_0") == [(month(201801), 1)]
 
 
+def test_following_twice_counts_the_input_once(spark, tmp_path):
+    inputs = write_inputs(tmp_path / "in", loan_snapshot=[{}, {}])
+    for _ in range(2):
+        assert main(["follow", "vintage_cube", f"--input={inputs}", f"--output={tmp_path / 'out'}"]) == 0
+    assert tuples(spark.read.parquet(str(tmp_path / "out" / "live" / "vintage_cube")), "gross_n") == [(2,)]
+
+
 def test_an_unknown_setting_is_refused(tmp_path, capsys):
     (tmp_path / "settings.toml").write_text("as_off = 2020-01-01")
     with pytest.raises(SystemExit):

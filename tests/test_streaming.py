@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from loantide.operators import bureau, grading
 from loantide.sources.filesystem import Location
-from loantide.sources.indicator_csv import read_indicator_lines
+from loantide.sources.indicator_csv import stream_indicator_lines
 from loantide.sources.tables import Table
 from loantide.streaming import reports
 from tests.helpers import data_files, input_frame, input_table, month, tuples
@@ -75,9 +75,9 @@ def test_state_stays_small_in_a_wide_session_that_is_left_as_it_was(spark, inbox
 
 def test_exposure_adds_a_repeated_batch_once(spark, inbox, crash_and_restart):
     records = input_frame(spark, "bureau_records", {"grade": 4})
-    states = bureau.latest_bureau(bureau.reports_between(records, month(201801), month(201801)))
+    flagged = grading.risk_flags(bureau.reports_between(records, month(201801), month(201801)))
     grades = grading.application_grades(input_frame(spark, "applications"), input_frame(spark, "credit_info"))
-    exposure = reports.live_segment_exposure(inbox.stream(), inbox.location, states, grades)
+    exposure = reports.live_segment_exposure(inbox.stream(), inbox.location, grading.bureau_standings(flagged), grades)
     inbox.deliver({}, {"customer_id": None})
     crash_and_restart(exposure)
     inbox.deliver({"customer_id": 2})
@@ -86,7 +86,7 @@ def test_exposure_adds_a_repeated_batch_once(spark, inbox, crash_and_restart):
 
 
 def test_downloads_count_once_and_broken_lines_are_quarantined_once(spark, inbox, crash_and_restart):
-    lines = read_indicator_lines(spark, str(inbox.folder), streaming=True)
+    lines = stream_indicator_lines(spark, str(inbox.folder))
     values = reports.live_indicator_values(lines, inbox.location)
     (inbox.folder / "first.csv").write_bytes(b"header\n201801,,A,,,,10.2\n")
     values.catch_up()

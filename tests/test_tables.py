@@ -14,7 +14,7 @@ from loantide.operators.forest import ForestSettings
 from loantide.plans.book import saved_cube
 from loantide.plans.run import Run
 from loantide.sources.filesystem import Location, new_shared_folder
-from loantide.sources.tables import Table
+from loantide.sources.tables import Partitions, Table
 from tests.helpers import data_files, frame, input_table, month, tuples, write_inputs
 
 
@@ -44,7 +44,17 @@ def test_replace_leaves_nothing_of_the_old_table(spark, table):
     assert table.read().isEmpty()
 
 
-def test_replacing_partitions_leaves_the_other_files_alone(spark, table, tmp_path):
+def test_chosen_partitions_are_read_without_the_others(spark, tmp_path):
+    table = Table(Location(spark, tmp_path / "table"), "month")
+    table.replace(frame(spark, "month date, value int", [(month(201801), 1), (month(201802), 2)]))
+    february = table.read_partitions([month(201802), month(201802), month(201803)])
+    assert tuples(february) == [(month(201802), 2)] and len(february.inputFiles()) == 1
+    assert tuples(table.read_partitions([month(201803)])) == []
+
+
+@pytest.mark.parametrize("partitions", Partitions)
+def test_replacing_partitions_leaves_the_other_files_alone(spark, table, tmp_path, partitions):
+    table = replace(table, partitions=partitions)
     table.replace(rows(spark, ("a", 1), ("b", 2)))
     untouched = data_files(tmp_path / "table" / "part=a")
     table.replace_partitions(rows(spark, ("b", 3), ("c", 4)))
