@@ -2,29 +2,26 @@
 
 A pooled account can own a third of the book, and a third of the loans can lack a receipt. A plain shuffle
 join would hand all rows of such a key to one task, and Spark's adaptive skew handling doesn't step in when
-the other side is an aggregate on the same key. Here the rows of each hot key are dealt out over several
+the other side is an aggregate on the same key. Here the rows of each hot key are dealt out over all
 tasks, and the few lookup rows of that key are repeated for each. The result is that of a plain left join.
 """
 
-import math
-from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Bounds the list of hot keys, which is broadcast. A key that misses the list has under a thousandth of the
-# rows, and is joined in the ordinary way.
+# Bounds the list of hot keys. A key that misses the list has under a thousandth of the rows, and is joined in
+# the ordinary way.
 _MAX_HOT_KEYS = 1000
 
 # Keys are counted in a sample, sized so that the smallest hot key shows up in it this many times.
 _MIN_SAMPLED = 20
 
-# Hot keys are cut into pieces this much smaller than a task's even share, since some pieces will meet in one task.
-_PIECES_PER_TASK = 4
+# Pieces of a hot key land on tasks at random, so it takes several per task to load them evenly.
+_PIECES_PER_TASK = 16
 
 
 class Lookup(NamedTuple):
@@ -41,11 +38,12 @@ def left_join_lookups(facts: DataFrame, *lookups: Lookup, min_hot_rows: int = 10
     Unless ``facts`` is small, this runs one job at once, over its key columns, to find the hot keys of all
     lookups. What that job finds decides only where rows are joined, never which.
     """
-    hot_keys = {} if _fits_one_task(facts) else _find_hot_keys(facts, lookups, min_hot_rows)
+    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot_keys = {} if _fits_one_task(facts) else _find_hot_keys(facts, lookups, tasks, min_hot_rows)
     joined = facts.withColumn("row_place", _row_place(facts)) if hot_keys else facts
     for number, lookup in enumerate(lookups):
         if number in hot_keys:
-            joined = _salted_join(joined, lookup, hot_keys[number])
+            joined = _salted_join(joined, lookup, hot_keys[number], pieces=tasks * _PIECES_PER_TASK)
         else:
             joined = joined.join(lookup.rows, list(lookup.keys), "left")
     return joined.drop("row_place")
@@ -57,12 +55,11 @@ def _fits_one_task(rows: DataFrame) -> bool:
     return int(str(size)) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def _find_hot_keys(facts: DataFrame, lookups: Sequence[Lookup], min_hot_rows: int) -> dict[int, DataFrame]:
-    """The hot keys as ``(key_hash, splits)``, by the number of each lookup that has any."""
-    spark = facts.sparkSession
+def _find_hot_keys(facts: DataFrame, lookups: Sequence[Lookup], tasks: int, min_hot_rows: int) -> dict[int, list[int]]:
+    """The hashes of the hot keys, by the number of each lookup that has any."""
     fraction = min(1.0, _MIN_SAMPLED / min_hot_rows)
     hashes = F.array([F.xxhash64(*lookup.keys) for lookup in lookups])
-    # Fetched, not left lazy, because both sides of a join must agree on the splits even after a retry.
+    # Fetched, not left lazy, because both sides of a join must agree on the hot keys even after a retry.
     largest = (
         facts.sample(fraction, seed=0)
         .select(F.posexplode(hashes).alias("lookup", "key_hash"))
@@ -72,14 +69,12 @@ def _find_hot_keys(facts: DataFrame, lookups: Sequence[Lookup], min_hot_rows: in
         .orderBy(F.desc("sampled"))
         .take((_MAX_HOT_KEYS + 1) * len(lookups))
     )
-    # The largest count is that of the whole sample, which has no key.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    hot = defaultdict(list)
+    hot = {}
     for number, key_hash, sampled in largest:
-        tasks_filled = tasks * sampled / largest[0].sampled
-        if key_hash is not None and tasks_filled > 0.5:
-            hot[number].append({"key_hash": key_hash, "splits": math.ceil(tasks_filled * _PIECES_PER_TASK)})
-    return {number: spark.createDataFrame(pa.Table.from_pylist(keys)) for number, keys in hot.items()}
+        # The largest count is that of the whole sample, which has no key.
+        if key_hash is not None and tasks * sampled / largest[0].sampled > 0.5:
+            hot.setdefault(number, []).append(key_hash)
+    return hot
 
 
 def _row_place(rows: DataFrame) -> Column:
@@ -95,14 +90,15 @@ def _row_place(rows: DataFrame) -> Column:
     return metadata["row_index"] if in_parquet else F.spark_partition_id()
 
 
-def _salted_join(facts: DataFrame, lookup: Lookup, hot: DataFrame) -> DataFrame:
+def _salted_join(facts: DataFrame, lookup: Lookup, hot_hashes: list[int], pieces: int) -> DataFrame:
     # Equal values of different types hash differently, so both sides are hashed in the types of the facts.
     key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in lookup.keys))
+    splits = F.when(key_hash.isin(hot_hashes), pieces).otherwise(1)
 
-    def salted(rows: DataFrame, salt: str) -> DataFrame:
-        marked = rows.withColumn("key_hash", key_hash).join(F.broadcast(hot), "key_hash", "left")
-        return marked.withColumn("salt", F.expr(salt)).drop("key_hash", "splits")
+    def salted(rows: DataFrame, piece: Column) -> DataFrame:
+        return rows.withColumn("salt", piece).withColumn("salt", key_hash.bitwiseXOR(F.col("salt")))
 
-    dealt_out = salted(facts, "pmod(hash(row_place), coalesce(splits, 1))")
-    repeated = salted(lookup.rows, "explode(sequence(0, coalesce(splits, 1) - 1))")
-    return dealt_out.join(repeated, [*lookup.keys, "salt"], "left").drop("salt")
+    dealt_out = salted(facts, F.pmod(F.hash("row_place"), splits))
+    repeated = salted(lookup.rows, F.explode(F.sequence(F.lit(0), splits - 1)))
+    # The salt has the key's hash in it and comes first, so the join's sort seldom needs to compare the keys.
+    return dealt_out.join(repeated, ["salt", *lookup.keys], "left").drop("salt")
