@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loantide.functions.months import months_in, with_month
-from loantide.operators import buckets, sketches, totals, vintage
+from loantide.operators import buckets, incidence, sketches, totals, vintage
 from loantide.operators.populations import closed_in, loaded_from
 from loantide.operators.snapshots import latest_versions
 from loantide.plans.run import Run
@@ -104,6 +104,12 @@ def loan_bucket_transitions(spark: SparkSession, input_dir: str, settings: Setti
     return buckets.bucket_transitions(latest_versions(unsecured), settings.as_of)
 
 
+def first_delinquency_curves(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show what share of each year's loans has ever been two payments behind, which cures hide from the cube."""
+    spells = incidence.loan_spells(vintage_loans(Run(spark, input_dir, settings)), settings.as_of)
+    return incidence.first_delinquency_curves(spells)
+
+
 def portfolio_vintage_curves(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each portfolio's delinquency by origination quarter and months on book, before and after write-offs."""
     return vintage.vintage_curves(cube_by(Run(spark, input_dir, settings), PORTFOLIO), PORTFOLIO)

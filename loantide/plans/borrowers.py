@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loantide.functions.months import months_in, shifted, with_month
-from loantide.operators import bureau, grading, history, segments, vintage
+from loantide.operators import bureau, grade_checks, grading, history, segments, vintage
 from loantide.operators.populations import closed_in
 from loantide.plans.book import PORTFOLIO, vintage_loans
 from loantide.plans.run import Run
@@ -138,6 +138,21 @@ def segment_delinquency(
     return segments.segment_bad_rates(grading.grade_loans(current, *lookups, segments.bad_outcomes(later, months)))
 
 
+def grade_discrimination(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, months: int = 6
+) -> DataFrame:
+    """Measure each month how well the grades ranked the current loans that had turned bad ``months`` later."""
+    return grade_checks.grade_discrimination(segment_delinquency(spark, input_dir, settings, months))
+
+
+def grade_mix_stability(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, months: int = 12
+) -> DataFrame:
+    """Flag portfolios whose mix of grades has moved over ``months``, which the model could mistake for the market."""
+    exposure = segments.risk_segment_exposure(_graded_loans(Run(spark, input_dir, settings)), PORTFOLIO)
+    return grade_checks.grade_mix_stability(exposure, months, PORTFOLIO)
+
+
 def grade_migration(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, months: int = 12) -> DataFrame:
     """Explain shifts in the low-grade share by how borrowers' bureau grades moved over ``months``."""
     run = Run(spark, input_dir, settings)

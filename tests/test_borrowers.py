@@ -41,6 +41,14 @@ def test_grade_falls_back_from_the_months_bureau_state_to_the_application(spark,
     assert tuples(borrowers.loan_risk_profile(spark, inputs), "grade", *grading.FLAGS) == expected
 
 
+def test_flags_come_from_all_reports_of_the_latest_day_and_follow_the_settings(spark, tmp_path):
+    reports = [{"open_loans": 2}, {"overdue_days": 45}, {"subprime_amt": 9, "record_date": date(2018, 1, 19)}]
+    inputs = write_inputs(tmp_path, loan_snapshot=[{}], bureau_records=reports)
+    other_limits = Settings(multi_debt_loans=2, latent_default_days=60)
+    assert tuples(borrowers.loan_risk_profile(spark, inputs), *grading.FLAGS) == [(0, 1, 0)]
+    assert tuples(borrowers.loan_risk_profile(spark, inputs, other_limits), *grading.FLAGS) == [(1, 0, 0)]
+
+
 def test_repeated_matches_are_counted_without_being_built(spark, tmp_path):
     copies = [{}] * 5000
     inputs = write_inputs(tmp_path, loan_snapshot=copies, applications=copies, credit_info=copies)

@@ -14,6 +14,7 @@ FROM_THE_INPUTS = [
     book.delinquency_rates,
     book.roll_rates,
     book.loan_bucket_transitions,
+    book.first_delinquency_curves,
     book.portfolio_vintage_curves,
     book.portfolio_delinquency_rates,
     book.portfolio_roll_rates,
@@ -27,6 +28,8 @@ FROM_THE_INPUTS = [
     borrowers.portfolio_risk_shares,
     borrowers.grade_source_coverage,
     borrowers.segment_delinquency,
+    borrowers.grade_discrimination,
+    borrowers.grade_mix_stability,
     borrowers.grade_migration,
     borrowers.application_grade_vintages,
     market.housing_index_load,
