@@ -34,6 +34,7 @@ BALANCES = {
 }
 
 _RATE_TOTALS = ("active_n", "dq2_n", "active_bal", "dq2_bal")
+_CURVE_COUNTS = ("active_n", "dq2_n", "gross_n", "gross_dq2_n")
 
 
 def vintage_cube(loans: DataFrame, keys: Sequence[str] = (), unit: float = REPORTING_UNIT) -> DataFrame:
@@ -49,7 +50,12 @@ def cohort() -> Column:
     return F.trunc("orig_date", "MM").alias("cohort")
 
 
-def cube_measures(unit: float) -> list[Column]:
+def monthly_totals(loans: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The cube's measures over all cohorts together, for reports that don't need the far larger cube."""
+    return loans.groupBy(*keys, "month").agg(*cube_measures())
+
+
+def cube_measures(unit: float = REPORTING_UNIT) -> list[Column]:
     """The cube's twelve aggregates over snapshot rows."""
     counts = [count_where(condition).alias(name) for name, condition in COUNTS.items()]
     return counts + [money_sum(amount, condition, unit).alias(name) for name, (amount, condition) in BALANCES.items()]
@@ -63,24 +69,25 @@ def as_cube(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
 def delinquency_rates(cube: DataFrame, keys: Sequence[str] = (), subtotals: bool = False) -> DataFrame:
     """The monthly share of loans, and of balance, that is two or more payments behind.
 
-    Rates are ratios of sums over all vintages. With ``subtotals`` there is also a row for every subset of
-    ``keys``, in which the other keys are null.
+    Rates are ratios of sums over all vintages, so :func:`monthly_totals` serves as well as the cube. With
+    ``subtotals`` there is also a row for every subset of ``keys``, in which the other keys are null.
     """
     sizes = range(len(keys) + 1) if subtotals else [len(keys)]
     levels = [["month", *subset] for size in sizes for subset in combinations(keys, size)]
     return (
         cube.groupingSets(levels, "month", *keys)
-        .agg(*_totals(_RATE_TOTALS))
+        .agg(*(F.sum(measure).alias(measure) for measure in _RATE_TOTALS))
         .withColumn("dq_rate_n", F.try_divide("dq2_n", "active_n"))
         .withColumn("dq_rate_bal", F.try_divide("dq2_bal", "active_bal"))
     )
 
 
-def vintage_curves(cube: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def vintage_curves(loans: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Delinquency by origination quarter and months on book, without and with written-off loans."""
+    quarter, age = F.trunc("orig_date", "quarter"), months_on_book("month", "orig_date")
     return (
-        cube.groupBy(*keys, F.trunc("cohort", "quarter").alias("vintage"), "mob")
-        .agg(*_totals(["active_n", "dq2_n", "gross_n", "gross_dq2_n"]))
+        loans.groupBy(*keys, quarter.alias("vintage"), age.alias("mob"))
+        .agg(*(count_where(COUNTS[name]).alias(name) for name in _CURVE_COUNTS))
         .withColumn("dq2_rate", F.try_divide("dq2_n", "active_n"))
         .withColumn("gross_dq2_rate", F.try_divide("gross_dq2_n", "gross_n"))
     )
@@ -103,7 +110,3 @@ def grade_vintage_curves(loans: DataFrame) -> DataFrame:
         )
         .withColumn("gross_dq2_rate", F.try_divide("gross_dq2_n", "gross_n"))
     )
-
-
-def _totals(measures: Sequence[str]) -> list[Column]:
-    return [F.sum(measure).alias(measure) for measure in measures]

@@ -112,14 +112,14 @@ def first_delinquency_curves(spark: SparkSession, input_dir: str, settings: Sett
 
 def portfolio_vintage_curves(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each portfolio's delinquency by origination quarter and months on book, before and after write-offs."""
-    return vintage.vintage_curves(cube_by(Run(spark, input_dir, settings), PORTFOLIO), PORTFOLIO)
+    return vintage.vintage_curves(vintage_loans(Run(spark, input_dir, settings)), PORTFOLIO)
 
 
 def portfolio_delinquency_rates(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Monthly delinquency rates by portfolio and product, with subtotals in which the other column is null."""
     keys = [*PORTFOLIO, "product_subclass"]
     loans = vintage_loans(Run(spark, input_dir, settings)).where("balance > 0")
-    return vintage.delinquency_rates(vintage.vintage_cube(loans, keys), keys, subtotals=True)
+    return vintage.delinquency_rates(vintage.monthly_totals(loans, keys), keys, subtotals=True)
 
 
 def portfolio_roll_rates(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -157,7 +157,7 @@ def grade_migration(spark: SparkSession, input_dir: str, settings: Settings = DE
     """Explain shifts in the low-grade share by how borrowers' bureau grades moved over ``months``."""
     run = Run(spark, input_dir, settings)
     population = replace(settings.segment_population, first_month=shifted(settings.bureau_from, months))
-    return bureau.grade_migration(population.select(run.read("loan_snapshot")), bureau_states(run), months)
+    return bureau.grade_migration(population.select(run.read("loan_snapshot")), bureau_standings(run), months)
 
 
 def application_grade_vintages(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
