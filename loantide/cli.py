@@ -123,6 +123,6 @@ def _settings_file(path: str) -> Settings:
 
 def _warehouse_file(path: str) -> Warehouse:
     try:
-        return Warehouse(**tomllib.loads(Path(path).read_text(encoding="utf-8")))
+        return Warehouse.from_mapping(tomllib.loads(Path(path).read_text(encoding="utf-8")))
     except (OSError, TypeError, ValueError) as error:
         raise argparse.ArgumentTypeError(str(error)) from None

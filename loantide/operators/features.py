@@ -90,10 +90,12 @@ def feature_availability(candidates: DataFrame, lags: Sequence[int], last_month:
 
 
 def missing_values(candidates: DataFrame, names: Sequence[str], months: Sequence[date]) -> list[str]:
-    """Those of ``names`` that are no candidates at all, or that lack a value in any of ``months``."""
-    counts = [f"count({name}) AS {name}" for name in names if name in candidates.columns]
-    found = candidates.where(F.col("month").isin(list(months))).selectExpr("count(*)", *counts).first().asDict()
-    return [name for name in names if found.get(name, 0) < len(set(months))]
+    """Those of ``names`` that are no candidates at all, or that lack a value in any of ``months``.
+
+    ``candidates`` has one row per month, and only the rows of ``months`` are fetched.
+    """
+    rows = {row.month: row.asDict() for row in candidates.where(F.col("month").isin(list(months))).collect()}
+    return [name for name in names if any(rows.get(month, {}).get(name) is None for month in months)]
 
 
 def complete_cases(candidates: DataFrame, predictors: Sequence[str], others: Sequence[str]) -> DataFrame:

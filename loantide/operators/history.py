@@ -11,9 +11,11 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loantide.functions.months import with_month
+from loantide.functions.months import months_from, months_in, with_month
 from loantide.functions.numbers import REPORTING_UNIT, count_where
+from loantide.operators.populations import closed_in
 from loantide.operators.segments import SEGMENT
+from loantide.session import side_by_side
 
 
 def dated_history(segment_history: DataFrame) -> DataFrame:
@@ -24,8 +26,7 @@ def dated_history(segment_history: DataFrame) -> DataFrame:
 def refresh_plan(history: DataFrame, loans: DataFrame) -> DataFrame:
     """What a merge will do with each month: ``add``, ``replace``, ``skip`` or ``keep`` it.
 
-    Grading drops no loan, so the months of the loans are those of the batch. The plan is therefore known
-    before any join runs, and the joins can be confined to the months that it refreshes.
+    Grading drops no loan, so the months of the loans are those of the batch, and the plan needs no join.
     """
     first_batch_month = F.min(F.when(F.col("loan_rows") > 0, F.col("month"))).over(Window.orderBy("month"))
     action = (
@@ -43,9 +44,17 @@ def refresh_plan(history: DataFrame, loans: DataFrame) -> DataFrame:
     )
 
 
-def refresh_months(history: DataFrame, loans: DataFrame) -> list[date]:
-    """The months that a merge takes from the batch."""
-    return sorted(row.month for row in refresh_plan(history, loans).where("action IN ('add', 'replace')").collect())
+def refresh_months(history: DataFrame, loans: DataFrame, first: date, last: date) -> list[date]:
+    """The months from ``first`` to ``last`` that a merge takes from the batch, provided that they have ``loans``.
+
+    The loans only decide where the batch begins. That is nearly always ``first``, which one row is enough to show.
+    """
+    batch_start, stored = side_by_side(
+        history.sparkSession,
+        lambda: months_in(loans)[:1] if closed_in(loans, [first]).isEmpty() else [first],
+        lambda: months_in(history),
+    )
+    return sorted(set(months_from(first, last)).difference(stored).union(batch_start))
 
 
 def merge_history(history: DataFrame, batch: DataFrame, months: Sequence[date]) -> DataFrame:

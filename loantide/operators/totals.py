@@ -1,7 +1,7 @@
 """One pass over the snapshots that serves several reports.
 
-The cube, the roll rates and the history merge cover different loans. Totalling by the combination of populations
-that a row belongs to gives a small table from which each can be read, for little more than the cost of the cube.
+The cube and the roll rates cover different loans. Totalling by the combination of populations that a row belongs
+to gives a small table from which each can be read, for little more than the cost of the cube.
 """
 
 from collections.abc import Mapping, Sequence

@@ -11,7 +11,6 @@ from loantide.operators import bureau, grade_checks, grading, history, segments,
 from loantide.operators.populations import closed_in
 from loantide.plans.book import PORTFOLIO, vintage_loans
 from loantide.plans.run import Run
-from loantide.plans.totals import totals_of
 from loantide.session import side_by_side
 from loantide.settings import DEFAULTS, Settings
 from loantide.sources.tables import Partitions, Table
@@ -46,8 +45,7 @@ def merged_history(run: Run) -> DataFrame:
     stored = table.read() if seeded else _delivered_history(run)
 
     def refreshed_months(run: Run) -> list[date]:
-        fresh = _segment_loans(run) if run.totals_by is None else totals_of(run, "in_segments")
-        return history.refresh_months(stored, fresh)
+        return history.refresh_months(stored, _segment_loans(run), run.settings.bureau_from, run.settings.as_of)
 
     def refreshed_segments() -> DataFrame:
         months, standings, grades = run.together(refreshed_months, bureau_standings, application_grades)

@@ -57,10 +57,14 @@ def smoothed_period_effect(estimates: DataFrame, keys: tuple[str, ...] = ()) ->
     return smoothed.select(*keys, "month", LABEL).where(f"{LABEL} IS NOT NULL")
 
 
-def period_trends(run: Run) -> DataFrame:
+def saved_period_trends(run: Run) -> DataFrame:
     """The trend of the smoothed period effect. Months before the first reported one still feed its windows."""
-    labelled = trends.trend_labels(trends.rolling_slope(smoothed_period_effect(saved_effects(run)), LABEL))
-    return labelled.where(F.col("month") >= run.settings.model_from)
+
+    def label() -> DataFrame:
+        labelled = trends.trend_labels(trends.rolling_slope(smoothed_period_effect(saved_effects(run)), LABEL))
+        return labelled.where(F.col("month") >= run.settings.model_from)
+
+    return run.stage("period_trend_labels", label, SNAPSHOTS)
 
 
 def apc_cells(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -124,7 +128,7 @@ def delinquency_decomposition(spark: SparkSession, input_dir: str, settings: Set
 
 def period_trend_labels(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Say for each month whether market-driven risk is rising, flat or falling."""
-    return period_trends(Run(spark, input_dir, settings))
+    return saved_period_trends(Run(spark, input_dir, settings))
 
 
 def period_alert_levels(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -10,7 +10,7 @@ from loantide.operators.apc.effects import period_effect
 from loantide.operators.features import LABEL
 from loantide.plans.book import PORTFOLIO, saved_delinquency_rates, saved_portfolio_roll_rates, saved_roll_rates
 from loantide.plans.borrowers import saved_risk_shares
-from loantide.plans.effects import period_trends, portfolio_effects, saved_effects, smoothed_period_effect
+from loantide.plans.effects import portfolio_effects, saved_effects, saved_period_trends, smoothed_period_effect
 from loantide.plans.market import filled_indicators, saved_housing_series, saved_macro_table
 from loantide.plans.run import Run
 from loantide.settings import DEFAULTS, Settings
@@ -21,32 +21,17 @@ _SHARES = ("low_grade_share", "multi_debt_share", "latent_default_share", "subpr
 _ROLL_RATES = ("roll_1", "roll_2", "roll_3", "roll_4")
 
 
-def panel(run: Run) -> DataFrame:
+def saved_panel(run: Run) -> DataFrame:
     """The six source series, built side by side, on a calendar from the first macro month to the last to forecast."""
-    macro, housing, effects, shares, roll_rates, delinquency = run.together(
-        saved_macro_table,
-        saved_housing_series,
-        saved_effects,
-        saved_risk_shares,
-        saved_roll_rates,
-        saved_delinquency_rates,
-    )
-    sources = {
-        "macro indicators": macro,
-        "housing index": housing.select("month", "housing_index"),
-        "period effect": period_effect(effects).select("month", "prr"),
-        "risk shares": shares.select("month", *_SHARES),
-        "roll rates": roll_rates.select("month", *_ROLL_RATES),
-        "delinquency rates": delinquency.select("month", "dq_rate_n", "dq_rate_bal"),
-    }
-    return series.align_series(series.monthly_calendar(macro, run.settings.last_forecast_month), sources)
+    return run.stage("indicator_panel", lambda: _align_sources(run))
 
 
 def saved_candidates(run: Run) -> DataFrame:
     """Every feature at every lag, with the label and its trend, from the first month that is modelled."""
 
     def build() -> DataFrame:
-        return _candidates(panel(run), run.settings).join(period_trends(run).drop(LABEL), "month", "left")
+        panel, trends = run.together(saved_panel, saved_period_trends)
+        return _candidates(panel, run.settings).join(trends.drop(LABEL), "month", "left")
 
     return run.stage("candidate_features", build)
 
@@ -55,9 +40,10 @@ def saved_modelling_table(run: Run) -> DataFrame:
     """The candidates less those that have no value for the last month to forecast."""
 
     def build() -> DataFrame:
-        dropped = sorted(row.feature for row in _availability(run).where("NOT available").collect())
-        log.info("features dropped as unavailable for %s: %s", f"{run.settings.last_forecast_month:%Y-%m}", dropped)
-        return saved_candidates(run).drop(*dropped)
+        candidates, last_month = saved_candidates(run), run.settings.last_forecast_month
+        dropped = features.missing_values(candidates, features.candidate_names(run.settings.lags), [last_month])
+        log.info("features dropped as unavailable for %s: %s", f"{last_month:%Y-%m}", ", ".join(sorted(dropped)))
+        return candidates.drop(*dropped)
 
     return run.stage("modelling_table", build)
 
@@ -84,7 +70,7 @@ def saved_portfolio_matrix(run: Run) -> DataFrame:
 
     def build() -> DataFrame:
         book, shared, effects, roll_rates = run.together(
-            saved_modelling_table, panel, portfolio_effects, saved_portfolio_roll_rates
+            saved_modelling_table, saved_panel, portfolio_effects, saved_portfolio_roll_rates
         )
         own_period = period_effect(effects, PORTFOLIO).select(*PORTFOLIO, "month", "prr").where("prr IS NOT NULL")
         own = {"period effect": own_period, "roll rates": roll_rates.select(*PORTFOLIO, "month", *_ROLL_RATES)}
@@ -107,17 +93,18 @@ def predictors_in(table: DataFrame, settings: Settings) -> list[str]:
 
 def indicator_panel(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Align the macro, housing, period-effect, borrower-mix, roll-rate and delinquency series on one calendar."""
-    return panel(Run.one_pass(spark, input_dir, settings))
+    return saved_panel(Run.one_pass(spark, input_dir, settings))
 
 
 def smoothed_features(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Derive the smoothed period effect and the eleven moving-average and trend-ratio features from the panel."""
-    return features.smoothed_features(panel(Run.one_pass(spark, input_dir, settings)))
+    return features.smoothed_features(saved_panel(Run.one_pass(spark, input_dir, settings)))
 
 
 def feature_availability(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Report which features drop out of the model for lack of a value in the last month, and how far each reaches."""
-    return _availability(Run.one_pass(spark, input_dir, settings))
+    candidates = saved_candidates(Run.one_pass(spark, input_dir, settings))
+    return features.feature_availability(candidates, settings.lags, settings.last_forecast_month)
 
 
 def feature_matrix(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -139,10 +126,26 @@ def indicator_lead_screening(spark: SparkSession, input_dir: str, settings: Sett
     return indicators.lead_correlations(filled_indicators(run, settings.as_of), labels, LABEL, settings.lags)
 
 
+def _align_sources(run: Run) -> DataFrame:
+    macro, housing, effects, shares, roll_rates, delinquency = run.together(
+        saved_macro_table,
+        saved_housing_series,
+        saved_effects,
+        saved_risk_shares,
+        saved_roll_rates,
+        saved_delinquency_rates,
+    )
+    sources = {
+        "macro indicators": macro,
+        "housing index": housing.select("month", "housing_index"),
+        "period effect": period_effect(effects).select("month", "prr"),
+        "risk shares": shares.select("month", *_SHARES),
+        "roll rates": roll_rates.select("month", *_ROLL_RATES),
+        "delinquency rates": delinquency.select("month", "dq_rate_n", "dq_rate_bal"),
+    }
+    return series.align_series(series.monthly_calendar(macro, run.settings.last_forecast_month), sources)
+
+
 def _candidates(aligned: DataFrame, settings: Settings, keys: tuple[str, ...] = ()) -> DataFrame:
     lagged = series.lag_features(features.smoothed_features(aligned, keys), features.FEATURES, settings.lags, keys)
     return lagged.where(F.col("month") >= settings.model_from)
-
-
-def _availability(run: Run) -> DataFrame:
-    return features.feature_availability(saved_candidates(run), run.settings.lags, run.settings.last_forecast_month)

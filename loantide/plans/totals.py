@@ -21,9 +21,11 @@ from loantide.sources.tables import Partitions, Table
 
 log = logging.getLogger(__name__)
 
+_TOTALLED = ("in_cube", "in_roll_rates")
+
 
 def totals_of(run: Run, population: str) -> DataFrame:
-    """The shared totals of one of the settings' ``populations``."""
+    """The shared totals of the population ``in_cube`` or ``in_roll_rates``."""
     last_month = run.settings.populations[population].last_month or LAST_MONTH
     return _saved_totals(run).where(F.col(population) & (F.col("month") <= last_month))
 
@@ -31,7 +33,7 @@ def totals_of(run: Run, population: str) -> DataFrame:
 def _saved_totals(run: Run) -> DataFrame:
     name = "_by_".join(["book_totals", *run.totals_by])
     # Open-ended, so that the totals of a close hold for every as-of month.
-    populations = replace(run.settings, as_of=LAST_MONTH).populations
+    populations = {mark: replace(run.settings, as_of=LAST_MONTH).populations[mark] for mark in _TOTALLED}
 
     def build() -> DataFrame:
         if closes := input_location(run.spark, run.input_dir, "loan_snapshot").partitions("close_month"):

@@ -105,6 +105,9 @@ class TestHistoryMerge:
     def test_first_and_new_months_are_refreshed_and_a_rerun_changes_nothing(self, merge):
         assert merge() == merge() == self.MERGED
 
+    def test_a_batch_that_starts_in_the_first_graded_month_replaces_that_one(self, merge):
+        assert merge(bureau_from=month(201802)) == self.MERGED
+
     def test_next_month_builds_on_the_stored_table(self, merge, tmp_path):
         merge()
         before = data_files(tmp_path / "out" / "segment_history")
