@@ -1,4 +1,4 @@
-"""What the jobs return, stated a second time as plain SQL in DuckDB's dialect.
+"""What the jobs return, stated a second time as plain SQL in DuckDB's dialect, in one folder per module of jobs.
 
 The statements are written for clarity, not speed, and share no code with the jobs; the tests compare the two.
 A statement may select from an input table or from another statement by its file name. SQL can't fit the
@@ -11,7 +11,9 @@ from importlib.resources import files
 
 _STATEMENTS = {
     path.name.removesuffix(".sql"): path.read_text(encoding="utf-8")
-    for path in files(__name__).iterdir()
+    for folder in files(__name__).iterdir()
+    if folder.is_dir()
+    for path in folder.iterdir()
     if path.name.endswith(".sql")
 }
 
