@@ -63,6 +63,7 @@ def issue_forecast(run: Run) -> DataFrame:
     forecaster = current_forecaster(run)
 
     def score() -> DataFrame:
+        log.info("scoring with forecaster %s", forecaster.version())
         matrix = saved_matrix(run).withColumn("as_of", F.lit(run.settings.as_of))
         return alerts.forecast_series(forest.score_forecast(forecaster.load(), matrix), run.settings.alert_thresholds)
 

@@ -2,35 +2,42 @@
 
 import uuid
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.ml import PipelineModel
 
+from loantide.errors import LoantideError
 from loantide.sources.filesystem import Location
 
 
 @dataclass(frozen=True)
 class SavedModel:
-    """A folder with an MLlib pipeline and a description of it. The description is written last."""
+    """A folder with every version of an MLlib pipeline, and a description of the one in use.
+
+    A save overwrites no model and switches the description last. One that fails therefore leaves the previous
+    version in use, and the model behind any earlier forecast can still be examined.
+    """
 
     location: Location
 
     def version(self) -> str | None:
-        """Text that differs for every save; ``None`` unless a whole model is stored."""
-        return self._description.read_json().get("version")
+        """The name of the version in use, which begins with the time of its save; ``None`` if there is none."""
+        return self._in_use.read_json().get("version")
 
     def save(self, model: PipelineModel, predictors: list[str]) -> None:
+        """Store ``model`` as a new version and put it in use."""
         self.location.claim()
-        self._description.write_json({})
-        model.write().overwrite().save(self._pipeline.path)
-        self._description.write_json({"version": uuid.uuid4().hex, "predictors": predictors})
-
-    def load(self) -> PipelineModel:
-        return PipelineModel.load(self._pipeline.path)
+        version = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        model.save((self.location / version).path)
+        self._in_use.write_json({"version": version, "predictors": predictors})
 
-    @property
-    def _pipeline(self) -> Location:
-        return self.location / "pipeline"
+    def load(self, version: str | None = None) -> PipelineModel:
+        """The given version, by default the one in use."""
+        version = version or self.version()
+        if version is None:
+            raise LoantideError(f"{self.location.path} holds no model")
+        return PipelineModel.load((self.location / version).path)
 
     @property
-    def _description(self) -> Location:
-        return self.location / "description.json"
+    def _in_use(self) -> Location:
+        return self.location / "in_use.json"

@@ -1,6 +1,7 @@
 """Forests on a planted signal: what they may see, and that they are repeatable."""
 
 from dataclasses import replace
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -65,6 +66,21 @@ def test_a_reloaded_model_predicts_the_same(spark, matrix, model, tmp_path):
     assert tuples(forest.score_forecast(saved.load(), matrix)) == tuples(forest.score_forecast(model, matrix))
 
 
+def test_a_failed_save_leaves_the_previous_model_in_use_and_a_finished_one_keeps_it(spark, model, tmp_path):
+    def stop_halfway(path):
+        model.stages[0].save(path)
+        raise InterruptedError
+
+    saved = SavedModel(Location(spark, tmp_path / "model"))
+    saved.save(model, PREDICTORS)
+    first = saved.version()
+    with pytest.raises(InterruptedError):
+        saved.save(SimpleNamespace(save=stop_halfway), PREDICTORS)
+    assert saved.version() == first
+    saved.save(model, PREDICTORS)
+    assert saved.version() != first and forest.predictors_of(saved.load(first)) == PREDICTORS
+
+
 @pytest.mark.parametrize("months", [1, 3, 5])
 def test_a_forest_of_very_few_months_stays_within_their_labels(spark, months):
     train = monthly(spark, x=range(months), prr3=[1.5] * months)
