@@ -102,7 +102,7 @@ def live_clean_snapshots(snapshots: DataFrame, location: Location) -> LiveReport
 def live_indicator_values(lines: DataFrame, location: Location) -> LiveReport:
     """The largest value and the number of records per series and month, over all downloads so far.
 
-    ``lines`` comes from :func:`~loantide.sources.indicator_csv.read_indicator_lines`. Broken ones are quarantined.
+    ``lines`` comes from :func:`~loantide.sources.indicator_csv.stream_indicator_lines`. Broken ones are quarantined.
     """
     table = Table(location, "series_group")
     series_group = F.pmod(F.hash(indicators.SERIES), F.lit(_SERIES_GROUPS))
