@@ -21,6 +21,7 @@ from loantide.sources.indicator_csv import stream_indicator_lines
 from loantide.sources.inputs import stream_input
 from loantide.sources.raw_files import unpack_files
 from loantide.streaming.reports import live_indicator_values, read_arrivals
+from loantide.streaming.sinks import LiveReport
 
 
 def stream_vintage_cube(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -56,33 +57,34 @@ def stream_indicator_files(
     Downloads carry no time of loading, so their names deal them out over the ``deliveries``.
     """
     run = Run(spark, input_dir, settings)
-    inbox, location = _new_stream_folders(run)
-    files, turn = run.read("indicator_files"), F.pmod(F.hash("file_name"), F.lit(deliveries))
-    report = live_indicator_values(stream_indicator_lines(spark, inbox.path), location)
-    for number in range(deliveries):
-        unpack_files(files.where(turn == number), "file_name", inbox)
-        report.catch_up()
-    return report.read()
+    waiting, inbox, location = _new_stream_folders(run)
+    delivery = F.format_string("delivery=%d", F.pmod(F.xxhash64("file_name"), F.lit(deliveries)))
+    unpack_files(run.read("indicator_files"), "file_name", waiting, subfolder=delivery)
+    return _deliver(waiting, inbox, live_indicator_values(stream_indicator_lines(spark, inbox.path), location))
 
 
 def _replay(run: Run, name: str) -> DataFrame:
     table, set_up = LIVE_REPORTS[name]
-    inbox, location = _new_stream_folders(run)
-    waiting, is_recent = inbox.sibling(".waiting"), loaded_from(run.settings.refresh_since)
+    waiting, inbox, location = _new_stream_folders(run)
+    is_recent = loaded_from(run.settings.refresh_since)
     delivery = loaded_from(datetime.combine(run.settings.as_of, time())).cast("int")
     recent = run.read(table).where(is_recent).withColumn("delivery", delivery)
     backlog = stream_input(run.spark, run.input_dir, table).where(~is_recent.eqNullSafe(True))
 
     report = set_up(run, backlog.unionByName(read_arrivals(run.spark, inbox.path, table)), location)
     side_by_side(run.spark, report.catch_up, lambda: recent.write.partitionBy("delivery").parquet(waiting.path))
+    return _deliver(waiting, inbox, report)
+
+
+def _deliver(waiting: Location, inbox: Location, report: LiveReport) -> DataFrame:
     for number, files in sorted(waiting.partitions("delivery").items()):
         files.move_to(inbox / number)
         report.catch_up()
     return report.read()
 
 
-def _new_stream_folders(run: Run) -> tuple[Location, Location]:
-    """An empty inbox and a place for the table. Replaying into an old stream would deliver every row twice."""
+def _new_stream_folders(run: Run) -> tuple[Location, Location, Location]:
+    """New places for the waiting deliveries, the inbox and the table. An old stream would get every row twice."""
     folder = run.output / "streams" / uuid.uuid4().hex
     (folder / "inbox").make_folder()
-    return folder / "inbox", folder / "table"
+    return folder / "waiting", folder / "inbox", folder / "table"

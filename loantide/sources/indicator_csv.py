@@ -42,8 +42,8 @@ def read_indicator_lines(spark: SparkSession, folder: str, encoding: str = WINDO
 
 
 def stream_indicator_lines(spark: SparkSession, folder: str, encoding: str = WINDOWS_KOREAN) -> DataFrame:
-    """As :func:`read_indicator_lines`, but a stream that takes in each download as it appears."""
-    return _checked_lines(spark, spark.readStream.options(**WATCH_OPTIONS), folder, encoding)
+    """As :func:`read_indicator_lines`, but a stream that takes in each download that appears below ``folder``."""
+    return _checked_lines(spark, spark.readStream.options(recursiveFileLookup=True, **WATCH_OPTIONS), folder, encoding)
 
 
 def accepted_records(lines: DataFrame) -> DataFrame:

@@ -26,11 +26,13 @@ _UNNAMED = "%"
 _BYTES_PER_TASK = 2**28
 
 
-def unpack_files(files: DataFrame, name: str, folder: Location, suffix: str = "") -> None:
+def unpack_files(
+    files: DataFrame, name: str, folder: Location, suffix: str = "", subfolder: Column | None = None
+) -> None:
     """Write each row's ``content``, bytes unchanged, to a file in ``folder`` called after the ``name`` column.
 
-    The executors do the writing. A file appears under its name only once it is whole, so a retried task
-    does no harm and a stream that watches the folder never sees half a file.
+    ``subfolder`` deals the files out over folders one level down. The executors do the writing. A file appears
+    under its name only once it is whole, so a retried task does no harm and a stream never sees half a file.
     """
     folder.make_folder()
     uri = re.sub(r"\As3[an]:", "s3:", folder.uri())
@@ -39,16 +41,19 @@ def unpack_files(files: DataFrame, name: str, folder: Location, suffix: str = ""
         filesystem, root = FileSystem.from_uri(uri)
         unfinished = f"{root}/.{uuid.uuid4().hex}"
         for batch in batches:
-            for file_name, content in zip(*batch.columns):
+            for place in batch["place"].unique():
+                filesystem.create_dir(f"{root}{place}")
+            for file_name, content, place in zip(*batch.columns):
                 encoded = re.sub(r"\A[._]|_\Z", lambda hit: f"%{ord(hit[0]):02X}", quote(file_name.as_py(), safe=""))
                 with filesystem.open_output_stream(unfinished, compression=None) as stream:
                     stream.write(content.as_buffer())
-                filesystem.move(unfinished, f"{root}/{encoded or _UNNAMED}{suffix}")
+                filesystem.move(unfinished, f"{root}{place}/{encoded or _UNNAMED}{suffix}")
             yield batch.select([0])
 
     # The time goes into creating files, so even a table that is small in bytes is spread over all cores.
     tasks = files.sparkSession.sparkContext.defaultParallelism
-    contents = files.select(name, F.col("content").cast("binary")).repartition(tasks, F.xxhash64(name))
+    below = F.lit("") if subfolder is None else F.concat(F.lit("/"), subfolder)
+    contents = files.select(name, F.col("content").cast("binary"), below.alias("place")).repartition(tasks, name)
     contents.mapInArrow(write_files, f"{name} string").write.format("noop").mode("append").save()
 
 
