@@ -10,7 +10,7 @@ from loantide.functions.months import months_in, with_month
 from loantide.operators import buckets, incidence, sketches, totals, vintage
 from loantide.operators.populations import closed_in, loaded_from
 from loantide.operators.snapshots import latest_versions
-from loantide.plans.run import Run
+from loantide.plans.run import Run, digest
 from loantide.plans.totals import totals_of
 from loantide.settings import DEFAULTS, Settings
 from loantide.sources.inputs import read_input
@@ -64,14 +64,14 @@ def vintage_cube(spark: SparkSession, input_dir: str, settings: Settings = DEFAU
 def vintage_cube_refresh(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Bring a cube that is stored by month up to date, rewriting only the months that have new rows.
 
-    New rows are those loaded from ``settings.refresh_since`` onward. If there is no such cube yet, it is first
-    built from the others. ``refreshed`` marks the months that were rewritten.
+    New rows are those loaded from ``settings.refresh_since`` onward. If no cube of the same products and
+    months is stored yet, it is first built from the others. ``refreshed`` marks the months that were rewritten.
     """
     run, since = Run(spark, input_dir, settings), settings.refresh_since
     cube = Table(run.output / "vintage_cube_by_month", "month", Partitions.SMALL)
-    loans = vintage_loans(run)
-    if not cube.exists():
-        cube.replace(vintage.vintage_cube(loans.where(~loaded_from(since))))
+    loans, population = vintage_loans(run), digest(settings.vintage_population)
+    if cube.stamp() != population:
+        cube.replace(vintage.vintage_cube(loans.where(~loaded_from(since))), population)
     months = refresh_cube(cube, loans, since)
     return cube.read().withColumn("refreshed", F.col("month").isin(months))
 
@@ -82,7 +82,7 @@ def refresh_cube(cube: Table, loans: DataFrame, since: datetime) -> list[date]:
     A month is computed afresh from all its rows, not added to, so repeating a refresh counts nothing twice.
     """
     months = months_in(loans.where(loaded_from(since)))
-    cube.replace_partitions(vintage.vintage_cube(closed_in(loans, months)))
+    cube.replace_partitions(vintage.vintage_cube(closed_in(loans, months)), cube.stamp() or "")
     log.info("refreshed %d months of %s", len(months), cube.location.path)
     return months
 

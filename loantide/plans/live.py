@@ -9,10 +9,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loantide.errors import SchemaError
+from loantide.errors import LoantideError, SchemaError
 from loantide.functions.months import LAST_MONTH
 from loantide.plans.borrowers import application_grades, bureau_standings
-from loantide.plans.run import Run
+from loantide.plans.run import Run, digest
 from loantide.settings import DEFAULTS, Settings
 from loantide.sources.filesystem import Location
 from loantide.sources.indicator_csv import stream_indicator_lines
@@ -62,4 +62,17 @@ def follow(spark: SparkSession, report: str, input_dir: str, settings: Settings
         arrivals = stream_indicator_lines(spark, folder.path)
     else:
         raise SchemaError(f"{table} must be a plain folder of downloads to be followed")
-    return set_up(run, arrivals, run.output / "live" / report)
+    location = run.output / "live" / report
+    _require_same_rules(location, run.settings)
+    return set_up(run, arrivals, location)
+
+
+def _require_same_rules(location: Location, settings: Settings) -> None:
+    """Refuse to add rows to totals that were selected or flagged by other rules."""
+    grading = (settings.new_loan_task, settings.multi_debt_loans, settings.latent_default_days)
+    rules, record = digest(settings.populations, grading), location.sibling(".rules.json")
+    begun_under = record.read_json().get("rules")
+    if begun_under is None:
+        record.write_json({"rules": rules})
+    elif begun_under != rules:
+        raise LoantideError(f"{location.path} was begun with other products, months or flags; use a new output folder")

@@ -15,8 +15,6 @@ from tests.sample_book import SampleBook
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     config = {
-        # Tests compile thousands of small plans and run each once, which suits the JVM's quick compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.driver.memory": "4g",
         "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.shuffle.partitions": "8",

@@ -112,3 +112,10 @@ def test_landing_quarantines_rows_unchanged_and_a_rerun_doubles_nothing(spark, t
     quarantined = spark.read.parquet(str(tmp_path / "out" / "quarantine" / "loan_snapshot")).drop("status")
     assert_same_rows(quarantined, input_frame(spark, "loan_snapshot", *unusable))
     assert tuples(book.vintage_cube(spark, str(tmp_path / "out" / "landed")), "mob", "gross_n") == [(0, 1)]
+
+
+def test_a_refresh_for_other_products_rebuilds_the_cube_instead_of_mixing_them(spark, tmp_path):
+    inputs = write_inputs(tmp_path / "in", loan_snapshot=[{}, {"product_subclass": "13", "close_month": "201802"}])
+    for subclass, key in (("11", 201801), ("13", 201802)):
+        settings = Settings(output_dir=str(tmp_path / "out"), cube_subclasses=(subclass,))
+        assert tuples(book.vintage_cube_refresh(spark, inputs, settings), "month") == [(month(key),)]

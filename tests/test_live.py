@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from loantide import Settings
-from loantide.errors import SchemaError
+from loantide.errors import LoantideError, SchemaError
 from loantide.plans import replay
 from loantide.plans.live import follow
 from loantide.sources.filesystem import WATCH_OPTIONS
@@ -27,8 +27,8 @@ class GrowingInput:
         pq.write_table(input_table(table, rows), path)
         return path
 
-    def catch_up(self, name):
-        report = follow(self.spark, name, str(self.folder), Settings(output_dir=str(self.output)))
+    def catch_up(self, name, **settings):
+        report = follow(self.spark, name, str(self.folder), Settings(output_dir=str(self.output), **settings))
         report.catch_up()
         return report.read()
 
@@ -49,6 +49,14 @@ def test_each_start_takes_only_new_files_even_of_months_after_the_as_of_month(gr
     assert tuples(growing.catch_up("roll_rates"), "month", "bucket_0") == [(month(201801), 2), (month(202401), 1)]
 
 
+def test_a_report_refuses_other_products_but_not_settings_that_leave_its_rows_alone(growing):
+    growing.add({})
+    growing.catch_up("vintage_cube")
+    with pytest.raises(LoantideError, match="begun with other products"):
+        growing.catch_up("vintage_cube", cube_subclasses=("13",))
+    assert tuples(growing.catch_up("vintage_cube", as_of=month(202101), lags=(3,)), "gross_n") == [(1,)]
+
+
 def test_a_file_that_was_written_years_before_it_arrives_still_counts(growing):
     growing.add({"grade": 3}, table="bureau_records")
     growing.catch_up("bureau_states")
