@@ -6,6 +6,7 @@ otherwise the last digit of a label, which differs between processors, would dec
 """
 
 import math
+import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -16,11 +17,10 @@ from itertools import product
 import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loantide.errors import FitError, MissingPredictorsError
@@ -30,8 +30,11 @@ from loantide.session import cached, side_by_side
 
 _ROWS_PER_TASK = 10_000
 
-# From fewer rows MLlib may draw an empty bootstrap sample, and the tree grown on it predicts zero.
-_MIN_ROWS_TO_BOOTSTRAP = 20
+# Split statistics per task and pass. The folds of a cross-validation share the executors' memory.
+_STATISTICS_MB = 64
+
+# MLlib may draw an empty bootstrap sample. The tree grown on it is a lone leaf of zero, which no rate ratio can give.
+_EMPTY_TREE = re.compile(r"^ *Tree \d+ .*:\n *Predict: 0\.0$", re.MULTILINE)
 
 
 @dataclass(frozen=True)
@@ -39,19 +42,16 @@ class ForestSettings:
     """How forests are grown and validated.
 
     Attributes:
-        trees: Trees in a forest that is used to predict.
-        tuning_trees: Trees in a forest that only serves to compare settings.
-        min_leaf_rows: With 3, no node of five rows or fewer is split.
-        max_depth: Bounds the size of a model however many portfolios it is trained on. Each level also costs
-            MLlib one pass over the training rows.
+        trees: Trees in every forest, those of the cross-validation included.
+        min_leaf_rows: The fewest rows on either side of a split.
+        max_depth: By default the most that MLlib allows.
         folds: Folds of the cross-validation.
         holdout_months: The latest labelled months, which neither tuning nor training sees.
     """
 
-    trees: int = 100
-    tuning_trees: int = 25
-    min_leaf_rows: int = 3
-    max_depth: int = 6
+    trees: int = 500
+    min_leaf_rows: int = 2
+    max_depth: int = 30
     folds: int = 5
     holdout_months: int = 12
     seed: int = 1
@@ -98,9 +98,9 @@ def cross_validate(train: DataFrame, predictors: Sequence[str], settings: Forest
 
         def trial(mtry: int, fold: int) -> dict:
             n_valid = len(range(fold - 1, n_train, settings.folds))
-            options = _forest_options(settings, n_train - n_valid, mtry) | {"numTrees": settings.tuning_trees}
-            forest = _Regressor(labelCol=LABEL, **options).fit(examples.where(f"fold <> {fold}"))
-            rmse = RegressionEvaluator(labelCol=LABEL).evaluate(forest.transform(examples.where(f"fold = {fold}")))
+            forest, mean = _grow(examples.where(f"fold <> {fold}"), settings, mtry)
+            validated = forest.transform(examples.where(f"fold = {fold}"))
+            rmse = validated.selectExpr(f"sqrt(avg(pow({mean} - {LABEL}, 2)))").first()[0]
             return {"mtry": mtry, "fold": fold, "n_train": n_train, "n_valid": n_valid, "rmse": rmse}
 
         count = len(predictors)
@@ -123,9 +123,12 @@ def train_forecaster(
     keys: Sequence[str] = (),
 ) -> PipelineModel:
     """A regression forest of the label on the predictors alone, trying a third of them per split by default."""
-    with _examples(train, predictors, keys) as (examples, count):
-        forest = _Regressor(labelCol=LABEL, predictionCol="pred", **_forest_options(settings, count, mtry))
-        return PipelineModel([_assembler(predictors), forest.fit(examples)])
+    with _examples(train, predictors, keys) as (examples, _):
+        forest, mean = _grow(examples, settings, mtry)
+    # Rounding could otherwise carry a mean of labels a hair beyond them.
+    lowest, highest = train.agg(F.min(LABEL), F.max(LABEL)).first()
+    finish = SQLTransformer(statement=f"SELECT *, least(greatest({mean}, {lowest}D), {highest}D) AS pred FROM __THIS__")
+    return PipelineModel([_assembler(predictors), forest, finish])
 
 
 def predictors_of(model: PipelineModel) -> list[str]:
@@ -137,15 +140,15 @@ def score_forecast(model: PipelineModel, matrix: DataFrame) -> DataFrame:
     """Add the prediction ``pred``. Raises :class:`MissingPredictorsError` if the matrix lacks any predictor."""
     if missing := [predictor for predictor in predictors_of(model) if predictor not in matrix.columns]:
         raise MissingPredictorsError(f"the saved model needs predictors that are unavailable: {', '.join(missing)}")
-    return model.transform(matrix).drop("features")
+    return model.transform(matrix).drop("features", "prediction")
 
 
 def classify_direction(matrix: DataFrame, predictors: Sequence[str], settings: ForestSettings) -> DataFrame:
     """Learn ``target`` from the rows whose ``split`` is ``train``; add ``p_up`` and ``predicted`` to all rows."""
     # Declaring both classes keeps the probability two long even if training shows only one of them.
     rising = F.expr("int(target = 1)").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
-    with _examples(matrix.where("split = 'train'").select("*", rising), predictors) as (examples, count):
-        forest = RandomForestClassifier(**_forest_options(settings, count)).fit(examples)
+    with _examples(matrix.where("split = 'train'").select("*", rising), predictors) as (examples, _):
+        forest = RandomForestClassifier(**_forest_options(settings)).fit(examples)
     return (
         forest.transform(_assembler(predictors).transform(matrix))
         .withColumn("p_up", vector_to_array(F.col("probability"))[1])
@@ -226,12 +229,21 @@ def _examples(rows: DataFrame, predictors: Sequence[str], keys: Sequence[str] =
         yield examples, count
 
 
-def _forest_options(settings: ForestSettings, rows: int, mtry: int | None = None) -> dict:
+def _grow(examples: DataFrame, settings: ForestSettings, mtry: int | None) -> tuple[RandomForestRegressionModel, str]:
+    """A forest, and the SQL that turns its ``prediction`` into the mean over the trees that saw any row."""
+    forest = _Regressor(labelCol=LABEL, **_forest_options(settings, mtry)).fit(examples)
+    grown = settings.trees - len(_EMPTY_TREE.findall(forest.toDebugString))
+    if not grown:
+        raise FitError(f"none of {settings.trees} trees drew a row")
+    return forest, f"prediction * {settings.trees / grown}D"
+
+
+def _forest_options(settings: ForestSettings, mtry: int | None = None) -> dict:
     return {
         "numTrees": settings.trees,
         "maxDepth": settings.max_depth,
         "minInstancesPerNode": settings.min_leaf_rows,
         "featureSubsetStrategy": "auto" if mtry is None else str(mtry),
-        "bootstrap": rows >= _MIN_ROWS_TO_BOOTSTRAP,
+        "maxMemoryInMB": _STATISTICS_MB,
         "seed": settings.seed,
     }

@@ -6,6 +6,7 @@ import duckdb
 import pandas as pd
 
 from loantide import Settings
+from loantide.operators.forest import ForestSettings
 from loantide.plans.sql import standalone_sql
 from loantide.sources.schemas import SCHEMAS
 from tests import dense_apc
@@ -21,7 +22,7 @@ class SampleBook:
         self.spark = spark
         self.folder = folder
         self.output_dir = output_dir
-        self.settings = Settings(output_dir=str(output_dir))
+        self.settings = Settings(output_dir=str(output_dir), forest=ForestSettings(trees=100))
 
     def run(self, job, **options):
         return job(self.spark, str(self.folder), self.settings, **options)

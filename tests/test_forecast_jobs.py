@@ -52,7 +52,8 @@ def test_refit_fits_the_training_months_and_follows_the_held_out_year(medium_boo
 
 
 def test_a_run_from_nothing_gives_the_same_predictions(spark, medium_book, fit):
-    again = by_month(forecast.forecaster_refit(spark, str(medium_book.folder)))
+    afresh = replace(medium_book.settings, output_dir=None)
+    again = by_month(forecast.forecaster_refit(spark, str(medium_book.folder), afresh))
     np.testing.assert_allclose(again.pred, fit.pred, rtol=1e-12)
 
 

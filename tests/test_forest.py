@@ -13,7 +13,7 @@ from loantide.sources.filesystem import Location
 from loantide.sources.models import SavedModel
 from tests.helpers import frame, in_month_order, month, monthly, tuples
 
-SMALL = forest.ForestSettings(trees=10, tuning_trees=3)
+SMALL = forest.ForestSettings(trees=10)
 PREDICTORS = ["signal_lag6", "ma3_4_lag7"]
 
 
@@ -88,6 +88,33 @@ def test_a_forest_of_very_few_months_stays_within_their_labels(spark, months):
     assert set(tuples(forest.score_forecast(model, train), "pred")) == {(1.5,)}
 
 
+@pytest.mark.parametrize("months", [2, 4, 5])
+def test_trees_that_drew_no_row_do_not_drag_the_mean_down(spark, months):
+    labels = [1000 + step for step in range(months)]
+    train = monthly(spark, x=[0] * months, prr3=labels)
+    model = forest.train_forecaster(train, ["x"], forest.ForestSettings())
+    assert forest.score_forecast(model, train).first().pred == pytest.approx(np.mean(labels), abs=0.2)
+
+
+@pytest.mark.parametrize("months", [19, 21])
+def test_full_forests_are_bagged_at_every_size(matrix, months):
+    grown = forest.train_forecaster(matrix.orderBy("month").limit(months), PREDICTORS, forest.ForestSettings()).stages[1]
+    assert (grown.getBootstrap(), grown.getNumTrees, grown.getMaxDepth(), grown.getMinInstancesPerNode()) == (True, 500, 30, 2)
+
+
+def test_tuning_tries_the_very_forests_that_are_fitted(matrix, monkeypatch):
+    fit, options = forest._Regressor.fit, []
+
+    def recorded(regressor, rows):
+        options.append({parameter.name: value for parameter, value in regressor.extractParamMap().items()})
+        return fit(regressor, rows)
+
+    monkeypatch.setattr(forest._Regressor, "fit", recorded)
+    forest.cross_validate(matrix.dropna(), PREDICTORS, SMALL)
+    forest.train_forecaster(matrix.dropna(), PREDICTORS, SMALL, mtry=2)
+    assert options == options[-1:] * 6
+
+
 def test_missing_predictors_are_named(matrix, model):
     with pytest.raises(MissingPredictorsError, match="unavailable: signal_lag6$"):
         forest.score_forecast(model, matrix.drop("signal_lag6"))

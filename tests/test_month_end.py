@@ -12,7 +12,7 @@ from loantide.plans import forecast
 from loantide.plans.month_end import STAGES, month_end_run_resume, run_month_end
 from tests.helpers import assert_same_rows, data_files, input_table, month, tuples, write_inputs
 
-QUICK = Settings(forest=ForestSettings(trees=5, tuning_trees=2))
+QUICK = Settings(forest=ForestSettings(trees=5))
 
 
 @pytest.fixture
