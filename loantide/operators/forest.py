@@ -189,15 +189,32 @@ def backtest(
     )
 
 
-def feature_importance(spark: SparkSession, model: PipelineModel) -> DataFrame:
-    """Each predictor's share in the reduction of squared error, averaged over the trees, and each family's total."""
-    shares = pa.table({"feature": predictors_of(model), "importance": model.stages[-1].featureImportances.toArray()})
-    return spark.createDataFrame(shares).selectExpr(
+def feature_importance(nodes: DataFrame, predictors: Sequence[str]) -> DataFrame:
+    """Each predictor's share in the whole forest's reduction of squared error, and each family's total.
+
+    ``nodes`` is the table in which MLlib saves a forest. Its own figure would weigh all trees alike, however little
+    error one of them removes.
+    """
+    reductions = (
+        nodes.where("nodeData.leftChild >= 0")
+        .groupBy(F.col("nodeData.split.featureIndex").alias("number"))
+        .agg(F.expr("sum(CAST(nodeData.gain * nodeData.impurityStats[0] AS DECIMAL(38, 22))) AS reduction"))
+    )
+    shares = (
+        nodes.sparkSession.createDataFrame(pa.table({"number": range(len(predictors)), "feature": predictors}))
+        .join(reductions, "number", "left")
+        .selectExpr(
+            "feature",
+            "regexp_replace(feature, '_lag[0-9]+$', '') AS family",
+            "coalesce(try_divide(double(reduction), sum(reduction) OVER ()), 0) AS importance",
+        )
+    )
+    return shares.selectExpr(
         "feature",
-        "substring_index(feature, '_lag', 1) AS family",
+        "family",
         "int(substring_index(feature, '_lag', -1)) AS lag_months",
         "importance",
-        "sum(importance) OVER (PARTITION BY substring_index(feature, '_lag', 1)) AS family_importance",
+        "sum(importance) OVER (PARTITION BY family) AS family_importance",
         "row_number() OVER (ORDER BY importance DESC, feature) AS position",
     )
 

@@ -118,7 +118,8 @@ def forecaster_holdout_errors(spark: SparkSession, input_dir: str, settings: Set
 
 def forecaster_feature_importance(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show which indicators and lags drive the saved forecaster."""
-    return forest.feature_importance(spark, current_forecaster(Run.one_pass(spark, input_dir, settings)).load())
+    forecaster = current_forecaster(Run.one_pass(spark, input_dir, settings))
+    return forest.feature_importance(forecaster.nodes(), forecaster.predictors())
 
 
 def monthly_forecast(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame
 
 from loantide.errors import LoantideError
 from loantide.sources.filesystem import Location
@@ -33,10 +34,21 @@ class SavedModel:
 
     def load(self, version: str | None = None) -> PipelineModel:
         """The given version, by default the one in use."""
+        return PipelineModel.load(self._folder(version).path)
+
+    def predictors(self) -> list[str]:
+        """The predictors of the version in use, in the order in which it numbers them."""
+        return self._in_use.read_json()["predictors"]
+
+    def nodes(self) -> DataFrame:
+        """The nodes of all trees of the version in use, as MLlib stores them."""
+        return self.location.spark.read.parquet(self._folder().path + "/stages/1_*/data")
+
+    def _folder(self, version: str | None = None) -> Location:
         version = version or self.version()
         if version is None:
             raise LoantideError(f"{self.location.path} holds no model")
-        return PipelineModel.load((self.location / version).path)
+        return self.location / version
 
     @property
     def _in_use(self) -> Location:

@@ -30,19 +30,43 @@ def model(matrix):
     return forest.train_forecaster(train, PREDICTORS, SMALL, mtry=2)
 
 
+def importance(spark, model, folder):
+    saved = SavedModel(Location(spark, folder / "model"))
+    saved.save(model, PREDICTORS)
+    return forest.feature_importance(saved.nodes(), saved.predictors())
+
+
 def test_the_latest_labelled_months_are_held_out(spark):
     split = forest.split_holdout(monthly(spark, y=[1, None, 1, 1, None, 1, None]), "y", 2)
     assert in_month_order(split, "split") == "train unlabelled train holdout unlabelled holdout unlabelled".split()
 
 
-def test_the_forest_finds_the_signal(spark, matrix, model):
+def test_the_forest_finds_the_signal(spark, matrix, model, tmp_path):
     scored = forest.score_forecast(model, forest.split_holdout(matrix, "prr3", 12))
     held_out = scored.where("split = 'holdout'").toPandas()
     assert np.sqrt(np.mean((held_out.pred - held_out.prr3) ** 2)) < 0.4 * held_out.prr3.std()
-    ranking = tuples(forest.feature_importance(spark, model), "position", "family", "lag_months")
+    ranking = tuples(importance(spark, model, tmp_path), "position", "family", "lag_months")
     assert ranking == [(1, "signal", 6), (2, "ma3_4", 7)]
 
 
+def test_importance_pools_two_trees_of_unequal_gain(spark, matrix, tmp_path):
+    for seed in range(20):
+        stumps = replace(SMALL, trees=2, max_depth=1, seed=seed)
+        model = forest.train_forecaster(matrix.dropna(), PREDICTORS, stumps, mtry=1)
+        if list(model.stages[1].featureImportances) == [0.5, 0.5]:
+            break
+    shares = dict(tuples(importance(spark, model, tmp_path), "feature", "importance"))
+    assert 0 < shares["ma3_4_lag7"] < 0.3 and sum(shares.values()) == pytest.approx(1)
+
+
+def test_importance_weighs_each_gain_by_the_rows_of_its_node(spark):
+    schema = "nodeData struct<gain: double, impurityStats: array<double>, leftChild: int, split: struct<featureIndex: int>>"
+    splits = [(3.0, [10.0], 1, (0,)), (1.0, [4.0], 2, (1,)), (0.6, [10.0], 1, (1,)), (-1.0, [6.0], -1, (-1,))]
+    nodes = spark.createDataFrame([(split,) for split in splits], schema)
+    shares = forest.feature_importance(nodes, ["a_lag6", "b_lag6", "b_lag7"])
+    assert tuples(shares, "position", "importance", "family_importance") == [(1, 0.75, 0.75), (2, 0.25, 0.25), (3, 0, 0.25)]
+
+
 def test_the_forest_depends_on_the_seed_but_not_on_the_layout_of_its_rows(matrix):
     def predictions(rows, settings):
         return tuples(forest.score_forecast(forest.train_forecaster(rows.dropna(), PREDICTORS, settings), matrix))
