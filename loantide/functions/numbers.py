@@ -9,6 +9,10 @@ REPORTING_UNIT = 1e8
 # Results of floating-point arithmetic this close to zero are zero.
 ZERO_TOLERANCE = 1e-9
 
+# Amounts are summed in two parts, split at this bit. That keeps 64-bit sums exact for totals up to 1e26 and groups of
+# up to 5e11 rows, at a fraction of the cost of decimals.
+_LOW_BITS = 24
+
 _DECIMAL_PATTERN = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 
 
@@ -27,13 +31,27 @@ def count_where(condition: str) -> Column:
     return F.expr(f"count(if({condition}, 1, NULL))")
 
 
-def money_sum(amount: str, where: str = "true", unit: float = REPORTING_UNIT) -> Column:
-    """Total of the SQL expression ``amount`` in multiples of ``unit``; rows that fail ``where`` add 0.
+def money_sum(*amounts: str, where: str = "true", times: str = "1", unit: float | None = REPORTING_UNIT) -> Column:
+    """Total of the whole-number SQL expressions ``amounts``, in multiples of ``unit``; exact before it is scaled.
 
-    Whole currency units are added as doubles and scaled once at the end. That is exact, and so
-    independent of row order, up to 9e15 units, and unlike a 64-bit sum it cannot overflow beyond.
+    Each row counts ``times`` times. One that fails ``where`` adds 0, and one with a null amount is skipped.
+    Without a ``unit`` the total stays a decimal number of currency units, for :func:`total_of` to add up further.
     """
-    return F.expr(f"sum(if({where}, CAST({amount} AS DOUBLE), 0D)) / {float(unit)!r}D")
+
+    def total(part: str) -> str:
+        parts = " + ".join(f"(bigint({amount}) {part})" for amount in amounts)
+        return f"CAST(sum(if({where}, ({parts}) * {times}, 0)) AS DECIMAL(19))"
+
+    return _scaled(f"{total(f'>> {_LOW_BITS}')} * {2**_LOW_BITS}BD + {total(f'& {2**_LOW_BITS - 1}')}", unit)
+
+
+def total_of(subtotal: str, unit: float | None = REPORTING_UNIT) -> Column:
+    """Add up the results of a :func:`money_sum` that had no unit."""
+    return _scaled(f"sum({subtotal})", unit)
+
+
+def _scaled(total: str, unit: float | None) -> Column:
+    return F.expr(f"CAST({total} AS DECIMAL(28))" if unit is None else f"double({total}) / {float(unit)!r}D")
 
 
 def snap_to_zero(value: Column) -> Column:

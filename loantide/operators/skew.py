@@ -13,6 +13,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MIN_HOT_ROWS = 10_000
+
 # Bounds the list of hot keys. A key that misses the list has under a thousandth of the rows, and is joined in
 # the ordinary way.
 _MAX_HOT_KEYS = 1000
@@ -31,7 +33,7 @@ class Lookup(NamedTuple):
     keys: Sequence[str]
 
 
-def left_join_lookups(facts: DataFrame, *lookups: Lookup, min_hot_rows: int = 10_000) -> DataFrame:
+def left_join_lookups(facts: DataFrame, *lookups: Lookup, min_hot_rows: int = MIN_HOT_ROWS) -> DataFrame:
     """Left-join each lookup to ``facts``, splitting the hot keys.
 
     A key is hot if it has at least ``min_hot_rows`` facts, and over half of what an even shuffle gives one task.
@@ -39,7 +41,7 @@ def left_join_lookups(facts: DataFrame, *lookups: Lookup, min_hot_rows: int = 10
     lookups. What that job finds decides only where rows are joined, never which.
     """
     tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot_keys = {} if _fits_one_task(facts) else _find_hot_keys(facts, lookups, tasks, min_hot_rows)
+    hot_keys = find_hot_keys(facts, [lookup.keys for lookup in lookups], min_hot_rows)
     joined = facts.withColumn("row_place", _row_place(facts)) if hot_keys else facts
     for number, lookup in enumerate(lookups):
         if number in hot_keys:
@@ -55,10 +57,13 @@ def _fits_one_task(rows: DataFrame) -> bool:
     return int(str(size)) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def _find_hot_keys(facts: DataFrame, lookups: Sequence[Lookup], tasks: int, min_hot_rows: int) -> dict[int, list[int]]:
-    """The hashes of the hot keys, by the number of each lookup that has any."""
+def find_hot_keys(facts: DataFrame, key_sets: Sequence[Sequence[str]], min_hot_rows: int) -> dict[int, list[int]]:
+    """The ``xxhash64`` of the hot keys, by the number of each set of key columns that has any."""
+    if _fits_one_task(facts):
+        return {}
+    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     fraction = min(1.0, _MIN_SAMPLED / min_hot_rows)
-    hashes = F.array([F.xxhash64(*lookup.keys) for lookup in lookups])
+    hashes = F.array([F.xxhash64(*keys) for keys in key_sets])
     # Fetched, not left lazy, because both sides of a join must agree on the hot keys even after a retry.
     largest = (
         facts.sample(fraction, seed=0)
@@ -67,7 +72,7 @@ def _find_hot_keys(facts: DataFrame, lookups: Sequence[Lookup], tasks: int, min_
         .agg(F.count("*").alias("sampled"))
         .where(F.col("sampled") >= fraction * min_hot_rows)
         .orderBy(F.desc("sampled"))
-        .take((_MAX_HOT_KEYS + 1) * len(lookups))
+        .take((_MAX_HOT_KEYS + 1) * len(key_sets))
     )
     hot = {}
     for number, key_hash, sampled in largest:

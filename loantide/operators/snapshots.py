@@ -1,15 +1,17 @@
 """Validation and clean-up of raw month-end snapshot rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loantide.functions.months import month_start
-from loantide.functions.numbers import count_where, money_sum
+from loantide.functions.numbers import count_where, money_sum, total_of
+from loantide.operators.skew import MIN_HOT_ROWS, find_hot_keys
 
 USABLE = "ok"
 
 # Of the versions of a loan-month, the greatest in this order wins. Nulls are lowest.
-_WINNER = "max(struct(loaded_at, balance, ppd, writeoff))"
+_PRECEDENCE = ("loaded_at", "balance", "ppd", "writeoff")
+_WINNER = f"max(struct({', '.join(_PRECEDENCE)}))"
 
 
 def with_status(snapshots: DataFrame) -> DataFrame:
@@ -44,6 +46,20 @@ def latest_versions(loans: DataFrame) -> DataFrame:
     )
 
 
+def loan_histories(loans: DataFrame, min_hot_rows: int = MIN_HOT_ROWS) -> DataFrame:
+    """The rows of :func:`latest_versions`, with each loan's months together and in order.
+
+    One shuffle and one sort serve both this and any window over a loan's months that follows. Only a loan that is
+    repeated so often that it would overload its task is reduced beforehand; a job over the ids looks for those at once.
+    """
+    versions = loans.select("loan_id", "month", "ppd", "balance", "writeoff", "loaded_at")
+    if hot := find_hot_keys(versions, [["loan_id"]], min_hot_rows):
+        is_hot = F.xxhash64("loan_id").isin(hot[0])
+        versions = versions.where(~is_hot).unionByName(latest_versions(versions.where(is_hot)))
+    following = F.lead("month").over(Window.partitionBy("loan_id").orderBy("month", *_PRECEDENCE))
+    return versions.withColumn("following", following).where("following IS DISTINCT FROM month").drop("following")
+
+
 def repeat_totals(loans: DataFrame) -> DataFrame:
     """Per month, how many loans were delivered more than once or late, and what the extra rows add.
 
@@ -57,7 +73,7 @@ def repeat_totals(loans: DataFrame) -> DataFrame:
             F.count("*").alias("versions"),
             F.expr(f"min({amounts}) < max({amounts}) AS corrected"),
             F.min("loaded_at").alias("first_loaded"),
-            money_sum("coalesce(balance, 0)", unit=1).alias("owed"),
+            money_sum("coalesce(balance, 0)", unit=None).alias("owed"),
             F.expr(f"coalesce({_WINNER}.balance, 0) AS latest_owed"),
         )
         .groupBy("month")
@@ -67,7 +83,7 @@ def repeat_totals(loans: DataFrame) -> DataFrame:
             count_where("versions > 1").alias("repeated_loans"),
             count_where("corrected").alias("corrected_loans"),
             count_where("date(first_loaded) >= add_months(month, 2)").alias("late_loans"),
-            money_sum("owed").alias("balance"),
+            total_of("owed").alias("balance"),
             money_sum("latest_owed").alias("latest_balance"),
         )
     )

@@ -1,6 +1,7 @@
 """Jobs that describe the loan book from its snapshots alone: vintages, delinquency and roll rates."""
 
 import logging
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from loantide.functions.months import months_in, with_month
 from loantide.operators import buckets, incidence, sketches, totals, vintage
 from loantide.operators.populations import closed_in, loaded_from
-from loantide.operators.snapshots import latest_versions
+from loantide.operators.snapshots import loan_histories
 from loantide.plans.run import Run, digest
 from loantide.plans.totals import totals_of
 from loantide.settings import DEFAULTS, Settings
@@ -101,13 +102,14 @@ def loan_bucket_transitions(spark: SparkSession, input_dir: str, settings: Setti
     """Follow each unsecured loan from close to close, giving the true transition matrix behind the roll rates."""
     loans = with_month(read_input(spark, input_dir, "loan_snapshot"), "close_month", last=settings.as_of)
     unsecured = loans.where(F.col("product_class").isin(list(settings.unsecured_classes)))
-    return buckets.bucket_transitions(latest_versions(unsecured), settings.as_of)
+    return buckets.bucket_transitions(loan_histories(unsecured), settings.as_of)
 
 
 def first_delinquency_curves(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show what share of each year's loans has ever been two payments behind, which cures hide from the cube."""
-    spells = incidence.loan_spells(vintage_loans(Run(spark, input_dir, settings)), settings.as_of)
-    return incidence.first_delinquency_curves(spells)
+    # Unlike the cube, these curves need every loan from its very first close.
+    loans = vintage_loans(Run(spark, input_dir, replace(settings, cube_from=settings.first_cohort)))
+    return incidence.first_delinquency_curves(incidence.loan_spells(loans, settings.as_of))
 
 
 def portfolio_vintage_curves(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -166,8 +166,15 @@ def portfolio_apc_effects(spark: SparkSession, input_dir: str, settings: Setting
 
 def portfolio_fit_status(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Say for each portfolio how well its model fits and how its delinquency drifts, or why it has no model."""
-    return fit_summary(saved_portfolio_models(Run(spark, input_dir, settings)), PORTFOLIO).selectExpr(
-        *PORTFOLIO, "failure", "n_cells", "resid_df", "deviance", "exp(log_drift) AS drift"
+    run = Run(spark, input_dir, settings)
+    portfolios = run.read("loan_snapshot").select(*PORTFOLIO).distinct()
+    return portfolios.join(fit_summary(saved_portfolio_models(run), PORTFOLIO), list(PORTFOLIO), "left").selectExpr(
+        *PORTFOLIO,
+        "if(model IS NULL, 'no cells', failure) AS failure",
+        "if(model IS NULL, 0, n_cells) AS n_cells",
+        "resid_df",
+        "deviance",
+        "exp(log_drift) AS drift",
     )
 
 

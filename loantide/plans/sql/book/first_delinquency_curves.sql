@@ -2,8 +2,11 @@
 WITH spells AS (
     SELECT loan_id, min(cohort) AS made, min(month) AS first_seen, max(month) AS last_seen,
            min(month) FILTER (ppd >= 2 OR writeoff > 0) AS first_bad
-    FROM cube_loans
-    WHERE mob >= 0 AND month <= DATE '2020-02-01'
+    FROM (SELECT *, date_trunc('month', orig_date)::DATE AS cohort FROM dated_snapshots)
+    WHERE month BETWEEN cohort AND DATE '2020-02-01'
+      AND cohort >= DATE '2006-01-01'
+      AND product_subclass IN ('11', '12')
+      AND (balance > 0 OR writeoff > 0)
     GROUP BY loan_id
 ), followed AS (
     SELECT *, unnest(generate_series(first_seen, coalesce(first_bad, last_seen), INTERVAL 1 MONTH))::DATE AS month

@@ -55,10 +55,13 @@ class SampleBook:
     def dense_effects(self):
         return dense_apc.effects(self.cells)
 
+    @cached_property
+    def portfolio_cells(self):
+        return self.stated("cube_loans").query("loans", _PORTFOLIO_CELLS).df()
+
     @cached_property
     def dense_portfolio_effects(self):
-        cells = self.stated("cube_loans").query("loans", _PORTFOLIO_CELLS).df()
-        fits = {portfolio: dense_apc.effects(own) for portfolio, own in cells.groupby("portfolio_id")}
+        fits = {portfolio: dense_apc.effects(own) for portfolio, own in self.portfolio_cells.groupby("portfolio_id")}
         return pd.concat(fits, names=["portfolio_id"]).reset_index(level=0)
 
     @cached_property

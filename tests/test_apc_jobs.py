@@ -12,7 +12,7 @@ from loantide.operators.apc.effects import period_effect
 from loantide.plans import effects
 from loantide.plans.run import Run
 from tests import dense_apc
-from tests.helpers import assert_same_rows, month
+from tests.helpers import assert_same_rows, month, tuples, write_inputs
 
 TOLERANCE = 1e-6
 
@@ -63,6 +63,26 @@ def test_portfolios_without_a_fit_are_listed_with_the_reason(any_book):
     assert dict(zip(listed.portfolio_id, listed.failure)) == {key: why for key, why in expected.items() if why}
 
 
+def test_a_portfolio_without_seasoned_unsecured_loans_is_listed_too(spark, tmp_path):
+    loans = [{"portfolio_id": 1, "product_subclass": "21"}, {"portfolio_id": 2, "close_month": "201707"}]
+    status = effects.portfolio_fit_status(spark, write_inputs(tmp_path, loan_snapshot=loans))
+    assert tuples(status) == [(portfolio, "no cells", 0, None, None, None) for portfolio in (1, 2)]
+
+
+def test_each_portfolios_deviance_and_drift(any_book):
+    fitted_portfolios = any_book.run(effects.portfolio_fit_status).where("failure IS NULL").collect()
+    assert fitted_portfolios
+    for status in fitted_portfolios:
+        own = any_book.portfolio_cells[any_book.portfolio_cells.portfolio_id == status.portfolio_id]
+        cells = dense_apc.with_events(dense_apc.numbered(own))
+        coefficients, _, fitted = dense_apc.poisson(nested_designs(cells)["age_period_cohort"], cells)
+        events = cells.events.to_numpy()
+        deviance = 2 * np.sum(events * np.log(np.maximum(events, 1) / fitted) - (events - fitted))
+        slopes = [dense_apc.line_weights(cells[axis], dense_apc.JANUARY_2008)[1] for axis in ("period", "cohort")]
+        drift = np.exp(np.concatenate(slopes) @ coefficients[cells.age.nunique() :])
+        assert (status.deviance, status.drift) == pytest.approx((deviance, drift), rel=TOLERANCE)
+
+
 def test_nested_models(any_book):
     cells = dense_apc.with_events(dense_apc.numbered(any_book.cells))
     events, rows = cells.events.to_numpy(), []

@@ -11,7 +11,17 @@ from loantide.plans import book, intake
 from loantide.plans.borrowers import merged_history
 from loantide.plans.run import Run
 from loantide.settings import DEFAULTS
-from tests.helpers import assert_same_rows, data_files, frame, in_month_order, input_frame, month, tuples, write_inputs
+from tests.helpers import (
+    assert_same_rows,
+    data_files,
+    frame,
+    in_month_order,
+    input_frame,
+    month,
+    physical_plan,
+    tuples,
+    write_inputs,
+)
 
 
 def loans(spark, *rows):
@@ -89,6 +99,15 @@ def test_roll_rates_come_in_month_order(small_book):
 def test_the_latest_version_wins_whole(spark, loser, winner):
     alone = snapshots.latest_versions(loans(spark, winner))
     assert tuples(snapshots.latest_versions(loans(spark, loser, winner, loser))) == tuples(alone)
+    assert tuples(snapshots.loan_histories(loans(spark, loser, winner, loser))) == tuples(alone)
+
+
+def test_a_much_repeated_loan_is_reduced_before_it_is_shuffled(spark, session_setting):
+    session_setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = loans(spark, *({"balance": number} for number in range(300)), *({"loan_id": loan} for loan in range(2, 99)))
+    histories = snapshots.loan_histories(rows, min_hot_rows=20)
+    assert "partial_max" in physical_plan(histories)
+    assert_same_rows(histories, snapshots.latest_versions(rows))
 
 
 def test_a_loan_that_skips_a_close_goes_missing(spark):
