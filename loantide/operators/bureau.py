@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loantide.functions.months import shifted
-from loantide.functions.numbers import money_sum
+from loantide.functions.numbers import money_sum, total_of
 
 STATE_COLUMNS = ("grade", "open_loans", "overdue_days", "subprime_amt")
 
@@ -56,9 +56,9 @@ def grade_migration(loans: DataFrame, states: DataFrame, months: int) -> DataFra
     return (
         loans.where("customer_id IS NOT NULL")
         .groupBy("customer_id", "month")
-        .agg(money_sum("balance", unit=1).alias("owed"))
+        .agg(money_sum("balance", unit=None).alias("owed"))
         .join(now, ["customer_id", "month"], "left")
         .join(earlier, ["customer_id", "month"], "left")
         .groupBy("month", "from_grade", "to_grade")
-        .agg(F.count("*").alias("customers"), money_sum("owed").alias("balance"))
+        .agg(F.count("*").alias("customers"), total_of("owed").alias("balance"))
     )

@@ -33,14 +33,15 @@ class Population:
 
     def select(self, snapshots: DataFrame) -> DataFrame:
         """The rows that belong, repeats included, with their closing ``month`` added."""
-        return with_month(snapshots, "close_month", self.first_month, self.last_month).where(self._loan_condition())
+        return with_month(snapshots, "close_month", self.first_month, self.last_month).where(self.loan_condition())
 
     def contains(self) -> Column:
         """Whether a snapshot row that has its ``month`` belongs; never null."""
         in_range = F.col("month").between(self.first_month or FIRST_MONTH, self.last_month or LAST_MONTH)
-        return (in_range & self._loan_condition()).eqNullSafe(True)
+        return (in_range & self.loan_condition()).eqNullSafe(True)
 
-    def _loan_condition(self) -> Column:
+    def loan_condition(self) -> Column:
+        """All tests but that of the closing month."""
         condition = F.expr("balance > 0 OR writeoff > 0" if self.with_written_off else "balance > 0")
         if self.first_cohort is not None:
             condition &= F.col("orig_date") >= self.first_cohort

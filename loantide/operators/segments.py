@@ -15,10 +15,12 @@ SEGMENT = ("month", "grade", *FLAGS)
 LOW_GRADES = (0, 8, 9, 10)
 
 
-def risk_segment_exposure(graded: DataFrame, keys: Sequence[str] = (), unit: float = REPORTING_UNIT) -> DataFrame:
+def risk_segment_exposure(
+    graded: DataFrame, keys: Sequence[str] = (), unit: float | None = REPORTING_UNIT
+) -> DataFrame:
     """Balance and number of loans per month, grade and flags. Ungraded loans form segments of their own."""
     return graded.groupBy(*keys, *SEGMENT).agg(
-        money_sum("double(balance) * matches", unit=unit).alias("balance"), F.sum("matches").alias("n")
+        money_sum("balance", times="matches", unit=unit).alias("balance"), F.sum("matches").alias("n")
     )
 
 
@@ -28,7 +30,7 @@ def risk_shares(segments: DataFrame, keys: Sequence[str] = (), low_grades: Colle
     Ungraded loans are left out, of the total too. The groups overlap, so the shares needn't add up to 1.
     """
     groups = {"low_grade": f"grade IN ({', '.join(map(str, low_grades))})", **{flag: f"{flag} = 1" for flag in FLAGS}}
-    balances = [money_sum("balance", condition, unit=1).alias(f"{group}_bal") for group, condition in groups.items()]
+    balances = [F.expr(f"sum(if({condition}, balance, 0)) AS {group}_bal") for group, condition in groups.items()]
     return (
         segments.where("grade IS NOT NULL")
         .groupBy(*keys, "month")

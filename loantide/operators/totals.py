@@ -4,13 +4,15 @@ The cube and the roll rates cover different loans. Totalling by the combination
 to gives a small table from which each can be read, for little more than the cost of the cube.
 """
 
+import operator
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loantide.functions.months import FIRST_MONTH, with_month
-from loantide.functions.numbers import REPORTING_UNIT, money_sum
+from loantide.functions.numbers import REPORTING_UNIT, total_of
 from loantide.operators import buckets, vintage
 from loantide.operators.populations import Population, membership
 
@@ -23,15 +25,16 @@ def book_totals(snapshots: DataFrame, populations: Mapping[str, Population], key
     first = min(population.first_month or FIRST_MONTH for population in populations.values())
     return (
         with_month(snapshots, "close_month", first)
+        .where(reduce(operator.or_, (population.loan_condition() for population in populations.values())))
         .groupBy(*keys, "month", vintage.cohort(), *membership(populations))
-        .agg(*vintage.cube_measures(unit=1), *buckets.bucket_measures())
+        .agg(*vintage.cube_measures(unit=None), *buckets.bucket_measures())
     )
 
 
 def cube_of(totals: DataFrame, keys: Sequence[str] = (), unit: float = REPORTING_UNIT) -> DataFrame:
     """The vintage cube of the loans behind the given rows of :func:`book_totals`."""
     counts = [F.sum(name).alias(name) for name in vintage.COUNTS]
-    balances = [money_sum(name, unit=unit).alias(name) for name in vintage.BALANCES]
+    balances = [total_of(name, unit).alias(name) for name in vintage.BALANCES]
     return vintage.as_cube(totals.groupBy(*keys, "month", "cohort").agg(*counts, *balances), keys)
 
 

@@ -25,12 +25,12 @@ COUNTS = {
     "gross_dq2_n": "ppd >= 2 OR writeoff > 0",
 }
 BALANCES = {
-    "active_bal": ("balance", "true"),
-    "dq1_bal": ("balance", "ppd >= 1"),
-    "dq2_bal": ("balance", "ppd >= 2"),
-    "gross_bal": ("double(balance) + writeoff", COUNTS["gross_n"]),
-    "gross_dq1_bal": ("double(balance) + writeoff", COUNTS["gross_dq1_n"]),
-    "gross_dq2_bal": ("double(balance) + writeoff", COUNTS["gross_dq2_n"]),
+    "active_bal": (["balance"], "true"),
+    "dq1_bal": (["balance"], "ppd >= 1"),
+    "dq2_bal": (["balance"], "ppd >= 2"),
+    "gross_bal": (["balance", "writeoff"], COUNTS["gross_n"]),
+    "gross_dq1_bal": (["balance", "writeoff"], COUNTS["gross_dq1_n"]),
+    "gross_dq2_bal": (["balance", "writeoff"], COUNTS["gross_dq2_n"]),
 }
 
 _RATE_TOTALS = ("active_n", "dq2_n", "active_bal", "dq2_bal")
@@ -55,10 +55,10 @@ def monthly_totals(loans: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return loans.groupBy(*keys, "month").agg(*cube_measures())
 
 
-def cube_measures(unit: float = REPORTING_UNIT) -> list[Column]:
+def cube_measures(unit: float | None = REPORTING_UNIT) -> list[Column]:
     """The cube's twelve aggregates over snapshot rows."""
     counts = [count_where(condition).alias(name) for name, condition in COUNTS.items()]
-    return counts + [money_sum(amount, condition, unit).alias(name) for name, (amount, condition) in BALANCES.items()]
+    return counts + [money_sum(*parts, where=test, unit=unit).alias(name) for name, (parts, test) in BALANCES.items()]
 
 
 def as_cube(cells: DataFrame, keys: Sequence[str]) -> DataFrame:

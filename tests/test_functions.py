@@ -80,6 +80,14 @@ def test_money_sums_survive_totals_beyond_64_bits(spark):
     assert amounts.select(money_sum("x", unit=1)).first()[0] == 2.0**64
 
 
+def test_money_sums_above_the_precision_of_doubles_ignore_the_order_of_rows(spark):
+    amounts = [2**60, *[1] * 1000, -(2**60), -3]
+    for order in (amounts, amounts[::-1], sorted(amounts, key=abs)):
+        rows = frame(spark, "x long, y long", [*((amount, amount) for amount in order), (5, None)]).coalesce(1)
+        totals = rows.select(money_sum("x", unit=1), money_sum("x", "y", times="16", unit=None))
+        assert tuple(totals.first()) == (1002, 997 * 32)
+
+
 def test_index_values_round_halves_to_even(spark):
     assert evaluate(spark, "double", [1.0625, 1.1875, None], index_points("x")) == [106.2, 118.8, None]
 
