@@ -46,7 +46,9 @@ LIVE_REPORTS = {
     "bureau_states": Follower(
         "bureau_records", lambda run, rows, at: reports.live_bureau_states(rows, at, run.settings)
     ),
-    "indicator_values": Follower("indicator_files", lambda run, lines, at: reports.live_indicator_values(lines, at)),
+    "indicator_values": Follower(
+        "indicator_files", lambda run, lines, at: reports.live_indicator_values(lines, at, run.settings)
+    ),
 }
 
 
@@ -68,11 +70,11 @@ def follow(spark: SparkSession, report: str, input_dir: str, settings: Settings
 
 
 def _require_same_rules(location: Location, settings: Settings) -> None:
-    """Refuse to add rows to totals that were selected or flagged by other rules."""
+    """Refuse to add rows to totals that were selected, flagged or laid out by other rules."""
     grading = (settings.new_loan_task, settings.multi_debt_loans, settings.latent_default_days)
-    rules, record = digest(settings.populations, grading), location.sibling(".rules.json")
+    rules, record = digest(settings.populations, grading, settings.series_groups), location.sibling(".rules.json")
     begun_under = record.read_json().get("rules")
     if begun_under is None:
         record.write_json({"rules": rules})
     elif begun_under != rules:
-        raise LoantideError(f"{location.path} was begun with other products, months or flags; use a new output folder")
+        raise LoantideError(f"{location.path} was begun with other products, months, flags or groups; use a new folder")

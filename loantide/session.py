@@ -1,5 +1,6 @@
 """The Spark session, and helpers for sharing one between independent jobs."""
 
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -27,17 +28,24 @@ def build_session(master: str | None = None, config: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-@contextmanager
-def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in settings}
+def private_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for ``settings``. Others may be using ``spark``, so it is never changed."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if inherited.get(name) != value:
+            session.conf.set(name, value)
+    return session
+
+
+def in_session(rows: DataFrame, session: SparkSession) -> DataFrame:
+    """The same table or stream, to be carried on under the settings of another session."""
+    view = f"loantide_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
     try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+        session.catalog.dropGlobalTempView(view)
 
 
 @contextmanager

@@ -40,6 +40,9 @@ class Settings:
         model_from: The first month that is labelled, trained on and reported.
         lags: How many months old the forecaster's predictors are. The shortest is how far it sees ahead.
         alert_thresholds: The index values at which the alert levels begin.
+        state_partitions: State stores for a live report's running totals, which grow with months and portfolios.
+            A report keeps the number that it was begun with.
+        series_groups: Partitions of the live table of indicator values. A download rewrites those of its series.
     """
 
     as_of: date = date(2020, 2, 1)
@@ -69,6 +72,9 @@ class Settings:
     alert_thresholds: tuple[float, ...] = ALERT_THRESHOLDS
     forest: ForestSettings = ForestSettings()
 
+    state_partitions: int = 4
+    series_groups: int = 16
+
     def __post_init__(self) -> None:
         for name in (setting.name for setting in fields(self) if setting.type is date):
             value = getattr(self, name)

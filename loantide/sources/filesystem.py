@@ -1,7 +1,6 @@
 """Folders and marker files on whichever file system the session is configured for."""
 
 import json
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import closing
@@ -128,13 +127,8 @@ class Location:
 
 
 def new_shared_folder(spark: SparkSession) -> Location:
-    """A folder name that no other run uses, below the session's ``spark.checkpoint.dir``.
-
-    Only a local session may go without that setting, since only there every task sees the same disk.
-    """
+    """A folder name that no other run uses, below the session's ``spark.checkpoint.dir``."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root is None:
-        if spark.sparkContext.master.partition("[")[0] != "local":
-            raise LoantideError("give an output folder, or set spark.checkpoint.dir to one that all executors share")
-        root = f"file://{tempfile.gettempdir()}"
+        raise LoantideError("give an output folder, or set spark.checkpoint.dir to one that all executors share")
     return Location(spark, root) / f"loantide-{uuid.uuid4().hex}"

@@ -7,9 +7,7 @@ the library did not create is never overwritten.
 """
 
 import uuid
-from collections.abc import Collection
 from dataclasses import dataclass
-from datetime import date
 from enum import Enum, auto
 
 from pyspark.sql import DataFrame
@@ -18,16 +16,13 @@ from pyspark.sql.types import StructType
 from loantide.errors import LoantideError
 from loantide.sources.filesystem import Location
 
-# One task would spend seconds just opening files; many would crowd out the jobs that run beside the write.
-_SMALL_PARTITION_WRITERS = 4
-
 
 class Partitions(Enum):
     """What the partitions of a table are like, which decides how its rows are dealt out to the writing tasks.
 
     Attributes:
         LARGE: Many, and they grow with the book. Spark sizes the tasks by the data, splitting large partitions.
-        SMALL: Many, but none grows with the book. A few tasks share them.
+        SMALL: Many, but none grows with the book. Half of the cores share them.
         FEW: So few that every task can write its own files to each, without a shuffle.
     """
 
@@ -63,13 +58,6 @@ class Table:
         rows = self.location.spark.read.schema(schema).parquet(self.location.path)
         return rows.select(schema.names) if self.partition_by else rows
 
-    def read_partitions(self, values: Collection[date | int]) -> DataFrame:
-        """The stored rows of the given partitions. The files of the others are not even listed."""
-        schema, stored = self._schema(), self.location.partitions(self.partition_by)
-        folders = [stored[str(value)].path for value in set(values) if str(value) in stored]
-        reader = self.location.spark.read.schema(schema).option("basePath", self.location.path)
-        return reader.parquet(*folders).select(schema.names)
-
     def replace(self, rows: DataFrame, stamp: str = "") -> None:
         """Make ``rows`` the whole table."""
         self.location.claim()
@@ -123,7 +111,8 @@ class Table:
         if self.partitions is Partitions.LARGE:
             return rows.hint("rebalance", self.partition_by)
         if self.partitions is Partitions.SMALL:
-            return rows.repartition(_SMALL_PARTITION_WRITERS, self.partition_by)
+            # One task would spend seconds just opening files; all would crowd out the jobs that run beside the write.
+            return rows.repartition((rows.sparkSession.sparkContext.defaultParallelism + 1) // 2, self.partition_by)
         return rows
 
     def _write(self, rows: DataFrame, stamp: str, overwrite_mode: str) -> None:

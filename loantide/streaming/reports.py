@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loantide.functions.months import month_start, months_in, with_month
-from loantide.functions.numbers import money_sum
+from loantide.functions.months import month_start, with_month
+from loantide.functions.numbers import total_of
 from loantide.operators import buckets, bureau, grading, indicators, segments, vintage
 from loantide.operators.snapshots import latest_versions
 from loantide.session import cached, side_by_side
@@ -14,10 +14,11 @@ from loantide.sources.filesystem import WATCH_OPTIONS, Location
 from loantide.sources.indicator_csv import accepted_records, rejected_lines
 from loantide.sources.schemas import SCHEMAS
 from loantide.sources.tables import Table
+from loantide.streaming.keyed import KeyedTable
 from loantide.streaming.sinks import LiveReport, fold, newest_per_key, quarantine
 
-# A download covers all months of a few series, so stored indicator values are laid out by series.
-_SERIES_GROUPS = 8
+# The keys of a batch of up to this many loans are broadcast, so that the lookups are cut down where they lie.
+_SMALL_BATCH = 1_000_000
 
 _EXPOSURE_COLUMNS = "month date, grade int, multi_debt int, latent_default int, subprime int, balance double, n bigint"
 
@@ -36,7 +37,7 @@ def live_vintage_cube(snapshots: DataFrame, location: Location, settings: Settin
         fold(table, cells, lambda rows: newest_per_key(rows, ["month", "cohort"]))
 
     cube = vintage.vintage_cube(settings.vintage_population.select(snapshots))
-    return LiveReport(cube, store, table, cube.schema, keeps_totals=True)
+    return LiveReport(cube, store, table, cube.schema, settings.state_partitions)
 
 
 def live_roll_rates(snapshots: DataFrame, location: Location, settings: Settings = DEFAULTS) -> LiveReport:
@@ -47,7 +48,7 @@ def live_roll_rates(snapshots: DataFrame, location: Location, settings: Settings
         fold(table, counts, lambda rows: buckets.roll_rates(newest_per_key(rows, [*keys, "month"]), keys))
 
     counts = buckets.bucket_counts(settings.roll_rate_population.select(snapshots), keys)
-    return LiveReport(counts, store, table, buckets.roll_rates(counts, keys).schema, keeps_totals=True)
+    return LiveReport(counts, store, table, buckets.roll_rates(counts, keys).schema, settings.state_partitions)
 
 
 def live_segment_exposure(
@@ -62,13 +63,17 @@ def live_segment_exposure(
 
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*segments.SEGMENT).agg(
-            money_sum("amount").alias("balance"), F.sum("n").alias("n"), F.sum("amount").alias("amount")
+            total_of("amount").alias("balance"), F.sum("n").alias("n"), total_of("amount", unit=None).alias("amount")
         )
 
     def store(loans: DataFrame, batch_id: int) -> None:
-        graded = grading.grade_loans(loans, standings.where(F.col("month").isin(months_in(loans))), grades)
-        exposure = segments.risk_segment_exposure(graded, unit=1).withColumnRenamed("balance", "amount")
-        fold(table, exposure, add_up, batch_id)
+        with cached(loans):
+            counts = dict(loans.groupBy("month").count().collect())
+            lookups = {"customer_id": standings.where(F.col("month").isin(list(counts))), "receipt_no": grades}
+            if sum(counts.values()) <= _SMALL_BATCH:
+                lookups = {key: rows.join(F.broadcast(loans.select(key)), key, "semi") for key, rows in lookups.items()}
+            exposure = segments.risk_segment_exposure(grading.grade_loans(loans, *lookups.values()), unit=None)
+            fold(table, exposure.withColumnRenamed("balance", "amount"), add_up, batch_id)
 
     loans = settings.segment_population.select(snapshots).select("month", "customer_id", "receipt_no", "balance")
     return LiveReport(loans, store, table, StructType.fromDDL(_EXPOSURE_COLUMNS))
@@ -76,15 +81,19 @@ def live_segment_exposure(
 
 def live_bureau_states(records: DataFrame, location: Location, settings: Settings = DEFAULTS) -> LiveReport:
     """Each customer's bureau state per month, whatever the order in which reports arrive."""
-    table = Table(location, "month")
+    table = KeyedTable(location, ["customer_id", "month"], "month")
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        table.merge(batch, bureau.latest_bureau, batch_id)
+
     reports = bureau.reports_between(records, settings.bureau_from, settings.as_of)
     reports = reports.select("customer_id", "month", "record_date", *bureau.STATE_COLUMNS)
-    return LiveReport(reports, lambda batch, _: fold(table, batch, bureau.latest_bureau), table, reports.schema)
+    return LiveReport(reports, store, table, reports.schema)
 
 
 def live_clean_snapshots(snapshots: DataFrame, location: Location) -> LiveReport:
     """One row per loan and month, stored by month. Rows without a valid month are quarantined."""
-    table = Table(location, "month")
+    table = KeyedTable(location, ["loan_id", "month"], "month")
 
     def versions(rows: DataFrame) -> DataFrame:
         return with_month(rows, "close_month").select("loan_id", "month", "ppd", "balance", "writeoff", "loaded_at")
@@ -92,20 +101,21 @@ def live_clean_snapshots(snapshots: DataFrame, location: Location) -> LiveReport
     def store(batch: DataFrame, batch_id: int) -> None:
         side_by_side(
             batch.sparkSession,
-            lambda: fold(table, versions(batch), latest_versions),
+            lambda: table.merge(versions(batch), latest_versions, batch_id),
             lambda: quarantine(table, batch.where(month_start("close_month").isNull()), batch_id),
         )
 
     return LiveReport(snapshots, store, table, versions(snapshots).schema)
 
 
-def live_indicator_values(lines: DataFrame, location: Location) -> LiveReport:
+def live_indicator_values(lines: DataFrame, location: Location, settings: Settings = DEFAULTS) -> LiveReport:
     """The largest value and the number of records per series and month, over all downloads so far.
 
     ``lines`` comes from :func:`~loantide.sources.indicator_csv.stream_indicator_lines`. Broken ones are quarantined.
     """
-    table = Table(location, "series_group")
-    series_group = F.pmod(F.hash(indicators.SERIES), F.lit(_SERIES_GROUPS))
+    # A download covers all months of a few series, so the values are laid out by series.
+    table = KeyedTable(location, [indicators.SERIES, "month"], "series_group")
+    series_group = F.pmod(F.hash(indicators.SERIES), F.lit(settings.series_groups))
 
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy(indicators.SERIES, "month", "series_group").agg(
@@ -118,11 +128,10 @@ def live_indicator_values(lines: DataFrame, location: Location) -> LiveReport:
     def store(batch: DataFrame, batch_id: int) -> None:
         # Downloads are many and small, so they are opened and decoded once, many to a task.
         with cached(batch.coalesce(batch.sparkSession.sparkContext.defaultParallelism)) as decoded:
-            with cached(values(decoded).withColumn("series_group", series_group)) as arrivals:
-                side_by_side(
-                    batch.sparkSession,
-                    lambda: fold(table, arrivals, add_up, batch_id),
-                    lambda: quarantine(table, rejected_lines(decoded), batch_id),
-                )
+            side_by_side(
+                batch.sparkSession,
+                lambda: table.merge(values(decoded).withColumn("series_group", series_group), add_up, batch_id),
+                lambda: quarantine(table, rejected_lines(decoded), batch_id),
+            )
 
     return LiveReport(lines, store, table, values(lines).schema)

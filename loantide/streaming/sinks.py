@@ -12,12 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from loantide.session import configured
+from loantide.session import in_session, private_session
 from loantide.sources.tables import Table
-
-# Running totals per month are few, however large the book. Spark would otherwise open a state store for each of
-# the session's shuffle partitions, which on a cluster are thousands.
-_SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+from loantide.streaming.keyed import KeyedTable
 
 _QUARANTINE = ".quarantine"
 
@@ -31,21 +28,24 @@ class LiveReport:
         store: Folds one batch of them into the table; is given the batch and its id.
         table: Where the report is kept. The stream's progress is saved beside it.
         schema: The report's columns. The table may hold further ones for its own bookkeeping.
-        keeps_totals: Whether ``stream`` is an aggregation, whose totals Spark's state store holds.
+        state_partitions: If ``stream`` is an aggregation, how many state stores hold its totals. Spark would open one
+            for each of the session's shuffle partitions, which on a cluster are thousands.
     """
 
     stream: DataFrame
     store: Callable[[DataFrame, int], None]
-    table: Table
+    table: Table | KeyedTable
     schema: StructType
-    keeps_totals: bool = False
+    state_partitions: int | None = None
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start from the saved progress, with a trigger such as ``processingTime="1 hour"``."""
-        progress = self.table.location.sibling(".progress").path
-        writer = self.stream.writeStream.outputMode("update").option("checkpointLocation", progress)
-        with configured(self.stream.sparkSession, _SMALL_STATE if self.keeps_totals else {}):
-            return writer.foreachBatch(self.store).trigger(**trigger).start()
+        stream, progress = self.stream, self.table.location.sibling(".progress").path
+        if self.state_partitions:
+            narrow = {"spark.sql.shuffle.partitions": str(self.state_partitions)}
+            stream = in_session(stream, private_session(stream.sparkSession, narrow))
+        writer = stream.writeStream.outputMode("update").option("checkpointLocation", progress)
+        return writer.foreachBatch(self.store).trigger(**trigger).start()
 
     def catch_up(self) -> None:
         """Take in everything that has arrived so far, then stop."""
@@ -65,7 +65,7 @@ class LiveReport:
 def fold(
     table: Table, arrivals: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int | None = None
 ) -> None:
-    """Replace the partitions that ``arrivals`` touch by ``combine`` of their stored and their new rows.
+    """Replace a small table by ``combine`` of its stored and its new rows.
 
     ``combine`` gets both kinds in the columns of ``arrivals``, and ``is_new`` to tell them apart.
     """
@@ -75,11 +75,7 @@ def fold(
         return
     rows = arrivals.withColumn("is_new", F.lit(True))
     if table.exists():
-        if table.partition_by is None:
-            stored = table.read()
-        else:
-            stored = table.read_partitions([row[0] for row in arrivals.select(table.partition_by).distinct().collect()])
-        rows = stored.selectExpr(*arrivals.columns, "false AS is_new").unionByName(rows)
+        rows = table.read().selectExpr(*arrivals.columns, "false AS is_new").unionByName(rows)
     table.revise(combine(rows), stamp)
 
 
@@ -89,6 +85,6 @@ def newest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(*(F.expr(f"max_by({value}, is_new) AS {value}") for value in values))
 
 
-def quarantine(table: Table, rejected: DataFrame, batch_id: int) -> None:
+def quarantine(table: Table | KeyedTable, rejected: DataFrame, batch_id: int) -> None:
     """Set rows aside beside ``table``. Each batch has its own folder, which a repeat overwrites."""
     Table(table.location.sibling(_QUARANTINE) / f"batch_id={batch_id}").replace(rejected)

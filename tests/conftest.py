@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from loantide.session import build_session, configured
+from loantide.session import build_session
 from tests.helpers import write_inputs
 from tests.messy_book import write_messy_book
 from tests.sample_book import SampleBook
@@ -82,4 +82,9 @@ def empty_book(spark, tmp_path_factory):
 def session_setting(spark):
     """Changes Spark settings for the length of one test."""
     with ExitStack() as changes:
-        yield lambda name, value: changes.enter_context(configured(spark, {name: value}))
+
+        def change(name, value):
+            changes.callback(spark.conf.set, name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+        yield change

@@ -1,17 +1,22 @@
 """Live reports end in the same place whatever the order of arrival, and wherever they are stopped."""
 
 from datetime import date, datetime
+from threading import Barrier
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from loantide.operators import bureau, grading
+from loantide.session import side_by_side
 from loantide.sources.filesystem import Location
 from loantide.sources.indicator_csv import stream_indicator_lines
 from loantide.sources.tables import Table
-from loantide.streaming import reports
-from tests.helpers import data_files, input_frame, input_table, month, tuples
+from loantide.streaming import keyed, reports
+from loantide.streaming.keyed import KeyedTable
+from tests.helpers import data_files, frame, input_frame, input_table, month, tuples
 
 
 class Inbox:
@@ -36,17 +41,19 @@ def inbox(spark, tmp_path):
 @pytest.fixture(params=["before the swap", "after the swap"])
 def crash_and_restart(request, monkeypatch):
     """Lets the next batch die around its table's swap, before Spark records it as done, then starts again."""
-    swap = Table.replace_partitions
 
     def run(report):
-        def crash(table, rows, stamp=""):
+        kind, step = (KeyedTable, "merge") if isinstance(report.table, KeyedTable) else (Table, "replace_partitions")
+        swap = getattr(kind, step)
+
+        def crash(table, *arguments):
             if table is not report.table or request.param == "after the swap":
-                swap(table, rows, stamp)
+                swap(table, *arguments)
             if table is report.table:
                 raise InterruptedError
 
         with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
-            patched.setattr(Table, "replace_partitions", crash)
+            patched.setattr(kind, step, crash)
             report.catch_up()
         report.catch_up()
 
@@ -73,6 +80,24 @@ def test_state_stays_small_in_a_wide_session_that_is_left_as_it_was(spark, inbox
     assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
 
 
+def test_two_reports_that_start_at_once_never_touch_the_session(spark, inbox, session_setting, monkeypatch):
+    session_setting("spark.sql.shuffle.partitions", "200")
+    start, both_starting, seen = DataStreamWriter.start, Barrier(2, timeout=120), []
+
+    def start_together(writer):
+        both_starting.wait()
+        seen.append(spark.conf.get("spark.sql.shuffle.partitions"))
+        return start(writer)
+
+    monkeypatch.setattr(DataStreamWriter, "start", start_together)
+    inbox.deliver({})
+    cube = reports.live_vintage_cube(inbox.stream(), inbox.location)
+    rates = reports.live_roll_rates(inbox.stream(), inbox.location.sibling("_of_rates"))
+    side_by_side(spark, cube.catch_up, rates.catch_up)
+    assert [*seen, spark.conf.get("spark.sql.shuffle.partitions")] == ["200"] * 3
+    assert cube.read().count() == rates.read().count() == 1
+
+
 def test_exposure_adds_a_repeated_batch_once(spark, inbox, crash_and_restart):
     records = input_frame(spark, "bureau_records", {"grade": 4})
     flagged = grading.risk_flags(bureau.reports_between(records, month(201801), month(201801)))
@@ -121,9 +146,60 @@ def test_an_older_version_never_wins_and_other_months_stay_untouched(inbox, tmp_
     clean = reports.live_clean_snapshots(inbox.stream(), inbox.location)
     inbox.deliver({"balance": None, "loaded_at": datetime(2018, 6, 1)}, {"close_month": "201802"})
     clean.catch_up()
-    february = data_files(tmp_path / "table" / "month=2018-02-01")
+    february = data_files(tmp_path / "table" / "slot=0" / "month=2018-02-01")
     inbox.deliver({"balance": 999}, {"close_month": "201813"})
     clean.catch_up()
     assert tuples(clean.read(), "month", "balance") == [(month(201801), None), (month(201802), 100)]
-    assert data_files(tmp_path / "table" / "month=2018-02-01") == february != set()
+    assert data_files(tmp_path / "table" / "slot=0" / "month=2018-02-01") == february != set()
     assert tuples(clean.quarantined(), "close_month") == [("201813",)]
+
+
+class TestKeyedTable:
+    """Two partitions of a hundred counters each, and what a merge does to them."""
+
+    @pytest.fixture
+    def table(self, spark, tmp_path):
+        table = KeyedTable(Location(spark, tmp_path / "table"), ["id"], "part")
+        table.merge(spark.range(200).selectExpr("id", "int(id % 2) AS part", "1L AS n"), self.add_up, batch_id=0)
+        return table
+
+    @pytest.fixture
+    def late(self, spark):
+        return frame(spark, "id long, part int, n long", [(7, 1, 5), (7, 1, 5), (None, 1, 1), (300, 2, 1)])
+
+    @staticmethod
+    def add_up(rows):
+        return rows.groupBy("id", "part").agg(F.sum("n").alias("n"))
+
+    @staticmethod
+    def totals(table):
+        return tuples(table.read().groupBy("part").agg(F.count("*").alias("ids"), F.sum("n").alias("n")))
+
+    @pytest.mark.parametrize("broadcast_keys, combined", [(4, 5), (1, 104)])
+    def test_only_the_keys_of_a_small_batch_are_combined(self, table, late, monkeypatch, broadcast_keys, combined):
+        monkeypatch.setattr(keyed, "_BROADCAST_KEYS", broadcast_keys)
+        seen = []
+        table.merge(late, lambda rows: seen.append(rows.count()) or self.add_up(rows), batch_id=1)
+        assert max(seen) == combined
+        assert self.totals(table) == [(0, 100, 100), (1, 101, 111), (2, 1, 1)]
+
+    def test_a_touched_partition_is_written_once_and_no_other_at_all(self, table, late, tmp_path):
+        for batch_id in (1, 2, 3):
+            before = data_files(tmp_path)
+            table.merge(late, self.add_up, batch_id)
+            assert sum(pq.read_metadata(tmp_path / file).num_rows for file in data_files(tmp_path) - before) == 102
+        assert self.totals(table) == [(0, 100, 100), (1, 101, 133), (2, 1, 3)]
+
+    def test_a_merge_that_tears_its_state_file_has_changed_nothing(self, table, late, monkeypatch):
+        write_json = Location.write_json
+
+        def tear(file, _):
+            write_json(file, {})
+            raise InterruptedError
+
+        with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+            patched.setattr(Location, "write_json", tear)
+            table.merge(late, self.add_up, batch_id=1)
+        assert self.totals(table) == [(0, 100, 100), (1, 100, 100)]
+        table.merge(late, self.add_up, batch_id=1)
+        assert self.totals(table) == [(0, 100, 100), (1, 101, 111), (2, 1, 1)]

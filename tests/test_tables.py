@@ -44,14 +44,6 @@ def test_replace_leaves_nothing_of_the_old_table(spark, table):
     assert table.read().isEmpty()
 
 
-def test_chosen_partitions_are_read_without_the_others(spark, tmp_path):
-    table = Table(Location(spark, tmp_path / "table"), "month")
-    table.replace(frame(spark, "month date, value int", [(month(201801), 1), (month(201802), 2)]))
-    february = table.read_partitions([month(201802), month(201802), month(201803)])
-    assert tuples(february) == [(month(201802), 2)] and len(february.inputFiles()) == 1
-    assert tuples(table.read_partitions([month(201803)])) == []
-
-
 @pytest.mark.parametrize("partitions", Partitions)
 def test_replacing_partitions_leaves_the_other_files_alone(spark, table, tmp_path, partitions):
     table = replace(table, partitions=partitions)
@@ -146,11 +138,7 @@ def test_default_output_lies_in_the_shared_checkpoint_folder():
     assert first.startswith("hdfs://cluster/checkpoints/") and first != second
 
 
-@pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
-def test_a_cluster_never_falls_back_to_a_local_folder(master):
+@pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]", "local[4]"])
+def test_no_session_falls_back_to_a_local_folder(master):
     with pytest.raises(LoantideError, match="spark.checkpoint.dir"):
         new_shared_folder(session_with(master))
-
-
-def test_a_local_session_needs_no_checkpoint_folder():
-    assert new_shared_folder(session_with("local[4]")).path.startswith("file://")
