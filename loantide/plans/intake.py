@@ -54,13 +54,14 @@ def indicator_csv_ingest(spark: SparkSession, input_dir: str, settings: Settings
 def indicator_rejected_lines(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the download lines that were quarantined, with their file and the reason, so they can be asked for again."""
     quarantined = _saved_indicator_lines(Run(spark, input_dir, settings)).where("outcome = 'quarantined'")
-    return quarantined.select("file_name", "line", "problem")
+    return quarantined.select("file_name", *indicator_csv.REJECTION)
 
 
 def _saved_indicator_lines(run: Run) -> DataFrame:
     """The accepted records and the quarantine, written in one pass as the two folders of a table."""
 
     def ingest() -> DataFrame:
-        return indicator_csv.sort_out_lines(indicator_csv.read_indicator_lines(run.spark, run.files("indicator_files")))
+        folder, names = run.files("indicator_files")
+        return indicator_csv.sort_out_lines(indicator_csv.read_indicator_lines(run.spark, folder, names))
 
     return run.stage("indicator_lines", ingest, ["indicator_files"], partition_by="outcome")

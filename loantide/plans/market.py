@@ -19,8 +19,8 @@ def saved_housing_index(run: Run) -> DataFrame:
     """Every area's dated housing index."""
 
     def load() -> DataFrame:
-        folder = run.files("housing_files")
-        dated = read_positional_series(run.spark, folder, "housing_index", run.settings.housing_first_line)
+        folder, names = run.files("housing_files")
+        dated = read_positional_series(run.spark, folder, "housing_index", run.settings.housing_first_line, names)
         return dated.where(F.col("month") >= run.settings.housing_from)
 
     return run.stage("housing_index_load", load, _HOUSING_FILES)
@@ -31,13 +31,13 @@ def saved_housing_series(run: Run) -> DataFrame:
     is_wanted = F.col("series_name") == run.settings.housing_series
     if run.has_stage("housing_index_load", _HOUSING_FILES):
         return saved_housing_index(run).where(is_wanted)
+    return run.stage("housing_series", lambda: dated_housing(run).where(is_wanted), _HOUSING_FILES)
 
-    def load() -> DataFrame:
-        file = run.read("housing_files").where(is_wanted)
-        dated = date_by_position(file, "housing_index", run.settings.housing_first_line)
-        return dated.where(F.col("month") >= run.settings.housing_from)
 
-    return run.stage("housing_series", load, _HOUSING_FILES)
+def dated_housing(run: Run) -> DataFrame:
+    """Every area's dated housing index, straight from the input."""
+    dated = date_by_position(run.read("housing_files"), "housing_index", run.settings.housing_first_line)
+    return dated.where(F.col("month") >= run.settings.housing_from)
 
 
 def saved_macro_table(run: Run) -> DataFrame:
@@ -64,7 +64,7 @@ def housing_trend_ratios(spark: SparkSession, input_dir: str, settings: Settings
     """Trailing means over 3, 6 and 12 months, and their ratios, for every area's housing index."""
     means = [series.moving_average("housing_index", months, _AREA).alias(f"ma{months}") for months in (3, 6, 12)]
     return (
-        saved_housing_index(Run(spark, input_dir, settings))
+        dated_housing(Run(spark, input_dir, settings))
         .select(*_AREA, "month", *means)
         .withColumns({"ratio_3_6": F.try_divide("ma3", "ma6"), "ratio_6_12": F.try_divide("ma6", "ma12")})
     )
@@ -72,7 +72,7 @@ def housing_trend_ratios(spark: SparkSession, input_dir: str, settings: Settings
 
 def housing_trend_labels(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Label every area's housing index as rising, flat or falling in each month in which it has a value."""
-    slopes = trends.rolling_slope(saved_housing_index(Run(spark, input_dir, settings)), "housing_index", _AREA)
+    slopes = trends.rolling_slope(dated_housing(Run(spark, input_dir, settings)), "housing_index", _AREA)
     return trends.trend_labels(slopes).select(*_AREA, "month", *trends.TREND_COLUMNS)
 
 

@@ -60,7 +60,8 @@ def stream_indicator_files(
     waiting, inbox, location = _new_stream_folders(run)
     delivery = F.format_string("delivery=%d", F.pmod(F.xxhash64("file_name"), F.lit(deliveries)))
     unpack_files(run.read("indicator_files"), "file_name", waiting, subfolder=delivery)
-    return _deliver(waiting, inbox, live_indicator_values(stream_indicator_lines(spark, inbox.path), location))
+    lines = stream_indicator_lines(spark, inbox.path, run.read("indicator_files").select("file_name"))
+    return _deliver(waiting, inbox, live_indicator_values(lines, location, settings))
 
 
 def _replay(run: Run, name: str) -> DataFrame:

@@ -111,13 +111,13 @@ class Run:
         """Whether :meth:`stage` would find the result saved."""
         return Table(self.month_folder / name).stamp() == self.stamp(reads)
 
-    def files(self, table: str) -> str:
-        """A folder that holds the raw files of an input table, which is unpacked unless it came as one."""
-        folder = raw_folder(self.spark, self.input_dir, table)
-        if folder is None:
-            folder = self.month_folder / table / self.stamp([table])
-            unpack_files(self.read(table), SCHEMAS[table].names[0], folder, SUFFIXES[table])
-        return folder.path
+    def files(self, table: str) -> tuple[str, DataFrame | None]:
+        """A folder that holds the raw files of an input table and, if it had to be unpacked, their names."""
+        if folder := raw_folder(self.spark, self.input_dir, table):
+            return folder.path, None
+        folder, name = self.month_folder / table / self.stamp([table]), SCHEMAS[table].names[0]
+        unpack_files(self.read(table), name, folder)
+        return folder.path, self.read(table).select(name)
 
     def together(self, *stages: Callable[["Run"], T]) -> list[T]:
         """Run stages side by side. One that needs another's result waits for it."""

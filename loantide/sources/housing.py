@@ -6,17 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loantide.functions.numbers import parse_number
-from loantide.sources.raw_files import SUFFIXES, pack_small_files, source_file_name
+from loantide.sources.raw_files import SUFFIXES, read_files
 
 
-def read_positional_series(spark: SparkSession, folder: str, value_name: str, first_month: date) -> DataFrame:
+def read_positional_series(
+    spark: SparkSession, folder: str, value_name: str, first_month: date, names: DataFrame | None = None
+) -> DataFrame:
     """Read a folder of undated monthly series as ``(series_name, month, <value_name>)``.
 
-    Files are read whole, since a line's position is its date; each holds only one line per month.
+    ``names`` are those of the table that the folder was unpacked from, if it was.
     """
-    name = source_file_name(SUFFIXES["housing_files"])
-    files = spark.read.text(folder, wholetext=True).select(name.alias("series_name"), F.col("value").alias("content"))
-    return date_by_position(pack_small_files(files, folder), value_name, first_month)
+    files = read_files(spark, folder, names, SUFFIXES["housing_files"])
+    series = files.selectExpr("file_name AS series_name", "string(content) AS content")
+    return date_by_position(series, value_name, first_month)
 
 
 def date_by_position(files: DataFrame, value_name: str, first_month: date) -> DataFrame:

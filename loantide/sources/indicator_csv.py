@@ -1,16 +1,14 @@
 """Indicator downloads: CSV files in Windows code page 949, with one record per line.
 
-Spark's CSV reader decodes the files, splits large ones between tasks and skips each header, but it is
-told to hand over whole lines. Left to itself it would repair a broken line without a word; here such a
-line is recognised and set aside.
+Spark's CSV reader would drop a blank line and repair a broken one without a word. So files are cut into lines here,
+and every line but the header and the empty ones is either accepted or set aside.
 """
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from loantide.sources.filesystem import WATCH_OPTIONS
-from loantide.sources.raw_files import pack_small_files, source_file_name
+from loantide.session import in_session, private_session
+from loantide.sources.raw_files import read_files, stream_files
 from loantide.sources.schemas import SCHEMAS
 
 RECORD_SCHEMA = SCHEMAS["macro_indicators"]
@@ -18,12 +16,14 @@ RECORD_SCHEMA = SCHEMAS["macro_indicators"]
 # Java's name for Windows code page 949. Its "cp949" is an IBM code page that garbles the extended syllables.
 WINDOWS_KOREAN = "MS949"
 
-# Separator, quote and escape are Unicode non-characters, which no text contains, so each line is one field.
-_WHOLE_LINES = {"header": True, "lineSep": "\n", "sep": "\ufdd0", "quote": "\ufdd1", "escape": "\ufdd2"}
+# Without these Spark knows no Korean encoding, and fails the job on a byte that doesn't decode.
+_LENIENT_DECODING = {"spark.sql.legacy.javaCharsets": "true", "spark.sql.legacy.codingErrorAction": "true"}
 
-# By default the parser sets megabytes aside for each file, which takes longer than reading a typical download.
-# Neither setting limits the length of a line.
-_SMALL_BUFFERS = {"inputBufferSize": 8192, "maxColumns": 64}
+# Gives each byte a character of its own, so that bytes can be cut up as text and turned back unchanged.
+_BYTEWISE = "ISO-8859-1"
+
+# What the quarantine keeps of a line, beside the name of its file.
+REJECTION = ("line_no", "line", "raw_line", "problem")
 
 _FIELD_PATTERN = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _RECORD_PATTERN = rf"\A{_FIELD_PATTERN}(?:,{_FIELD_PATTERN}){{{len(RECORD_SCHEMA) - 1}}}\z"
@@ -32,18 +32,35 @@ _RECORD_PATTERN = rf"\A{_FIELD_PATTERN}(?:,{_FIELD_PATTERN}){{{len(RECORD_SCHEMA
 _UNDECODED_PATTERN = r"[\ufffd\ue000-\uf8ff]"
 
 
-def read_indicator_lines(spark: SparkSession, folder: str, encoding: str = WINDOWS_KOREAN) -> DataFrame:
-    """Read a folder of downloads as ``(file_name, line, problem)``, where ``problem`` is null for a sound line.
-
-    Switches on ``spark.sql.legacy.javaCharsets`` for the session, without which Spark knows no Korean
-    encoding.
-    """
-    return pack_small_files(_checked_lines(spark, spark.read, folder, encoding), folder)
+def read_indicator_lines(
+    spark: SparkSession, folder: str, names: DataFrame | None = None, encoding: str = WINDOWS_KOREAN
+) -> DataFrame:
+    """The :func:`checked_lines` of a folder of downloads, which may have been unpacked from a table of ``names``."""
+    return checked_lines(read_files(spark, folder, names), encoding)
 
 
-def stream_indicator_lines(spark: SparkSession, folder: str, encoding: str = WINDOWS_KOREAN) -> DataFrame:
+def stream_indicator_lines(
+    spark: SparkSession, folder: str, names: DataFrame | None = None, encoding: str = WINDOWS_KOREAN
+) -> DataFrame:
     """As :func:`read_indicator_lines`, but a stream that takes in each download that appears below ``folder``."""
-    return _checked_lines(spark, spark.readStream.options(recursiveFileLookup=True, **WATCH_OPTIONS), folder, encoding)
+    return checked_lines(stream_files(spark, folder, names), encoding)
+
+
+def checked_lines(files: DataFrame, encoding: str = WINDOWS_KOREAN) -> DataFrame:
+    """Cut ``(file_name, content)`` into lines: ``line_no`` from 1, the decoded ``line`` and its bytes, ``raw_line``.
+
+    ``problem`` says why a line is not sound, and is null if it is.
+    """
+    cut = files.select("file_name", F.posexplode(F.split(F.decode("content", _BYTEWISE), r"\r?\n|\r\z")))
+    raw = cut.where("pos > 0 AND col <> ''").select(
+        "file_name", (F.col("pos") + 1).alias("line_no"), F.encode("col", _BYTEWISE).alias("raw_line")
+    )
+    # A decoding expression keeps the settings under which it was made.
+    lenient = in_session(raw, private_session(files.sparkSession, _LENIENT_DECODING))
+    decoded = in_session(lenient.withColumn("line", F.decode("raw_line", encoding)), files.sparkSession)
+    line = F.col("line")
+    problem = F.when(line.rlike(_UNDECODED_PATTERN), "undecodable").when(~line.rlike(_RECORD_PATTERN), "malformed")
+    return decoded.withColumn("problem", problem)
 
 
 def accepted_records(lines: DataFrame) -> DataFrame:
@@ -63,22 +80,7 @@ def sort_out_lines(lines: DataFrame) -> DataFrame:
         F.when(sound, "accepted").otherwise("quarantined").alias("outcome"),
         "file_name",
         "record.*",
-        F.when(~sound, F.col("line")).alias("line"),
-        "problem",
-    )
-
-
-def _checked_lines(
-    spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str, encoding: str
-) -> DataFrame:
-    spark.conf.set("spark.sql.legacy.javaCharsets", "true")
-    lines = reader.schema("line string").options(encoding=encoding, **_WHOLE_LINES, **_SMALL_BUFFERS).csv(folder)
-    line = F.col("line")
-    problem = F.when(line.rlike(_UNDECODED_PATTERN), "undecodable").when(~line.rlike(_RECORD_PATTERN), "malformed")
-    return (
-        lines.select(source_file_name().alias("file_name"), F.regexp_replace(line, r"\r\z", "").alias("line"))
-        .where("line <> ''")
-        .withColumn("problem", problem)
+        *(F.when(~sound, F.col(name)).alias(name) for name in REJECTION),
     )
 
 

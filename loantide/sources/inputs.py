@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from loantide.errors import SchemaError
 from loantide.sources.filesystem import WATCH_OPTIONS, Location
-from loantide.sources.raw_files import SUFFIXES, source_file_name
+from loantide.sources.raw_files import SUFFIXES, read_files
 from loantide.sources.schemas import SCHEMAS, check_schema, conform
 
 
@@ -29,8 +29,7 @@ def read_input(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
     Column names may be in any letter case, and the table may be partitioned by any of its columns.
     """
     if raw := raw_folder(spark, input_dir, table):
-        files = spark.read.format("binaryFile").load(raw.path)
-        return conform(files.withColumn(SCHEMAS[table].names[0], source_file_name(SUFFIXES[table])), table)
+        return conform(read_files(spark, raw.path, suffix=SUFFIXES[table]).toDF(*SCHEMAS[table].names), table)
     location = input_location(spark, input_dir, table)
     schema = _checked_schema(location, table)
     return _as_declared(spark.read.schema(schema).parquet(location.path), schema)

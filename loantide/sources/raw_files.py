@@ -1,35 +1,31 @@
-"""Raw files that are delivered as rows of a table: one name and one content per row.
+"""Folders of raw files, and tables that deliver such files as one name and one content per row.
 
-File names are percent-encoded on the way out and decoded on the way in, so any name survives the file
-system and none is mistaken for a hidden file.
+A name from a table may be anything, and a file system takes only some. So an unpacked file is called after the digest
+of its name, and the name is joined back when the folder is read.
 """
 
 import math
 import re
 import uuid
 from collections.abc import Iterator
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loantide.sources.filesystem import Location
+from loantide.sources.filesystem import WATCH_OPTIONS, Location
 
-# The tables of raw files, and what follows the name in the table to make a file's name.
+# The tables of raw files, and what follows the name in the table to make the name of a file in a plain folder.
 SUFFIXES = {"indicator_files": "", "housing_files": ".txt"}
 
-# Stands for the empty name. No other name encodes to a lone percent sign.
-_UNNAMED = "%"
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 _BYTES_PER_TASK = 2**28
 
 
-def unpack_files(
-    files: DataFrame, name: str, folder: Location, suffix: str = "", subfolder: Column | None = None
-) -> None:
-    """Write each row's ``content``, bytes unchanged, to a file in ``folder`` called after the ``name`` column.
+def unpack_files(files: DataFrame, name: str, folder: Location, subfolder: Column | None = None) -> None:
+    """Write each row's ``content``, bytes unchanged, to a file in ``folder`` that stands for the ``name`` column.
 
     ``subfolder`` deals the files out over folders one level down. The executors do the writing. A file appears
     under its name only once it is whole, so a retried task does no harm and a stream never sees half a file.
@@ -44,36 +40,43 @@ def unpack_files(
             for place in batch["place"].unique():
                 filesystem.create_dir(f"{root}{place}")
             for file_name, content, place in zip(*batch.columns):
-                encoded = re.sub(r"\A[._]|_\Z", lambda hit: f"%{ord(hit[0]):02X}", quote(file_name.as_py(), safe=""))
                 with filesystem.open_output_stream(unfinished, compression=None) as stream:
                     stream.write(content.as_buffer())
-                filesystem.move(unfinished, f"{root}{place}/{encoded or _UNNAMED}{suffix}")
+                filesystem.move(unfinished, f"{root}{place}/{file_name}")
             yield batch.select([0])
 
     # The time goes into creating files, so even a table that is small in bytes is spread over all cores.
     tasks = files.sparkSession.sparkContext.defaultParallelism
     below = F.lit("") if subfolder is None else F.concat(F.lit("/"), subfolder)
-    contents = files.select(name, F.col("content").cast("binary"), below.alias("place")).repartition(tasks, name)
-    contents.mapInArrow(write_files, f"{name} string").write.format("noop").mode("append").save()
+    contents = files.select(_unpacked_name(name).alias(name), F.col("content").cast("binary"), below.alias("place"))
+    contents.repartition(tasks, name).mapInArrow(write_files, f"{name} string").write.format("noop").save(mode="append")
 
 
-def pack_small_files(rows: DataFrame, folder: str) -> DataFrame:
-    """Size the tasks that read ``folder`` by its bytes, without a shuffle.
+def read_files(spark: SparkSession, folder: str, names: DataFrame | None = None, suffix: str = "") -> DataFrame:
+    """Each file of a folder, whole and whatever its name suggests, as ``file_name`` and ``content`` of up to 2 GB.
 
-    Spark gives a task at most 32 files however small they are, and each task would write a tiny file of its own.
+    Given the one-column table of ``names`` that the folder was unpacked from, files get those names back.
+    Otherwise they have their own, less ``suffix``.
     """
-    spark = rows.sparkSession
+    files = _named(spark.read.format("binaryFile").load(folder), names, suffix)
+    # Spark gives a task at most 32 files however small they are, and each task would write a tiny file of its own.
     tasks = math.ceil(Location(spark, folder).size() / _BYTES_PER_TASK)
-    return rows.coalesce(max(tasks, spark.sparkContext.defaultParallelism))
+    return files.coalesce(max(tasks, spark.sparkContext.defaultParallelism))
 
 
-def source_file_name(suffix: str = "") -> Column:
-    """The decoded name, less ``suffix``, of the file that a row was read from."""
-    # Spark reports the name as part of a URI, which encodes it a second time.
-    on_disk = _percent_decoded(F.col("_metadata.file_name"))
-    stem = F.regexp_replace(on_disk, re.escape(suffix) + r"\z", "")
-    return F.when(stem == _UNNAMED, "").otherwise(F.coalesce(_percent_decoded(stem), stem))
+def stream_files(spark: SparkSession, folder: str, names: DataFrame | None = None) -> DataFrame:
+    """As :func:`read_files`, but a stream that takes in each file that appears anywhere below ``folder``."""
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    return _named(reader.options(recursiveFileLookup=True, **WATCH_OPTIONS).load(folder), names, suffix="")
 
 
-def _percent_decoded(text: Column) -> Column:
-    return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+def _unpacked_name(name: str) -> Column:
+    return F.concat(F.sha2(name, 256), F.lit(".raw"))
+
+
+def _named(files: DataFrame, names: DataFrame | None, suffix: str) -> DataFrame:
+    on_disk = F.substring_index("path", "/", -1)
+    if names is None:
+        return files.select(F.regexp_replace(on_disk, re.escape(suffix) + r"\z", "").alias("file_name"), "content")
+    named = files.join(names.toDF("file_name").distinct(), on_disk == _unpacked_name("file_name"), "left")
+    return named.select("file_name", "content")

@@ -6,13 +6,15 @@ from collections import Counter
 from contextlib import suppress
 
 import pyarrow.parquet as pq
+import pytest
 
+from loantide import Settings
 from loantide.plans import intake, market, replay
 from loantide.sources import indicator_csv
 from loantide.sources.filesystem import Location
 from loantide.sources.housing import read_positional_series
 from loantide.sources.raw_files import unpack_files
-from tests.helpers import frame, month, tuples
+from tests.helpers import frame, month, tuples, write_inputs
 
 HEADER = b"time,stat_name,item_code1,item_name1,item_name2,item_name3,data_value"
 
@@ -40,14 +42,15 @@ def parse_by_hand(book):
 def test_unpacked_bytes_are_unchanged(spark, tmp_path):
     contents = {"a.csv": bytes(range(256)), "b.gz": b"not compressed", "empty": b""}
     unpack_files(frame(spark, "name string, content binary", contents.items()), "name", Location(spark, tmp_path))
-    assert {path.name: path.read_bytes() for path in tmp_path.iterdir()} == contents
+    assert sorted(path.read_bytes() for path in tmp_path.iterdir()) == sorted(contents.values())
 
 
 def test_any_name_survives_the_file_system(spark, tmp_path):
     names = ["", ".", "..", "../up", "_SUCCESS", "a b+c", "100%", "%41", "%", "a=b", "c:\\x", "*[?]{}", "서울", "x.txt"]
+    names += ["똠" * 100, "x.gz", "x" * 10_000]
     files = frame(spark, "name string, content string", [(name, "1") for name in names])
-    unpack_files(files, "name", Location(spark, tmp_path / "my files"), ".txt")
-    series = read_positional_series(spark, str(tmp_path / "my files"), "value", month(198601))
+    unpack_files(files, "name", Location(spark, tmp_path / "my files"))
+    series = read_positional_series(spark, str(tmp_path / "my files"), "value", month(198601), files.select("name"))
     assert tuples(series, "series_name") == sorted((name,) for name in names)
     assert [path.name for path in tmp_path.iterdir()] == ["my files"]
 
@@ -62,6 +65,30 @@ def test_plain_folders_serve_as_the_tables_of_raw_files(spark, tmp_path):
     assert tuples(replay.stream_indicator_files(spark, str(tmp_path))) == [("X", month(201801), 2, 1)]
 
 
+@pytest.mark.parametrize("name, as_folder", [("똠" * 100, False), ("a b+%41.csv.gz", False), ("a b+%41.csv.gz", True)])
+def test_no_line_is_lost_under_any_name_in_batch_or_stream(spark, tmp_path, name, as_folder):
+    content = HEADER + b"\r\n \r\n\r\n201801,,X,,,,2\n\t\n\xff,,,,,,"
+    inputs = write_inputs(tmp_path / "in", indicator_files=[] if as_folder else [{"file_name": name, "content": content}])
+    if as_folder:
+        (tmp_path / "in" / "indicator_files").mkdir()
+        (tmp_path / "in" / "indicator_files" / name).write_bytes(content)
+    settings, columns = Settings(output_dir=str(tmp_path / "out")), ("file_name", "line_no", "raw_line", "problem")
+    rejected = [(name, 2, b" ", "malformed"), (name, 5, b"\t", "malformed"), (name, 6, b"\xff,,,,,,", "undecodable")]
+
+    assert tuples(intake.indicator_csv_ingest(spark, inputs, settings), "file_name", "data_value") == [(name, "2")]
+    assert tuples(intake.indicator_rejected_lines(spark, inputs, settings), *columns) == rejected
+    assert tuples(replay.stream_indicator_files(spark, inputs, settings)) == [("X", month(201801), 2, 1)]
+    assert tuples(spark.read.parquet(str(next(tmp_path.glob("out/streams/*/table.quarantine")))), *columns) == rejected
+    assert spark.conf.get("spark.sql.legacy.javaCharsets") == "false"
+
+
+def test_housing_trends_write_no_files(spark, tmp_path):
+    inputs = write_inputs(tmp_path / "in", housing_files=[{"series_name": "똠" * 100, "content": "1\n" * 240}])
+    for job in (market.housing_trend_ratios, market.housing_trend_labels):
+        assert job(spark, inputs, Settings(output_dir=str(tmp_path / "out"))).count() == 12
+    assert not (tmp_path / "out").exists()
+
+
 def test_unreadable_lines_keep_their_place(spark, tmp_path):
     (tmp_path / "crlf.txt").write_bytes(b"\r\n-\r\n 1.5 \r\n\r\n")
     (tmp_path / "lf.txt").write_bytes(b"1,204.5\n2\r3\n4")
@@ -103,12 +130,12 @@ def test_very_long_labels_are_kept_whole(spark, tmp_path):
     assert tuples(indicator_csv.accepted_records(read_download(spark, tmp_path, line)), "stat_name") == [(label,)]
 
 
-def test_every_two_byte_code_decodes_as_it_should_even_in_a_split_file(spark, tmp_path, session_setting):
+def test_every_two_byte_code_decodes_as_it_should_even_in_a_file_larger_than_a_split(spark, tmp_path, session_setting):
     session_setting("spark.sql.files.maxPartitionBytes", "64k")
     codes = [bytes([lead, trail]) for lead in range(0x80, 0x100) for trail in range(0x30, 0x100)]
     lines = read_download(spark, tmp_path, *(b"%s,%s,,,,," % (code.hex().encode(), code) for code in codes))
     expected = [(code.hex(), code.decode("cp949", "replace")) for code in codes]
-    assert lines.rdd.getNumPartitions() > 1
+    assert lines.count() == len(codes)
     assert tuples(indicator_csv.accepted_records(lines), "obs_month", "stat_name") == [
         (code, text) for code, text in expected if "\ufffd" not in text
     ]
