@@ -23,6 +23,12 @@ def dated_history(segment_history: DataFrame) -> DataFrame:
     return with_month(segment_history, "close_month").select(*SEGMENT, "balance", "n", F.lit("history").alias("origin"))
 
 
+def fingerprint(history: DataFrame) -> str:
+    """Text that changes with any row of a history, but not with their order or with the files that hold them."""
+    rows, checksum = history.selectExpr("count(*)", "sum(CAST(xxhash64(to_json(struct(*))) AS DECIMAL(20)))").first()
+    return f"{rows}:{checksum}"
+
+
 def refresh_plan(history: DataFrame, loans: DataFrame) -> DataFrame:
     """What a merge will do with each month: ``add``, ``replace``, ``skip`` or ``keep`` it.
 

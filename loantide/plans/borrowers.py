@@ -2,10 +2,12 @@
 
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loantide.errors import LoantideError
 from loantide.functions.months import months_in, shifted, with_month
 from loantide.operators import bureau, grade_checks, grading, history, segments, vintage
 from loantide.operators.populations import closed_in
@@ -38,7 +40,8 @@ def merged_history(run: Run) -> DataFrame:
     """Merge this month's batch into the stored history, and return the rows that it then holds.
 
     Only the months that the merge refreshes are graded at all. They are saved before they are swapped in, so
-    a rerun after a stop swaps in the very same rows.
+    a rerun after a stop swaps in the very same rows. Raises if the delivered history is no longer the one that the
+    stored history was seeded from, since seeding it again would discard the months merged since.
     """
     table = history_table(run)
     seeded = table.exists()
@@ -53,12 +56,16 @@ def merged_history(run: Run) -> DataFrame:
         graded = grading.grade_loans(loans, standings.where(F.col("month").isin(months)), grades)
         return segments.risk_segment_exposure(graded).withColumn("origin", F.lit("batch"))
 
-    def seed() -> None:
+    def seed() -> str:
+        delivered = history.fingerprint(_delivered_history(run))
         if not seeded:
-            table.replace(stored)
+            table.replace(stored, delivered)
+        elif table.stamp() != delivered:
+            raise LoantideError(f"segment_history has changed since it seeded {table.location.path}; use a new folder")
+        return delivered
 
-    batch, _ = side_by_side(run.spark, lambda: run.stage("segment_batch", refreshed_segments, _SEGMENT_INPUTS), seed)
-    swapped, _ = side_by_side(run.spark, lambda: months_in(batch), lambda: table.replace_partitions(batch))
+    batch, stamp = side_by_side(run.spark, partial(run.stage, "segment_batch", refreshed_segments, _SEGMENT_INPUTS), seed)
+    swapped, _ = side_by_side(run.spark, lambda: months_in(batch), lambda: table.replace_partitions(batch, stamp))
     return history.merge_history(stored, batch, swapped)
 
 

@@ -3,13 +3,15 @@
 from dataclasses import replace
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from loantide import Settings
+from loantide.errors import LoantideError
 from loantide.operators import bureau, grading, history, segments
 from loantide.plans import borrowers
 from loantide.sources.tables import Table
-from tests.helpers import data_files, frame, input_frame, month, tuples, write_inputs
+from tests.helpers import data_files, frame, input_frame, input_table, month, tuples, write_inputs
 
 SEGMENTS = "month date, grade int, multi_debt int, latent_default int, subprime int, balance double, n long"
 
@@ -118,11 +120,23 @@ class TestHistoryMerge:
     def test_a_rerun_completes_a_swap_that_stopped_halfway(self, merge, monkeypatch):
         swap = Table.replace_partitions
 
-        def stop_halfway(table, rows):
-            swap(table, rows.where("month = DATE '2018-04-01'").fillna({"grade": -1}))
+        def stop_halfway(table, rows, stamp):
+            swap(table, rows.where("month = DATE '2018-04-01'").fillna({"grade": -1}), stamp)
             raise InterruptedError
 
         with monkeypatch.context() as patched, pytest.raises(InterruptedError):
             patched.setattr(Table, "replace_partitions", stop_halfway)
             merge()
         assert merge() == self.MERGED
+
+    def test_a_redelivered_history_is_refused_only_if_its_rows_changed(self, merge, tmp_path):
+        def redeliver(balance):
+            rows = [{"close_month": key, "balance": balance} for key in (201803, 201802, 201801)]
+            pq.write_table(input_table("segment_history", rows), tmp_path / "in" / "segment_history.parquet")
+
+        merge()
+        redeliver(balance=1.0)
+        assert merge() == self.MERGED
+        redeliver(balance=2.0)
+        with pytest.raises(LoantideError, match="segment_history has changed"):
+            merge()
