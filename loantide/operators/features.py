@@ -1,41 +1,68 @@
 """The forecaster's features: smoothed market and portfolio series, seen from six to nine months before."""
 
+import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loantide.functions.months import shifted
+from loantide.functions.numbers import snap_to_zero
 from loantide.operators.series import lag_name, moving_average, trend_ratio
 
 # The period effect averaged over three months: what the forecaster predicts.
 LABEL = "prr3"
 _LABEL_MONTHS = 3
 
-# Feature name: (series, months averaged).
-_MOVING_AVERAGES = {
-    "ma3_2": ("leading_index", 3),
-    "ma3_4": ("card_dq", 3),
-    "ma6_4": ("card_dq", 6),
-    "ma6_5": ("roll_1", 6),
-}
 
-# Feature name: (series, months of the short average, months of the long one). vi19 is smoothed twice.
-_TREND_RATIOS = {
-    "xii28": ("housing_index", 6, 12),
-    "xii31": ("inflation_exp", 6, 12),
-    "vi7": ("roll_1", 3, 6),
-    "vi8": ("roll_2", 3, 6),
-    "vi14": ("leading_index", 3, 6),
-    "vi19": ("ma3_4", 3, 6),
-    "via4": ("multi_debt_share", 3, 6),
-}
+@dataclass(frozen=True)
+class Feature:
+    """A monthly series, averaged over ``months`` and, given ``over_months``, divided by that longer average.
+
+    Attributes:
+        series: A column of the panel or the name of a plain average; with ``downloaded``, any indicator's code.
+        in_model: False for a feature that is only monitored.
+    """
+
+    name: str
+    series: str
+    months: int
+    over_months: int | None = None
+    downloaded: bool = False
+    in_model: bool = True
+
+    @property
+    def column(self) -> str:
+        return column_for(self.name)
+
+    @property
+    def source(self) -> str:
+        """The column that is averaged."""
+        return column_for(f"indicator_{self.series}" if self.downloaded else self.series)
 
-FEATURES = (*_TREND_RATIOS, *_MOVING_AVERAGES)
 
-# The two features of the leading index are monitored but kept out of the model.
-_MONITORED_ONLY = ("ma3_2", "vi14")
+# The standard features. vi19 is smoothed twice.
+FEATURES = (
+    Feature("xii28", "housing_index", 6, 12),
+    Feature("xii31", "inflation_exp", 6, 12),
+    Feature("vi7", "roll_1", 3, 6),
+    Feature("vi8", "roll_2", 3, 6),
+    Feature("vi14", "leading_index", 3, 6, in_model=False),
+    Feature("vi19", "ma3_4", 3, 6),
+    Feature("via4", "multi_debt_share", 3, 6),
+    Feature("ma3_2", "leading_index", 3, in_model=False),
+    Feature("ma3_4", "card_dq", 3),
+    Feature("ma6_4", "card_dq", 6),
+    Feature("ma6_5", "roll_1", 6),
+)
+
+
+def column_for(name: str) -> str:
+    """A name, percent-encoded so that Spark neither misreads it nor takes it for the same in another case."""
+    return re.sub("[^a-z0-9_]", lambda found: "%" + found[0].encode().hex("%"), name)
 
 
 def with_label(period_effect: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -43,32 +70,38 @@ def with_label(period_effect: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return period_effect.withColumn(LABEL, moving_average("prr", _LABEL_MONTHS, keys))
 
 
-def smoothed_features(panel: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """The label and the eleven features for every month of an aligned panel."""
-    return (
-        with_label(panel, keys)
-        .withColumns({name: moving_average(*definition, keys) for name, definition in _MOVING_AVERAGES.items()})
-        .withColumns({name: trend_ratio(*definition, keys) for name, definition in _TREND_RATIOS.items()})
-        .select(*keys, "month", LABEL, *FEATURES)
-    )
+def smoothed_features(panel: DataFrame, keys: Sequence[str] = (), features: Sequence[Feature] = FEATURES) -> DataFrame:
+    """The label and the features for every month of an aligned panel."""
+    averages, ratios = {}, {}
+    for feature in features:
+        if feature.over_months is None:
+            averages[feature.column] = snap_to_zero(moving_average(feature.source, feature.months, keys))
+        else:
+            ratios[feature.column] = trend_ratio(feature.source, feature.months, feature.over_months, keys)
+    smoothed = with_label(panel, keys).withColumns(averages).withColumns(ratios)
+    return smoothed.select(*keys, "month", LABEL, *(feature.column for feature in features))
 
 
-def first_month_needed(month: date, lags: Sequence[int]) -> date:
+def first_month_needed(month: date, lags: Sequence[int], features: Sequence[Feature] = FEATURES) -> date:
     """The earliest month of a panel that any candidate of ``month`` looks back to."""
-    return shifted(month, -max(lags) - max(long for _, _, long in _TREND_RATIOS.values()) + 1)
+    reach = {feature.column: max(feature.months, feature.over_months or 0) - 1 for feature in features}
+    return shifted(month, -max(lags) - max(reach[feature.column] + reach.get(feature.source, 0) for feature in features))
 
 
-def candidate_names(lags: Sequence[int]) -> list[str]:
-    """Every feature, unlagged and at each lag."""
-    return [*FEATURES, *(lag_name(feature, lag) for feature in FEATURES for lag in lags)]
+def candidate_names(lags: Sequence[int], features: Sequence[Feature] = FEATURES) -> list[str]:
+    """The column of every feature, unlagged and at each lag."""
+    columns = [feature.column for feature in features]
+    return [*columns, *(lag_name(column, lag) for column in columns for lag in lags)]
 
 
-def predictor_names(lags: Sequence[int]) -> list[str]:
+def predictor_names(lags: Sequence[int], features: Sequence[Feature] = FEATURES) -> list[str]:
     """The candidates that may enter the model. Only lagged values are known for months still to come."""
-    return [lag_name(feature, lag) for feature in FEATURES if feature not in _MONITORED_ONLY for lag in lags]
+    return [lag_name(feature.column, lag) for feature in features if feature.in_model for lag in lags]
 
 
-def feature_availability(candidates: DataFrame, lags: Sequence[int], last_month: date) -> DataFrame:
+def feature_availability(
+    candidates: DataFrame, lags: Sequence[int], last_month: date, features: Sequence[Feature] = FEATURES
+) -> DataFrame:
     """Per candidate: whether it has a value in the last month to forecast, and how many months it covers.
 
     A candidate without that value could not be used for the forecast, so it is not ``in_model``.
@@ -77,12 +110,14 @@ def feature_availability(candidates: DataFrame, lags: Sequence[int], last_month:
     available = F.max(month).eqNullSafe(last_month)
     # A row of nulls keeps every candidate in the report even if there are no months at all.
     blank = candidates.sparkSession.sql("SELECT date(NULL) AS month")
+    padded = candidates.unionByName(blank, allowMissingColumns=True)
+    predictors = list(map(unquote, predictor_names(lags, features)))
     return (
-        long_features(candidates.unionByName(blank, allowMissingColumns=True), candidate_names(lags), ["month"])
+        long_features(padded, candidate_names(lags, features), ["month"])
         .groupBy("feature")
         .agg(
             available.alias("available"),
-            (available & F.col("feature").isin(predictor_names(lags))).alias("in_model"),
+            (available & F.col("feature").isin(predictors)).alias("in_model"),
             F.count(month).cast("int").alias("n_months"),
             F.max(month).alias("last_month"),
         )
@@ -100,11 +135,11 @@ def missing_values(candidates: DataFrame, names: Sequence[str], months: Sequence
 
 def complete_cases(candidates: DataFrame, predictors: Sequence[str], others: Sequence[str]) -> DataFrame:
     """The columns ``others`` and ``predictors``, for the rows in which every predictor has a value."""
-    return candidates.selectExpr(*others, *predictors).dropna(subset=list(predictors))
+    return candidates.select(*others, *predictors).dropna(subset=list(predictors))
 
 
 def long_features(wide: DataFrame, features: Sequence[str], others: Sequence[str]) -> DataFrame:
-    """One row per row of ``wide`` and feature: the columns ``others``, then ``feature`` and ``value``."""
+    """One row per row of ``wide`` and feature: the columns ``others``, the name of the ``feature``, its ``value``."""
     if not features:
         return wide.selectExpr(*others, "string(NULL) AS feature", "double(NULL) AS value").where("false")
-    return wide.unpivot(list(others), list(features), "feature", "value")
+    return wide.unpivot(list(others), list(features), "feature", "value").withColumn("feature", F.url_decode("feature"))

@@ -203,6 +203,7 @@ def feature_importance(nodes: DataFrame, predictors: Sequence[str]) -> DataFrame
     shares = (
         nodes.sparkSession.createDataFrame(pa.table({"number": range(len(predictors)), "feature": predictors}))
         .join(reductions, "number", "left")
+        .withColumn("feature", F.url_decode("feature"))
         .selectExpr(
             "feature",
             "regexp_replace(feature, '_lag[0-9]+$', '') AS family",

@@ -19,10 +19,14 @@ SERIES = "item_code1"
 
 def pivot_indicators(records: DataFrame, names: Mapping[str, str]) -> DataFrame:
     """One column per series code in ``names`` and one row per month that has a record, with gaps filled forward."""
+    values = with_month(records, "obs_month").withColumn("value", parse_number("data_value"))
+    return forward_fill(as_columns(values, names), list(names.values()))
+
+
+def as_columns(values: DataFrame, names: Mapping[str, str]) -> DataFrame:
+    """Per month, the largest ``value`` of each series code in ``names``, in the column named there."""
     columns = [F.max(F.when(F.col(SERIES) == code, F.col("value"))).alias(name) for code, name in names.items()]
-    chosen = with_month(records.where(F.col(SERIES).isin(list(names))), "obs_month")
-    wide = chosen.withColumn("value", parse_number("data_value")).groupBy("month").agg(*columns)
-    return forward_fill(wide, list(names.values()))
+    return values.where(F.col(SERIES).isin(list(names))).groupBy("month").agg(*columns)
 
 
 def observations(records: DataFrame, last_month: date | None = None) -> DataFrame:
@@ -102,3 +106,18 @@ def lead_correlations(filled: DataFrame, labels: DataFrame, label: str, leads: S
         .agg(F.expr("int(count(paired)) AS n_pairs"), F.expr(f"if({defined}, nanvl({pearson}, NULL), NULL) AS r"))
         .selectExpr(SERIES, "lead_months", "n_pairs", "if(abs(r) > 1, signum(r), r) AS correlation")
     )
+
+
+def best_leaders(filled: DataFrame, correlations: DataFrame, needed_from: date, count: int) -> DataFrame:
+    """The ``count`` series that reach back to ``needed_from`` and have the strongest correlation, their ``score``.
+
+    Scores that agree to nine decimals are tied, and the smaller code goes first.
+    """
+    return (
+        correlations.join(filled.where(F.col("month") == needed_from), SERIES, "left_semi")
+        .where("correlation IS NOT NULL")
+        .groupBy(SERIES)
+        .agg(F.max(F.abs("correlation")).alias("score"))
+        .orderBy(F.round("score", 9).desc(), SERIES)
+        .limit(count)
+    )

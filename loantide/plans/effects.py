@@ -19,7 +19,12 @@ from loantide.settings import DEFAULTS, Settings
 
 def book_cells(run: Run) -> DataFrame:
     """The whole book's model input, from the saved cube."""
-    return cells.apc_cells(saved_cube(run))
+    return _cells_of(saved_cube(run), run.settings)
+
+
+def portfolio_cells(run: Run) -> DataFrame:
+    """Each portfolio's model input."""
+    return _cells_of(cube_by(run, PORTFOLIO), run.settings, PORTFOLIO)
 
 
 def saved_model(run: Run) -> DataFrame:
@@ -41,7 +46,7 @@ def saved_portfolio_models(run: Run) -> DataFrame:
     """One fitted model per portfolio, or the reason why it has none."""
 
     def fit() -> DataFrame:
-        return fit_apc(cells.apc_cells(cube_by(run, PORTFOLIO), PORTFOLIO), PORTFOLIO, run.settings.base_month)
+        return fit_apc(portfolio_cells(run), PORTFOLIO, run.settings.base_month)
 
     return run.stage("portfolio_apc_models", fit, SNAPSHOTS)
 
@@ -61,7 +66,7 @@ def saved_period_trends(run: Run) -> DataFrame:
     """The trend of the smoothed period effect. Months before the first reported one still feed its windows."""
 
     def label() -> DataFrame:
-        labelled = trends.trend_labels(trends.rolling_slope(smoothed_period_effect(saved_effects(run)), LABEL))
+        labelled = _trends_of(saved_effects(run), run.settings)
         return labelled.where(F.col("month") >= run.settings.model_from)
 
     return run.stage("period_trend_labels", label, SNAPSHOTS)
@@ -70,7 +75,7 @@ def saved_period_trends(run: Run) -> DataFrame:
 def apc_cells(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The model's input: seasoned cube cells with events, exposure and their period and cohort numbers."""
     numbered = cells.number_calendar(saved_cube(Run(spark, input_dir, settings)))
-    return cells.apc_cells(numbered, keep=["period_no", "cohort_no"])
+    return _cells_of(numbered, settings, keep=["period_no", "cohort_no"])
 
 
 def apc_effects(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -86,9 +91,7 @@ def apc_effects_period_drift(spark: SparkSession, input_dir: str, settings: Sett
 def apc_fitted_cells(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Compare each cell's delinquent loans with what the model expects, to find cells that it explains badly."""
     run = Run(spark, input_dir, settings)
-    # Fitted values don't depend on a base month, so this fit doesn't ask for events in one.
-    model = require_fit(_saved_fit(run, "apc_model_any_base"))
-    return diagnostics.fitted_cells(book_cells(run), effects.apc_effects(model))
+    return diagnostics.fitted_cells(book_cells(run), _effects_on_any_base(run))
 
 
 def apc_model_comparison(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -105,7 +108,7 @@ def apc_net_drift(spark: SparkSession, input_dir: str, settings: Settings = DEFA
 
 def period_effect_by_measure(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Check that the market signal holds under each of the cube's eight definitions of delinquency."""
-    measured = cells.cells_by_measure(saved_cube(Run(spark, input_dir, settings)))
+    measured = cells.cells_by_measure(saved_cube(Run(spark, input_dir, settings)), settings.min_age)
     return effects.fit_period_effects(measured, ["measure"], settings.base_month)
 
 
@@ -154,11 +157,11 @@ def portfolio_apc_effects(spark: SparkSession, input_dir: str, settings: Setting
     """
 
     def save_effects(run: Run) -> DataFrame:
-        return run.stage("portfolio_apc_effects", lambda: portfolio_effects(run))
+        return run.stage("portfolio_apc_effects", lambda: portfolio_effects(run), SNAPSHOTS)
 
     def save_failures(run: Run) -> DataFrame:
         failed = fit_summary(saved_portfolio_models(run), PORTFOLIO).where("failure IS NOT NULL")
-        return run.stage("unfitted_portfolios", lambda: failed.select(*PORTFOLIO, "failure"))
+        return run.stage("unfitted_portfolios", lambda: failed.select(*PORTFOLIO, "failure"), SNAPSHOTS)
 
     saved, _ = Run(spark, input_dir, settings).together(save_effects, save_failures)
     return saved
@@ -181,8 +184,7 @@ def portfolio_fit_status(spark: SparkSession, input_dir: str, settings: Settings
 def portfolio_alert_board(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """One line per portfolio for the as-of month: market-risk index, alert level and direction."""
     estimates = portfolio_effects(Run(spark, input_dir, settings))
-    slopes = trends.rolling_slope(smoothed_period_effect(estimates, PORTFOLIO), LABEL, PORTFOLIO)
-    today = trends.trend_labels(slopes).where(F.col("month") == settings.as_of)
+    today = _trends_of(estimates, settings, PORTFOLIO).where(F.col("month") == settings.as_of)
     board = alerts.alert_levels(today, LABEL, settings.alert_thresholds)
     portfolios = estimates.select(*PORTFOLIO).distinct()
     return portfolios.join(board, list(PORTFOLIO), "left").select(*PORTFOLIO, "val", "level", "slope", "updn")
@@ -193,5 +195,20 @@ def portfolio_worst_cohorts(spark: SparkSession, input_dir: str, settings: Setti
     return effects.worst_cohorts(portfolio_effects(Run(spark, input_dir, settings)), PORTFOLIO)
 
 
+def _cells_of(cube: DataFrame, settings: Settings, keep: Sequence[str] = ()) -> DataFrame:
+    return cells.apc_cells(cube, keep, settings.measure, settings.min_age)
+
+
+def _trends_of(estimates: DataFrame, settings: Settings, keys: tuple[str, ...] = ()) -> DataFrame:
+    smoothed = smoothed_period_effect(estimates, keys)
+    slopes = trends.rolling_slope(smoothed, LABEL, keys, settings.slope_months, settings.slope_confidence)
+    return trends.trend_labels(slopes)
+
+
+def _effects_on_any_base(run: Run) -> DataFrame:
+    """Fitted values don't depend on a base month, so this fit doesn't ask for events in one."""
+    return effects.apc_effects(require_fit(_saved_fit(run, "apc_model_any_base")))
+
+
 def _saved_fit(run: Run, name: str, base_month: date | None = None, models: Sequence[str] = (FULL_MODEL,)) -> DataFrame:
     return run.stage(name, lambda: fit_apc(book_cells(run), base_month=base_month, models=models), SNAPSHOTS)

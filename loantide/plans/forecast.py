@@ -42,20 +42,21 @@ def refit(run: Run) -> SavedModel:
     log.info("training the forecaster on %d months, trying %d predictors per split", choice.n_train, choice.mtry)
     train = _training_months(run)
     predictors = predictors_in(train, run.settings)
-    saved = SavedModel(run.output / "forecaster")
-    saved.save(forest.train_forecaster(train, predictors, run.settings.forest, choice.mtry), predictors)
+    saved = SavedModel(run.variant_output / "forecaster")
+    model = forest.train_forecaster(train, predictors, run.settings.forest, choice.mtry)
+    saved.save(model, predictors, run.settings.features)
     return saved
 
 
 def current_forecaster(run: Run) -> SavedModel:
     """The model in use, which outlives the month. One is trained only if none is stored."""
-    saved = SavedModel(run.output / "forecaster")
+    saved = SavedModel(run.variant_output / "forecaster")
     return saved if saved.version() else refit(run)
 
 
 def forecast_archive(run: Run) -> Table:
     """All forecasts ever issued, one partition per run month."""
-    return Table(run.output / "forecasts", "as_of", Partitions.FEW)
+    return Table(run.variant_output / "forecasts", "as_of", Partitions.FEW)
 
 
 def issue_forecast(run: Run) -> DataFrame:
@@ -191,11 +192,11 @@ def pooled_portfolio_forecast(spark: SparkSession, input_dir: str, settings: Set
     matrix = forest.split_at(saved_portfolio_matrix(run), LABEL, first_holdout)
     predictors = predictors_in(matrix, settings)
     model = forest.train_forecaster(matrix.where("split = 'train'"), predictors, settings.forest, keys=PORTFOLIO)
-    SavedModel(run.output / "portfolio_forecaster").save(model, predictors)
+    SavedModel(run.variant_output / "portfolio_forecaster").save(model, predictors, settings.features)
 
     forecasts = alerts.alert_levels(forest.score_forecast(model, matrix), "pred", settings.alert_thresholds)
     columns = [*PORTFOLIO, "month", "split", LABEL, "pred", "level"]
-    archive = Table(run.output / "portfolio_forecasts", "as_of", Partitions.FEW)
+    archive = Table(run.variant_output / "portfolio_forecasts", "as_of", Partitions.FEW)
     archive.replace_partitions(forecasts.select(*columns, F.lit(settings.as_of).alias("as_of")))
     return archive.read().where(F.col("as_of") == settings.as_of).select(columns)
 

@@ -14,6 +14,12 @@ from loantide.sources.inputs import input_location, read_input
 from loantide.sources.tables import Table
 
 
+def saved_downloads(run: Run) -> DataFrame:
+    """The accepted records of the raw indicator downloads."""
+    accepted = _saved_indicator_lines(run).where("outcome = 'accepted'")
+    return accepted.select("file_name", *indicator_csv.RECORD_SCHEMA.names)
+
+
 def snapshot_landing(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store usable snapshot rows by closing month, quarantine the rest, and count both from storage.
 
@@ -47,8 +53,7 @@ def population_reconcile(spark: SparkSession, input_dir: str, settings: Settings
 
 def indicator_csv_ingest(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Decode the raw indicator downloads and save their records as text; broken lines go to a quarantine."""
-    accepted = _saved_indicator_lines(Run(spark, input_dir, settings)).where("outcome = 'accepted'")
-    return accepted.select("file_name", *indicator_csv.RECORD_SCHEMA.names)
+    return saved_downloads(Run(spark, input_dir, settings))
 
 
 def indicator_rejected_lines(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loantide.operators import indicators, series, trends
+from loantide.plans.intake import saved_downloads
 from loantide.plans.run import Run
 from loantide.settings import DEFAULTS, Settings
 from loantide.sources.housing import date_by_position, read_positional_series
-from loantide.sources.inputs import read_input
 
 _AREA = ("series_name",)
 _HOUSING_FILES = ("housing_files",)
@@ -40,18 +40,23 @@ def dated_housing(run: Run) -> DataFrame:
     return dated.where(F.col("month") >= run.settings.housing_from)
 
 
+def indicator_records(run: Run) -> DataFrame:
+    """The indicators as text records, from whichever source the settings name."""
+    return saved_downloads(run) if run.settings.indicator_source == "indicator_files" else run.read("macro_indicators")
+
+
 def saved_macro_table(run: Run) -> DataFrame:
     """The forecaster's macro series, one column each."""
 
     def pivot() -> DataFrame:
-        return indicators.pivot_indicators(run.read("macro_indicators"), run.settings.macro_series)
+        return indicators.pivot_indicators(indicator_records(run), run.settings.macro_series)
 
-    return run.stage("macro_indicator_table", pivot, ["macro_indicators"])
+    return run.stage("macro_indicator_table", pivot, [run.settings.indicator_source], per_variant=True)
 
 
 def filled_indicators(run: Run, last_month: date) -> DataFrame:
     """Every indicator as known in the as-of month, on a gapless calendar up to ``last_month``."""
-    observed = indicators.observations(run.read("macro_indicators"), run.settings.as_of)
+    observed = indicators.observations(indicator_records(run), run.settings.as_of)
     return indicators.fill_calendar(observed, last_month)
 
 
@@ -88,7 +93,7 @@ def indicator_forward_fill(spark: SparkSession, input_dir: str, settings: Settin
 
 def indicator_staleness(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show how stale, gappy and revised each indicator is, before forward filling hides it."""
-    observed = indicators.observations(read_input(spark, input_dir, "macro_indicators"), settings.as_of)
+    observed = indicators.observations(indicator_records(Run(spark, input_dir, settings)), settings.as_of)
     return indicators.staleness(observed, settings.as_of)
 
 

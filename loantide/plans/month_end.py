@@ -13,16 +13,6 @@ from loantide.plans.run import Run
 from loantide.session import side_by_side
 from loantide.settings import DEFAULTS, Settings
 
-INPUTS = (
-    "loan_snapshot",
-    "bureau_records",
-    "applications",
-    "credit_info",
-    "segment_history",
-    "macro_indicators",
-    "housing_files",
-)
-
 # No stage needs one that is listed after it.
 _SOURCE_STAGES = {
     "vintage_cube": book.saved_cube,
@@ -54,7 +44,7 @@ def run_month_end(
     names = list(STAGES)
     if stop_after is not None:
         names = names[: names.index(stop_after) + 1]
-    side_by_side(spark, *(partial(run.read, table) for table in INPUTS))
+    side_by_side(spark, *(partial(run.read, table) for table in settings.forecast_inputs))
     results = run.together(*(STAGES[name] for name in names if name in _SOURCE_STAGES))
     results += [STAGES[name](run) for name in names if name not in _SOURCE_STAGES]
     lines = [

@@ -41,7 +41,8 @@ def saved_modelling_table(run: Run) -> DataFrame:
 
     def build() -> DataFrame:
         candidates, last_month = saved_candidates(run), run.settings.last_forecast_month
-        dropped = features.missing_values(candidates, features.candidate_names(run.settings.lags), [last_month])
+        names = features.candidate_names(run.settings.lags, run.settings.features)
+        dropped = features.missing_values(candidates, names, [last_month])
         log.info("features dropped as unavailable for %s: %s", f"{last_month:%Y-%m}", ", ".join(sorted(dropped)))
         return candidates.drop(*dropped)
 
@@ -74,7 +75,7 @@ def saved_portfolio_matrix(run: Run) -> DataFrame:
         )
         own_period = period_effect(effects, PORTFOLIO).select(*PORTFOLIO, "month", "prr").where("prr IS NOT NULL")
         own = {"period effect": own_period, "roll rates": roll_rates.select(*PORTFOLIO, "month", *_ROLL_RATES)}
-        first = features.first_month_needed(run.settings.model_from, run.settings.lags)
+        first = features.first_month_needed(run.settings.model_from, run.settings.lags, run.settings.features)
         starts = own_period.withColumn("month", F.lit(first))
         calendars = series.monthly_calendar(starts, run.settings.last_forecast_month, PORTFOLIO)
         # The shared panel has one row per month, so the calendar bounds what is broadcast.
@@ -88,7 +89,7 @@ def saved_portfolio_matrix(run: Run) -> DataFrame:
 
 def predictors_in(table: DataFrame, settings: Settings) -> list[str]:
     """The columns of a modelling table or matrix that the forecaster learns from."""
-    return [name for name in features.predictor_names(settings.lags) if name in table.columns]
+    return [name for name in features.predictor_names(settings.lags, settings.features) if name in table.columns]
 
 
 def indicator_panel(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -97,14 +98,14 @@ def indicator_panel(spark: SparkSession, input_dir: str, settings: Settings = DE
 
 
 def smoothed_features(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Derive the smoothed period effect and the eleven moving-average and trend-ratio features from the panel."""
-    return features.smoothed_features(saved_panel(Run.one_pass(spark, input_dir, settings)))
+    """Derive the smoothed period effect and the moving-average and trend-ratio features from the panel."""
+    return features.smoothed_features(saved_panel(Run.one_pass(spark, input_dir, settings)), features=settings.features)
 
 
 def feature_availability(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Report which features drop out of the model for lack of a value in the last month, and how far each reaches."""
     candidates = saved_candidates(Run.one_pass(spark, input_dir, settings))
-    return features.feature_availability(candidates, settings.lags, settings.last_forecast_month)
+    return features.feature_availability(candidates, settings.lags, settings.last_forecast_month, settings.features)
 
 
 def feature_matrix(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -143,9 +144,12 @@ def _align_sources(run: Run) -> DataFrame:
         "roll rates": roll_rates.select("month", *_ROLL_RATES),
         "delinquency rates": delinquency.select("month", "dq_rate_n", "dq_rate_bal"),
     }
+    if columns := {feature.series: feature.source for feature in run.settings.features if feature.downloaded}:
+        sources["further indicators"] = indicators.as_columns(filled_indicators(run, run.settings.as_of), columns)
     return series.align_series(series.monthly_calendar(macro, run.settings.last_forecast_month), sources)
 
 
 def _candidates(aligned: DataFrame, settings: Settings, keys: tuple[str, ...] = ()) -> DataFrame:
-    lagged = series.lag_features(features.smoothed_features(aligned, keys), features.FEATURES, settings.lags, keys)
+    smoothed = features.smoothed_features(aligned, keys, settings.features)
+    lagged = series.lag_features(smoothed, [feature.column for feature in settings.features], settings.lags, keys)
     return lagged.where(F.col("month") >= settings.model_from)

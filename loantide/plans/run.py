@@ -4,7 +4,6 @@ import hashlib
 import logging
 from collections.abc import Callable, Collection
 from concurrent.futures import Future
-from dataclasses import replace
 from functools import partial
 from typing import TypeVar
 
@@ -22,6 +21,8 @@ log = logging.getLogger(__name__)
 
 T = TypeVar("T")
 
+_UNSTAMPED = ("output_dir", "indicator_source", "features", "forest", "alert_thresholds")
+
 
 def digest(*values: object) -> str:
     """A short text that differs if any of the values does."""
@@ -66,17 +67,23 @@ class Run:
         return self._once("output folder", lambda: new_shared_folder(self.spark))
 
     @property
-    def month_folder(self) -> Location:
+    def variant_output(self) -> Location:
+        """Where the forecaster, its input and its forecasts lie. Each variant but the standard has a folder to itself."""
+        if self.settings.variant == DEFAULTS.variant:
+            return self.output
+        return self.output / "variants" / f"{self.settings.indicator_source}-{digest(self.settings.variant)}"
+
+    def month_folder(self, per_variant: bool = False) -> Location:
         """Where the results of this as-of month lie."""
-        return self.output / "runs" / f"{self.settings.as_of:%Y-%m}"
+        return (self.variant_output if per_variant else self.output) / "runs" / f"{self.settings.as_of:%Y-%m}"
 
-    def stamp(self, reads: Collection[str] = SCHEMAS, depends_on: object = None) -> str:
+    def stamp(self, reads: Collection[str], depends_on: object = None) -> str:
         """A digest of the settings, the state of the input tables ``reads``, and ``depends_on``.
 
-        The forest's settings and the alert thresholds are left out, so that trying others doesn't send the run
-        back to the raw snapshots. A stage that they affect passes them as ``depends_on``.
+        Some settings are left out, so that trying others doesn't send the run back to the raw snapshots. A stage
+        that they affect lies in the variant's folder or passes them as ``depends_on``.
         """
-        settings = replace(self.settings, output_dir=None, forest=None, alert_thresholds=None)
+        settings = {name: value for name, value in vars(self.settings).items() if name not in _UNSTAMPED}
         inputs = [input_location(self.spark, self.input_dir, table) for table in reads]
         versions = [self._once(f"version of {table.path}", table.version) for table in inputs]
         return digest(settings, versions, depends_on)
@@ -85,20 +92,25 @@ class Run:
         self,
         name: str,
         build: Callable[[], DataFrame],
-        reads: Collection[str] = SCHEMAS,
+        reads: Collection[str] | None = None,
         depends_on: object = None,
         partition_by: str | None = None,
+        per_variant: bool = False,
     ) -> DataFrame:
         """The saved result called ``name``, read from storage; built and saved first if need be.
 
         Args:
-            reads: The input tables that the result derives from, directly or not. By default all of them.
+            reads: The input tables that the result derives from, directly or not. By default those of the
+                forecast, which implies ``per_variant``.
             depends_on: Anything else that it goes stale with.
             partition_by: A column with a handful of values, each of which gets a folder of its own.
+            per_variant: Whether the result depends on the indicator source or the features.
         """
+        folder = self.month_folder(per_variant or reads is None)
+        reads = self.settings.forecast_inputs if reads is None else reads
 
         def load_or_build() -> DataFrame:
-            table, stamp = Table(self.month_folder / name, partition_by, Partitions.FEW), self.stamp(reads, depends_on)
+            table, stamp = Table(folder / name, partition_by, Partitions.FEW), self.stamp(reads, depends_on)
             self.reused[name] = table.stamp() == stamp
             if not self.reused[name]:
                 table.replace(build(), stamp)
@@ -107,15 +119,15 @@ class Run:
 
         return self._once(name, load_or_build)
 
-    def has_stage(self, name: str, reads: Collection[str] = SCHEMAS) -> bool:
-        """Whether :meth:`stage` would find the result saved."""
-        return Table(self.month_folder / name).stamp() == self.stamp(reads)
+    def has_stage(self, name: str, reads: Collection[str]) -> bool:
+        """Whether :meth:`stage` would find a result saved that all variants share."""
+        return Table(self.month_folder() / name).stamp() == self.stamp(reads)
 
     def files(self, table: str) -> tuple[str, DataFrame | None]:
         """A folder that holds the raw files of an input table and, if it had to be unpacked, their names."""
         if folder := raw_folder(self.spark, self.input_dir, table):
             return folder.path, None
-        folder, name = self.month_folder / table / self.stamp([table]), SCHEMAS[table].names[0]
+        folder, name = self.month_folder() / table / self.stamp([table]), SCHEMAS[table].names[0]
         unpack_files(self.read(table), name, folder)
         return folder.path, self.read(table).select(name)
 

@@ -7,6 +7,8 @@ from typing import Any
 
 from loantide.functions.months import shifted
 from loantide.operators.alerts import ALERT_THRESHOLDS
+from loantide.operators.apc.cells import EXPOSURE_OF, MIN_AGE
+from loantide.operators.features import FEATURES, Feature
 from loantide.operators.forest import ForestSettings
 from loantide.operators.grading import LATENT_DEFAULT_DAYS, MULTI_DEBT_LOANS, NEW_LOAN_TASK
 from loantide.operators.populations import Population
@@ -15,6 +17,9 @@ from loantide.operators.segments import LOW_GRADES
 # Download codes of expected inflation, card-loan delinquency and the leading index, and their column names.
 MACRO_SERIES = {"FMB": "inflation_exp", "MO3AC": "card_dq", "I16E": "leading_index"}
 
+# The input tables that can supply the indicators: decoded records, or the raw downloads.
+INDICATOR_SOURCES = ("macro_indicators", "indicator_files")
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -32,12 +37,17 @@ class Settings:
         new_loan_task: The type of the application task whose credit check gives a loan its first grade.
         multi_debt_loans, latent_default_days: The open loans and the days of arrears that raise those two flags.
         low_grades: The grades that count towards the low-grade share.
+        indicator_source: Which of ``INDICATOR_SOURCES`` is read. The other need not exist.
         macro_series: Column names of the forecaster's macro series, by download code.
         housing_series: The area whose housing index the forecaster uses.
         housing_first_line: The month of the first line of a housing file.
         housing_from: Earlier housing values are dropped.
+        measure: The cube's delinquency measure that the model explains.
+        min_age: Loans with fewer months on book are left out of the model.
+        slope_months, slope_confidence: How many values a trend is judged over, and how sure it must be.
         base_month: The month in which the period effect is 1 and the market-risk index 100.
         model_from: The first month that is labelled, trained on and reported.
+        features: The smoothed series that the forecaster may learn from.
         lags: How many months old the forecaster's predictors are. The shortest is how far it sees ahead.
         alert_thresholds: The index values at which the alert levels begin.
         state_partitions: State stores for a live report's running totals, which grow with months and portfolios.
@@ -61,13 +71,19 @@ class Settings:
     latent_default_days: int = LATENT_DEFAULT_DAYS
     low_grades: tuple[int, ...] = LOW_GRADES
 
+    indicator_source: str = "macro_indicators"
     macro_series: Mapping[str, str] = field(default_factory=MACRO_SERIES.copy)
     housing_series: str = "national"
     housing_first_line: date = date(1986, 1, 1)
     housing_from: date = date(2005, 1, 1)
 
+    measure: str = "dq2_n"
+    min_age: int = MIN_AGE
+    slope_months: int = 6
+    slope_confidence: float = 0.90
     base_month: date = date(2008, 1, 1)
     model_from: date = date(2008, 1, 1)
+    features: tuple[Feature, ...] = FEATURES
     lags: tuple[int, ...] = (6, 7, 8, 9)
     alert_thresholds: tuple[float, ...] = ALERT_THRESHOLDS
     forest: ForestSettings = ForestSettings()
@@ -80,12 +96,34 @@ class Settings:
             value = getattr(self, name)
             if not isinstance(value, date) or value.day != 1:
                 raise ValueError(f"{name} must be the first day of a month, not {value!r}")
+        for name, allowed in (("indicator_source", INDICATOR_SOURCES), ("measure", EXPOSURE_OF)):
+            if getattr(self, name) not in allowed:
+                raise ValueError(f"{name} must be one of: {', '.join(allowed)}")
+        if self.slope_months < 3 or not 0 < self.slope_confidence < 1:
+            raise ValueError("a slope needs at least three months and a confidence between 0 and 1")
+        if len({feature.name for feature in self.features}) < len(self.features):
+            raise ValueError("two features have the same name")
 
     @classmethod
     def from_mapping(cls, values: Mapping[str, Any]) -> "Settings":
-        """Settings from parsed TOML, in which ``forest`` is a table of its own. Absent ones keep their default."""
+        """Settings from parsed TOML. Absent ones keep their default.
+
+        ``forest`` is a table of its own. The tables ``features`` replace the standard ones; ``more_features`` add to them.
+        """
         given = {name: tuple(value) if isinstance(value, list) else value for name, value in values.items()}
-        return cls(**given | {"forest": ForestSettings(**given.get("forest", {}))})
+        own, more = (tuple(Feature(**table) for table in given.pop(name, ())) for name in ("features", "more_features"))
+        return cls(**given | {"forest": ForestSettings(**given.get("forest", {})), "features": (own or FEATURES) + more})
+
+    @property
+    def forecast_inputs(self) -> tuple[str, ...]:
+        """The input tables that a month end reads."""
+        book = ("loan_snapshot", "bureau_records", "applications", "credit_info", "segment_history")
+        return (*book, self.indicator_source, "housing_files")
+
+    @property
+    def variant(self) -> tuple:
+        """The choices under which a saved forecaster, and what it forecast, would mean something else."""
+        return self.indicator_source, self.features, self.measure, self.min_age
 
     @property
     def horizon(self) -> int:

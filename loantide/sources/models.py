@@ -1,13 +1,15 @@
 """Saved forecasting models."""
 
 import uuid
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
 from loantide.errors import LoantideError
+from loantide.operators.features import Feature
 from loantide.sources.filesystem import Location
 
 
@@ -25,12 +27,14 @@ class SavedModel:
         """The name of the version in use, which begins with the time of its save; ``None`` if there is none."""
         return self._in_use.read_json().get("version")
 
-    def save(self, model: PipelineModel, predictors: list[str]) -> None:
-        """Store ``model`` as a new version and put it in use."""
+    def save(self, model: PipelineModel, predictors: list[str], features: Sequence[Feature] = ()) -> None:
+        """Store ``model`` as a new version, with the features that its predictors derive from, and put it in use."""
         self.location.claim()
         version = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         model.save((self.location / version).path)
-        self._in_use.write_json({"version": version, "predictors": predictors})
+        description = {"version": version, "predictors": predictors, "features": list(map(asdict, features))}
+        for file in (self.location / version / "description.json", self._in_use):
+            file.write_json(description)
 
     def load(self, version: str | None = None) -> PipelineModel:
         """The given version, by default the one in use."""

@@ -99,7 +99,8 @@ def test_lead_correlation_needs_three_varying_pairs(spark, values, expected):
 def test_no_candidate_looks_further_back_than_is_declared(spark):
     names = "prr leading_index card_dq roll_1 roll_2 housing_index inflation_exp multi_debt_share".split()
     smoothed = features.smoothed_features(monthly(spark, **dict.fromkeys(names, np.arange(1.0, 31))))
-    first_complete = in_month_order(series.lag_features(smoothed, features.FEATURES, [6, 9]).dropna(), "month")[0]
+    lagged = series.lag_features(smoothed, features.candidate_names([]), [6, 9])
+    first_complete = in_month_order(lagged.dropna(), "month")[0]
     assert features.first_month_needed(first_complete, [6, 9]) == month(201801)
 
 
