@@ -8,18 +8,20 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loantide.errors import MissingPredictorsError
-from loantide.functions.months import months_from, shifted
+from loantide.errors import LoantideError, MissingPredictorsError
+from loantide.functions.months import months_from, months_in, shifted
 from loantide.operators import accuracy, alerts, features, forest
 from loantide.operators.apc.cells import cells_known_at
 from loantide.operators.apc.diagnostics import project_delinquency, run_off_cells
-from loantide.operators.apc.effects import fit_period_effects
+from loantide.operators.apc.effects import apc_effects, period_effect
+from loantide.operators.apc.model import fit_apc, require_fit
 from loantide.operators.features import LABEL
-from loantide.plans.book import PORTFOLIO
+from loantide.plans.book import PORTFOLIO, SNAPSHOTS, saved_cube
 from loantide.plans.effects import book_cells, saved_effects, smoothed_period_effect
 from loantide.plans.predictors import predictors_in, saved_candidates, saved_matrix, saved_portfolio_matrix
-from loantide.plans.run import Run
+from loantide.plans.run import Run, digest
 from loantide.settings import DEFAULTS, Settings
+from loantide.sources.filesystem import Location
 from loantide.sources.models import SavedModel
 from loantide.sources.tables import Partitions, Table
 
@@ -60,8 +62,15 @@ def forecast_archive(run: Run) -> Table:
 
 
 def issue_forecast(run: Run) -> DataFrame:
-    """Score this month's matrix with the model in use, and file the result in the archive."""
-    forecaster = current_forecaster(run)
+    """Score this month's matrix with the model in use, and file the result in the archive.
+
+    The model is fitted on every close in the input. If some lie after the as-of month, the run has looked ahead,
+    and may not replace a forecast that was made without them.
+    """
+    forecaster, as_of = current_forecaster(run), run.settings.as_of
+    last_close, filed = months_in(saved_cube(run))[-1], _run_record(run, as_of).read_json()
+    if filed and date.fromisoformat(filed["last_close"]) <= as_of < last_close:
+        raise LoantideError(f"closes up to {last_close:%Y-%m} may not replace the forecast made as of {as_of:%Y-%m}")
 
     def score() -> DataFrame:
         log.info("scoring with forecaster %s", forecaster.version())
@@ -70,6 +79,7 @@ def issue_forecast(run: Run) -> DataFrame:
 
     issued = run.stage("monthly_forecast", score, depends_on=(forecaster.version(), run.settings.alert_thresholds))
     forecast_archive(run).replace_partitions(issued)
+    _run_record(run, as_of).write_json({"last_close": last_close.isoformat()})
     if last := issued.where("series = 'pred'").orderBy(F.desc("month")).first():
         log.info("forecast for %s: index %.1f, alert level %d", f"{last.month:%Y-%m}", last.val, last.level)
     return issued
@@ -89,7 +99,11 @@ def backfill_forecasts(run: Run, model: PipelineModel, run_months: Sequence[date
     if missing := features.missing_values(candidates, predictors, [shifted(month, horizon) for month in run_months]):
         raise MissingPredictorsError(f"the last month of a run lacks predictors of the model: {', '.join(missing)}")
 
-    period_effects = fit_period_effects(cells_known_at(book_cells(run), run_months), ["as_of"], run.settings.base_month)
+    def fit() -> DataFrame:
+        return fit_apc(cells_known_at(book_cells(run), run_months), ["as_of"], run.settings.base_month)
+
+    models = require_fit(run.stage(f"backfill_models_{digest(run_months)}", fit, SNAPSHOTS))
+    period_effects = period_effect(apc_effects(models, ["as_of"]), ["as_of"])
     scored = (
         forest.score_forecast(model, features.complete_cases(candidates, predictors, ["month"]))
         .withColumn("as_of", F.explode(F.lit(list(run_months))))
@@ -97,6 +111,8 @@ def backfill_forecasts(run: Run, model: PipelineModel, run_months: Sequence[date
         .join(features.with_label(period_effects, ["as_of"]), ["as_of", "month"], "left")
     )
     forecast_archive(run).replace_partitions(alerts.forecast_series(scored, run.settings.alert_thresholds))
+    for month in run_months:
+        _run_record(run, month).write_json({"last_close": month.isoformat()})
 
 
 def forecaster_tuning(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -201,6 +217,11 @@ def pooled_portfolio_forecast(spark: SparkSession, input_dir: str, settings: Set
     return archive.read().where(F.col("as_of") == settings.as_of).select(columns)
 
 
+def _run_record(run: Run, as_of: date) -> Location:
+    """Says up to which close the archived forecast of a run month could see."""
+    return forecast_archive(run).location.sibling(".runs") / f"{as_of:%Y-%m}.json"
+
+
 def _labelled_months(run: Run) -> DataFrame:
     labelled = saved_matrix(run).where(f"{LABEL} IS NOT NULL")
     return forest.split_holdout(labelled, LABEL, run.settings.forest.holdout_months)

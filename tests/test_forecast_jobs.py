@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from loantide import Settings
-from loantide.errors import MissingPredictorsError
+from loantide.errors import FitError, LoantideError, MissingPredictorsError
 from loantide.plans import forecast, predictors
 from loantide.plans.run import Run
 from tests import dense_apc
@@ -138,6 +138,24 @@ def test_restating_a_month_replaces_its_files_alone_and_changes_no_value(medium_
     assert {name.partition("/")[0] for name in files ^ data_files(folder)} == {"as_of=2020-01-01"}
 
 
+@pytest.mark.usefixtures("fit")
+def test_a_run_that_looks_ahead_cannot_replace_a_backfill(spark, medium_book):
+    medium_book.run(forecast.forecast_run_archive, backfills=[[2]])
+    files = data_files(medium_book.output_dir / "forecasts")
+    with pytest.raises(LoantideError, match="closes up to 2020-02 may not replace the forecast made as of 2019-12"):
+        forecast.monthly_forecast(spark, str(medium_book.folder), replace(medium_book.settings, as_of=month(201912)))
+    assert data_files(medium_book.output_dir / "forecasts") == files
+
+
+@pytest.mark.usefixtures("fit")
+def test_a_backfill_whose_fit_fails_files_nothing(medium_book, monkeypatch):
+    known_at, files = forecast.cells_known_at, data_files(medium_book.output_dir / "forecasts")
+    monkeypatch.setattr(forecast, "cells_known_at", lambda *given: known_at(*given).where("month > DATE '2010-01-01'"))
+    with pytest.raises(FitError, match="no events in the base month"):
+        medium_book.run(forecast.forecast_run_archive, backfills=[[3]])
+    assert data_files(medium_book.output_dir / "forecasts") == files
+
+
 def test_backfill_uses_the_predictors_that_the_earlier_run_would_have_had(spark, medium_book, tmp_path):
     known_in_2018 = medium_book.altered(
         tmp_path,
