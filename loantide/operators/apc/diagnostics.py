@@ -3,9 +3,10 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loantide.functions.months import month_number
 from loantide.operators.apc.effects import RATE_SCALE, age_effect, cohort_effect, period_effect
 from loantide.operators.apc.model import fit_summary
 
@@ -16,6 +17,19 @@ def fitted_cells(cells: DataFrame, effects: DataFrame, keys: Sequence[str] = ())
     return fitted.withColumn("actual_to_expected", F.try_divide("events", "fitted"))
 
 
+def benchmark_segments(cells: DataFrame, book_effects: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per segment and month, its events beside those ``expected`` at the whole book's rates, also over twelve months."""
+    last_year = Window.partitionBy(*keys).orderBy(month_number("month")).rangeBetween(-11, 0)
+    totals = [F.sum(name).alias(name) for name in ("exposure", "events")]
+    return (
+        fitted_cells(cells, book_effects)
+        .groupBy(*keys, "month")
+        .agg(*totals, F.zeroifnull(F.sum("fitted")).alias("expected"))
+        .withColumn("actual_to_expected", F.try_divide("events", "expected"))
+        .withColumn("actual_to_expected_12m", F.try_divide(*(F.sum(n).over(last_year) for n in ("events", "expected"))))
+    )
+
+
 def decompose_delinquency(cells: DataFrame, effects: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per month, the actual rate beside the rates implied by loan age alone and by age and vintage together.
 

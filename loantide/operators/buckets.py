@@ -35,6 +35,28 @@ def roll_rates(counts: DataFrame, keys: Sequence[str] = (), max_bucket: int = MA
     return counts.withColumns(rates)
 
 
+def loan_state(max_bucket: int = MAX_BUCKET) -> Column:
+    """A snapshot row's bucket, with those above ``max_bucket`` pooled, or why it has none."""
+    return F.expr(
+        f"""
+        CASE
+            WHEN balance <= 0 OR balance IS NULL THEN if(writeoff > 0, 'written_off', 'closed')
+            WHEN ppd IS NULL THEN 'unknown'
+            WHEN ppd > {max_bucket} THEN '{max_bucket + 1}+'
+            ELSE string(greatest(ppd, 0))
+        END
+        """
+    )
+
+
+def with_moves(versions: DataFrame, max_bucket: int = MAX_BUCKET) -> DataFrame:
+    """Add to each loan-month its ``from_state``, and as ``to_state`` that of the next close, or ``missing``."""
+    history = Window.partitionBy("loan_id").orderBy("month")
+    seen_at_next_close = F.lead("month").over(history) == F.add_months("month", 1)
+    to_state = F.when(seen_at_next_close, F.lead("from_state").over(history)).otherwise("missing")
+    return versions.withColumn("from_state", loan_state(max_bucket)).withColumn("to_state", to_state)
+
+
 def bucket_transitions(versions: DataFrame, last_close: date, max_bucket: int = MAX_BUCKET) -> DataFrame:
     """Count the loans that move from each state at one close to each state at the next.
 
@@ -46,20 +68,9 @@ def bucket_transitions(versions: DataFrame, last_close: date, max_bucket: int =
     Only loans that owe money start a move. A loan without a row at the next close goes to ``missing``.
     ``share`` adds up to 1 over each month and starting state.
     """
-    state = f"""
-        CASE
-            WHEN balance <= 0 OR balance IS NULL THEN if(writeoff > 0, 'written_off', 'closed')
-            WHEN ppd IS NULL THEN 'unknown'
-            WHEN ppd > {max_bucket} THEN '{max_bucket + 1}+'
-            ELSE string(greatest(ppd, 0))
-        END
-    """
-    history = Window.partitionBy("loan_id").orderBy("month")
-    seen_at_next_close = F.lead("month").over(history) == F.add_months("month", 1)
     return (
-        versions.selectExpr("loan_id", "month", "balance > 0 AS owing", f"{state} AS from_state")
-        .withColumn("to_state", F.when(seen_at_next_close, F.lead("from_state").over(history)).otherwise("missing"))
-        .where(F.col("owing") & (F.col("month") < last_close))
+        with_moves(versions, max_bucket)
+        .where((F.col("balance") > 0) & (F.col("month") < last_close))
         .groupBy("month", "from_state", "to_state")
         .agg(F.count("*").alias("n"))
         .withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("month", "from_state")))

@@ -46,6 +46,12 @@ def latest_versions(loans: DataFrame) -> DataFrame:
     )
 
 
+def latest_with_portfolio(loans: DataFrame) -> DataFrame:
+    """As :func:`latest_versions`, but with ``portfolio_id``; versions that are still tied go to the smallest."""
+    winner = F.max_by(F.struct("portfolio_id", *_PRECEDENCE), F.struct(*_PRECEDENCE, F.bitwise_not("portfolio_id")))
+    return loans.groupBy("loan_id", "month").agg(winner.alias("winner")).select("loan_id", "month", "winner.*")
+
+
 def loan_histories(loans: DataFrame, min_hot_rows: int = MIN_HOT_ROWS) -> DataFrame:
     """The rows of :func:`latest_versions`, with each loan's months together and in order.
 

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loantide.functions.months import months_in, with_month
-from loantide.operators import buckets, incidence, sketches, totals, vintage
+from loantide.operators import buckets, incidence, outcomes, sketches, totals, vintage
 from loantide.operators.populations import closed_in, loaded_from
-from loantide.operators.snapshots import loan_histories
+from loantide.operators.snapshots import latest_with_portfolio, loan_histories
 from loantide.plans.run import Run, digest
 from loantide.plans.totals import totals_of
 from loantide.settings import DEFAULTS, Settings
@@ -100,9 +100,26 @@ def roll_rates(spark: SparkSession, input_dir: str, settings: Settings = DEFAULT
 
 def loan_bucket_transitions(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Follow each unsecured loan from close to close, giving the true transition matrix behind the roll rates."""
-    loans = with_month(read_input(spark, input_dir, "loan_snapshot"), "close_month", last=settings.as_of)
-    unsecured = loans.where(F.col("product_class").isin(list(settings.unsecured_classes)))
-    return buckets.bucket_transitions(loan_histories(unsecured), settings.as_of)
+    rows = _unsecured_rows(Run(spark, input_dir, settings))
+    return buckets.bucket_transitions(loan_histories(rows), settings.as_of)
+
+
+def delinquency_spells(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """List every unsecured loan's spells of delinquency, to tell cures from write-offs and first arrears from relapses."""
+    return outcomes.delinquency_spells(loan_histories(_unsecured_rows(Run(spark, input_dir, settings))), settings.as_of)
+
+
+def writeoff_projection(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, observed: int = 12, horizon: int = 12
+) -> DataFrame:
+    """Project each portfolio's unsecured loans through the recent bucket transitions, giving the write-offs to expect.
+
+    The moves of the last ``observed`` months are applied for up to ``horizon`` months.
+    """
+    recent = _unsecured_rows(Run(spark, input_dir, settings), first=shifted(settings.as_of, -observed))
+    transitions = buckets.bucket_transitions(loan_histories(recent), settings.as_of)
+    today = latest_with_portfolio(closed_in(recent, [settings.as_of]))
+    return outcomes.project_writeoffs(today, transitions, horizon, PORTFOLIO)
 
 
 def first_delinquency_curves(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -141,6 +158,12 @@ def approx_balance_quantiles(spark: SparkSession, input_dir: str, settings: Sett
     return sketches.balance_percentiles(loans.where(F.col("ppd").between(0, buckets.MAX_BUCKET)), ["month", "ppd"])
 
 
+def _unsecured_rows(run: Run, first: date | None = None) -> DataFrame:
+    """All dated rows of unsecured loans up to the as-of month, whether or not they owe money."""
+    rows = with_month(run.read("loan_snapshot"), "close_month", first, run.settings.as_of)
+    return rows.where(F.col("product_class").isin(list(run.settings.unsecured_classes)))
+
+
 def _roll_rates(run: Run, keys: tuple[str, ...]) -> DataFrame:
     if run.totals_by is None:
         counts = buckets.bucket_counts(run.settings.roll_rate_population.select(run.read("loan_snapshot")), keys)

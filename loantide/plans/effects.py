@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
+from itertools import product
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 from loantide.functions.months import months_from, shifted
 from loantide.operators import alerts, trends
 from loantide.operators.apc import cells, diagnostics, effects
-from loantide.operators.apc.model import FULL_MODEL, NESTED_MODELS, fit_apc, fit_summary, require_fit
+from loantide.operators.apc.model import FULL_MODEL, NESTED_MODELS, fit_apc, fit_status, fit_summary, require_fit
 from loantide.operators.features import LABEL, with_label
 from loantide.plans.book import PORTFOLIO, SNAPSHOTS, cube_by, saved_cube
 from loantide.plans.run import Run
@@ -112,6 +114,47 @@ def period_effect_by_measure(spark: SparkSession, input_dir: str, settings: Sett
     return effects.fit_period_effects(measured, ["measure"], settings.base_month)
 
 
+def model_choice_sensitivity(
+    spark: SparkSession,
+    input_dir: str,
+    settings: Settings = DEFAULTS,
+    measures: Sequence[str] = ("dq2_n", "gross_dq2_n"),
+    min_ages: Sequence[int] = (3, 6),
+    windows: Sequence[int] = (6, 12),
+    confidences_pct: Sequence[int] = (90, 95),
+) -> DataFrame:
+    """Show in which months the alert level and the trend label depend on the modeller's choices.
+
+    Every combination of the choices is set against the one in ``settings``. Those that can't be fitted give no rows,
+    and are listed with the reason in the table ``unfitted_choices``.
+    """
+    run, keys = Run(spark, input_dir, settings), ("measure", "min_mob")
+    own_fit, own_slope = (settings.measure, settings.min_age), (settings.slope_months, round(100 * settings.slope_confidence))
+    fits, slopes = sorted({own_fit, *product(measures, min_ages)}), sorted({own_slope, *product(windows, confidences_pct)})
+    wanted = spark.createDataFrame(fits, "measure string, min_mob int")
+
+    def fit() -> DataFrame:
+        measured = cells.cells_by_measure(saved_cube(run), min(age for _, age in fits)).join(wanted, "measure")
+        return fit_apc(measured.where("mob >= min_mob"), keys, settings.base_month)
+
+    models = run.stage("model_choices", fit, SNAPSHOTS, depends_on=fits)
+    failed = fit_status(wanted, models).where("failure IS NOT NULL").select(*keys, "failure")
+    run.stage("unfitted_choices", lambda: failed, SNAPSHOTS, depends_on=fits)
+
+    smoothed = smoothed_period_effect(effects.apc_effects(models, keys), keys)
+    levels = alerts.alert_levels(smoothed, LABEL, settings.alert_thresholds)
+
+    def judged(months: int, percent: int) -> DataFrame:
+        labelled = trends.trend_labels(trends.rolling_slope(levels, LABEL, keys, months, percent / 100))
+        return labelled.withColumns({"window_months": F.lit(months), "confidence_pct": F.lit(percent)})
+
+    choices, verdict = [*keys, "window_months", "confidence_pct"], F.struct("level", "updn")
+    is_own = F.struct(*choices) == F.struct(*map(F.lit, (*own_fit, *own_slope)))
+    agrees = verdict.eqNullSafe(F.max(F.when(is_own, verdict)).over(Window.partitionBy("month")))
+    rows = reduce(DataFrame.unionByName, (judged(*slope) for slope in slopes))
+    return rows.select(*choices, "month", LABEL, "level", "slope", "slw", "sup", "updn", agrees.alias("agrees"))
+
+
 def period_effect_revisions(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, runs: int = 12
 ) -> DataFrame:
@@ -170,15 +213,14 @@ def portfolio_apc_effects(spark: SparkSession, input_dir: str, settings: Setting
 def portfolio_fit_status(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Say for each portfolio how well its model fits and how its delinquency drifts, or why it has no model."""
     run = Run(spark, input_dir, settings)
-    portfolios = run.read("loan_snapshot").select(*PORTFOLIO).distinct()
-    return portfolios.join(fit_summary(saved_portfolio_models(run), PORTFOLIO), list(PORTFOLIO), "left").selectExpr(
-        *PORTFOLIO,
-        "if(model IS NULL, 'no cells', failure) AS failure",
-        "if(model IS NULL, 0, n_cells) AS n_cells",
-        "resid_df",
-        "deviance",
-        "exp(log_drift) AS drift",
-    )
+    status = fit_status(run.read("loan_snapshot").select(*PORTFOLIO).distinct(), saved_portfolio_models(run))
+    return status.selectExpr(*PORTFOLIO, "failure", "n_cells", "resid_df", "deviance", "exp(log_drift) AS drift")
+
+
+def portfolio_benchmark(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Compare every portfolio, however young, with the delinquency that the whole book's model expects of its loans."""
+    run = Run.one_pass(spark, input_dir, settings, PORTFOLIO)
+    return diagnostics.benchmark_segments(portfolio_cells(run), _effects_on_any_base(run), PORTFOLIO)
 
 
 def portfolio_alert_board(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

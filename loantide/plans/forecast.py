@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.ml import PipelineModel
@@ -10,14 +11,15 @@ from pyspark.sql import functions as F
 
 from loantide.errors import LoantideError, MissingPredictorsError
 from loantide.functions.months import months_from, months_in, shifted
-from loantide.operators import accuracy, alerts, features, forest
+from loantide.operators import accuracy, alerts, features, forest, indicators
 from loantide.operators.apc.cells import cells_known_at
 from loantide.operators.apc.diagnostics import project_delinquency, run_off_cells
 from loantide.operators.apc.effects import apc_effects, period_effect
 from loantide.operators.apc.model import fit_apc, require_fit
-from loantide.operators.features import LABEL
+from loantide.operators.features import LABEL, Feature
 from loantide.plans.book import PORTFOLIO, SNAPSHOTS, saved_cube
 from loantide.plans.effects import book_cells, saved_effects, smoothed_period_effect
+from loantide.plans.market import filled_indicators, saved_macro_table
 from loantide.plans.predictors import predictors_in, saved_candidates, saved_matrix, saved_portfolio_matrix
 from loantide.plans.run import Run, digest
 from loantide.settings import DEFAULTS, Settings
@@ -144,6 +146,42 @@ def monthly_forecast(spark: SparkSession, input_dir: str, settings: Settings = D
     return issue_forecast(Run.one_pass(spark, input_dir, settings))
 
 
+def forecast_from_downloads(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Go from the raw indicator downloads to a newly trained forecaster and its filed forecast in one flow."""
+    run = Run.one_pass(spark, input_dir, replace(settings, indicator_source="indicator_files"))
+    scored, predictors = _redevelop(run)
+    levels = alerts.alert_levels(scored.withColumn("n_predictors", F.lit(len(predictors))), "pred", settings.alert_thresholds)
+    columns = ["month", "split", *settings.macro_series.values(), "n_predictors", LABEL, "pred", "val", "level"]
+    return levels.join(saved_macro_table(run), "month", "left").select(columns)
+
+
+def screened_indicator_forecast(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, count: int = 3, months: int = 3
+) -> DataFrame:
+    """Add the indicators that lead the market best to the features, and train and file a forecast beside the standard.
+
+    Only training months are screened. The ``count`` winners are saved as ``screened_indicators``, and each enters as
+    its average over ``months``. Returns one row per month and predictor.
+    """
+    standard = Run.one_pass(spark, input_dir, settings)
+
+    def screen() -> DataFrame:
+        in_use = [*settings.macro_series, *(feature.series for feature in settings.features if feature.downloaded)]
+        others = filled_indicators(standard, settings.as_of).where(~F.col(indicators.SERIES).isin(in_use))
+        correlations = indicators.lead_correlations(others, _training_months(standard), LABEL, settings.lags)
+        first = min(months_in(saved_matrix(standard)), default=settings.as_of)
+        return indicators.best_leaders(others, correlations, shifted(first, 1 - months - max(settings.lags)), count)
+
+    scores = dict(sorted(standard.stage("screened_indicators", screen, depends_on=(settings.forest, count, months)).collect()))
+    log.info("indicators chosen, with their scores: %s", scores)
+    added = tuple(Feature(f"{code}_ma{months}", code, months, downloaded=True) for code in scores)
+    widened = replace(settings, output_dir=standard.output.path, features=settings.features + added)
+    scored, predictors = _redevelop(Run.one_pass(spark, input_dir, widened))
+    is_added = F.regexp_replace("feature", "_lag[0-9]+$", "").isin([feature.name for feature in added])
+    rows = features.long_features(scored, predictors, ["month", "split", LABEL, "pred"])
+    return rows.select("month", "feature", "value", is_added.alias("added"), "split", LABEL, "pred")
+
+
 def forecast_headline(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give management one line: the index and alert level at the horizon, beside the latest observed ones."""
     run = Run.one_pass(spark, input_dir, settings)
@@ -217,6 +255,14 @@ def pooled_portfolio_forecast(spark: SparkSession, input_dir: str, settings: Set
     return archive.read().where(F.col("as_of") == settings.as_of).select(columns)
 
 
+def _redevelop(run: Run) -> tuple[DataFrame, list[str]]:
+    """Refit and issue the forecast. Returns the whole matrix, split and scored by the reloaded model, and its predictors."""
+    forecaster = refit(run)
+    issue_forecast(run)
+    matrix = forest.split_holdout(saved_matrix(run), LABEL, run.settings.forest.holdout_months)
+    return forest.score_forecast(forecaster.load(), matrix), forecaster.predictors()
+
+
 def _run_record(run: Run, as_of: date) -> Location:
     """Says up to which close the archived forecast of a run month could see."""
     return forecast_archive(run).location.sibling(".runs") / f"{as_of:%Y-%m}.json"

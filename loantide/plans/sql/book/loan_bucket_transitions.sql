@@ -1,23 +1,8 @@
 -- Moves of individual loans between states from one close to the next.
-WITH states AS (
-    SELECT loan_id, month, balance,
-           CASE WHEN balance > 0 AND ppd IS NULL THEN 'unknown'
-                WHEN balance > 0 AND ppd <= 0 THEN '0'
-                WHEN balance > 0 AND ppd <= 4 THEN ppd::VARCHAR
-                WHEN balance > 0 THEN '5+'
-                WHEN writeoff > 0 THEN 'written_off'
-                ELSE 'closed' END AS state
-    FROM dated_snapshots
-    WHERE product_class = '신용'
-    QUALIFY row_number() OVER (
-        PARTITION BY loan_id, month
-        ORDER BY loaded_at DESC, balance DESC NULLS LAST, ppd DESC NULLS LAST, writeoff DESC NULLS LAST
-    ) = 1
-)
 SELECT here.month, here.state AS from_state, coalesce(there.state, 'missing') AS to_state,
        count(*) AS n,
        count(*) / sum(count(*)) OVER (PARTITION BY here.month, here.state) AS share
-FROM states here
-LEFT JOIN states there ON there.loan_id = here.loan_id AND there.month = here.month + INTERVAL 1 MONTH
+FROM loan_states here
+LEFT JOIN loan_states there ON there.loan_id = here.loan_id AND there.month = here.month + INTERVAL 1 MONTH
 WHERE here.balance > 0 AND here.month <= DATE '2020-01-01'
 GROUP BY 1, 2, 3

@@ -14,6 +14,8 @@ FROM_THE_INPUTS = [
     book.delinquency_rates,
     book.roll_rates,
     book.loan_bucket_transitions,
+    book.delinquency_spells,
+    book.writeoff_projection,
     book.first_delinquency_curves,
     book.portfolio_vintage_curves,
     book.portfolio_delinquency_rates,
@@ -48,6 +50,7 @@ FROM_THE_FITTED_EFFECTS = [
     effects.period_trend_labels,
     effects.period_alert_levels,
     effects.alert_level_stress,
+    effects.portfolio_benchmark,
     effects.portfolio_alert_board,
     effects.portfolio_worst_cohorts,
     predictors.indicator_lead_screening,
