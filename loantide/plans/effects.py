@@ -146,7 +146,8 @@ def model_choice_sensitivity(
 
     def judged(months: int, percent: int) -> DataFrame:
         labelled = trends.trend_labels(trends.rolling_slope(levels, LABEL, keys, months, percent / 100))
-        return labelled.withColumns({"window_months": F.lit(months), "confidence_pct": F.lit(percent)})
+        reported = labelled.where(F.col("month") >= settings.model_from)
+        return reported.withColumns({"window_months": F.lit(months), "confidence_pct": F.lit(percent)})
 
     choices, verdict = [*keys, "window_months", "confidence_pct"], F.struct("level", "updn")
     is_own = F.struct(*choices) == F.struct(*map(F.lit, (*own_fit, *own_slope)))
