@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from loantide.llm.columns import quoted
 from loantide.llm.components import connected_components, with_root
-from loantide.llm.groups import TILE, deal_into_tiles, with_group_values
+from loantide.llm.groups import TILE, deal_into_tiles, salted_lookup, with_group_values
 from loantide.llm.lineage import Scratch, saved
 
 # Clumps are looked for around this many vectors. One with a twentieth of all vectors is missed once in 700 runs,
@@ -33,6 +33,7 @@ _PIVOTS = 128
 _COMPONENTS_AT_ONCE = 2**21
 
 _CELL = ["space", "sweep", "cell"]
+_FOUND = "digest struct<high: long, low: long>, node long, root long, n_links long"
 
 
 @dataclass(frozen=True)
@@ -100,11 +101,8 @@ def embedding_groups(
         found = scratch.save(_link_points(points, settings, scratch))
         degrees = found.groupBy("digest").agg(F.sum("n_links").alias("n_links"), F.min("node").alias("node"))
         ids = scratch.save(rows.select("vec_id", "digest"))
-        linked = scratch.save(
-            with_group_values(
-                ids.where("digest IS NOT NULL"), ["digest"], "vec_id", {}, lambda own: own.join(degrees, "digest", "left")
-            ).unionByName(ids.where("digest IS NULL"), allowMissingColumns=True)
-        )
+        linked = salted_lookup(ids.where("digest IS NOT NULL"), degrees, ["digest"], spread="vec_id")
+        linked = scratch.save(linked.unionByName(ids.where("digest IS NULL"), allowMissingColumns=True))
         roots = connected_components(found.select("node", "root").union(linked.select("vec_id", "node")), scratch)
         groups = with_root(linked.fillna({"n_links": 0}), roots, "vec_id", "component_id")
         return saved(groups.selectExpr("vec_id", "n_links", "component_id", "vec_id <=> component_id AS kept"))
@@ -132,9 +130,7 @@ def _link_points(points: DataFrame, settings: CollisionSettings, scratch: Scratc
         points.join(tiles, "digest")
         .select("digest", "node", "copies", "space", "embedding", "cells", "clumped", F.inline("tiles"))
         .groupBy(*_CELL, *TILE)
-        .applyInArrow(
-            lambda tile: _link_tile(tile, settings), "digest struct<high: long, low: long>, node long, root long, n_links long"
-        )
+        .applyInArrow(lambda tile: _link_tile(tile, settings), _FOUND)
     )
     known = points.where("clumped OR copies > 1")
     return compared.union(known.selectExpr("digest", "node", "root", "coalesce(rows, copies) - 1"))
@@ -176,7 +172,8 @@ def _locate(
             for number, (pivot_space, pivot) in reversed(list(enumerate(pivots))):
                 if pivot_space == space:
                     nearby[rows[units @ pivot >= half_angle_cosine]] = number
-        yield batch.append_column("cells", pa.array(cells, pa.list_(pa.int64()))).append_column("pivot", pa.array(nearby))
+        batch = batch.append_column("cells", pa.array(cells, pa.list_(pa.int64())))
+        yield batch.append_column("pivot", pa.array(nearby))
 
 
 def _count_collisions(queries: np.ndarray, others: np.ndarray, half_width: float) -> np.ndarray:

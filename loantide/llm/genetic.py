@@ -45,7 +45,8 @@ class Island:
                 break
             by_cost = {cost: by_cost[cost] for cost in ranking}
             # Each parent wins a tournament of two.
-            receiver, donor = (by_cost[ranking[rank]] for rank in self.random.integers(len(ranking), size=(2, 2)).min(1))
+            winners = self.random.integers(len(ranking), size=(2, 2)).min(axis=1)
+            receiver, donor = (by_cost[ranking[rank]] for rank in winners)
             child = self._best_fit(self._mutate(self.cross(receiver, donor)), blur=0.1)
             by_cost[self.cost(child)] = child
         return [by_cost[cost] for cost in sorted(by_cost)[:size]]

@@ -38,6 +38,11 @@ def with_group_values(
     return salted.join(then(groups).withColumn("salt", F.explode(salts)).drop("salts"), [*keys, "salt"]).drop("salt")
 
 
+def salted_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread: str) -> DataFrame:
+    """Left-join a table of one row per key, salted as in ``with_group_values``."""
+    return with_group_values(rows, keys, spread, {}, lambda groups: groups.join(lookup, list(keys), "left"))
+
+
 def number_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, ties: Sequence[str] = ()
 ) -> DataFrame:

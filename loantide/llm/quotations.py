@@ -52,7 +52,8 @@ def thread_messages(messages: DataFrame) -> DataFrame:
                 *_TURN, "quotes", F.coalesce(F.get("quotes", 0)["turn"], "previous").alias("reply_to")
             )
         )
-        threaded = parsed.join(replies.join(_reply_order(replies, scratch), _TURN), _TURN, "left")
+        threaded = placed.join(replies.join(_reply_order(replies, scratch), _TURN), _TURN, "left")
+        threaded = threaded.unionByName(parsed.where("conv_id IS NULL OR turn IS NULL"), allowMissingColumns=True)
         quotes = F.coalesce("quotes", F.array()).alias("quotes")
         return saved(threaded.select(*_TURN, "role", "text", quotes, "reply_to", "depth", "position"))
 
@@ -129,7 +130,8 @@ def _with_latest_before(rows: DataFrame, keys: Sequence[str], eligible: Column,
     rows = rows.withColumns({"block": F.shiftright("turn", _BLOCK_BITS), "offer": F.when(eligible, F.col("turn"))})
 
     def latest(partition: list[str], *order: str) -> Column:
-        return F.max("offer").over(Window.partitionBy(partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1))
+        before = Window.partitionBy(partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.max("offer").over(before)
 
     blocks = rows.groupBy(*keys, "block").agg(F.max("offer").alias("offer"))
     carried = blocks.select(*keys, "block", latest([*keys], "block").alias("carried")).where("carried IS NOT NULL")
@@ -161,7 +163,7 @@ def _reply_order(replies: DataFrame, scratch: Scratch) -> DataFrame:
 
     while not walk.where("before IS NOT NULL").isEmpty():
         jumping = walk.where("before IS NOT NULL")
-        jumping = jumping.select("conv_id", F.col("before").alias("step"), F.struct("step", "entered", "depth").alias("next"))
+        jumping = jumping.selectExpr("conv_id", "struct(step, entered, depth) AS next", "before AS step")
         # Each step is the target of at most one other. One that has its sums and is no target will never be one again.
         passed = scratch.save(
             walk.join(jumping, ["conv_id", "step"], "left")

@@ -101,7 +101,8 @@ def _pair_with_earliest(rows: DataFrame, keys: list[str]) -> DataFrame:
     ``_combine`` has already pointed the occurrences within a task to their leader. Only leaders meet under a key,
     and each then passes its source on to its followers, so no key brings more than a row per task together.
     """
-    leaders = Window.partitionBy(*keys, "source_id").orderBy("doc_id", "place").rowsBetween(Window.unboundedPreceding, 0)
+    leaders = Window.partitionBy(*keys, "source_id").orderBy("doc_id", "place")
+    leaders = leaders.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     paired = rows.withColumns(
         {
             "leader": F.coalesce("source_id", "doc_id"),
@@ -229,7 +230,7 @@ def _read_pages(batches: Iterable[pa.RecordBatch], lengths: _Lengths) -> Iterato
         rows, tops, pages = rows[own], tops[own], pages.filter(own)
         first = np.maximum(tops - lengths.flank, 0)
         last = np.minimum(tops + lengths.page + lengths.window - 1, words.counts[rows]) - 1
-        bounds = zip(words.starts[words.offsets[rows] + first].tolist(), words.ends[words.offsets[rows] + last].tolist())
+        bounds = zip(words.starts[words.offsets[rows] + first], words.ends[words.offsets[rows] + last])
         yield pa.record_batch(
             {
                 "source_id": batch["doc_id"].take(rows),
@@ -271,7 +272,19 @@ def _extend(batches: Iterable[pa.RecordBatch], lengths: _Lengths) -> Iterator[pa
         matches = (rows, here - left, here + right, source_ids, there - left + page_origins[page])
         rows, starts, ends, source_ids, source_places = _maximal(*(column[long] for column in matches))
         places = chunk.places(rows, starts)
-        yield _matches(ids[rows], ids[rows], places, places, np.arange(len(rows)), ends - starts, source_ids, source_places)
+        # A finished repeat passes through the second join alone, with its own id and place for keys.
+        yield pa.record_batch(
+            {
+                "anchor": ids[rows],
+                "doc_id": ids[rows],
+                "place": places,
+                "window": places,
+                "places": as_lists(places, np.arange(len(rows) + 1)),
+                "length": ends - starts,
+                "source_id": source_ids,
+                "source_place": source_places,
+            }
+        )
 
         # The earliest text with an anchor lends only its first occurrence to others, so later ones stay open too.
         shared = seeded | (chunk.first_in_text != np.arange(len(seeded)))
@@ -299,7 +312,7 @@ def _maximal(
 ) -> tuple[np.ndarray, ...]:
     """Merge the matches of a text that touch and continue the same passage of the same source."""
     order = np.lexsort((starts, source_places - starts, source_ids, rows))
-    rows, starts, ends, source_ids, source_places = (part[order] for part in (rows, starts, ends, source_ids, source_places))
+    rows, starts, ends, source_ids, source_places = np.stack([rows, starts, ends, source_ids, source_places])[:, order]
     # Lifting each alignment above the one before lets a single running maximum serve them all.
     lift = np.searchsorted(run_starts(rows, source_ids, source_places - starts), np.arange(len(rows)), "right") << 32
     reached = np.maximum.accumulate(ends + lift)
@@ -316,24 +329,17 @@ def _open_windows(chunk: _Winnowed, ids: np.ndarray, chosen: np.ndarray, lengths
     order = np.argsort(first, kind="stable")
     starts = run_starts(first[order])
     distinct, unknown = order[starts], pa.nulls(len(starts), pa.int64())
-    places, length = chunk.places(rows, windows)[order], np.full(len(starts), lengths.window)
-    return _matches(
-        anchors[distinct], ids[rows[distinct]], hashes[distinct].view(np.int64), places, starts, length, unknown, unknown
-    )
-
-
-def _matches(anchor, doc_id, window, places, first_places, length, source_id, source_place) -> pa.RecordBatch:
-    """Rows for the second join. A finished repeat passes through it with its own id and place as its keys."""
+    places = chunk.places(rows, windows)[order]
     return pa.record_batch(
         {
-            "anchor": anchor,
-            "doc_id": doc_id,
-            "place": places[first_places],
-            "window": window,
-            "places": as_lists(places, np.append(first_places, len(places))),
-            "length": length,
-            "source_id": source_id,
-            "source_place": source_place,
+            "anchor": anchors[distinct],
+            "doc_id": ids[rows[distinct]],
+            "place": places[starts],
+            "window": hashes[distinct].view(np.int64),
+            "places": as_lists(places, np.append(starts, len(places))),
+            "length": np.full(len(starts), lengths.window),
+            "source_id": unknown,
+            "source_place": unknown,
         }
     )
 
@@ -363,7 +369,10 @@ def _cut_chunk(texts: list[bytes], spans: pa.Array) -> pa.StructArray:
         stays = np.repeat(np.concatenate([[True], ~removed[own_words]]), widths)
         kept[row] = np.frombuffer(texts[row], np.uint8)[stays].tobytes()
     found = as_structs(
-        start=starts - words.offsets[rows], length=ends - starts, source_id=source_id, source_start=_word_numbers(source_place)
+        start=starts - words.offsets[rows],
+        length=ends - starts,
+        source_id=source_id,
+        source_start=_word_numbers(source_place),
     )
     return as_structs(
         text=pa.array(kept, pa.binary()).view(pa.string()),

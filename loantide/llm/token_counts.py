@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loantide.llm.columns import id_and_text, per_text
-from loantide.llm.groups import with_group_values
+from loantide.llm.groups import salted_lookup
 from loantide.llm.lineage import saved
 from loantide.llm.tokenizer import ENCODE_BYTES, Tokenizer
 from loantide.sources.filesystem import Location
@@ -54,7 +54,5 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer, cache_dir: str) -> DataF
         missing = texts.drop("doc_id").join(misses, _ROW_KEY).dropDuplicates(_ROW_KEY)
         missing.select("content_digest", n_tokens.alias("n_tokens")).write.mode("append").parquet(cache.path)
 
-    counted = with_group_values(
-        digests, ["content_digest"], "id_hash", {}, lambda contents: contents.join(stored(), "content_digest")
-    )
+    counted = salted_lookup(digests, stored(), ["content_digest"], spread="id_hash")
     return counted.select("doc_id", "n_bytes", "n_tokens")

@@ -111,7 +111,7 @@ def train_toxicity_chain(
 def fit_chain(
     cues: SparseRows, n_words: np.ndarray, targets: np.ndarray, folds: np.ndarray, penalty: float
 ) -> tuple[tuple[Link, ...], np.ndarray]:
-    """A link for each column of ``targets``, and the out-of-fold chances of all but the last, as later links saw them."""
+    """A link for each column of ``targets``, and the out-of-fold chances that later links were trained on."""
     links, earlier = [], np.ones((len(targets), 1))
     for labels in targets.T:
         links.append(_fit_link(cues, n_words, earlier, labels, np.ones_like(labels), penalty))
@@ -197,7 +197,7 @@ def _find_cues(texts: list[bytes], cue_hashes: np.ndarray, settings: ToxicitySet
 
 
 def _cue_scales(cues: SparseRows, labels: np.ndarray, training: np.ndarray) -> np.ndarray:
-    """The squared log ratio of each cue's rates in the two classes, after Wang and Manning (2012); about 1 if telling."""
+    """The squared log ratio of each cue's rates in the two classes (Wang and Manning, 2012); 1 is telling."""
     inside, outside = labels & training, ~labels & training
     share = (inside.sum() + 1) / (training.sum() + 2)
     ratios = (cues.weighted_sum(inside) / share + 1) / (cues.weighted_sum(outside) / (1 - share) + 1)

@@ -32,7 +32,8 @@ def marked_corpus(spark):
     random, rows, labels = Random(7), [], []
     for doc_id in range(600):
         flags = [int(random.random() < 0.15) for _ in range(2)]
-        cues = [f"{stem}{random.randrange(50)}" for stem, flag in zip(("grumph", "zarkle"), flags) for _ in range(2 * flag)]
+        stems = ["grumph"] * 2 * flags[0] + ["zarkle"] * 2 * flags[1]
+        cues = [f"{stem}{random.randrange(50)}" for stem in stems]
         rows.append((doc_id, " ".join(prose(random, random.randrange(10, 200)) + cues)))
         labels.append((doc_id, *flags, max(flags)))
     return documents(spark, rows), frame(spark, "doc_id long, insult int, threat int, abusive int", labels)
@@ -94,7 +95,8 @@ def test_odd_rows_are_scored_by_their_whole_text_alone(spark, marked_corpus):
 
     model = train_quality_model(docs, labels, "abusive", QualitySettings(least_steps=200, shard_bytes=2**17))
     scored = score_quality(odd, model).collect()
-    assert len(scored) == len(rows) and all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in scored)
+    assert len(scored) == len(rows)
+    assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in scored)
     assert len({row.score for row in scored if not row.text}) == 1
     assert len({row.score for row in scored if row.doc_id in (50, 51)}) == 2
 

@@ -5,7 +5,6 @@ from random import Random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 import corpus_pipeline
 from loantide.llm.lineage import saved
@@ -29,7 +28,7 @@ def planted(spark, tmp_path_factory):
     rows = [(doc_id, " ".join(own)) for doc_id, own in words.items()]
     rows += [*enumerate((text for text in ODD_TEXTS if text != "One"), 600), rows[0], (None, "no id")]
 
-    docs = documents(spark, rows).withColumns({"lang": F.lit(None).cast("string"), "n_chars": F.length("text").cast("long")})
+    docs = documents(spark, rows).selectExpr("*", "string(NULL) AS lang", "bigint(length(text)) AS n_chars")
     labels = [(doc_id, int(doc_id in TOXIC)) for doc_id in range(0, 240, 2)]
     for name, table in {
         "documents": with_clashing_columns(docs, "toxic", "kept", "n_words", "n_removed", "matches", "length", "row"),

@@ -15,7 +15,7 @@ LONG = "\n".join(f"Line {number} of many." for number in range(20_000))
 
 THREADS = [
     (1, 0, "user", "The kettle leaks. It drips from the base, and only when it is hot.\nAny ideas?"),
-    (1, 1, "assistant", "On Monday, Sam wrote:\n\n> it DRIPS from the base and only\n> when it is hot\n\nCheck the seal."),
+    (1, 1, "assistant", "Today Sam wrote:\n\n> it DRIPS from the base and only\n> when it is hot\n\nCheck the seal."),
     (1, 2, "user", "> Any ideas?\r\n\r\nBuy a new one."),
     (1, 3, "user", ">> Any ideas?\n>\n> Check the seal.\nThe seal was torn.\n> Never said by anyone.\nThanks."),
     (1, 4, "assistant", "  Glad to hear it: 2 > 1.\n"),
@@ -86,7 +86,7 @@ def test_a_large_random_tree_is_recovered_in_depth_first_order(spark):
     random = Random(15)
     turns = sorted(random.sample(range(-5000, 40_000), 500))
     texts = {turn: " ".join(prose(random, 8)) for turn in turns}
-    parents = {turn: random.choice([turns[0], turns[n], random.choice(turns[: n + 1])]) for n, turn in enumerate(turns[1:])}
+    parents = {turns[n]: turns[random.choice([0, n - 1, random.randrange(n)])] for n in range(1, len(turns))}
     replies = defaultdict(list)
     for turn, parent in parents.items():
         replies[parent].append(turn)

@@ -35,7 +35,7 @@ def test_report_equals_its_sql(spark, folder, name):
 
 def test_token_counts(spark, folder, texts):
     counts = map(len, library_ids("word_bpe_49k.json", texts.values()))
-    expected = [(doc_id, len(text.encode()), count, count > 2048) for (doc_id, text), count in zip(texts.items(), counts)]
+    expected = [(doc_id, len(text.encode()), n, n > 2048) for (doc_id, text), n in zip(texts.items(), counts)]
     assert tuples(reports.document_token_counts(spark, folder)) == expected
 
 

@@ -20,7 +20,11 @@ def test_shares_follow_the_weights(spark):
 
 @pytest.mark.parametrize(
     "after, side, shard, share",
-    [(5, "to_shard", 4, 1 / 5), ({0: 1, 2: 1, 3: 1}, "from_shard", 1, 1 / 4), ({0: 1, 1: 1, 2: 3, 3: 1}, "to_shard", 2, 1 / 4)],
+    [
+        (5, "to_shard", 4, 1 / 5),
+        ({0: 1, 2: 1, 3: 1}, "from_shard", 1, 1 / 4),
+        ({0: 1, 1: 1, 2: 3, 3: 1}, "to_shard", 2, 1 / 4),
+    ],
 )
 def test_a_change_moves_records_only_to_or_from_the_changed_shard(spark, after, side, shard, share):
     moves = moved_records(spark.range(ROWS), "id", 4, after).groupBy(side).count()

@@ -40,7 +40,7 @@ def test_repeats_are_maximal_and_other_bytes_stay(spark):
     rows = [(1, f"a b {shared} c"), (2, f"  Head,\n\n{shared}\ntail\tend\n"), (3, f"{shared[:11]} x"), (4, None)]
     docs = with_clashing_columns(documents(spark, rows), "n_words", "spans", "others", "pages")
     result = remove_repeated_passages(docs, min_words=5)
-    assert result.columns == ["doc_id", "text", "spans", "others", "pages", "odd.name", "n_words", "n_removed", "repeats"]
+    assert result.columns == "doc_id text spans others pages odd.name n_words n_removed repeats".split()
     assert tuples(result, "doc_id", "text", "repeats", "spans") == [
         (*rows[0], [], "theirs"),
         (2, "  Head,\n\ntail\tend\n", [(1, 300, 1, 2)], "theirs"),

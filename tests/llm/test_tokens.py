@@ -56,8 +56,8 @@ def test_only_distinct_misses_are_encoded_and_appended(spark, tmp_path):
     words, pieces = (Tokenizer(spark, tokenizer_file(name)) for name in FILES[1:])
 
     def count(tokenizer, *texts):
-        counts = tuples(count_tokens(documents(spark, enumerate(texts)), tokenizer, str(tmp_path)), "doc_id", "n_tokens")
-        return [n_tokens for _, n_tokens in counts], spark.read.parquet(str(tmp_path)).count()
+        counts = tuples(count_tokens(documents(spark, enumerate(texts)), tokenizer, str(tmp_path)))
+        return [n_tokens for *_, n_tokens in counts], spark.read.parquet(str(tmp_path)).count()
 
     assert count(words, "a cat", " a\n\tcat ", "a cat", "dog") == ([2, 2, 2, 1], 2)
     files = data_files(tmp_path)
@@ -71,7 +71,7 @@ def test_only_distinct_misses_are_encoded_and_appended(spark, tmp_path):
 def test_counts_come_from_the_cache_even_if_it_has_them_twice(spark, tmp_path):
     tokenizer, docs = Tokenizer(spark, tokenizer_file(FILES[0])), documents(spark, [(1, "a cat")])
     count_tokens(docs, tokenizer, str(tmp_path / "true"))
-    forged = spark.read.parquet(str(tmp_path / "true")).selectExpr("tokenizer_digest", "content_digest", "99L AS n_tokens")
+    forged = spark.read.parquet(str(tmp_path / "true")).replace(2, 99, "n_tokens")
     forged.union(forged).write.partitionBy("tokenizer_digest").parquet(str(tmp_path / "forged"))
     assert tuples(count_tokens(docs, tokenizer, str(tmp_path / "forged"))) == [(1, 5, 99)]
 
