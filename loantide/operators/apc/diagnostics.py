@@ -18,7 +18,7 @@ def fitted_cells(cells: DataFrame, effects: DataFrame, keys: Sequence[str] = ())
 
 
 def benchmark_segments(cells: DataFrame, book_effects: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per segment and month, its events beside those ``expected`` at the whole book's rates, also over twelve months."""
+    """Per segment and month, its events beside those ``expected`` at the whole book's rates, also over a year."""
     last_year = Window.partitionBy(*keys).orderBy(month_number("month")).rangeBetween(-11, 0)
     totals = [F.sum(name).alias(name) for name in ("exposure", "events")]
     return (

@@ -78,8 +78,8 @@ def fit_summary(model: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 def fit_status(segments: DataFrame, model: DataFrame) -> DataFrame:
     """The :func:`fit_summary` of each row of ``segments``, including those that had no cell to fit."""
     summaries, absent = segments.join(fit_summary(model, segments.columns), segments.columns, "left"), F.isnull("model")
-    instead = {"failure": "no cells", "n_cells": 0}
-    return summaries.withColumns({name: F.when(absent, value).otherwise(F.col(name)) for name, value in instead.items()})
+    instead = (("failure", "no cells"), ("n_cells", 0))
+    return summaries.withColumns({name: F.when(absent, value).otherwise(F.col(name)) for name, value in instead})
 
 
 def require_fit(model: DataFrame, needed: str = "log_drift") -> DataFrame:

@@ -85,7 +85,8 @@ def smoothed_features(panel: DataFrame, keys: Sequence[str] = (), features: Sequ
 def first_month_needed(month: date, lags: Sequence[int], features: Sequence[Feature] = FEATURES) -> date:
     """The earliest month of a panel that any candidate of ``month`` looks back to."""
     reach = {feature.column: max(feature.months, feature.over_months or 0) - 1 for feature in features}
-    return shifted(month, -max(lags) - max(reach[feature.column] + reach.get(feature.source, 0) for feature in features))
+    furthest = max(reach[feature.column] + reach.get(feature.source, 0) for feature in features)
+    return shifted(month, -max(lags) - furthest)
 
 
 def candidate_names(lags: Sequence[int], features: Sequence[Feature] = FEATURES) -> list[str]:

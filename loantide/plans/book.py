@@ -105,7 +105,7 @@ def loan_bucket_transitions(spark: SparkSession, input_dir: str, settings: Setti
 
 
 def delinquency_spells(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """List every unsecured loan's spells of delinquency, to tell cures from write-offs and first arrears from relapses."""
+    """List each unsecured loan's delinquent spells, to tell cures from write-offs and first arrears from relapses."""
     return outcomes.delinquency_spells(loan_histories(_unsecured_rows(Run(spark, input_dir, settings))), settings.as_of)
 
 

@@ -64,7 +64,8 @@ def merged_history(run: Run) -> DataFrame:
             raise LoantideError(f"segment_history has changed since it seeded {table.location.path}; use a new folder")
         return delivered
 
-    batch, stamp = side_by_side(run.spark, partial(run.stage, "segment_batch", refreshed_segments, _SEGMENT_INPUTS), seed)
+    saved_batch = partial(run.stage, "segment_batch", refreshed_segments, _SEGMENT_INPUTS)
+    batch, stamp = side_by_side(run.spark, saved_batch, seed)
     swapped, _ = side_by_side(run.spark, lambda: months_in(batch), lambda: table.replace_partitions(batch, stamp))
     return history.merge_history(stored, batch, swapped)
 

@@ -129,8 +129,10 @@ def model_choice_sensitivity(
     and are listed with the reason in the table ``unfitted_choices``.
     """
     run, keys = Run(spark, input_dir, settings), ("measure", "min_mob")
-    own_fit, own_slope = (settings.measure, settings.min_age), (settings.slope_months, round(100 * settings.slope_confidence))
-    fits, slopes = sorted({own_fit, *product(measures, min_ages)}), sorted({own_slope, *product(windows, confidences_pct)})
+    own_fit = (settings.measure, settings.min_age)
+    own_slope = (settings.slope_months, round(100 * settings.slope_confidence))
+    fits = sorted({own_fit, *product(measures, min_ages)})
+    slopes = sorted({own_slope, *product(windows, confidences_pct)})
     wanted = spark.createDataFrame(fits, "measure string, min_mob int")
 
     def fit() -> DataFrame:

@@ -150,7 +150,8 @@ def forecast_from_downloads(spark: SparkSession, input_dir: str, settings: Setti
     """Go from the raw indicator downloads to a newly trained forecaster and its filed forecast in one flow."""
     run = Run.one_pass(spark, input_dir, replace(settings, indicator_source="indicator_files"))
     scored, predictors = _redevelop(run)
-    levels = alerts.alert_levels(scored.withColumn("n_predictors", F.lit(len(predictors))), "pred", settings.alert_thresholds)
+    scored = scored.withColumn("n_predictors", F.lit(len(predictors)))
+    levels = alerts.alert_levels(scored, "pred", settings.alert_thresholds)
     columns = ["month", "split", *settings.macro_series.values(), "n_predictors", LABEL, "pred", "val", "level"]
     return levels.join(saved_macro_table(run), "month", "left").select(columns)
 
@@ -172,7 +173,8 @@ def screened_indicator_forecast(
         first = min(months_in(saved_matrix(standard)), default=settings.as_of)
         return indicators.best_leaders(others, correlations, shifted(first, 1 - months - max(settings.lags)), count)
 
-    scores = dict(sorted(standard.stage("screened_indicators", screen, depends_on=(settings.forest, count, months)).collect()))
+    chosen = standard.stage("screened_indicators", screen, depends_on=(settings.forest, count, months))
+    scores = dict(sorted(chosen.collect()))
     log.info("indicators chosen, with their scores: %s", scores)
     added = tuple(Feature(f"{code}_ma{months}", code, months, downloaded=True) for code in scores)
     widened = replace(settings, output_dir=standard.output.path, features=settings.features + added)
@@ -256,7 +258,7 @@ def pooled_portfolio_forecast(spark: SparkSession, input_dir: str, settings: Set
 
 
 def _redevelop(run: Run) -> tuple[DataFrame, list[str]]:
-    """Refit and issue the forecast. Returns the whole matrix, split and scored by the reloaded model, and its predictors."""
+    """Refit and issue the forecast. Returns the matrix, split and scored by the reloaded model, and its predictors."""
     forecaster = refit(run)
     issue_forecast(run)
     matrix = forest.split_holdout(saved_matrix(run), LABEL, run.settings.forest.holdout_months)

@@ -13,7 +13,7 @@ from loantide.session import side_by_side
 from loantide.settings import DEFAULTS, Settings
 from loantide.sources.filesystem import Location, new_shared_folder
 from loantide.sources.inputs import input_location, raw_folder, read_input
-from loantide.sources.raw_files import SUFFIXES, unpack_files
+from loantide.sources.raw_files import unpack_files
 from loantide.sources.schemas import SCHEMAS
 from loantide.sources.tables import Partitions, Table
 
@@ -68,7 +68,7 @@ class Run:
 
     @property
     def variant_output(self) -> Location:
-        """Where the forecaster, its input and its forecasts lie. Each variant but the standard has a folder to itself."""
+        """Where the forecaster, its input and its forecasts lie. Each variant has a folder to itself."""
         if self.settings.variant == DEFAULTS.variant:
             return self.output
         return self.output / "variants" / f"{self.settings.indicator_source}-{digest(self.settings.variant)}"

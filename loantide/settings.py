@@ -108,11 +108,12 @@ class Settings:
     def from_mapping(cls, values: Mapping[str, Any]) -> "Settings":
         """Settings from parsed TOML. Absent ones keep their default.
 
-        ``forest`` is a table of its own. The tables ``features`` replace the standard ones; ``more_features`` add to them.
+        ``forest`` is a table. The tables ``features`` replace the standard ones, and ``more_features`` add to them.
         """
         given = {name: tuple(value) if isinstance(value, list) else value for name, value in values.items()}
         own, more = (tuple(Feature(**table) for table in given.pop(name, ())) for name in ("features", "more_features"))
-        return cls(**given | {"forest": ForestSettings(**given.get("forest", {})), "features": (own or FEATURES) + more})
+        forest = ForestSettings(**given.pop("forest", {}))
+        return cls(**given, forest=forest, features=(own or FEATURES) + more)
 
     @property
     def forecast_inputs(self) -> tuple[str, ...]:

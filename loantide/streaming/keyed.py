@@ -17,6 +17,8 @@ from loantide.errors import LoantideError
 from loantide.session import cached
 from loantide.sources.filesystem import Location
 
+Combine = Callable[[DataFrame], DataFrame]
+
 # The most key hashes that one merge broadcasts. Partitions whose new rows don't fit in are combined in full.
 _BROADCAST_KEYS = 1_000_000
 
@@ -37,7 +39,7 @@ class KeyedTable:
             raise LoantideError(f"{self.location.path} holds no finished table")
         return self._read(state, state["slots"])
 
-    def merge(self, arrivals: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int) -> None:
+    def merge(self, arrivals: DataFrame, combine: Combine, batch_id: int) -> None:
         """Make each key's row the ``combine`` of its stored and its new rows, unless this batch is merged already."""
         state = self._state()
         if state and state["batch_id"] == batch_id:
@@ -52,7 +54,7 @@ class KeyedTable:
         number, schema = state.get("number", 0) + 1, combine(arrivals).schema.toNullable().jsonValue()
         self._state_file(number).write_json({"number": number, "batch_id": batch_id, "schema": schema, "slots": slots})
 
-    def _merge_into(self, state: dict, arrivals: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> dict[str, int]:
+    def _merge_into(self, state: dict, arrivals: DataFrame, combine: Combine) -> dict[str, int]:
         """Write the touched partitions, and return the slot that each is now in."""
         with cached(arrivals):
             counts = arrivals.groupBy(self.partition_by).count().collect()
@@ -87,7 +89,8 @@ class KeyedTable:
 
     def _state(self) -> dict:
         """The newer of two state files, which take turns so that a torn one leaves the other standing."""
-        return max((self._state_file(number).read_json() for number in (0, 1)), key=lambda state: state.get("number", 0))
+        states = [self._state_file(number).read_json() for number in (0, 1)]
+        return max(states, key=lambda state: state.get("number", 0))
 
     def _state_file(self, number: int) -> Location:
         return self.location / f"_STATE_{number % 2}.json"

@@ -60,11 +60,12 @@ def test_importance_pools_two_trees_of_unequal_gain(spark, matrix, tmp_path):
 
 
 def test_importance_weighs_each_gain_by_the_rows_of_its_node(spark):
-    schema = "nodeData struct<gain: double, impurityStats: array<double>, leftChild: int, split: struct<featureIndex: int>>"
+    fields = "gain: double, impurityStats: array<double>, leftChild: int, split: struct<featureIndex: int>"
     splits = [(3.0, [10.0], 1, (0,)), (1.0, [4.0], 2, (1,)), (0.6, [10.0], 1, (1,)), (-1.0, [6.0], -1, (-1,))]
-    nodes = spark.createDataFrame([(split,) for split in splits], schema)
+    nodes = spark.createDataFrame([(split,) for split in splits], f"nodeData struct<{fields}>")
     shares = forest.feature_importance(nodes, ["a_lag6", "b_lag6", "b_lag7"])
-    assert tuples(shares, "position", "importance", "family_importance") == [(1, 0.75, 0.75), (2, 0.25, 0.25), (3, 0, 0.25)]
+    ranking = tuples(shares, "position", "importance", "family_importance")
+    assert ranking == [(1, 0.75, 0.75), (2, 0.25, 0.25), (3, 0, 0.25)]
 
 
 def test_the_forest_depends_on_the_seed_but_not_on_the_layout_of_its_rows(matrix):
@@ -122,8 +123,10 @@ def test_trees_that_drew_no_row_do_not_drag_the_mean_down(spark, months):
 
 @pytest.mark.parametrize("months", [19, 21])
 def test_full_forests_are_bagged_at_every_size(matrix, months):
-    grown = forest.train_forecaster(matrix.orderBy("month").limit(months), PREDICTORS, forest.ForestSettings()).stages[1]
-    assert (grown.getBootstrap(), grown.getNumTrees, grown.getMaxDepth(), grown.getMinInstancesPerNode()) == (True, 500, 30, 2)
+    train = matrix.orderBy("month").limit(months)
+    grown = forest.train_forecaster(train, PREDICTORS, forest.ForestSettings()).stages[1]
+    assert grown.getBootstrap()
+    assert (grown.getNumTrees, grown.getMaxDepth(), grown.getMinInstancesPerNode()) == (500, 30, 2)
 
 
 def test_tuning_tries_the_very_forests_that_are_fitted(matrix, monkeypatch):

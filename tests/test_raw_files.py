@@ -68,7 +68,8 @@ def test_plain_folders_serve_as_the_tables_of_raw_files(spark, tmp_path):
 @pytest.mark.parametrize("name, as_folder", [("똠" * 100, False), ("a b+%41.csv.gz", False), ("a b+%41.csv.gz", True)])
 def test_no_line_is_lost_under_any_name_in_batch_or_stream(spark, tmp_path, name, as_folder):
     content = HEADER + b"\r\n \r\n\r\n201801,,X,,,,2\n\t\n\xff,,,,,,"
-    inputs = write_inputs(tmp_path / "in", indicator_files=[] if as_folder else [{"file_name": name, "content": content}])
+    rows = [] if as_folder else [{"file_name": name, "content": content}]
+    inputs = write_inputs(tmp_path / "in", indicator_files=rows)
     if as_folder:
         (tmp_path / "in" / "indicator_files").mkdir()
         (tmp_path / "in" / "indicator_files" / name).write_bytes(content)

@@ -72,8 +72,8 @@ def test_screening_adds_the_series_that_lead_in_the_training_months(spark, small
     assert len(added) == 12
     for code, values in leaders.items():
         for lag in (6, 7, 8, 9):
-            rows = added[f"{code}_ma3_lag{lag}"]
-            np.testing.assert_allclose(rows.value, values.rolling(3).mean().shift(lag, freq="MS")[rows.index], atol=1e-9)
+            rows, lagged = added[f"{code}_ma3_lag{lag}"], values.rolling(3).mean().shift(lag, freq="MS")
+            np.testing.assert_allclose(rows.value, lagged[rows.index], atol=1e-9)
     assert rmse((rows.pred - rows.prr3)[rows.split == "train"]) < 0.5 * rows.prr3.std()
 
     (description,) = book.output_dir.glob("variants/*/forecaster/in_use.json")
@@ -82,7 +82,8 @@ def test_screening_adds_the_series_that_lead_in_the_training_months(spark, small
 
 
 def test_each_combination_of_choices_equals_a_run_under_those_settings(spark, medium_book):
-    result, choices = medium_book.run(effects.model_choice_sensitivity), "(measure, min_mob, window_months, confidence_pct)"
+    result = medium_book.run(effects.model_choice_sensitivity)
+    choices = "(measure, min_mob, window_months, confidence_pct)"
     columns = ["month", "prr3", "slope", "slw", "sup", "updn"]
     standard, other = (result.where(f"{choices} = {own}") for own in (("dq2_n", 3, 6, 90), ("gross_dq2_n", 6, 12, 95)))
     assert_same_rows(standard.select(columns), medium_book.stated("period_trend_labels").select(*columns), 1e-6)
@@ -90,7 +91,8 @@ def test_each_combination_of_choices_equals_a_run_under_those_settings(spark, me
     under_settings = effects.period_trend_labels(spark, str(medium_book.folder), settings)
     assert_same_rows(other.select(columns), under_settings.select(columns), 1e-6)
 
-    cells = medium_book.stated("vintage_cube").filter("mob >= 6").select("*, gross_dq2_n AS events, gross_n AS exposure")
+    cells = medium_book.stated("vintage_cube").filter("mob >= 6")
+    cells = cells.select("*, gross_dq2_n AS events, gross_n AS exposure")
     prr3, last = dense_period_effect(cells.df()).prr.rolling(3).mean()[-12:], by_month(other).iloc[-1]
     (slope, _), covariance = np.polyfit(range(12), prr3, 1, cov=True)
     assert (last.slope, last.sup) == pytest.approx((slope, slope + 2.228138851986 * covariance[0, 0] ** 0.5), rel=1e-5)
