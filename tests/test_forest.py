@@ -56,7 +56,10 @@ def test_importance_pools_two_trees_of_unequal_gain(spark, matrix, tmp_path):
         if list(model.stages[1].featureImportances) == [0.5, 0.5]:
             break
     shares = dict(tuples(importance(spark, model, tmp_path), "feature", "importance"))
-    assert 0 < shares["ma3_4_lag7"] < 0.3 and sum(shares.values()) == pytest.approx(1)
+    roots = [tree._java_obj.rootNode() for tree in model.stages[1].trees]
+    gains = {PREDICTORS[root.split().featureIndex()]: root.gain() * root.impurityStats().count() for root in roots}
+    assert shares == pytest.approx({name: gain / sum(gains.values()) for name, gain in gains.items()})
+    assert shares["signal_lag6"] > 2 * shares["ma3_4_lag7"] > 0
 
 
 def test_importance_weighs_each_gain_by_the_rows_of_its_node(spark):
