@@ -12,6 +12,14 @@ def saved(rows: DataFrame) -> DataFrame:
     return _round_trip(rows, new_shared_folder(rows.sparkSession).path)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark free the shuffle files behind tables that are saved by now, before another large shuffle begins.
+
+    It does so only after a garbage collection, which on a quiet application may be half an hour away.
+    """
+    spark._jvm.System.gc()
+
+
 class Scratch:
     """A new folder for the tables that only one block of code reads. It is removed when the block ends."""
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from loantide.llm.arrays import as_lists, as_structs, covered, first_equal, flatten, mix, run_starts, sum_each
 from loantide.llm.columns import columns_except, id_and_text, quoted, with_fields
 from loantide.llm.groups import with_group_values
-from loantide.llm.lineage import saved
+from loantide.llm.lineage import release_shuffles, saved
 from loantide.llm.words import VERBATIM, Words, as_bytes, gram_hashes, over_windows, text_chunks
 
 # A task matches up this many anchors among themselves before it sends any to the shuffle.
@@ -73,7 +73,12 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, anchor_words:
     texts = id_and_text(docs)
 
     anchors = texts.mapInArrow(lambda batches: _combine(_anchors(batches, lengths)), f"{_ANCHORS}, {_SOURCE}")
-    seeds = saved(_pair_with_earliest(anchors, ["anchor"]).drop("anchor"))
+    seeds = saved(
+        _pair_with_earliest(anchors, ["anchor"])
+        .withColumn("page", F.col("source_place") - F.col("source_place") % lengths.page)
+        .groupBy("doc_id", "source_id", "page")
+        .agg(F.collect_set(F.struct("place", "source_place")).alias("seeds"))
+    )
     matches = texts.join(_source_pages(texts, seeds, lengths), "doc_id", "left").mapInArrow(
         lambda batches: _combine(_extend(batches, lengths)),
         f"{_ANCHORS}, window long, places array<long>, length long, {_SOURCE}",
@@ -91,6 +96,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, anchor_words:
         whole_rows.join(spans, "doc_id", "left").withColumnRenamed("text", "uncut"),
         F.arrow_udf(_cut, _CUT)("uncut", "spans"),
     )
+    release_shuffles(docs.sparkSession)
     order = [quoted(name) for name in docs.columns if name.lower() not in _ADDED]
     return cut.select("doc_id", F.coalesce("text", "uncut").alias("text"), "others.*", *_ADDED).select(*order, *_ADDED)
 
@@ -128,13 +134,8 @@ def _source_pages(texts: DataFrame, seeds: DataFrame, lengths: _Lengths) -> Data
             "source_id long, page long, salts long, first_place long, excerpt binary",
         )
 
-    requests = (
-        seeds.withColumn("page", F.col("source_place") - F.col("source_place") % lengths.page)
-        .groupBy("doc_id", "source_id", "page")
-        .agg(F.collect_set(F.struct("place", "source_place")).alias("seeds"))
-    )
     return (
-        with_group_values(requests, ["source_id", "page"], "doc_id", {}, lambda pages: with_text(pages).hint("merge"))
+        with_group_values(seeds, ["source_id", "page"], "doc_id", {}, lambda pages: with_text(pages).hint("merge"))
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("source_id", "first_place", "excerpt", "seeds")).alias("pages"))
     )
