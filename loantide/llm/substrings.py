@@ -16,7 +16,7 @@ share an id but not their text can't be confused.
 """
 
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -72,17 +72,19 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, anchor_words:
     lengths = _Lengths(min_words, anchor_words, min_words - anchor_words, 2 ** (4 * min_words).bit_length())
     texts = id_and_text(docs)
 
-    anchors = texts.mapInArrow(lambda batches: _combine(_anchors(batches, lengths)), f"{_ANCHORS}, {_SOURCE}")
+    def combined(rows: DataFrame, step: Callable, columns: str) -> DataFrame:
+        # Sorted, so that a task that is run again picks the same leaders.
+        ordered = rows.sortWithinPartitions("doc_id")
+        return ordered.mapInArrow(lambda batches: _combine(step(batches, lengths)), f"{columns}, {_SOURCE}")
+
     seeds = saved(
-        _pair_with_earliest(anchors, ["anchor"])
+        _pair_with_earliest(combined(texts, _anchors, _ANCHORS), ["anchor"])
         .withColumn("page", F.col("source_place") - F.col("source_place") % lengths.page)
         .groupBy("doc_id", "source_id", "page")
         .agg(F.collect_set(F.struct("place", "source_place")).alias("seeds"))
     )
-    matches = texts.join(_source_pages(texts, seeds, lengths), "doc_id", "left").mapInArrow(
-        lambda batches: _combine(_extend(batches, lengths)),
-        f"{_ANCHORS}, window long, places array<long>, length long, {_SOURCE}",
-    )
+    with_pages = texts.join(_source_pages(texts, seeds, lengths), "doc_id", "left")
+    matches = combined(with_pages, _extend, f"{_ANCHORS}, window long, places array<long>, length long")
     spans = (
         _pair_with_earliest(matches, ["window", "anchor"])
         .where("source_id < doc_id")
