@@ -42,7 +42,7 @@ def left_join_lookups(facts: DataFrame, *lookups: Lookup, min_hot_rows: int = MI
     """
     tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hot_keys = find_hot_keys(facts, [lookup.keys for lookup in lookups], min_hot_rows)
-    joined = facts.withColumn("row_place", _row_place(facts)) if hot_keys else facts
+    joined = facts.withColumn("row_place", row_place(facts)) if hot_keys else facts
     for number, lookup in enumerate(lookups):
         if number in hot_keys:
             joined = _salted_join(joined, lookup, hot_keys[number], pieces=tasks * _PIECES_PER_TASK)
@@ -82,7 +82,7 @@ def find_hot_keys(facts: DataFrame, key_sets: Sequence[Sequence[str]], min_hot_r
     return hot
 
 
-def _row_place(rows: DataFrame) -> Column:
+def row_place(rows: DataFrame) -> Column:
     """Tells even identical rows apart: by their place in their Parquet file, or else by their partition.
 
     Unlike a random number it comes out the same when a lost task is run again, so no row is lost or doubled.
