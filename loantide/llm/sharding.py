@@ -6,13 +6,15 @@ records only into it, removing one moves only its own, and changing a weight mov
 """
 
 import math
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loantide.llm.columns import columns_except, quoted
 from loantide.llm.groups import number_rows
+from loantide.operators.skew import MIN_HOT_ROWS, find_hot_keys, row_place
 
 # Equal shards numbered from 0, or the weight of each shard by its number.
 Shards = int | Mapping[int, float]
@@ -32,18 +34,25 @@ def shard_of(key: Column, shards: Shards) -> Column:
     return F.array_min(F.zip_with(F.lit(list(numbers)), F.lit(list(rates)), draw))["shard"]
 
 
-def assign_shards(rows: DataFrame, key: str, shards: Shards, tie_breakers: Sequence[str] = ()) -> DataFrame:
+def assign_shards(rows: DataFrame, key: str, shards: Shards, min_hot_rows: int = MIN_HOT_ROWS) -> DataFrame:
     """Add each row's ``shard`` and its ``slot`` there, in place of columns with those names.
 
-    Slots run from 0 without gaps, in a shuffled order that only the keys decide. Rows with equal keys, or with none,
-    share a shard and get a slot each; name ``tie_breakers`` to fix their order and spread their numbering over tasks.
+    Slots run from 0 without gaps, in a shuffled order that the keys decide. Rows with equal keys, or with none, share
+    a shard and get a slot each. If one key has so many rows that it would overload a task, which a job over the keys
+    looks for at once, their places in the input spread them over the slots.
     """
+    column, spread = F.col(quoted(key)), F.lit(None).cast("long")
+    if hot := find_hot_keys(rows, [[quoted(key)]], min_hot_rows):
+        spread = F.when(F.xxhash64(column).isin(hot[0]), row_place(rows))
+    hashable = [quoted(name) for name, kind in rows.dtypes if not re.search("map<|variant", kind)]
     wrapped = rows.select(
         F.struct(*columns_except(rows, ["shard", "slot"])).alias("row"),
-        F.struct(*map(quoted, [key, *tie_breakers])).alias("order"),
-        shard_of(F.col(quoted(key)), shards).alias("shard"),
+        shard_of(column, shards).alias("shard"),
+        column.alias("key"),
+        spread.alias("spread"),
+        F.xxhash64(*hashable).alias("contents"),
     )
-    return number_rows(wrapped, ["shard"], ["order"], "slot").select("row.*", "shard", "slot")
+    return number_rows(wrapped, ["shard"], ["key", "spread"], "slot", ["contents"]).select("row.*", "shard", "slot")
 
 
 def moved_records(rows: DataFrame, key: str, before: Shards, after: Shards) -> DataFrame:

@@ -48,6 +48,16 @@ def test_odd_rows_survive_a_round_trip_in_slot_order(spark, tmp_path):
     assert Counter(read) == Counter(rows)
 
 
+def test_identical_rows_are_numbered_in_many_tasks(spark, session_setting, tmp_path):
+    session_setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session_setting("spark.sql.adaptive.enabled", "false")
+    spark.range(8000).selectExpr("if(id % 2 = 0, NULL, id) AS key", "map(1, 2) AS tags").write.parquet(f"{tmp_path}/in")
+    assigned = assign_shards(spark.read.parquet(f"{tmp_path}/in"), "key", 1, min_hot_rows=500)
+    rows = assigned.select("slot", F.spark_partition_id().alias("task")).collect()
+    assert sorted(row.slot for row in rows) == list(range(8000))
+    assert max(Counter(row.task for row in rows).values()) < 2000
+
+
 def test_no_rows_and_no_shards(spark):
     assert tuples(assign_shards(documents(spark, []), "doc_id", 8)) == []
     with pytest.raises(ValueError):
