@@ -6,24 +6,28 @@ import itertools
 import json
 import os
 import re
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from loantide.llm.arrays import offsets_of, slices
+from loantide.llm.words import as_bytes
 
 # Text per call of ``encode`` at which looking up its distinct words costs little beside finding them.
 ENCODE_BYTES = 2**22
 
 # A Python worker remembers the ids of this many words, each of at most this many bytes: about 100 MB.
-_REMEMBERED_WORDS = 690_000
+_REMEMBERED_WORDS = 600_000
 _REMEMBERED_BYTES = 32
 
 # The libraries need a hundred bytes and more for each token that they return.
 _BYTES_PER_CALL = 2**16
+_WORDS_PER_RUN = 256
 
 # Steps of a tokenizer's definition under which no token reaches across the start of a word.
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}
@@ -73,6 +77,7 @@ class Tokenizer:
         self._library = "tokenizers" if path.suffix == ".json" else "sentencepiece"
         steps = _plain_steps(json.loads(definition)) if path.suffix == ".json" else []
         self._wordwise = steps in _WORDWISE_STEPS
+        self._keeps_every_byte = steps == [_BYTE_LEVEL]
         self._ignores_spacing = self._wordwise and _ONE_SPACE in steps
         # A worker keeps a broadcast value between tasks, and with it what they put into this dictionary.
         self._shared = spark.sparkContext.broadcast({"definition": definition})
@@ -89,45 +94,59 @@ class Tokenizer:
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts as unsigned 32-bit numbers, and their offsets."""
-        if self._wordwise:
-            words, first_words = _cut_into_words(texts)
-            words = words.dictionary_encode()
-            distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-            ids = pa.array(self._recall(distinct), pa.large_binary()).take(words.indices)
-        else:
-            ids, first_words = pa.array(self._ask_library(texts), pa.large_binary()), np.arange(len(texts) + 1)
-        _, ends, data = ids.buffers()
-        offsets = np.frombuffer(ends, np.int64)[first_words] // 4
-        return np.frombuffer(data, "<u4", offsets[-1]), offsets
-
-    def _recall(self, words: list[bytes]) -> list[bytes]:
-        known = self._shared.value.setdefault("words", {})
-        ids = list(map(known.get, words))
-        unknown = [index for index, found in enumerate(ids) if found is None]
-        if len(known) + len(unknown) > _REMEMBERED_WORDS:
-            # Common words turn up early, so it is the later half that makes room.
-            while len(known) > _REMEMBERED_WORDS // 2:
-                known.popitem()
-        for index, found in zip(unknown, self._ask_library([words[index] for index in unknown])):
-            ids[index] = found
-            if len(words[index]) <= _REMEMBERED_BYTES:
-                known[words[index]] = found
-        return ids
-
-    def _ask_library(self, texts: list[bytes]) -> list[bytes]:
-        state = self._shared.value
-        if "encode" not in state:
-            state["encode"] = _load(self._library, state["definition"])
-        encoded = []
+        texts = [text.decode(errors="replace").encode() for text in texts]
+        if not self._wordwise:
+            return self._encode_each(texts)
+        data, bounds = b"".join(texts), offsets_of(list(map(len, texts)))
+        cuts = _word_starts(data, bounds)
+        cuts[bounds] = True
+        starts = np.flatnonzero(cuts)
+        words = _byte_strings(data, starts).dictionary_encode()
+        _, ends, ids = self._recall(words.dictionary).take(words.indices).buffers()
+        offsets = np.frombuffer(ends, np.int64)[np.searchsorted(starts, bounds)] // 4
+        return np.frombuffer(ids, "<u4", offsets[-1]), offsets
+
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The packed ids of distinct words, from memory or else from the library."""
+        known = self._kept("words", dict)
+        ids = pa.array(list(map(known.get, as_bytes(words))), pa.large_binary())
+        unknown = as_bytes(words.filter(ids.is_null()))
+        found, offsets = self._encode_together(unknown) if self._keeps_every_byte else self._encode_each(unknown)
+        found = _byte_strings(found, 4 * offsets)
+        # Common words turn up early, so it is the latest that make room.
+        for _ in range(min(len(known) + len(unknown) - _REMEMBERED_WORDS, len(known))):
+            known.popitem()
+        known.update(itertools.compress(zip(unknown, as_bytes(found)), (len(w) <= _REMEMBERED_BYTES for w in unknown)))
+        return pc.replace_with_mask(ids, ids.is_null(), found)
+
+    def _encode_together(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """As ``_encode_each`` in half the time: words are encoded in long runs, and told apart by their sizes."""
+        data, bounds = b"".join(words), offsets_of(list(map(len, words)))
+        apart = ~_word_starts(data, bounds)[bounds] | (np.arange(len(bounds)) % _WORDS_PER_RUN == 0)
+        ids, _ = self._encode_each(as_bytes(_byte_strings(data, bounds[apart])))
+        sizes = self._kept("token_sizes", lambda: _token_sizes(self._shared.value["definition"]))[ids]
+        # A vocabulary that lacks some byte drops it.
+        if sizes.sum() != len(data):
+            return self._encode_each(words)
+        return ids, np.searchsorted(offsets_of(sizes), bounds)
+
+    def _encode_each(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        encode = self._kept("encode", lambda: _load(self._library, self._shared.value["definition"]))
+        ids, counts = [np.empty(0, "<u4")], []
         for rows in slices(list(map(len, texts)), _BYTES_PER_CALL):
-            ids = state["encode"]([text.decode(errors="replace") for text in texts[rows]])
-            data = np.fromiter(itertools.chain.from_iterable(ids), "<u4").tobytes()
-            bounds = (4 * offsets_of(list(map(len, ids)))).tolist()
-            encoded += [data[start:end] for start, end in itertools.pairwise(bounds)]
-        return encoded
+            encoded = encode([text.decode() for text in texts[rows]])
+            ids.append(np.fromiter(itertools.chain.from_iterable(encoded), "<u4"))
+            counts += map(len, encoded)
+        return np.concatenate(ids), offsets_of(counts)
+
+    def _kept(self, name: str, make: Callable):
+        state = self._shared.value
+        if name not in state:
+            state[name] = make()
+        return state[name]
 
 
-def _load(library: str, definition: bytes):
+def _load(library: str, definition: bytes) -> Callable[[list[str]], list[list[int]]]:
     """A function from texts to lists of ids that keeps to its task's one core."""
     if library == "sentencepiece":
         import sentencepiece
@@ -144,28 +163,36 @@ def _load(library: str, definition: bytes):
     return lambda texts: [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
+def _token_sizes(definition: bytes) -> np.ndarray:
+    """The bytes of text behind each id of a byte-level vocabulary, which spells a byte with one character."""
+    parsed = json.loads(definition)
+    sizes = {number: len(token) for token, number in parsed["model"]["vocab"].items()}
+    sizes |= {token["id"]: len(token["content"].encode()) for token in parsed["added_tokens"]}
+    return np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
+
+
 def _plain_steps(definition: dict) -> list[dict]:
-    """The steps before the model, or none if dropout or an added token could make a word depend on its context."""
+    """The steps before a BPE model; none if dropout or an added token could make a word depend on its context."""
     for token in definition["added_tokens"]:
         sticky = any(token[option] for option in ("lstrip", "rstrip", "single_word", "normalized"))
         if sticky or not re.fullmatch(r"<[^\s.,]+", token["content"]):
             return []
-    if definition["model"].get("dropout"):
+    if definition["model"].get("type") != "BPE" or definition["model"].get("dropout"):
         return []
     stages = [(definition[name], f"{name.replace('_', '')}s") for name in ("normalizer", "pre_tokenizer")]
     return [step for stage, members in stages if stage for step in stage.get(members, [stage])]
 
 
-def _cut_into_words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts, losing no byte, into words that begin with their white space; also give each text's first word."""
-    data, bounds = b"".join(texts), offsets_of(list(map(len, texts)))
+def _word_starts(data: bytes, bounds: np.ndarray) -> np.ndarray:
+    """For each place in the joined texts that end at ``bounds``, whether a word starts there."""
     kinds = np.frombuffer(data.translate(_BYTE_KINDS), np.uint8)
-    cuts = np.zeros(len(data) + 1, bool)
-    cuts[:-2] = ((kinds[:-1] & _GAP) > 0) & ((kinds[1:] & _VISIBLE) > 0)
+    starts = np.zeros(len(data) + 1, bool)
+    starts[:-2] = ((kinds[:-1] & _GAP) > 0) & ((kinds[1:] & _VISIBLE) > 0)
     # White space at the end of a text has no visible character behind it.
-    cuts[bounds - 1] = False
-    cuts[1:-1] |= ((kinds[:-1] & _LETTER) > 0) & ((kinds[1:] & _STOP) > 0)
-    cuts[bounds] = True
-    starts = np.flatnonzero(cuts)
-    words = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, [None, pa.py_buffer(starts), pa.py_buffer(data)])
-    return words, np.searchsorted(starts, bounds)
+    starts[bounds - 1] = False
+    starts[1:-1] |= ((kinds[:-1] & _LETTER) > 0) & ((kinds[1:] & _STOP) > 0)
+    return starts
+
+
+def _byte_strings(data: bytes | np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
