@@ -1,4 +1,4 @@
-"""Cutting lineage with Parquet tables below ``spark.checkpoint.dir``, which outlast any executor."""
+"""Cutting lineage with tables below ``spark.checkpoint.dir``, which outlast any executor."""
 
 import itertools
 
@@ -12,12 +12,17 @@ def saved(rows: DataFrame) -> DataFrame:
     return _round_trip(rows, new_shared_folder(rows.sparkSession).path)
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Let Spark free the shuffle files behind tables that are saved by now, before another large shuffle begins.
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Checkpoint a small result of a very large shuffle, and have Spark free that shuffle's disk space at once.
 
-    It does so only after a garbage collection, which on a quiet application may be half an hour away.
+    Left to itself, Spark waits for a garbage collection, by when the next large shuffle may lie beside it.
     """
-    spark._jvm.System.gc()
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(new_shared_folder(rows.sparkSession).path)
+    result = rows.checkpoint()
+    rows.rdd.cleanShuffleDependencies()
+    return result
 
 
 class Scratch:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from loantide.llm.arrays import as_lists, as_structs, covered, first_equal, flatten, mix, run_starts, sum_each
 from loantide.llm.columns import columns_except, id_and_text, quoted, with_fields
 from loantide.llm.groups import with_group_values
-from loantide.llm.lineage import release_shuffles, saved
+from loantide.llm.lineage import checkpointed
 from loantide.llm.words import VERBATIM, Words, as_bytes, gram_hashes, over_windows, text_chunks
 
 # A task matches up this many anchors among themselves before it sends any to the shuffle.
@@ -77,7 +77,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, anchor_words:
         ordered = rows.sortWithinPartitions("doc_id")
         return ordered.mapInArrow(lambda batches: _combine(step(batches, lengths)), f"{columns}, {_SOURCE}")
 
-    seeds = saved(
+    seeds = checkpointed(
         _pair_with_earliest(combined(texts, _anchors, _ANCHORS), ["anchor"])
         .withColumn("page", F.col("source_place") - F.col("source_place") % lengths.page)
         .groupBy("doc_id", "source_id", "page")
@@ -98,7 +98,6 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, anchor_words:
         whole_rows.join(spans, "doc_id", "left").withColumnRenamed("text", "uncut"),
         F.arrow_udf(_cut, _CUT)("uncut", "spans"),
     )
-    release_shuffles(docs.sparkSession)
     order = [quoted(name) for name in docs.columns if name.lower() not in _ADDED]
     return cut.select("doc_id", F.coalesce("text", "uncut").alias("text"), "others.*", *_ADDED).select(*order, *_ADDED)
 
