@@ -125,10 +125,9 @@ def _link_points(points: DataFrame, settings: CollisionSettings, scratch: Scratc
 
     cells = points.select("digest", "space", "clumped", F.posexplode("cells").alias("sweep", "cell"))
     tiles = deal_into_tiles(cells, _CELL, "digest", F.lit(1 / settings.block_size), F.col("clumped"))
-    tiles = tiles.groupBy("digest").agg(F.collect_list(F.struct("sweep", "cell", *TILE, "block")).alias("tiles"))
     compared = (
-        points.join(tiles, "digest")
-        .select("digest", "node", "copies", "space", "embedding", "cells", "clumped", F.inline("tiles"))
+        points.select("digest", "node", "copies", "embedding", "cells")
+        .join(tiles, "digest")
         .groupBy(*_CELL, *TILE)
         .applyInArrow(lambda tile: _link_tile(tile, settings), _FOUND)
     )
