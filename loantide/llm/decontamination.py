@@ -58,7 +58,15 @@ def mark_benchmark_overlap(
     def found_in(block: int) -> Column:
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         shared = docs.sparkSession.sparkContext.broadcast([(item_id, bytes(text)) for item_id, text in own])
-        return per_text(lambda texts: _search_shard(texts, shared.value, window_words), _FOUND, _SHARD_BYTES)
+        prepared = []
+
+        def search(texts: list[bytes]) -> pa.StructArray:
+            if not prepared:
+                item_ids = pa.array([item_id for item_id, _ in shared.value], pa.string())
+                prepared.extend([item_ids, Sequences(Words([text for _, text in shared.value], ALPHANUMERIC))])
+            return _search_shard(texts, *prepared, window_words)
+
+        return per_text(search, _FOUND, _SHARD_BYTES)
 
     marked = docs.select("text", F.struct(*columns_except(docs, ["text", *_ADDED])).alias("others"))
     marked = with_fields(marked, found_in(0))
@@ -94,13 +102,12 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, window_words: int = 10)
     )
 
 
-def _search_shard(texts: list[bytes], items: list[tuple[str, bytes]], window_words: int) -> pa.StructArray:
-    words, item_words = Words(texts, ALPHANUMERIC), Words([text for _, text in items], ALPHANUMERIC)
-    shard, tests = Sequences(words), Sequences(item_words)
-    array = SuffixArray(shard, depth=item_words.counts.max(initial=1))
+def _search_shard(texts: list[bytes], item_ids: pa.Array, tests: Sequences, window_words: int) -> pa.StructArray:
+    shard = Sequences(Words(texts, ALPHANUMERIC))
+    array = SuffixArray(shard, depth=tests.counts.max(initial=1))
 
     # The longest match of a suffix is with one of its two neighbours in the array.
-    needed = np.clip(item_words.counts, 1, window_words)[tests.owners]
+    needed = np.clip(tests.counts, 1, window_words)[tests.owners]
     suffixes = np.flatnonzero(tests.words_left >= needed)
     slots = array.search(tests, suffixes, tests.words_left[suffixes])
     longest = np.maximum(array.shared_words(slots - 1, tests, suffixes), array.shared_words(slots, tests, suffixes))
@@ -120,14 +127,14 @@ def _search_shard(texts: list[bytes], items: list[tuple[str, bytes]], window_wor
 
     there, here, lengths = _longest_matches(array, tests, suffixes, slots, firsts, windows, occurrences)
     matches = as_structs(
-        item_id=pa.array([item_id for item_id, _ in items], pa.string()).take(tests.owners[there]),
+        item_id=item_ids.take(tests.owners[there]),
         item_start=there - tests.offsets[tests.owners[there]],
         start=here - shard.offsets[shard.owners[here]],
         length=lengths,
     )
     hit_words = (hits - shard.offsets[shard.owners[hits]]).astype(np.int32)
     return as_structs(
-        n_words=words.counts,
+        n_words=shard.counts,
         hit_words=as_lists(hit_words, np.searchsorted(hits, shard.offsets)),
         matches=as_lists(matches, offsets_of(np.bincount(shard.owners[here], minlength=len(texts)))),
     )

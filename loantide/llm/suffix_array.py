@@ -11,7 +11,7 @@ class Sequences:
 
     def __init__(self, words: Words) -> None:
         self.symbols = np.insert(words.hashes() | np.uint64(2**63), words.offsets[1:], 0)
-        self.offsets = words.offsets + np.arange(len(words.offsets))
+        self.counts, self.offsets = words.counts, words.offsets + np.arange(len(words.offsets))
         self.owners = owners_of(self.offsets)
         self.words_left = self.offsets[1:][self.owners] - 1 - np.arange(len(self.symbols))
         # Polynomial hashes of all prefixes, with which stretches of any length are compared in one step.
