@@ -3,10 +3,11 @@
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
@@ -32,9 +33,13 @@ def private_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSe
     """A session like ``spark`` but for ``settings``. Others may be using ``spark``, so it is never changed."""
     session = spark.newSession()
     inherited = session.conf.getAll
-    for name, value in {**spark.conf.getAll, **settings}.items():
+    for name, value in spark.conf.getAll.items():
         if inherited.get(name) != value:
-            session.conf.set(name, value)
+            # Spark refuses the settings of the application as a whole, which every session has anyway.
+            with suppress(AnalysisException):
+                session.conf.set(name, value)
+    for name, value in settings.items():
+        session.conf.set(name, value)
     return session
 
 
