@@ -63,7 +63,9 @@ def moved_records(rows: DataFrame, key: str, before: Shards, after: Shards) -> D
 
 
 def write_shards(assigned: DataFrame, path: str, rows_per_file: int = 100_000) -> None:
-    """Write the result of ``assign_shards`` to a new folder as ``shard=<n>/part=<m>``, each part in slot order."""
-    parts = assigned.withColumn("part", F.floor(F.col("slot") / rows_per_file))
-    parts = parts.repartition("shard", "part").sortWithinPartitions("shard", "part", "slot")
-    parts.write.partitionBy("shard", "part").parquet(path)
+    """Write ``assign_shards``' rows to a new folder, in slot order, one file per ``shard`` and ``slot_group``.
+
+    The latter takes the place of a column with that name.
+    """
+    layout, grouped = ["shard", "slot_group"], assigned.withColumn("slot_group", F.floor(F.col("slot") / rows_per_file))
+    grouped.repartition(*layout).sortWithinPartitions(*layout, "slot").write.partitionBy(layout).parquet(path)
