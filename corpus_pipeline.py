@@ -3,8 +3,12 @@
 Each stage takes the session, the documents that the stage before kept, and the input folder, which holds
 ``documents``, ``labels`` and ``benchmark``. All but the last return the columns that they were given. A null or
 empty text passes every filter and is packed as a lone end token. No documents give no pieces.
+
+Run it as ``spark-submit corpus_pipeline.py <input folder> <new output folder>``.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +21,7 @@ from loantide.llm.reports import SEQUENCE_TOKENS, training_pieces
 from loantide.llm.substrings import remove_repeated_passages
 from loantide.llm.tables import read_table
 from loantide.llm.toxicity import drop_toxic, train_toxicity_chain
+from loantide.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,3 +74,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = saved(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    if len(sys.argv) != 3:
+        sys.exit(__doc__)
+    run(build_session(), sys.argv[1]).write.parquet(sys.argv[2])
