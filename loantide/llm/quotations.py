@@ -2,7 +2,7 @@
 
 Quoted lines begin with one ``>`` per level. Their sentences are normalised, hashed and joined to the messages that
 wrote them, which tells what each message answers. Everything here is a built-in Spark expression, and no step holds
-a whole conversation in one task.
+a whole conversation in one task. Linking and ordering move only digests; a text is shuffled once, without its quotes.
 """
 
 from collections.abc import Sequence
@@ -15,6 +15,9 @@ from loantide.llm.lineage import Scratch, saved
 
 _TURN = ["conv_id", "turn"]
 
+# The digest of a row's role and text tells the different rows of one turn apart.
+_MESSAGE = [*_TURN, "variant"]
+
 # A window sees at most two to this power turns of a conversation.
 _BLOCK_BITS = 12
 
@@ -41,10 +44,11 @@ def thread_messages(messages: DataFrame) -> DataFrame:
     rows of one turn share its links and position. A row without a conversation or a turn is cleaned but has no links
     or position. Other columns are ignored.
     """
-    messages = messages.select("conv_id", F.col("turn").cast("long"), "role", F.col("text").cast("string")).distinct()
+    messages = messages.select("conv_id", F.col("turn").cast("long"), "role", F.col("text").cast("string"))
+    messages = messages.withColumn("variant", F.xxhash64("role", F.isnull("text"), "text"))
     with Scratch(messages.sparkSession) as scratch:
         lines = messages.select("*", F.explode(F.array(_lines(F.col("text")))).alias("lines"))
-        parsed = scratch.save(lines.select(*_TURN, "role", _own_text().alias("text"), _passages().alias("passages")))
+        parsed = scratch.save(lines.select(*_MESSAGE, "role", _own_text().alias("text"), _passages().alias("passages")))
         placed = parsed.dropna(subset=_TURN)
         turns = _with_latest_before(placed.select(_TURN).distinct(), ["conv_id"], F.lit(True), "previous")
         replies = scratch.save(
@@ -52,8 +56,11 @@ def thread_messages(messages: DataFrame) -> DataFrame:
                 *_TURN, "quotes", F.coalesce(F.get("quotes", 0)["turn"], "previous").alias("reply_to")
             )
         )
-        threaded = placed.join(replies.join(_reply_order(replies, scratch), _TURN), _TURN, "left")
-        threaded = threaded.unionByName(parsed.where("conv_id IS NULL OR turn IS NULL"), allowMissingColumns=True)
+        links = placed.select(_MESSAGE).distinct().join(replies, _TURN).join(_reply_order(replies, scratch), _TURN)
+        # One shuffle on the same keys both removes the repeats and brings the texts to their links.
+        threaded = placed.dropDuplicates(_MESSAGE).join(links, _MESSAGE, "left")
+        loose = parsed.where("conv_id IS NULL OR turn IS NULL").dropDuplicates(_MESSAGE)
+        threaded = threaded.unionByName(loose, allowMissingColumns=True)
         quotes = F.coalesce("quotes", F.array()).alias("quotes")
         return saved(threaded.select(*_TURN, "role", "text", quotes, "reply_to", "depth", "position"))
 
@@ -109,7 +116,7 @@ def _passages() -> Column:
 
 
 def _quote_sources(parsed: DataFrame) -> DataFrame:
-    passages = parsed.select(*_TURN, F.inline("passages"))
+    passages = parsed.dropDuplicates(_MESSAGE).select(*_TURN, F.inline("passages"))
     return (
         _with_latest_before(passages, ["conv_id", "digest"], F.col("level") == 0, "source")
         .where("level > 0 AND source IS NOT NULL")

@@ -72,6 +72,20 @@ def test_odd_rows(threaded):
     ]
 
 
+def test_repeats_neither_come_back_nor_outvote_the_other_rows_of_their_turn(spark):
+    originals = [(1, 0, "user", "A rather long opening question."), (1, 1, "user", "Short."), (1, 2, "user", "Other.")]
+    repeated = [(1, 3, "user", "> Short.\nAgreed."), (None, None, "user", "> Short.\nLost.")]
+    different = [(1, 3, "user", "> A rather long opening question.\nAgreed."), (1, 4, None, "x"), (1, 4, "x", None)]
+    result = thread_messages(frame(spark, SCHEMA, originals + 500 * repeated + different).repartition(4))
+    assert tuples(result.where("turn IS NULL OR turn > 2"), "turn", "reply_to", "role", "text") == [
+        (None, None, "user", "Lost."),
+        (3, 0, "user", "Agreed."),
+        (3, 0, "user", "Agreed."),
+        (4, 3, None, "x"),
+        (4, 3, "x", None),
+    ]
+
+
 def test_conversations_are_gathered_in_bounded_parts(threaded):
     parts = gather_conversations(threaded, part_turns=3).selectExpr("conv_id", "part", "messages.turn")
     assert tuples(parts.where("conv_id = 1 OR part IS NULL")) == [
