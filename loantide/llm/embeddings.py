@@ -79,9 +79,11 @@ def embedding_groups(
     id each count, and share a component. Other columns are ignored.
     """
     label = F.col(quoted(within)) if within else F.lit(0)
+    # Single-precision vectors are shuffled as they are, at half the bytes, and widened only in the tasks.
+    single = vectors.select("embedding").dtypes[0][1] == "array<float>"
     rows = vectors.select(
         F.col("vec_id").cast("long").alias("vec_id"),
-        F.col("embedding").cast("array<double>").alias("embedding"),
+        F.col("embedding").cast("array<float>" if single else "array<double>").alias("embedding"),
         F.when(label.isNotNull(), F.xxhash64(label, F.size("embedding"))).alias("space"),
     )
     usable = F.forall("embedding", lambda x: F.abs(x) < math.inf) & F.exists("embedding", lambda x: x != 0)
@@ -140,7 +142,8 @@ def _matrix(embeddings: pa.Array) -> np.ndarray:
 
 
 def _scaled(vectors: np.ndarray) -> np.ndarray:
-    """Vectors divided, exactly, by a power of two that keeps their squares from overflowing or vanishing."""
+    """Vectors as doubles, divided exactly by a power of two that keeps their squares from overflowing or vanishing."""
+    vectors = vectors.astype(np.float64, copy=False)
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
