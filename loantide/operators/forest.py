@@ -33,6 +33,9 @@ _ROWS_PER_TASK = 10_000
 # Split statistics per task and pass. The folds of a cross-validation share the executors' memory.
 _STATISTICS_MB = 64
 
+# Heap set aside for each growing forest: its trees, their serialised copies and, on a local master, its statistics.
+_GROWING_MB = 320
+
 # MLlib may draw an empty bootstrap sample. The tree grown on it is a lone leaf of zero, which no rate ratio can give.
 _EMPTY_TREE = re.compile(r"^ *Tree \d+ .*:\n *Predict: 0\.0$", re.MULTILINE)
 
@@ -105,7 +108,8 @@ def cross_validate(train: DataFrame, predictors: Sequence[str], settings: Forest
 
         count = len(predictors)
         grid = product(sorted({min(2, count), (2 + count) // 2, count}), range(1, settings.folds + 1))
-        trials = side_by_side(train.sparkSession, *(partial(trial, mtry, fold) for mtry, fold in grid))
+        fits = (partial(trial, mtry, fold) for mtry, fold in grid)
+        trials = side_by_side(train.sparkSession, *fits, heap_mb_each=_GROWING_MB)
 
     schema = "mtry int, fold int, n_train int, n_valid int, rmse double"
     return (
@@ -179,7 +183,8 @@ def backtest(
         return score_forecast(model, ahead).select(F.lit(origin).alias("origin"), "month", LABEL, "pred")
 
     trainable = [row.origin for row in training_sets.select("origin").collect()]
-    predictions = side_by_side(matrix.sparkSession, *(partial(predict_after, origin) for origin in trainable))
+    fits = (partial(predict_after, origin) for origin in trainable)
+    predictions = side_by_side(matrix.sparkSession, *fits, heap_mb_each=_GROWING_MB)
     nothing = by_origin.selectExpr("origin", "month", LABEL, "double(NULL) AS pred").where("false")
     return (
         reduce(DataFrame.unionByName, predictions, nothing)

@@ -63,12 +63,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def side_by_side(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
+def side_by_side(spark: SparkSession, *jobs: Callable[[], T], heap_mb_each: int = 1) -> list[T]:
     """Submit independent Spark jobs together and return their results in order.
 
     Short jobs then fill the executors that long ones leave idle. Each inherits the caller's job group
     and scheduler pool. If any fail, the first failure is raised once all have ended.
+
+    Only as many run at once as find ``heap_mb_each`` in the session's JVM; the others wait their turn.
     """
-    with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:
+    heap_mb = getattr(spark._jvm, "java.lang.Runtime").getRuntime().maxMemory() // 2**20
+    with ThreadPoolExecutor(max(1, min(_MAX_CONCURRENT_JOBS, heap_mb // heap_mb_each))) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]

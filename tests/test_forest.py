@@ -1,5 +1,6 @@
 """Forests on a planted signal: what they may see, and that they are repeatable."""
 
+import threading
 from dataclasses import replace
 from types import SimpleNamespace
 
@@ -145,6 +146,20 @@ def test_tuning_tries_the_very_forests_that_are_fitted(matrix, monkeypatch):
     assert options == options[-1:] * 6
 
 
+def test_on_a_small_heap_forests_grow_in_turn_and_tune_alike(matrix, monkeypatch):
+    together = tuples(forest.cross_validate(matrix.dropna(), PREDICTORS, SMALL))
+    grow, threads = forest._grow, set()
+
+    def recorded(*arguments):
+        threads.add(threading.current_thread())
+        return grow(*arguments)
+
+    monkeypatch.setattr(forest, "_grow", recorded)
+    monkeypatch.setattr(forest, "_GROWING_MB", 2**30)
+    assert tuples(forest.cross_validate(matrix.dropna(), PREDICTORS, SMALL)) == together
+    assert len(threads) == 1
+
+
 def test_missing_predictors_are_named(matrix, model):
     with pytest.raises(MissingPredictorsError, match="unavailable: signal_lag6$"):
         forest.score_forecast(model, matrix.drop("signal_lag6"))
