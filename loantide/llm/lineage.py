@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from loantide.sources.filesystem import new_shared_folder
 
 
-def saved(rows: DataFrame) -> DataFrame:
+def saved(rows: DataFrame, **parquet_options: str) -> DataFrame:
     """Compute the rows now and read them back. For tables that a returned result goes on reading."""
-    return _round_trip(rows, new_shared_folder(rows.sparkSession).path)
+    return _round_trip(rows, new_shared_folder(rows.sparkSession).path, **parquet_options)
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -44,6 +44,6 @@ class Scratch:
         folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
-def _round_trip(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _round_trip(rows: DataFrame, path: str, **parquet_options: str) -> DataFrame:
+    rows.write.options(**parquet_options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

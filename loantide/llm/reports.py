@@ -3,11 +3,14 @@
 Texts and token ids are reported as digests here. The operators themselves return them in full.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loantide.llm import decontamination, embeddings, minhash, packing, quality, quotations, sharding, toxicity
+from loantide.llm.alignment import TokenAlignment
+from loantide.llm.clustering import ClusterSettings, cluster_vectors
 from loantide.llm.columns import id_and_text
+from loantide.llm.repeats import RepeatSettings, remove_repeats, repeat_groups
 from loantide.llm.substrings import remove_repeated_passages
 from loantide.llm.tables import read_table
 from loantide.llm.token_counts import count_tokens
@@ -18,6 +21,7 @@ SHARDS = 8
 CONTEXT_LIMIT = 2048
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
+REPEAT_BYTES = 400
 
 
 def embedding_near_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -98,6 +102,43 @@ def document_token_counts(spark: SparkSession, input_dir: str, cache_dir: str |
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_LIMIT)
 
 
+def repeated_bytes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How many bytes each document loses to strings of 400 that occur twice anywhere, and the digest of the rest."""
+    cut = remove_repeats(_documents(spark, input_dir), RepeatSettings(REPEAT_BYTES))
+    n_spans = F.size("removed").cast("long").alias("n_spans")
+    return cut.select("doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def maximal_repeat_groups(spark: SparkSession, input_dir: str) -> DataFrame:
+    """What those removed bytes are copies of: each maximal repeat with all the places where it occurs."""
+    return repeat_groups(_documents(spark, input_dir), RepeatSettings(REPEAT_BYTES))
+
+
+def tokenizer_alignment(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How the byte-level tokens of each document line up with its pieces, and how usual those pairings are."""
+    names = "byte_bpe_50k.json", "piece_bpe_32k.model"
+    a, b = (Tokenizer(spark, tokenizer_file(name), special_strings=False) for name in names)
+    aligned = TokenAlignment(_documents(spark, input_dir), a, b)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    groups = aligned.groups().withColumn("groups_sha256", digest).drop("groups")
+    counts = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
+    scored = groups.join(aligned.link_scores(), "row_key", "left").fillna(0, counts)
+    return scored.select("doc_id", *counts, "groups_sha256")
+
+
+def embedding_clusters(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each vector's place among sixteen clusters after three rounds, with how tight its cluster and all of them are."""
+    settings = ClusterSettings(dimensions=64, clusters=16, rounds=3, scale=64, seed=1)
+    members, centroids = cluster_vectors(read_table(spark, input_dir, "embeddings"), settings)
+    per_cluster = centroids.select(
+        "cluster",
+        F.col("inertia").try_cast("long").alias("cluster_inertia"),
+        F.sum("inertia").over(Window.partitionBy()).try_cast("long").alias("inertia"),
+        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"),
+    )
+    return members.join(F.broadcast(per_cluster), "cluster").select(*members.columns, *per_cluster.columns[1:])
+
+
 def training_pieces(docs: DataFrame) -> DataFrame:
     """The documents as pieces of byte-level tokens that each fit a sequence, with a checksum of their ids."""
     tokenizer = Tokenizer(docs.sparkSession, tokenizer_file("byte_bpe_50k.json"))

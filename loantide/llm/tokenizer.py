@@ -43,6 +43,12 @@ _WORDWISE_STEPS = (
     [{"type": "NFC"}, _ONE_SPACE, {"type": "Lowercase"}, _WORD_SPLIT, _BYTE_LEVEL | {"use_regex": False}],
 )
 
+# How a SentencePiece model stores that it changes no character, puts a space before the text and keeps all others.
+_PLAIN_NORMALISER = b"\x0a\x08identity\x12\x00\x18\x01\x20\x00"
+
+# The bytes that a byte-level vocabulary writes as themselves. The others get the characters from U+0100 on, in order.
+_PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+
 # A word starts at a space or line feed before a visible character, and at a stop or comma behind an ASCII letter.
 # Not counted as visible are C2 and E1 to E3, with which some white space begins, and "<", with which a special string
 # does: the library ends the text before it there.
@@ -64,20 +70,24 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
 class Tokenizer:
     """Gives the ids of ``tokenizers`` for a ``.json`` file and of ``sentencepiece`` for a ``.model`` file.
 
-    No tokens are added, none are cut off, and special strings in a text are treated as the library's default has it.
-    Only the machine that submits the job needs the file. Where the definition shows that words are encoded
-    independently, each distinct word goes to the library once and is remembered; other texts go to it whole.
+    No tokens are added, none are cut off, and special strings in a text are treated as the library's default has it,
+    or as plain text without ``special_strings``. Only the machine that submits the job needs the file. Where the
+    definition shows that words are encoded independently, each distinct word goes to the library once and is
+    remembered; other texts go to it whole.
     """
 
-    def __init__(self, spark: SparkSession, path: str | Path) -> None:
+    def __init__(self, spark: SparkSession, path: str | Path, special_strings: bool = True) -> None:
         path = Path(path)
         if path.suffix not in (".json", ".model"):
             raise ValueError(f"{path.name} is neither a .json nor a .model file")
         definition = path.read_bytes()
+        if path.suffix == ".json" and not special_strings:
+            definition = _without_special_strings(definition)
         self._library = "tokenizers" if path.suffix == ".json" else "sentencepiece"
         steps = _plain_steps(json.loads(definition)) if path.suffix == ".json" else []
-        self._wordwise = steps in _WORDWISE_STEPS
-        self._keeps_every_byte = steps == [_BYTE_LEVEL]
+        self._adds_space = path.suffix == ".model" and _has_plain_pieces(definition)
+        self._wordwise = steps in _WORDWISE_STEPS or self._adds_space
+        self.keeps_every_byte = steps == [_BYTE_LEVEL] or self._adds_space
         self._ignores_spacing = self._wordwise and _ONE_SPACE in steps
         # A worker keeps a broadcast value between tasks, and with it what they put into this dictionary.
         self._shared = spark.sparkContext.broadcast({"definition": definition})
@@ -94,11 +104,15 @@ class Tokenizer:
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts as unsigned 32-bit numbers, and their offsets."""
+        return self.encode_stretches([b" " + text if text and self._adds_space else text for text in texts])
+
+    def encode_stretches(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """As ``encode``, for stretches between ``word_starts``: a tokenizer that keeps every byte adds no space."""
         texts = [text.decode(errors="replace").encode() for text in texts]
         if not self._wordwise:
             return self._encode_each(texts)
         data, bounds = b"".join(texts), offsets_of(list(map(len, texts)))
-        cuts = _word_starts(data, bounds)
+        cuts = self.word_starts(data, bounds)
         cuts[bounds] = True
         starts = np.flatnonzero(cuts)
         words = _byte_strings(data, starts).dictionary_encode()
@@ -106,12 +120,28 @@ class Tokenizer:
         offsets = np.frombuffer(ends, np.int64)[np.searchsorted(starts, bounds)] // 4
         return np.frombuffer(ids, "<u4", offsets[-1]), offsets
 
+    def word_starts(self, data: bytes, bounds: np.ndarray) -> np.ndarray:
+        """For each place in the joined texts that end at ``bounds``, whether its two sides can be encoded apart."""
+        starts = _word_starts(data, bounds)
+        if self._adds_space:
+            # A piece may hold several spaces, and U+2581, which ends in the byte 81, passes for one.
+            before = np.frombuffer(data, np.uint8)
+            starts[1:] &= (before != 0x20) & (before != 0x81)
+        return starts
+
+    def token_bytes(self) -> pa.Array:
+        """The bytes of text behind each id, for a tokenizer that keeps every byte."""
+        return self._kept("token_bytes", lambda: _token_bytes(self._library, self._shared.value["definition"]))
+
+    def token_sizes(self) -> np.ndarray:
+        return self._kept("token_sizes", lambda: pc.binary_length(self.token_bytes()).to_numpy())
+
     def _recall(self, words: pa.Array) -> pa.Array:
         """The packed ids of distinct words, from memory or else from the library."""
         known = self._kept("words", dict)
         ids = pa.array(list(map(known.get, as_bytes(words))), pa.large_binary())
         unknown = as_bytes(words.filter(ids.is_null()))
-        found, offsets = self._encode_together(unknown) if self._keeps_every_byte else self._encode_each(unknown)
+        found, offsets = self._encode_together(unknown) if self.keeps_every_byte else self._encode_each(unknown)
         found = _byte_strings(found, 4 * offsets)
         # Common words turn up early, so it is the latest that make room.
         for _ in range(min(len(known) + len(unknown) - _REMEMBERED_WORDS, len(known))):
@@ -122,16 +152,16 @@ class Tokenizer:
     def _encode_together(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """As ``_encode_each`` in half the time: words are encoded in long runs, and told apart by their sizes."""
         data, bounds = b"".join(words), offsets_of(list(map(len, words)))
-        apart = ~_word_starts(data, bounds)[bounds] | (np.arange(len(bounds)) % _WORDS_PER_RUN == 0)
+        apart = ~self.word_starts(data, bounds)[bounds] | (np.arange(len(bounds)) % _WORDS_PER_RUN == 0)
         ids, _ = self._encode_each(as_bytes(_byte_strings(data, bounds[apart])))
-        sizes = self._kept("token_sizes", lambda: _token_sizes(self._shared.value["definition"]))[ids]
-        # A vocabulary that lacks some byte drops it.
+        sizes = self.token_sizes()[ids]
+        # A vocabulary that lacks some byte drops it, and pieces make a space of U+2581.
         if sizes.sum() != len(data):
             return self._encode_each(words)
         return ids, np.searchsorted(offsets_of(sizes), bounds)
 
     def _encode_each(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        encode = self._kept("encode", lambda: _load(self._library, self._shared.value["definition"]))
+        encode = self._kept("encode", lambda: _load(self._library, self._shared.value["definition"], self._adds_space))
         ids, counts = [np.empty(0, "<u4")], []
         for rows in slices(list(map(len, texts)), _BYTES_PER_CALL):
             encoded = encode([text.decode() for text in texts[rows]])
@@ -146,12 +176,15 @@ class Tokenizer:
         return state[name]
 
 
-def _load(library: str, definition: bytes) -> Callable[[list[str]], list[list[int]]]:
+def _load(library: str, definition: bytes, undo_space: bool) -> Callable[[list[str]], list[list[int]]]:
     """A function from texts to lists of ids that keeps to its task's one core."""
     if library == "sentencepiece":
         import sentencepiece
 
         processor = sentencepiece.SentencePieceProcessor(model_proto=definition)
+        if undo_space:
+            # A line feed shields the text from the added space. Each of the two is a token of its own.
+            return lambda texts: [ids[2:] for ids in processor.encode(["\n" + text for text in texts], num_threads=1)]
         return lambda texts: processor.encode(texts, num_threads=1)
 
     import tokenizers
@@ -163,12 +196,37 @@ def _load(library: str, definition: bytes) -> Callable[[list[str]], list[list[in
     return lambda texts: [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
-def _token_sizes(definition: bytes) -> np.ndarray:
-    """The bytes of text behind each id of a byte-level vocabulary, which spells a byte with one character."""
+def _token_bytes(library: str, definition: bytes) -> pa.Array:
+    if library == "sentencepiece":
+        spelled = [piece.replace("\u2581", " ").encode() for piece in _pieces(definition)]
+        fallback = {b"<0x%02X>" % byte: bytes([byte]) for byte in range(256)}
+        return pa.array([fallback.get(piece, piece) for piece in spelled], pa.large_binary())
+    parsed = json.loads(definition)
+    stand_ins = dict(enumerate(sorted(set(range(256)).difference(_PRINTABLE_BYTES)), start=0x100))
+    spelled = {token["id"]: token["content"].encode() for token in parsed["added_tokens"]}
+    for token, number in parsed["model"]["vocab"].items():
+        spelled.setdefault(number, token.translate(stand_ins).encode("latin-1", "replace"))
+    return pa.array([spelled.get(number, b"") for number in range(max(spelled) + 1)], pa.large_binary())
+
+
+def _pieces(definition: bytes) -> list[str]:
+    import sentencepiece
+
+    processor = sentencepiece.SentencePieceProcessor(model_proto=definition)
+    return [processor.id_to_piece(number) for number in range(processor.get_piece_size())]
+
+
+def _has_plain_pieces(definition: bytes) -> bool:
+    """Whether a SentencePiece model can spell any text unchanged, with no piece reaching across the start of a word."""
+    pieces = _pieces(definition)
+    across = any(re.search("[^\u2581]\u2581|\n|[A-Za-z][.,]", piece) for piece in pieces)
+    return _PLAIN_NORMALISER in definition and {"\u2581", "<0x0A>"} <= set(pieces) and not across
+
+
+def _without_special_strings(definition: bytes) -> bytes:
     parsed = json.loads(definition)
-    sizes = {number: len(token) for token, number in parsed["model"]["vocab"].items()}
-    sizes |= {token["id"]: len(token["content"].encode()) for token in parsed["added_tokens"]}
-    return np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
+    ordinary = [token for token in parsed["added_tokens"] if not token["special"]]
+    return json.dumps(parsed | {"added_tokens": ordinary}).encode()
 
 
 def _plain_steps(definition: dict) -> list[dict]:

@@ -1,5 +1,6 @@
 """The reports over the sample tables agree with SQL and with the tokenizers' own library."""
 
+import hashlib
 import zlib
 
 import duckdb
@@ -10,10 +11,19 @@ from loantide.llm import reports
 from loantide.llm.sql import report_sql
 from loantide.llm.tables import read_table
 from tests.helpers import assert_same_rows, tuples
+from tests.llm import test_alignment
 from tests.llm.corpora import sample_folder
 from tests.llm.test_packing import best_fit_decreasing, sequence_sizes
 from tests.llm.test_tokens import library_ids
 
+STATED_IN_SQL = [
+    "repeated_passages",
+    "benchmark_contamination",
+    "near_duplicate_documents",
+    "repeated_bytes",
+    "embedding_clusters",
+]
+
 
 @pytest.fixture(scope="module")
 def folder():
@@ -25,10 +35,10 @@ def texts(spark, folder):
     return dict(tuples(read_table(spark, folder, "documents"), "doc_id", "text"))
 
 
-@pytest.mark.parametrize("name", ["repeated_passages", "benchmark_contamination", "near_duplicate_documents"])
+@pytest.mark.parametrize("name", STATED_IN_SQL)
 def test_report_equals_its_sql(spark, folder, name):
     database = duckdb.connect()
-    for table in ("documents", "benchmark"):
+    for table in ("documents", "benchmark", "embeddings"):
         database.read_parquet(f"{folder}/{table}.parquet").create_view(table)
     assert_same_rows(getattr(reports, name)(spark, folder), database.sql(report_sql(name)))
 
@@ -50,6 +60,12 @@ def test_packed_sequences(spark, folder, texts):
     assert len(sequence_sizes(packed)) <= best_fit_decreasing([row[3] for row in expected], 1024)
 
 
+def test_tokenizer_alignment(spark, folder, texts):
+    aligned = sorted(test_alignment.by_hand(list(texts.items())))
+    expected = [(*counts, groups and hashlib.sha256(groups.encode()).hexdigest()) for *counts, groups in aligned]
+    assert tuples(reports.tokenizer_alignment(spark, folder)) == expected
+
+
 def test_document_shards(spark, folder, texts):
     shards = reports.document_shards(spark, folder)
     expected = [(doc_id, len(text.encode()) + 1, zlib.crc32(text.encode())) for doc_id, text in texts.items()]

@@ -16,7 +16,7 @@ FILES = ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"]
 
 FRAGMENTS = [
     *" \n\t\r\v\f\x1c\x85  ᠎  　﻿​́.,!'7sSéΣİ日🙂\x00",
-    *(" ", " ", "\n", "the", "Word", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", "</s>"),
+    *(" ", " ", "\n", "the", "Word", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", "</s>", "\u2581"),
 ]
 
 
