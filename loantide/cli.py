@@ -14,10 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loantide.errors import LoantideError
 from loantide.plans.catalog import JOBS
+from loantide.plans.forecast import forecast_history, forecaster_store
+from loantide.plans.intake import catalog_download
 from loantide.plans.live import LIVE_REPORTS, follow
 from loantide.plans.month_end import STAGES, run_month_end
 from loantide.session import build_session
 from loantide.settings import Settings
+from loantide.sources.filesystem import Location
 from loantide.sources.warehouse import Warehouse, extract_warehouse
 
 
@@ -66,15 +69,29 @@ def _extract(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return extract_warehouse(spark, options.warehouse, options.into, options.first, options.last)
 
 
+def _catalog(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return catalog_download(spark, options.download, Settings(output_dir=options.output))
+
+
+def _models(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return forecaster_store(Location(spark, options.output)).listing(options.settings.definition)
+
+
+def _history(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return forecast_history(Location(spark, options.output))
+
+
 def _parser() -> argparse.ArgumentParser:
     result = argparse.ArgumentParser(add_help=False)
     result.add_argument("--master", help="Spark master; leave unset under spark-submit")
     result.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of the result to print")
     result.add_argument("--save", metavar="FOLDER", help="write the whole result to a new Parquet folder instead")
 
-    job = argparse.ArgumentParser(add_help=False, parents=[result])
+    chosen = argparse.ArgumentParser(add_help=False, parents=[result])
+    chosen.add_argument("--settings", type=_settings_file, default=Settings(), metavar="FILE", help="settings as TOML")
+
+    job = argparse.ArgumentParser(add_help=False, parents=[chosen])
     job.add_argument("--input", required=True, metavar="FOLDER", help="where the input tables are")
-    job.add_argument("--settings", type=_settings_file, default=Settings(), metavar="FILE", help="settings as TOML")
 
     parser = argparse.ArgumentParser(prog="loantide", description="Retail credit-risk monitoring on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -104,6 +121,19 @@ def _parser() -> argparse.ArgumentParser:
     extract.add_argument("--first", required=True, type=_month, metavar="YYYY-MM")
     extract.add_argument("--last", required=True, type=_month, metavar="YYYY-MM")
     extract.set_defaults(execute=_extract)
+
+    catalog = commands.add_parser("catalog", parents=[result], help="load an indicator download and list its series")
+    catalog.add_argument("download", metavar="FILE", help="a CSV file of any size, or a folder of them")
+    catalog.add_argument("--output", metavar="FOLDER", help="where results are kept; by default a new folder")
+    catalog.set_defaults(execute=_catalog)
+
+    models = commands.add_parser("models", parents=[chosen], help="list the stored forecasters and how they differ")
+    models.add_argument("--output", required=True, metavar="FOLDER", help="where results are kept")
+    models.set_defaults(execute=_models)
+
+    history = commands.add_parser("history", parents=[result], help="list every forecast run with its model")
+    history.add_argument("--output", required=True, metavar="FOLDER", help="where results are kept")
+    history.set_defaults(execute=_history)
     return parser
 
 

@@ -15,3 +15,7 @@ class FitError(LoantideError):
 
 class MissingPredictorsError(LoantideError):
     """A saved model needs predictors that this run cannot supply."""
+
+
+class ModelMismatchError(LoantideError):
+    """A saved model was trained under settings that give its label or its predictors another meaning."""

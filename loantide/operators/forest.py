@@ -6,7 +6,6 @@ otherwise the last digit of a label, which differs between processors, would dec
 """
 
 import math
-import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -19,8 +18,10 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.wrapper import JavaParams
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loantide.errors import FitError, MissingPredictorsError
@@ -36,9 +37,6 @@ _STATISTICS_MB = 64
 # Heap set aside for each growing forest: its trees, their serialised copies and, on a local master, its statistics.
 _GROWING_MB = 320
 
-# MLlib may draw an empty bootstrap sample. The tree grown on it is a lone leaf of zero, which no rate ratio can give.
-_EMPTY_TREE = re.compile(r"^ *Tree \d+ .*:\n *Predict: 0\.0$", re.MULTILINE)
-
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -135,6 +133,17 @@ def train_forecaster(
     return PipelineModel([_assembler(predictors), forest, finish])
 
 
+def load_pipeline(spark: SparkSession, path: str) -> PipelineModel:
+    """As ``PipelineModel.load``, but without fetching each tree of a forest into Python."""
+
+    def wrapped(stage) -> JavaParams:
+        is_forest = stage.getClass().getSimpleName() == RandomForestRegressionModel.__name__
+        return _RegressionModel(stage) if is_forest else JavaParams._from_java(stage)
+
+    stages = getattr(spark._jvm, "org.apache.spark.ml.PipelineModel").load(path).stages()
+    return PipelineModel([wrapped(stage) for stage in stages])
+
+
 def predictors_of(model: PipelineModel) -> list[str]:
     """The columns that the model was trained on, in order."""
     return list(model.stages[0].getInputCols())
@@ -255,12 +264,21 @@ def _examples(rows: DataFrame, predictors: Sequence[str], keys: Sequence[str] =
 def _grow(examples: DataFrame, settings: ForestSettings, mtry: int | None) -> tuple[RandomForestRegressionModel, str]:
     """A forest, and the SQL that turns its ``prediction`` into the mean over the trees that saw any row."""
     forest = _Regressor(labelCol=LABEL, **_forest_options(settings, mtry)).fit(examples)
-    grown = settings.trees - len(_EMPTY_TREE.findall(forest.toDebugString))
+    grown = settings.trees - _empty_trees(forest)
     if not grown:
         raise FitError(f"none of {settings.trees} trees drew a row")
     return forest, f"prediction * {settings.trees / grown}D"
 
 
+def _empty_trees(forest: RandomForestRegressionModel) -> int:
+    """How many trees drew an empty bootstrap sample, and so are a lone leaf of zero. The trees stay in the JVM."""
+    # Infinite predictors end in a tree's last leaf, so one call finds the few trees whose roots are worth asking.
+    last_leaves = forest.predictLeaf(Vectors.dense([math.inf] * forest.numFeatures))
+    trees = forest._java_obj.trees()
+    unsplit = (trees[number].rootNode() for number, leaf in enumerate(last_leaves) if leaf == 0)
+    return sum(root.impurityStats().count() == 0 for root in unsplit)
+
+
 def _forest_options(settings: ForestSettings, mtry: int | None = None) -> dict:
     return {
         "numTrees": settings.trees,

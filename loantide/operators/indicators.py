@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loantide.functions.months import month_number, number_of, with_month
+from loantide.functions.months import month_number, month_start, number_of, with_month
 from loantide.functions.numbers import parse_number, snap_to_zero
 from loantide.operators.series import each_month, forward_fill, lag_features, lag_name, moving_average
 
@@ -69,6 +69,31 @@ def staleness(observed: DataFrame, as_of: date) -> DataFrame:
     )
 
 
+def series_catalog(records: DataFrame) -> DataFrame:
+    """Per series code, null included: its usual name, its records, and the months for which it has a number.
+
+    The usual name is the most frequent one; a tie goes to the smallest by code point. Records are counted by name and
+    by month in one pass, so a code with most of them is spread over many tasks.
+    """
+    usable_month = F.when(parse_number("data_value").isNotNull(), month_start("obs_month"))
+    usual = F.min(F.when(F.isnotnull("item_name1"), F.struct(F.negative("n"), "item_name1")))["item_name1"]
+    return (
+        records.withColumn("month", usable_month)
+        .groupingSets([[SERIES, "item_name1"], [SERIES, "month"]], SERIES, "item_name1", "month")
+        .agg(F.count("*").alias("n"), F.grouping("month").alias("by_name"))
+        .groupBy(SERIES)
+        .agg(
+            usual.alias("item_name1"),
+            F.count("item_name1").alias("n_names"),
+            F.expr("sum(n * by_name) AS n_records"),
+            F.expr("sum(if(month IS NULL, 0, n)) AS n_usable"),
+            F.expr("int(count(month)) AS n_months"),
+            F.min("month").alias("first_month"),
+            F.max("month").alias("last_month"),
+        )
+    )
+
+
 def candidate_features(filled: DataFrame, lags: Sequence[int]) -> DataFrame:
     """Smooth every series in the four ways that the forecaster uses, with one row per feature and a column per lag.
 

@@ -14,6 +14,8 @@ SEGMENT = ("month", "grade", *FLAGS)
 # Unrated borrowers and the three worst of the ten grades.
 LOW_GRADES = (0, 8, 9, 10)
 
+IS_BAD = "writeoff > 0 OR (ppd >= 2 AND balance > 0)"
+
 
 def risk_segment_exposure(
     graded: DataFrame, keys: Sequence[str] = (), unit: float | None = REPORTING_UNIT
@@ -42,7 +44,7 @@ def risk_shares(segments: DataFrame, keys: Sequence[str] = (), low_grades: Colle
 def bad_outcomes(snapshots: DataFrame, months: int) -> Lookup:
     """Marks a loan-month as ``turned_bad`` if ``months`` later the loan is written off or two payments behind."""
     outcomes = (
-        snapshots.where("writeoff > 0 OR (ppd >= 2 AND balance > 0)")
+        snapshots.where(IS_BAD)
         .select("loan_id", F.add_months("month", -months).alias("month"))
         .distinct()
         .withColumn("turned_bad", F.lit(True))

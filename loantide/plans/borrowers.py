@@ -20,6 +20,11 @@ from loantide.sources.tables import Partitions, Table
 _SEGMENT_INPUTS = ("loan_snapshot", "bureau_records", "applications", "credit_info", "segment_history")
 
 
+def bureau_states(run: Run) -> DataFrame:
+    """Each customer's latest bureau report in each month that is graded."""
+    return bureau.latest_bureau(_bureau_reports(run))
+
+
 def bureau_standings(run: Run) -> DataFrame:
     """Each customer's bureau grade and risk flags in the months that are graded."""
     flagged = grading.risk_flags(_bureau_reports(run), run.settings.multi_debt_loans, run.settings.latent_default_days)
@@ -81,7 +86,7 @@ def saved_risk_shares(run: Run) -> DataFrame:
 
 def latest_bureau(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Reduce credit-bureau reports to one state per customer and month, from the month's latest report date."""
-    return bureau.latest_bureau(_bureau_reports(Run(spark, input_dir, settings)))
+    return bureau_states(Run(spark, input_dir, settings))
 
 
 def loan_risk_profile(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -1,6 +1,6 @@
 """Jobs that separate delinquency into loan age, market and vintage, and watch the market's part."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import reduce
 from itertools import product
@@ -19,6 +19,11 @@ from loantide.plans.run import Run
 from loantide.settings import DEFAULTS, Settings
 
 
+def model_stage(run: Run, name: str, build: Callable[[], DataFrame], **options) -> DataFrame:
+    """A stage that derives from the snapshots by the model's choices, and so lies in the variant's folder."""
+    return run.stage(name, build, SNAPSHOTS, per_variant=True, **options)
+
+
 def book_cells(run: Run) -> DataFrame:
     """The whole book's model input, from the saved cube."""
     return _cells_of(saved_cube(run), run.settings)
@@ -41,7 +46,7 @@ def saved_effects(run: Run, trend_in: Literal["cohort", "period"] = "cohort") ->
         return effects.apc_effects(saved_model(run), trend_in=trend_in)
 
     name = "apc_effects" if trend_in == "cohort" else "apc_effects_period_drift"
-    return run.stage(name, read_off, SNAPSHOTS, partition_by="effect")
+    return model_stage(run, name, read_off, partition_by="effect")
 
 
 def saved_portfolio_models(run: Run) -> DataFrame:
@@ -50,7 +55,7 @@ def saved_portfolio_models(run: Run) -> DataFrame:
     def fit() -> DataFrame:
         return fit_apc(portfolio_cells(run), PORTFOLIO, run.settings.base_month)
 
-    return run.stage("portfolio_apc_models", fit, SNAPSHOTS)
+    return model_stage(run, "portfolio_apc_models", fit)
 
 
 def portfolio_effects(run: Run) -> DataFrame:
@@ -71,7 +76,7 @@ def saved_period_trends(run: Run) -> DataFrame:
         labelled = _trends_of(saved_effects(run), run.settings)
         return labelled.where(F.col("month") >= run.settings.model_from)
 
-    return run.stage("period_trend_labels", label, SNAPSHOTS)
+    return model_stage(run, "period_trend_labels", label)
 
 
 def apc_cells(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -139,9 +144,9 @@ def model_choice_sensitivity(
         measured = cells.cells_by_measure(saved_cube(run), min(age for _, age in fits)).join(wanted, "measure")
         return fit_apc(measured.where("mob >= min_mob"), keys, settings.base_month)
 
-    models = run.stage("model_choices", fit, SNAPSHOTS, depends_on=fits)
+    models = model_stage(run, "model_choices", fit, depends_on=fits)
     failed = fit_status(wanted, models).where("failure IS NOT NULL").select(*keys, "failure")
-    run.stage("unfitted_choices", lambda: failed, SNAPSHOTS, depends_on=fits)
+    model_stage(run, "unfitted_choices", lambda: failed, depends_on=fits)
 
     smoothed = smoothed_period_effect(effects.apc_effects(models, keys), keys)
     levels = alerts.alert_levels(smoothed, LABEL, settings.alert_thresholds)
@@ -203,11 +208,11 @@ def portfolio_apc_effects(spark: SparkSession, input_dir: str, settings: Setting
     """
 
     def save_effects(run: Run) -> DataFrame:
-        return run.stage("portfolio_apc_effects", lambda: portfolio_effects(run), SNAPSHOTS)
+        return model_stage(run, "portfolio_apc_effects", lambda: portfolio_effects(run))
 
     def save_failures(run: Run) -> DataFrame:
         failed = fit_summary(saved_portfolio_models(run), PORTFOLIO).where("failure IS NOT NULL")
-        return run.stage("unfitted_portfolios", lambda: failed.select(*PORTFOLIO, "failure"), SNAPSHOTS)
+        return model_stage(run, "unfitted_portfolios", lambda: failed.select(*PORTFOLIO, "failure"))
 
     saved, _ = Run(spark, input_dir, settings).together(save_effects, save_failures)
     return saved
@@ -256,4 +261,4 @@ def _effects_on_any_base(run: Run) -> DataFrame:
 
 
 def _saved_fit(run: Run, name: str, base_month: date | None = None, models: Sequence[str] = (FULL_MODEL,)) -> DataFrame:
-    return run.stage(name, lambda: fit_apc(book_cells(run), base_month=base_month, models=models), SNAPSHOTS)
+    return model_stage(run, name, lambda: fit_apc(book_cells(run), base_month=base_month, models=models))

@@ -1,15 +1,15 @@
 """Jobs that train, examine and apply the forecaster of the market-risk index."""
 
 import logging
-from collections.abc import Sequence
-from dataclasses import replace
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, replace
 from datetime import date
+from typing import Any, NamedTuple
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loantide.errors import LoantideError, MissingPredictorsError
+from loantide.errors import MissingPredictorsError
 from loantide.functions.months import months_from, months_in, shifted
 from loantide.operators import accuracy, alerts, features, forest, indicators
 from loantide.operators.apc.cells import cells_known_at
@@ -17,18 +17,45 @@ from loantide.operators.apc.diagnostics import project_delinquency, run_off_cell
 from loantide.operators.apc.effects import apc_effects, period_effect
 from loantide.operators.apc.model import fit_apc, require_fit
 from loantide.operators.features import LABEL, Feature
-from loantide.plans.book import PORTFOLIO, SNAPSHOTS, saved_cube
-from loantide.plans.effects import book_cells, saved_effects, smoothed_period_effect
+from loantide.plans.book import PORTFOLIO, saved_cube
+from loantide.plans.effects import book_cells, model_stage, saved_effects, smoothed_period_effect
 from loantide.plans.market import filled_indicators, saved_macro_table
 from loantide.plans.predictors import predictors_in, saved_candidates, saved_matrix, saved_portfolio_matrix
 from loantide.plans.run import Run, digest
 from loantide.settings import DEFAULTS, Settings
 from loantide.sources.filesystem import Location
-from loantide.sources.models import SavedModel
+from loantide.sources.forecasts import ForecastArchive, run_history
+from loantide.sources.ledger import Ledger
+from loantide.sources.models import ModelRegistry, ModelVersion
 from loantide.sources.tables import Partitions, Table
 
 log = logging.getLogger(__name__)
 
+# A standard run, one with a later base month, one with only the two shortest lags, and the standard again.
+_COMPARED_RUNS = ({}, {"base_month": date(2009, 3, 1)}, {"lags": (6, 7)}, {})
+
+
+class Forecaster(NamedTuple):
+    """The stored model that a run scores with, and whether it was there before the run."""
+
+    version: ModelVersion
+    reused: bool
+
+
+def forecaster_store(output: Location) -> ModelRegistry:
+    """Every forecaster trained in an output folder, under whichever settings."""
+    return ModelRegistry(output / "forecasters")
+
+
+def forecast_history(output: Location) -> DataFrame:
+    """Every forecast run in an output folder, with its model and its furthest prediction."""
+    return run_history(_run_log(output), forecaster_store(output))
+
+
+def forecast_archive(run: Run) -> ForecastArchive:
+    """The forecasts under this run's definition, one per run month."""
+    return ForecastArchive(run.variant_output / "forecasts", _run_log(run.output), run.settings.definition)
+
 
 def saved_tuning(run: Run) -> DataFrame:
     """The cross-validation on this run's training months."""
@@ -40,55 +67,55 @@ def saved_tuning(run: Run) -> DataFrame:
     return run.stage("forecaster_tuning", tune, depends_on=run.settings.forest)
 
 
-def refit(run: Run) -> SavedModel:
-    """Tune a forest on this run's training months, fit it on all of them and make it the model in use."""
-    choice = saved_tuning(run).where("chosen").first()
+def refit(run: Run) -> Forecaster:
+    """Tune a forest on this run's training months, fit it on all of them and store it as a new version."""
+    settings, choice = run.settings, saved_tuning(run).where("chosen").first()
     log.info("training the forecaster on %d months, trying %d predictors per split", choice.n_train, choice.mtry)
     train = _training_months(run)
-    predictors = predictors_in(train, run.settings)
-    saved = SavedModel(run.variant_output / "forecaster")
-    model = forest.train_forecaster(train, predictors, run.settings.forest, choice.mtry)
-    saved.save(model, predictors, run.settings.features)
-    return saved
-
+    predictors = predictors_in(train, settings)
+    model = forest.train_forecaster(train, predictors, settings.forest, choice.mtry)
+    training = _training_facts(train, settings) | {"mtry": choice.mtry, "validation_rmse": choice.mean_rmse}
+    return Forecaster(forecaster_store(run.output).register(model, settings.definition, predictors, **training), False)
 
-def current_forecaster(run: Run) -> SavedModel:
-    """The model in use, which outlives the month. One is trained only if none is stored."""
-    saved = SavedModel(run.variant_output / "forecaster")
-    return saved if saved.version() else refit(run)
 
+def current_forecaster(run: Run) -> Forecaster:
+    """The version that the settings name, or else the newest with their definition, trained now if there is none.
 
-def forecast_archive(run: Run) -> Table:
-    """All forecasts ever issued, one partition per run month."""
-    return Table(run.variant_output / "forecasts", "as_of", Partitions.FEW)
+    A named version that has another definition is refused before anything is computed.
+    """
+    store, settings = forecaster_store(run.output), run.settings
+    if settings.forecaster_version is None:
+        version = store.in_use(settings.definition)
+    else:
+        version = store.version(settings.forecaster_version)
+        version.require(settings.definition)
+    return Forecaster(version, True) if version else refit(run)
 
 
-def issue_forecast(run: Run) -> DataFrame:
-    """Score this month's matrix with the model in use, and file the result in the archive.
+def issue_forecast(run: Run, forecaster: Forecaster | None = None) -> DataFrame:
+    """Score this month's matrix, by default with the current forecaster, and file the result in the archive.
 
     The model is fitted on every close in the input. If some lie after the as-of month, the run has looked ahead,
     and may not replace a forecast that was made without them.
     """
-    forecaster, as_of = current_forecaster(run), run.settings.as_of
-    last_close, filed = months_in(saved_cube(run))[-1], _run_record(run, as_of).read_json()
-    if filed and date.fromisoformat(filed["last_close"]) <= as_of < last_close:
-        raise LoantideError(f"closes up to {last_close:%Y-%m} may not replace the forecast made as of {as_of:%Y-%m}")
+    version, reused = forecaster or current_forecaster(run)
+    archive, as_of, last_close = forecast_archive(run), run.settings.as_of, months_in(saved_cube(run))[-1]
+    archive.require_replaceable(as_of, last_close)
 
     def score() -> DataFrame:
-        log.info("scoring with forecaster %s", forecaster.version())
-        matrix = saved_matrix(run).withColumn("as_of", F.lit(run.settings.as_of))
-        return alerts.forecast_series(forest.score_forecast(forecaster.load(), matrix), run.settings.alert_thresholds)
+        log.info("scoring with forecaster %d", version.number)
+        scored = _scored(run, version, saved_matrix(run).withColumn("as_of", F.lit(as_of)))
+        return alerts.forecast_series(scored, run.settings.alert_thresholds)
 
-    issued = run.stage("monthly_forecast", score, depends_on=(forecaster.version(), run.settings.alert_thresholds))
-    forecast_archive(run).replace_partitions(issued)
-    _run_record(run, as_of).write_json({"last_close": last_close.isoformat()})
+    issued = run.stage("monthly_forecast", score, depends_on=(version.number, run.settings.alert_thresholds))
+    archive.file(issued, {as_of: last_close}, version, reused)
     if last := issued.where("series = 'pred'").orderBy(F.desc("month")).first():
         log.info("forecast for %s: index %.1f, alert level %d", f"{last.month:%Y-%m}", last.val, last.level)
     return issued
 
 
-def backfill_forecasts(run: Run, model: PipelineModel, run_months: Sequence[date]) -> None:
-    """File the forecasts that ``model`` would have given in earlier months, from what had closed by then.
+def backfill_forecasts(run: Run, forecaster: Forecaster, run_months: Sequence[date]) -> None:
+    """File the forecasts that ``forecaster`` would have given in earlier months, from what had closed by then.
 
     All months are done in one pass. Only the period effect has to be fitted anew for each: features look
     backward and are lagged by at least the horizon, so later months can't have influenced them.
@@ -96,7 +123,7 @@ def backfill_forecasts(run: Run, model: PipelineModel, run_months: Sequence[date
     run_months = sorted(set(run_months))
     if run_months[-1] > run.settings.as_of:
         raise ValueError("only months up to the as-of month can be backfilled")
-    horizon, predictors = run.settings.horizon, forest.predictors_of(model)
+    horizon, predictors = run.settings.horizon, forecaster.version.predictors
     candidates = saved_candidates(run)
     if missing := features.missing_values(candidates, predictors, [shifted(month, horizon) for month in run_months]):
         raise MissingPredictorsError(f"the last month of a run lacks predictors of the model: {', '.join(missing)}")
@@ -104,17 +131,16 @@ def backfill_forecasts(run: Run, model: PipelineModel, run_months: Sequence[date
     def fit() -> DataFrame:
         return fit_apc(cells_known_at(book_cells(run), run_months), ["as_of"], run.settings.base_month)
 
-    models = require_fit(run.stage(f"backfill_models_{digest(run_months)}", fit, SNAPSHOTS))
+    models = require_fit(model_stage(run, f"backfill_models_{digest(run_months)}", fit))
     period_effects = period_effect(apc_effects(models, ["as_of"]), ["as_of"])
     scored = (
-        forest.score_forecast(model, features.complete_cases(candidates, predictors, ["month"]))
+        _scored(run, forecaster.version, features.complete_cases(candidates, predictors, ["month"]))
         .withColumn("as_of", F.explode(F.lit(list(run_months))))
         .where(F.col("month") <= F.add_months("as_of", horizon))
         .join(features.with_label(period_effects, ["as_of"]), ["as_of", "month"], "left")
     )
-    forecast_archive(run).replace_partitions(alerts.forecast_series(scored, run.settings.alert_thresholds))
-    for month in run_months:
-        _run_record(run, month).write_json({"last_close": month.isoformat()})
+    forecasts = alerts.forecast_series(scored, run.settings.alert_thresholds)
+    forecast_archive(run).file(forecasts, {month: month for month in run_months}, *forecaster)
 
 
 def forecaster_tuning(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -137,8 +163,8 @@ def forecaster_holdout_errors(spark: SparkSession, input_dir: str, settings: Set
 
 def forecaster_feature_importance(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show which indicators and lags drive the saved forecaster."""
-    forecaster = current_forecaster(Run.one_pass(spark, input_dir, settings))
-    return forest.feature_importance(forecaster.nodes(), forecaster.predictors())
+    version = current_forecaster(Run.one_pass(spark, input_dir, settings)).version
+    return forest.feature_importance(version.nodes(), version.predictors)
 
 
 def monthly_forecast(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -146,6 +172,24 @@ def monthly_forecast(spark: SparkSession, input_dir: str, settings: Settings = D
     return issue_forecast(Run.one_pass(spark, input_dir, settings))
 
 
+def forecaster_registry(
+    spark: SparkSession,
+    input_dir: str,
+    settings: Settings = DEFAULTS,
+    runs: Sequence[Mapping[str, Any]] = _COMPARED_RUNS,
+) -> DataFrame:
+    """Issue the forecast under several choices in one output folder, and list every run there with its model.
+
+    Each of ``runs`` gives the settings that it changes. It reuses a stored model only if their whole definition
+    agrees, and otherwise trains one. No run replaces a model or a forecast of another definition.
+    """
+    output = Run(spark, input_dir, settings).output
+    for changes in runs:
+        monthly_forecast(spark, input_dir, replace(settings, output_dir=output.path, **changes))
+    latest_months = forecast_history(output).groupBy("run_no").agg(F.max_by(F.struct("*"), "as_of").alias("run"))
+    return latest_months.select("run.*").drop("as_of", "last_close").orderBy("run_no")
+
+
 def forecast_from_downloads(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Go from the raw indicator downloads to a newly trained forecaster and its filed forecast in one flow."""
     run = Run.one_pass(spark, input_dir, replace(settings, indicator_source="indicator_files"))
@@ -177,7 +221,9 @@ def screened_indicator_forecast(
     scores = dict(sorted(chosen.collect()))
     log.info("indicators chosen, with their scores: %s", scores)
     added = tuple(Feature(f"{code}_ma{months}", code, months, downloaded=True) for code in scores)
-    widened = replace(settings, output_dir=standard.output.path, features=settings.features + added)
+    # The name keeps the result apart even if no candidate qualified.
+    apart = {"output_dir": standard.output.path, "forecaster_name": f"{settings.forecaster_name}, screened"}
+    widened = replace(settings, features=settings.features + added, **apart)
     scored, predictors = _redevelop(Run.one_pass(spark, input_dir, widened))
     is_added = F.regexp_replace("feature", "_lag[0-9]+$", "").isin([feature.name for feature in added])
     rows = features.long_features(scored, predictors, ["month", "split", LABEL, "pred"])
@@ -187,10 +233,10 @@ def screened_indicator_forecast(
 def forecast_headline(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give management one line: the index and alert level at the horizon, beside the latest observed ones."""
     run = Run.one_pass(spark, input_dir, settings)
-    archive, this_month = forecast_archive(run), F.col("as_of") == settings.as_of
-    if not archive.exists() or archive.read().where(this_month).isEmpty():
+    archive = forecast_archive(run)
+    if archive.last_close(settings.as_of) is None:
         issue_forecast(run)
-    return alerts.headlines(archive.read().where(this_month))
+    return alerts.headlines(archive.read().where(F.col("as_of") == settings.as_of))
 
 
 def delinquency_outlook(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -213,9 +259,9 @@ def forecast_run_archive(
     replaces only its own output. By default the last three months are filed, and then the previous one restated.
     """
     run = Run.one_pass(spark, input_dir, settings)
-    model = current_forecaster(run).load()
+    forecaster = current_forecaster(run)
     for months_back in backfills:
-        backfill_forecasts(run, model, [shifted(settings.as_of, -back) for back in months_back])
+        backfill_forecasts(run, forecaster, [shifted(settings.as_of, -back) for back in months_back])
     return forecast_archive(run).read()
 
 
@@ -246,9 +292,10 @@ def pooled_portfolio_forecast(spark: SparkSession, input_dir: str, settings: Set
     run = Run.one_pass(spark, input_dir, settings, PORTFOLIO)
     first_holdout = shifted(settings.as_of, 1 - settings.forest.holdout_months)
     matrix = forest.split_at(saved_portfolio_matrix(run), LABEL, first_holdout)
-    predictors = predictors_in(matrix, settings)
-    model = forest.train_forecaster(matrix.where("split = 'train'"), predictors, settings.forest, keys=PORTFOLIO)
-    SavedModel(run.variant_output / "portfolio_forecaster").save(model, predictors, settings.features)
+    train, predictors = matrix.where("split = 'train'"), predictors_in(matrix, settings)
+    model = forest.train_forecaster(train, predictors, settings.forest, keys=PORTFOLIO)
+    store = ModelRegistry(run.output / "portfolio_forecasters")
+    store.register(model, settings.definition, predictors, **_training_facts(train, settings))
 
     forecasts = alerts.alert_levels(forest.score_forecast(model, matrix), "pred", settings.alert_thresholds)
     columns = [*PORTFOLIO, "month", "split", LABEL, "pred", "level"]
@@ -260,14 +307,22 @@ def pooled_portfolio_forecast(spark: SparkSession, input_dir: str, settings: Set
 def _redevelop(run: Run) -> tuple[DataFrame, list[str]]:
     """Refit and issue the forecast. Returns the matrix, split and scored by the reloaded model, and its predictors."""
     forecaster = refit(run)
-    issue_forecast(run)
+    issue_forecast(run, forecaster)
     matrix = forest.split_holdout(saved_matrix(run), LABEL, run.settings.forest.holdout_months)
-    return forest.score_forecast(forecaster.load(), matrix), forecaster.predictors()
+    return _scored(run, forecaster.version, matrix), forecaster.version.predictors
+
+
+def _run_log(output: Location) -> Ledger:
+    return Ledger(output / "forecast_runs")
+
+
+def _scored(run: Run, version: ModelVersion, matrix: DataFrame) -> DataFrame:
+    return forest.score_forecast(version.load(run.settings.definition), matrix)
 
 
-def _run_record(run: Run, as_of: date) -> Location:
-    """Says up to which close the archived forecast of a run month could see."""
-    return forecast_archive(run).location.sibling(".runs") / f"{as_of:%Y-%m}.json"
+def _training_facts(train: DataFrame, settings: Settings) -> dict[str, Any]:
+    facts = train.selectExpr("count(*) AS n_train", f"min({LABEL}) AS label_min", f"max({LABEL}) AS label_max").first()
+    return facts.asDict() | {"as_of": settings.as_of.isoformat(), "forest": asdict(settings.forest)}
 
 
 def _labelled_months(run: Run) -> DataFrame:
@@ -279,5 +334,5 @@ def _training_months(run: Run) -> DataFrame:
     return _labelled_months(run).where("split = 'train'")
 
 
-def _labelled_predictions(run: Run, forecaster: SavedModel) -> DataFrame:
-    return forest.score_forecast(forecaster.load(), _labelled_months(run)).select("month", "split", LABEL, "pred")
+def _labelled_predictions(run: Run, forecaster: Forecaster) -> DataFrame:
+    return _scored(run, forecaster.version, _labelled_months(run)).select("month", "split", LABEL, "pred")

@@ -4,22 +4,50 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loantide.functions.months import with_month
-from loantide.operators import snapshots
+from loantide.operators import indicators, snapshots
 from loantide.operators.populations import population_overlaps
-from loantide.plans.run import Run
+from loantide.plans.run import Run, digest
 from loantide.session import side_by_side
 from loantide.settings import DEFAULTS, Settings
 from loantide.sources import indicator_csv
+from loantide.sources.filesystem import Location
 from loantide.sources.inputs import input_location, read_input
+from loantide.sources.raw_files import RawFiles
 from loantide.sources.tables import Table
 
 
+def saved_indicator_lines(run: Run) -> DataFrame:
+    """The accepted records and the quarantine, written in one pass as the two folders of a table."""
+
+    def ingest() -> DataFrame:
+        return _sorted_out(run.files("indicator_files"))
+
+    return run.stage("indicator_lines", ingest, ["indicator_files"], partition_by="outcome")
+
+
 def saved_downloads(run: Run) -> DataFrame:
     """The accepted records of the raw indicator downloads."""
-    accepted = _saved_indicator_lines(run).where("outcome = 'accepted'")
+    accepted = saved_indicator_lines(run).where("outcome = 'accepted'")
     return accepted.select("file_name", *indicator_csv.RECORD_SCHEMA.names)
 
 
+def catalog_download(spark: SparkSession, download: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Load one indicator download of any name and size, or a folder of them, and catalogue its series.
+
+    The accepted records, the quarantined lines and the catalogue are saved below ``downloads`` in the month's folder.
+    ``rejected_lines`` counts the quarantine of the whole download.
+    """
+    run, files = Run(spark, download, settings), RawFiles(Location(spark, download))
+    folder, version = f"downloads/{digest(files.location.uri())}", files.version()
+    lines = run.stage(f"{folder}/lines", lambda: _sorted_out(files), (), version, partition_by="outcome")
+
+    def catalog() -> DataFrame:
+        rejected = F.lit(lines.where("outcome = 'quarantined'").count()).cast("long")
+        return indicators.series_catalog(lines.where("outcome = 'accepted'")).withColumn("rejected_lines", rejected)
+
+    return run.stage(f"{folder}/catalog", catalog, (), version)
+
+
 def snapshot_landing(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store usable snapshot rows by closing month, quarantine the rest, and count both from storage.
 
@@ -58,15 +86,9 @@ def indicator_csv_ingest(spark: SparkSession, input_dir: str, settings: Settings
 
 def indicator_rejected_lines(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the download lines that were quarantined, with their file and the reason, so they can be asked for again."""
-    quarantined = _saved_indicator_lines(Run(spark, input_dir, settings)).where("outcome = 'quarantined'")
+    quarantined = saved_indicator_lines(Run(spark, input_dir, settings)).where("outcome = 'quarantined'")
     return quarantined.select("file_name", *indicator_csv.REJECTION)
 
 
-def _saved_indicator_lines(run: Run) -> DataFrame:
-    """The accepted records and the quarantine, written in one pass as the two folders of a table."""
-
-    def ingest() -> DataFrame:
-        folder, names = run.files("indicator_files")
-        return indicator_csv.sort_out_lines(indicator_csv.read_indicator_lines(run.spark, folder, names))
-
-    return run.stage("indicator_lines", ingest, ["indicator_files"], partition_by="outcome")
+def _sorted_out(files: RawFiles) -> DataFrame:
+    return indicator_csv.sort_out_lines(indicator_csv.checked_lines(files.line_blocks()))

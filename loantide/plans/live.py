@@ -15,8 +15,8 @@ from loantide.plans.borrowers import application_grades, bureau_standings
 from loantide.plans.run import Run, digest
 from loantide.settings import DEFAULTS, Settings
 from loantide.sources.filesystem import Location
-from loantide.sources.indicator_csv import stream_indicator_lines
 from loantide.sources.inputs import raw_folder, stream_input
+from loantide.sources.raw_files import RawFiles
 from loantide.sources.tables import Table
 from loantide.streaming import reports
 from loantide.streaming.sinks import LiveReport
@@ -26,7 +26,7 @@ class Follower(NamedTuple):
     """The input table that a report follows, and how the report is set up on a stream of it at a location."""
 
     table: str
-    set_up: Callable[[Run, DataFrame, Location], LiveReport]
+    set_up: Callable[[Run, DataFrame | RawFiles, Location], LiveReport]
 
 
 def _segment_exposure(run: Run, snapshots: DataFrame, location: Location) -> LiveReport:
@@ -47,7 +47,7 @@ LIVE_REPORTS = {
         "bureau_records", lambda run, rows, at: reports.live_bureau_states(rows, at, run.settings)
     ),
     "indicator_values": Follower(
-        "indicator_files", lambda run, lines, at: reports.live_indicator_values(lines, at, run.settings)
+        "indicator_files", lambda run, files, at: reports.live_indicator_values(files, at, run.settings)
     ),
 }
 
@@ -61,7 +61,7 @@ def follow(spark: SparkSession, report: str, input_dir: str, settings: Settings
     if table != "indicator_files":
         arrivals = stream_input(spark, input_dir, table)
     elif folder := raw_folder(spark, input_dir, table):
-        arrivals = stream_indicator_lines(spark, folder.path)
+        arrivals = RawFiles(folder)
     else:
         raise SchemaError(f"{table} must be a plain folder of downloads to be followed")
     location = run.output / "live" / report

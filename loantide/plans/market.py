@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loantide.operators import indicators, series, trends
-from loantide.plans.intake import saved_downloads
+from loantide.plans.intake import saved_downloads, saved_indicator_lines
 from loantide.plans.run import Run
 from loantide.settings import DEFAULTS, Settings
 from loantide.sources.housing import date_by_position, read_positional_series
@@ -19,8 +19,7 @@ def saved_housing_index(run: Run) -> DataFrame:
     """Every area's dated housing index."""
 
     def load() -> DataFrame:
-        folder, names = run.files("housing_files")
-        dated = read_positional_series(run.spark, folder, "housing_index", run.settings.housing_first_line, names)
+        dated = read_positional_series(run.files("housing_files"), "housing_index", run.settings.housing_first_line)
         return dated.where(F.col("month") >= run.settings.housing_from)
 
     return run.stage("housing_index_load", load, _HOUSING_FILES)
@@ -102,3 +101,23 @@ def indicator_lag_features(spark: SparkSession, input_dir: str, settings: Settin
     # No lag is shorter than the horizon, so the values carried past the as-of month never show.
     filled = filled_indicators(Run(spark, input_dir, settings), settings.last_forecast_month)
     return indicators.candidate_features(filled, settings.lags).where(F.col("month") >= settings.model_from)
+
+
+def raw_file_reconciliation(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Set every delivered indicator and housing file against what was stored from it, so that none goes unnoticed.
+
+    ``status`` is ``loaded``, ``nothing usable`` or ``marker``. ``n_unusable`` counts the quarantined lines of a
+    download, and the months of a housing file that have no number.
+    """
+    run = Run(spark, input_dir, settings)
+    lines, housing = run.together(saved_indicator_lines, saved_housing_index)
+
+    def reconciled(table: str, stored: DataFrame, name: str, usable: str) -> DataFrame:
+        counts = F.expr(f"count_if({usable}) AS n_usable"), F.expr(f"count_if(NOT ({usable})) AS n_unusable")
+        per_file = stored.groupBy(F.col(name).alias("file_name")).agg(*counts)
+        files = run.files(table).listing().join(per_file, "file_name", "left").fillna(0)
+        status = "CASE WHEN is_marker THEN 'marker' WHEN n_usable > 0 THEN 'loaded' ELSE 'nothing usable' END AS status"
+        return files.selectExpr(f"'{table}' AS table_name", "file_name", "size", status, "n_usable", "n_unusable")
+
+    downloads = reconciled("indicator_files", lines, "file_name", "outcome = 'accepted'")
+    return downloads.union(reconciled("housing_files", housing, "series_name", "housing_index IS NOT NULL"))

@@ -17,9 +17,8 @@ from loantide.plans.run import Run
 from loantide.session import side_by_side
 from loantide.settings import DEFAULTS, Settings
 from loantide.sources.filesystem import Location
-from loantide.sources.indicator_csv import stream_indicator_lines
 from loantide.sources.inputs import stream_input
-from loantide.sources.raw_files import unpack_files
+from loantide.sources.raw_files import RawFiles, unpack_files
 from loantide.streaming.reports import live_indicator_values, read_arrivals
 from loantide.streaming.sinks import LiveReport
 
@@ -60,8 +59,8 @@ def stream_indicator_files(
     waiting, inbox, location = _new_stream_folders(run)
     delivery = F.format_string("delivery=%d", F.pmod(F.xxhash64("file_name"), F.lit(deliveries)))
     unpack_files(run.read("indicator_files"), "file_name", waiting, subfolder=delivery)
-    lines = stream_indicator_lines(spark, inbox.path, run.read("indicator_files").select("file_name"))
-    return _deliver(waiting, inbox, live_indicator_values(lines, location, settings))
+    downloads = RawFiles(inbox, run.read("indicator_files").select("file_name"))
+    return _deliver(waiting, inbox, live_indicator_values(downloads, location, settings))
 
 
 def _replay(run: Run, name: str) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from loantide.session import side_by_side
 from loantide.settings import DEFAULTS, Settings
 from loantide.sources.filesystem import Location, new_shared_folder
-from loantide.sources.inputs import input_location, raw_folder, read_input
-from loantide.sources.raw_files import unpack_files
+from loantide.sources.inputs import input_version, raw_folder, read_input
+from loantide.sources.raw_files import SUFFIXES, RawFiles, unpack_files
 from loantide.sources.schemas import SCHEMAS
 from loantide.sources.tables import Partitions, Table
 
@@ -21,7 +21,9 @@ log = logging.getLogger(__name__)
 
 T = TypeVar("T")
 
-_UNSTAMPED = ("output_dir", "indicator_source", "features", "forest", "alert_thresholds")
+# Settings that only the stages in a variant's own folder read, and settings that a stage must pass as ``depends_on``.
+_PER_VARIANT = ("indicator_source", "measure", "min_age", "base_month", "features", "lags", "forecaster_name")
+_UNSTAMPED = (*_PER_VARIANT, "output_dir", "forest", "forecaster_version", "scorecard", "alert_thresholds")
 
 
 def digest(*values: object) -> str:
@@ -57,21 +59,21 @@ class Run:
 
     def read(self, table: str) -> DataFrame:
         """An input table, checked against its declared schema."""
-        return self._once(f"input {table}", lambda: read_input(self.spark, self.input_dir, table))
+        return self.once(f"input {table}", lambda: read_input(self.spark, self.input_dir, table))
 
     @property
     def output(self) -> Location:
         """The output folder. Tables that outlive a month, such as the forecast archive, lie directly in it."""
         if self.settings.output_dir is not None:
             return Location(self.spark, self.settings.output_dir)
-        return self._once("output folder", lambda: new_shared_folder(self.spark))
+        return self.once("output folder", lambda: new_shared_folder(self.spark))
 
     @property
     def variant_output(self) -> Location:
-        """Where the forecaster, its input and its forecasts lie. Each variant has a folder to itself."""
-        if self.settings.variant == DEFAULTS.variant:
+        """Where the effects, the forecaster's input and its forecasts lie. Each definition has a folder to itself."""
+        if self.settings.definition == DEFAULTS.definition:
             return self.output
-        return self.output / "variants" / f"{self.settings.indicator_source}-{digest(self.settings.variant)}"
+        return self.output / "variants" / f"{self.settings.indicator_source}-{digest(self.settings.definition)}"
 
     def month_folder(self, per_variant: bool = False) -> Location:
         """Where the results of this as-of month lie."""
@@ -84,8 +86,8 @@ class Run:
         that they affect lies in the variant's folder or passes them as ``depends_on``.
         """
         settings = {name: value for name, value in vars(self.settings).items() if name not in _UNSTAMPED}
-        inputs = [input_location(self.spark, self.input_dir, table) for table in reads]
-        versions = [self._once(f"version of {table.path}", table.version) for table in inputs]
+        version_of = partial(input_version, self.spark, self.input_dir)
+        versions = [self.once(f"version of {table}", partial(version_of, table)) for table in reads]
         return digest(settings, versions, depends_on)
 
     def stage(
@@ -96,6 +98,7 @@ class Run:
         depends_on: object = None,
         partition_by: str | None = None,
         per_variant: bool = False,
+        partitions: Partitions = Partitions.FEW,
     ) -> DataFrame:
         """The saved result called ``name``, read from storage; built and saved first if need be.
 
@@ -103,39 +106,41 @@ class Run:
             reads: The input tables that the result derives from, directly or not. By default those of the
                 forecast, which implies ``per_variant``.
             depends_on: Anything else that it goes stale with.
-            partition_by: A column with a handful of values, each of which gets a folder of its own.
-            per_variant: Whether the result depends on the indicator source or the features.
+            partition_by: A column whose values each get a folder of their own.
+            per_variant: Whether the result depends on the indicator source, the model's choices or the features.
+            partitions: What those folders are like.
         """
         folder = self.month_folder(per_variant or reads is None)
         reads = self.settings.forecast_inputs if reads is None else reads
 
         def load_or_build() -> DataFrame:
-            table, stamp = Table(folder / name, partition_by, Partitions.FEW), self.stamp(reads, depends_on)
+            table, stamp = Table(folder / name, partition_by, partitions), self.stamp(reads, depends_on)
             self.reused[name] = table.stamp() == stamp
             if not self.reused[name]:
                 table.replace(build(), stamp)
             log.info("%s %s", "reused" if self.reused[name] else "saved", table.location.path)
             return table.read()
 
-        return self._once(name, load_or_build)
+        return self.once(name, load_or_build)
 
     def has_stage(self, name: str, reads: Collection[str]) -> bool:
         """Whether :meth:`stage` would find a result saved that all variants share."""
         return Table(self.month_folder() / name).stamp() == self.stamp(reads)
 
-    def files(self, table: str) -> tuple[str, DataFrame | None]:
-        """A folder that holds the raw files of an input table and, if it had to be unpacked, their names."""
+    def files(self, table: str) -> RawFiles:
+        """The raw files of an input table, which is first unpacked into a folder unless it is one."""
         if folder := raw_folder(self.spark, self.input_dir, table):
-            return folder.path, None
+            return RawFiles(folder, suffix=SUFFIXES[table])
         folder, name = self.month_folder() / table / self.stamp([table]), SCHEMAS[table].names[0]
-        unpack_files(self.read(table), name, folder)
-        return folder.path, self.read(table).select(name)
+        self.once(f"files of {table}", lambda: unpack_files(self.read(table), name, folder))
+        return RawFiles(folder, self.read(table).select(name))
 
     def together(self, *stages: Callable[["Run"], T]) -> list[T]:
         """Run stages side by side. One that needs another's result waits for it."""
         return side_by_side(self.spark, *(partial(stage, self) for stage in stages))
 
-    def _once(self, name: str, compute: Callable[[], T]) -> T:
+    def once(self, name: str, compute: Callable[[], T]) -> T:
+        """The value called ``name``, computed by whichever part of the run asks for it first."""
         claim = Future()
         if self._results.setdefault(name, claim) is claim:
             try:

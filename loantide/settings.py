@@ -1,7 +1,8 @@
 """Everything about a run that a user may want to change."""
 
+import json
 from collections.abc import Mapping
-from dataclasses import dataclass, field, fields
+from dataclasses import asdict, dataclass, field, fields, is_dataclass
 from datetime import date, datetime
 from typing import Any
 
@@ -12,6 +13,7 @@ from loantide.operators.features import FEATURES, Feature
 from loantide.operators.forest import ForestSettings
 from loantide.operators.grading import LATENT_DEFAULT_DAYS, MULTI_DEBT_LOANS, NEW_LOAN_TASK
 from loantide.operators.populations import Population
+from loantide.operators.scorecard import ScorecardSettings
 from loantide.operators.segments import LOW_GRADES
 
 # Download codes of expected inflation, card-loan delinquency and the leading index, and their column names.
@@ -20,6 +22,32 @@ MACRO_SERIES = {"FMB": "inflation_exp", "MO3AC": "card_dq", "I16E": "leading_ind
 # The input tables that can supply the indicators: decoded records, or the raw downloads.
 INDICATOR_SOURCES = ("macro_indicators", "indicator_files")
 
+# The settings that leave the forecaster's label and predictors as they are. Any other is part of its definition.
+_NOT_DEFINING = (
+    "as_of",
+    "output_dir",
+    "refresh_since",
+    "slope_months",
+    "slope_confidence",
+    "alert_thresholds",
+    "forest",
+    "forecaster_version",
+    "scorecard",
+    "state_partitions",
+    "series_groups",
+)
+
+
+def as_plain(values: Mapping[str, Any]) -> dict[str, Any]:
+    """Settings as they come back from a JSON file, so that stored and present ones can be compared."""
+
+    def plain(value: Any) -> Any:
+        if isinstance(value, date):
+            return value.isoformat()
+        return asdict(value) if is_dataclass(value) else dict(value) if isinstance(value, Mapping) else sorted(value)
+
+    return json.loads(json.dumps(values, default=plain, sort_keys=True))
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -50,6 +78,8 @@ class Settings:
         features: The smoothed series that the forecaster may learn from.
         lags: How many months old the forecaster's predictors are. The shortest is how far it sees ahead.
         alert_thresholds: The index values at which the alert levels begin.
+        forecaster_name: Sets a redevelopment apart from the standard forecaster, even if all else is the same.
+        forecaster_version: Score with this stored model, instead of the newest one with this ``definition``.
         state_partitions: State stores for a live report's running totals, which grow with months and portfolios.
             A report keeps the number that it was begun with.
         series_groups: Partitions of the live table of indicator values. A download rewrites those of its series.
@@ -87,6 +117,9 @@ class Settings:
     lags: tuple[int, ...] = (6, 7, 8, 9)
     alert_thresholds: tuple[float, ...] = ALERT_THRESHOLDS
     forest: ForestSettings = ForestSettings()
+    forecaster_name: str = "standard"
+    forecaster_version: int | None = None
+    scorecard: ScorecardSettings = ScorecardSettings()
 
     state_partitions: int = 4
     series_groups: int = 16
@@ -108,12 +141,13 @@ class Settings:
     def from_mapping(cls, values: Mapping[str, Any]) -> "Settings":
         """Settings from parsed TOML. Absent ones keep their default.
 
-        ``forest`` is a table. The tables ``features`` replace the standard ones, and ``more_features`` add to them.
+        ``forest`` and ``scorecard`` are tables. The tables ``features`` replace the standard ones, and
+        ``more_features`` add to them.
         """
         given = {name: tuple(value) if isinstance(value, list) else value for name, value in values.items()}
         own, more = (tuple(Feature(**table) for table in given.pop(name, ())) for name in ("features", "more_features"))
-        forest = ForestSettings(**given.pop("forest", {}))
-        return cls(**given, forest=forest, features=(own or FEATURES) + more)
+        forest, card = ForestSettings(**given.pop("forest", {})), ScorecardSettings(**given.pop("scorecard", {}))
+        return cls(**given, forest=forest, scorecard=card, features=(own or FEATURES) + more)
 
     @property
     def forecast_inputs(self) -> tuple[str, ...]:
@@ -122,9 +156,9 @@ class Settings:
         return (*book, self.indicator_source, "housing_files")
 
     @property
-    def variant(self) -> tuple:
-        """The choices under which a saved forecaster, and what it forecast, would mean something else."""
-        return self.indicator_source, self.features, self.measure, self.min_age
+    def definition(self) -> dict[str, Any]:
+        """Every setting under whose change a saved forecaster, and what it forecast, would mean something else."""
+        return as_plain({name: value for name, value in vars(self).items() if name not in _NOT_DEFINING})
 
     @property
     def horizon(self) -> int:

@@ -1,6 +1,7 @@
 """Folders and marker files on whichever file system the session is configured for."""
 
 import json
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing
@@ -43,6 +44,10 @@ class Location:
         """The path with its scheme and authority spelled out."""
         return self._filesystem.makeQualified(self._hadoop_path).toUri().toString()
 
+    def qualified(self) -> str:
+        """As :meth:`uri`, but with no character escaped."""
+        return self._filesystem.makeQualified(self._hadoop_path).toString()
+
     def make_folder(self) -> None:
         self._filesystem.mkdirs(self._hadoop_path)
 
@@ -88,7 +93,7 @@ class Location:
         if data_file is None:
             return "empty"
         if data_file.path.removeprefix(self.path).count("/") > 1:
-            return ",".join(f"{name}({(self / name).version()})" for name in sorted(self._entries()))
+            return ",".join(f"{name}({(self / name).version()})" for name in sorted(self.entries()))
         contents = self._filesystem.getContentSummary(self._hadoop_path)
         # Object stores keep no modification time for a folder, so that of a file stands in for it.
         modified = self._filesystem.getFileStatus(data_file._hadoop_path).getModificationTime()
@@ -98,14 +103,14 @@ class Location:
         """One file that Spark would read here, found without listing the whole tree."""
         if self.is_file():
             return self
-        return next((found for name in self._entries() if (found := (self / name).first_data_file())), None)
+        return next((found for name in self.entries() if (found := (self / name).first_data_file())), None)
 
     def partitions(self, column: str) -> dict[str, "Location"]:
         """The folders of a table that is laid out by ``column``, by their value; empty for any other table."""
         prefix = f"{column}="
-        return {name.removeprefix(prefix): self / name for name in self._entries() if name.startswith(prefix)}
+        return {name.removeprefix(prefix): self / name for name in self.entries() if name.startswith(prefix)}
 
-    def _entries(self) -> Iterator[str]:
+    def entries(self) -> Iterator[str]:
         """The names in this folder that Spark doesn't treat as hidden."""
         entries = self._filesystem.listStatusIterator(self._hadoop_path)
         while entries.hasNext():
@@ -126,6 +131,11 @@ class Location:
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 
+def arrow_uri(uri: str) -> str:
+    """One of Hadoop's addresses as PyArrow spells it."""
+    return re.sub(r"\As3[an]:", "s3:", uri)
+
+
 def new_shared_folder(spark: SparkSession) -> Location:
     """A folder name that no other run uses, below the session's ``spark.checkpoint.dir``."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

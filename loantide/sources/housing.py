@@ -2,22 +2,16 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loantide.functions.numbers import parse_number
-from loantide.sources.raw_files import SUFFIXES, read_files
+from loantide.sources.raw_files import RawFiles
 
 
-def read_positional_series(
-    spark: SparkSession, folder: str, value_name: str, first_month: date, names: DataFrame | None = None
-) -> DataFrame:
-    """Read a folder of undated monthly series as ``(series_name, month, <value_name>)``.
-
-    ``names`` are those of the table that the folder was unpacked from, if it was.
-    """
-    files = read_files(spark, folder, names, SUFFIXES["housing_files"])
-    series = files.selectExpr("file_name AS series_name", "string(content) AS content")
+def read_positional_series(files: RawFiles, value_name: str, first_month: date) -> DataFrame:
+    """Read a folder of undated monthly series as ``(series_name, month, <value_name>)``."""
+    series = files.whole().selectExpr("file_name AS series_name", "string(content) AS content")
     return date_by_position(series, value_name, first_month)
 
 

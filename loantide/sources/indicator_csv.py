@@ -4,11 +4,11 @@ Spark's CSV reader would drop a blank line and repair a broken one without a wor
 and every line but the header and the empty ones is either accepted or set aside.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loantide.session import in_session, private_session
-from loantide.sources.raw_files import read_files, stream_files
+from loantide.sources.raw_files import MAX_LINE_BYTES
 from loantide.sources.schemas import SCHEMAS
 
 RECORD_SCHEMA = SCHEMAS["macro_indicators"]
@@ -32,34 +32,23 @@ _RECORD_PATTERN = rf"\A{_FIELD_PATTERN}(?:,{_FIELD_PATTERN}){{{len(RECORD_SCHEMA
 _UNDECODED_PATTERN = r"[\ufffd\ue000-\uf8ff]"
 
 
-def read_indicator_lines(
-    spark: SparkSession, folder: str, names: DataFrame | None = None, encoding: str = WINDOWS_KOREAN
-) -> DataFrame:
-    """The :func:`checked_lines` of a folder of downloads, which may have been unpacked from a table of ``names``."""
-    return checked_lines(read_files(spark, folder, names), encoding)
+def checked_lines(blocks: DataFrame, encoding: str = WINDOWS_KOREAN) -> DataFrame:
+    """Cut blocks of files into lines: ``line_no`` from 1, the decoded ``line`` and its bytes, ``raw_line``.
 
-
-def stream_indicator_lines(
-    spark: SparkSession, folder: str, names: DataFrame | None = None, encoding: str = WINDOWS_KOREAN
-) -> DataFrame:
-    """As :func:`read_indicator_lines`, but a stream that takes in each download that appears below ``folder``."""
-    return checked_lines(stream_files(spark, folder, names), encoding)
-
-
-def checked_lines(files: DataFrame, encoding: str = WINDOWS_KOREAN) -> DataFrame:
-    """Cut ``(file_name, content)`` into lines: ``line_no`` from 1, the decoded ``line`` and its bytes, ``raw_line``.
-
-    ``problem`` says why a line is not sound, and is null if it is.
+    ``blocks`` come from :meth:`~loantide.sources.raw_files.RawFiles.line_blocks`. ``problem`` says why a line is not
+    sound, and is null if it is: it is ``too long`` to be read whole, ``undecodable`` or ``malformed``.
     """
-    cut = files.select("file_name", F.posexplode(F.split(F.decode("content", _BYTEWISE), r"\r?\n|\r\z")))
-    raw = cut.where("pos > 0 AND col <> ''").select(
-        "file_name", (F.col("pos") + 1).alias("line_no"), F.encode("col", _BYTEWISE).alias("raw_line")
-    )
+    cut = blocks.select("*", F.posexplode(F.split(F.decode("content", _BYTEWISE), r"\r?\n|\r\z")))
+    numbered = cut.withColumn("line_no", F.col("lines_before") + F.col("pos") + 1).where("line_no > 1 AND col <> ''")
+    raw = numbered.select("file_name", "line_no", F.encode("col", _BYTEWISE).alias("raw_line"))
     # A decoding expression keeps the settings under which it was made.
-    lenient = in_session(raw, private_session(files.sparkSession, _LENIENT_DECODING))
-    decoded = in_session(lenient.withColumn("line", F.decode("raw_line", encoding)), files.sparkSession)
-    line = F.col("line")
-    problem = F.when(line.rlike(_UNDECODED_PATTERN), "undecodable").when(~line.rlike(_RECORD_PATTERN), "malformed")
+    lenient = in_session(raw, private_session(blocks.sparkSession, _LENIENT_DECODING))
+    decoded = in_session(lenient.withColumn("line", F.decode("raw_line", encoding)), blocks.sparkSession)
+    problem = (
+        F.when(F.length("raw_line") > MAX_LINE_BYTES, "too long")
+        .when(F.col("line").rlike(_UNDECODED_PATTERN), "undecodable")
+        .when(~F.col("line").rlike(_RECORD_PATTERN), "malformed")
+    )
     return decoded.withColumn("problem", problem)
 
 

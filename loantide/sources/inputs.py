@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from loantide.errors import SchemaError
 from loantide.sources.filesystem import WATCH_OPTIONS, Location
-from loantide.sources.raw_files import SUFFIXES, read_files
+from loantide.sources.raw_files import SUFFIXES, RawFiles
 from loantide.sources.schemas import SCHEMAS, check_schema, conform
 
 
@@ -23,13 +23,19 @@ def raw_folder(spark: SparkSession, input_dir: str, table: str) -> Location | No
     return folder if table in SUFFIXES and folder.exists() else None
 
 
+def input_version(spark: SparkSession, input_dir: str, table: str) -> str:
+    """Text that changes when an input table is delivered again."""
+    raw = raw_folder(spark, input_dir, table)
+    return (RawFiles(raw) if raw else input_location(spark, input_dir, table)).version()
+
+
 def read_input(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
     """Read an input table with its declared schema, after checking that schema against one of its files.
 
     Column names may be in any letter case, and the table may be partitioned by any of its columns.
     """
     if raw := raw_folder(spark, input_dir, table):
-        return conform(read_files(spark, raw.path, suffix=SUFFIXES[table]).toDF(*SCHEMAS[table].names), table)
+        return conform(RawFiles(raw, suffix=SUFFIXES[table]).whole().toDF(*SCHEMAS[table].names), table)
     location = input_location(spark, input_dir, table)
     schema = _checked_schema(location, table)
     return _as_declared(spark.read.schema(schema).parquet(location.path), schema)

@@ -1,59 +1,92 @@
-"""Saved forecasting models."""
+"""A versioned store of trained models, each with the settings that define what it predicts and from what."""
 
-import uuid
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
-from datetime import UTC, datetime
+import json
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import cached_property
+from typing import Any
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
-from loantide.errors import LoantideError
-from loantide.operators.features import Feature
+from loantide.errors import LoantideError, ModelMismatchError
+from loantide.operators.forest import load_pipeline
 from loantide.sources.filesystem import Location
+from loantide.sources.ledger import Entry, Ledger
 
+# The settings behind a model's label and predictors, by name, as plain JSON values.
+Definition = Mapping[str, Any]
 
-@dataclass(frozen=True)
-class SavedModel:
-    """A folder with every version of an MLlib pipeline, and a description of the one in use.
 
-    A save overwrites no model and switches the description last. One that fails therefore leaves the previous
-    version in use, and the model behind any earlier forecast can still be examined.
+class ModelVersion:
+    """One stored model. It can be loaded only by a caller that shows the definition that it was trained under.
+
+    Attributes:
+        number: Counts the models of the store from 1, in order of creation.
+        predictors: The columns that it reads, in its own order.
+        training: What its trainer noted about it, such as the number of rows.
     """
 
+    def __init__(self, entry: Entry) -> None:
+        self.number, self._folder = entry.number, entry.folder
+        self.definition: Definition = entry.record["definition"]
+        self.predictors: list[str] = entry.record["predictors"]
+        self.training: dict[str, Any] = entry.record["training"]
+        self.trained_at: str = entry.record["entered_at"]
+
+    def load(self, definition: Definition) -> PipelineModel:
+        """The model, read from storage once. Raises :class:`ModelMismatchError` under any other definition."""
+        self.require(definition)
+        return self._model
+
+    def require(self, definition: Definition) -> None:
+        """Raise, naming each setting and both its values, unless the model was trained under ``definition``."""
+        if names := differing_settings(self.definition, definition):
+            reasons = (f"{name} was {self.definition.get(name)!r}, not {definition.get(name)!r}" for name in names)
+            raise ModelMismatchError(f"model {self.number} was trained under other settings: {'; '.join(reasons)}")
+
+    def nodes(self) -> DataFrame:
+        """The nodes of all trees of a forest, as MLlib stores them."""
+        return self._folder.spark.read.parquet(self._folder.path + "/stages/1_*/data")
+
+    @cached_property
+    def _model(self) -> PipelineModel:
+        return load_pipeline(self._folder.spark, self._folder.path)
+
+
+@dataclass(frozen=True)
+class ModelRegistry:
+    """Every model ever trained for one purpose. None is replaced, and a save that fails leaves no version behind."""
+
     location: Location
 
-    def version(self) -> str | None:
-        """The name of the version in use, which begins with the time of its save; ``None`` if there is none."""
-        return self._in_use.read_json().get("version")
+    def register(
+        self, model: PipelineModel, definition: Definition, predictors: Sequence[str], **training: Any
+    ) -> ModelVersion:
+        """Store ``model`` as the next version, which makes it the one in use for its definition."""
+        record = {"definition": dict(definition), "predictors": list(predictors), "training": training}
+        return ModelVersion(Ledger(self.location).append(lambda folder: model.save(folder.path), record))
 
-    def save(self, model: PipelineModel, predictors: list[str], features: Sequence[Feature] = ()) -> None:
-        """Store ``model`` as a new version, with the features that its predictors derive from, and put it in use."""
-        self.location.claim()
-        version = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-        model.save((self.location / version).path)
-        description = {"version": version, "predictors": predictors, "features": list(map(asdict, features))}
-        for file in (self.location / version / "description.json", self._in_use):
-            file.write_json(description)
+    def in_use(self, definition: Definition) -> ModelVersion | None:
+        """The newest version that was trained under exactly this definition."""
+        versions = map(ModelVersion, Ledger(self.location).newest_first())
+        return next((version for version in versions if not differing_settings(version.definition, definition)), None)
 
-    def load(self, version: str | None = None) -> PipelineModel:
-        """The given version, by default the one in use."""
-        return PipelineModel.load(self._folder(version).path)
+    def version(self, number: int) -> ModelVersion:
+        if entry := Ledger(self.location).entry(number):
+            return ModelVersion(entry)
+        raise LoantideError(f"{self.location.path} holds no model {number}")
 
-    def predictors(self) -> list[str]:
-        """The predictors of the version in use, in the order in which it numbers them."""
-        return self._in_use.read_json()["predictors"]
+    def listing(self, definition: Definition) -> DataFrame:
+        """One row per version, newest first. ``differs_in`` names its settings that are not those of ``definition``."""
+        rows = [
+            (own.number, own.trained_at, differing_settings(own.definition, definition), json.dumps(own.training))
+            for own in map(ModelVersion, Ledger(self.location).newest_first())
+        ]
+        schema = "version int, trained_at string, differs_in array<string>, training string"
+        return self.location.spark.createDataFrame(rows, schema)
 
-    def nodes(self) -> DataFrame:
-        """The nodes of all trees of the version in use, as MLlib stores them."""
-        return self.location.spark.read.parquet(self._folder().path + "/stages/1_*/data")
-
-    def _folder(self, version: str | None = None) -> Location:
-        version = version or self.version()
-        if version is None:
-            raise LoantideError(f"{self.location.path} holds no model")
-        return self.location / version
-
-    @property
-    def _in_use(self) -> Location:
-        return self.location / "in_use.json"
+
+def differing_settings(one: Definition, other: Definition) -> list[str]:
+    """The names of the settings that have different values, or that only one of the two has."""
+    return sorted(name for name in {*one, *other} if name not in one or name not in other or one[name] != other[name])

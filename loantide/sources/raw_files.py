@@ -1,27 +1,160 @@
 """Folders of raw files, and tables that deliver such files as one name and one content per row.
 
+Spark's own readers pass over every name that begins with ``_`` or ``.``, unpack by suffix or take a file only whole.
+So a folder is listed here, and tasks fetch byte ranges of exactly the files listed.
+
 A name from a table may be anything, and a file system takes only some. So an unpacked file is called after the digest
 of its name, and the name is joined back when the folder is read.
 """
 
+import hashlib
 import math
 import re
 import uuid
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyarrow.fs import FileInfo, FileSelector, FileSystem
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loantide.sources.filesystem import WATCH_OPTIONS, Location
+from loantide.errors import SchemaError
+from loantide.sources.filesystem import WATCH_OPTIONS, Location, arrow_uri
 
 # The tables of raw files, and what follows the name in the table to make the name of a file in a plain folder.
 SUFFIXES = {"indicator_files": "", "housing_files": ".txt"}
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+BLOCK_BYTES = 2**23
+
+# A line is cut off somewhere beyond this length, so that a huge file without line ends can't exhaust a task.
+MAX_LINE_BYTES = 2**25
+
+_BYTES_PER_TASK = 2**27
+
+# What Hadoop, Spark, desktops and unpack_files leave beside the data: checksums, markers and unfinished copies.
+_MARKER_PATTERN = r"""(?sx) (\A|/) (
+    (_SUCCESS | \.[^/]*\.crc | [^/]*\._COPYING_ | \.DS_Store | \.[0-9a-f]{32}\.unfinished) \z
+    | (_temporary | _spark_metadata | \.spark-staging-[^/]*) /
+)"""
+
+# The paths that Spark's file sources pass over.
+_HIDDEN_PATTERN = r"(\A|/)(\.|_[^/=]*(/|\z))"
+
+
+@dataclass(frozen=True)
+class RawFiles:
+    """One file, or all files below a folder, whatever their names and sizes.
+
+    Attributes:
+        names: The one-column table of names that the folder was unpacked from, if it was. Files get those names back.
+        suffix: Otherwise a file's name is its path within the folder, less this.
+    """
 
-_BYTES_PER_TASK = 2**28
+    location: Location
+    names: DataFrame | None = None
+    suffix: str = ""
+
+    def listing(self) -> DataFrame:
+        """Every file that is there now: ``file_name``, its ``path`` in the folder, its ``size`` and ``is_marker``."""
+        found = self._found()
+        paths, sizes = pa.array(list(found), pa.string()), pa.array([file.size for file in found.values()], pa.int64())
+        return self._described(self.location.spark.createDataFrame(pa.table({"path": paths, "size": sizes})))
+
+    def arrivals(self) -> DataFrame:
+        """As :meth:`listing`, but a stream of each file that appears, apart from those that are :meth:`passed_over`."""
+        reader = self.location.spark.readStream.format("binaryFile").options(recursiveFileLookup=True, **WATCH_OPTIONS)
+        schema = "path string, modificationTime timestamp, length long, content binary"
+        files = reader.schema(schema).load(self.location.path)
+        within = F.substr("path", F.lit(len(self.location.qualified()) + 2))
+        return self._described(files.select(within.alias("path"), F.col("length").alias("size")))
+
+    def passed_over(self) -> DataFrame:
+        """The ``path`` and ``size`` of the files that never arrive, because Spark takes them for unfinished uploads."""
+        return self.listing().where(F.col("path").rlike(_HIDDEN_PATTERN) & ~F.col("is_marker")).select("path", "size")
+
+    def version(self) -> str:
+        """Text that changes when any file is added, removed or written again."""
+        states = sorted((path, file.size, file.mtime_ns) for path, file in self._found().items())
+        return hashlib.sha256(repr(states).encode()).hexdigest()
+
+    def whole(self) -> DataFrame:
+        """Each file but the markers, as ``file_name`` and a ``content`` that must fit into a task."""
+        files = self.listing().where("NOT is_marker").selectExpr("*", "0L AS start", "size AS stop")
+        return self._fetch(files, self.location.size()).select("file_name", "content")
+
+    def line_blocks(self, files: DataFrame | None = None, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+        """Each file but the markers in blocks of whole lines: ``file_name``, ``lines_before`` and ``content``.
+
+        ``files`` are rows of the listing, by default all. A line belongs to the block in which it begins. The blocks
+        of a file go to different tasks, which read all but the last twice: first only to count their lines.
+        """
+        files = (self.listing() if files is None else files).where("size > 0 AND NOT is_marker")
+        total, largest = files.agg(F.zeroifnull(F.sum("size")), F.zeroifnull(F.max("size"))).first()
+        blocks = files.withColumn("start", F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(block_bytes))))
+        blocks = blocks.selectExpr("*", f"least(start + {block_bytes}, size) AS stop", "0L AS lines_before")
+        if largest > block_bytes:
+            n_lines = F.regexp_count(F.decode("content", "ISO-8859-1"), F.lit("\n"))
+            inner = self._fetch(blocks.where("stop < size"), total).select("path", "stop", n_lines.alias("n_lines"))
+            so_far = F.sum("n_lines").over(Window.partitionBy("path").orderBy("stop"))
+            counted = inner.select("path", F.col("stop").alias("start"), so_far.alias("so_far"))
+            blocks = blocks.join(counted, ["path", "start"], "left").withColumn("lines_before", F.zeroifnull("so_far"))
+        return self._fetch(blocks, total).select("file_name", "lines_before", "content")
+
+    def _found(self) -> dict[str, FileInfo]:
+        if not self.location.exists():
+            raise SchemaError(f"{self.location.path} was not found")
+        filesystem, root = FileSystem.from_uri(arrow_uri(self.location.uri()))
+        if (lone := filesystem.get_file_info(root)).is_file:
+            return {lone.base_name: lone}
+        below = filesystem.get_file_info(FileSelector(root, recursive=True))
+        return {file.path.removeprefix(f"{root}/"): file for file in below if file.is_file}
+
+    def _described(self, files: DataFrame) -> DataFrame:
+        # A file that was asked for by name is no marker.
+        files = files.withColumn("is_marker", F.col("path").rlike(_MARKER_PATTERN) & F.lit(not self.location.is_file()))
+        name = F.regexp_replace("path", re.escape(self.suffix) + r"\z", "")
+        if self.names is not None:
+            is_its_file = F.substring_index("path", "/", -1) == _unpacked_name("given")
+            files = files.join(self.names.toDF("given").distinct(), is_its_file, "left")
+            name = F.coalesce("given", name)
+        return files.select(name.alias("file_name"), "path", "size", "is_marker")
+
+    def _fetch(self, ranges: DataFrame, total_bytes: int) -> DataFrame:
+        """Add the ``content`` of the lines that begin from byte ``start`` and before byte ``stop`` of each file."""
+        uri, is_lone = arrow_uri(self.location.uri()), self.location.is_file()
+
+        def line_start(file: pa.NativeFile, place: int, limit: int) -> int | None:
+            for offset in range(place - 1, limit, 2**16):
+                if (found := file.read_at(min(2**16, limit - offset), offset).find(b"\n")) >= 0:
+                    return offset + found + 1
+            return None
+
+        def read_lines(file: pa.NativeFile, start: int, stop: int, size: int) -> bytes:
+            first = line_start(file, start, stop - 1) if start else 0
+            if first is None:
+                return b""
+            limit = min(size, stop + MAX_LINE_BYTES + 2)
+            end = line_start(file, stop, limit) if stop < size else size
+            content = file.read_at((end or limit) - first, first)
+            return content + b"\n" if end is None and limit < size else content
+
+        def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            filesystem, root = FileSystem.from_uri(uri)
+            for batch in batches:
+                contents, held = [], 0
+                for done, row in enumerate(batch.to_pylist(), start=1):
+                    with filesystem.open_input_file(root if is_lone else f"{root}/{row['path']}") as file:
+                        if file.size() != row["size"]:
+                            raise OSError(f"{row['file_name']} has changed since its folder was listed")
+                        contents.append(read_lines(file, row["start"], row["stop"], row["size"]))
+                    held += len(contents[-1])
+                    if held >= BLOCK_BYTES or done == len(batch):
+                        yield batch[done - len(contents) : done].append_column("content", pa.array(contents))
+                        contents, held = [], 0
+
+        tasks = max(math.ceil(total_bytes / _BYTES_PER_TASK), ranges.sparkSession.sparkContext.defaultParallelism)
+        return ranges.repartition(tasks, "path", "start").mapInArrow(fetch, f"{ranges.schema.toDDL()}, content binary")
 
 
 def unpack_files(files: DataFrame, name: str, folder: Location, subfolder: Column | None = None) -> None:
@@ -31,11 +164,11 @@ def unpack_files(files: DataFrame, name: str, folder: Location, subfolder: Colum
     under its name only once it is whole, so a retried task does no harm and a stream never sees half a file.
     """
     folder.make_folder()
-    uri = re.sub(r"\As3[an]:", "s3:", folder.uri())
+    uri = arrow_uri(folder.uri())
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = FileSystem.from_uri(uri)
-        unfinished = f"{root}/.{uuid.uuid4().hex}"
+        unfinished = f"{root}/.{uuid.uuid4().hex}.unfinished"
         for batch in batches:
             for place in batch["place"].unique():
                 filesystem.create_dir(f"{root}{place}")
@@ -52,31 +185,5 @@ def unpack_files(files: DataFrame, name: str, folder: Location, subfolder: Colum
     contents.repartition(tasks, name).mapInArrow(write_files, f"{name} string").write.format("noop").save(mode="append")
 
 
-def read_files(spark: SparkSession, folder: str, names: DataFrame | None = None, suffix: str = "") -> DataFrame:
-    """Each file of a folder, whole and whatever its name suggests, as ``file_name`` and ``content`` of up to 2 GB.
-
-    Given the one-column table of ``names`` that the folder was unpacked from, files get those names back.
-    Otherwise they have their own, less ``suffix``.
-    """
-    files = _named(spark.read.format("binaryFile").load(folder), names, suffix)
-    # Spark gives a task at most 32 files however small they are, and each task would write a tiny file of its own.
-    tasks = math.ceil(Location(spark, folder).size() / _BYTES_PER_TASK)
-    return files.coalesce(max(tasks, spark.sparkContext.defaultParallelism))
-
-
-def stream_files(spark: SparkSession, folder: str, names: DataFrame | None = None) -> DataFrame:
-    """As :func:`read_files`, but a stream that takes in each file that appears anywhere below ``folder``."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    return _named(reader.options(recursiveFileLookup=True, **WATCH_OPTIONS).load(folder), names, suffix="")
-
-
 def _unpacked_name(name: str) -> Column:
     return F.concat(F.sha2(name, 256), F.lit(".raw"))
-
-
-def _named(files: DataFrame, names: DataFrame | None, suffix: str) -> DataFrame:
-    on_disk = F.substring_index("path", "/", -1)
-    if names is None:
-        return files.select(F.regexp_replace(on_disk, re.escape(suffix) + r"\z", "").alias("file_name"), "content")
-    named = files.join(names.toDF("file_name").distinct(), on_disk == _unpacked_name("file_name"), "left")
-    return named.select("file_name", "content")

@@ -1,5 +1,7 @@
 """Reports that follow a stream. They apply the same operators as their batch counterparts."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -11,16 +13,20 @@ from loantide.operators.snapshots import latest_versions
 from loantide.session import cached, side_by_side
 from loantide.settings import DEFAULTS, Settings
 from loantide.sources.filesystem import WATCH_OPTIONS, Location
-from loantide.sources.indicator_csv import accepted_records, rejected_lines
+from loantide.sources.indicator_csv import accepted_records, checked_lines, rejected_lines
+from loantide.sources.raw_files import RawFiles
 from loantide.sources.schemas import SCHEMAS
 from loantide.sources.tables import Table
 from loantide.streaming.keyed import KeyedTable
 from loantide.streaming.sinks import LiveReport, fold, newest_per_key, quarantine
 
+log = logging.getLogger(__name__)
+
 # The keys of a batch of up to this many loans are broadcast, so that the lookups are cut down where they lie.
 _SMALL_BATCH = 1_000_000
 
 _EXPOSURE_COLUMNS = "month date, grade int, multi_debt int, latent_default int, subprime int, balance double, n bigint"
+_INDICATOR_COLUMNS = "item_code1 string, month date, value double, n_records bigint"
 
 
 def read_arrivals(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -108,10 +114,11 @@ def live_clean_snapshots(snapshots: DataFrame, location: Location) -> LiveReport
     return LiveReport(snapshots, store, table, versions(snapshots).schema)
 
 
-def live_indicator_values(lines: DataFrame, location: Location, settings: Settings = DEFAULTS) -> LiveReport:
+def live_indicator_values(downloads: RawFiles, location: Location, settings: Settings = DEFAULTS) -> LiveReport:
     """The largest value and the number of records per series and month, over all downloads so far.
 
-    ``lines`` comes from :func:`~loantide.sources.indicator_csv.stream_indicator_lines`. Broken ones are quarantined.
+    Broken lines are quarantined. A name that begins with ``_`` or ``.`` is how uploads hide until they are whole, and
+    a stream can't take half a file back. So such files are not read, but logged and listed in ``<location>.unread``.
     """
     # A download covers all months of a few series, so the values are laid out by series.
     table = KeyedTable(location, [indicators.SERIES, "month"], "series_group")
@@ -122,16 +129,20 @@ def live_indicator_values(lines: DataFrame, location: Location, settings: Settin
             F.max("value").alias("value"), F.sum("n_records").alias("n_records")
         )
 
-    def values(rows: DataFrame) -> DataFrame:
-        return indicators.observations(accepted_records(rows)).drop("lowest")
-
     def store(batch: DataFrame, batch_id: int) -> None:
-        # Downloads are many and small, so they are opened and decoded once, many to a task.
-        with cached(batch.coalesce(batch.sparkSession.sparkContext.defaultParallelism)) as decoded:
+        with cached(checked_lines(downloads.line_blocks(batch))) as lines:
+            values = indicators.observations(accepted_records(lines)).drop("lowest")
             side_by_side(
                 batch.sparkSession,
-                lambda: table.merge(values(decoded).withColumn("series_group", series_group), add_up, batch_id),
-                lambda: quarantine(table, rejected_lines(decoded), batch_id),
+                lambda: table.merge(values.withColumn("series_group", series_group), add_up, batch_id),
+                lambda: quarantine(table, rejected_lines(lines), batch_id),
             )
 
-    return LiveReport(lines, store, table, values(lines).schema)
+    def list_unread() -> None:
+        unread, passed_over = Table(location.sibling(".unread")), downloads.passed_over()
+        if example := passed_over.first():
+            log.warning("%s is not read until it is renamed; %s lists all such", example.path, unread.location.path)
+        if example or unread.exists():
+            unread.replace(passed_over)
+
+    return LiveReport(downloads.arrivals(), store, table, StructType.fromDDL(_INDICATOR_COLUMNS), reconcile=list_unread)

@@ -30,6 +30,7 @@ class LiveReport:
         schema: The report's columns. The table may hold further ones for its own bookkeeping.
         state_partitions: If ``stream`` is an aggregation, how many state stores hold its totals. Spark would open one
             for each of the session's shuffle partitions, which on a cluster are thousands.
+        reconcile: Reports input that the stream doesn't see. It runs at each start and with each batch.
     """
 
     stream: DataFrame
@@ -37,6 +38,7 @@ class LiveReport:
     table: Table | KeyedTable
     schema: StructType
     state_partitions: int | None = None
+    reconcile: Callable[[], None] = lambda: None
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start from the saved progress, with a trigger such as ``processingTime="1 hour"``."""
@@ -44,8 +46,14 @@ class LiveReport:
         if self.state_partitions:
             narrow = {"spark.sql.shuffle.partitions": str(self.state_partitions)}
             stream = in_session(stream, private_session(stream.sparkSession, narrow))
+
+        def take_in(batch: DataFrame, batch_id: int) -> None:
+            self.store(batch, batch_id)
+            self.reconcile()
+
+        self.reconcile()
         writer = stream.writeStream.outputMode("update").option("checkpointLocation", progress)
-        return writer.foreachBatch(self.store).trigger(**trigger).start()
+        return writer.foreachBatch(take_in).trigger(**trigger).start()
 
     def catch_up(self) -> None:
         """Take in everything that has arrived so far, then stop."""

@@ -110,11 +110,11 @@ def test_importance_covers_exactly_the_predictors(medium_book):
 
 
 @pytest.mark.usefixtures("fit")
-def test_a_forecast_fails_naming_the_predictors_that_it_lacks(spark, medium_book):
-    without_housing = replace(medium_book.settings, as_of=month(201911), housing_series="nowhere")
+def test_a_forecast_fails_naming_the_predictors_that_it_lacks(spark, medium_book, tmp_path):
+    without_housing = medium_book.altered(tmp_path, housing_files="* FROM housing_files WHERE false")
     for job in (forecast.monthly_forecast, forecast.forecast_run_archive):
         with pytest.raises(MissingPredictorsError, match=": xii28_lag7, xii28_lag8, xii28_lag9$"):
-            job(spark, str(medium_book.folder), without_housing)
+            job(spark, str(without_housing.folder), replace(medium_book.settings, as_of=month(201911)))
 
 
 def test_archive_holds_one_run_per_month_each_with_its_own_fit(medium_book, issued):

@@ -2,7 +2,6 @@
 
 import threading
 from dataclasses import replace
-from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from loantide.errors import FitError, MissingPredictorsError
 from loantide.operators import accuracy, forest
 from loantide.sources.filesystem import Location
-from loantide.sources.models import SavedModel
+from loantide.sources.models import ModelRegistry
 from tests.helpers import frame, in_month_order, month, monthly, tuples
 
 SMALL = forest.ForestSettings(trees=10)
@@ -32,9 +31,8 @@ def model(matrix):
 
 
 def importance(spark, model, folder):
-    saved = SavedModel(Location(spark, folder / "model"))
-    saved.save(model, PREDICTORS)
-    return forest.feature_importance(saved.nodes(), saved.predictors())
+    saved = ModelRegistry(Location(spark, folder / "models")).register(model, {}, PREDICTORS)
+    return forest.feature_importance(saved.nodes(), saved.predictors)
 
 
 def test_the_latest_labelled_months_are_held_out(spark):
@@ -88,26 +86,18 @@ def test_noise_in_the_last_digits_changes_no_prediction(matrix):
 
 
 def test_a_reloaded_model_predicts_the_same(spark, matrix, model, tmp_path):
-    saved = SavedModel(Location(spark, tmp_path / "model"))
-    assert saved.version() is None
-    saved.save(model, PREDICTORS)
-    assert forest.predictors_of(saved.load()) == PREDICTORS
-    assert tuples(forest.score_forecast(saved.load(), matrix)) == tuples(forest.score_forecast(model, matrix))
-
-
-def test_a_failed_save_leaves_the_previous_model_in_use_and_a_finished_one_keeps_it(spark, model, tmp_path):
-    def stop_halfway(path):
-        model.stages[0].save(path)
-        raise InterruptedError
-
-    saved = SavedModel(Location(spark, tmp_path / "model"))
-    saved.save(model, PREDICTORS)
-    first = saved.version()
-    with pytest.raises(InterruptedError):
-        saved.save(SimpleNamespace(save=stop_halfway), PREDICTORS)
-    assert saved.version() == first
-    saved.save(model, PREDICTORS)
-    assert saved.version() != first and forest.predictors_of(saved.load(first)) == PREDICTORS
+    reloaded = ModelRegistry(Location(spark, tmp_path / "models")).register(model, {}, PREDICTORS).load({})
+    assert forest.predictors_of(reloaded) == PREDICTORS
+    assert tuples(forest.score_forecast(reloaded, matrix)) == tuples(forest.score_forecast(model, matrix))
+
+
+def test_empty_trees_are_told_from_unsplit_ones_without_printing_the_forest(spark, monkeypatch):
+    monkeypatch.setattr(forest._RegressionModel, "toDebugString", property(pytest.fail))
+    train = monthly(spark, x=range(4), prr3=[0, 0, 0, 1])
+    grown = forest.train_forecaster(train, ["x"], forest.ForestSettings(trees=200)).stages[1]
+    roots = [tree.rootNode() for tree in grown._java_obj.trees()]
+    empty = sum(root.impurityStats().count() == 0 for root in roots)
+    assert 0 < forest._empty_trees(grown) == empty < sum(root.prediction() == 0 for root in roots)
 
 
 @pytest.mark.parametrize("months", [1, 3, 5])

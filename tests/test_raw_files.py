@@ -4,24 +4,34 @@ import csv
 import re
 from collections import Counter
 from contextlib import suppress
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PythonException
 
 from loantide import Settings
+from loantide.cli import main
 from loantide.plans import intake, market, replay
-from loantide.sources import indicator_csv
+from loantide.plans.live import follow
+from loantide.sources import indicator_csv, raw_files
 from loantide.sources.filesystem import Location
 from loantide.sources.housing import read_positional_series
-from loantide.sources.raw_files import unpack_files
+from loantide.sources.raw_files import BLOCK_BYTES, RawFiles, unpack_files
 from tests.helpers import frame, month, tuples, write_inputs
 
 HEADER = b"time,stat_name,item_code1,item_name1,item_name2,item_name3,data_value"
 
 
-def read_download(spark, folder, *lines, end=b"\n"):
+def read_download(spark, folder, *lines, end=b"\n", block_bytes=BLOCK_BYTES):
     (folder / "download.csv").write_bytes(end.join([HEADER, *lines]))
-    return indicator_csv.read_indicator_lines(spark, str(folder))
+    return indicator_csv.checked_lines(RawFiles(Location(spark, folder)).line_blocks(block_bytes=block_bytes))
+
+
+def write_files(folder, contents):
+    for name, content in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
 
 
 def parse_by_hand(book):
@@ -50,16 +60,15 @@ def test_any_name_survives_the_file_system(spark, tmp_path):
     names += ["똠" * 100, "x.gz", "x" * 10_000]
     files = frame(spark, "name string, content string", [(name, "1") for name in names])
     unpack_files(files, "name", Location(spark, tmp_path / "my files"))
-    series = read_positional_series(spark, str(tmp_path / "my files"), "value", month(198601), files.select("name"))
+    unpacked = RawFiles(Location(spark, tmp_path / "my files"), files.select("name"))
+    series = read_positional_series(unpacked, "value", month(198601))
     assert tuples(series, "series_name") == sorted((name,) for name in names)
     assert [path.name for path in tmp_path.iterdir()] == ["my files"]
 
 
 def test_plain_folders_serve_as_the_tables_of_raw_files(spark, tmp_path):
     contents = {"housing_files/national.txt": b"\n" * 228 + b"7", "indicator_files/a.csv": HEADER + b"\n201801,,X,,,,2"}
-    for name, content in contents.items():
-        (tmp_path / name).parent.mkdir()
-        (tmp_path / name).write_bytes(content)
+    write_files(tmp_path, contents)
     assert tuples(market.housing_index_load(spark, str(tmp_path))) == [("national", month(200501), 7)]
     assert tuples(intake.indicator_csv_ingest(spark, str(tmp_path)), "file_name", "data_value") == [("a.csv", "2")]
     assert tuples(replay.stream_indicator_files(spark, str(tmp_path))) == [("X", month(201801), 2, 1)]
@@ -83,6 +92,98 @@ def test_no_line_is_lost_under_any_name_in_batch_or_stream(spark, tmp_path, name
     assert spark.conf.get("spark.sql.legacy.javaCharsets") == "false"
 
 
+def test_hidden_names_are_read_and_every_file_is_accounted_for(spark, tmp_path):
+    names, markers = [".c", "_b", "_old/e", "a", "sub/a"], ["_SUCCESS", "_temporary/0/a", "f._COPYING_", ".gone.crc"]
+    download, index = HEADER + b"\n201801,,X,,,,2\nbroken", b"\n" * 229 + b"7"
+    write_files(tmp_path / "indicator_files", dict.fromkeys(names + markers, download) | {"empty": b""})
+    write_files(tmp_path / "housing_files", {f"{name}.txt": index for name in names} | {"empty.txt": b""})
+    write_files(tmp_path / "housing_files", dict.fromkeys(markers, index))
+    job = spark, str(tmp_path), Settings(output_dir=str(tmp_path / "out"))
+
+    assert tuples(intake.indicator_csv_ingest(*job), "file_name") == [(name,) for name in names]
+    assert tuples(market.housing_index_load(*job).dropna()) == [(name, month(200502), 7) for name in names]
+    assert tuples(replay.stream_indicator_files(*job, deliveries=1)) == [("X", month(201801), 2, 5)]
+    expected = [(name, "loaded", 1, 1) for name in names] + [(name, "marker", 0, 0) for name in markers]
+    report = tuples(market.raw_file_reconciliation(*job), "file_name", "status", "n_usable", "n_unusable")
+    assert report == sorted([*expected, ("empty", "nothing usable", 0, 0)] * 2)
+
+
+def test_a_hidden_file_that_is_delivered_again_is_loaded_again(spark, tmp_path):
+    settings = Settings(output_dir=str(tmp_path / "out"))
+    for value in (7, 8):
+        write_files(tmp_path, {"housing_files/_b.txt": b"\n" * 228 + b"%d" % value})
+        assert tuples(market.housing_index_load(spark, str(tmp_path), settings), "housing_index") == [(value,)]
+
+
+def test_a_followed_folder_reports_hidden_files_and_counts_them_once_they_are_renamed(spark, tmp_path, caplog):
+    inbox, settings = tmp_path / "in box" / "indicator_files", Settings(output_dir=str(tmp_path / "out"))
+    write_files(inbox, dict.fromkeys(["a.csv", "_b.csv", ".old/c.csv", "_SUCCESS"], HEADER + b"\n201801,,X,,,,2"))
+
+    def counted_and_unread():
+        report = follow(spark, "indicator_values", str(inbox.parent), settings)
+        report.catch_up()
+        unread = spark.read.parquet(f"{tmp_path}/out/live/indicator_values.unread")
+        return report.read().first().n_records, tuples(unread, "path")
+
+    assert counted_and_unread() == (1, [(".old/c.csv",), ("_b.csv",)]) and "until it is renamed" in caplog.text
+    (inbox / "_b.csv").rename(inbox / "b.csv")
+    assert counted_and_unread() == (2, [(".old/c.csv",)])
+
+
+@pytest.mark.parametrize("block_bytes", [1, 2, 7, 64])
+def test_any_block_size_gives_each_line_once_under_its_number(spark, tmp_path, block_bytes):
+    random = Random(block_bytes)
+    pieces = [b"\n", b"\r\n", b"\r", b"a", b"\x8c\x63", b"b" * 20]
+    contents = {str(number): b"".join(random.choices(pieces, k=number * 4)) for number in range(12)}
+    write_files(tmp_path, contents)
+    lines = indicator_csv.checked_lines(RawFiles(Location(spark, tmp_path)).line_blocks(block_bytes=block_bytes))
+    assert tuples(lines, "file_name", "line_no", "raw_line") == sorted(
+        (name, number, line)
+        for name, content in contents.items()
+        for number, line in enumerate(re.split(rb"\r?\n|\r\Z", content), start=1)
+        if line and number > 1
+    )
+
+
+def test_one_large_file_is_shared_by_many_tasks_in_bounded_blocks(spark, tmp_path):
+    (tmp_path / "_all.csv").write_bytes(b"123456789\n" * 100_000)
+    blocks = RawFiles(Location(spark, tmp_path / "_all.csv")).line_blocks(block_bytes=10_005)
+    sizes, tasks = zip(*tuples(blocks.selectExpr("length(content) AS size", "spark_partition_id() AS task")))
+    assert sum(sizes) == 10**6 and max(sizes) == 10_010 and len(set(tasks)) > 1
+
+
+@pytest.mark.parametrize("block_bytes", [16, 10_000])
+def test_an_endless_line_is_quarantined_without_harming_its_neighbours(spark, tmp_path, monkeypatch, block_bytes):
+    for module in (raw_files, indicator_csv):
+        monkeypatch.setattr(module, "MAX_LINE_BYTES", 50)
+    records = (b",,,,,," + b"x" * (size - 6) for size in (50, 51, 500, 7, 500))
+    problems = tuples(read_download(spark, tmp_path, *records, block_bytes=block_bytes), "line_no", "problem")
+    assert problems == list(enumerate([None, "too long", "too long", None, "too long"], start=2))
+
+
+def test_a_file_that_changes_after_the_listing_fails_the_job(spark, tmp_path):
+    lines = read_download(spark, tmp_path, b"1,2,3,4,5,6,7")
+    (tmp_path / "download.csv").write_bytes(HEADER)
+    with pytest.raises(PythonException, match="download.csv has changed"):
+        lines.collect()
+
+
+def test_the_catalogue_of_one_download_by_hand(spark, tmp_path):
+    records = ["201801,,A,힣,,,1", "201801,,A,힣,,, 2 ", "201803,,A,똠,,,3", "2018Q1,,A,똠,,,4", "201712,,A,,,,-"]
+    records += ["201712,,A,,,,NaN", "201712,,A,,,,", "201801,,a,,,,x", "201805,,,y,,,5", "201805,,,z,,,5"]
+    records += ["201805,,,z,,,5", "", "too,few", '1,"2,3,4,5,6,7']
+    write_files(tmp_path, {".all.csv": b"\r\n".join([HEADER, *(line.encode("cp949") for line in records)])})
+    assert main(["catalog", f"{tmp_path}/.all.csv", f"--output={tmp_path}/out", f"--save={tmp_path}/result"]) == 0
+    assert tuples(spark.read.parquet(f"{tmp_path}/result")) == [
+        (None, "z", 2, 3, 3, 1, month(201805), month(201805), 2),
+        ("A", "똠", 2, 7, 3, 2, month(201801), month(201803), 2),
+        ("a", None, 0, 1, 0, 0, None, None, 2),
+    ]
+    (lines,) = tmp_path.glob("out/runs/*/downloads/*/lines")
+    outcomes = Counter(tuples(spark.read.parquet(str(lines)), "outcome", "problem"))
+    assert outcomes == {("accepted", None): 11, ("quarantined", "malformed"): 2}
+
+
 def test_housing_trends_write_no_files(spark, tmp_path):
     inputs = write_inputs(tmp_path / "in", housing_files=[{"series_name": "똠" * 100, "content": "1\n" * 240}])
     for job in (market.housing_trend_ratios, market.housing_trend_labels):
@@ -94,7 +195,8 @@ def test_unreadable_lines_keep_their_place(spark, tmp_path):
     (tmp_path / "crlf.txt").write_bytes(b"\r\n-\r\n 1.5 \r\n\r\n")
     (tmp_path / "lf.txt").write_bytes(b"1,204.5\n2\r3\n4")
     (tmp_path / "empty.txt").write_bytes(b"")
-    assert tuples(read_positional_series(spark, str(tmp_path), "value", month(199911))) == [
+    files = RawFiles(Location(spark, tmp_path), suffix=".txt")
+    assert tuples(read_positional_series(files, "value", month(199911))) == [
         ("crlf", month(199911), None),
         ("crlf", month(199912), None),
         ("crlf", month(200001), 1.5),
@@ -131,10 +233,10 @@ def test_very_long_labels_are_kept_whole(spark, tmp_path):
     assert tuples(indicator_csv.accepted_records(read_download(spark, tmp_path, line)), "stat_name") == [(label,)]
 
 
-def test_every_two_byte_code_decodes_as_it_should_even_in_a_file_larger_than_a_split(spark, tmp_path, session_setting):
-    session_setting("spark.sql.files.maxPartitionBytes", "64k")
+def test_every_two_byte_code_decodes_as_it_should_even_in_a_file_of_several_blocks(spark, tmp_path):
     codes = [bytes([lead, trail]) for lead in range(0x80, 0x100) for trail in range(0x30, 0x100)]
-    lines = read_download(spark, tmp_path, *(b"%s,%s,,,,," % (code.hex().encode(), code) for code in codes))
+    records = (b"%s,%s,,,,," % (code.hex().encode(), code) for code in codes)
+    lines = read_download(spark, tmp_path, *records, block_bytes=2**16)
     expected = [(code.hex(), code.decode("cp949", "replace")) for code in codes]
     assert lines.count() == len(codes)
     assert tuples(indicator_csv.accepted_records(lines), "obs_month", "stat_name") == [

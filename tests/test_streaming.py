@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from loantide.operators import bureau, grading
 from loantide.session import side_by_side
 from loantide.sources.filesystem import Location
-from loantide.sources.indicator_csv import stream_indicator_lines
+from loantide.sources.raw_files import RawFiles
 from loantide.sources.tables import Table
 from loantide.streaming import keyed, reports
 from loantide.streaming.keyed import KeyedTable
@@ -111,8 +111,7 @@ def test_exposure_adds_a_repeated_batch_once(spark, inbox, crash_and_restart):
 
 
 def test_downloads_count_once_and_broken_lines_are_quarantined_once(spark, inbox, crash_and_restart):
-    lines = stream_indicator_lines(spark, str(inbox.folder))
-    values = reports.live_indicator_values(lines, inbox.location)
+    values = reports.live_indicator_values(RawFiles(Location(spark, inbox.folder)), inbox.location)
     (inbox.folder / "first.csv").write_bytes(b"header\n201801,,A,,,,10.2\n")
     values.catch_up()
     # The last line is made up to be broken.

@@ -1,6 +1,5 @@
 """Other indicator sources, features and model choices: each takes effect, and none disturbs the standard results."""
 
-import json
 import tomllib
 from dataclasses import replace
 
@@ -14,6 +13,7 @@ from loantide.operators.features import FEATURES, Feature
 from loantide.operators.forest import ForestSettings
 from loantide.plans import effects, forecast
 from loantide.plans.month_end import run_month_end
+from loantide.sources.filesystem import Location
 from loantide.sources.schemas import SCHEMAS
 from tests.helpers import assert_same_rows, month, tuples
 from tests.test_apc_jobs import dense_period_effect
@@ -46,7 +46,9 @@ def test_the_month_end_runs_from_raw_downloads_alone(spark, small_book, tmp_path
     from_files = replace(settings, indicator_source="indicator_files")
     stages = run_month_end(spark, str(inputs), str(output), month(202002), from_files)
     assert tuples(stages.where("NOT reused"), "stage") == [("housing_index_load",)]
-    for name in ("forecaster", "forecasts", "runs/2020-02/macro_indicator_table", "runs/2020-02/feature_matrix"):
+    store = forecast.forecaster_store(Location(spark, output))
+    assert store.in_use(from_files.definition) and not store.in_use(settings.definition)
+    for name in ("forecasts", "runs/2020-02/macro_indicator_table", "runs/2020-02/feature_matrix"):
         assert list(output.glob(f"variants/indicator_files-*/{name}")) and not (output / name).exists()
 
 
@@ -76,9 +78,9 @@ def test_screening_adds_the_series_that_lead_in_the_training_months(spark, small
             np.testing.assert_allclose(rows.value, lagged[rows.index], atol=1e-9)
     assert rmse((rows.pred - rows.prr3)[rows.split == "train"]) < 0.5 * rows.prr3.std()
 
-    (description,) = book.output_dir.glob("variants/*/forecaster/in_use.json")
-    assert [feature["series"] for feature in json.loads(description.read_text())["features"][-3:]] == list(leaders)
-    assert not (book.output_dir / "forecaster").exists() and not (book.output_dir / "forecasts").exists()
+    store = forecast.forecaster_store(Location(spark, book.output_dir))
+    assert [feature["series"] for feature in store.version(1).definition["features"][-3:]] == list(leaders)
+    assert not store.in_use(book.settings.definition) and not (book.output_dir / "forecasts").exists()
 
 
 def test_each_combination_of_choices_equals_a_run_under_those_settings(spark, medium_book):
