@@ -84,6 +84,8 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``score``, the chance of label 1, and ``predicted``, which is 1 from a score of 0.5 on.
 
     They take the place of columns with those names. Only the text is read, and all of it. Null scores like empty.
+    Each row is scored on its own, so repeated rows stay and score alike, and no rows give no rows. A text must fit
+    into one task.
     """
     settings = model.settings
     # The mean and the output layer are both linear, so each vector is reduced to its class scores beforehand.

@@ -4,7 +4,7 @@ One logistic model per category reads a document's cues and the chances that the
 says whether the document is toxic at all. Later links are trained on out-of-fold chances, so they learn to trust
 earlier ones only as far as those hold up on documents that they haven't seen.
 
-Cues are the hashed words and character n-grams that lean most towards a category. Spark picks them by counting over
+Cues are all the hashed words and character n-grams that lean towards a category. Spark picks them by counting over
 the sample, and only the sample's cue numbers are collected for the fits.
 """
 
@@ -37,8 +37,6 @@ _SCORING_BYTES = 2**21
 class ToxicitySettings:
     # The most labelled documents that are trained on. All documents are scored.
     max_examples: int = 20_000
-    # For each labelled category.
-    max_cues: int = 1000
     gram_lengths: tuple[int, ...] = (4, 5, 6)
     hash_bits: int = 22
     # How many categories to tell apart among the toxic examples, if the labels don't name any.
@@ -128,7 +126,8 @@ def score_toxicity(docs: DataFrame, chain: ToxicityChain) -> DataFrame:
     """Add ``categories`` (a chance for each), ``toxicity`` (that of any) and ``toxic`` (above the threshold).
 
     They take the place of columns with those names. Only the text is read, and all of it. A text without any cue,
-    such as a null or empty one, is never toxic.
+    such as a null or empty one, is never toxic. Each row is scored on its own, so repeated rows stay and score alike,
+    and no rows give no rows. A text must fit into one task.
     """
     return with_fields(docs, _verdict(chain))
 
@@ -153,7 +152,7 @@ def _verdict(chain: ToxicityChain) -> Column:
 
 
 def _pick_cues(examples: DataFrame, categories: int, settings: ToxicitySettings, scratch: Scratch) -> np.ndarray:
-    """The hashes, in ascending order, of the features that lean most towards each category."""
+    """The hashes, in ascending order, of the features that lean towards a category. ``hash_bits`` bounds them."""
     names = [f"in_{number}" for number in range(categories)]
     counts = examples.mapInArrow(
         lambda batches: _count_features(batches, names, settings),
@@ -162,13 +161,12 @@ def _pick_cues(examples: DataFrame, categories: int, settings: ToxicitySettings,
     counts = counts.groupBy("feature").agg(*(F.sum(name).alias(name) for name in ("in_all", *names)))
     counts = scratch.save(counts.where(" OR ".join(f"{name} > 1" for name in names)))
     shares = examples.agg(*(F.avg(F.col("labels")[number]) for number in range(categories))).first()
-    cues = set()
+    leans = F.lit(False)
     for name, share in zip(names, shares):
         if share and share < 1:
             lean = (F.col(name) - F.col("in_all") * share) / F.sqrt(F.col("in_all") * share * (1 - share))
-            best = counts.where(lean > _LEAST_LEAN).orderBy(lean.desc(), "feature").take(settings.max_cues)
-            cues.update(row.feature for row in best)
-    return np.array(sorted(cues), np.int32)
+            leans |= lean > _LEAST_LEAN
+    return np.sort(counts.where(leans).select("feature").toArrow()["feature"].to_numpy())
 
 
 def _count_features(

@@ -1,19 +1,26 @@
 """The quality and toxicity classifiers, judged on documents whose labels they never saw."""
 
+import math
+from collections import Counter
+from functools import cache
 from random import Random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from loantide.llm import reports
+from loantide.llm import quality, reports
 from loantide.llm.examples import labelled_sample
 from loantide.llm.linear import SparseRows, fit_logistic, sigmoid
 from loantide.llm.quality import QualitySettings, score_quality, train_quality_model
+from loantide.llm.subwords import Subwords
 from loantide.llm.tables import read_table
 from loantide.llm.toxicity import ToxicitySettings, drop_toxic, fit_chain, score_toxicity, train_toxicity_chain
+from loantide.llm.words import VERBATIM, Words
 from tests.helpers import frame, tuples
+from tests.llm.brute_force import alphanumeric_words
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_folder, with_clashing_columns
+from tests.test_retries import dying_once
 
 
 def rates(scored, truth, verdict):
@@ -26,6 +33,11 @@ def sparse(matrix):
     return SparseRows(*np.nonzero(matrix), matrix[np.nonzero(matrix)].astype(float), matrix.shape)
 
 
+@cache
+def word_features(word, settings):
+    return Subwords(Words([word], VERBATIM), settings.gram_lengths, settings.hash_bits).features.tolist()
+
+
 @pytest.fixture(scope="module")
 def marked_corpus(spark):
     """Made-up words stand in for two categories of abuse; the second half of the documents has no labels."""
@@ -63,6 +75,43 @@ def test_the_chain_predicts_each_labelled_category(spark, marked_corpus):
     assert (chain.links[-1].weights[-2:] > 1).all()
 
 
+def test_quality_scores_equal_a_mean_taken_word_by_word_even_if_tasks_die(spark, marked_corpus):
+    docs, labels = marked_corpus
+    model = train_quality_model(docs, labels, "abusive", QualitySettings(least_steps=200, rounds=1))
+    texts, expected = [*ODD_TEXTS, "w1 grumph2 w1 w3 w4 w5 w1", " ".join(prose(Random(11), 150_000, 300))], []
+    for words in ((text or "").encode().split() for text in texts):
+        echoes = sum(word in words[max(place - quality._ECHO_REACH, 0) : place] for place, word in enumerate(words))
+        bag = Counter(feature for word in words for feature in word_features(word, model.settings))
+        bag.update({-4: quality._MARKER_WEIGHT, -3: quality._MARKER_WEIGHT * echoes})
+        mean = sum(count * model.parameters[row].astype(float) for row, count in bag.items()) / bag.total()
+        expected.append(1 / (1 + math.exp((model.parameters[-2] - model.parameters[-1]) @ mean)))
+    scored = score_quality(dying_once(documents(spark, enumerate(texts), 2)), model)
+    assert [score for _, score in tuples(scored, "doc_id", "score")] == pytest.approx(expected, abs=1e-5)
+
+
+def test_cues_and_chances_equal_those_worked_out_word_by_word_even_if_tasks_die(marked_corpus):
+    (docs, labels), settings = marked_corpus, ToxicitySettings()
+    rows = tuples(docs.join(labels, "doc_id"), "doc_id", "text", "abusive")
+    words, share = [alphanumeric_words(text) for _, text, _ in rows], np.mean([row[2] for row in rows])
+    features = [{feature for word in own for feature in word_features(word, settings)} for own in words]
+    in_all = Counter(feature for own in features for feature in own)
+    in_toxic = Counter(feature for own, row in zip(features, rows) if row[2] for feature in own)
+    bar = {feature: max(1, n * share + 3 * math.sqrt(n * share * (1 - share))) for feature, n in in_all.items()}
+    chain = train_toxicity_chain(dying_once(docs), labels, ["abusive"])
+    assert chain.cues.tolist() == sorted(feature for feature, n in in_toxic.items() if n > bar[feature])
+
+    expected = []
+    for own, own_words in zip(features, words):
+        cues, chances = [at for at, cue in enumerate(chain.cues.tolist()) if cue in own], [1.0]
+        for link in chain.links:
+            length = math.sqrt(1 + sum(link.scales[cues] ** 2) + len(own_words) / 2000)
+            odds = link.scales[cues] @ link.weights[cues] / length + link.weights[len(chain.cues) :] @ chances
+            chances.append(1 / (1 + math.exp(-odds)))
+        expected.append(chances[-1])
+    scored = tuples(score_toxicity(dying_once(docs), chain), "doc_id", "toxicity")
+    assert [chance for _, chance in scored] == pytest.approx(expected)
+
+
 def test_kinds_are_told_apart_without_their_labels(spark, marked_corpus):
     docs, labels = marked_corpus
     chain = train_toxicity_chain(docs, labels, ["abusive"], ToxicitySettings(kinds=2))
