@@ -59,6 +59,18 @@ def number_rows(
     return rows.join(starts, [*keys, "stretch"]).withColumn(name, F.col(name) + within - 1).drop("stretch")
 
 
+def number_ranges(rows: DataFrame, keys: Sequence[str], order: str, size: str, name: str) -> DataFrame:
+    """As ``number_rows``, but each row takes ``size`` numbers and is given the first. ``order`` must be unique."""
+
+    def sum_before(partition: Sequence[str], by: str) -> Column:
+        return F.sum(size).over(Window.partitionBy(*partition).orderBy(by)) - F.col(size)
+
+    rows, stretch = rows.withColumn("stretch", F.pmod(F.xxhash64(order), F.lit(_STRETCHES))), [*keys, "stretch"]
+    sizes = rows.groupBy(stretch).agg(F.sum(size).alias(size))
+    starts = sizes.select(*stretch, sum_before(keys, "stretch").alias(name))
+    return rows.join(starts, stretch).withColumn(name, F.col(name) + sum_before(stretch, order)).drop("stretch")
+
+
 def deal_into_tiles(members: DataFrame, keys: Sequence[str], member: str, share: Column, settled: Column) -> DataFrame:
     """Repeat the members of each group into tiles of bounded size, in which they can be compared with each other.
 

@@ -6,19 +6,28 @@ records only into it, removing one moves only its own, and changing a weight mov
 """
 
 import math
-import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loantide.llm.columns import columns_except, quoted
-from loantide.llm.groups import number_rows
-from loantide.operators.skew import MIN_HOT_ROWS, find_hot_keys, row_place
+from loantide.llm.groups import number_ranges
 
 # Equal shards numbered from 0, or the weight of each shard by its number.
 Shards = int | Mapping[int, float]
 
+# The slots of a row with more copies are filled by several tasks. That has no effect on the result.
+_COPIES_PER_TASK = 1000
+
+# Options under which different rows have different JSON.
+_EXACT_JSON = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timeZone": "UTC",
+    "ignoreNullFields": "false",
+}
+
 
 def shard_of(key: Column, shards: Shards) -> Column:
     """The shard of a key, which is hashed as text so that widening its type moves nothing. Null is a key too."""
@@ -34,25 +43,27 @@ def shard_of(key: Column, shards: Shards) -> Column:
     return F.array_min(F.zip_with(F.lit(list(numbers)), F.lit(list(rates)), draw))["shard"]
 
 
-def assign_shards(rows: DataFrame, key: str, shards: Shards, min_hot_rows: int = MIN_HOT_ROWS) -> DataFrame:
+def assign_shards(rows: DataFrame, key: str, shards: Shards) -> DataFrame:
     """Add each row's ``shard`` and its ``slot`` there, in place of columns with those names.
 
-    Slots run from 0 without gaps, in a shuffled order that the keys decide. Rows with equal keys, or with none, share
-    a shard and get a slot each. If one key has so many rows that it would overload a task, which a job over the keys
-    looks for at once, their places in the input spread them over the slots.
+    Slots run from 0 without gaps, in a shuffled order that only the contents of the rows decide. Rows with equal keys,
+    or with none, share a shard and get a slot each. Identical rows travel as one and get consecutive slots. No rows
+    give no rows. ``rows`` is read twice, and a row must fit into one task.
     """
-    column, spread = F.col(quoted(key)), F.lit(None).cast("long")
-    if hot := find_hot_keys(rows, [[quoted(key)]], min_hot_rows):
-        spread = F.when(F.xxhash64(column).isin(hot[0]), row_place(rows))
-    hashable = [quoted(name) for name, kind in rows.dtypes if not re.search("map<|variant", kind)]
-    wrapped = rows.select(
-        F.struct(*columns_except(rows, ["shard", "slot"])).alias("row"),
-        shard_of(column, shards).alias("shard"),
-        column.alias("key"),
-        spread.alias("spread"),
-        F.xxhash64(*hashable).alias("contents"),
-    )
-    return number_rows(wrapped, ["shard"], ["key", "spread"], "slot", ["contents"]).select("row.*", "shard", "slot")
+    row = F.struct(*columns_except(rows, ["shard", "slot"]))
+    wrapped = rows.select(row.alias("row"), shard_of(F.col(quoted(key)), shards).alias("shard"))
+    wrapped = wrapped.withColumn("digest", F.unhex(F.md5(F.to_json(F.struct("*"), _EXACT_JSON))))
+    counted = wrapped.groupBy("shard", "digest").agg(F.count("*").alias("copies"))
+    ranges = number_ranges(counted, ["shard"], "digest", "copies", "slot")
+    placed = wrapped.drop("shard").dropDuplicates(["digest"]).join(ranges.hint("merge"), "digest")
+
+    # Pieces of the square root keep both their number and their length small.
+    placed = placed.selectExpr("*", "slot + copies - 1 AS last", "ceil(sqrt(copies)) AS step")
+    pieces = placed.withColumn("slot", F.explode(F.sequence("slot", "last", "step")))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_large = F.col("copies") > _COPIES_PER_TASK
+    pieces = pieces.where(~is_large).union(pieces.where(is_large).repartition(tasks, "shard", "slot"))
+    return pieces.selectExpr("row.*", "shard", "explode(sequence(slot, least(last, slot + step - 1))) AS slot")
 
 
 def moved_records(rows: DataFrame, key: str, before: Shards, after: Shards) -> DataFrame:

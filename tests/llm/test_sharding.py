@@ -1,14 +1,17 @@
 """Rendezvous hashing follows the weights and moves no more records than it must."""
 
+import math
 from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from loantide.llm.sharding import assign_shards, moved_records, shard_of, write_shards
 from tests.helpers import tuples
 from tests.llm.corpora import ODD_TEXTS, documents, with_clashing_columns
+from tests.test_retries import dying_once
 
 ROWS = 60_000
 
@@ -31,6 +34,37 @@ def test_a_change_moves_records_only_to_or_from_the_changed_shard(spark, after,
     assert dict(moves.collect()) == pytest.approx({shard: ROWS * share}, rel=0.04)
 
 
+def test_each_key_goes_to_the_shard_with_the_shortest_wait(spark):
+    def wait(key, shard):
+        draw = xxhash.xxh64_intdigest(shard.to_bytes(4, "little"), xxhash.xxh64_intdigest(str(key), 42))
+        return -math.log(((draw >> 12) + 0.5) / 2**52) / weights[shard]
+
+    weights = {0: 1, 4: 2.5, 9: 0.5}
+    expected = [(key, min(weights, key=lambda shard: wait(key, shard))) for key in range(500)]
+    assert tuples(assign_shards(spark.range(500), "id", weights), "id", "shard") == expected
+
+
+def test_slots_depend_on_neither_layout_nor_settings_nor_dying_tasks(spark, session_setting, tmp_path):
+    rows = spark.range(6000, numPartitions=2).selectExpr("if(id < 3000, 7, id) AS key", "if(id < 1500, 0, id) AS value")
+    expected = tuples(assign_shards(rows, "key", 3))
+    assert Counter(row[:2] for row in expected) == Counter(tuples(rows))
+    assert tuples(assign_shards(dying_once(rows), "key", 3)) == expected
+    rows.repartition(5).write.parquet(f"{tmp_path}/in")
+    session_setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session_setting("spark.sql.shuffle.partitions", "3")
+    assert tuples(assign_shards(spark.read.parquet(f"{tmp_path}/in"), "key", 3)) == expected
+
+
+def test_rows_that_barely_differ_are_not_taken_for_copies(spark):
+    rows = spark.range(8).selectExpr(
+        "1 AS key",
+        "if(id % 2 = 0, array(1, NULL), array(NULL, 1)) AS list",
+        "timestamp_micros(id div 2 % 2) AS moment",
+        "if(id < 4, '', NULL) AS text",
+    )
+    assert tuples(assign_shards(rows, "key", 2), *rows.columns) == tuples(rows)
+
+
 def test_the_type_of_a_key_does_not_matter(spark):
     assert spark.range(1000).where(shard_of(F.col("id"), 8) != shard_of(F.col("id").cast("int"), 8)).isEmpty()
 
@@ -52,7 +86,7 @@ def test_identical_rows_are_numbered_in_many_tasks(spark, session_setting, tmp_p
     session_setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     session_setting("spark.sql.adaptive.enabled", "false")
     spark.range(8000).selectExpr("if(id % 2 = 0, NULL, id) AS key", "map(1, 2) AS tags").write.parquet(f"{tmp_path}/in")
-    assigned = assign_shards(spark.read.parquet(f"{tmp_path}/in"), "key", 1, min_hot_rows=500)
+    assigned = assign_shards(spark.read.parquet(f"{tmp_path}/in"), "key", 1)
     rows = assigned.select("slot", F.spark_partition_id().alias("task")).collect()
     assert sorted(row.slot for row in rows) == list(range(8000))
     assert max(Counter(row.task for row in rows).values()) < 2000
