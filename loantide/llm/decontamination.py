@@ -1,21 +1,25 @@
 """Finding benchmark text in a training corpus with suffix arrays.
 
 Each task cuts its documents into shards, builds a suffix array over each, and binary-searches it for every suffix of
-every benchmark item. The corpus is read once and is not shuffled.
+every benchmark item. The corpus is read once and is not shuffled. The benchmark is saved to shared storage, from
+which tasks take it a block at a time, so it may be of any size.
 """
 
-import math
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loantide.llm.arrays import as_lists, as_structs, covered, expand_ranges, offsets_of, run_starts, slices, sum_each
 from loantide.llm.columns import columns_except, id_and_text, per_text, quoted, with_fields
 from loantide.llm.lineage import saved
 from loantide.llm.suffix_array import Sequences, SuffixArray
-from loantide.llm.words import ALPHANUMERIC, Words
+from loantide.llm.words import ALPHANUMERIC, Words, as_bytes
+from loantide.sources.filesystem import arrow_uri
 
 # Text per suffix array. A longer document is a shard of its own.
 _SHARD_BYTES = 2**22
@@ -23,6 +27,13 @@ _SHARD_BYTES = 2**22
 # Pairs of a document and a benchmark suffix that are measured at once.
 _PAIRS_AT_ONCE = 2**19
 
+_ITEMS_PER_READ = 16
+
+_WORD_PATTERN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+
+# The ids of some items, and their words.
+_Block = tuple[pa.Array, Sequences]
+
 _ADDED = ["n_words", "hit_words", "matches"]
 _FOUND = """
     n_words long, hit_words array<int>,
@@ -45,35 +56,23 @@ def mark_benchmark_overlap(
       ``item_start``, ``start`` in the document and ``length``, all in words.
 
     Null texts have no words on either side. Each row of ``docs`` is judged on its own, whatever its id. A repeated
-    item counts once, and one without an id matches like any other. The benchmark is broadcast in blocks of about
-    ``block_bytes``; each further block costs another pass over the corpus.
+    item counts once, and one without an id matches like any other. An empty benchmark matches nothing, and no
+    documents give no rows. A task must hold one whole text of each side, and about ``block_bytes`` of the benchmark.
     """
     if window_words < 1:
         raise ValueError("a window needs at least one word")
-    items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string").cast("binary"))
-    items = items.where(F.isnotnull("text")).distinct()
-    size = items.agg(F.sum(F.length("text") + F.coalesce(F.octet_length("item_id"), F.lit(0)))).first()[0]
-    blocks = math.ceil((size or 1) / block_bytes)
+    items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string"))
+    items = saved(items.where(F.isnotnull("text")).distinct())
+    size, depth = items.agg(F.sum(F.octet_length("text")), F.max(F.regexp_count("text", F.lit(_WORD_PATTERN)))).first()
+    files, kept = list(map(arrow_uri, items.inputFiles())), []
 
-    def found_in(block: int) -> Column:
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        shared = docs.sparkSession.sparkContext.broadcast([(item_id, bytes(text)) for item_id, text in own])
-        prepared = []
-
-        def search(texts: list[bytes]) -> pa.StructArray:
-            if not prepared:
-                item_ids = pa.array([item_id for item_id, _ in shared.value], pa.string())
-                prepared.extend([item_ids, Sequences(Words([text for _, text in shared.value], ALPHANUMERIC))])
-            return _search_shard(texts, *prepared, window_words)
-
-        return per_text(search, _FOUND, _SHARD_BYTES)
+    def search(texts: list[bytes]) -> pa.StructArray:
+        if not kept and (size or 0) <= block_bytes:
+            kept.extend(_read_blocks(files, block_bytes))
+        return _search_shard(texts, kept or _read_blocks(files, block_bytes), window_words, depth or 1)
 
     marked = docs.select("text", F.struct(*columns_except(docs, ["text", *_ADDED])).alias("others"))
-    marked = with_fields(marked, found_in(0))
-    for block in range(1, blocks):
-        marked = saved(marked).withColumn("more", found_in(block))
-        merged = {name: F.array_union(name, f"more.{name}") for name in ("hit_words", "matches")}
-        marked = marked.withColumns(merged).drop("more")
+    marked = with_fields(marked, per_text(search, _FOUND, _SHARD_BYTES))
     marked = marked.withColumns({name: F.sort_array(name) for name in ("hit_words", "matches")})
     order = [quoted(name) for name in docs.columns if name.lower() not in _ADDED]
     return marked.select("others.*", "text", *_ADDED).select(*order, *_ADDED)
@@ -102,13 +101,48 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, window_words: int = 10)
     )
 
 
-def _search_shard(texts: list[bytes], item_ids: pa.Array, tests: Sequences, window_words: int) -> pa.StructArray:
+def _read_blocks(files: list[str], block_bytes: int) -> Iterator[_Block]:
+    ids, texts, held = [], [], 0
+    for filesystem, path in map(FileSystem.from_uri, files):
+        with pq.ParquetFile(path, filesystem=filesystem) as file:
+            for items in file.iter_batches(_ITEMS_PER_READ, use_threads=False):
+                if held >= block_bytes:
+                    yield pa.array(ids, pa.string()), Sequences(Words(texts, ALPHANUMERIC))
+                    ids, texts, held = [], [], 0
+                ids += items["item_id"].to_pylist()
+                texts += as_bytes(items["text"])
+                held += items.nbytes
+    yield pa.array(ids, pa.string()), Sequences(Words(texts, ALPHANUMERIC))
+
+
+def _search_shard(texts: list[bytes], blocks: Iterable[_Block], window_words: int, depth: int) -> pa.StructArray:
     shard = Sequences(Words(texts, ALPHANUMERIC))
-    array = SuffixArray(shard, depth=tests.counts.max(initial=1))
+    array, is_hit, owners, matches = SuffixArray(shard, depth), np.zeros(len(shard.symbols), bool), [], []
+    for item_ids, tests in blocks:
+        hit_here, (there, here, lengths) = _search_block(array, tests, window_words)
+        is_hit |= hit_here
+        owners.append(shard.owners[here])
+        item_id, item_start = item_ids.take(tests.owners[there]), there - tests.offsets[tests.owners[there]]
+        start = here - shard.offsets[owners[-1]]
+        matches.append(as_structs(item_id=item_id, item_start=item_start, start=start, length=lengths))
+
+    hits, owners = np.flatnonzero(is_hit), np.concatenate(owners)
+    hit_words = (hits - shard.offsets[shard.owners[hits]]).astype(np.int32)
+    matches = pa.concat_arrays(matches).take(np.argsort(owners))
+    return as_structs(
+        n_words=shard.counts,
+        hit_words=as_lists(hit_words, np.searchsorted(hits, shard.offsets)),
+        matches=as_lists(matches, offsets_of(np.bincount(owners, minlength=len(texts)))),
+    )
 
-    # The longest match of a suffix is with one of its two neighbours in the array.
+
+def _search_block(array: SuffixArray, tests: Sequences, window_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which words of the shard are hit, and the result of ``_longest_matches``."""
     needed = np.clip(tests.counts, 1, window_words)[tests.owners]
     suffixes = np.flatnonzero(tests.words_left >= needed)
+    suffixes = suffixes[array.shard.may_contain(tests, suffixes, needed[suffixes])]
+
+    # The longest match of a suffix is with one of its two neighbours in the array.
     slots = array.search(tests, suffixes, tests.words_left[suffixes])
     longest = np.maximum(array.shared_words(slots - 1, tests, suffixes), array.shared_words(slots, tests, suffixes))
     occurring = longest >= needed[suffixes]
@@ -123,21 +157,8 @@ def _search_shard(texts: list[bytes], item_ids: pa.Array, tests: Sequences, wind
     highs = array.search(tests, suffixes[firsts], widths, behind=True)
     windows, occurrences = expand_ranges(lows[firsts], highs - lows[firsts])
     starts = array.suffixes[occurrences]
-    hits = np.flatnonzero(covered(len(shard.symbols), starts, starts + widths[windows]))
-
-    there, here, lengths = _longest_matches(array, tests, suffixes, slots, firsts, windows, occurrences)
-    matches = as_structs(
-        item_id=item_ids.take(tests.owners[there]),
-        item_start=there - tests.offsets[tests.owners[there]],
-        start=here - shard.offsets[shard.owners[here]],
-        length=lengths,
-    )
-    hit_words = (hits - shard.offsets[shard.owners[hits]]).astype(np.int32)
-    return as_structs(
-        n_words=shard.counts,
-        hit_words=as_lists(hit_words, np.searchsorted(hits, shard.offsets)),
-        matches=as_lists(matches, offsets_of(np.bincount(shard.owners[here], minlength=len(texts)))),
-    )
+    is_hit = covered(len(array.shard.symbols), starts, starts + widths[windows])
+    return is_hit, _longest_matches(array, tests, suffixes, slots, firsts, windows, occurrences)
 
 
 def _longest_matches(

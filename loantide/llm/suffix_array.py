@@ -2,9 +2,12 @@
 
 import numpy as np
 
-from loantide.llm.arrays import GOLDEN, owners_of, run_starts
+from loantide.llm.arrays import GOLDEN, mix, owners_of, run_starts
 from loantide.llm.words import Words
 
+# A shard fills about a twentieth of a table with two to this power entries.
+_SIEVE_BITS = 24
+
 
 class Sequences:
     """Word hashes of several texts, each closed by a 0 that sorts before every word."""
@@ -14,23 +17,44 @@ class Sequences:
         self.counts, self.offsets = words.counts, words.offsets + np.arange(len(words.offsets))
         self.owners = owners_of(self.offsets)
         self.words_left = self.offsets[1:][self.owners] - 1 - np.arange(len(self.symbols))
-        # Polynomial hashes of all prefixes, with which stretches of any length are compared in one step.
-        self.powers = np.cumprod(np.full(len(self.symbols), GOLDEN))
-        self.prefixes = np.concatenate([np.zeros(1, np.uint64), np.cumsum(self.symbols * self.powers)])
+        self._runs = [self.symbols]
+
+    def runs(self, level: int) -> np.ndarray:
+        """The hash of the ``2 ** level`` symbols from each place on, made when it is first needed.
+
+        Halves are scrambled together. A polynomial hash would confuse some regular patterns, such as Thue-Morse words.
+        """
+        while len(self._runs) <= level:
+            halves, reach = self._runs[-1], 2 ** (len(self._runs) - 1)
+            self._runs.append(mix(halves[:-reach] * GOLDEN + halves[reach:]))
+        return self._runs[level]
+
+    def may_contain(self, other: "Sequences", starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """False for most of the stretches of ``other`` that don't occur here, and for none that does."""
+        levels, possible = np.log2(lengths).astype(int), np.empty(len(starts), bool)
+        for level in np.flatnonzero(np.bincount(levels)):
+            seen, own = np.zeros(2**_SIEVE_BITS, bool), levels == level
+            seen[self.runs(level) & np.uint64(len(seen) - 1)] = True
+            possible[own] = seen[other.runs(level)[starts[own]] & np.uint64(len(seen) - 1)]
+        return possible
 
     def common_prefix(self, here: np.ndarray, other: "Sequences", there: np.ndarray, limit: np.ndarray) -> np.ndarray:
         """How many words, up to ``limit``, the suffixes at ``here`` share with those of ``other`` at ``there``."""
-        limit = np.minimum(limit, self.words_left[here])
-        shared, stride = np.zeros_like(here), np.ones_like(here)
-        going = np.flatnonzero(limit > 0)
-        while len(going):
-            ours, theirs = here[going], there[going]
-            trial = np.minimum(shared[going] + stride[going], limit[going])
-            our_hash = (self.prefixes[ours + trial] - self.prefixes[ours]) * other.powers[theirs]
-            equal = our_hash == (other.prefixes[theirs + trial] - other.prefixes[theirs]) * self.powers[ours]
-            stride[going] = np.where(equal, 2 * stride[going], (trial - shared[going]) // 2)
-            shared[going[equal]] = trial[equal]
-            going = going[(stride[going] > 0) & (shared[going] < limit[going])]
+        limit, shared = np.minimum(limit, self.words_left[here]), np.zeros_like(here)
+
+        def advance(pairs: np.ndarray, level: int) -> np.ndarray:
+            pairs = pairs[shared[pairs] + 2**level <= limit[pairs]]
+            if len(pairs):
+                ours, theirs = here[pairs] + shared[pairs], there[pairs] + shared[pairs]
+                pairs = pairs[self.runs(level)[ours] == other.runs(level)[theirs]]
+                shared[pairs] += 2**level
+            return pairs
+
+        going, climbed = np.arange(len(here)), []
+        while len(going := advance(going, len(climbed))):
+            climbed.append(going)
+        while climbed:
+            advance(climbed.pop(), len(climbed))
         return shared
 
 

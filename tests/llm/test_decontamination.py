@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from loantide.llm import decontamination
 from loantide.llm.decontamination import drop_contaminated, leaked_items, mark_benchmark_overlap
 from loantide.llm.suffix_array import Sequences, SuffixArray
 from loantide.llm.words import VERBATIM, Words
@@ -70,6 +71,23 @@ def test_a_match_does_not_run_across_documents_and_nothing_is_shuffled(spark):
     assert physical_plan(kept).count("ArrowEvalPython") == 1
 
 
+def test_words_in_thue_morse_order_are_not_taken_for_their_complement(spark):
+    shared = prose(Random(6), 1023)
+    text, item = (" ".join(shared + [pair[place.bit_count() % 2] for place in range(1024)]) for pair in ("ab", "ba"))
+    found = leaked_items(documents(spark, [(1, text)]), benchmark(spark, [("x", item)]))
+    assert tuples(found) == [("x", 1, 1023, 0, 1, 0)]
+
+
+def test_many_blocks_take_one_pass_and_one_suffix_array(spark, monkeypatch):
+    random, built = Random(7), spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(decontamination, "SuffixArray", lambda *shard: built.add(1) or SuffixArray(*shard))
+    items = [(f"{number:02}", " ".join(prose(random, 20))) for number in range(60)]
+    docs = frame(spark, "text string", [(f"{items[5][1]} {items[55][1]}",), (items[30][1],)]).coalesce(1)
+    marked = mark_benchmark_overlap(docs, benchmark(spark, items), block_bytes=1000)
+    assert marked.select("matches.item_id").collect() == [(["05", "55"],), (["30"],)]
+    assert built.value == 1 and marked.inputFiles() == []
+
+
 def test_empty_tables(spark):
     assert drop_contaminated(documents(spark, [(1, "a"), (2, None)]), benchmark(spark, [])).count() == 2
     assert drop_contaminated(documents(spark, []), benchmark(spark, [("1", "a")])).count() == 0
