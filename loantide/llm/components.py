@@ -26,9 +26,10 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def with_root(rows: DataFrame, roots: DataFrame, node: str, name: str) -> DataFrame:
-    """Add the smallest id that the column ``node`` can reach, which may be its own."""
-    joined = rows.join(roots.select(F.col("node").alias(node), F.col("root").alias(name)), node, "left")
-    return joined.withColumn(name, F.coalesce(name, node))
+    """Add the smallest id that the column ``node`` can reach, which may be its own. Null ids go round the join."""
+    roots = roots.select(F.col("node").alias(node), F.col("root").alias(name))
+    joined = rows.where(F.isnotnull(node)).join(roots, node, "left").withColumn(name, F.coalesce(name, node))
+    return joined.unionByName(rows.where(F.isnull(node)), allowMissingColumns=True)
 
 
 def _both_ways(links: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ A bucket of similar documents may be as large as the corpus, so its pairs are ne
    nearly all of a group of near copies with one comparison per document.
 3. Buckets that still hold several components are compared in full, in tiles, leaving out only the pairs within
    the hub's own component. So no link that would change a component is lost.
+4. Documents that merely share a long passage crowd buckets without being linked. There an exact prefix filter
+   (Xiao et al., 2008) finds those with too many rare shingles, and these meet each other only if they share one.
 """
 
 import hashlib
@@ -17,10 +19,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loantide.llm.arrays import GOLDEN, as_lists, mix, offsets_of, run_starts, sum_each
+from loantide.llm.arrays import GOLDEN, as_lists, mix, offsets_of, owners_of, run_starts, sum_each
 from loantide.llm.columns import id_and_text
 from loantide.llm.components import connected_components, with_root
 from loantide.llm.groups import TILE, deal_into_tiles, with_group_values
@@ -34,6 +36,9 @@ _SIGNATURE_RISK = 1e-6
 # A document with this many shingles takes up the room of two short ones in a tile.
 _SHINGLES_PER_PLACE = 2000
 
+# A shingle is rare if at most this many documents of the crowded buckets have it.
+_RARE_HOLDERS = 16
+
 _TILE = ["bucket", *TILE]
 
 
@@ -71,7 +76,8 @@ def near_duplicate_groups(docs: DataFrame, settings: MinHashSettings = MinHashSe
     reaches the threshold. ``component_id`` is the smallest id that links lead to, and that document is kept.
 
     A null or wordless text has no shingles and no links. A row without an id has no links and no component, and is
-    kept. Rows that share an id share their links. Other columns are ignored.
+    kept. Rows that share an id share their links. Other columns are ignored, and no rows give no rows. A text must
+    fit into one task.
     """
     docs = id_and_text(docs)
     with Scratch(docs.sparkSession) as scratch:
@@ -101,14 +107,19 @@ def near_duplicate_groups(docs: DataFrame, settings: MinHashSettings = MinHashSe
 
 
 def drop_near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSettings()) -> DataFrame:
-    """The rows that ``near_duplicate_groups`` keeps, with all their columns. A repeated id and text stays once."""
+    """The rows that ``near_duplicate_groups`` keeps, with all their columns.
+
+    Of several rows with the same id and text, only the one whose JSON sorts first stays.
+    """
     groups = near_duplicate_groups(docs, settings)
     dropped = groups.where("NOT kept")
-    kept = docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
+    kept = docs.where("doc_id IS NOT NULL").join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
+    kept = kept.union(docs.where("doc_id IS NULL"))
     # Finding out that no id is repeated is far cheaper than grouping the texts.
     if groups.where("kept").groupBy("doc_id").count().where("count > 1").isEmpty():
         return kept
-    return kept.dropDuplicates(["doc_id", "text"])
+    first = F.min_by(F.struct("*"), F.to_json(F.struct("*")))
+    return kept.groupBy("doc_id", "text").agg(first.alias("row")).select("row.*")
 
 
 def _similar_sets(docs: DataFrame, originals: DataFrame, settings: MinHashSettings, scratch: Scratch) -> DataFrame:
@@ -145,7 +156,49 @@ def _similar_sets(docs: DataFrame, originals: DataFrame, settings: MinHashSettin
     spokes = scratch.save(_spokes(in_buckets(suspects.withColumn("component", F.col("doc_id")))))
     roots = connected_components(links_within(spokes, F.col("doc_id") != F.col("bucket")), scratch)
     mixed = scratch.save(in_buckets(with_root(suspects, roots, "doc_id", "component")))
-    return roots.union(links_within(mixed, F.col("component") == F.col("hub")))
+    return roots.union(links_within(_settle(mixed, texts, settings, scratch), F.col("settled")))
+
+
+def _settle(mixed: DataFrame, texts: DataFrame, settings: MinHashSettings, scratch: Scratch) -> DataFrame:
+    """Mark the members of each bucket that need not meet each other there, and add the buckets where some still must.
+
+    They are the hub's component or, in a crowded bucket that has more of them, the documents with a rare prefix.
+    """
+    mixed = mixed.selectExpr("bucket", "doc_id", "component", "n_shingles", "component = hub AS settled")
+    crowded = mixed.where("NOT settled").groupBy("bucket").count().where(F.col("count") > settings.block_size)
+    crowd = mixed.join(crowded, "bucket", "left_semi").groupBy("doc_id", "component")
+    crowd = scratch.save(crowd.agg(F.max("n_shingles").alias("n_shingles")))
+    if crowd.isEmpty():
+        return mixed
+    distinctive, sharers = _rare_prefixes(texts.join(crowd, "doc_id", "left_semi"), settings, scratch)
+    marked = mixed.join(distinctive.withColumn("distinctive", F.lit(True)), "doc_id", "left").fillna(False)
+    by_prefix = F.count_if("distinctive") > F.count_if("settled")
+    marked = with_group_values(marked, ["bucket"], "doc_id", {"by_prefix": by_prefix})
+    marked = marked.withColumn("settled", F.expr("if(by_prefix, distinctive, settled)")).select(mixed.columns)
+    return scratch.save(marked.unionByName(sharers.join(crowd, "doc_id").withColumn("settled", F.lit(False))))
+
+
+def _rare_prefixes(texts: DataFrame, settings: MinHashSettings, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The ids whose prefix is all rare, and for each shared shingle of a prefix, a ``bucket`` of its holders.
+
+    A set's prefix is just over the share ``(1 - t) / (1 + t)`` of its shingles, rarest first, for the threshold ``t``.
+    Two sets that each lack the other's whole prefix differ in too many shingles to be linked.
+    """
+    own, percent = ["doc_id", "set_hash", "n_shingles"], settings.threshold_percent
+    schema = "doc_id long, set_hash long, n_shingles long, shingle long"
+    shingles = scratch.save(texts.mapInArrow(lambda batches: _list_shingles(batches, settings), schema))
+    holders = {"holders": F.count("*"), "bucket": F.xxhash64(F.sum(F.xxhash64("doc_id").cast("decimal(38, 0)")))}
+    rare = with_group_values(
+        shingles, ["shingle"], "doc_id", holders, lambda each: each.where(F.col("holders") <= _RARE_HOLDERS)
+    )
+    rank = F.dense_rank().over(Window.partitionBy(own).orderBy("holders", "shingle"))
+    prefix_size = F.expr(f"n_shingles * {100 - percent} div {100 + percent} + 1")
+    rare = scratch.save(rare.withColumn("beyond", rank - prefix_size))
+    short = shingles.select(own).distinct().join(rare.where("beyond = 0"), own, "left_anti")
+    distinctive = rare.where("beyond = 0").select("doc_id").subtract(short.select("doc_id"))
+    shared = rare.where("holders > 1")
+    sharers = shared.join(shared.where("beyond <= 0").select("bucket"), "bucket", "left_semi")
+    return distinctive, sharers.select("bucket", "doc_id").distinct()
 
 
 def _spokes(members: DataFrame) -> DataFrame:
@@ -190,6 +243,15 @@ def _shingle_sets(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarr
     return shingles[distinct], np.searchsorted(owners[distinct], np.arange(len(sets) + 1))
 
 
+def _list_shingles(batches: Iterator[pa.RecordBatch], settings: MinHashSettings) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows, texts in text_chunks(batch["text"]):
+            shingles, offsets = _shingle_sets(texts, settings.shingle_words)
+            shingles, owners = shingles.view(np.int64), owners_of(offsets)
+            sets = {"set_hash": sum_each(shingles, offsets)[owners], "n_shingles": np.diff(offsets)[owners]}
+            yield pa.record_batch({"doc_id": batch["doc_id"][rows].take(owners), **sets, "shingle": shingles})
+
+
 def _sketch(batches: Iterator[pa.RecordBatch], settings: MinHashSettings) -> Iterator[pa.RecordBatch]:
     """Hash each set with the strongly universal family ``(a * x + b) mod 2**64 div 2**32`` and keep the minima."""
     hashes = settings.bands * settings.band_rows

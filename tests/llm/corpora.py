@@ -33,3 +33,16 @@ def documents(spark, rows, partitions=3):
 def with_clashing_columns(rows, *names):
     """The rows with further columns, which have the given names and one that needs quoting."""
     return rows.withColumns({name: F.lit("theirs") for name in (*names, "odd.name")})
+
+
+def counted_tiles(module, monkeypatch):
+    """A list that gets the number of rows each time that the operator in ``module`` deals some into tiles."""
+    deal, counts = module.deal_into_tiles, []
+
+    def counting(*arguments):
+        tiles = deal(*arguments)
+        counts.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(module, "deal_into_tiles", counting)
+    return counts
