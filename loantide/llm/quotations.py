@@ -21,9 +21,23 @@ _MESSAGE = [*_TURN, "variant"]
 # A window sees at most two to this power turns of a conversation.
 _BLOCK_BITS = 12
 
-_QUOTE_MARKS = r"^[ \t]{0,3}>[> \t]*+"
-_ATTRIBUTION = r"(?md)^(?![ \t]{0,3}>).*\b(?:wrote|writes):[ \t\r]*+\n(?=[\r\n]*+[ \t]{0,3}>)"
-_BEFORE_FENCE = r"\n(?=```)"
+# Marks that run into an equals sign are a comparison.
+_QUOTE_MARKS = r"[ \t]{0,3}(?:>++(?!=)[ \t]*+)++"
+
+# A line that holds only a date, if any, an author and the verb, and that leads to a quote.
+_DATE = r"(?:On|At)(?: (?:\p{Lu}\p{L}*+|[+-]?\d[\w:/.-]*+|at|[ap]m),?){1,10} "
+_NAME = r"(?:[^\s@]++@\S++|\p{Lu}\.|\p{Lu}[\p{L}'-]*+)"
+_AUTHOR = rf"(?:[\w@-]++|{_NAME}(?: {_NAME}){{0,3}})"
+_ATTRIBUTION = rf"(?:{_DATE})?{_AUTHOR} (?:wrote|writes):[ \t\r]*+\n(?=[\r\n]*+{_QUOTE_MARKS})"
+
+# A fence is closed by at least as many of its own marks, alone on a line that isn't indented much further.
+_OPENING_FENCE = (
+    r"(?<indent>[ \t]*+)(?:(?:[-*+]|\d++[.)])[ \t]++(?<listed>))?(?:(?<ticks>`{3,}+)[^`\n]*+|(?<tildes>~{3,}+).*+)$"
+)
+_CLOSING_FENCE = r"(?:\k<listed>[ \t]*+|\k<indent>?[ \t]{0,3})(?:\k<ticks>`*+|\k<tildes>~*+)[ \t\r]*+$"
+_FENCED = rf"{_OPENING_FENCE}(?s:.*?)(?:\n{_CLOSING_FENCE}|(?=\n\z))"
+
+_LINE = rf"(?md)\G(?:{_ATTRIBUTION})?({_FENCED}|.*+)\n"
 _SENTENCE_END = r"(?<=[.!?])\s++|\n[ \t\r]*+\n"
 
 
@@ -39,10 +53,11 @@ def thread_messages(messages: DataFrame) -> DataFrame:
     - ``depth`` in the tree of replies, and ``position`` from 0 in reply order: a message is followed by its
       replies, oldest first, each with all of its own.
 
-    ``text`` loses its quoted lines, linked or not, and the "... wrote:" line before them. Fenced code is not a quote,
-    and a text without quotes is unchanged. Null texts and roles stay null. Repeated rows count once, and different
-    rows of one turn share its links and position. A row without a conversation or a turn is cleaned but has no links
-    or position. Other columns are ignored.
+    ``text`` loses its quoted lines, linked or not, and a line before them that says no more than who wrote them and
+    when. Neither fenced code nor a line that begins with ``>=`` is a quote, and a text without quotes is unchanged.
+    Null texts and roles stay null. Repeated rows count once, and different rows of one turn share its links and
+    position. A row without a conversation or a turn is cleaned but has no links or position. Other columns are
+    ignored, and no rows give no rows. A message must fit into one task.
     """
     messages = messages.select("conv_id", F.col("turn").cast("long"), "role", F.col("text").cast("string"))
     messages = messages.withColumn("variant", F.xxhash64("role", F.isnull("text"), "text"))
@@ -79,18 +94,13 @@ def gather_conversations(threaded: DataFrame, part_turns: int = 256) -> DataFram
 
 
 def _lines(text: Column) -> Column:
-    """The quote ``level`` and the ``body`` of each line, behind one empty line. Every second part is fenced code."""
+    """The quote ``level`` and the ``body`` of each line but the attributions. A fenced block counts as one line."""
 
     def parse(line: Column) -> Column:
-        level = F.regexp_count(F.regexp_extract(line, _QUOTE_MARKS, 0), F.lit(">"))
-        return F.struct(level.alias("level"), F.regexp_replace(line, _QUOTE_MARKS, "").alias("body"))
+        level = F.regexp_count(F.regexp_extract(line, f"^{_QUOTE_MARKS}", 0), F.lit(">"))
+        return F.struct(level.alias("level"), F.regexp_replace(line, f"^{_QUOTE_MARKS}", "").alias("body"))
 
-    def lines_of(part: Column, number: Column) -> Column:
-        prose = F.transform(F.split(F.regexp_replace(part, _ATTRIBUTION, ""), "\n"), parse)
-        code = F.array(F.struct(F.lit(0).alias("level"), part.alias("body")))
-        return F.when(number % 2 == 0, prose).otherwise(code)
-
-    return F.flatten(F.transform(F.split(F.concat(F.lit("\n"), text), _BEFORE_FENCE), lines_of))
+    return F.transform(F.regexp_extract_all(F.concat(text, F.lit("\n")), F.lit(_LINE), 1), parse)
 
 
 def _own_text() -> Column:

@@ -1,6 +1,7 @@
 """Quotes lead to the messages that they came from. All chat turns here are made up for the tests."""
 
-from collections import defaultdict
+import re
+from collections import Counter, defaultdict
 from random import Random
 
 import pytest
@@ -34,6 +35,58 @@ THREADS = [
     (None, 0, "user", "No conversation."),
 ]
 
+NO_QUOTES = [
+    "~~~\n>>> 1 + 1\n~~~",
+    "- Try this:\n  ```python\n  >>> 1 + 1\n  ```",
+    "1. ```\n   > prompt\n   ```",
+    "````\n```\n> inner\n~~~~\n        ````\n> still code\n`````",
+    "I tested all three and only B works, contrary to what Sam wrote:",
+    "On reflection I agree with what Sam wrote:",
+    "Keep values\n>= 5 only\n>>= is bind",
+    "```x``` is inline code.",
+]
+
+ATTRIBUTIONS = ["sam42 wrote:", "On Mon, 3 Jan 2022 at 10:15 pm, Sam Q. Lee <sam@example.org> wrote:", "Sam writes:"]
+
+
+def parse_by_hand(text):
+    """The quote level and the body of each line that is no attribution."""
+    lines, fence, indent = [], None, 0
+    for line in text.split("\n"):
+        bare = line.strip().removeprefix("1. ")
+        marks = bare[: len(bare) - len(bare.lstrip(bare[:1]))]
+        if fence:
+            closes = line.strip() == marks and marks.startswith(fence) and line.index(marks) <= indent + 3
+            fence = None if closes else fence
+        elif marks.startswith("~~~") or marks.startswith("```") and "`" not in bare[len(marks) :]:
+            fence, indent = marks, line.index(marks)
+        elif marks.startswith(">") and not bare.startswith(f"{marks}="):
+            body = line.lstrip("> ")
+            if lines and lines[-1] in [(0, attribution) for attribution in ATTRIBUTIONS]:
+                lines.pop()
+            lines.append((line.removesuffix(body).count(">"), body))
+            continue
+        lines.append((0, line))
+    return lines
+
+
+def thread_by_hand(texts):
+    """``(turn, text, quotes, reply_to)`` for the messages of one conversation."""
+    last_written = {}
+    for turn, text in enumerate(texts):
+        lines, passages = parse_by_hand(text), {}
+        for level in sorted({level for level, _ in lines}):
+            shown = "\n".join(body if own == level else "" for own, body in lines)
+            pieces = shown.split("\n") + re.split(r"(?<=[.!?])\s+|\n *\n", shown)
+            passages[level] = {" ".join(re.findall(r"[^\W_]+", piece.lower())) for piece in pieces} - {""}
+        written, quotes = passages.pop(0, ()), []
+        for level, quoted in passages.items():
+            votes = sum((Counter({last_written[own]: len(own)}) for own in quoted & last_written.keys()), Counter())
+            quotes += [(level, max(votes, key=lambda source: (votes[source], source)))] if votes else []
+        own_text = "\n".join(body for level, body in lines if not level).strip("\n") if passages else text
+        yield turn, own_text, quotes, quotes[0][1] if quotes else turn - 1 if turn else None
+        last_written |= dict.fromkeys(written, turn)
+
 
 @pytest.fixture(scope="module")
 def threaded(spark):
@@ -58,6 +111,32 @@ def test_quotes_reach_neither_other_conversations_nor_later_turns_and_code_stays
     ]
 
 
+def test_text_that_only_looks_like_a_quote_stays_and_hides_no_quote(spark):
+    rows = []
+    for conv_id, own in enumerate(NO_QUOTES + ATTRIBUTIONS):
+        rows += [(conv_id, turn, "user", text) for turn, text in enumerate(["First.", "Second.", f"{own}\n> First."])]
+    result = tuples(thread_messages(frame(spark, SCHEMA, rows)).where("turn = 2"), "conv_id", "text", "reply_to")
+    assert result == [(conv_id, own, 0) for conv_id, own in enumerate(NO_QUOTES + [""] * len(ATTRIBUTIONS))]
+
+
+def test_random_threads_equal_a_plain_parser_and_linker(spark):
+    random, rows, expected = Random(16), [], []
+    for conv_id in range(60):
+        sentences = [" ".join(prose(random, random.randrange(1, 6))) + random.choice(".?") for _ in range(8)]
+
+        def block():
+            said = " ".join(random.choices(sentences, k=random.randrange(3)))
+            quote = random.choice(["> ", ">", " >> ", "> > > "]) + said.upper()
+            attributed = f"{random.choice(ATTRIBUTIONS)}\n{quote}"
+            return random.choices([said, quote, attributed, random.choice(NO_QUOTES), "```"], [6, 5, 2, 3, 1])[0]
+
+        texts = ["\n".join(block() for _ in range(random.randrange(1, 7))) for _ in range(6)]
+        rows += [(conv_id, turn, "user", text) for turn, text in enumerate(texts)]
+        expected += [(conv_id, *message) for message in thread_by_hand(texts)]
+    threads = thread_messages(frame(spark, SCHEMA, rows))
+    assert tuples(threads, "conv_id", "turn", "text", "quotes", "reply_to") == expected
+
+
 def test_odd_rows(threaded):
     assert tuples(threaded.where("conv_id = 3 OR conv_id IS NULL"), "turn", "position", "reply_to", "text") == [
         (None, None, None, "No turn."),
