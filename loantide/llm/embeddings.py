@@ -4,20 +4,20 @@ Vectors are sorted along each of many random lines. Two collide on a line if one
 other. Close vectors collide on most lines and far ones on few, so only pairs that reach a count calibrated for the
 wanted recall have their cosine computed.
 
-A window holds a fixed share of all vectors, so counting over a large label at once would be quadratic. Such a label
-is swept several times, each time cut into cells by the signs of fresh projections, and collisions are counted within
-cells; its work grows with about the power 1.2 of its size. A pair belongs to the first sweep that keeps it together.
-Equal vectors are collapsed beforehand, and the largest tight clump of a label is linked without comparing its pairs.
+A window holds a fixed share of all vectors, so counting over a large label at once would be quadratic. Every label is
+therefore swept several times, each time cut into cells by the signs of fresh projections, and a pair counts in the
+first sweep that keeps it together. The settings alone fix those cells. A label's size decides only how many of them
+share a task. Equal vectors are collapsed beforehand, and tight clumps are linked without comparing their pairs.
 """
 
 import itertools
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from loantide.llm.columns import quoted
@@ -29,6 +29,12 @@ from loantide.llm.lineage import Scratch, saved
 # and is then compared in tiles like the rest.
 _PIVOTS = 128
 
+# A clump of fewer different vectors saves too little to be set apart.
+_LEAST_CLUMP = 32
+
+# Radians by which angles computed from cosines may be off.
+_ANGLE_ERROR = 1e-6
+
 # Components of vectors that are gathered at once for their cosines.
 _COMPONENTS_AT_ONCE = 2**21
 
@@ -44,13 +50,17 @@ class CollisionSettings:
     projections: int = 48
     # Half the width of a window, in distances between two unit vectors at the threshold.
     window: float = 1.5
-    # A task compares two blocks of about this many vectors at a time, and cells are not cut much smaller.
+    # Each sweep cuts a label into two to this power cells; 0 leaves it whole. See ``cuts_for``.
+    cuts: int = 16
+    # A task compares two blocks of about this many vectors at a time. It has no effect on the result.
     block_size: int = 1024
     seed: int = 0
 
     def __post_init__(self) -> None:
         if not (0 < self.min_cosine < 1 and 0 < self.recall < 1 and 0 < self.projections < 256):
             raise ValueError("min_cosine and recall must lie between 0 and 1, and projections between 0 and 256")
+        if not 0 <= self.cuts < 40:
+            raise ValueError("cuts must be from 0 to 39")
 
     def least_collisions(self) -> int:
         """The highest count that loses at most half of the allowed share of pairs. The cells may lose the other."""
@@ -58,11 +68,18 @@ class CollisionSettings:
         chances = (math.comb(lines, n) * hit**n * (1 - hit) ** (lines - n) for n in range(lines + 1))
         return sum(total <= (1 - self.recall) / 2 for total in itertools.accumulate(chances))
 
-    def sweeps_and_cuts(self, size: int) -> tuple[int, int]:
-        """The cheapest number of sweeps, and of cuts in each, that keeps the recall for this many vectors."""
-        together = 1 - math.acos(self.min_cosine) / math.pi
-        plans = [(math.ceil(math.log((1 - self.recall) / 2, 1 - together**cuts)), cuts) for cuts in range(1, 40)]
-        return min([(1, 0), *plans], key=lambda plan: plan[0] * (size / 2 ** plan[1] + self.block_size))
+    def sweeps(self) -> int:
+        """The fewest sweeps that lose at most the other half."""
+        together = (1 - math.acos(self.min_cosine) / math.pi) ** self.cuts
+        return math.ceil(math.log((1 - self.recall) / 2, 1 - together)) if self.cuts else 1
+
+    def comparisons(self, size: int) -> float:
+        """About how many others a vector meets if a label of this size is dealt out sweep by sweep."""
+        return self.sweeps() * (size / 2**self.cuts + self.block_size)
+
+    def cuts_for(self, size: int) -> int:
+        """The cheapest ``cuts`` for labels of about this size. The default suits tens of millions of vectors."""
+        return min(range(40), key=lambda cuts: replace(self, cuts=cuts).comparisons(size))
 
 
 def embedding_groups(
@@ -76,7 +93,7 @@ def embedding_groups(
 
     A row links with nothing if its id or its value of ``within`` is null, or if its vector is null, empty or zero or
     has a component that is null or not finite. A row without an id has no component and is kept. Rows that share an
-    id each count, and share a component. Other columns are ignored.
+    id each count, and share a component. Other columns are ignored, and no rows give no rows.
     """
     label = F.col(quoted(within)) if within else F.lit(0)
     # Single-precision vectors are shuffled as they are, at half the bytes, and widened only in the tasks.
@@ -115,20 +132,16 @@ def _link_points(points: DataFrame, settings: CollisionSettings, scratch: Scratc
     pivots = points.orderBy("digest").select("space", "embedding").limit(_PIVOTS).toArrow()
     pivots = [(row["space"], _unit_vectors(np.array([row["embedding"]]))[0]) for row in pivots.to_pylist()]
     sized = with_group_values(points, ["space"], "node", {"size": F.count("*")})
-    schema = f"{sized.schema.toDDL()}, cells array<long>, pivot int"
+    schema = f"{sized.schema.toDDL()}, cells array<long>, pivot int, angle double"
     points = scratch.save(sized.mapInArrow(lambda batches: _locate(batches, pivots, settings), schema))
 
-    # All vectors within half the threshold's angle of a pivot are linked to each other.
-    clumps = points.where("pivot >= 0").groupBy("space", "pivot")
-    clumps = clumps.agg(F.count("*").alias("points"), F.sum("copies").alias("rows"), F.min("node").alias("root"))
-    largest = F.max(F.struct("points", "pivot", "rows", "root")).alias("clump")
-    clumps = clumps.where(F.col("points") > settings.block_size).groupBy("space").agg(largest).select("clump.*")
-    points = points.join(F.broadcast(clumps), "pivot", "left").withColumn("clumped", F.isnotnull("root"))
+    points = points.join(F.broadcast(_lone_clumps(points, pivots, settings)), "pivot", "left")
+    points = points.withColumn("clumped", F.isnotnull("root"))
 
     cells = points.select("digest", "space", "clumped", F.posexplode("cells").alias("sweep", "cell"))
     tiles = deal_into_tiles(cells, _CELL, "digest", F.lit(1 / settings.block_size), F.col("clumped"))
     compared = (
-        points.select("digest", "node", "copies", "embedding", "cells")
+        points.select("digest", "node", "copies", "embedding", (F.size("cells") == 1).alias("all_sweeps"))
         .join(tiles, "digest")
         .groupBy(*_CELL, *TILE)
         .applyInArrow(lambda tile: _link_tile(tile, settings), _FOUND)
@@ -137,6 +150,28 @@ def _link_points(points: DataFrame, settings: CollisionSettings, scratch: Scratc
     return compared.union(known.selectExpr("digest", "node", "root", "coalesce(rows, copies) - 1"))
 
 
+def _lone_clumps(points: DataFrame, pivots: list[tuple[int, np.ndarray]], settings: CollisionSettings) -> DataFrame:
+    """The clumps whose members need not be compared, at most one to a pivot, with their ``rows`` and their ``root``.
+
+    All vectors within half the threshold's angle of a pivot are linked to each other. By the triangle inequality, none
+    is linked to a clump that lies far enough away. Of two clumps that are nearer, only the larger is set apart.
+    """
+    sums = F.count("*").alias("points"), F.sum("copies").alias("rows"), F.min("node").alias("root")
+    clumps = points.where("pivot >= 0").groupBy("pivot").agg(*sums, F.max("angle").alias("radius"))
+
+    def apart(one: Row, other: Row) -> bool:
+        (space, centre), (other_space, other_centre) = pivots[one.pivot], pivots[other.pivot]
+        reach = one.radius + other.radius + math.acos(settings.min_cosine) + _ANGLE_ERROR
+        return space != other_space or centre @ other_centre < math.cos(reach)
+
+    chosen = []
+    for clump in sorted(clumps.where(F.col("points") >= _LEAST_CLUMP).collect(), key=lambda own: (-own.points, own)):
+        if all(apart(clump, other) for other in chosen):
+            chosen.append(clump)
+    columns = {name: pa.array([clump[name] for clump in chosen], pa.int64()) for name in ("pivot", "rows", "root")}
+    return points.sparkSession.createDataFrame(pa.table(columns))
+
+
 def _matrix(embeddings: pa.Array) -> np.ndarray:
     return embeddings.flatten().to_numpy().reshape(len(embeddings), -1)
 
@@ -156,26 +191,49 @@ def _project(units: np.ndarray, lines: int, seed: list[int]) -> np.ndarray:
     return units @ np.random.default_rng(seed).normal(size=(units.shape[1], lines))
 
 
+def _cells(units: np.ndarray, settings: CollisionSettings) -> np.ndarray:
+    """Each vector's cell in every sweep."""
+    shape = len(units), settings.sweeps(), settings.cuts
+    return (_project(units, shape[1] * shape[2], [settings.seed, 1]).reshape(shape) > 0) @ (1 << np.arange(shape[2]))
+
+
+def _merged_cells(units: np.ndarray, size: int, settings: CollisionSettings) -> np.ndarray:
+    """Where vectors meet: in cells merged until they fill a block or, if that is less work, once for all sweeps."""
+    if size <= settings.comparisons(size):
+        return np.zeros((len(units), 1), np.int64)
+    return _cells(units, settings) % 2 ** (size // settings.block_size).bit_length()
+
+
 def _locate(
     batches: Iterable[pa.RecordBatch], pivots: list[tuple[int, np.ndarray]], settings: CollisionSettings
 ) -> Iterator[pa.RecordBatch]:
-    """Add each vector's cell in every sweep, and the first pivot that it is close to, or -1."""
+    """Add the cells in which each vector meets others, the first pivot that it is close to, or -1, and their angle."""
     half_angle_cosine = math.sqrt((1 + settings.min_cosine) / 2) + 1e-9
     for batch in batches:
         spaces = batch["space"].to_numpy()
-        cells, nearby = [None] * len(batch), np.full(len(batch), -1, np.int32)
+        cells, nearby, angles = [None] * len(batch), np.full(len(batch), -1, np.int32), np.zeros(len(batch))
         for space in np.unique(spaces):
             rows = np.flatnonzero(spaces == space)
             units = _unit_vectors(_matrix(batch["embedding"].take(rows)))
-            sweeps, cuts = settings.sweeps_and_cuts(batch["size"][rows[0]].as_py())
-            signs = _project(units, sweeps * cuts, [settings.seed, 1]).reshape(len(rows), sweeps, cuts) > 0
-            for row, own in zip(rows, signs @ (1 << np.arange(cuts))):
+            for row, own in zip(rows, _merged_cells(units, batch["size"][rows[0]].as_py(), settings)):
                 cells[row] = own
             for number, (pivot_space, pivot) in reversed(list(enumerate(pivots))):
                 if pivot_space == space:
-                    nearby[rows[units @ pivot >= half_angle_cosine]] = number
+                    cosines = np.minimum(units @ pivot, 1)
+                    close = cosines >= half_angle_cosine
+                    nearby[rows[close]], angles[rows[close]] = number, np.arccos(cosines[close])
         batch = batch.append_column("cells", pa.array(cells, pa.list_(pa.int64())))
-        yield batch.append_column("pivot", pa.array(nearby))
+        yield batch.append_column("pivot", pa.array(nearby)).append_column("angle", pa.array(angles))
+
+
+def _first_sweeps(units: np.ndarray, first: np.ndarray, second: np.ndarray, settings: CollisionSettings) -> np.ndarray:
+    """For each pair of vectors, the first sweep that puts both into one cell, or -1."""
+    sweeps, parted = np.full(len(first), -1), np.arange(len(first))
+    for sweep, cells in enumerate(_cells(units, settings).T if len(first) else ()):
+        together = cells[first[parted]] == cells[second[parted]]
+        sweeps[parted[together]] = sweep
+        parted = parted[~together]
+    return sweeps
 
 
 def _count_collisions(queries: np.ndarray, others: np.ndarray, half_width: float) -> np.ndarray:
@@ -204,8 +262,9 @@ def _link_tile(tile: pa.Table, settings: CollisionSettings) -> pa.Table:
     new = ~(clumped[first] & clumped[second])
     if tile["left_block"][0] == tile["right_block"][0]:
         new &= first < second
-    for cells in _matrix(tile["cells"].combine_chunks()).T[: tile["sweep"][0].as_py()]:
-        new &= cells[first] != cells[second]
+    first, second = first[new], second[new]
+    sweeps = _first_sweeps(vectors / norms[:, None], first, second, settings)
+    new = sweeps >= 0 if tile["all_sweeps"][0].as_py() else sweeps == tile["sweep"][0].as_py()
     first, second = first[new], second[new]
 
     parts = np.array_split(np.arange(len(first)), 1 + len(first) * vectors.shape[1] // _COMPONENTS_AT_ONCE)
