@@ -1,10 +1,12 @@
 """Cutting lineage with tables below ``spark.checkpoint.dir``, which outlast any executor."""
 
 import itertools
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loantide.sources.filesystem import new_shared_folder
+from loantide.sources.filesystem import Location, new_shared_folder
+from loantide.sources.tables import Table
 
 
 def saved(rows: DataFrame, **parquet_options: str) -> DataFrame:
@@ -29,7 +31,6 @@ class Scratch:
     """A new folder for the tables that only one block of code reads. It is removed when the block ends."""
 
     def __init__(self, spark: SparkSession) -> None:
-        self._spark = spark
         self._folder = new_shared_folder(spark)
         self._numbers = itertools.count()
 
@@ -40,8 +41,33 @@ class Scratch:
         return self
 
     def __exit__(self, *_) -> None:
-        folder = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._folder.path)
-        folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
+        _remove(self._folder)
+
+
+def run_in_stages(
+    rows: DataFrame, stages: Sequence[tuple[str, Callable[[DataFrame], DataFrame]]], folder: Location, stamp: str
+) -> DataFrame:
+    """Apply named stages in turn, each saved below ``folder`` and read back, from behind the last that is finished.
+
+    A saved stage counts only under the same ``stamp`` and behind the same stages. One that this call has created is
+    removed once the next is finished.
+    """
+    names = [name for name, _ in stages]
+    tables = [(Table(folder / name), f"{stamp} {names[: at + 1]}") for at, name in enumerate(names)]
+    done = max((at + 1 for at, (table, own) in enumerate(tables) if table.stamp() == own), default=0)
+    rows, created = tables[done - 1][0].read() if done else rows, None
+    for (_, stage), (table, own) in zip(stages[done:], tables[done:]):
+        is_new = not table.location.exists()
+        table.replace(stage(rows), own)
+        if created:
+            _remove(created)
+        rows, created = table.read(), table.location if is_new else None
+    return rows
+
+
+def _remove(folder: Location) -> None:
+    path = getattr(folder.spark._jvm, "org.apache.hadoop.fs.Path")(folder.path)
+    path.getFileSystem(folder.spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def _round_trip(rows: DataFrame, path: str, **parquet_options: str) -> DataFrame:

@@ -43,7 +43,8 @@ def cut_into_pieces(docs: DataFrame, tokenizer: Tokenizer, capacity: int, end_id
 
     Gives ``doc_id``, ``piece`` from 0, ``start``, ``length`` and ``token_ids`` as little-endian unsigned 32-bit
     numbers. Only a document's first piece may be shorter than ``capacity``. A null or empty text is one piece of
-    one token. Every row is encoded, whatever its id. Other columns are ignored.
+    one token. Every row is encoded, whatever its id. Other columns are ignored, and no rows give no rows. A text must
+    fit into one task.
     """
 
     def cut(texts: list[bytes]) -> pa.Array:

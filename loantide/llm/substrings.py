@@ -64,13 +64,14 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, anchor_words:
     of columns with those names. A repeat has its ``start`` and ``length`` in words, and where it was seen before:
     ``source_id`` and ``source_start``. A null text stays null and has no words. A row without an id neither loses
     words nor costs others any. Rows that share an id are each cut on their own, and not on account of each other.
+    No rows give no rows. A text must fit into one task.
     """
     anchor_words = (min_words + 1) // 2 if anchor_words is None else anchor_words
     if not 1 <= anchor_words <= min_words:
         raise ValueError("an anchor needs from one to min_words words")
     # Pages are a power of two long, so that a text's origin is the start of one.
     lengths = _Lengths(min_words, anchor_words, min_words - anchor_words, 2 ** (4 * min_words).bit_length())
-    texts = id_and_text(docs)
+    texts = id_and_text(docs).where("doc_id IS NOT NULL")
 
     def combined(rows: DataFrame, step: Callable, columns: str) -> DataFrame:
         # Sorted, so that a task that is run again picks the same leaders.
@@ -94,10 +95,10 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, anchor_words:
     )
 
     whole_rows = id_and_text(docs, F.struct(*columns_except(docs, ["doc_id", "text", *_ADDED])).alias("others"))
-    cut = with_fields(
-        whole_rows.join(spans, "doc_id", "left").withColumnRenamed("text", "uncut"),
-        F.arrow_udf(_cut, _CUT)("uncut", "spans"),
-    )
+    # Rows without an id go round the join, which would send them all to one task.
+    joined = whole_rows.where("doc_id IS NOT NULL").join(spans, "doc_id", "left")
+    joined = joined.unionByName(whole_rows.where("doc_id IS NULL"), allowMissingColumns=True)
+    cut = with_fields(joined.withColumnRenamed("text", "uncut"), F.arrow_udf(_cut, _CUT)("uncut", "spans"))
     order = [quoted(name) for name in docs.columns if name.lower() not in _ADDED]
     return cut.select("doc_id", F.coalesce("text", "uncut").alias("text"), "others.*", *_ADDED).select(*order, *_ADDED)
 

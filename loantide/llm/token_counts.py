@@ -25,7 +25,8 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer, cache_dir: str) -> DataF
     lacks, and these counts are appended before this function returns. The cache is only ever added to, and an entry
     that got into it twice does no harm. When nothing is missing, no text is shuffled or encoded.
 
-    A null text counts as empty. Every row gets a result, whatever its id. Other columns are ignored.
+    A null text counts as empty. Every row gets a result, whatever its id. Other columns are ignored, and no rows
+    give no rows. A text must fit into one task.
     """
     texts = id_and_text(docs).withColumns({"id_hash": F.xxhash64("doc_id"), "text_hash": F.xxhash64("text")})
     digests = saved(

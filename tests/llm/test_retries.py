@@ -4,12 +4,15 @@ from random import Random
 
 import pytest
 
+from loantide.llm.decontamination import drop_contaminated
+from loantide.llm.embeddings import embedding_groups
 from loantide.llm.minhash import near_duplicate_groups
 from loantide.llm.packing import cut_into_pieces, pack_pieces
+from loantide.llm.quotations import thread_messages
 from loantide.llm.substrings import remove_repeated_passages
 from loantide.llm.token_counts import count_tokens
 from loantide.llm.tokenizer import Tokenizer, tokenizer_file
-from tests.helpers import tuples
+from tests.helpers import frame, tuples
 from tests.llm import brute_force
 from tests.llm.corpora import documents, edited, prose
 from tests.llm.test_packing import sequence_sizes
@@ -30,6 +33,19 @@ def test_duplicates(spark, rows):
     assert tuples(remove_repeated_passages(docs), "doc_id", "n_removed") == expected
 
 
+def test_vectors_benchmarks_and_threads(spark):
+    def dying(schema, *rows):
+        return dying_once(frame(spark, schema, rows).coalesce(1))
+
+    vectors = dying("vec_id long, embedding array<double>", (1, [1.0, 0.0]), (2, [1.0, 0.01]), (3, [0.0, 1.0]))
+    assert tuples(embedding_groups(vectors)) == [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)]
+    docs, items = dying("doc_id long, text string", (1, "a b"), (2, "b")), dying("item_id long, text string", (1, "a"))
+    assert tuples(drop_contaminated(docs, items)) == [(2, "b")]
+    # Made-up chat turns.
+    messages = dying("conv_id long, turn long, role string, text string", (1, 0, "a", "Hi."), (1, 1, "b", "> Hi.\nHo."))
+    assert tuples(thread_messages(messages), "turn", "text", "quotes") == [(0, "Hi.", []), (1, "Ho.", [(1, 0)])]
+
+
 def test_tokens(spark, rows, tmp_path):
     docs = dying_once(documents(spark, rows, partitions=2))
     tokenizer = Tokenizer(spark, tokenizer_file("byte_bpe_50k.json"))

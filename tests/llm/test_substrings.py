@@ -66,3 +66,11 @@ def test_no_documents(spark):
 def test_an_anchor_must_fit_a_window(spark):
     with pytest.raises(ValueError):
         remove_repeated_passages(documents(spark, []), min_words=5, anchor_words=6)
+
+
+def test_rows_without_an_id_do_not_gather_in_one_task(spark, session_setting):
+    session_setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    docs = spark.range(400, numPartitions=4).selectExpr("if(id % 2 = 0, NULL, id) AS doc_id", "'a b c' AS text")
+    cut = remove_repeated_passages(docs, min_words=2).selectExpr("doc_id", "n_removed", "spark_partition_id() AS task")
+    loose = [row for row in cut.collect() if row.doc_id is None]
+    assert [row.n_removed for row in loose] == [0] * 200 and len({row.task for row in loose}) == 4
