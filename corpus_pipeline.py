@@ -2,19 +2,23 @@
 
 Each stage takes the session, the documents that the stage before kept, and the input folder, which holds
 ``documents``, ``labels`` and ``benchmark``. All but the last return the columns that they were given. A null or
-empty text passes every filter and is packed as a lone end token. No documents give no pieces.
+empty text passes every filter and is packed as a lone end token. No documents give no pieces. A row without an id is
+neither a duplicate nor the source of one, but is judged and packed like any other. Further columns pass through the
+filters whatever their names, and a text must fit into one task.
 
-Run it as ``spark-submit corpus_pipeline.py <input folder> <new output folder>``.
+Run it as ``spark-submit corpus_pipeline.py <input folder> <output folder>``. The result is the table
+``best_fit_packing`` there. After a stop, the same command resumes behind the last finished stage.
 """
 
 import sys
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loantide.llm.columns import quoted
 from loantide.llm.decontamination import drop_contaminated
-from loantide.llm.lineage import saved
+from loantide.llm.lineage import run_in_stages
 from loantide.llm.minhash import MinHashSettings, drop_near_duplicates
 from loantide.llm.packing import pack_pieces
 from loantide.llm.reports import SEQUENCE_TOKENS, training_pieces
@@ -22,10 +26,11 @@ from loantide.llm.substrings import remove_repeated_passages
 from loantide.llm.tables import read_table
 from loantide.llm.toxicity import drop_toxic, train_toxicity_chain
 from loantide.session import build_session
+from loantide.sources.filesystem import Location, new_shared_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier chain, trained on the labelled ones, rejects."""
+    """Drop the documents that a classifier chain, trained on the labelled ones, rejects. Repeats fare alike."""
     return drop_toxic(docs, train_toxicity_chain(docs, read_table(spark, sf_dir, "labels")))
 
 
@@ -37,7 +42,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def remove_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep each passage of 50 words or more only in the first document that has it.
 
-    A document that is cut gets its new ``n_chars``, and one that loses all its words goes.
+    A document that is cut gets its new ``n_chars``, and one that loses all its words goes. Repeats fare alike.
     """
     others = [name for name in docs.columns if name != "text"]
     wrapped = docs.select("doc_id", "text", F.struct(*map(quoted, others)).alias("row"))
@@ -49,7 +54,7 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share ten consecutive words with an item of the benchmark."""
+    """Drop the documents that share ten consecutive words with an item of the benchmark. Repeats fare alike."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), window_words=10)
 
 
@@ -68,15 +73,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each is written below ``spark.checkpoint.dir`` and read back for the next."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = saved(stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``. Each is written under its name and read back, and goes once the next is done.
+
+    They lie in a new folder below ``spark.checkpoint.dir``, or in ``output_dir``. There a later run over the same
+    input resumes behind the last stage that was finished.
+    """
+    stages = [(name, partial(stage, spark, sf_dir=sf_dir)) for name, stage in STAGES]
+    folder, stamp = new_shared_folder(spark), ""
+    if output_dir is not None:
+        inputs = (Location(spark, sf_dir) / f"{table}.parquet" for table in ("documents", "labels", "benchmark"))
+        folder, stamp = Location(spark, output_dir), " ".join(f"{table.uri()} {table.version()}" for table in inputs)
+    return run_in_stages(read_table(spark, sf_dir, "documents"), stages, folder, stamp)
 
 
 if __name__ == "__main__":
     if len(sys.argv) != 3:
         sys.exit(__doc__)
-    run(build_session(), sys.argv[1]).write.parquet(sys.argv[2])
+    run(build_session(), *sys.argv[1:])
