@@ -1,6 +1,7 @@
 """Each stage of the pipeline removes what was planted for it, and nothing else."""
 
 from collections import Counter
+from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -57,6 +58,31 @@ def test_each_stage_takes_effect(spark, planted):
     assert tuples(corpus_pipeline.run(spark, planted)) == pieces
 
 
+def test_a_stopped_run_resumes_and_keeps_few_stages(spark, planted, tmp_path, monkeypatch):
+    started, stops = [], ["d"]
+
+    def stage(name):
+        def mark(spark, docs, sf_dir):
+            started.append((name, sorted(path.name for path in tmp_path.glob("[a-e]"))))
+            if name in stops:
+                raise InterruptedError(stops.pop())
+            return docs.where("doc_id = 601").selectExpr("doc_id", f"text || '{name}' AS text")
+
+        return name, mark
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(stage, "abcde")))
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, planted, str(tmp_path))
+    for _ in range(2):
+        assert tuples(corpus_pipeline.run(spark, planted, str(tmp_path))) == [(601, "abcde")]
+    assert started == [("a", []), ("b", ["a"]), ("c", ["b"]), ("d", ["c"]), ("d", ["c"]), ("e", ["c", "d"])]
+
+    for file in Path(planted, "labels.parquet").glob("part-*"):
+        file.touch()
+    corpus_pipeline.run(spark, planted, str(tmp_path))
+    assert [name for name, _ in started[6:]] == list("abcde")
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_no_documents(spark, planted, name, stage):
     assert stage(spark, saved(read_table(spark, planted, "documents").limit(0)), planted).collect() == []
