@@ -134,7 +134,7 @@ def train_scorecard(train: DataFrame, settings: ScorecardSettings) -> tuple[Pipe
         flags = F.array(*(F.expr(f"double({name} = {band})") for name, size in sizes.items() for band in range(size)))
         # In a fixed order, so that the sums of the fit don't vary with the layout of the input.
         ordered = cells.repartition(math.ceil(n_cells / _CELLS_PER_TASK), *sizes).sortWithinPartitions(*sizes, "bad")
-        options = {"regParam": settings.penalty / n_train, "standardization": False, "tol": 1e-9, "maxIter": 200}
+        options = {"regParam": settings.penalty / n_train, "standardization": False, "tol": 1e-7}
         regression = LogisticRegression(labelCol="bad", weightCol="count", **options)
         fit = regression.fit(ordered.select("bad", "count", array_to_vector(flags).alias("features")))
 

@@ -94,8 +94,7 @@ class RawFiles:
         blocks = files.withColumn("start", F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(block_bytes))))
         blocks = blocks.selectExpr("*", f"least(start + {block_bytes}, size) AS stop", "0L AS lines_before")
         if largest > block_bytes:
-            n_lines = F.regexp_count(F.decode("content", "ISO-8859-1"), F.lit("\n"))
-            inner = self._fetch(blocks.where("stop < size"), total).select("path", "stop", n_lines.alias("n_lines"))
+            inner = self._fetch(blocks.where("stop < size"), total, only_count=True)
             so_far = F.sum("n_lines").over(Window.partitionBy("path").orderBy("stop"))
             counted = inner.select("path", F.col("stop").alias("start"), so_far.alias("so_far"))
             blocks = blocks.join(counted, ["path", "start"], "left").withColumn("lines_before", F.zeroifnull("so_far"))
@@ -120,8 +119,9 @@ class RawFiles:
             name = F.coalesce("given", name)
         return files.select(name.alias("file_name"), "path", "size", "is_marker")
 
-    def _fetch(self, ranges: DataFrame, total_bytes: int) -> DataFrame:
-        """Add the ``content`` of the lines that begin from byte ``start`` and before byte ``stop`` of each file."""
+    def _fetch(self, ranges: DataFrame, total_bytes: int, only_count: bool = False) -> DataFrame:
+        """Add the lines that begin from byte ``start`` and before ``stop``: their ``content``, or only ``n_lines``."""
+        name, kind = ("n_lines", "long") if only_count else ("content", "binary")
         uri, is_lone = arrow_uri(self.location.uri()), self.location.is_file()
 
         def line_start(file: pa.NativeFile, place: int, limit: int) -> int | None:
@@ -142,19 +142,20 @@ class RawFiles:
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             filesystem, root = FileSystem.from_uri(uri)
             for batch in batches:
-                contents, held = [], 0
+                found, held = [], 0
                 for done, row in enumerate(batch.to_pylist(), start=1):
                     with filesystem.open_input_file(root if is_lone else f"{root}/{row['path']}") as file:
                         if file.size() != row["size"]:
                             raise OSError(f"{row['file_name']} has changed since its folder was listed")
-                        contents.append(read_lines(file, row["start"], row["stop"], row["size"]))
-                    held += len(contents[-1])
+                        content = read_lines(file, row["start"], row["stop"], row["size"])
+                    found.append(content.count(b"\n") if only_count else content)
+                    held += len(content)
                     if held >= BLOCK_BYTES or done == len(batch):
-                        yield batch[done - len(contents) : done].append_column("content", pa.array(contents))
-                        contents, held = [], 0
+                        yield batch[done - len(found) : done].append_column(name, pa.array(found))
+                        found, held = [], 0
 
         tasks = max(math.ceil(total_bytes / _BYTES_PER_TASK), ranges.sparkSession.sparkContext.defaultParallelism)
-        return ranges.repartition(tasks, "path", "start").mapInArrow(fetch, f"{ranges.schema.toDDL()}, content binary")
+        return ranges.repartition(tasks, "path", "start").mapInArrow(fetch, f"{ranges.schema.toDDL()}, {name} {kind}")
 
 
 def unpack_files(files: DataFrame, name: str, folder: Location, subfolder: Column | None = None) -> None:
