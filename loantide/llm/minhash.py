@@ -165,9 +165,9 @@ def _settle(mixed: DataFrame, texts: DataFrame, settings: MinHashSettings, scrat
     They are the hub's component or, in a crowded bucket that has more of them, the documents with a rare prefix.
     """
     mixed = mixed.selectExpr("bucket", "doc_id", "component", "n_shingles", "component = hub AS settled")
-    crowded = mixed.where("NOT settled").groupBy("bucket").count().where(F.col("count") > settings.block_size)
-    crowd = mixed.join(crowded, "bucket", "left_semi").groupBy("doc_id", "component")
-    crowd = scratch.save(crowd.agg(F.max("n_shingles").alias("n_shingles")))
+    is_crowded = {"crowded": F.count_if(~F.col("settled")) > settings.block_size}
+    crowd = with_group_values(mixed, ["bucket"], "doc_id", is_crowded, lambda buckets: buckets.where("crowded"))
+    crowd = scratch.save(crowd.groupBy("doc_id", "component").agg(F.max("n_shingles").alias("n_shingles")))
     if crowd.isEmpty():
         return mixed
     distinctive, sharers = _rare_prefixes(texts.join(crowd, "doc_id", "left_semi"), settings, scratch)
