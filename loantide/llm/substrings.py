@@ -96,11 +96,16 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, anchor_words:
 
     whole_rows = id_and_text(docs, F.struct(*columns_except(docs, ["doc_id", "text", *_ADDED])).alias("others"))
     # Rows without an id go round the join, which would send them all to one task.
-    joined = whole_rows.where("doc_id IS NOT NULL").join(spans, "doc_id", "left")
-    joined = joined.unionByName(whole_rows.where("doc_id IS NULL"), allowMissingColumns=True)
-    cut = with_fields(joined.withColumnRenamed("text", "uncut"), F.arrow_udf(_cut, _CUT)("uncut", "spans"))
+    with_id = whole_rows.where("doc_id IS NOT NULL").join(spans, "doc_id", "left")
+    without_id = whole_rows.where("doc_id IS NULL").withColumn("spans", F.lit(None).cast(dict(spans.dtypes)["spans"]))
     order = [quoted(name) for name in docs.columns if name.lower() not in _ADDED]
-    return cut.select("doc_id", F.coalesce("text", "uncut").alias("text"), "others.*", *_ADDED).select(*order, *_ADDED)
+    # Spark keeps the aliases of a union's first branch, which would stop that one from sharing the texts' shuffle.
+    return _without_spans(without_id).union(_without_spans(with_id)).select(*order, *_ADDED)
+
+
+def _without_spans(rows: DataFrame) -> DataFrame:
+    cut = with_fields(rows.withColumnRenamed("text", "uncut"), F.arrow_udf(_cut, _CUT)("uncut", "spans"))
+    return cut.select("doc_id", F.coalesce("text", "uncut").alias("text"), "others.*", *_ADDED)
 
 
 def _pair_with_earliest(rows: DataFrame, keys: list[str]) -> DataFrame:

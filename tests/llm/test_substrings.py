@@ -56,7 +56,8 @@ def test_the_texts_are_shuffled_once(spark, session_setting, tmp_path):
     result = remove_repeated_passages(docs, min_words=3)
     result.collect()
     final = physical_plan(result).partition("== Initial Plan ==")[0]
-    assert final.count("FileScan parquet [doc_id,text]") == 1
+    # Beside the scan that is shuffled, one fetches the rows without an id, and skips the files that have none.
+    assert final.count("FileScan parquet [doc_id,text]") == 2 and final.count("PushedFilters: [IsNull(doc_id)]") == 1
 
 
 def test_no_documents(spark):
