@@ -12,13 +12,16 @@ from loantide.functions.months import months_in, shifted, with_month
 from loantide.operators import bureau, grade_checks, grading, history, segments, vintage
 from loantide.operators.populations import closed_in
 from loantide.plans.book import PORTFOLIO, vintage_loans
-from loantide.plans.run import Run
+from loantide.plans.run import Run, digest
 from loantide.session import side_by_side
 from loantide.settings import DEFAULTS, Settings
 from loantide.sources.tables import Partitions, Table
 
 _SEGMENT_INPUTS = ("loan_snapshot", "bureau_records", "applications", "credit_info", "segment_history")
 
+# The settings that decide which loans are graded, and how they are flagged.
+_GRADING_RULES = ("unsecured_classes", "bureau_from", "new_loan_task", "multi_debt_loans", "latent_default_days")
+
 
 def bureau_states(run: Run) -> DataFrame:
     """Each customer's latest bureau report in each month that is graded."""
@@ -37,8 +40,13 @@ def application_grades(run: Run) -> DataFrame:
 
 
 def history_table(run: Run) -> Table:
-    """The library's own copy of the segment history, which outlives the month. It is seeded from the input once."""
-    return Table(run.output / "segment_history", "month", Partitions.SMALL)
+    """The library's own copy of the segment history, which outlives the month. It is seeded from the input once.
+
+    A merged month stays for good, so runs under other grading rules keep a copy of their own.
+    """
+    rules, standard = ([own.definition[name] for name in _GRADING_RULES] for own in (run.settings, DEFAULTS))
+    name = "segment_history" if rules == standard else f"segment_history-{digest(rules)}"
+    return Table(run.output / name, "month", Partitions.SMALL)
 
 
 def merged_history(run: Run) -> DataFrame:

@@ -110,6 +110,10 @@ class TestHistoryMerge:
     def test_a_batch_that_starts_in_the_first_graded_month_replaces_that_one(self, merge):
         assert merge(bureau_from=month(201802)) == self.MERGED
 
+    def test_months_merged_under_other_grading_rules_stay_out_of_the_standard_history(self, merge):
+        merge(as_of=month(201805), multi_debt_loans=1)
+        assert merge() == self.MERGED
+
     def test_next_month_builds_on_the_stored_table(self, merge, tmp_path):
         merge()
         before = data_files(tmp_path / "out" / "segment_history")
