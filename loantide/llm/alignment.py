@@ -8,7 +8,7 @@ ends, so links need no composing.
 """
 
 import itertools
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial, reduce
 from typing import NamedTuple
@@ -23,7 +23,7 @@ from loantide.llm.arrays import as_structs, offsets_of, owners_of, slices
 from loantide.llm.columns import id_and_text
 from loantide.llm.fragments import COUNTS, FRAGMENT_TYPE, PARTS, reduce_tree, whole_groups
 from loantide.llm.lineage import Scratch, saved
-from loantide.llm.tokenizer import ENCODE_BYTES, Tokenizer
+from loantide.llm.tokenizer import Tokenizer
 from loantide.llm.words import CHUNK_BYTES, as_bytes, text_chunks
 
 _ROW = ["row_key", "doc_id"]
@@ -34,6 +34,8 @@ _RANGE = "row_key long, doc_id long, chunk int, chunks int, size int"
 # The packed ids of the tokens that overlap it, and how many bytes the first of them has before it.
 _TOKENS = "a binary, a_lead long, b binary, b_lead long, faithful boolean"
 
+_ENCODE_BYTES = 2**21
+
 # Rows are large, and a reader holds a whole row group.
 _STORAGE = {"compression": "zstd", "parquet.block.size": str(2**24)}
 
@@ -41,6 +43,8 @@ _STORAGE = {"compression": "zstd", "parquet.block.size": str(2**24)}
 _A_ENDS, _B_ENDS, _BEYOND = 1, 2, 4
 
 _Pair = tuple[Tokenizer, Tokenizer]
+# For either tokenizer, the bytes behind each id. Once the texts are encoded, tasks need nothing else of them.
+_Sizes = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -72,7 +76,8 @@ class TokenAlignment:
     ) -> None:
         if not (a.keeps_every_byte and b.keeps_every_byte):
             raise ValueError("only tokenizers that keep every byte of a text can be aligned")
-        self._tokenizers, self._settings = (a, b), settings
+        self._sizes, self._settings = (a.token_sizes().astype(np.int32), b.token_sizes().astype(np.int32)), settings
+        cut, encode = partial(_cut_ranges, (a, b), settings.chunk_bytes), partial(_encode_ranges, (a, b))
         # Keys are drawn in the task that saves them, so a lost task can't give one row two.
         rows = id_and_text(docs).withColumn("size", F.coalesce(F.octet_length("text"), F.lit(0)) + 1)
         keyed = F.monotonically_increasing_id().alias("row_key"), "doc_id", "text"
@@ -80,12 +85,12 @@ class TokenAlignment:
         long = rows.where(F.col("size") > settings.chunk_bytes).select(*keyed)
         long = long.withColumn("row_key", F.bitwise_not("row_key"))
 
-        self._short = self._encoded(self._ranges(short))
+        self._short = _saved_tokens(short, lambda batches: encode(cut(batches)))
         with Scratch(docs.sparkSession) as scratch:
-            ranges = scratch.save(self._ranges(long))
+            ranges = scratch.save(long.mapInArrow(cut, f"{_RANGE}, lead int, context binary"))
             self._most_chunks = ranges.agg(F.max("chunks")).first()[0] or 0
             tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-            long = self._encoded(ranges.repartition(tasks, "row_key", "chunk"))
+            long = _saved_tokens(ranges.repartition(tasks, "row_key", "chunk"), encode)
         # One range that can't be spelled takes the tokens from all others of its text.
         self._spoilt = long.where("NOT faithful").select(_ROW).distinct()
         self._long = long.join(self._spoilt, "row_key", "left_anti")
@@ -100,7 +105,7 @@ class TokenAlignment:
         while reach < self._most_chunks:
             trees.append((self._long.where(F.col("chunks").between(reach + 1, reach * fan_in)), len(trees)))
             reach *= fan_in
-        leaves = partial(_write_fragments, self._tokenizers)
+        leaves = partial(_write_fragments, self._sizes)
         roots = (reduce_tree(own.mapInArrow(leaves, schema), _ROW, fan_in, height) for own, height in trees)
         whole = F.col("fragment")
         spelled = reduce(DataFrame.union, roots).select(
@@ -112,7 +117,7 @@ class TokenAlignment:
     def pair_counts(self) -> DataFrame:
         """How many links of the corpus join ``a_id`` and ``b_id``, and whether no A id has more with that B id."""
         tokens = self._short.unionByName(self._long)
-        links = tokens.mapInArrow(partial(_count_links, self._tokenizers, False), "a_id int, b_id int, n long")
+        links = tokens.mapInArrow(partial(_count_links, self._sizes, False), "a_id int, b_id int, n long")
         counts = links.groupBy(_PAIR).agg(F.sum("n").alias("count"))
         return saved(counts.withColumn("is_best", F.col("count") == F.max("count").over(Window.partitionBy("b_id"))))
 
@@ -120,7 +125,7 @@ class TokenAlignment:
         """For each row with tokens, how many of its links are best, ``n_best``, and the ``count_sum`` of all."""
         counts, tokens = self.pair_counts, self._short.unionByName(self._long)
         schema = "row_key long, a_id int, b_id int, n long"
-        links = tokens.mapInArrow(partial(_count_links, self._tokenizers, True), schema)
+        links = tokens.mapInArrow(partial(_count_links, self._sizes, True), schema)
         # Only so many pairs can each hold that share of the links, and none of the others makes a hot key.
         total = counts.agg(F.sum("count")).first()[0]
         frequent = counts.where(F.col("count") * float(self._settings.broadcast_pairs) > F.lit(total))
@@ -139,13 +144,6 @@ class TokenAlignment:
             .toDF("row_key", "n_best", "count_sum")
         )
 
-    def _ranges(self, rows: DataFrame) -> DataFrame:
-        cut = partial(_cut_ranges, self._tokenizers, self._settings.chunk_bytes)
-        return rows.mapInArrow(cut, f"{_RANGE}, lead int, context binary")
-
-    def _encoded(self, ranges: DataFrame) -> DataFrame:
-        return saved(ranges.mapInArrow(partial(_encode_ranges, self._tokenizers), f"{_RANGE}, {_TOKENS}"), **_STORAGE)
-
 
 class _Side(NamedTuple):
     """One tokenizer's ``ids`` in several ranges. At each stop: whether one ``ends``, and how many have ``ended``."""
@@ -161,14 +159,14 @@ class _Stops:
     Range ``i`` has the stops ``offsets[i]:offsets[i + 1]``. The last is a spare, for the tokens that reach beyond it.
     """
 
-    def __init__(self, tokenizers: _Pair, ranges: pa.RecordBatch) -> None:
+    def __init__(self, token_sizes: _Sizes, ranges: pa.RecordBatch) -> None:
         places = offsets_of(ranges["size"].to_numpy() + 1)
         marks, tokens = np.zeros(places[-1] + 1, np.uint8), []
         marks[places[1:]] = _BEYOND
-        for name, tokenizer, mark in zip("ab", tokenizers, (_A_ENDS, _B_ENDS)):
-            ids = np.frombuffer(b"".join(as_bytes(ranges[name])), _id_type(tokenizer))
+        for name, sizes, mark in zip("ab", token_sizes, (_A_ENDS, _B_ENDS)):
+            ids = np.frombuffer(b"".join(as_bytes(ranges[name])), _id_type(sizes))
             counts = pc.binary_length(ranges[name]).to_numpy() // ids.itemsize
-            so_far = offsets_of(tokenizer.token_sizes()[ids])
+            so_far = offsets_of(sizes[ids])
             shifts = places[:-1] - ranges[f"{name}_lead"].to_numpy() - so_far[offsets_of(counts)[:-1]]
             marks[np.minimum(so_far[1:] + np.repeat(shifts, counts), np.repeat(places[1:], counts))] |= mark
             tokens.append((ids, mark))
@@ -177,14 +175,18 @@ class _Stops:
         self.sides = [_Side(ids, ends := self.kinds & mark > 0, np.cumsum(ends)) for ids, mark in tokens]
 
 
-def _id_type(tokenizer: Tokenizer) -> str:
-    return "<u2" if len(tokenizer.token_sizes()) <= 2**16 else "<u4"
+def _saved_tokens(rows: DataFrame, encode: Callable[..., Iterator[pa.RecordBatch]]) -> DataFrame:
+    return saved(rows.mapInArrow(encode, f"{_RANGE}, {_TOKENS}"), **_STORAGE)
+
+
+def _id_type(sizes: np.ndarray) -> str:
+    return "<u2" if len(sizes) <= 2**16 else "<u4"
 
 
 def _cut_ranges(tokenizers: _Pair, chunk_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each range with its ``context``, which runs from the word start ``lead`` bytes before it to the one after it."""
     for batch in batches:
-        for rows, texts in text_chunks(batch["text"], ENCODE_BYTES):
+        for rows, texts in text_chunks(batch["text"], _ENCODE_BYTES):
             owners, numbers, contexts = [], [], []
             for owner, text in enumerate(texts):
                 text = text and b" " + text
@@ -212,7 +214,7 @@ def _inner_bounds(tokenizers: _Pair, text: bytes, chunk_bytes: int) -> list[list
 
 def _encode_ranges(tokenizers: _Pair, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for rows, contexts in text_chunks(batch["context"], ENCODE_BYTES):
+        for rows, contexts in text_chunks(batch["context"], _ENCODE_BYTES + len(batch)):
             ranges, faithful = batch[rows], np.ones(len(contexts), bool)
             encoded = [tokenizer.encode_stretches(contexts) for tokenizer in tokenizers]
             for tokenizer, (ids, offsets) in zip(tokenizers, encoded):
@@ -221,7 +223,8 @@ def _encode_ranges(tokenizers: _Pair, batches: Iterable[pa.RecordBatch]) -> Iter
 
             tokens = {}
             for name, tokenizer, (ids, offsets) in zip("ab", tokenizers, encoded):
-                edges, packed = offsets_of(tokenizer.token_sizes()[ids]), ids.astype(_id_type(tokenizer))
+                sizes = tokenizer.token_sizes()
+                edges, packed = offsets_of(sizes[ids]), ids.astype(_id_type(sizes))
                 starts = edges[offsets[:-1]] + ranges["lead"].to_numpy()
                 firsts = np.searchsorted(edges, starts, "right") - 1
                 stops = np.where(faithful, np.searchsorted(edges, starts + ranges["size"].to_numpy()), 0)
@@ -238,17 +241,17 @@ def _regrouped(strings: pa.Array, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(strings.type, len(offsets) - 1, [None, ends, data])
 
 
-def _with_stops(tokenizers: _Pair, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, _Stops]]:
+def _with_stops(token_sizes: _Sizes, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, _Stops]]:
     for batch in batches:
         for rows in slices(batch["size"].to_numpy() + 1, CHUNK_BYTES):
-            yield batch[rows], _Stops(tokenizers, batch[rows])
+            yield batch[rows], _Stops(token_sizes, batch[rows])
 
 
-def _write_fragments(tokenizers: _Pair, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_fragments(token_sizes: _Sizes, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     # Entry 4 * id + k is the id within a group, last on side A, last on side B, or left to the next range.
-    numbers = range(max(len(tokenizer.token_sizes()) for tokenizer in tokenizers))
+    numbers = range(max(map(len, token_sizes)))
     written = pa.array([mark and f"{number}{mark}" for number in numbers for mark in (*",|;", "")], pa.large_string())
-    for ranges, stops in _with_stops(tokenizers, batches):
+    for ranges, stops in _with_stops(token_sizes, batches):
         is_cut, is_spare = stops.kinds == _A_ENDS | _B_ENDS, stops.kinds >= _BEYOND
         group_ends = np.flatnonzero(is_cut | is_spare)
         side_sizes = np.column_stack([np.diff(side.ended[group_ends], prepend=0) for side in stops.sides]).ravel()
@@ -269,10 +272,10 @@ def _write_fragments(tokenizers: _Pair, batches: Iterable[pa.RecordBatch]) -> It
         yield ranges.select([*_ROW, "chunk"]).append_column("fragment", as_structs(**fields))
 
 
-def _count_links(tokenizers: _Pair, per_row: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_links(token_sizes: _Sizes, per_row: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The links of each pair of ids in each range, or else in several ranges together."""
-    a_size, b_size = (len(tokenizer.token_sizes()) for tokenizer in tokenizers)
-    for ranges, stops in _with_stops(tokenizers, batches):
+    a_size, b_size = map(len, token_sizes)
+    for ranges, stops in _with_stops(token_sizes, batches):
         is_link = stops.kinds < _BEYOND
         a_ids, b_ids = (side.ids[(side.ended - side.ends)[is_link]].astype(np.int64) for side in stops.sides)
         owners = owners_of(stops.offsets)[is_link] if per_row else 0

@@ -21,7 +21,7 @@ from loantide.llm.words import as_bytes
 # Text per call of ``encode`` at which looking up its distinct words costs little beside finding them.
 ENCODE_BYTES = 2**22
 
-# A Python worker remembers the ids of this many words, each of at most this many bytes: about 100 MB.
+# By default a Python worker remembers the ids of this many words, each of at most this many bytes: about 100 MB.
 _REMEMBERED_WORDS = 600_000
 _REMEMBERED_BYTES = 32
 
@@ -73,11 +73,13 @@ class Tokenizer:
     No tokens are added, none are cut off, and special strings in a text are treated as the library's default has it,
     or as plain text without ``special_strings``. Only the machine that submits the job needs the file. Where the
     definition shows that words are encoded independently, each distinct word goes to the library once and is
-    remembered; other texts go to it whole.
+    remembered, up to ``remembered_words`` of them; other texts go to it whole.
     """
 
-    def __init__(self, spark: SparkSession, path: str | Path, special_strings: bool = True) -> None:
-        path = Path(path)
+    def __init__(
+        self, spark: SparkSession, path: str | Path, special_strings: bool = True, remembered_words: int | None = None
+    ) -> None:
+        path, self._remembered_words = Path(path), remembered_words or _REMEMBERED_WORDS
         if path.suffix not in (".json", ".model"):
             raise ValueError(f"{path.name} is neither a .json nor a .model file")
         definition = path.read_bytes()
@@ -144,7 +146,7 @@ class Tokenizer:
         found, offsets = self._encode_together(unknown) if self.keeps_every_byte else self._encode_each(unknown)
         found = _byte_strings(found, 4 * offsets)
         # Common words turn up early, so it is the latest that make room.
-        for _ in range(min(len(known) + len(unknown) - _REMEMBERED_WORDS, len(known))):
+        for _ in range(min(len(known) + len(unknown) - self._remembered_words, len(known))):
             known.popitem()
         known.update(itertools.compress(zip(unknown, as_bytes(found)), (len(w) <= _REMEMBERED_BYTES for w in unknown)))
         return pc.replace_with_mask(ids, ids.is_null(), found)
