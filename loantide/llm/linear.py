@@ -2,16 +2,19 @@
 
 from collections import deque
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
+from loantide.llm.arrays import sum_each
+
 _MAX_STEPS = 60
 _REMEMBERED_STEPS = 8
 
 
 @dataclass(frozen=True)
 class SparseRows:
-    """A matrix of the given ``shape`` that has ``values`` at ``rows`` and ``columns``, and zeros elsewhere."""
+    """A matrix of the given ``shape``, zero but for ``values`` at ``rows``, which ascend, and ``columns``."""
 
     rows: np.ndarray
     columns: np.ndarray
@@ -19,14 +22,19 @@ class SparseRows:
     shape: tuple[int, int]
 
     def times(self, vector: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, self.values * vector[self.columns], self.shape[0]).astype(float)
+        return sum_each(vector.take(self.columns) * self.values, self._offsets)
 
     def weighted_sum(self, row_weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.columns, self.values * row_weights[self.rows], self.shape[1]).astype(float)
+        weighted = row_weights.repeat(np.diff(self._offsets)) * self.values
+        return np.bincount(self.columns, weighted, self.shape[1]).astype(float)
 
     def with_values(self, values: np.ndarray) -> "SparseRows":
         return SparseRows(self.rows, self.columns, values, self.shape)
 
+    @cached_property
+    def _offsets(self) -> np.ndarray:
+        return np.searchsorted(self.rows, np.arange(self.shape[0] + 1))
+
 
 def logits(sparse: SparseRows, dense: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return sparse.times(weights[: sparse.shape[1]]) + dense @ weights[sparse.shape[1] :]

@@ -5,18 +5,20 @@ says whether the document is toxic at all. Later links are trained on out-of-fol
 earlier ones only as far as those hold up on documents that they haven't seen.
 
 Cues are all the hashed words and character n-grams that lean towards a category. Spark picks them by counting over
-the sample, and only the sample's cue numbers are collected for the fits.
+the sample. Only the sample's cue numbers are collected and broadcast, and the fits of a link run side by side as tasks.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loantide.llm.arrays import as_lists, as_structs, flatten, mix, owners_of
+from loantide.llm.arrays import as_lists, as_structs, flatten, mix, offsets_of, owners_of
 from loantide.llm.columns import per_text, quoted, with_fields
 from loantide.llm.examples import labelled_sample
 from loantide.llm.lineage import Scratch
@@ -92,7 +94,7 @@ def train_toxicity_chain(
         sample = sample.drop("text").toArrow().sort_by("doc_id")
 
     rows, columns = flatten(sample["cues"].combine_chunks())
-    cues = SparseRows(rows, columns.to_numpy(), np.ones(len(rows)), (sample.num_rows, len(cue_hashes)))
+    cues = SparseRows(rows, columns.to_numpy().astype(np.intp), np.ones(len(rows)), (sample.num_rows, len(cue_hashes)))
     n_words = sample["n_words"].to_numpy()
     targets = sample["labels"].combine_chunks().flatten().to_numpy().reshape(-1, len(categories)) == 1
     toxic = targets.any(axis=1)
@@ -102,24 +104,32 @@ def train_toxicity_chain(
         targets = targets[:, np.argsort(-targets.sum(axis=0), kind="stable")]
         categories = [f"kind_{number + 1}" for number in range(settings.kinds)]
     folds = mix(sample["doc_id"].to_numpy()) % np.uint64(settings.folds)
-    links, _ = fit_chain(cues, n_words, np.column_stack([targets, toxic]), folds, settings.penalty)
+    links, _ = fit_chain(docs.sparkSession, cues, n_words, np.column_stack([targets, toxic]), folds, settings.penalty)
     return ToxicityChain(settings, cue_hashes, tuple(categories), links)
 
 
 def fit_chain(
-    cues: SparseRows, n_words: np.ndarray, targets: np.ndarray, folds: np.ndarray, penalty: float
+    spark: SparkSession, cues: SparseRows, n_words: np.ndarray, targets: np.ndarray, folds: np.ndarray, penalty: float
 ) -> tuple[tuple[Link, ...], np.ndarray]:
     """A link for each column of ``targets``, and the out-of-fold chances that later links were trained on."""
+    names, folds = np.unique(folds, return_inverse=True)
+    per_row = np.bincount(cues.rows, minlength=cues.shape[0])
+    sample = spark.sparkContext.broadcast((per_row, cues.columns.astype(np.int32), cues.shape, n_words, folds))
     links, earlier = [], np.ones((len(targets), 1))
     for labels in targets.T:
-        links.append(_fit_link(cues, n_words, earlier, labels, np.ones_like(labels), penalty))
-        if len(links) < targets.shape[1]:
-            unseen = np.empty(len(labels))
-            for fold in np.unique(folds):
-                link = _fit_link(cues, n_words, earlier, labels, folds != fold, penalty)
-                unseen[folds == fold] = link.chances(cues, n_words, earlier)[folds == fold]
-            earlier = np.column_stack([earlier, unseen])
-    return tuple(links), earlier[:, 1:]
+        # Fit number -1 leaves no fold out. The last link feeds no other, and needs no more than that.
+        left_out = len(names) if len(links) + 1 < targets.shape[1] else 0
+        fits = spark.range(-1, left_out, numPartitions=left_out + 1).mapInArrow(
+            partial(_fit_without_fold, sample, earlier, labels, penalty),
+            "fold long, scales array<double>, weights array<double>, unseen array<double>",
+        )
+        whole, *others = sorted(fits.collect())
+        links.append(Link(np.array(whole.scales), np.array(whole.weights)))
+        earlier = np.column_stack([earlier, np.zeros(len(labels))])
+        for fit in others:
+            earlier[folds == fit.fold, -1] = fit.unseen
+    sample.destroy()
+    return tuple(links), earlier[:, 1:-1]
 
 
 def score_toxicity(docs: DataFrame, chain: ToxicityChain) -> DataFrame:
@@ -208,10 +218,16 @@ def _evidence(cues: SparseRows, n_words: np.ndarray, scales: np.ndarray) -> Spar
     return cues.with_values(scales[cues.columns] / lengths[cues.rows])
 
 
-def _fit_link(
-    cues: SparseRows, n_words: np.ndarray, earlier: np.ndarray, labels: np.ndarray, training: np.ndarray, penalty: float
-) -> Link:
-    scales = _cue_scales(cues, labels, training)
-    class_sizes = np.bincount(labels[training], minlength=2).clip(1)
-    row_weights = training * training.sum() / (2 * class_sizes[labels.astype(int)])
-    return Link(scales, fit_logistic(_evidence(cues, n_words, scales), earlier, labels, row_weights, penalty))
+def _fit_without_fold(
+    sample: Broadcast, earlier: np.ndarray, labels: np.ndarray, penalty: float, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    per_row, columns, shape, n_words, folds = sample.value
+    cues = SparseRows(owners_of(offsets_of(per_row)), columns.astype(np.intp), np.ones(len(columns)), shape)
+    for fold in (number for batch in batches for number in batch["id"].to_pylist()):
+        training = folds != fold
+        scales = _cue_scales(cues, labels, training)
+        class_sizes = np.bincount(labels[training], minlength=2).clip(1)
+        row_weights = training * training.sum() / (2 * class_sizes[labels.astype(int)])
+        weights = fit_logistic(_evidence(cues, n_words, scales), earlier, labels, row_weights, penalty)
+        unseen = Link(scales, weights).chances(cues, n_words, earlier)[~training]
+        yield pa.record_batch({"fold": [fold], "scales": [scales], "weights": [weights], "unseen": [unseen]})

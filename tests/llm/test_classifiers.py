@@ -120,10 +120,10 @@ def test_kinds_are_told_apart_without_their_labels(spark, marked_corpus):
     assert pairs in ([(0, False), (1, True)], [(0, True), (1, False)])
 
 
-def test_later_links_see_chances_that_have_not_learned_their_own_label():
+def test_later_links_see_chances_that_have_not_learned_their_own_label(spark):
     random = np.random.default_rng(8)
     cues, noise = sparse(random.random((200, 2000)) < 0.01), random.random(200) < 0.5
-    links, unseen = fit_chain(cues, np.zeros(200), np.column_stack([noise, noise]), np.arange(200) % 5, 0.01)
+    links, unseen = fit_chain(spark, cues, np.zeros(200), np.column_stack([noise, noise]), np.arange(200) % 5, 0.01)
     assert ((links[0].chances(cues, np.zeros(200), np.ones((200, 1))) > 0.5) == noise).mean() > 0.95
     assert ((unseen[:, 0] > 0.5) == noise).mean() < 0.65
 
