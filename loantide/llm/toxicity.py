@@ -5,20 +5,21 @@ says whether the document is toxic at all. Later links are trained on out-of-fol
 earlier ones only as far as those hold up on documents that they haven't seen.
 
 Cues are all the hashed words and character n-grams that lean towards a category. Spark picks them by counting over
-the sample. Only the sample's cue numbers are collected and broadcast, and the fits of a link run side by side as tasks.
+the sample. The fits of a link run side by side, each in a task that gets the sample's cue numbers.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+import pickle
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loantide.llm.arrays import as_lists, as_structs, flatten, mix, offsets_of, owners_of
+from loantide.llm.arrays import as_lists, as_structs, flatten, mix, owners_of
 from loantide.llm.columns import per_text, quoted, with_fields
 from loantide.llm.examples import labelled_sample
 from loantide.llm.lineage import Scratch
@@ -70,6 +71,34 @@ class ToxicityChain:
     links: tuple[Link, ...]
 
 
+@dataclass(frozen=True)
+class CueSample:
+    """The at most ``max_examples`` rows to learn from: ``doc_id``, the numbers of its ``cues``, and ``n_words``."""
+
+    rows: DataFrame
+    n_cues: int
+
+    def run(self, jobs: Sequence[Callable[[SparseRows, np.ndarray], Any]]) -> list:
+        """Give each job, in a task of its own, the cues and the word counts of all rows, in the order of their ids."""
+        n_cues = self.n_cues
+
+        def work(number: int, rows: pa.Table) -> Any:
+            owners, found = flatten(rows["cues"].combine_chunks())
+            cues = SparseRows(owners, found.to_numpy().astype(np.intp), np.ones(len(found)), (len(rows), n_cues))
+            return jobs[number](cues, rows["n_words"].to_numpy())
+
+        def in_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if batches := list(batches):
+                number, rows = batches[0]["job"][0].as_py(), pa.Table.from_batches(batches).sort_by("doc_id")
+                yield pa.record_batch({"job": [number], "result": [pickle.dumps(work(number, rows))]})
+
+        copies = self.rows.withColumn("job", F.explode(F.lit(list(range(len(jobs)))))).repartitionById(len(jobs), "job")
+        if results := copies.mapInArrow(in_task, "job long, result binary").collect():
+            return [pickle.loads(result) for _, result in sorted(results)]
+        no_rows = self.rows.toArrow()
+        return [work(number, no_rows) for number in range(len(jobs))]
+
+
 def train_toxicity_chain(
     docs: DataFrame,
     labels: DataFrame,
@@ -90,45 +119,33 @@ def train_toxicity_chain(
             offsets = np.searchsorted(found.rows, np.arange(len(texts) + 1))
             return as_structs(cues=as_lists(found.columns.astype(np.int32), offsets), n_words=lengths)
 
-        sample = with_fields(examples, per_text(read_cues, "cues array<int>, n_words long", _SCORING_BYTES))
-        sample = sample.drop("text").toArrow().sort_by("doc_id")
-
-    rows, columns = flatten(sample["cues"].combine_chunks())
-    cues = SparseRows(rows, columns.to_numpy().astype(np.intp), np.ones(len(rows)), (sample.num_rows, len(cue_hashes)))
-    n_words = sample["n_words"].to_numpy()
-    targets = sample["labels"].combine_chunks().flatten().to_numpy().reshape(-1, len(categories)) == 1
-    toxic = targets.any(axis=1)
-    if len(categories) == 1:
-        evidence = _evidence(cues, n_words, _cue_scales(cues, toxic, np.ones_like(toxic)))
-        targets = cluster_rows(evidence, toxic, settings.kinds)
-        targets = targets[:, np.argsort(-targets.sum(axis=0), kind="stable")]
-        categories = [f"kind_{number + 1}" for number in range(settings.kinds)]
-    folds = mix(sample["doc_id"].to_numpy()) % np.uint64(settings.folds)
-    links, _ = fit_chain(docs.sparkSession, cues, n_words, np.column_stack([targets, toxic]), folds, settings.penalty)
+        rows = with_fields(examples, per_text(read_cues, "cues array<int>, n_words long", _SCORING_BYTES))
+        sample = CueSample(scratch.save(rows.select("doc_id", "cues", "n_words")), len(cue_hashes))
+        known = examples.select("doc_id", "labels").toArrow().sort_by("doc_id")
+        targets = known["labels"].combine_chunks().flatten().to_numpy().reshape(-1, len(categories)) == 1
+        toxic = targets.any(axis=1)
+        if len(categories) == 1:
+            (targets,) = sample.run([partial(_find_kinds, toxic, settings.kinds)])
+            categories = [f"kind_{number + 1}" for number in range(settings.kinds)]
+        folds = mix(known["doc_id"].to_numpy()) % np.uint64(settings.folds)
+        links, _ = fit_chain(sample, np.column_stack([targets, toxic]), folds, settings.penalty)
     return ToxicityChain(settings, cue_hashes, tuple(categories), links)
 
 
 def fit_chain(
-    spark: SparkSession, cues: SparseRows, n_words: np.ndarray, targets: np.ndarray, folds: np.ndarray, penalty: float
+    sample: CueSample, targets: np.ndarray, folds: np.ndarray, penalty: float
 ) -> tuple[tuple[Link, ...], np.ndarray]:
     """A link for each column of ``targets``, and the out-of-fold chances that later links were trained on."""
-    names, folds = np.unique(folds, return_inverse=True)
-    per_row = np.bincount(cues.rows, minlength=cues.shape[0])
-    sample = spark.sparkContext.broadcast((per_row, cues.columns.astype(np.int32), cues.shape, n_words, folds))
     links, earlier = [], np.ones((len(targets), 1))
     for labels in targets.T:
-        # Fit number -1 leaves no fold out. The last link feeds no other, and needs no more than that.
-        left_out = len(names) if len(links) + 1 < targets.shape[1] else 0
-        fits = spark.range(-1, left_out, numPartitions=left_out + 1).mapInArrow(
-            partial(_fit_without_fold, sample, earlier, labels, penalty),
-            "fold long, scales array<double>, weights array<double>, unseen array<double>",
-        )
-        whole, *others = sorted(fits.collect())
-        links.append(Link(np.array(whole.scales), np.array(whole.weights)))
+        # The last link feeds no other, so it needs no fits that leave a fold out.
+        left_out = np.unique(folds) if len(links) + 1 < targets.shape[1] else []
+        trainings = [np.ones_like(labels), *(folds != fold for fold in left_out)]
+        (scales, weights, _), *others = sample.run([partial(_fit, earlier, labels, own, penalty) for own in trainings])
+        links.append(Link(scales, weights))
         earlier = np.column_stack([earlier, np.zeros(len(labels))])
-        for fit in others:
-            earlier[folds == fit.fold, -1] = fit.unseen
-    sample.destroy()
+        for fold, (*_, unseen) in zip(left_out, others):
+            earlier[folds == fold, -1] = unseen
     return tuple(links), earlier[:, 1:-1]
 
 
@@ -218,16 +235,17 @@ def _evidence(cues: SparseRows, n_words: np.ndarray, scales: np.ndarray) -> Spar
     return cues.with_values(scales[cues.columns] / lengths[cues.rows])
 
 
-def _fit_without_fold(
-    sample: Broadcast, earlier: np.ndarray, labels: np.ndarray, penalty: float, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    per_row, columns, shape, n_words, folds = sample.value
-    cues = SparseRows(owners_of(offsets_of(per_row)), columns.astype(np.intp), np.ones(len(columns)), shape)
-    for fold in (number for batch in batches for number in batch["id"].to_pylist()):
-        training = folds != fold
-        scales = _cue_scales(cues, labels, training)
-        class_sizes = np.bincount(labels[training], minlength=2).clip(1)
-        row_weights = training * training.sum() / (2 * class_sizes[labels.astype(int)])
-        weights = fit_logistic(_evidence(cues, n_words, scales), earlier, labels, row_weights, penalty)
-        unseen = Link(scales, weights).chances(cues, n_words, earlier)[~training]
-        yield pa.record_batch({"fold": [fold], "scales": [scales], "weights": [weights], "unseen": [unseen]})
+def _find_kinds(toxic: np.ndarray, kinds: int, cues: SparseRows, n_words: np.ndarray) -> np.ndarray:
+    members = cluster_rows(_evidence(cues, n_words, _cue_scales(cues, toxic, np.ones_like(toxic))), toxic, kinds)
+    return members[:, np.argsort(-members.sum(axis=0), kind="stable")]
+
+
+def _fit(
+    earlier: np.ndarray, labels: np.ndarray, training: np.ndarray, penalty: float, cues: SparseRows, n_words: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The scales and weights of a link that learns from the ``training`` rows, and its chances for the others."""
+    scales = _cue_scales(cues, labels, training)
+    class_sizes = np.bincount(labels[training], minlength=2).clip(1)
+    row_weights = training * training.sum() / (2 * class_sizes[labels.astype(int)])
+    weights = fit_logistic(_evidence(cues, n_words, scales), earlier, labels, row_weights, penalty)
+    return scales, weights, Link(scales, weights).chances(cues, n_words, earlier)[~training]
