@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loantide.llm.arrays import as_structs, offsets_of, owners_of, slices
+from loantide.llm.arrays import as_structs, offsets_of, run_starts, slices
 from loantide.llm.columns import id_and_text
 from loantide.llm.fragments import COUNTS, FRAGMENT_TYPE, PARTS, reduce_tree, whole_groups
 from loantide.llm.lineage import Scratch, saved
@@ -31,20 +31,21 @@ _PAIR = ["a_id", "b_id"]
 
 # A range has ``size`` bytes and is number ``chunk`` of its text's ``chunks``.
 _RANGE = "row_key long, doc_id long, chunk int, chunks int, size int"
-# The packed ids of the tokens that overlap it, and how many bytes the first of them has before it.
-_TOKENS = "a binary, a_lead long, b binary, b_lead long, faithful boolean"
+# The packed ids of the tokens that overlap it, and a byte for each offset in it at which one ends, a *stop*.
+_TOKENS = "a binary, b binary, stops binary, faithful boolean"
 
 _ENCODE_BYTES = 2**21
+_BYTES_PER_TASK = 2**25
 
 # Rows are large, and a reader holds a whole row group.
 _STORAGE = {"compression": "zstd", "parquet.block.size": str(2**24)}
 
-# What may happen at a byte offset: a token ends there, or it is the spare one behind a range.
+# The bits of a stop. Each range has a spare one last, at which the tokens end that reach beyond it.
 _A_ENDS, _B_ENDS, _BEYOND = 1, 2, 4
 
 _Pair = tuple[Tokenizer, Tokenizer]
-# For either tokenizer, the bytes behind each id. Once the texts are encoded, tasks need nothing else of them.
-_Sizes = tuple[np.ndarray, np.ndarray]
+# How many ids either tokenizer has. Once the texts are encoded, tasks need nothing else of them.
+_Sizes = tuple[int, int]
 
 
 @dataclass(frozen=True)
@@ -76,7 +77,7 @@ class TokenAlignment:
     ) -> None:
         if not (a.keeps_every_byte and b.keeps_every_byte):
             raise ValueError("only tokenizers that keep every byte of a text can be aligned")
-        self._sizes, self._settings = (a.token_sizes().astype(np.int32), b.token_sizes().astype(np.int32)), settings
+        self._sizes, self._settings = (len(a.token_sizes()), len(b.token_sizes())), settings
         cut, encode = partial(_cut_ranges, (a, b), settings.chunk_bytes), partial(_encode_ranges, (a, b))
         # Keys are drawn in the task that saves them, so a lost task can't give one row two.
         rows = id_and_text(docs).withColumn("size", F.coalesce(F.octet_length("text"), F.lit(0)) + 1)
@@ -88,8 +89,8 @@ class TokenAlignment:
         self._short = _saved_tokens(short, lambda batches: encode(cut(batches)))
         with Scratch(docs.sparkSession) as scratch:
             ranges = scratch.save(long.mapInArrow(cut, f"{_RANGE}, lead int, context binary"))
-            self._most_chunks = ranges.agg(F.max("chunks")).first()[0] or 0
-            tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            self._most_chunks, size = ranges.agg(F.zeroifnull(F.max("chunks")), F.zeroifnull(F.sum("size"))).first()
+            tasks = max(size // _BYTES_PER_TASK, docs.sparkSession.sparkContext.defaultParallelism)
             long = _saved_tokens(ranges.repartition(tasks, "row_key", "chunk"), encode)
         # One range that can't be spelled takes the tokens from all others of its text.
         self._spoilt = long.where("NOT faithful").select(_ROW).distinct()
@@ -146,41 +147,30 @@ class TokenAlignment:
 
 
 class _Side(NamedTuple):
-    """One tokenizer's ``ids`` in several ranges. At each stop: whether one ``ends``, and how many have ``ended``."""
+    """One tokenizer's ``ids``, at which stops one ``ends``, and how many have ended ``before`` each stop."""
 
     ids: np.ndarray
     ends: np.ndarray
-    ended: np.ndarray
+    before: np.ndarray
 
 
 class _Stops:
-    """The offsets at which a token ends in several ranges, in order.
+    """The stops of several ranges, of which range ``i`` has ``offsets[i]:offsets[i + 1]``, and their tokens."""
 
-    Range ``i`` has the stops ``offsets[i]:offsets[i + 1]``. The last is a spare, for the tokens that reach beyond it.
-    """
-
-    def __init__(self, token_sizes: _Sizes, ranges: pa.RecordBatch) -> None:
-        places = offsets_of(ranges["size"].to_numpy() + 1)
-        marks, tokens = np.zeros(places[-1] + 1, np.uint8), []
-        marks[places[1:]] = _BEYOND
-        for name, sizes, mark in zip("ab", token_sizes, (_A_ENDS, _B_ENDS)):
-            ids = np.frombuffer(b"".join(as_bytes(ranges[name])), _id_type(sizes))
-            counts = pc.binary_length(ranges[name]).to_numpy() // ids.itemsize
-            so_far = offsets_of(sizes[ids])
-            shifts = places[:-1] - ranges[f"{name}_lead"].to_numpy() - so_far[offsets_of(counts)[:-1]]
-            marks[np.minimum(so_far[1:] + np.repeat(shifts, counts), np.repeat(places[1:], counts))] |= mark
-            tokens.append((ids, mark))
-        self.kinds = marks[marks > 0]
-        self.offsets = np.append(0, np.flatnonzero(self.kinds >= _BEYOND) + 1)
-        self.sides = [_Side(ids, ends := self.kinds & mark > 0, np.cumsum(ends)) for ids, mark in tokens]
+    def __init__(self, n_ids: _Sizes, ranges: pa.RecordBatch) -> None:
+        self.kinds = np.frombuffer(b"".join(as_bytes(ranges["stops"])), np.uint8)
+        self.offsets, self.sides = offsets_of(pc.binary_length(ranges["stops"]).to_numpy()), []
+        for name, size, mark in zip("ab", n_ids, (_A_ENDS, _B_ENDS)):
+            ids, ends = np.frombuffer(b"".join(as_bytes(ranges[name])), _id_type(size)), self.kinds & mark > 0
+            self.sides.append(_Side(ids, ends, offsets_of(ends)))
 
 
 def _saved_tokens(rows: DataFrame, encode: Callable[..., Iterator[pa.RecordBatch]]) -> DataFrame:
     return saved(rows.mapInArrow(encode, f"{_RANGE}, {_TOKENS}"), **_STORAGE)
 
 
-def _id_type(sizes: np.ndarray) -> str:
-    return "<u2" if len(sizes) <= 2**16 else "<u4"
+def _id_type(n_ids: int) -> str:
+    return "<u2" if n_ids <= 2**16 else "<u4"
 
 
 def _cut_ranges(tokenizers: _Pair, chunk_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,23 +205,33 @@ def _inner_bounds(tokenizers: _Pair, text: bytes, chunk_bytes: int) -> list[list
 def _encode_ranges(tokenizers: _Pair, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows, contexts in text_chunks(batch["context"], _ENCODE_BYTES + len(batch)):
-            ranges, faithful = batch[rows], np.ones(len(contexts), bool)
-            encoded = [tokenizer.encode_stretches(contexts) for tokenizer in tokenizers]
-            for tokenizer, (ids, offsets) in zip(tokenizers, encoded):
-                spelled = _regrouped(tokenizer.token_bytes().take(ids), offsets)
-                faithful &= pc.equal(spelled, ranges["context"].cast(pa.large_binary())).to_numpy(False)
-
-            tokens = {}
-            for name, tokenizer, (ids, offsets) in zip("ab", tokenizers, encoded):
-                sizes = tokenizer.token_sizes()
-                edges, packed = offsets_of(sizes[ids]), ids.astype(_id_type(sizes))
-                starts = edges[offsets[:-1]] + ranges["lead"].to_numpy()
-                firsts = np.searchsorted(edges, starts, "right") - 1
-                stops = np.where(faithful, np.searchsorted(edges, starts + ranges["size"].to_numpy()), 0)
-                tokens[name] = [packed[first:stop].tobytes() for first, stop in zip(firsts.tolist(), stops.tolist())]
-                tokens[f"{name}_lead"] = starts - edges[firsts]
+            ranges, (faithful, encoded) = batch[rows], _spell(tokenizers, contexts)
+            places = offsets_of(np.array(list(map(len, contexts))) * faithful)
+            starts = places[:-1] + ranges["lead"].to_numpy() * faithful
+            ends = starts + ranges["size"].to_numpy() * faithful
+            marks, tokens = np.zeros(places[-1] + 1, np.uint8), {}
+            for name, mark, (ids, edges) in zip("ab", (_A_ENDS, _B_ENDS), encoded):
+                marks[edges] |= mark
+                overlapping = zip(np.searchsorted(edges, starts, "right") - 1, np.searchsorted(edges, ends))
+                tokens[name] = [ids[first:stop].tobytes() for first, stop in overlapping]
+            spares = (marks[ends] ^ (_A_ENDS | _B_ENDS | _BEYOND)).tolist()
+            inside = (marks[start + 1 : end + 1].tobytes().translate(None, b"\0") for start, end in zip(starts, ends))
+            tokens |= {"stops": [own + bytes([spare]) for own, spare in zip(inside, spares)], "faithful": faithful}
             kept = ranges.drop_columns(["lead", "context"])
-            yield pa.record_batch(dict(zip(kept.column_names, kept.columns)) | tokens | {"faithful": faithful})
+            yield pa.record_batch(dict(zip(kept.column_names, kept.columns)) | tokens)
+
+
+def _spell(tokenizers: _Pair, texts: list[bytes]) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+    """Which texts both tokenizers spell exactly, and for each the ids of those texts and the offsets between them."""
+    encoded, faithful = [tokenizer.encode_stretches(texts) for tokenizer in tokenizers], np.ones(len(texts), bool)
+    for tokenizer, (ids, offsets) in zip(tokenizers, encoded):
+        spelled = _regrouped(tokenizer.token_bytes().take(ids), offsets)
+        faithful &= pc.equal(spelled, pa.array(texts, spelled.type)).to_numpy(False)
+    sides = []
+    for sizes, (ids, offsets) in zip((tokenizer.token_sizes() for tokenizer in tokenizers), encoded):
+        ids = ids[faithful.repeat(np.diff(offsets))]
+        sides.append((ids.astype(_id_type(len(sizes))), offsets_of(sizes.take(ids))))
+    return faithful, sides
 
 
 def _regrouped(strings: pa.Array, offsets: np.ndarray) -> pa.Array:
@@ -241,46 +241,52 @@ def _regrouped(strings: pa.Array, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(strings.type, len(offsets) - 1, [None, ends, data])
 
 
-def _with_stops(token_sizes: _Sizes, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, _Stops]]:
+def _with_stops(n_ids: _Sizes, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, _Stops]]:
     for batch in batches:
         for rows in slices(batch["size"].to_numpy() + 1, CHUNK_BYTES):
-            yield batch[rows], _Stops(token_sizes, batch[rows])
+            yield batch[rows], _Stops(n_ids, batch[rows])
 
 
-def _write_fragments(token_sizes: _Sizes, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_fragments(n_ids: _Sizes, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     # Entry 4 * id + k is the id within a group, last on side A, last on side B, or left to the next range.
-    numbers = range(max(map(len, token_sizes)))
+    numbers = range(max(n_ids))
     written = pa.array([mark and f"{number}{mark}" for number in numbers for mark in (*",|;", "")], pa.large_string())
-    for ranges, stops in _with_stops(token_sizes, batches):
+    for ranges, stops in _with_stops(n_ids, batches):
         is_cut, is_spare = stops.kinds == _A_ENDS | _B_ENDS, stops.kinds >= _BEYOND
-        group_ends = np.flatnonzero(is_cut | is_spare)
-        side_sizes = np.column_stack([np.diff(side.ended[group_ends], prepend=0) for side in stops.sides]).ravel()
-        on_side_b = np.repeat(np.tile([False, True], len(group_ends)), side_sizes)
-        entries = np.empty(len(on_side_b), np.int32)
-        for last, side, places in zip((1, 2), stops.sides, (~on_side_b, on_side_b)):
-            forms = np.uint8(last) * is_cut + np.uint8(3) * is_spare
-            entries[places] = 4 * side.ids.astype(np.int32) + forms[side.ends]
+        # Each group is written as its A tokens and then its B tokens.
+        group_of, firsts = offsets_of(is_cut | is_spare), np.append(0, np.flatnonzero(is_cut | is_spare) + 1)
+        a_before, b_before = (side.before.take(firsts) for side in stops.sides)
+        entries = np.empty(a_before[-1] + b_before[-1], np.int32)
+        for last, side, others in zip((1, 2), stops.sides, (b_before, a_before[1:])):
+            ends, forms = np.flatnonzero(side.ends), np.uint8(last) * is_cut + np.uint8(3) * is_spare
+            places = np.arange(len(ends)) + others.take(group_of.take(ends))
+            entries[places] = 4 * side.ids.astype(np.int32) + forms.take(ends)
 
         # A range's last group is its open suffix, and its first, if it has another, the open prefix.
-        bounds = 2 * np.searchsorted(group_ends, stops.offsets)[:, None]
-        sides = np.hstack([np.minimum(bounds[:-1] + [0, 1, 2], bounds[1:] - 2), bounds[1:] - [2, 1]])
-        parts = _regrouped(written.take(entries), offsets_of(side_sizes)[np.append(sides, bounds[-1])])
+        bounds = 2 * group_of[stops.offsets, None]
+        halves = np.hstack([np.minimum(bounds[:-1] + [0, 1, 2], bounds[1:] - 2), bounds[1:] - [2, 1]])
+        halves = np.append(halves, bounds[-1])
+        parts = _regrouped(written.take(entries), a_before[(halves + 1) // 2] + b_before[halves // 2])
         each_part = np.arange(len(parts)).reshape(-1, len(PARTS)).T
         fields = {name: parts.take(own).cast(pa.string()) for name, own in zip(PARTS, each_part)}
-        counted = (*(side.ends & ~is_spare for side in stops.sides), is_cut, ~is_spare)
-        fields |= {name: np.add.reduceat(own, stops.offsets[:-1], dtype=np.int64) for name, own in zip(COUNTS, counted)}
+        starts, spares = stops.offsets[:-1], stops.offsets[1:] - 1
+        counts = [so_far[spares] - so_far[starts] for so_far in (*(side.before for side in stops.sides), group_of)]
+        fields |= dict(zip(COUNTS, [*counts, spares - starts]))
         yield ranges.select([*_ROW, "chunk"]).append_column("fragment", as_structs(**fields))
 
 
-def _count_links(token_sizes: _Sizes, per_row: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_links(n_ids: _Sizes, per_row: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The links of each pair of ids in each range, or else in several ranges together."""
-    a_size, b_size = map(len, token_sizes)
-    for ranges, stops in _with_stops(token_sizes, batches):
-        is_link = stops.kinds < _BEYOND
-        a_ids, b_ids = (side.ids[(side.ended - side.ends)[is_link]].astype(np.int64) for side in stops.sides)
-        owners = owners_of(stops.offsets)[is_link] if per_row else 0
-        keys, counts = np.unique((owners * a_size + a_ids) * b_size + b_ids, return_counts=True)
-        rest, b_ids = np.divmod(keys, b_size)
-        owners, a_ids = np.divmod(rest, a_size)
-        links = {"a_id": a_ids.astype(np.int32), "b_id": b_ids.astype(np.int32), "n": counts}
-        yield pa.record_batch({"row_key": ranges["row_key"].take(owners)} | links if per_row else links)
+    bits = max(n_ids).bit_length()
+    for ranges, stops in _with_stops(n_ids, batches):
+        a_ids, b_ids = (np.append(side.ids, side.ids.dtype.type(0)).take(side.before[:-1]) for side in stops.sides)
+        key_type = np.min_scalar_type(((len(ranges) if per_row else 1) << 2 * bits) - 1)
+        keys = a_ids.astype(key_type) << bits | b_ids
+        if per_row:
+            keys |= (np.arange(len(ranges)) << 2 * bits).astype(key_type).repeat(np.diff(stops.offsets))
+        keys = np.sort(np.delete(keys, stops.offsets[1:] - 1))
+        firsts = run_starts(keys)
+        counts, keys = np.diff(firsts, append=len(keys)), keys.take(firsts).astype(np.int64)
+        a_ids, b_ids = ((own & 2**bits - 1).astype(np.int32) for own in (keys >> bits, keys))
+        links = {"a_id": a_ids, "b_id": b_ids, "n": counts}
+        yield pa.record_batch({"row_key": ranges["row_key"].take(keys >> 2 * bits)} | links if per_row else links)

@@ -118,7 +118,7 @@ def tokenizer_alignment(spark: SparkSession, input_dir: str) -> DataFrame:
     """How the byte-level tokens of each document line up with its pieces, and how usual those pairings are."""
     names = "byte_bpe_50k.json", "piece_bpe_32k.model"
     # The two share one worker's memory.
-    a, b = (Tokenizer(spark, tokenizer_file(name), special_strings=False, remembered_words=200_000) for name in names)
+    a, b = (Tokenizer(spark, tokenizer_file(name), special_strings=False, remembered_words=500_000) for name in names)
     aligned = TokenAlignment(_documents(spark, input_dir), a, b)
     digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
     groups = aligned.groups().withColumn("groups_sha256", digest).drop("groups")
