@@ -250,6 +250,15 @@ def test_ingest_accounts_for_every_line(any_book):
     assert Counter(row.file_name for row in any_book.run(intake.indicator_rejected_lines).collect()) == rejected
 
 
+def test_the_reconciliation_covers_tables_of_files_too(small_book):
+    report, (accepted, rejected) = small_book.run(market.raw_file_reconciliation), parse_by_hand(small_book)
+    sizes = "SELECT file_name, octet_length(content) FROM indicator_files UNION ALL "
+    sizes += "SELECT series_name, strlen(content) FROM housing_files"
+    assert tuples(report, "file_name", "size") == sorted(small_book.database.sql(sizes).fetchall())
+    downloads = report.where("table_name = 'indicator_files'").selectExpr("sum(n_usable) AS a", "sum(n_unusable) AS b")
+    assert tuples(downloads) == [(accepted.total(), rejected.total())]
+
+
 def test_streamed_downloads_each_count_once(any_book):
     values = {}
     for (_, key, _, code, *_, text), copies in parse_by_hand(any_book)[0].items():
