@@ -5,7 +5,7 @@ says whether the document is toxic at all. Later links are trained on out-of-fol
 earlier ones only as far as those hold up on documents that they haven't seen.
 
 Cues are all the hashed words and character n-grams that lean towards a category. Spark picks them by counting over
-the sample. The fits of a link run side by side, each in a task that gets the sample's cue numbers.
+the sample. The fits of a link run side by side, each in a task that reads the sample's saved cue numbers.
 """
 
 import pickle
@@ -16,6 +16,8 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +28,7 @@ from loantide.llm.lineage import Scratch
 from loantide.llm.linear import SparseRows, cluster_rows, fit_logistic, logits, sigmoid
 from loantide.llm.subwords import Subwords
 from loantide.llm.words import ALPHANUMERIC, Words, text_chunks
+from loantide.sources.filesystem import arrow_uri
 
 # A feature is a cue only if it occurs in a category this many standard deviations more often than chance has it.
 _LEAST_LEAN = 3.0
@@ -73,30 +76,27 @@ class ToxicityChain:
 
 @dataclass(frozen=True)
 class CueSample:
-    """The at most ``max_examples`` rows to learn from: ``doc_id``, the numbers of its ``cues``, and ``n_words``."""
+    """A saved table of at most ``max_examples`` rows: ``doc_id``, the numbers of its ``cues``, and ``n_words``."""
 
     rows: DataFrame
     n_cues: int
 
     def run(self, jobs: Sequence[Callable[[SparseRows, np.ndarray], Any]]) -> list:
         """Give each job, in a task of its own, the cues and the word counts of all rows, in the order of their ids."""
-        n_cues = self.n_cues
+        n_cues, files = self.n_cues, list(map(arrow_uri, self.rows.inputFiles()))
 
-        def work(number: int, rows: pa.Table) -> Any:
+        def in_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            parts = (pq.ParquetFile(path, filesystem=system).read() for system, path in map(FileSystem.from_uri, files))
+            rows = pa.concat_tables(parts).sort_by("doc_id")
             owners, found = flatten(rows["cues"].combine_chunks())
             cues = SparseRows(owners, found.to_numpy().astype(np.intp), np.ones(len(found)), (len(rows), n_cues))
-            return jobs[number](cues, rows["n_words"].to_numpy())
+            for number in (number for batch in batches for number in batch["id"].to_pylist()):
+                result = jobs[number](cues, rows["n_words"].to_numpy())
+                yield pa.record_batch({"job": [number], "result": [pickle.dumps(result)]})
 
-        def in_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if batches := list(batches):
-                number, rows = batches[0]["job"][0].as_py(), pa.Table.from_batches(batches).sort_by("doc_id")
-                yield pa.record_batch({"job": [number], "result": [pickle.dumps(work(number, rows))]})
-
-        copies = self.rows.withColumn("job", F.explode(F.lit(list(range(len(jobs)))))).repartitionById(len(jobs), "job")
-        if results := copies.mapInArrow(in_task, "job long, result binary").collect():
-            return [pickle.loads(result) for _, result in sorted(results)]
-        no_rows = self.rows.toArrow()
-        return [work(number, no_rows) for number in range(len(jobs))]
+        numbers = self.rows.sparkSession.range(len(jobs), numPartitions=len(jobs))
+        results = numbers.mapInArrow(in_task, "job long, result binary").collect()
+        return [pickle.loads(result) for _, result in sorted(results)]
 
 
 def train_toxicity_chain(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from loantide.llm import quality, reports
 from loantide.llm.examples import labelled_sample
+from loantide.llm.lineage import saved
 from loantide.llm.linear import SparseRows, fit_logistic, sigmoid
 from loantide.llm.quality import QualitySettings, score_quality, train_quality_model
 from loantide.llm.subwords import Subwords
@@ -131,7 +132,7 @@ def test_later_links_see_chances_that_have_not_learned_their_own_label(spark):
     random = np.random.default_rng(8)
     cues, noise = sparse(random.random((200, 2000)) < 0.01), random.random(200) < 0.5
     rows = [(row, cues.columns[cues.rows == row].tolist(), 0) for row in range(200)]
-    sample = CueSample(frame(spark, "doc_id long, cues array<int>, n_words long", rows), 2000)
+    sample = CueSample(saved(frame(spark, "doc_id long, cues array<int>, n_words long", rows)), 2000)
     links, unseen = fit_chain(sample, np.column_stack([noise, noise]), np.arange(200) % 5, 0.01)
     assert ((links[0].chances(cues, np.zeros(200), np.ones((200, 1))) > 0.5) == noise).mean() > 0.95
     assert ((unseen[:, 0] > 0.5) == noise).mean() < 0.65
