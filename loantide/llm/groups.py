@@ -65,7 +65,8 @@ def number_ranges(rows: DataFrame, keys: Sequence[str], order: str, size: str, n
     def sum_before(partition: Sequence[str], by: str) -> Column:
         return F.sum(size).over(Window.partitionBy(*partition).orderBy(by)) - F.col(size)
 
-    rows, stretch = rows.withColumn("stretch", F.pmod(F.xxhash64(order), F.lit(_STRETCHES))), [*keys, "stretch"]
+    # Unlike a remainder, a mask can't be null, so the join adds no filter and its sides can share a shuffle.
+    rows, stretch = rows.withColumn("stretch", F.xxhash64(order).bitwiseAND(_STRETCHES - 1)), [*keys, "stretch"]
     sizes = rows.groupBy(stretch).agg(F.sum(size).alias(size))
     starts = sizes.select(*stretch, sum_before(keys, "stretch").alias(name))
     return rows.join(starts, stretch).withColumn(name, F.col(name) + sum_before(stretch, order)).drop("stretch")

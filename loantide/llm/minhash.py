@@ -185,9 +185,9 @@ def _rare_prefixes(texts: DataFrame, settings: MinHashSettings, scratch: Scratch
     Two sets that each lack the other's whole prefix differ in too many shingles to be linked.
     """
     own, percent = ["doc_id", "set_hash", "n_shingles"], settings.threshold_percent
-    schema = "doc_id long, set_hash long, n_shingles long, shingle long"
+    schema = "doc_id long, set_hash long, n_shingles long, shingle long, weight long"
     shingles = scratch.save(texts.mapInArrow(lambda batches: _list_shingles(batches, settings), schema))
-    holders = {"holders": F.count("*"), "bucket": F.xxhash64(F.sum(F.xxhash64("doc_id").cast("decimal(38, 0)")))}
+    holders = {"holders": F.sum("weight"), "bucket": F.xxhash64(F.sum(F.xxhash64("doc_id").cast("decimal(38, 0)")))}
     rare = with_group_values(
         shingles, ["shingle"], "doc_id", holders, lambda each: each.where(F.col("holders") <= _RARE_HOLDERS)
     )
@@ -244,12 +244,18 @@ def _shingle_sets(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarr
 
 
 def _list_shingles(batches: Iterator[pa.RecordBatch], settings: MinHashSettings) -> Iterator[pa.RecordBatch]:
+    """The shingles of each set, and always its first. One that a chunk alone makes common is sent as a heavy row."""
     for batch in batches:
         for rows, texts in text_chunks(batch["text"]):
             shingles, offsets = _shingle_sets(texts, settings.shingle_words)
             shingles, owners = shingles.view(np.int64), owners_of(offsets)
+            _, firsts, kinds, counts = np.unique(shingles, return_index=True, return_inverse=True, return_counts=True)
+            weights = np.where(counts > _RARE_HOLDERS, counts, 1)[kinds]
+            sent = weights == 1
+            sent[firsts] = sent[run_starts(owners)] = True
             sets = {"set_hash": sum_each(shingles, offsets)[owners], "n_shingles": np.diff(offsets)[owners]}
-            yield pa.record_batch({"doc_id": batch["doc_id"][rows].take(owners), **sets, "shingle": shingles})
+            listed = {"doc_id": batch["doc_id"][rows].take(owners), **sets, "shingle": shingles, "weight": weights}
+            yield pa.record_batch(listed).filter(sent)
 
 
 def _sketch(batches: Iterator[pa.RecordBatch], settings: MinHashSettings) -> Iterator[pa.RecordBatch]:

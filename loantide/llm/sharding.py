@@ -51,8 +51,10 @@ def assign_shards(rows: DataFrame, key: str, shards: Shards) -> DataFrame:
     give no rows. ``rows`` is read twice, and a row must fit into one task.
     """
     row = F.struct(*columns_except(rows, ["shard", "slot"]))
-    wrapped = rows.select(row.alias("row"), shard_of(F.col(quoted(key)), shards).alias("shard"))
-    wrapped = wrapped.withColumn("digest", F.unhex(F.md5(F.to_json(F.struct("*"), _EXACT_JSON))))
+    # Neither can be null. Saying so keeps the joins from adding filters that would compute both again.
+    shard = F.coalesce(shard_of(F.col(quoted(key)), shards), F.lit(0))
+    digest = F.coalesce(F.unhex(F.md5(F.to_json(F.struct("*"), _EXACT_JSON))), F.lit(b""))
+    wrapped = rows.select(row.alias("row"), shard.alias("shard")).withColumn("digest", digest)
     counted = wrapped.groupBy("shard", "digest").agg(F.count("*").alias("copies"))
     ranges = number_ranges(counted, ["shard"], "digest", "copies", "slot")
     placed = wrapped.drop("shard").dropDuplicates(["digest"]).join(ranges.hint("merge"), "digest")

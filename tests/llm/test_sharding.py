@@ -9,7 +9,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from loantide.llm.sharding import assign_shards, moved_records, shard_of, write_shards
-from tests.helpers import tuples
+from tests.helpers import physical_plan, tuples
 from tests.llm.corpora import ODD_TEXTS, documents, with_clashing_columns
 from tests.test_retries import dying_once
 
@@ -92,6 +92,14 @@ def test_identical_rows_are_numbered_in_many_tasks(spark, session_setting, tmp_p
     assert max(Counter(row.task for row in rows).values()) < 2000
 
 
+def test_rows_are_read_twice_and_digested_once_each_time(spark, tmp_path):
+    spark.range(3000).selectExpr("least(id, 500) AS key").write.parquet(f"{tmp_path}/in")
+    assigned = assign_shards(spark.read.parquet(f"{tmp_path}/in"), "key", 2)
+    assigned.collect()
+    final = physical_plan(assigned).partition("== Initial Plan ==")[0]
+    assert final.count("FileScan") == final.count("md5(") == 2
+
+
 def test_no_rows_and_no_shards(spark):
     assert tuples(assign_shards(documents(spark, []), "doc_id", 8)) == []
     with pytest.raises(ValueError):
