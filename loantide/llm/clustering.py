@@ -3,11 +3,15 @@
 A quantised dimension takes few values. So in each round a task tabulates the squared difference between every value
 that occurs in a dimension and every centroid, and a distance is the sum of one table entry per dimension. Tasks send
 on only a sum per centroid and dimension. All arithmetic is exact, so no layout of the rows changes the result.
+
+Tables hold longs. An *outlier*, a vector that lies too far out for those, gets a table of Python's unbounded integers.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from fractions import Fraction
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +24,12 @@ from loantide.llm.lineage import Scratch, saved
 # Vectors are taken so many at a time that their table can't have more entries, even if no value occurs twice.
 _TABLE_ENTRIES = 2**23
 
+# A vector with a quantised component of this size is an outlier.
+_FAR = 2**32
+
+# Sums travel as digits of so many bits, which Spark can add up however large the numbers are.
+_DIGIT_BITS = 62
+
 
 @dataclass(frozen=True)
 class ClusterSettings:
@@ -34,18 +44,16 @@ class ClusterSettings:
         if min(self.dimensions, self.clusters) < 1 or self.rounds < 0 or not 0 < self.scale < math.inf:
             raise ValueError("dimensions, clusters and scale must be above zero, and rounds must not be negative")
 
-    @property
-    def largest_value(self) -> int:
-        """How far from zero a quantised component may lie if every squared distance is to fit a long."""
-        return math.isqrt((2**63 - 1) // self.dimensions) // 2
-
 
 class Clustering(NamedTuple):
     """The outcome of ``cluster_vectors``.
 
     Attributes:
         members: Each vector's ``vec_id``, ``cluster`` and squared ``distance`` from that cluster's centroid.
-        centroids: Each ``cluster``, its ``centroid``, its ``n_vectors`` and their summed distances, ``inertia``.
+        centroids: Each ``cluster``, its ``centroid``, the same ``spelled`` in decimal with commas between the
+            components, its ``n_vectors`` and their summed distances, ``inertia``.
+
+    A distance or a component that no long can hold is null, and so is an inertia that includes such a distance.
     """
 
     members: DataFrame
@@ -59,92 +67,147 @@ def cluster_vectors(vectors: DataFrame, settings: ClusterSettings = ClusterSetti
     its nearest centroid, on a tie the one with the smaller number, and moves each centroid to the floor of its
     vectors' mean. A centroid without vectors stays. After the last round the vectors are assigned once more.
 
-    A vector is left out if it is null or of another length, or if a component is null, not finite or quantised beyond
-    ``largest_value``. With fewer vectors than clusters, each starts one; with none, both tables are empty. Repeated
+    A vector is left out if it is null or of another length, or if a component is null or not finite. Finite components
+    may have any size. With fewer vectors than clusters, each starts one; with none, both tables are empty. Repeated
     rows each count. Among equal ids the smaller vector starts first, and rows without an id start last. Other
     columns are ignored.
     """
     with Scratch(vectors.sparkSession) as scratch:
-        points = scratch.save(_quantised(vectors, settings))
-        centroids = _first_centroids(points, settings)
+        usable = scratch.save(_usable(vectors, settings))
+        centroids = _first_centroids(usable, settings)
         for _ in range(settings.rounds):
-            centroids = _moved_centroids(points, centroids)
-        schema = "vec_id long, cluster int, distance long"
-        members = saved(points.mapInArrow(lambda batches: _assign(batches, centroids), schema))
-
-    totals = members.groupBy("cluster").agg(
-        F.count("*").alias("n_vectors"), F.sum(F.col("distance").cast("decimal(38, 0)")).alias("inertia")
+            centroids = _moved_centroids(usable, centroids, settings.scale)
+        assign = partial(_assign, centroids, settings.scale)
+        members = saved(usable.mapInArrow(assign, "vec_id long, cluster int, distance long"))
+
+    inertia = F.when(F.count("distance") == F.count("*"), F.sum(F.col("distance").cast("decimal(38, 0)")))
+    totals = members.groupBy("cluster").agg(F.count("*").alias("n_vectors"), inertia.alias("inertia"))
+    spelled = pa.array([",".join(map(str, centroid)) for centroid in centroids], pa.string())
+    places = pa.table({"cluster": np.arange(len(centroids), dtype=np.int32), "spelled": spelled})
+    described = vectors.sparkSession.createDataFrame(places).join(totals, "cluster", "left")
+    return Clustering(
+        members,
+        described.selectExpr(
+            "cluster",
+            "transform(split(spelled, ','), digits -> try_cast(digits AS long)) AS centroid",
+            "spelled",
+            "zeroifnull(n_vectors) AS n_vectors",
+            "if(n_vectors IS NULL, 0, inertia) AS inertia",
+        ),
     )
-    numbers, rows = np.arange(len(centroids), dtype=np.int32), pa.array(list(centroids), pa.list_(pa.int64()))
-    places = vectors.sparkSession.createDataFrame(pa.table({"cluster": numbers, "centroid": rows}))
-    return Clustering(members, places.join(totals, "cluster", "left").fillna(0))
 
 
 def squared_distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
-    """From each point to each centroid, by a table with a row for every dimension and value that occurs in it."""
+    """From each point to each centroid, by a table with a row for every dimension and value that occurs in it.
+
+    With Python integers the result is exact. With longs, a difference counts for at most ``_widest_gap``.
+    """
     dimensions = points.shape[1]
-    occurring = pa.array((points * dimensions + np.arange(dimensions)).T.ravel()).dictionary_encode()
-    values, dimension = np.divmod(occurring.dictionary.to_numpy(), dimensions)
-    table = (values[:, None] - centroids.T[dimension]) ** 2
-    distances = np.zeros((len(points), len(centroids)), np.int64)
-    for table_rows in occurring.indices.to_numpy().reshape(dimensions, -1):
-        distances += table[table_rows]
+    keys = (points * dimensions + np.arange(dimensions)).T.ravel()
+    if points.dtype == object:
+        (occurring, table_rows), widest = np.unique(keys, return_inverse=True), math.inf
+    else:
+        coded, widest = pa.array(keys).dictionary_encode(), _widest_gap(dimensions)
+        occurring, table_rows = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+    gaps = (occurring // dimensions)[:, None] - centroids.T[(occurring % dimensions).astype(int)]
+    table = np.minimum(abs(gaps), widest) ** 2
+    distances = np.zeros((len(points), len(centroids)), points.dtype)
+    for own in table_rows.reshape(dimensions, -1):
+        distances += table[own]
     return distances
 
 
-def _quantised(vectors: DataFrame, settings: ClusterSettings) -> DataFrame:
-    embedding, scale = F.col("embedding").cast("array<double>"), float(settings.scale)
-    in_range = F.forall(embedding, lambda x: F.abs(x * scale) <= settings.largest_value)
-    return vectors.where((F.size(embedding) == settings.dimensions) & in_range).select(
-        F.col("vec_id").cast("long").alias("vec_id"),
-        F.transform(embedding, lambda x: F.floor(x * scale).cast("int")).alias("point"),
-    )
+def _widest_gap(dimensions: int) -> int:
+    """The largest difference that every dimension may have if the squared distance is to fit a long."""
+    return math.isqrt((2**63 - 1) // dimensions)
 
 
-def _first_centroids(points: DataFrame, settings: ClusterSettings) -> np.ndarray:
-    draw = F.sha2(F.concat(F.lit(f"{settings.seed}:"), F.col("vec_id").cast("string")), 256)
-    first = points.withColumn("draw", draw).orderBy(F.asc_nulls_last("draw"), "point").take(settings.clusters)
-    return np.array([row.point for row in first], np.int64).reshape(-1, settings.dimensions)
+def _usable(vectors: DataFrame, settings: ClusterSettings) -> DataFrame:
+    embedding = F.col("embedding")
+    if vectors.select(embedding).dtypes[0][1] != "array<float>":
+        embedding = embedding.cast("array<double>")
+    is_usable = (F.size(embedding) == settings.dimensions) & F.forall(embedding, lambda x: F.abs(x) < math.inf)
+    return vectors.where(is_usable).select(F.col("vec_id").cast("long").alias("vec_id"), embedding.alias("embedding"))
+
 
+def _quantised_exactly(embeddings: np.ndarray, scale: float) -> np.ndarray:
+    def quantised(x: float) -> int:
+        return math.floor(x * scale if math.isfinite(x * scale) else Fraction(x) * Fraction(scale))
 
-def _moved_centroids(points: DataFrame, centroids: np.ndarray) -> np.ndarray:
-    schema = "cluster long, dimension long, total long, size long"
-    sums = (
-        points.select("point")
-        .mapInArrow(lambda batches: _sum_clusters(batches, centroids), schema)
-        .groupBy("cluster", "dimension")
-        .agg(F.sum(F.col("total").cast("decimal(38, 0)")), F.sum("size"))
+    return np.array([quantised(x) for x in embeddings.ravel().tolist()], object).reshape(embeddings.shape)
+
+
+def _first_centroids(usable: DataFrame, settings: ClusterSettings) -> np.ndarray:
+    draw = F.sha2(F.concat(F.lit(f"{settings.seed}:"), F.col("vec_id").cast("string")), 256)
+    first = usable.withColumn("draw", draw).orderBy(F.asc_nulls_last("draw"), "embedding").take(settings.clusters)
+    embeddings = np.array([row.embedding for row in first]).reshape(-1, settings.dimensions)
+    return _quantised_exactly(embeddings, settings.scale)
+
+
+def _moved_centroids(usable: DataFrame, centroids: np.ndarray, scale: float) -> np.ndarray:
+    schema = "cluster long, dimension long, shift long, digit long, size long"
+    digits = (
+        usable.select("embedding")
+        .mapInArrow(partial(_sum_clusters, centroids, scale), schema)
+        .groupBy("cluster", "dimension", "shift")
+        .agg(F.sum(F.col("digit").cast("decimal(38, 0)")), F.sum("size"))
     )
-    moved = centroids.copy()
-    for cluster, dimension, total, size in sums.collect():
-        moved[cluster, dimension] = int(total) // size
-    return moved
+    totals, sizes = np.zeros_like(centroids), np.zeros_like(centroids)
+    for cluster, dimension, shift, digit, size in digits.collect():
+        totals[cluster, dimension] += int(digit) << shift
+        sizes[cluster, dimension] += 0 if shift else size
+    return np.where(sizes > 0, totals // np.maximum(sizes, 1), centroids)
+
+
+class _Assigned(NamedTuple):
+    """Some rows, their quantised ``points``, the number of each one's ``nearest`` centroid and its ``distance``."""
 
+    rows: pa.RecordBatch
+    points: np.ndarray
+    nearest: np.ndarray
+    distance: np.ndarray
 
-def _measured(
-    batches: Iterable[pa.RecordBatch], centroids: np.ndarray
-) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Rows, a table's worth at a time, with their points and their distances from all centroids."""
+
+def _assigned(centroids: np.ndarray, scale: float, batches: Iterable[pa.RecordBatch]) -> Iterator[_Assigned]:
+    """Rows, a table's worth at a time. The outliers among them follow on their own."""
+    # A centroid that is drawn in to here is still beyond the widest gap from every vector but the outliers.
+    drawn_in = centroids.clip(-2 * _FAR, 2 * _FAR).astype(np.int64)
     for batch in batches:
         step = max(1, _TABLE_ENTRIES // centroids.size)
         for start in range(0, len(batch), step):
             rows = batch.slice(start, step)
-            points = rows["point"].flatten().to_numpy().reshape(len(rows), -1).astype(np.int64)
-            yield rows, points, squared_distances(points, centroids)
-
-
-def _sum_clusters(batches: Iterable[pa.RecordBatch], centroids: np.ndarray) -> Iterator[pa.RecordBatch]:
+            embeddings = rows["embedding"].flatten().to_numpy().reshape(len(rows), -1).astype(np.float64)
+            with np.errstate(over="ignore"):
+                points = np.floor(embeddings * scale).clip(-_FAR, _FAR).astype(np.int64)
+            distances = squared_distances(points, drawn_in)
+            nearest, distance = distances.argmin(axis=1), distances.min(axis=1)
+            is_exact = (abs(points).max(axis=1) < _FAR) & (distance < _widest_gap(points.shape[1]) ** 2)
+            yield _Assigned(rows.filter(is_exact), points[is_exact], nearest[is_exact], distance[is_exact])
+            # An unbounded integer takes up the room of many longs.
+            outliers, at_once = np.flatnonzero(~is_exact), max(1, step // 32)
+            for some in (outliers[done : done + at_once] for done in range(0, len(outliers), at_once)):
+                points = _quantised_exactly(embeddings[some], scale)
+                distances = squared_distances(points, centroids)
+                yield _Assigned(rows.take(some), points, distances.argmin(axis=1), distances.min(axis=1))
+
+
+def _sum_clusters(centroids: np.ndarray, scale: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals, sizes = np.zeros_like(centroids), np.zeros(len(centroids), np.int64)
-    for _, points, distances in _measured(batches, centroids):
-        nearest = distances.argmin(axis=1)
-        np.add.at(totals, nearest, points)
+    for _, points, nearest, _ in _assigned(centroids, scale, batches):
+        own = np.zeros(centroids.shape, points.dtype)
+        np.add.at(own, nearest, points)
+        totals += own
         sizes += np.bincount(nearest, minlength=len(sizes))
     cluster, dimension = np.divmod(np.arange(totals.size), totals.shape[1])
-    sums = {"cluster": cluster, "dimension": dimension, "total": totals.ravel(), "size": sizes[cluster]}
-    yield pa.record_batch(sums).filter(sizes[cluster] > 0)
-
-
-def _assign(batches: Iterable[pa.RecordBatch], centroids: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for rows, _, distances in _measured(batches, centroids):
-        nearest = distances.argmin(axis=1).astype(np.int32)
-        yield pa.record_batch({"vec_id": rows["vec_id"], "cluster": nearest, "distance": distances.min(axis=1)})
+    signs, amounts = np.sign(totals.ravel()), abs(totals.ravel())
+    for shift in range(0, amounts.max(initial=1).bit_length(), _DIGIT_BITS):
+        digit = (signs * (amounts >> shift & 2**_DIGIT_BITS - 1)).astype(np.int64)
+        sums = {"cluster": cluster, "dimension": dimension, "shift": np.full_like(digit, shift), "digit": digit}
+        yield pa.record_batch(sums | {"size": sizes[cluster]}).filter(sizes[cluster] > 0)
+
+
+def _assign(centroids: np.ndarray, scale: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows, _, nearest, distance in _assigned(centroids, scale, batches):
+        fits = distance <= 2**63 - 1
+        distance = pa.array(np.where(fits, distance, 0).astype(np.int64), mask=~fits)
+        yield pa.record_batch({"vec_id": rows["vec_id"], "cluster": nearest.astype(np.int32), "distance": distance})

@@ -131,11 +131,13 @@ def embedding_clusters(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each vector's place among sixteen clusters after three rounds, with how tight its cluster and all of them are."""
     settings = ClusterSettings(dimensions=64, clusters=16, rounds=3, scale=64, seed=1)
     members, centroids = cluster_vectors(read_table(spark, input_dir, "embeddings"), settings)
+    everything = Window.partitionBy()
+    inertia = F.when(F.every(F.isnotnull("inertia")).over(everything), F.sum("inertia").over(everything))
     per_cluster = centroids.select(
         "cluster",
         F.col("inertia").try_cast("long").alias("cluster_inertia"),
-        F.sum("inertia").over(Window.partitionBy()).try_cast("long").alias("inertia"),
-        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"),
+        inertia.try_cast("long").alias("inertia"),
+        F.sha2("spelled", 256).alias("centroid_sha256"),
     )
     return members.join(F.broadcast(per_cluster), "cluster").select(*members.columns, *per_cluster.columns[1:])
 

@@ -3,11 +3,13 @@
 import hashlib
 import math
 from collections import Counter
+from fractions import Fraction
 
 import numpy as np
 import pytest
 
 from loantide.llm.clustering import ClusterSettings, cluster_vectors, squared_distances
+from loantide.llm.reports import embedding_clusters
 from tests.helpers import frame, tuples
 from tests.llm.corpora import with_clashing_columns
 from tests.test_retries import dying_once
@@ -18,7 +20,7 @@ def vectors(spark, rows, partitions=3):
 
 
 def by_hand(rows, settings):
-    points = [(vec_id, [math.floor(settings.scale * x) for x in vector]) for vec_id, vector in rows]
+    points = [(vec_id, [math.floor(settings.scale * Fraction(x)) for x in vector]) for vec_id, vector in rows]
 
     def draw(row):
         return row[0] is None, hashlib.sha256(f"{settings.seed}:{row[0]}".encode()).hexdigest(), row[1]
@@ -37,7 +39,7 @@ def by_hand(rows, settings):
 
 def test_table_lookups_give_the_squared_distances():
     random = np.random.default_rng(1)
-    for limit in (2, ClusterSettings(dimensions=7).largest_value):
+    for limit in (2, math.isqrt((2**63 - 1) // 7) // 2):
         points, centroids = random.integers(-limit, limit, (200, 7)), random.integers(-limit, limit, (5, 7))
         assert (squared_distances(points, centroids) == ((points[:, None] - centroids) ** 2).sum(axis=2)).all()
 
@@ -51,11 +53,40 @@ def test_clusters_equal_plain_arithmetic_even_with_ties(spark, scale, rounds, pa
     (members, centroids), (expected, places) = cluster_vectors(table, settings), by_hand(rows, settings)
     assert Counter(tuples(members)) == expected
     distances = [[row[2] for row in expected.elements() if row[1] == cluster] for cluster in range(12)]
-    assert tuples(centroids) == [(at, places[at], len(own), sum(own)) for at, own in enumerate(distances)]
+    described = tuples(centroids.drop("spelled"))
+    assert described == [(at, places[at], len(own), sum(own)) for at, own in enumerate(distances)]
+
+
+def as_long(number):
+    return number if -(2**63) <= number < 2**63 else None
+
+
+@pytest.mark.parametrize("clusters, rounds", [(3, 0), (6, 3), (60, 1)])
+def test_finite_components_of_any_size_are_clustered_exactly(spark, clusters, rounds):
+    sizes = [3e7, -3.4e7, 2.0**26, -(2.0**26), 2.0**26 - 1, 1e12, -1e17, 3e38, 1e300, -1.7e308, -1.7e308]
+    rows = list(enumerate([*np.random.default_rng(4).normal(size=(40, 2)).tolist(), *([size, 0.5] for size in sizes)]))
+    settings = ClusterSettings(dimensions=2, clusters=clusters, rounds=rounds)
+    (members, centroids), (expected, places) = cluster_vectors(vectors(spark, rows), settings), by_hand(rows, settings)
+    assert tuples(members) == sorted((vec_id, cluster, as_long(distance)) for vec_id, cluster, distance in expected)
+    for row, place in zip(centroids.orderBy("cluster").collect(), places, strict=True):
+        distances = [as_long(distance) for _, cluster, distance in expected if cluster == row.cluster]
+        assert (row.centroid, row.spelled) == (list(map(as_long, place)), ",".join(map(str, place)))
+        assert (row.n_vectors, row.inertia) == (len(distances), None if None in distances else sum(distances))
+
+
+def test_the_report_keeps_a_far_vector_of_single_precision(spark, tmp_path):
+    embeddings = np.random.default_rng(5).normal(size=(60, 64)).astype(np.float32)
+    embeddings[7, 3] = 1e7
+    rows = list(enumerate(embeddings.tolist()))
+    frame(spark, "vec_id long, embedding array<float>", rows).write.parquet(f"{tmp_path}/embeddings.parquet")
+    report, (expected, places) = embedding_clusters(spark, str(tmp_path)), by_hand(rows, ClusterSettings())
+    digests = [hashlib.sha256(",".join(map(str, place)).encode()).hexdigest() for place in places]
+    inertia = [sum(distance for _, own, distance in expected if own == cluster) for cluster in range(16)]
+    assert tuples(report) == sorted((*row, inertia[row[1]], sum(inertia), digests[row[1]]) for row in expected)
 
 
 def test_unusable_vectors_are_left_out_and_few_vectors_each_start_a_cluster(spark):
-    unusable = [None, [], [1.0], [1.0, None], [math.nan, 0.0], [0.0, -math.inf], [1e300, 0.0], [1.0, 2.0, 3.0]]
+    unusable = [None, [], [1.0], [1.0, None], [math.nan, 0.0], [0.0, -math.inf], [1.0, 2.0, 3.0]]
     usable, settings = [(100, [0.0, 0.0]), (101, [1e6, -1e6])], ClusterSettings(dimensions=2)
     members, centroids = cluster_vectors(vectors(spark, [*enumerate(unusable), *usable]), settings)
     assert Counter(tuples(members)) == by_hand(usable, settings)[0] and centroids.count() == 2
