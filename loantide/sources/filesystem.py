@@ -1,10 +1,11 @@
 """Folders and marker files on whichever file system the session is configured for."""
 
 import json
+import os
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import closing
+from contextlib import closing, suppress
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -68,6 +69,27 @@ class Location:
         if not self._filesystem.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not move {self.path} to {target.path}")
 
+    def publish_as(self, target: "Location") -> bool:
+        """Make this finished file appear as ``target``, unless that name is taken, and say whether it did.
+
+        Of several processes that want one name, only one gets it, on HDFS and on mounted disks that have hard links.
+        The file may keep its old name too.
+        """
+        if self._filesystem.getUri().getScheme() == "file":
+            # A rename would replace the target here, where a link fails.
+            with suppress(OSError):
+                os.link(*(place.qualified().removeprefix("file:") for place in (self, target)))
+                return True
+        if target.exists():
+            return False
+        try:
+            self.move_to(target)
+        except OSError:
+            if target.exists():
+                return False
+            raise
+        return True
+
     def read_json(self) -> dict:
         """The contents of a small JSON file; empty if the file is absent or was cut short."""
         if not self.exists():

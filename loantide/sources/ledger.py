@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 from typing import NamedTuple
 
+from loantide.errors import LoantideError
 from loantide.sources.filesystem import Location
 
 _NUMBERING = threading.Lock()
@@ -25,8 +26,8 @@ class Entry(NamedTuple):
 class Ledger:
     """A folder of records, ``1.json`` and on, each of which names the folder of its result.
 
-    A result is written to a new folder, and counts from the moment that its record is moved into place. So a stop
-    leaves both or neither, and uses up no number.
+    A result is written to a new folder, and counts from the moment that its record appears, whole. So a stop
+    leaves both or neither, and uses up no number. A writer that loses a number to another takes the next.
     """
 
     location: Location
@@ -41,12 +42,18 @@ class Ledger:
         draft.write_json(record | {"folder": name, "entered_at": datetime.now(UTC).isoformat(timespec="seconds")})
         with _NUMBERING:
             number = self._last_number() + 1
-            draft.move_to(self._record(number))
+            while not draft.publish_as(self._record(number)):
+                number += 1
         return self.entry(number)
 
     def entry(self, number: int) -> Entry | None:
-        record = self._record(number).read_json()
-        return Entry(number, record, self.location / record["folder"]) if record else None
+        """``None`` if there is no such entry. A damaged record raises, lest an older result pass for the newest."""
+        file = self._record(number)
+        if not file.exists():
+            return None
+        if "folder" not in (record := file.read_json()):
+            raise LoantideError(f"{file.path} is damaged: restore it, or remove it to withdraw that entry")
+        return Entry(number, record, self.location / record["folder"])
 
     def newest_first(self) -> Iterator[Entry]:
         """The entries, each read only when it is asked for."""
