@@ -1,4 +1,4 @@
-"""Random-forest forecasts of the period effect, trained with MLlib.
+"""Random-forest forecasts of the period effect, trained with MLlib unless they pool many segments.
 
 The same rows and seed give the same forest on any cluster. Training rows are put in a fixed order, because MLlib
 draws its bootstrap samples by position. They are also cut to single precision: equally good splits are common, and
@@ -27,7 +27,11 @@ from pyspark.sql import functions as F
 from loantide.errors import FitError, MissingPredictorsError
 from loantide.functions.months import month_number, shifted
 from loantide.operators.features import LABEL
+from loantide.operators.pooled_forest import ForestGrower, PooledForest
 from loantide.session import cached, side_by_side
+from loantide.sources.filesystem import Location
+
+Model = PipelineModel | PooledForest
 
 _ROWS_PER_TASK = 10_000
 
@@ -123,9 +127,17 @@ def train_forecaster(
     settings: ForestSettings,
     mtry: int | None = None,
     keys: Sequence[str] = (),
-) -> PipelineModel:
-    """A regression forest of the label on the predictors alone, trying a third of them per split by default."""
-    with _examples(train, predictors, keys) as (examples, _):
+) -> Model:
+    """A regression forest of the label on the predictors alone, trying a third of them per split by default.
+
+    With ``keys`` the rows are the months of many segments. The calendar then no longer bounds the size of the trees, so
+    they stay on the executors, as a :class:`PooledForest`.
+    """
+    if keys:
+        tried = min(mtry or math.ceil(len(predictors) / 3), len(predictors))
+        shape = settings.trees, settings.min_leaf_rows, settings.max_depth
+        return ForestGrower(predictors, tried, *shape, settings.seed).fit(train, LABEL, [*keys, "month"])
+    with _examples(train, predictors) as (examples, _):
         forest, mean = _grow(examples, settings, mtry)
     # Rounding could otherwise carry a mean of labels a hair beyond them.
     lowest, highest = train.agg(F.min(LABEL), F.max(LABEL)).first()
@@ -133,8 +145,10 @@ def train_forecaster(
     return PipelineModel([_assembler(predictors), forest, finish])
 
 
-def load_pipeline(spark: SparkSession, path: str) -> PipelineModel:
-    """As ``PipelineModel.load``, but without fetching each tree of a forest into Python."""
+def load_pipeline(spark: SparkSession, path: str) -> Model:
+    """A saved model of either kind. Unlike ``PipelineModel.load``, this fetches no tree of a forest into Python."""
+    if pooled := PooledForest.load(Location(spark, path)):
+        return pooled
 
     def wrapped(stage) -> JavaParams:
         is_forest = stage.getClass().getSimpleName() == RandomForestRegressionModel.__name__
@@ -144,12 +158,12 @@ def load_pipeline(spark: SparkSession, path: str) -> PipelineModel:
     return PipelineModel([wrapped(stage) for stage in stages])
 
 
-def predictors_of(model: PipelineModel) -> list[str]:
+def predictors_of(model: Model) -> list[str]:
     """The columns that the model was trained on, in order."""
-    return list(model.stages[0].getInputCols())
+    return list(model.thresholds if isinstance(model, PooledForest) else model.stages[0].getInputCols())
 
 
-def score_forecast(model: PipelineModel, matrix: DataFrame) -> DataFrame:
+def score_forecast(model: Model, matrix: DataFrame) -> DataFrame:
     """Add the prediction ``pred``. Raises :class:`MissingPredictorsError` if the matrix lacks any predictor."""
     if missing := [predictor for predictor in predictors_of(model) if predictor not in matrix.columns]:
         raise MissingPredictorsError(f"the saved model needs predictors that are unavailable: {', '.join(missing)}")
@@ -244,7 +258,7 @@ def _assembler(predictors: Sequence[str]) -> VectorAssembler:
 
 
 @contextmanager
-def _examples(rows: DataFrame, predictors: Sequence[str], keys: Sequence[str] = ()) -> Iterator[tuple[DataFrame, int]]:
+def _examples(rows: DataFrame, predictors: Sequence[str]) -> Iterator[tuple[DataFrame, int]]:
     """The rows as cached feature vectors, in an order that doesn't depend on the cluster, and their number."""
     count = rows.count()
     if not count or not predictors:
@@ -254,8 +268,8 @@ def _examples(rows: DataFrame, predictors: Sequence[str], keys: Sequence[str] =
         _assembler(predictors)
         .transform(rows.selectExpr(*columns))
         .drop(*predictors)
-        .repartition(math.ceil(count / _ROWS_PER_TASK), *keys, "month")
-        .sortWithinPartitions(*keys, "month")
+        .repartition(math.ceil(count / _ROWS_PER_TASK), "month")
+        .sortWithinPartitions("month")
     )
     with cached(examples):
         yield examples, count

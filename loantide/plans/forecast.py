@@ -295,9 +295,9 @@ def pooled_portfolio_forecast(spark: SparkSession, input_dir: str, settings: Set
     train, predictors = matrix.where("split = 'train'"), predictors_in(matrix, settings)
     model = forest.train_forecaster(train, predictors, settings.forest, keys=PORTFOLIO)
     store = ModelRegistry(run.output / "portfolio_forecasters")
-    store.register(model, settings.definition, predictors, **_training_facts(train, settings))
+    version = store.register(model, settings.definition, predictors, **_training_facts(train, settings))
 
-    forecasts = alerts.alert_levels(forest.score_forecast(model, matrix), "pred", settings.alert_thresholds)
+    forecasts = alerts.alert_levels(_scored(run, version, matrix), "pred", settings.alert_thresholds)
     columns = [*PORTFOLIO, "month", "split", LABEL, "pred", "level"]
     archive = Table(run.variant_output / "portfolio_forecasts", "as_of", Partitions.FEW)
     archive.replace_partitions(forecasts.select(*columns, F.lit(settings.as_of).alias("as_of")))

@@ -6,11 +6,10 @@ from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
 from loantide.errors import LoantideError, ModelMismatchError
-from loantide.operators.forest import load_pipeline
+from loantide.operators.forest import Model, load_pipeline
 from loantide.sources.filesystem import Location
 from loantide.sources.ledger import Entry, Ledger
 
@@ -34,7 +33,7 @@ class ModelVersion:
         self.training: dict[str, Any] = entry.record["training"]
         self.trained_at: str = entry.record["entered_at"]
 
-    def load(self, definition: Definition) -> PipelineModel:
+    def load(self, definition: Definition) -> Model:
         """The model, read from storage once. Raises :class:`ModelMismatchError` under any other definition."""
         self.require(definition)
         return self._model
@@ -46,11 +45,11 @@ class ModelVersion:
             raise ModelMismatchError(f"model {self.number} was trained under other settings: {'; '.join(reasons)}")
 
     def nodes(self) -> DataFrame:
-        """The nodes of all trees of a forest, as MLlib stores them."""
+        """The nodes of all trees of an MLlib forest, as it stores them."""
         return self._folder.spark.read.parquet(self._folder.path + "/stages/1_*/data")
 
     @cached_property
-    def _model(self) -> PipelineModel:
+    def _model(self) -> Model:
         return load_pipeline(self._folder.spark, self._folder.path)
 
 
@@ -61,7 +60,7 @@ class ModelRegistry:
     location: Location
 
     def register(
-        self, model: PipelineModel, definition: Definition, predictors: Sequence[str], **training: Any
+        self, model: Model, definition: Definition, predictors: Sequence[str], **training: Any
     ) -> ModelVersion:
         """Store ``model`` as the next version, which makes it the one in use for its definition."""
         record = {"definition": dict(definition), "predictors": list(predictors), "training": training}
