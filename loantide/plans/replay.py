@@ -6,6 +6,7 @@ from its saved progress, takes in what has arrived and stops, just as it does on
 """
 
 import uuid
+from collections.abc import Sequence
 from datetime import datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,15 +68,22 @@ def _replay(run: Run, name: str) -> DataFrame:
     table, set_up = LIVE_REPORTS[name]
     waiting, inbox, location = _new_stream_folders(run)
     is_recent = loaded_from(run.settings.refresh_since)
-    delivery = loaded_from(datetime.combine(run.settings.as_of, time())).cast("int")
-    recent = run.read(table).where(is_recent).withColumn("delivery", delivery)
+    is_latest = loaded_from(datetime.combine(run.settings.as_of, time()))
+    deliveries = [run.read(table).where(is_recent & is_due) for is_due in (~is_latest, is_latest)]
     backlog = stream_input(run.spark, run.input_dir, table).where(~is_recent.eqNullSafe(True))
 
     report = set_up(run, backlog.unionByName(read_arrivals(run.spark, inbox.path, table)), location)
-    side_by_side(run.spark, report.catch_up, lambda: recent.write.partitionBy("delivery").parquet(waiting.path))
+    side_by_side(run.spark, report.catch_up, lambda: _set_aside(deliveries, waiting))
     return _deliver(waiting, inbox, report)
 
 
+def _set_aside(deliveries: Sequence[DataFrame], waiting: Location) -> None:
+    """Write each delivery as its rows are read. One partitioned write would have every task hold and sort them."""
+    for number, rows in enumerate(deliveries):
+        if not rows.isEmpty():
+            rows.write.parquet((waiting / f"delivery={number}").path)
+
+
 def _deliver(waiting: Location, inbox: Location, report: LiveReport) -> DataFrame:
     for number, files in sorted(waiting.partitions("delivery").items()):
         files.move_to(inbox / number)
@@ -86,5 +94,6 @@ def _deliver(waiting: Location, inbox: Location, report: LiveReport) -> DataFram
 def _new_stream_folders(run: Run) -> tuple[Location, Location, Location]:
     """New places for the waiting deliveries, the inbox and the table. An old stream would get every row twice."""
     folder = run.output / "streams" / uuid.uuid4().hex
+    (folder / "waiting").make_folder()
     (folder / "inbox").make_folder()
     return folder / "waiting", folder / "inbox", folder / "table"
