@@ -137,6 +137,22 @@ def test_no_scan_gets_a_crowded_bucket(spark, monkeypatch):
     assert cut(documents(spark, rows), RepeatSettings(bucket_size=150)) == cut_by_hand(rows, 400)
 
 
+def test_only_texts_with_a_repeat_to_lengthen_are_shuffled_for_it(spark, monkeypatch):
+    random = Random(5)
+    repetitive = corpus(random)[20:30]
+    rows = repetitive + [(doc_id, " ".join(prose(random, 100))) for doc_id in range(100, 150)]
+    docs = documents(spark, rows)
+    drop_duplicates, shuffled = type(docs).dropDuplicates, []
+
+    def counted(texts, columns):
+        shuffled.append(texts.count())
+        return drop_duplicates(texts, columns)
+
+    monkeypatch.setattr(type(docs), "dropDuplicates", counted)
+    assert groups(docs, RepeatSettings()) == groups_by_hand(rows, 400)
+    assert 0 < max(shuffled) <= len(repetitive)
+
+
 def test_tasks_that_die_change_nothing(spark):
     rows = corpus(Random(4))[20:30]
     assert cut(dying_once(documents(spark, rows, 2)), RepeatSettings()) == cut_by_hand(rows, 400)
