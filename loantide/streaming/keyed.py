@@ -7,9 +7,10 @@ has therefore changed nothing.
 
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -37,7 +38,7 @@ class KeyedTable:
     def read(self) -> DataFrame:
         if not (state := self._state()):
             raise LoantideError(f"{self.location.path} holds no finished table")
-        return self._read(state, state["slots"])
+        return self._read(self.location.spark, state, state["slots"])
 
     def merge(self, arrivals: DataFrame, combine: Combine, batch_id: int) -> None:
         """Make each key's row the ``combine`` of its stored and its new rows, unless this batch is merged already."""
@@ -60,7 +61,9 @@ class KeyedTable:
             counts = arrivals.groupBy(self.partition_by).count().collect()
             counts = dict(sorted(counts, key=lambda row: row["count"]))
             grazed = [value for value, keys in zip(counts, accumulate(counts.values())) if keys <= _BROADCAST_KEYS]
-            changing, unchanged = self._read(state, counts.keys() - grazed), self._read(state, grazed)
+            # Stored rows are sorted along with the batch, so they are read under the same settings.
+            stored = partial(self._read, arrivals.sparkSession, state)
+            changing, unchanged = stored(counts.keys() - grazed), stored(grazed)
 
             key_hash = F.xxhash64(*self.keys)
             new_keys = F.broadcast(arrivals.where(F.col(self.partition_by).isin(grazed)).select(key_hash.alias("hash")))
@@ -80,11 +83,11 @@ class KeyedTable:
         writer = placed.write.partitionBy("slot", self.partition_by).option("partitionOverwriteMode", overwrite_mode)
         writer.parquet(self.location.path, mode="overwrite")
 
-    def _read(self, state: dict, partitions: Collection) -> DataFrame:
+    def _read(self, spark: SparkSession, state: dict, partitions: Collection) -> DataFrame:
         schema, slots = StructType.fromJson(state["schema"]), state["slots"]
         stored = [name for name in map(str, partitions) if name in slots]
         folders = [(self.location / f"slot={slots[name]}/{self.partition_by}={name}").path for name in stored]
-        reader = self.location.spark.read.schema(schema).option("basePath", self.location.path)
+        reader = spark.read.schema(schema).option("basePath", self.location.path)
         return reader.parquet(*folders).select(schema.names)
 
     def _state(self) -> dict:

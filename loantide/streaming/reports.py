@@ -25,6 +25,9 @@ log = logging.getLogger(__name__)
 # The keys of a batch of up to this many loans are broadcast, so that the lookups are cut down where they lie.
 _SMALL_BATCH = 1_000_000
 
+# Snapshot rows take about ten times as much memory in a sort as they do in their files.
+_SORTED_READ_BYTES = 2**24
+
 _EXPOSURE_COLUMNS = "month date, grade int, multi_debt int, latent_default int, subprime int, balance double, n bigint"
 _INDICATOR_COLUMNS = "item_code1 string, month date, value double, n_records bigint"
 
@@ -111,7 +114,7 @@ def live_clean_snapshots(snapshots: DataFrame, location: Location) -> LiveReport
             lambda: quarantine(table, batch.where(month_start("close_month").isNull()), batch_id),
         )
 
-    return LiveReport(snapshots, store, table, versions(snapshots).schema)
+    return LiveReport(snapshots, store, table, versions(snapshots).schema, read_bytes=_SORTED_READ_BYTES)
 
 
 def live_indicator_values(downloads: RawFiles, location: Location, settings: Settings = DEFAULTS) -> LiveReport:

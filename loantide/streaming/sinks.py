@@ -31,6 +31,7 @@ class LiveReport:
         state_partitions: If ``stream`` is an aggregation, how many state stores hold its totals. Spark would open one
             for each of the session's shuffle partitions, which on a cluster are thousands.
         reconcile: Reports input that the stream doesn't see. It runs at each start and with each batch.
+        read_bytes: If ``store`` sorts what it reads, the most bytes of files that one task is given.
     """
 
     stream: DataFrame
@@ -39,12 +40,13 @@ class LiveReport:
     schema: StructType
     state_partitions: int | None = None
     reconcile: Callable[[], None] = lambda: None
+    read_bytes: int | None = None
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start from the saved progress, with a trigger such as ``processingTime="1 hour"``."""
         stream, progress = self.stream, self.table.location.sibling(".progress").path
-        if self.state_partitions:
-            narrow = {"spark.sql.shuffle.partitions": str(self.state_partitions)}
+        own = {"shuffle.partitions": self.state_partitions, "files.maxPartitionBytes": self.read_bytes}
+        if narrow := {f"spark.sql.{name}": str(value) for name, value in own.items() if value}:
             stream = in_session(stream, private_session(stream.sparkSession, narrow))
 
         def take_in(batch: DataFrame, batch_id: int) -> None:

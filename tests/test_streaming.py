@@ -153,6 +153,23 @@ def test_an_older_version_never_wins_and_other_months_stay_untouched(inbox, tmp_
     assert tuples(clean.quarantined(), "close_month") == [("201813",)]
 
 
+def test_snapshots_are_sorted_in_small_reads_whatever_the_session_allows(spark, inbox, session_setting, monkeypatch):
+    setting, write, sizes = "spark.sql.files.maxPartitionBytes", KeyedTable._write, []
+
+    def recorded(table, rows, *arguments, **options):
+        sizes.append(int(rows.sparkSession.conf.get(setting)))
+        write(table, rows, *arguments, **options)
+
+    session_setting(setting, str(2**30))
+    monkeypatch.setattr(KeyedTable, "_write", recorded)
+    clean = reports.live_clean_snapshots(inbox.stream(), inbox.location)
+    for balance in (1, 2):
+        inbox.deliver({"balance": balance})
+        clean.catch_up()
+    assert tuples(clean.read(), "balance") == [(2,)]
+    assert [*sizes, int(spark.conf.get(setting))] == [2**24, 2**24, 2**30]
+
+
 class TestKeyedTable:
     """Two partitions of a hundred counters each, and what a merge does to them."""
 
