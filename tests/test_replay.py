@@ -32,3 +32,7 @@ def replayed(spark, tmp_path, monkeypatch):
 @pytest.mark.parametrize("batches", [1, 3])
 def test_the_cube_gets_its_deliveries_without_a_sort(replayed, batches):
     assert tuples(replayed(replay.stream_vintage_cube, LOADS[:batches]), "gross_n") == [(batches,)]
+
+
+def test_the_exposure_gets_its_deliveries_without_a_sort(replayed):
+    assert tuples(replayed(replay.stream_segment_exposure), "grade", "n") == [(None, 3)]
