@@ -36,3 +36,7 @@ def test_the_cube_gets_its_deliveries_without_a_sort(replayed, batches):
 
 def test_the_exposure_gets_its_deliveries_without_a_sort(replayed):
     assert tuples(replayed(replay.stream_segment_exposure), "grade", "n") == [(None, 3)]
+
+
+def test_the_roll_rates_get_their_deliveries_without_a_sort(replayed):
+    assert tuples(replayed(replay.stream_roll_rates), "bucket_0") == [(3,)]
