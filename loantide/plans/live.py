@@ -13,6 +13,7 @@ from loantide.errors import LoantideError, SchemaError
 from loantide.functions.months import LAST_MONTH
 from loantide.plans.borrowers import application_grades, bureau_standings
 from loantide.plans.run import Run, digest
+from loantide.session import small_task_session, widen_shuffles
 from loantide.settings import DEFAULTS, Settings
 from loantide.sources.filesystem import Location
 from loantide.sources.inputs import raw_folder, stream_input
@@ -32,7 +33,10 @@ class Follower(NamedTuple):
 def _segment_exposure(run: Run, snapshots: DataFrame, location: Location) -> LiveReport:
     """Reduces the bureau reports and applications once, so that each batch only looks its loans up."""
     standings, grades = Table(location.sibling(".bureau"), "month"), Table(location.sibling(".grades"))
-    run.together(
+    lookups = Run(small_task_session(run.spark), run.input_dir, run.settings)
+    sizes = [lookups.read(table).count() for table in ("bureau_records", "applications", "credit_info")]
+    widen_shuffles(lookups.spark, max(sizes))
+    lookups.together(
         lambda run: standings.replace(bureau_standings(run)), lambda run: grades.replace(application_grades(run))
     )
     return reports.live_segment_exposure(snapshots, location, standings.read(), grades.read(), run.settings)

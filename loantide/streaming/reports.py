@@ -10,7 +10,7 @@ from loantide.functions.months import month_start, with_month
 from loantide.functions.numbers import total_of
 from loantide.operators import buckets, bureau, grading, indicators, segments, vintage
 from loantide.operators.snapshots import latest_versions
-from loantide.session import cached, side_by_side
+from loantide.session import cached, in_session, side_by_side, small_task_session, widen_shuffles
 from loantide.settings import DEFAULTS, Settings
 from loantide.sources.filesystem import WATCH_OPTIONS, Location
 from loantide.sources.indicator_csv import accepted_records, checked_lines, rejected_lines
@@ -75,14 +75,18 @@ def live_segment_exposure(
             total_of("amount").alias("balance"), F.sum("n").alias("n"), total_of("amount", unit=None).alias("amount")
         )
 
-    def store(loans: DataFrame, batch_id: int) -> None:
-        with cached(loans):
+    def store(batch: DataFrame, batch_id: int) -> None:
+        session = small_task_session(batch.sparkSession)
+        with cached(in_session(batch, session)) as loans:
             counts = dict(loans.groupBy("month").count().collect())
+            widen_shuffles(session, sum(counts.values()))
             lookups = {"customer_id": standings.where(F.col("month").isin(list(counts))), "receipt_no": grades}
             if sum(counts.values()) <= _SMALL_BATCH:
                 lookups = {key: rows.join(F.broadcast(loans.select(key)), key, "semi") for key, rows in lookups.items()}
             exposure = segments.risk_segment_exposure(grading.grade_loans(loans, *lookups.values()), unit=None)
-            fold(table, exposure.withColumnRenamed("balance", "amount"), add_up, batch_id)
+            amounts = exposure.withColumnRenamed("balance", "amount")
+            # The stored totals are read in the caller's session, which would otherwise run the joins too.
+            fold(table, amounts, lambda rows: add_up(in_session(rows, session)), batch_id)
 
     loans = settings.segment_population.select(snapshots).select("month", "customer_id", "receipt_no", "balance")
     return LiveReport(loans, store, table, StructType.fromDDL(_EXPOSURE_COLUMNS))

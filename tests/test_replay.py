@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from loantide.plans import replay
+from loantide.sources.tables import Table
 from loantide.streaming.sinks import LiveReport
 from tests.helpers import tuples, write_inputs
 
@@ -38,5 +39,25 @@ def test_the_exposure_gets_its_deliveries_without_a_sort(replayed):
     assert tuples(replayed(replay.stream_segment_exposure), "grade", "n") == [(None, 3)]
 
 
+def test_the_exposure_takes_more_tasks_for_more_rows_in_a_narrow_session(spark, tmp_path, session_setting, monkeypatch):
+    settings = "spark.sql.shuffle.partitions", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    write, used = Table._write, set()
+
+    def recorded(table, rows, *arguments):
+        used.add((table.location.path.rpartition("/")[2], *(int(rows.sparkSession.conf.get(key)) for key in settings)))
+        write(table, rows, *arguments)
+
+    for setting, value in zip(settings, (2, 2**30)):
+        session_setting(setting, str(value))
+    monkeypatch.setattr("loantide.session._ROWS_PER_TASK", 2, raising=False)
+    monkeypatch.setattr(Table, "_write", recorded)
+    loans = [{"customer_id": number, "loaded_at": LOADS[number >= 10]} for number in range(16)]
+    records = [{"customer_id": number, "grade": 4} for number in range(12)]
+    folder = write_inputs(tmp_path, loan_snapshot=loans, bureau_records=records)
+    assert tuples(replay.stream_segment_exposure(spark, folder), "grade", "n") == [(None, 4), (4, 12)]
+    assert used >= {("table.bureau", 6, 2**23), ("table", 5, 2**23), ("table.revision", 3, 2**23)}
+    assert [int(spark.conf.get(setting)) for setting in settings] == [2, 2**30]
+
+
 def test_the_roll_rates_get_their_deliveries_without_a_sort(replayed):
     assert tuples(replayed(replay.stream_roll_rates), "bucket_0") == [(3,)]
