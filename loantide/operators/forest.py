@@ -175,7 +175,7 @@ def classify_direction(matrix: DataFrame, predictors: Sequence[str], settings: F
     # Declaring both classes keeps the probability two long even if training shows only one of them.
     rising = F.expr("int(target = 1)").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
     with _examples(matrix.where("split = 'train'").select("*", rising), predictors) as (examples, _):
-        forest = RandomForestClassifier(**_forest_options(settings)).fit(examples)
+        forest = RandomForestClassifier(**_forest_options(matrix.sparkSession, settings)).fit(examples)
     return (
         forest.transform(_assembler(predictors).transform(matrix))
         .withColumn("p_up", vector_to_array(F.col("probability"))[1])
@@ -277,7 +277,7 @@ def _examples(rows: DataFrame, predictors: Sequence[str]) -> Iterator[tuple[Data
 
 def _grow(examples: DataFrame, settings: ForestSettings, mtry: int | None) -> tuple[RandomForestRegressionModel, str]:
     """A forest, and the SQL that turns its ``prediction`` into the mean over the trees that saw any row."""
-    forest = _Regressor(labelCol=LABEL, **_forest_options(settings, mtry)).fit(examples)
+    forest = _Regressor(labelCol=LABEL, **_forest_options(examples.sparkSession, settings, mtry)).fit(examples)
     grown = settings.trees - _empty_trees(forest)
     if not grown:
         raise FitError(f"none of {settings.trees} trees drew a row")
@@ -293,12 +293,14 @@ def _empty_trees(forest: RandomForestRegressionModel) -> int:
     return sum(root.impurityStats().count() == 0 for root in unsplit)
 
 
-def _forest_options(settings: ForestSettings, mtry: int | None = None) -> dict:
+def _forest_options(spark: SparkSession, settings: ForestSettings, mtry: int | None = None) -> dict:
     return {
         "numTrees": settings.trees,
         "maxDepth": settings.max_depth,
         "minInstancesPerNode": settings.min_leaf_rows,
         "featureSubsetStrategy": "auto" if mtry is None else str(mtry),
         "maxMemoryInMB": _STATISTICS_MB,
+        # Otherwise every pass sends all trees to its tasks. The cached ids need checkpoints to cut their lineage.
+        "cacheNodeIds": spark.sparkContext.getCheckpointDir() is not None,
         "seed": settings.seed,
     }

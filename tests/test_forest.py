@@ -123,6 +123,14 @@ def test_full_forests_are_bagged_at_every_size(matrix, months):
     assert (grown.getNumTrees, grown.getMaxDepth(), grown.getMinInstancesPerNode()) == (500, 30, 2)
 
 
+def test_rows_remember_their_nodes_if_there_are_checkpoints_and_the_trees_stay_the_same(spark, matrix, monkeypatch):
+    remembering = forest.train_forecaster(matrix.dropna(), PREDICTORS, SMALL).stages[1]
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    plain = forest.train_forecaster(matrix.dropna(), PREDICTORS, SMALL).stages[1]
+    assert remembering.getCacheNodeIds() and not plain.getCacheNodeIds()
+    assert remembering.toDebugString.splitlines()[1:] == plain.toDebugString.splitlines()[1:]
+
+
 def test_tuning_tries_the_very_forests_that_are_fitted(matrix, monkeypatch):
     fit, options = forest._Regressor.fit, []
 
